@@ -1,4 +1,4 @@
-"""Dates and wall-clock times. Nothing here depends on the session's time zone or on the machine's clock.
+"""Dates and wall-clock times. Only :func:`clock` depends on the session's time zone.
 
 The parsers accept one exact layout and give null for any other text, and for days that do not exist.
 """
@@ -19,6 +19,11 @@ def moment(value: date | datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{wall_clock.replace(tzinfo=None).isoformat(' ')}'")
 
 
+def clock(fixed: datetime | None = None) -> Column:
+    """The time at which the query starts, or a ``fixed`` one for a run that must be repeatable."""
+    return F.localtimestamp() if fixed is None else moment(fixed)
+
+
 def in_period(column: str, start: date | datetime, end: date | datetime) -> Column:
     """Whether a timestamp lies from ``start`` up to but not including ``end``, in a form that reaches the scan."""
     return (F.col(column) >= moment(start)) & (F.col(column) < moment(end))

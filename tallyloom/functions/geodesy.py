@@ -1,4 +1,4 @@
-"""Points and distances on the WGS84 ellipsoid. Arguments and results are SQL expressions, in degrees and metres."""
+"""Points and distances on the WGS84 ellipsoid. Arguments are SQL expressions, in degrees and metres."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +28,12 @@ def point_from_wkt(text: str) -> Column:
     return point(*(f"try_cast(regexp_extract({text}, r'{_WKT_POINT}', {group}) AS double)" for group in (1, 2)))
 
 
+def point_as_wkt(location: str) -> Column:
+    """The text that :func:`point_from_wkt` reads, to a tenth of a millimetre."""
+    lon, lat = (f"CAST({location}.{axis} AS decimal(12,9))" for axis in ("lon", "lat"))
+    return F.expr(f"concat('POINT(', {lon}, ' ', {lat}, ')')")
+
+
 def position(lon: str, lat: str) -> str:
     """The ``(x, y, z)`` of a point from the centre of the earth. These know neither date line nor poles."""
     eccentricity2 = FLATTENING * (2 - FLATTENING)

@@ -39,6 +39,13 @@ def update_rates(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return updated.selectExpr("id AS employee_id", "int(old_rate)", "rate AS new_rate", "changes")
 
 
+def opening_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Start the rate history from the current rates, and return it."""
+    with _books(spark, data_dir, output_dir) as change:
+        history.open_history(change)
+    return change.read(RATE_HISTORY.name).drop(RATE_HISTORY.serial)
+
+
 def rate_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Start the rate history, apply the pay reviews, and return the history."""
     with _books(spark, data_dir, output_dir) as change:

@@ -67,6 +67,10 @@ WITH RECURSIVE {RATE_STEPS}
 SELECT id AS employee_id, e.rate AS old_rate, f.rate AS new_rate, n AS changes FROM employees e JOIN final_rates f USING (id)
 """
 
+OPENING_RATES = """
+SELECT id AS employee_id, 0 AS step, rate::BIGINT AS rate, DATE '2020-12-26' AS from_date FROM employees WHERE rate IS NOT NULL
+"""
+
 RATE_HISTORY = f"""
 WITH RECURSIVE {RATE_STEPS} SELECT * REPLACE (coalesce(from_date, DATE '2020-12-26') AS from_date) FROM history
 """
