@@ -1,4 +1,4 @@
-"""Strict conversions from text. Each gives null for text that is not exactly in the expected form."""
+"""Widths of text, and strict conversions that give null for text that is not exactly in the expected form."""
 
 from collections.abc import Sequence
 
@@ -9,6 +9,11 @@ _UUID = r"^\p{XDigit}{8}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{12
 _INTEGER = r"^[+-]?[0-9]+\z"
 
 
+def fits(column: str, width: int) -> str:
+    """A SQL condition: the text has at most ``width`` characters. Characters are counted only if the bytes are more."""
+    return f"(octet_length({column}) <= {width} OR length({column}) <= {width})"
+
+
 def as_uuid(text: Column) -> Column:
     """A UUID in any case, lower-cased."""
     return F.when(text.rlike(_UUID), F.lower(text))

@@ -56,25 +56,21 @@ def join_within(
 def _polygon_strips(areas: DataFrame, geometry: str, labels: list[str], strip_degrees: float) -> DataFrame:
     """One row per polygon and strip, with the edges that reach into the strip and their extent in longitude."""
     complete = areas.where(f"forall(flatten(flatten({geometry})), c -> c.lon IS NOT NULL AND c.lat IS NOT NULL)")
-    polygons = complete.selectExpr(*labels, f"explode({geometry}) AS _rings").distinct()
-    rings = polygons.selectExpr("*", "sha2(to_json(_rings), 256) AS _polygon").selectExpr(
-        *labels, "_polygon", "posexplode(_rings) AS (_ring, _corners)"
-    )
-    sides = rings.selectExpr(
-        *labels,
-        "_polygon",
-        "_ring",
-        """inline(transform(_corners, (c, i) -> struct(c AS _from, _corners[(i + 1) % size(_corners)] AS _to)))""",
-    )
-    ends = "struct(_from.lat, _from.lon), struct(_to.lat, _to.lon)"
-    edges = sides.selectExpr(
-        *labels, "_polygon", f"struct(_ring AS ring, least({ends}) AS low, greatest({ends}) AS high) AS _edge"
+    polygons = complete.selectExpr(*labels, f"explode({geometry}) AS _rings")
+    # The hash only has to tell apart polygons with the same labels. Equal ones merge, as their edges form one set.
+    shape = "xxhash64(_rings, transform(_rings, ring -> size(ring))) AS _polygon"
+    rings = polygons.selectExpr("*", shape).selectExpr(*labels, "_polygon", "posexplode(_rings) AS (_ring, _corners)")
+    sides = rings.selectExpr("*", "concat(slice(_corners, 2, size(_corners)), slice(_corners, 1, 1)) AS _next").selectExpr(
+        *labels, "_polygon", "_ring", "posexplode(arrays_zip(_corners, _next)) AS (_number, _side)"
     )
+    ends = ", ".join(f"struct(_side.{end}.lat, _side.{end}.lon)" for end in ("_corners", "_next"))
+    edge = f"struct(_ring AS ring, _number AS number, least({ends}) AS low, greatest({ends}) AS high) AS _edge"
+    edges = sides.selectExpr(*labels, "_polygon", edge)
     return (
         edges.selectExpr("*", f"explode({_cells('_edge.low.lat', '_edge.high.lat', 90, strip_degrees)}) AS _strip")
         .groupBy(*labels, "_polygon", "_strip")
         .agg(
-            F.expr("collect_list(_edge) AS _edges"),
+            F.expr("collect_set(_edge) AS _edges"),
             F.expr("min(least(_edge.low.lon, _edge.high.lon)) AS _west"),
             F.expr("max(greatest(_edge.low.lon, _edge.high.lon)) AS _east"),
         )

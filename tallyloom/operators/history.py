@@ -10,7 +10,7 @@ from tallyloom.operators.keys import number_within
 from tallyloom.sources.scratch import snapshot
 
 STEPS_PER_PASS = 200_000
-_STEPS_PER_SLICE = 256
+_STEPS_PER_PIECE = 64
 
 Step = Callable[[str, str], str]
 """Gives the SQL for the next state from the SQL for the current state and for one operand."""
@@ -53,29 +53,25 @@ def _apply_pass(
     states: DataFrame, steps: DataFrame, key: str, order_by: Sequence[str], advance: Step, done: int
 ) -> DataFrame:
     listed = steps.groupBy(key).agg(F.expr(f"sort_array(collect_list(struct({', '.join(order_by)}, operand))) AS steps"))
-    traced = listed.join(states, key).withColumn("trail", F.expr(_trail(advance)))
-    paired = "arrays_zip(steps, slice(trail, 1, size(steps)), slice(trail, 2, size(steps)))"
-    return traced.selectExpr(key, f"posexplode({paired}) AS (position, step)").selectExpr(
-        key,
-        "step.steps.*",
-        f"{done + 1}L + position AS step_no",
-        "step.`1`.state AS before",
-        "step.`2`.state AS after",
-        "step.`2`.moves AS moves",
-    )
+    traced = listed.join(states, key).selectExpr(key, f"posexplode(arrays_zip(steps, {_trail(advance)})) AS (index, pair)")
+    return traced.selectExpr(key, "pair.steps.*", f"{done + 1}L + index AS step_no", "pair.`1`.*")
 
 
 def _trail(advance: Step) -> str:
-    """The row's ``(state, moves)`` followed by their values after each of its ``steps``.
+    """``(before, after, moves)`` for each of a row's ``steps``, starting from its ``state`` and ``moves``.
 
-    Appending to an array copies it, so the trail is grown in short slices rather than one element at a time.
+    Appending to an array copies it, so the trail is grown as a list of short pieces. Each piece starts with the last
+    entry of the piece before, which is cut off again at the end.
     """
     last = "element_at(piece, -1)"
-    state = advance(f"{last}.state", "step.operand")
-    extended = f"array_append(piece, struct({state} AS state, {last}.moves + int(NOT {state} <=> {last}.state) AS moves))"
-    grown = f"aggregate(slice(steps, first, {_STEPS_PER_SLICE}), slice(trail, -1, 1), (piece, step) -> {extended})"
-    return f"""aggregate(sequence(1, size(steps), {_STEPS_PER_SLICE}), array(struct(state, moves)),
-        (trail, first) -> concat(trail, slice({grown}, 2, {_STEPS_PER_SLICE})))"""
+    after = advance(f"{last}.after", "steps[i].operand")
+    entry = f"struct({last}.after AS before, {after} AS after, {last}.moves + int(NOT {after} <=> {last}.after) AS moves)"
+    piece = f"""aggregate(sequence(first, least(first + {_STEPS_PER_PIECE}, size(steps)) - 1),
+        slice(element_at(pieces, -1), -1, 1), (piece, i) -> array_append(piece, {entry}))"""
+    return f"""aggregate(sequence(0, size(steps) - 1, {_STEPS_PER_PIECE}),
+        array(array(struct(state AS before, state AS after, moves))),
+        (pieces, first) -> array_append(pieces, {piece}),
+        pieces -> flatten(transform(pieces, piece -> slice(piece, 2, {_STEPS_PER_PIECE}))))"""
 
 
 def changed_values(before: DataFrame, after: DataFrame, key: str, value: str) -> DataFrame:

@@ -7,6 +7,7 @@ managers, and managers who are namesakes share their restaurants.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.text import fits
 from tallyloom.operators.checks import passing_rows
 from tallyloom.operators.joins import join_summary
 from tallyloom.plans.cafes.tables import CAFE_TYPES
@@ -15,13 +16,13 @@ RESTAURANT = ["cafe_name", "cafe_type", "longitude", "latitude"]
 MANAGER = ["manager", "manager_phone"]
 
 RESTAURANT_RULES = {
-    "bad_name": "cafe_name IS NOT NULL AND length(cafe_name) <= 50",
+    "bad_name": f"cafe_name IS NOT NULL AND {fits('cafe_name', 50)}",
     "bad_type": f"cafe_type IS NOT NULL AND cafe_type IN {CAFE_TYPES}",
     "bad_location": "longitude IS NOT NULL AND latitude IS NOT NULL AND abs(longitude) <= 180 AND abs(latitude) <= 90",
 }
 MANAGER_RULES = {
-    "bad_manager": "manager IS NOT NULL AND length(manager) <= 200",
-    "bad_manager_phone": "manager_phone IS NOT NULL AND length(manager_phone) <= 50",
+    "bad_manager": f"manager IS NOT NULL AND {fits('manager', 200)}",
+    "bad_manager_phone": f"manager_phone IS NOT NULL AND {fits('manager_phone', 50)}",
 }
 SALE_RULES = {"missing_date": "report_date IS NOT NULL", "negative_check": "avg_check >= 0"}
 MENU_RULES = {"missing_value": "cafe_name IS NOT NULL AND menu IS NOT NULL"}

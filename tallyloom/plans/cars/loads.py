@@ -11,6 +11,7 @@ from tallyloom.plans.cars.tables import (
     COUNTRIES,
     CUSTOMERS,
     DISCOUNTS,
+    MODEL_RANGE,
     ORDERS,
     REJECTED_SALES,
     SHOP_TABLES,
@@ -19,6 +20,7 @@ from tallyloom.plans.cars.tables import (
 from tallyloom.session import run_together
 from tallyloom.sources.csv_files import read_csv
 from tallyloom.sources.loading import enforce, insert, insert_unseen
+from tallyloom.sources.scratch import snapshot
 from tallyloom.sources.warehouse import Change, Version, Warehouse
 
 
@@ -60,27 +62,28 @@ def add_sales(change: Change, raw: DataFrame) -> None:
 
 
 def _add_model_range(change: Change, valid: DataFrame) -> DataFrame:
-    """Add unseen countries, brands and cars, and return every car's id."""
-    insert_unseen(change, COUNTRIES, valid.selectExpr("brand_origin AS country").dropna().distinct())
-    insert_unseen(change, BRANDS, sales.brand_countries(valid).join(change.read(COUNTRIES.name), "country", "left"))
-    insert_unseen(change, CARS, sales.car_models(valid).join(change.read(BRANDS.name), "brand"))
-    return model_range(change).select(*sales.CAR, "car_id")
+    """Add unseen countries, brands and cars, and store them joined up.
+
+    Stored, the model range has a known size, so Spark can broadcast it rather than shuffle the orders to meet it.
+    """
+    claims = snapshot(sales.model_claims(valid), "model-claims")
+    insert_unseen(change, COUNTRIES, claims.selectExpr("brand_origin AS country").dropna().distinct())
+    countries = change.read(COUNTRIES.name)
+    insert_unseen(change, BRANDS, sales.brand_countries(claims).join(countries, "country", "left"))
+    brands = change.read(BRANDS.name)
+    insert_unseen(change, CARS, sales.car_models(claims).join(brands, "brand"))
+    joined = change.read(CARS.name).join(brands, "brand_id").join(countries, "country_id", "left")
+    return change.replace(MODEL_RANGE, joined, built_from=[COUNTRIES.name, BRANDS.name, CARS.name])
 
 
 def _add_customers(change: Change, valid: DataFrame) -> DataFrame:
     """Add unseen customers with their discounts, and return every customer's id."""
-    buyers = sales.customer_discounts(valid)
+    buyers = snapshot(sales.customer_discounts(valid), "buyers")
     added = insert_unseen(change, CUSTOMERS, buyers)
     insert(change, DISCOUNTS, buyers.join(added, sales.CUSTOMER))
     return change.read(CUSTOMERS.name)
 
 
-def model_range(shop: Version) -> DataFrame:
-    """Every stored car with its brand and, if it has one, the brand's country."""
-    brands = shop.read(BRANDS.name).join(shop.read(COUNTRIES.name), "country_id", "left")
-    return shop.read(CARS.name).join(brands, "brand_id")
-
-
 def customer_terms(shop: Version) -> DataFrame:
     """Every stored customer with their discount."""
     return shop.read(CUSTOMERS.name).join(shop.read(DISCOUNTS.name), "customer_id")
@@ -88,8 +91,8 @@ def customer_terms(shop: Version) -> DataFrame:
 
 def order_details(shop: Version) -> DataFrame:
     """Every stored order joined back to all the other tables."""
-    with_cars = shop.read(ORDERS.name).join(model_range(shop), "car_id")
-    return join_summary(with_cars, customer_terms(shop), ["customer_id"]).select(
+    with_customers = join_summary(shop.read(ORDERS.name), customer_terms(shop), ["customer_id"])
+    return with_customers.join(shop.read(MODEL_RANGE), "car_id").select(
         *sales.ORDER, "order_id", "customer_id", "car_id", "country", "gasoline_consumption", "discount"
     )
 

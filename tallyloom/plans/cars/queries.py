@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.operators.joins import join_summary
 from tallyloom.plans.cars import loads, reports, run, sales
 from tallyloom.plans.cars.tables import STAGED_SALES
 from tallyloom.sources.csv_files import read_csv
@@ -57,11 +56,10 @@ def purchase_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_price_ranges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The range of list prices per brand country. Orders without a list price are stored for inspection."""
-    valid = _valid(spark, data_dir)
-    discounted = join_summary(valid.select(*sales.ORDER), sales.customer_discounts(valid), sales.CUSTOMER)
+    orders = sales.with_country_and_discount(_valid(spark, data_dir))
     with open_warehouse(spark, output_dir).change() as change:
-        change.replace("reports.orders_without_list_price", reports.orders_without_list_price(discounted).distinct())
-    return reports.country_price_ranges(join_summary(discounted, sales.brand_countries(valid), ["brand"]))
+        change.replace("reports.orders_without_list_price", reports.orders_without_list_price(orders).distinct())
+    return reports.country_price_ranges(orders)
 
 
 def names_with_phone_prefix(spark: SparkSession, data_dir: str, prefix: str = "+1") -> DataFrame:

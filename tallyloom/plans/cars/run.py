@@ -3,7 +3,16 @@
 from pyspark.sql import DataFrame
 
 from tallyloom.plans.cars import loads, reports
-from tallyloom.plans.cars.tables import CARS, CUSTOMERS, DISCOUNTS, ORDERS, REJECTED_SALES, SHOP_TABLES, STAGED_SALES
+from tallyloom.plans.cars.tables import (
+    CARS,
+    CUSTOMERS,
+    DISCOUNTS,
+    MODEL_RANGE,
+    ORDERS,
+    REJECTED_SALES,
+    SHOP_TABLES,
+    STAGED_SALES,
+)
 from tallyloom.sources.warehouse import Version, Warehouse
 
 
@@ -22,7 +31,7 @@ def run_shop(warehouse: Warehouse, export: DataFrame) -> DataFrame:
 
 def _reports(shop: Version) -> dict[str, DataFrame]:
     orders, customers = shop.read(ORDERS.name), shop.read(CUSTOMERS.name)
-    with_cars = orders.join(loads.model_range(shop), "car_id")
+    with_cars = orders.join(shop.read(MODEL_RANGE), "car_id")
     with_discounts = with_cars.join(shop.read(DISCOUNTS.name), "customer_id")
     return {
         "reports.null_consumption": reports.null_consumption_share(shop.read(CARS.name)),

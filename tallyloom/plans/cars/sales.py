@@ -4,26 +4,36 @@ Where sales disagree about a brand, a car or a customer, the valid sale with the
 """
 
 from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.text import fits
 from tallyloom.operators.checks import failing_rows, passing_rows, rule_violations
 from tallyloom.operators.ranking import earliest_per_key
+from tallyloom.session import run_together
+from tallyloom.sources.scratch import snapshot
 
 CUSTOMER = ["person_name", "phone"]
 CAR = ["brand", "model"]
 ORDER = [*CUSTOMER, *CAR, "color", "sale_date", "price"]
 
-# The widths of the text columns, in characters.
-MAX_LENGTHS = {"phone": 30, "color": 50, "brand": 100, "model": 100, "brand_origin": 100, "person_name": 200}
+# The widths of the text columns, and of the parts of "auto", in characters.
+COLUMN_WIDTHS = {"phone": 30, "brand_origin": 100, "person_name": 200}
+PART_WIDTHS = {"brand": 100, "model": 100, "color": 50}
+
+WELL_FORMED = "(auto IS NOT NULL AND contains(auto, ' ') AND instr(auto, ' ') < instr(auto, ','))"
+
+_COLUMNS_FIT, _PARTS_FIT = (" AND ".join(starmap(fits, widths.items())) for widths in (COLUMN_WIDTHS, PART_WIDTHS))
 
 SALE_RULES = {
-    "auto_format": "brand IS NOT NULL",
+    "auto_format": WELL_FORMED,
     "missing_value": "sale_date IS NOT NULL AND person_name IS NOT NULL AND phone IS NOT NULL AND price IS NOT NULL",
     "negative_price": "price >= 0",
     "discount_range": "discount >= 0 AND discount <= 100",
-    "too_long": " AND ".join(f"length({name}) <= {limit}" for name, limit in MAX_LENGTHS.items()),
+    # Text that fits the narrowest part as a whole need not be split to be checked.
+    "too_long": f"{_COLUMNS_FIT} AND ({fits('auto', min(PART_WIDTHS.values()))} OR NOT {WELL_FORMED} OR {_PARTS_FIT})",
 }
 
 # Each lookup with its two key columns and the value that should depend on them alone.
@@ -35,15 +45,13 @@ LOOKUPS = {
 
 
 def split_auto(sales: DataFrame) -> DataFrame:
-    """Add ``brand``, ``model`` and ``color`` from text like "Acme Model Z, dark red"; all null if it is malformed."""
-    space, comma = "instr(auto, ' ')", "instr(auto, ',')"
-    parts = {
-        "brand": f"substr(auto, 1, {space} - 1)",
-        "model": f"substr(auto, {space} + 1, {comma} - {space} - 1)",
-        "color": f"substr(auto, {comma} + 2)",
-    }
-    well_formed = f"{space} > 0 AND {space} < {comma}"
-    return sales.selectExpr("*", *(f"IF({well_formed}, {part}, NULL) AS {name}" for name, part in parts.items()))
+    """Add ``brand``, ``model`` and ``color`` from text like "Acme Model Z, dark red", which must be ``WELL_FORMED``."""
+    return sales.selectExpr(
+        "*",
+        "substring_index(auto, ' ', 1) AS brand",
+        "substr(substring_index(auto, ',', 1), instr(auto, ' ') + 1) AS model",
+        "substr(auto, instr(auto, ',') + 2) AS color",
+    )
 
 
 def valid_sales(raw: DataFrame) -> DataFrame:
@@ -66,11 +74,14 @@ def distinct_orders(valid: DataFrame) -> DataFrame:
     return valid.select(*ORDER).distinct()
 
 
+def model_claims(valid: DataFrame) -> DataFrame:
+    """The first sale of each brand, model and origin: a short stand-in for all sales in the next two functions."""
+    return earliest_per_key(valid, [*CAR, "brand_origin"], "id", ["id", "gasoline_consumption"])
+
+
 def brand_countries(valid: DataFrame) -> DataFrame:
     """Each ``brand`` with its ``country``, which may be null."""
-    # Grouping by the text first keeps the pass over all sales a hash aggregation; picking text needs a sort.
-    claims = valid.groupBy("brand", F.col("brand_origin").alias("country")).agg(F.min("id").alias("id"))
-    return earliest_per_key(claims, ["brand"], "id", ["country"])
+    return earliest_per_key(valid.withColumnRenamed("brand_origin", "country"), ["brand"], "id", ["country"])
 
 
 def car_models(valid: DataFrame) -> DataFrame:
@@ -83,6 +94,16 @@ def customer_discounts(valid: DataFrame) -> DataFrame:
     return earliest_per_key(valid, CUSTOMER, "id", ["discount"])
 
 
+def with_country_and_discount(valid: DataFrame) -> DataFrame:
+    """Each sale with its brand's ``country`` and its customer's ``discount`` in place of what it says itself."""
+    countries, discounts = run_together(
+        valid.sparkSession,
+        lambda: snapshot(brand_countries(model_claims(valid)), "brand-countries"),
+        lambda: snapshot(customer_discounts(valid), "buyers"),
+    )
+    return valid.select(*ORDER).join(countries, "brand").join(discounts, CUSTOMER)
+
+
 def lookup_conflicts(valid: DataFrame) -> DataFrame:
     """The brands, cars and customers whose sales disagree, with the id of the sale that decides."""
 

@@ -80,3 +80,6 @@ ORDERS = Table(
 )
 
 SHOP_TABLES = (COUNTRIES, BRANDS, CARS, CUSTOMERS, DISCOUNTS, ORDERS)
+
+MODEL_RANGE = "shop.model_range"
+"""A stored view of every car with its brand and, if it has one, the brand's country."""

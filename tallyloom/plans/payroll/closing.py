@@ -11,7 +11,7 @@ from tallyloom.plans.payroll.tables import LOGS, PROJECTS
 from tallyloom.schema import Table
 from tallyloom.session import run_together
 from tallyloom.sources.scratch import snapshot
-from tallyloom.sources.warehouse import Change, Version
+from tallyloom.sources.warehouse import Change
 
 BONUS_SHARE = Fraction(3, 4)
 MAX_BONUS_HOURS = 16
@@ -22,41 +22,40 @@ CLOSURES = Table(
 )
 
 
-def every_project(books: Version) -> DataFrame:
-    """Each ``project_id`` that the projects or the logs mention, once."""
-    listed = books.read(PROJECTS.name).selectExpr("id AS project_id")
-    return listed.union(books.read(LOGS.name).select("project_id")).dropna().distinct()
+def judge_closures(projects: DataFrame, logs: DataFrame, requests: DataFrame | None = None) -> DataFrame:
+    """The ``outcome`` of closing each requested ``project_id``, with one row per contributor if there is a bonus.
 
-
-def judge_closures(requests: DataFrame, projects: DataFrame, logs: DataFrame) -> DataFrame:
-    """The ``outcome`` of each distinct requested ``project_id``, with one row per contributor if there is a bonus.
-
-    A bonus is dated the project's last work day.
+    Without ``requests``, every project that the projects or the logs mention is requested. A bonus is dated the
+    project's last work day.
     """
     logs = logs.where("project_id IS NOT NULL")
-    contributors = logs.select("project_id", "employee_id").where("employee_id IS NOT NULL").distinct()
-    heads = contributors.groupBy("project_id").agg(F.expr("count(*) AS heads"))
-    effort = logs.groupBy("project_id").agg(F.expr("sum(work_hours) AS hours"), F.expr("max(work_date) AS last_day"))
-    share = f"{BONUS_SHARE.numerator} * (estimated_time - hours) div ({BONUS_SHARE.denominator} * heads)"
-    verdicts = (
-        requests.join(projects, F.expr("project_id = id"), "left")
-        .join(effort.join(heads, "project_id"), "project_id", "left")
-        .selectExpr("*", "CASE WHEN id IS NULL THEN 'unknown' WHEN NOT is_active THEN 'not_active' ELSE 'closed' END AS outcome")
-        .selectExpr("*", f"IF(outcome = 'closed' AND {share} >= 1, least({share}, {MAX_BONUS_HOURS}), NULL) AS bonus_hours")
-    )
-    verdicts = snapshot(verdicts.select("project_id", "outcome", "bonus_hours", "last_day"), "verdicts")
-    granted = verdicts.where("bonus_hours IS NOT NULL").withColumnRenamed("last_day", "work_date")
-    bonuses = join_summary(contributors, granted, ["project_id"])
-    return bonuses.unionByName(verdicts.where("bonus_hours IS NULL").drop("last_day"), allowMissingColumns=True)
+    if requests is not None:
+        requests = requests.select("project_id").distinct()
+        logs = join_summary(logs, requests, ["project_id"])
+    work = [F.expr("sum(work_hours) AS work_hours"), F.expr("max(work_date) AS work_date")]
+    contributions = snapshot(logs.groupBy("project_id", "employee_id").agg(*work), "contributions")
+    effort = contributions.groupBy("project_id").agg(*work, F.expr("nullif(count(employee_id), 0) AS heads"))
+    facts = projects.selectExpr("id AS project_id", "*").join(effort, "project_id", "full")
+    if requests is not None:
+        facts = requests.join(facts, "project_id", "left")
+
+    outcome = "CASE WHEN id IS NULL THEN 'unknown' WHEN NOT is_active THEN 'not_active' ELSE 'closed' END"
+    share = f"{BONUS_SHARE.numerator} * (estimated_time - work_hours) div ({BONUS_SHARE.denominator} * heads)"
+    verdicts = facts.selectExpr("project_id", "work_date", f"{outcome} AS outcome", f"{share} AS share")
+    earns_bonus = "outcome = 'closed' AND share >= 1"
+    granted = verdicts.where(earns_bonus).selectExpr("*", f"least(share, {MAX_BONUS_HOURS}) AS bonus_hours")
+    contributors = contributions.select("project_id", "employee_id").where("employee_id IS NOT NULL")
+    without_bonus = verdicts.where(f"({earns_bonus}) IS NOT TRUE").select("project_id", "outcome")
+    return join_summary(contributors, granted, ["project_id"]).unionByName(without_bonus, allowMissingColumns=True)
 
 
-def close_projects(change: Change, requests: DataFrame) -> DataFrame:
-    """Close the requested projects, post their bonuses as unpaid logs, and return the outcomes as stored.
+def close_projects(change: Change, requests: DataFrame | None = None) -> DataFrame:
+    """Close the requested projects, or all, post their bonuses as unpaid logs, and return the outcomes as stored.
 
     A closed project is no longer active, so asking again grants no second bonus.
     """
     projects = change.read(PROJECTS.name)
-    outcomes = change.append(CLOSURES, judge_closures(requests, projects, change.read(LOGS.name)))
+    outcomes = change.append(CLOSURES, judge_closures(projects, change.read(LOGS.name), requests))
     closed = outcomes.where("outcome = 'closed'").selectExpr("project_id AS id", "true AS closed").distinct()
     deactivated = update(projects.join(closed, "id", "left"), F.col("closed"), {"is_active": F.lit(False)})
     bonus_logs = outcomes.where("bonus_hours IS NOT NULL").withColumnRenamed("bonus_hours", "work_hours")

@@ -29,7 +29,7 @@ def log_work(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 def close_projects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ask to close every project, and return the outcomes with the bonus hours granted."""
     with _books(spark, data_dir, output_dir) as change:
-        return closing.close_projects(change, closing.every_project(change))
+        return closing.close_projects(change)
 
 
 def update_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

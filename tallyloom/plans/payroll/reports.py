@@ -6,8 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.operators.filters import one_or_any
 from tallyloom.operators.joins import join_valid_on
 from tallyloom.operators.ranking import latest_per_key, top_per_group
+from tallyloom.sources.scratch import snapshot
 
 STANDARD_HOURS = 160
 OVERTIME_FACTOR = "1.25"
@@ -37,12 +39,19 @@ def review_notices(logs: DataFrame, employees: DataFrame) -> DataFrame:
 
 def best_workers(logs: DataFrame, employees: DataFrame, project_id: str | None = None, places: int = 3) -> DataFrame:
     """The names that worked most on each project, or on one: by hours, then by days. Namesakes count as one."""
-    project = F.col("project_id")
-    chosen = logs.where(project.isNotNull() if project_id is None else project == project_id)
+    # Days are kept as bits of one word per 64 days. Such words can be merged, so logs shrink before the first shuffle.
+    days = logs.where(one_or_any("project_id", project_id)).selectExpr(
+        "*", "shiftright(unix_date(work_date), 6) AS word", "shiftleft(1L, unix_date(work_date) & 63) AS day_bits"
+    )
+    merged = [F.expr("sum(work_hours) AS work_hours"), F.expr("bit_or(day_bits) AS day_bits")]
     totals = (
-        chosen.join(employees.withColumnRenamed("id", "employee_id"), "employee_id")
+        days.groupBy("project_id", "employee_id", "word")
+        .agg(*merged)
+        .join(employees.withColumnRenamed("id", "employee_id"), "employee_id")
+        .groupBy("project_id", "employee_name", "word")
+        .agg(*merged)
         .groupBy("project_id", "employee_name")
-        .agg(F.expr("sum(work_hours) AS work_hours"), F.expr("count(DISTINCT work_date) AS work_days"))
+        .agg(merged[0], F.expr("coalesce(sum(bit_count(day_bits)), 0) AS work_days"))
     )
     order = [F.desc_nulls_first("work_hours"), F.desc("work_days"), F.asc_nulls_last("employee_name")]
     ranked = top_per_group(totals, ["project_id"], order, places)
@@ -62,7 +71,8 @@ def project_costs(logs: DataFrame, history: DataFrame) -> DataFrame:
         f"IF(row_number() {by_date} = 1, date_from_unix_date({-(2**31)}), from_date) AS valid_from",
         f"date_sub(lead(from_date) {by_date}, 1) AS valid_to",
     )
-    priced = join_valid_on(logs.dropna(subset=["project_id", "work_hours"]), periods, "employee_id", "work_date")
+    worked = logs.dropna(subset=["project_id", "work_hours"])
+    priced = join_valid_on(worked, snapshot(periods, "rate-periods"), "employee_id", "work_date")
     return priced.groupBy("project_id").agg(F.expr("sum(work_hours) AS hours"), F.expr("sum(work_hours * rate) AS cost"))
 
 

@@ -32,7 +32,7 @@ def close_month(warehouse: Warehouse, data_dir: str, month: date) -> DataFrame:
 
         def settle_hours() -> None:
             entries.post_entries(change, entries.pending_entries(work_logs), projects, staff)
-            closing.close_projects(change, closing.every_project(change))
+            closing.close_projects(change)
 
         def settle_rates() -> None:
             history.open_history(change)

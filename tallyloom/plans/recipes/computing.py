@@ -12,7 +12,7 @@ from tallyloom.functions.numbers import rounded_ratio
 from tallyloom.plans.cafes.entities import current_menus
 from tallyloom.plans.cafes.menus import PIZZA_SECTION
 from tallyloom.plans.cafes.sql import CAFE_ENTITIES, MENU_ENTRIES
-from tallyloom.plans.cars.sales import split_auto
+from tallyloom.plans.cars.sales import WELL_FORMED, split_auto
 from tallyloom.plans.cars.sql import CHECKED_SALES
 from tallyloom.plans.delivery.sql import TYPED_USERS
 from tallyloom.plans.delivery.users import typed_users
@@ -24,11 +24,12 @@ from tallyloom.sources.inputs import read_input
 
 
 def sold_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Substrings by position: the brand, model and color of each sale."""
-    return split_auto(read_input(spark, data_dir, "car_sales_raw")).select("id", "brand", "model", "color")
+    """Substrings by position: the brand, model and color of each sale whose text has all three."""
+    sales = read_input(spark, data_dir, "car_sales_raw").where(WELL_FORMED)
+    return split_auto(sales).select("id", "brand", "model", "color")
 
 
-SOLD_MODELS = f"WITH {CHECKED_SALES} SELECT id, IF(well_formed, COLUMNS('^(brand|model|color)$'), NULL) FROM checked"
+SOLD_MODELS = f"WITH {CHECKED_SALES} SELECT id, brand, model, color FROM checked WHERE well_formed"
 
 
 def buyer_labels(spark: SparkSession, data_dir: str) -> DataFrame:
