@@ -7,7 +7,7 @@ from tallyloom.operators.keys import number_rows
 from tallyloom.plans.delivery.tables import ORDERS, STATUSES, TRACED_ORDERS
 from tallyloom.schema import Table
 from tallyloom.session import run_together
-from tallyloom.sources.loading import advance_sequence, insert_in_order, next_free_key
+from tallyloom.sources.loading import insert_in_order, next_free_key, restart_sequence
 from tallyloom.sources.warehouse import Change, Version
 
 KEY_MAP = "order_key_map"
@@ -31,7 +31,7 @@ def renumber_orders(change: Change, orders: DataFrame, statuses: DataFrame) -> N
     change.drop(STATUSES.name, ORPHAN_STATUSES.name)
     run_together(
         change.spark,
-        lambda: advance_sequence(change, ORDERS, change.replace(KEY_MAP, numbered)),
+        lambda: restart_sequence(change, ORDERS, change.replace(KEY_MAP, numbered)),
         lambda: change.replace(ORDERS.name, ORDERS.conform(rekeyed(orders))),
         lambda: change.route(judged, F.col("orphan"), [STATUSES, ORPHAN_STATUSES]),
     )
@@ -47,7 +47,7 @@ def renumbered_orders(stored: Version) -> DataFrame:
 def store_orders(change: Change, orders: DataFrame) -> None:
     """Start the table of traced orders from ``orders``, which keep their keys."""
     stored = change.replace(TRACED_ORDERS.name, TRACED_ORDERS.conform(orders.selectExpr("*", "order_id AS source_order_id")))
-    advance_sequence(change, TRACED_ORDERS, stored)
+    restart_sequence(change, TRACED_ORDERS, stored)
 
 
 def append_orders(change: Change, new_orders: DataFrame) -> None:

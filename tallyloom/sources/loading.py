@@ -13,18 +13,23 @@ from tallyloom.sources.warehouse import Change, Version
 
 
 def next_free_key(version: Version, table: Table) -> int:
-    """Where the sequence of ``table`` stands. Until it is first used, that is one above the highest stored key."""
+    """Where the sequence of ``table`` stands. Until it is recorded, that is the first positive key above all stored."""
     if (recorded := version.marks.get(_sequence_mark(table))) is not None:
         return recorded
     stored = version.tables.get(table.name)
     if stored is None or not (stored.parts or stored.adopted_path):
         return 1
-    return _key_above(version.read(table.name), table.serial, 1)
+    return max(1, _key_above(version.read(table.name), table.serial, 1))
 
 
-def advance_sequence(change: Change, table: Table, stored_rows: DataFrame, start: int = 1) -> None:
+def advance_sequence(change: Change, table: Table, stored_rows: DataFrame, start: int) -> None:
     """Move the sequence of ``table`` from ``start`` past the keys that ``stored_rows`` took from it."""
-    change.marks[_sequence_mark(table)] = _key_above(stored_rows, table.serial, start)
+    change.marks[_sequence_mark(table)] = max(start, _key_above(stored_rows, table.serial, start))
+
+
+def restart_sequence(change: Change, table: Table, all_rows: DataFrame) -> None:
+    """Set the sequence of a rewritten table to one above its highest key, or to 1 if it has no rows."""
+    change.marks[_sequence_mark(table)] = _key_above(all_rows, table.serial, 1)
 
 
 def insert(change: Change, table: Table, rows: DataFrame) -> DataFrame:
@@ -32,17 +37,13 @@ def insert(change: Change, table: Table, rows: DataFrame) -> DataFrame:
     if table.serial is None:
         return change.append(table, rows)
     start = next_free_key(change, table)
-    added = change.append(table, rows.withColumn(table.serial, next_keys(start)))
-    advance_sequence(change, table, added, start)
-    return added
+    return _keys_drawn(change, table, start, change.append(table, rows.withColumn(table.serial, next_keys(start))))
 
 
 def insert_in_order(change: Change, table: Table, rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
     """Like :func:`insert`, but the new keys are consecutive and follow ``order_by``, which costs a sort."""
     start = next_free_key(change, table)
-    added = change.append(table, number_rows(rows, order_by, table.serial, start))
-    advance_sequence(change, table, added, start)
-    return added
+    return _keys_drawn(change, table, start, change.append(table, number_rows(rows, order_by, table.serial, start)))
 
 
 def insert_unseen(change: Change, table: Table, rows: DataFrame) -> DataFrame:
@@ -57,9 +58,7 @@ def upsert_into(change: Change, table: Table, rows: DataFrame) -> DataFrame:
         return change.replace(table.name, table.conform(merged))
     start = next_free_key(change, table)
     keyed = merged.withColumn(table.serial, F.coalesce(table.serial, next_keys(start)))
-    stored = change.replace(table.name, table.conform(keyed))
-    advance_sequence(change, table, stored, start)
-    return stored
+    return _keys_drawn(change, table, start, change.replace(table.name, table.conform(keyed)))
 
 
 def enforce(change: Change, tables: Sequence[Table]) -> None:
@@ -72,6 +71,13 @@ def _sequence_mark(table: Table) -> str:
     return f"next key of {table.name}"
 
 
-def _key_above(rows: DataFrame, column: str, at_least: int) -> int:
+def _keys_drawn(change: Change, table: Table, start: int, stored_rows: DataFrame) -> DataFrame:
+    """Advance the sequence. After a table's first load that is left to the next one, which most tables never get."""
+    if start != 1 or _sequence_mark(table) in change.marks:
+        advance_sequence(change, table, stored_rows, start)
+    return stored_rows
+
+
+def _key_above(rows: DataFrame, column: str, if_empty: int) -> int:
     highest = rows.agg(F.max(column)).first()[0]
-    return at_least if highest is None else max(at_least, highest + 1)
+    return if_empty if highest is None else highest + 1
