@@ -40,7 +40,8 @@ def reported_places(reports: DataFrame) -> DataFrame:
 
 def restaurants(reports: DataFrame, menus: DataFrame) -> DataFrame:
     """The reported places that have a menu. A cafe that moved is two restaurants."""
-    return reported_places(reports).join(passing_rows(menus, MENU_RULES), "cafe_name", "left_semi")
+    with_menu = passing_rows(menus, MENU_RULES).select("cafe_name").distinct()
+    return join_summary(reported_places(reports), with_menu, ["cafe_name"])
 
 
 def managers(reports: DataFrame) -> DataFrame:

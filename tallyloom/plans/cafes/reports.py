@@ -50,7 +50,6 @@ def yearly_check_changes(restaurants: DataFrame, sales: DataFrame, key: str, ski
     )
     yearly = (
         totals.join(restaurants.select(*_identity(key)).distinct(), key)
-        .repartition("cafe_name", "cafe_type")
         .groupBy("cafe_name", "cafe_type", "sale_year")
         .agg(F.expr("struct(sum(total) AS total, sum(days) AS days) AS now"))
         .selectExpr("*", "lag(now) OVER (PARTITION BY cafe_name, cafe_type ORDER BY sale_year) AS prev")

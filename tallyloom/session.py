@@ -16,6 +16,10 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load or a stream runs more distinct stages than the default cache of generated code can hold.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds classes of its own, and with isolation every compilation looks for them over the network.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -20,6 +20,11 @@ class Folder:
         """Whether a file or folder of this name exists."""
         return self._files.exists(self._entry(name))
 
+    def names_in(self, name: str) -> list[str]:
+        """The entries of a subfolder; none if it does not exist."""
+        entries = self._files.listStatus(self._entry(name)) if self.holds(name) else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
     def size(self, name: str) -> int:
         """Bytes stored in or under an entry."""
         return self._files.getContentSummary(self._entry(name)).getLength()

@@ -43,14 +43,15 @@ class Version:
         if view := self.views.get(name):
             return self.spark.sql(view.sql, **{source: self.read(source) for source in view.built_from})
         table = self.tables[name]
-        rows = self._scan(table.columns, [f"{self.root.path}/{part}" for part in table.parts])
+        rows = self._scan_parts(table.columns, table.parts)
         if table.adopted_path:
-            return self._scan(table.columns, [table.adopted_path]).where(table.adopted_rows).unionByName(rows)
+            adopted = self.spark.read.schema(ddl(table.columns)).parquet(table.adopted_path)
+            return adopted.where(table.adopted_rows).union(rows)
         return rows
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """The rows of a table that may not have been written yet."""
-        return self.read(table.name) if table.name in self.tables else self._scan(table.columns, [])
+        return self.read(table.name) if table.name in self.tables else self._scan_parts(table.columns, [])
 
     def row_counts(self, labels: Mapping[str, str]) -> DataFrame:
         """One row per entry of ``labels``, which maps the name to show to the table to count."""
@@ -60,10 +61,10 @@ class Version:
     def _count(self, name: str) -> int:
         return self.read(name).count()
 
-    def _scan(self, columns: Columns, paths: Sequence[str]) -> DataFrame:
-        if not paths:
+    def _scan_parts(self, columns: Columns, parts: Sequence[str]) -> DataFrame:
+        if not parts:
             return self.spark.sql(empty_table_sql(columns))
-        return self.spark.read.schema(ddl(columns)).parquet(*paths)
+        return self.spark.read.schema(ddl(columns)).parquet(*(f"{self.root.path}/{part}" for part in parts))
 
 
 class Change(Version):
@@ -72,11 +73,6 @@ class Change(Version):
     Different tables may be written from different threads.
     """
 
-    def create(self, *tables: Table) -> None:
-        """Start each table empty, unless it exists."""
-        for table in tables:
-            self.tables.setdefault(table.name, StoredTable(dict(table.columns)))
-
     def adopt(self, table: Table, path: str, where: str = "true") -> None:
         """Start ``table``, unless it exists, from the matching rows of existing Parquet files.
 
@@ -90,9 +86,7 @@ class Change(Version):
 
         A table ``built_from`` others is a stored view: it stays stale when they change and is dropped with them.
         """
-        part = _new_part(name)
-        rows.write.parquet(f"{self.root.path}/{part}")
-        self.tables[name] = StoredTable(dict(rows.dtypes), [part], list(built_from))
+        self.tables[name] = StoredTable(dict(rows.dtypes), [self._write(name, rows)], list(built_from))
         return self.read(name)
 
     def replace_all(self, tables: Mapping[str, DataFrame], built_from: Sequence[str] = ()) -> None:
@@ -101,10 +95,7 @@ class Change(Version):
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows`` by column name, leaving the stored files alone, and return the added rows from storage."""
-        part = _new_part(table.name)
-        table.conform(rows).write.parquet(f"{self.root.path}/{part}")
-        self._add_part(table, part)
-        return self._scan(table.columns, [f"{self.root.path}/{part}"])
+        return self._add_parts(table, [self._write(table.name, table.conform(rows))])
 
     def route(self, rows: DataFrame, destination: Column, tables: Sequence[Table]) -> list[DataFrame]:
         """Append each row to ``tables[destination]`` in a single pass, and return what each table got."""
@@ -112,15 +103,20 @@ class Change(Version):
         routed = Table("routed", {**columns, "destination": "int"}).conform(rows.withColumn("destination", destination))
         folder = _new_part(tables[0].name)
         routed.write.partitionBy("destination").parquet(f"{self.root.path}/{folder}")
-        self.create(*tables)
-        received = []
-        for position, table in enumerate(tables):
-            part = f"{folder}/destination={position}"
-            got_rows = self.root.holds(part)
-            if got_rows:
-                self._add_part(table, part)
-            received.append(self._scan(table.columns, [f"{self.root.path}/{part}"] if got_rows else []))
-        return received
+        parts = [f"{folder}/destination={position}" for position in range(len(tables))]
+        return [self._add_parts(table, [part] if self.root.holds(part) else []) for table, part in zip(tables, parts)]
+
+    def compact(self, name: str) -> None:
+        """Rewrite the newest parts of a table as one, back to the oldest that is no larger than those after it.
+
+        Large old parts are left alone, so over many appends each row is rewritten only a few times.
+        """
+        table = self.tables[name]
+        sizes = [self.root.size(part) for part in table.parts]
+        first = next((n for n, size in enumerate(sizes[:-1]) if size <= sum(sizes[n + 1 :])), None)
+        if first is not None:
+            merged = self._write(name, self._scan_parts(table.columns, table.parts[first:]))
+            self.tables[name] = replace(table, parts=[*table.parts[:first], merged])
 
     def define_view(self, name: str, view: View) -> None:
         """Name a query that is evaluated on the current tables whenever it is read."""
@@ -137,10 +133,15 @@ class Change(Version):
         """Forget the views and stored reports that were built from ``name``."""
         self.drop(*(other for other, entry in {**self.tables, **self.views}.items() if name in entry.built_from))
 
-    def _add_part(self, table: Table, part: str) -> None:
-        self.create(table)
-        stored = self.tables[table.name]
-        self.tables[table.name] = replace(stored, parts=[*stored.parts, part])
+    def _write(self, name: str, rows: DataFrame) -> str:
+        part = _new_part(name)
+        rows.write.parquet(f"{self.root.path}/{part}")
+        return part
+
+    def _add_parts(self, table: Table, parts: Sequence[str]) -> DataFrame:
+        stored = self.tables.get(table.name, StoredTable(dict(table.columns)))
+        self.tables[table.name] = replace(stored, parts=[*stored.parts, *parts])
+        return self._scan_parts(table.columns, parts)
 
 
 class Warehouse:
@@ -153,7 +154,10 @@ class Warehouse:
 
     def current(self) -> Version:
         """The latest published version. Tables read from it are consistent with each other."""
-        number = self._latest_number()
+        return self.version(self._latest_number())
+
+    def version(self, number: int) -> Version:
+        """The warehouse as it stood after ``number`` changes."""
         if number == 0:
             return Version(self.spark, self.root)
         listed = json.loads(self.root.read_text(_version_file(number)))
@@ -187,6 +191,13 @@ class Warehouse:
         version = self.current()
         sync_catalog(self.spark, database, self.root.path, version.tables, version.views, dropped)
 
+    def unused_folders(self, kept_versions: int = 1) -> list[str]:
+        """The data folders that none of the latest versions needs. While no job runs, they can be deleted."""
+        latest = self._latest_number()
+        versions = map(self.version, range(max(latest - kept_versions, 0) + 1, latest + 1))
+        used = {part.split("/")[1] for kept in versions for table in kept.tables.values() for part in table.parts}
+        return [f"{self.root.path}/data/{name}" for name in self.root.names_in("data") if name not in used]
+
     def _latest_number(self) -> int:
         """Versions are numbered without gaps, so a binary search finds the last one without listing them all."""
         present, absent = 0, 1

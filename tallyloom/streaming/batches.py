@@ -7,6 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyloom.sources.warehouse import Change, Warehouse
 
+# Every batch adds a part to the tables it appends to; beyond this many, the small ones are merged.
+MAX_PARTS = 100
+
 
 def start_batches(
     stream: DataFrame,
@@ -28,6 +31,8 @@ def start_batches(
             with warehouse.change() as change:
                 apply(change, batch)
                 change.marks[progress] = number
+                for fragmented in [table for table, stored in change.tables.items() if len(stored.parts) > MAX_PARTS]:
+                    change.compact(fragmented)
 
     writer = stream.writeStream.foreachBatch(publish).option("checkpointLocation", f"{warehouse.root.path}/streams/{name}")
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

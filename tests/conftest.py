@@ -18,9 +18,6 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.sql.warehouse.dir": str(folder / "catalog"),
         "spark.driver.memory": "4g",
-        # Tests repeat many short queries, whose generated code is worth keeping.
-        "spark.sql.codegen.cache.maxEntries": "5000",
-        "spark.sql.artifact.isolation.enabled": "false",
         "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     session = build_session("local[*]", settings)

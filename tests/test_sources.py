@@ -84,6 +84,19 @@ def test_the_latest_of_many_versions_is_found(warehouse):
         assert warehouse.current().number == number
 
 
+def test_compaction_merges_small_parts_and_frees_their_folders(spark, warehouse):
+    with warehouse.change() as change:
+        for start, end in [(3, 20_000), (0, 1), (1, 2), (2, 3)]:
+            change.append(NUMBERS, spark.range(start, end, numPartitions=1))
+    large, *small = change.tables["numbers"].parts
+    with warehouse.change() as change:
+        change.compact("numbers")
+    assert change.tables["numbers"].parts[:-1] == [large]
+    assert rows_of(warehouse.read("numbers")) == rows_of(spark.range(20_000))
+    assert warehouse.unused_folders() == sorted(f"{warehouse.root.path}/{part}" for part in small)
+    assert warehouse.unused_folders(kept_versions=2) == []
+
+
 def test_adopted_files_are_neither_copied_nor_changed(spark, warehouse, tmp_path):
     source = tmp_path / "source"
     spark.range(4).write.parquet(str(source))
