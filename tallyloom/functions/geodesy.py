@@ -109,7 +109,8 @@ def _arc(azimuth: str) -> str:
         'heading', {heading},
         'south', atan2(sin(ends.far), {northing_far}),
         'north', atan2(sin(ends.near), {northing_near}),
-        'turn', atan2({heading} * sin(ends.far), {northing_far}) + atan2({heading} * sin(ends.near), {northing_near}))"""
+        'turn', atan2({heading} * sin(ends.far), {northing_far})
+              + atan2({heading} * sin(ends.near), {northing_near}))"""
 
 
 # The series below carry an arc from the sphere to the ellipsoid (Vincenty, 1975).

@@ -50,7 +50,8 @@ def join_within(
     )
     strips = _polygon_strips(areas, quoted(geometry), [quoted(name) for name in labels], strip_degrees)
     sectors = f"explode({_cells('_west', '_east', 180, sector_degrees)}) AS _sector"
-    return located.join(strips.selectExpr("*", sectors), F.expr(_WITHIN), how).select(*points.columns, *labels).distinct()
+    joined = located.join(strips.selectExpr("*", sectors), F.expr(_WITHIN), how)
+    return joined.select(*points.columns, *labels).distinct()
 
 
 def _polygon_strips(areas: DataFrame, geometry: str, labels: list[str], strip_degrees: float) -> DataFrame:
@@ -60,7 +61,8 @@ def _polygon_strips(areas: DataFrame, geometry: str, labels: list[str], strip_de
     # The hash only has to tell apart polygons with the same labels. Equal ones merge, as their edges form one set.
     shape = "xxhash64(_rings, transform(_rings, ring -> size(ring))) AS _polygon"
     rings = polygons.selectExpr("*", shape).selectExpr(*labels, "_polygon", "posexplode(_rings) AS (_ring, _corners)")
-    sides = rings.selectExpr("*", "concat(slice(_corners, 2, size(_corners)), slice(_corners, 1, 1)) AS _next").selectExpr(
+    rotated = "concat(slice(_corners, 2, size(_corners)), slice(_corners, 1, 1)) AS _next"
+    sides = rings.selectExpr("*", rotated).selectExpr(
         *labels, "_polygon", "_ring", "posexplode(arrays_zip(_corners, _next)) AS (_number, _side)"
     )
     ends = ", ".join(f"struct(_side.{end}.lat, _side.{end}.lon)" for end in ("_corners", "_next"))

@@ -52,8 +52,12 @@ def apply_in_order(
 def _apply_pass(
     states: DataFrame, steps: DataFrame, key: str, order_by: Sequence[str], advance: Step, done: int
 ) -> DataFrame:
-    listed = steps.groupBy(key).agg(F.expr(f"sort_array(collect_list(struct({', '.join(order_by)}, operand))) AS steps"))
-    traced = listed.join(states, key).selectExpr(key, f"posexplode(arrays_zip(steps, {_trail(advance)})) AS (index, pair)")
+    listed = steps.groupBy(key).agg(
+        F.expr(f"sort_array(collect_list(struct({', '.join(order_by)}, operand))) AS steps")
+    )
+    traced = listed.join(states, key).selectExpr(
+        key, f"posexplode(arrays_zip(steps, {_trail(advance)})) AS (index, pair)"
+    )
     return traced.selectExpr(key, "pair.steps.*", f"{done + 1}L + index AS step_no", "pair.`1`.*")
 
 
@@ -65,7 +69,8 @@ def _trail(advance: Step) -> str:
     """
     last = "element_at(piece, -1)"
     after = advance(f"{last}.after", "steps[i].operand")
-    entry = f"struct({last}.after AS before, {after} AS after, {last}.moves + int(NOT {after} <=> {last}.after) AS moves)"
+    moves = f"{last}.moves + int(NOT {after} <=> {last}.after)"
+    entry = f"struct({last}.after AS before, {after} AS after, {moves} AS moves)"
     piece = f"""aggregate(sequence(first, least(first + {_STEPS_PER_PIECE}, size(steps)) - 1),
         slice(element_at(pieces, -1), -1, 1), (piece, i) -> array_append(piece, {entry}))"""
     return f"""aggregate(sequence(0, size(steps) - 1, {_STEPS_PER_PIECE}),

@@ -30,7 +30,9 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order_by: Sequence[Colu
 
 def top_overall(rows: DataFrame, order_by: Sequence[Column | str], places: int) -> DataFrame:
     """The first ``places`` rows of all, numbered in a leading column ``place``. Only those rows meet in one task."""
-    return rows.orderBy(*order_by).limit(places).select(F.row_number().over(Window.orderBy(*order_by)).alias("place"), "*")
+    return rows.orderBy(*order_by).limit(places).select(
+        F.row_number().over(Window.orderBy(*order_by)).alias("place"), "*"
+    )
 
 
 def tied_for_most(rows: DataFrame, measure: str) -> DataFrame:

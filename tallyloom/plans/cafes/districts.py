@@ -23,7 +23,9 @@ def district_extremes(restaurants: DataFrame, districts: DataFrame) -> DataFrame
     areas = shapes.withColumn("shape", F.expr("sha2(to_json(district_geom), 256)"))
     inside = join_within(restaurants.select(*RESTAURANT), areas, "district_geom")
     counts = inside.groupBy("district_name").agg(F.expr("sum(copies) AS restaurants"))
-    most, fewest = (f"min_by(struct(district_name, restaurants), struct({sign}restaurants, district_name))" for sign in "-+")
+    most, fewest = (
+        f"min_by(struct(district_name, restaurants), struct({sign}restaurants, district_name))" for sign in "-+"
+    )
     extremes = counts.selectExpr(f"array({most}, {fewest}) AS both")
     return extremes.selectExpr("inline(array_distinct(array_compact(both)))")
 

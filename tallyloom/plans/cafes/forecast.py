@@ -35,7 +35,10 @@ def fit(history: DataFrame, origin: date) -> DataFrame:
         "cafe_name", "weekday(report_date) AS weekday", f"{_years_since(origin)} AS t", "ln(actual_check) AS y"
     )
     sums = points.groupBy("cafe_name", "weekday").agg(
-        *(F.expr(f"sum({term}) AS {name}") for name, term in [("n", 1), ("t", "t"), ("y", "y"), ("tt", "t * t"), ("ty", "t * y")])
+        *(
+            F.expr(f"sum({term}) AS {name}")
+            for name, term in [("n", 1), ("t", "t"), ("y", "y"), ("tt", "t * t"), ("ty", "t * y")]
+        )
     )
     of_cafe = "OVER (PARTITION BY cafe_name)"
     sums = snapshot(sums.selectExpr("*", f"sum(y) {of_cafe} / sum(n) {of_cafe} AS cafe_mean"), "check-sums")

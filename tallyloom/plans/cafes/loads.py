@@ -49,7 +49,9 @@ def restaurant_profiles(stored: Version) -> DataFrame:
     takings = stored.read(DAILY_SALES.name).groupBy("restaurant_uuid").agg(
         F.expr("count(*) AS sale_days"), F.expr("CAST(sum(avg_check) AS decimal(18,2)) AS check_total")
     )
-    profiles = stored_restaurants(stored).join(staff, "restaurant_uuid", "left").join(takings, "restaurant_uuid", "left")
+    profiles = stored_restaurants(stored).join(staff, "restaurant_uuid", "left").join(
+        takings, "restaurant_uuid", "left"
+    )
     return profiles.fillna({"managers": 0, "sale_days": 0}).select(
         *entities.RESTAURANT, "restaurant_uuid", "menu", "managers", "sale_days", "check_total"
     )
@@ -67,7 +69,10 @@ def _restaurants_and_managers(reports: DataFrame, menus: DataFrame) -> dict[str,
     restaurants = join_summary(entities.reported_places(reports), entities.current_menus(menus), ["cafe_name"])
     keys = {"restaurant_uuid": uuid_key(*entities.RESTAURANT), "location": point("longitude", "latitude")}
     managers = entities.managers(reports).withColumn("manager_uuid", uuid_key(*entities.MANAGER))
-    return {RESTAURANTS.name: RESTAURANTS.conform(restaurants.withColumns(keys)), MANAGERS.name: MANAGERS.conform(managers)}
+    return {
+        RESTAURANTS.name: RESTAURANTS.conform(restaurants.withColumns(keys)),
+        MANAGERS.name: MANAGERS.conform(managers),
+    }
 
 
 def _quarantine(reports: DataFrame, menus: DataFrame) -> dict[str, DataFrame]:

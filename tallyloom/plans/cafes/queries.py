@@ -50,7 +50,9 @@ def yearly_check_changes(spark: SparkSession, data_dir: str, output_dir: str | N
 def manager_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three restaurants that have had the most different managers."""
     counts = entities.manager_counts(read_input(spark, data_dir, "cafe_reports"))
-    return reports.most_managers(counts.join(read_restaurants(spark, data_dir).select("cafe_name").distinct(), "cafe_name"))
+    return reports.most_managers(
+        counts.join(read_restaurants(spark, data_dir).select("cafe_name").distinct(), "cafe_name")
+    )
 
 
 def manager_networks(spark: SparkSession, data_dir: str) -> DataFrame:

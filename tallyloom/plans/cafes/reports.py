@@ -25,7 +25,9 @@ def top_by_check_view(key: str, places: int = 3) -> View:
     """The restaurants of each type with the highest mean daily check. Means are ranked first and rounded after."""
     headings = ", ".join(f"{column} AS `{heading}`" for column, heading in TOP_BY_CHECK_HEADINGS.items())
     sql = f"""
-        WITH totals AS (SELECT {key}, sum(avg_check) AS total, count(avg_check) AS days FROM {{daily_sales}} GROUP BY ALL),
+        WITH totals AS (
+            SELECT {key}, sum(avg_check) AS total, count(avg_check) AS days FROM {{daily_sales}} GROUP BY ALL
+        ),
         means AS (
             SELECT cafe_name, cafe_type, sum(total) / sum(days) AS mean
             FROM (SELECT DISTINCT {", ".join(_identity(key))} FROM {{restaurants}}) JOIN totals USING ({key})

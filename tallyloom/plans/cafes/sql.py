@@ -3,14 +3,17 @@
 from tallyloom.plans.sql import exact_quotient
 
 CAFE_ENTITIES = """
-menus AS (SELECT cafe_name, max(menu) AS menu FROM cafe_menus WHERE cafe_name IS NOT NULL AND menu IS NOT NULL GROUP BY 1),
+menus AS (
+    SELECT cafe_name, max(menu) AS menu FROM cafe_menus WHERE cafe_name IS NOT NULL AND menu IS NOT NULL GROUP BY 1
+),
 restaurants AS (
     SELECT DISTINCT cafe_name, cafe_type, longitude, latitude FROM cafe_reports SEMI JOIN menus USING (cafe_name)
     WHERE length(cafe_name) <= 50 AND cafe_type IN ('coffee_shop', 'restaurant', 'bar', 'pizzeria')
       AND longitude BETWEEN -180 AND 180 AND latitude BETWEEN -90 AND 90
 ),
 managers AS (
-    SELECT DISTINCT manager, manager_phone FROM cafe_reports WHERE length(manager) <= 200 AND length(manager_phone) <= 50
+    SELECT DISTINCT manager, manager_phone FROM cafe_reports
+    WHERE length(manager) <= 200 AND length(manager_phone) <= 50
 ),
 links AS (
     SELECT cafe_name, manager, m.manager_phone, min(report_date) AS first_day, max(report_date) AS last_day
@@ -41,7 +44,9 @@ areas AS (
     SELECT row_number() OVER () AS area, * FROM cafe_districts
     WHERE district_name IS NOT NULL AND NOT contains(to_json(district_geom)::VARCHAR, 'null')
 ),
-polygons AS (SELECT area, district_name, generate_subscripts(district_geom, 1) AS part, unnest(district_geom) AS rings FROM areas),
+polygons AS (
+    SELECT area, district_name, generate_subscripts(district_geom, 1) AS part, unnest(district_geom) AS rings FROM areas
+),
 rings AS (SELECT * EXCLUDE (rings), generate_subscripts(rings, 1) AS ring, unnest(rings) AS corners FROM polygons),
 edges AS (SELECT * EXCLUDE (corners), unnest(corners[:-2]) AS a, unnest(corners[2:]) AS b FROM rings),
 sides AS (
@@ -104,7 +109,8 @@ years AS (
 SELECT y.cafe_name, y.cafe_type, y.sale_year,
        {exact_quotient("y.total", "y.n", 8)} AS avg_check, {exact_quotient("p.total", "p.n", 8)} AS prev_avg_check,
        {exact_quotient("100 * (y.total * p.n - p.total * y.n)", "p.total * y.n", 16)} AS change_pct
-FROM years y ASOF LEFT JOIN years p ON y.cafe_name = p.cafe_name AND y.cafe_type = p.cafe_type AND y.sale_year > p.sale_year
+FROM years y ASOF LEFT JOIN years p
+    ON y.cafe_name = p.cafe_name AND y.cafe_type = p.cafe_type AND y.sale_year > p.sale_year
 """
 
 MANAGER_TURNOVER = f"""
@@ -141,12 +147,14 @@ SELECT DISTINCT r.*, district_name FROM restaurants r LEFT JOIN inside USING (ca
 DISTRICT_EXTREMES = f"""
 WITH {CAFE_ENTITIES}, {CONTAINMENT}
 SELECT district_name, count(*) AS restaurants FROM inside GROUP BY 1
-QUALIFY 1 IN (row_number() OVER (ORDER BY count(*), district_name), row_number() OVER (ORDER BY -count(*), district_name))
+QUALIFY 1 IN (row_number() OVER (ORDER BY count(*), district_name),
+              row_number() OVER (ORDER BY -count(*), district_name))
 """
 
 DISTRICT_SUMMARY = f"""
 WITH {CAFE_ENTITIES}, {CONTAINMENT}
-SELECT district_name, cafe_type, count(DISTINCT (cafe_name, longitude, latitude)) AS restaurants, {_MEAN_CHECK} AS avg_check
+SELECT district_name, cafe_type, count(DISTINCT (cafe_name, longitude, latitude)) AS restaurants,
+       {_MEAN_CHECK} AS avg_check
 FROM (SELECT DISTINCT * EXCLUDE (area) FROM inside)
 LEFT JOIN (SELECT * FROM sales WHERE year(report_date) = 2024) USING (cafe_name)
 GROUP BY 1, 2

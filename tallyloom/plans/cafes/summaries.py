@@ -12,7 +12,8 @@ LIVE_SUMMARY = "yearly_summary"
 STORED_SUMMARY = "stored_yearly_summary"
 
 _SUMMARY = View(
-    f"""SELECT cafe_name, year(report_date) AS report_year, count(*) AS reports, {rounded_mean("avg_check", 8)} AS mean_check
+    f"""SELECT cafe_name, year(report_date) AS report_year, count(*) AS reports,
+               {rounded_mean("avg_check", 8)} AS mean_check
         FROM {{{REPORTED_CHECKS.name}}} GROUP BY ALL""",
     [REPORTED_CHECKS.name],
 )

@@ -16,7 +16,8 @@ RESTAURANTS = Table(
     },
     primary_key=("restaurant_uuid",),
     rules={
-        "missing_value": "cafe_name IS NOT NULL AND cafe_type IS NOT NULL AND location IS NOT NULL AND menu IS NOT NULL",
+        "missing_value": "cafe_name IS NOT NULL AND cafe_type IS NOT NULL"
+        " AND location IS NOT NULL AND menu IS NOT NULL",
         "unknown_type": f"cafe_type IN {CAFE_TYPES}",
     },
 )

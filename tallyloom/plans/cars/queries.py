@@ -11,7 +11,9 @@ from tallyloom.sources.warehouse import open_warehouse
 DATABASE = "car"
 
 
-def run_shop(spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_path: str | None = None) -> DataFrame:
+def run_shop(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_path: str | None = None
+) -> DataFrame:
     """Stage the export, rebuild six tables, write the reports and count the rows. ``csv_path`` replaces the table."""
     export = read_csv(spark, csv_path, STAGED_SALES.columns) if csv_path else _raw(spark, data_dir)
     return run.run_shop(open_warehouse(spark, output_dir, DATABASE), export)

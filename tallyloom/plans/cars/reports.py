@@ -35,7 +35,8 @@ def purchase_lists(orders: DataFrame) -> DataFrame:
     Orders are counted per model first, so even a fleet buyer's line is put together from one entry per model.
     """
     per_model = orders.groupBy("person_name", F.expr("concat(brand, ' ', model) AS car")).count()
-    runs = "transform(sort_array(collect_list(struct(car, count))), c -> c.car || repeat(', ' || c.car, int(c.count - 1)))"
+    models = "sort_array(collect_list(struct(car, count)))"
+    runs = f"transform({models}, c -> c.car || repeat(', ' || c.car, int(c.count - 1)))"
     return per_model.groupBy("person_name").agg(F.expr(f"array_join({runs}, ', ') AS cars"))
 
 
@@ -74,7 +75,9 @@ def price_quantiles(orders: DataFrame, offers: DataFrame, percents: Sequence[int
         F.expr("count(*) AS order_count"),
         F.expr(f"percentile_approx(double(price), array({fractions}), 1000) AS estimate"),
     )
-    matched = offers.selectExpr("brand", "price", "double(price) AS rough").join(snapshot(estimates, "quantiles"), "brand")
+    matched = offers.selectExpr("brand", "price", "double(price) AS rough").join(
+        snapshot(estimates, "quantiles"), "brand"
+    )
     return matched.groupBy("brand", "order_count").agg(
         *(F.expr(f"min(IF(rough = estimate[{n}], price, NULL)) AS p{percent}") for n, percent in enumerate(percents))
     )

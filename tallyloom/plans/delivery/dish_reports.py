@@ -100,9 +100,10 @@ def taste_by_age(orders: DataFrame, dishes: DataFrame, users: DataFrame, today:
 
 
 def price_periods(dishes: DataFrame) -> DataFrame:
-    """Each dish's price over periods that do not overlap. Of overlapping versions the latest begun wins, then the dearest.
+    """Each dish's price over periods that do not overlap.
 
-    The winner can change only on the day that a version begins or the day after one ends.
+    Of overlapping versions the latest begun wins, then the dearest. The winner can change only on the day that a
+    version begins or the day after one ends.
     """
     usable = "filter(prices, p -> p.price IS NOT NULL AND p.date_begin IS NOT NULL)"
     turning_days = "flatten(transform(versions, p -> array(date(p.date_begin), date_add(date(p.date_end), 1))))"

@@ -15,7 +15,7 @@ _ORDER_COLUMNS = ["order_id", "user_id", "order_dt", "final_cost"]
 CURRENT_STATUS = """min(struct(
     status_dt IS NOT NULL, TIMESTAMP_NTZ '1970-01-01 00:00:00' - status_dt,
     status_id IS NULL, -bigint(status_id), status_name, status_id, status_dt))"""
-"""An aggregate: the status row with the latest time, where null is latest; then the highest code; then the least name."""
+"""An aggregate: the status with the latest time (null is latest), then the highest code, then the least name."""
 
 # The layouts in which the bounds of a period may be written.
 PERIOD_LAYOUTS = ("%d.%m.%Y %H-%M-%S", "%d.%m.%Y %H:%M:%S", "%d.%m.%Y")
@@ -58,7 +58,10 @@ def payment_ranges(orders: DataFrame, city_id: int | None = None) -> DataFrame:
     """The largest and smallest single booked payment in one city or each."""
     payments = orders.where(one_or_any("city_id", city_id)).selectExpr("city_id", "inline_outer(payments)")
     return payments.groupBy("city_id").agg(
-        *(F.expr(f"{end}(payment_sum) FILTER (WHERE payment_id IS NOT NULL) AS {end}_payment") for end in ("max", "min"))
+        *(
+            F.expr(f"{end}(payment_sum) FILTER (WHERE payment_id IS NOT NULL) AS {end}_payment")
+            for end in ("max", "min")
+        )
     )
 
 
@@ -77,7 +80,9 @@ def daily_city_ranks(orders: DataFrame) -> DataFrame:
 
 def city_ranks(orders: DataFrame, start: str, end: str) -> DataFrame:
     """The cities numbered by their sales from ``start`` up to but not including ``end``, both day-first text."""
-    placed = orders.where("city_name IS NOT NULL").where(in_period("order_dt", _period_bound(start), _period_bound(end)))
+    placed = orders.where("city_name IS NOT NULL").where(
+        in_period("order_dt", _period_bound(start), _period_bound(end))
+    )
     totals = placed.groupBy("city_name").agg(F.expr("sum(final_cost) AS sales_total"))
     return _ranked(totals.select(moment(_period_bound(start)).alias("period_start"), "*"), "period_start")
 

@@ -46,7 +46,9 @@ def renumbered_orders(stored: Version) -> DataFrame:
 
 def store_orders(change: Change, orders: DataFrame) -> None:
     """Start the table of traced orders from ``orders``, which keep their keys."""
-    stored = change.replace(TRACED_ORDERS.name, TRACED_ORDERS.conform(orders.selectExpr("*", "order_id AS source_order_id")))
+    stored = change.replace(
+        TRACED_ORDERS.name, TRACED_ORDERS.conform(orders.selectExpr("*", "order_id AS source_order_id"))
+    )
     restart_sequence(change, TRACED_ORDERS, stored)
 
 

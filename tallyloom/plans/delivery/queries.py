@@ -56,7 +56,9 @@ def add_payments(
     return payments.with_paid_rows(booked, change.read(STATUSES.name))
 
 
-def partition_status_log(spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = 2024) -> DataFrame:
+def partition_status_log(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = 2024
+) -> DataFrame:
     """Store the status log by the quarters of ``year``, and return what each partition holds."""
     log = status_log.quarterly_log(year)
     with open_warehouse(spark, output_dir).change() as change:
@@ -72,7 +74,9 @@ def taste_by_age(
     if rebuild or name not in warehouse.current().tables:
         placed, dishes = read_inputs(spark, data_dir, "food_orders", "dishes")
         with warehouse.change() as change:
-            change.replace(name, dish_reports.taste_by_age(placed, dishes, _users(spark, data_dir), today), [USERS.name])
+            change.replace(
+                name, dish_reports.taste_by_age(placed, dishes, _users(spark, data_dir), today), [USERS.name]
+            )
     return warehouse.read(name)
 
 
@@ -153,7 +157,9 @@ def dishes_by_prefix(spark: SparkSession, data_dir: str, prefix: str = "salat")
     return dish_reports.with_name_prefix(read_input(spark, data_dir, "dishes"), prefix)
 
 
-def city_partners(spark: SparkSession, data_dir: str, partner_type: str = BAKERY, city_name: str | None = None) -> DataFrame:
+def city_partners(
+    spark: SparkSession, data_dir: str, partner_type: str = BAKERY, city_name: str | None = None
+) -> DataFrame:
     """The partners of one type in each city."""
     return dish_reports.partners(read_input(spark, data_dir, "dishes"), partner_type, city_name)
 
@@ -173,12 +179,16 @@ def users_by_surname(spark: SparkSession, data_dir: str, surnames: Sequence[str]
     return users.with_surname(_users(spark, data_dir), surnames)
 
 
-def birthday_users(spark: SparkSession, data_dir: str, month: int = 12, day: int = 31, city_id: int | None = None) -> DataFrame:
+def birthday_users(
+    spark: SparkSession, data_dir: str, month: int = 12, day: int = 31, city_id: int | None = None
+) -> DataFrame:
     """The users whose birthday falls on a given day of the year."""
     return users.with_birthday(_users(spark, data_dir), month, day, city_id)
 
 
-def users_born_near(spark: SparkSession, data_dir: str, day: date = date(2000, 1, 1), city_id: int | None = None) -> DataFrame:
+def users_born_near(
+    spark: SparkSession, data_dir: str, day: date = date(2000, 1, 1), city_id: int | None = None
+) -> DataFrame:
     """The users born within three days of a given date."""
     return users.born_near(_users(spark, data_dir), day, city_id=city_id)
 

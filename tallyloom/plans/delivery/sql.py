@@ -10,8 +10,8 @@ def _iso_time(text: str) -> str:
 TYPED_USERS = f"""
 trimmed AS (SELECT trim(COLUMNS(*), ' '), food_users AS raw FROM food_users),
 users AS (
-    SELECT IF(regexp_full_match(user_id, '[0-9a-fA-F]{{8}}(-[0-9a-fA-F]{{4}}){{3}}-[0-9a-fA-F]{{12}}'), lower(user_id), NULL)
-               AS user_id,
+    SELECT IF(regexp_full_match(user_id, '[0-9a-fA-F]{{8}}(-[0-9a-fA-F]{{4}}){{3}}-[0-9a-fA-F]{{12}}'),
+              lower(user_id), NULL) AS user_id,
            first_name[:100] AS first_name, last_name[:100] AS last_name,
            IF(regexp_full_match(city_id, '[+-]?[0-9]+'), try_cast(city_id AS INT), NULL) AS city_id,
            IF(gender IN ('male', 'female'), gender, NULL) AS gender,
@@ -31,7 +31,8 @@ payments AS (
 
 FILED_STATUSES = """
 filed AS (
-    SELECT *, IF(year(status_dt) = 2024, '2024_q' || quarter(status_dt), 'rejected') AS partition_name FROM order_statuses
+    SELECT *, IF(year(status_dt) = 2024, '2024_q' || quarter(status_dt), 'rejected') AS partition_name
+    FROM order_statuses
 )"""
 
 _UNPAID_STATUSES = """
@@ -128,7 +129,10 @@ WHERE city_id IS NOT NULL GROUP BY 1
 
 DAILY_CITY_RANKS = """
 SELECT *, (row_number() OVER (PARTITION BY order_day ORDER BY sales_total DESC NULLS FIRST, city_name))::INT AS place
-FROM (SELECT order_dt::DATE AS order_day, city_name, sum(final_cost)::DECIMAL(22, 2) AS sales_total FROM food_orders GROUP BY ALL)
+FROM (
+    SELECT order_dt::DATE AS order_day, city_name, sum(final_cost)::DECIMAL(22, 2) AS sales_total
+    FROM food_orders GROUP BY ALL
+)
 WHERE order_day IS NOT NULL AND city_name IS NOT NULL
 """
 

@@ -33,7 +33,9 @@ INPUT_LINKS = (
 CUSTOMER_CHAIN = (
     _input_table("customer", primary_key=("c_custkey",)),
     _input_table(
-        "orders", primary_key=("o_orderkey",), foreign_keys=(ForeignKey("o_custkey", "customer", "c_custkey", "cascade"),)
+        "orders", primary_key=("o_orderkey",), foreign_keys=(
+            ForeignKey("o_custkey", "customer", "c_custkey", "cascade"),
+        )
     ),
     _input_table("lineitem", foreign_keys=(ForeignKey("l_orderkey", "orders", "o_orderkey", "cascade"),)),
 )
@@ -43,10 +45,16 @@ def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key values that would break a primary or unique key if the raw tables were loaded as they are."""
 
     def offenders(table: Table) -> DataFrame:
-        found = duplicate_keys(read_input(spark, data_dir, table.name), table.match_key, primary=bool(table.primary_key))
+        found = duplicate_keys(
+            read_input(spark, data_dir, table.name), table.match_key, primary=bool(table.primary_key)
+        )
         first, second, *_ = *table.match_key, "NULL"
         return found.selectExpr(
-            f"'{table.name}' AS table_name", f"string({first}) AS key_1", f"string({second}) AS key_2", "problem", "row_count"
+            f"'{table.name}' AS table_name",
+            f"string({first}) AS key_1",
+            f"string({second}) AS key_2",
+            "problem",
+            "row_count",
         )
 
     return reduce(DataFrame.union, map(offenders, KEYED_INPUTS))

@@ -18,7 +18,9 @@ OPENING_DATE = date(2020, 12, 26)
 def open_history(change: Change, opening_date: date = OPENING_DATE) -> None:
     """Start the history, unless it exists, with every employee's current rate as step 0."""
     if RATE_HISTORY.name not in change.tables:
-        rated = change.read(EMPLOYEES.name).where("rate IS NOT NULL").selectExpr("id AS employee_id", "0 AS step", "rate")
+        rated = change.read(EMPLOYEES.name).where("rate IS NOT NULL").selectExpr(
+            "id AS employee_id", "0 AS step", "rate"
+        )
         insert(change, RATE_HISTORY, rated.withColumn("from_date", F.lit(opening_date)))
 
 

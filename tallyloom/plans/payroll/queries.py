@@ -65,7 +65,9 @@ def index_rates(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def projected_rates(spark: SparkSession, data_dir: str, percent: int = 5, years: int = 10) -> DataFrame:
     """Where each rate would stand after being indexed once a year."""
     indexed = indexing.indexed_rates(read_input(spark, data_dir, "employees"), percent, years)
-    return indexed.selectExpr("id AS employee_id", "old_rate", "bigint(rate) AS new_rate", "times_below AS rounds_below")
+    return indexed.selectExpr(
+        "id AS employee_id", "old_rate", "bigint(rate) AS new_rate", "times_below AS rounds_below"
+    )
 
 
 def monthly_salaries(spark: SparkSession, data_dir: str) -> DataFrame:

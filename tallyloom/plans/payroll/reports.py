@@ -73,7 +73,9 @@ def project_costs(logs: DataFrame, history: DataFrame) -> DataFrame:
     )
     worked = logs.dropna(subset=["project_id", "work_hours"])
     priced = join_valid_on(worked, snapshot(periods, "rate-periods"), "employee_id", "work_date")
-    return priced.groupBy("project_id").agg(F.expr("sum(work_hours) AS hours"), F.expr("sum(work_hours * rate) AS cost"))
+    return priced.groupBy("project_id").agg(
+        F.expr("sum(work_hours) AS hours"), F.expr("sum(work_hours * rate) AS cost")
+    )
 
 
 def register_table_functions(logs: DataFrame, employees: DataFrame) -> None:

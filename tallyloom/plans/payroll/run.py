@@ -41,7 +41,9 @@ def close_month(warehouse: Warehouse, data_dir: str, month: date) -> DataFrame:
         # Hours and rates do not depend on each other until they meet in the salaries.
         run_together(change.spark, settle_hours, settle_rates)
         logs = change.read(LOGS.name).where(F.col("work_date").between(first_day, last_day))
-        change.replace_all({salaries: _payslips(change, first_day, last_day), notices: reports.review_notices(logs, staff)})
+        change.replace_all(
+            {salaries: _payslips(change, first_day, last_day), notices: reports.review_notices(logs, staff)}
+        )
     return change.read(salaries)
 
 

@@ -7,12 +7,15 @@ elements AS (
     WHERE reviewed_at IS NOT NULL
 ),
 accepted AS (
-    SELECT *, lower(element ->> 'employee_id') AS id, try_cast(element ->> 'rate_change' AS INT) AS percent FROM elements
+    SELECT *, lower(element ->> 'employee_id') AS id, try_cast(element ->> 'rate_change' AS INT) AS percent
+    FROM elements
     QUALIFY bool_and(coalesce(
         json_type(element, '$.employee_id') = 'VARCHAR' AND percent IS NOT NULL
         AND regexp_full_match(element ->> 'rate_change', '[+-]?\d+'), false)) OVER (PARTITION BY project_id)
 ),
-numbered AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY reviewed_at, project_id, position) AS n FROM accepted),
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY reviewed_at, project_id, position) AS n FROM accepted
+),
 steps(id, n, reviewed_at, before, rate) AS (
     SELECT id, 0::BIGINT, NULL::TIMESTAMP, NULL::BIGINT, rate::BIGINT FROM employees
     UNION ALL
@@ -36,7 +39,8 @@ judged AS (
                 WHEN p.id IS NULL THEN 'unknown_project'
                 WHEN work_date IS NULL OR work_hours IS NULL THEN 'incomplete'
                 ELSE 'accepted' END AS outcome,
-           IF(outcome = 'accepted', work_hours > 16 OR work_date NOT BETWEEN logged_at::DATE - 7 AND logged_at::DATE, NULL)
+           IF(outcome = 'accepted',
+              work_hours > 16 OR work_date NOT BETWEEN logged_at::DATE - 7 AND logged_at::DATE, NULL)
                AS required_review
     FROM work_logs LEFT JOIN projects p ON p.id = project_id LEFT JOIN employees e ON e.id = employee_id
     WHERE is_paid IS NULL
@@ -64,11 +68,13 @@ _SALARY = "(rate * IF(worked_hours > 160, 1.25 * worked_hours - 40, worked_hours
 
 UPDATED_RATES = f"""
 WITH RECURSIVE {RATE_STEPS}
-SELECT id AS employee_id, e.rate AS old_rate, f.rate AS new_rate, n AS changes FROM employees e JOIN final_rates f USING (id)
+SELECT id AS employee_id, e.rate AS old_rate, f.rate AS new_rate, n AS changes
+FROM employees e JOIN final_rates f USING (id)
 """
 
 OPENING_RATES = """
-SELECT id AS employee_id, 0 AS step, rate::BIGINT AS rate, DATE '2020-12-26' AS from_date FROM employees WHERE rate IS NOT NULL
+SELECT id AS employee_id, 0 AS step, rate::BIGINT AS rate, DATE '2020-12-26' AS from_date
+FROM employees WHERE rate IS NOT NULL
 """
 
 RATE_HISTORY = f"""

@@ -48,7 +48,9 @@ def logs_after_payday(spark: SparkSession, data_dir: str) -> DataFrame:
     return update(read_input(spark, data_dir, "work_logs"), F.expr(PAYABLE), {"is_paid": F.lit(True)})
 
 
-LOGS_AFTER_PAYDAY = "SELECT * REPLACE (IF(NOT is_paid AND NOT required_review, true, is_paid) AS is_paid) FROM work_logs"
+LOGS_AFTER_PAYDAY = """
+SELECT * REPLACE (IF(NOT is_paid AND NOT required_review, true, is_paid) AS is_paid) FROM work_logs
+"""
 
 
 def logs_after_purge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +67,9 @@ def dish_removals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ask to delete each dish; any order line that names it restricts the delete."""
     dishes, orders = read_inputs(spark, data_dir, "dishes", "food_orders")
     lines = orders.select(F.explode("order_items.item").alias("item"))
-    return judge_delete_requests(dishes.select("object_id"), "object_id", lines, ForeignKey("item", "dishes", "object_id"))
+    return judge_delete_requests(
+        dishes.select("object_id"), "object_id", lines, ForeignKey("item", "dishes", "object_id")
+    )
 
 
 DISH_REMOVALS = f"""
@@ -104,7 +108,10 @@ def retyped_shipping_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RETYPED_SHIPPING_TIMES = f"""
 SELECT feed_id, typed AS shipped_at, IF(typed IS NULL, text, NULL) AS failed_text
-FROM (SELECT feed_id, shipped_at AS text, {exact_time("trim(shipped_at, ' ')", "%d.%m.%Y %H:%M:%S")} AS typed FROM rail_feed)
+FROM (
+    SELECT feed_id, shipped_at AS text, {exact_time("trim(shipped_at, ' ')", "%d.%m.%Y %H:%M:%S")} AS typed
+    FROM rail_feed
+)
 """
 
 
@@ -131,7 +138,8 @@ def lines_with_new_dish_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 LINES_WITH_NEW_DISH_KEYS = f"""
 WITH {LINES}
 SELECT order_id, item, dish_id, quantity
-FROM lines LEFT JOIN (SELECT object_id, row_number() OVER (ORDER BY object_id) AS dish_id FROM dishes) ON object_id = item
+FROM lines
+LEFT JOIN (SELECT object_id, row_number() OVER (ORDER BY object_id) AS dish_id FROM dishes) ON object_id = item
 """
 
 

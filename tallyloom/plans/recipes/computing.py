@@ -33,14 +33,15 @@ SOLD_MODELS = f"WITH {CHECKED_SALES} SELECT id, brand, model, color FROM checked
 
 
 def buyer_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both concatenations: ``concat_ws`` skips nulls like a database's CONCAT, and ``concat`` spreads them like ``||``."""
+    """Both concatenations: ``concat_ws`` skips nulls like SQL's CONCAT, and ``concat`` spreads them like ``||``."""
     parts = ["person_name", F.lit(", "), "phone"]
     sales = read_input(spark, data_dir, "car_sales_raw")
     return sales.select("id", F.concat_ws("", *parts).alias("loose_label"), F.concat(*parts).alias("full_label"))
 
 
 BUYER_LABELS = """
-SELECT id, concat(person_name, ', ', phone) AS loose_label, person_name || ', ' || phone AS full_label FROM car_sales_raw
+SELECT id, concat(person_name, ', ', phone) AS loose_label, person_name || ', ' || phone AS full_label
+FROM car_sales_raw
 """
 
 
@@ -70,12 +71,14 @@ FROM rail_feed
 
 
 def sales_by_calendar_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A date as text. In Spark's patterns the month is ``MM`` and the day ``dd``; ``mm`` and ``DD`` mean other things."""
+    """A date as text. In Spark the month is ``MM`` and the day ``dd``; ``mm`` and ``DD`` mean other things."""
     sales = read_input(spark, data_dir, "car_sales_raw")
     return sales.groupBy(F.date_format("sale_date", "MMdd").alias("month_day")).agg(F.count("*").alias("sales"))
 
 
-SALES_BY_CALENDAR_DAY = "SELECT strftime(sale_date, '%m%d') AS month_day, count(*) AS sales FROM car_sales_raw GROUP BY 1"
+SALES_BY_CALENDAR_DAY = """
+SELECT strftime(sale_date, '%m%d') AS month_day, count(*) AS sales FROM car_sales_raw GROUP BY 1
+"""
 
 
 def reports_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +99,9 @@ def user_ages(spark: SparkSession, data_dir: str, today: date = date(2024, 12, 1
     return users.select("user_id", completed_years("birth_date", today).alias("age"))
 
 
-USER_AGES = f"WITH {TYPED_USERS} SELECT user_id, date_sub('year', birth_date::DATE, DATE '2024-12-15')::INT AS age FROM users"
+USER_AGES = f"""
+WITH {TYPED_USERS} SELECT user_id, date_sub('year', birth_date::DATE, DATE '2024-12-15')::INT AS age FROM users
+"""
 
 
 def logging_delays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +128,8 @@ def waiting_times(spark: SparkSession, data_dir: str, now: datetime | None = dat
 
 
 WAITING_TIMES = """
-SELECT employee_id, TIMESTAMP '2025-01-01 09:00:00' AS checked_at, (checked_at::DATE - logged_at::DATE)::INT AS days_waiting
+SELECT employee_id, TIMESTAMP '2025-01-01 09:00:00' AS checked_at,
+       (checked_at::DATE - logged_at::DATE)::INT AS days_waiting
 FROM work_logs WHERE is_paid IS NULL
 """
 
@@ -198,7 +204,10 @@ def cafe_points(spark: SparkSession, data_dir: str) -> DataFrame:
 CAFE_POINTS = """
 SELECT cafe_name, IF(on_globe, longitude, NULL) AS lon, IF(on_globe, latitude, NULL) AS lat,
        'POINT(' || lon::DECIMAL(12, 9) || ' ' || lat::DECIMAL(12, 9) || ')' AS wkt
-FROM (SELECT DISTINCT cafe_name, longitude, latitude, abs(longitude) <= 180 AND abs(latitude) <= 90 AS on_globe FROM cafe_reports)
+FROM (
+    SELECT DISTINCT cafe_name, longitude, latitude, abs(longitude) <= 180 AND abs(latitude) <= 90 AS on_globe
+    FROM cafe_reports
+)
 """
 
 
@@ -209,5 +218,7 @@ def cafe_moves(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("min(struct(report_date, location)).location AS first"),
         F.expr("max(struct(report_date, location)).location AS last"),
     )
-    spots = ends.selectExpr("cafe_name", *(f"{geodesy.position(f'{end}.lon', f'{end}.lat')} AS {end}" for end in ("first", "last")))
+    spots = ends.selectExpr(
+        "cafe_name", *(f"{geodesy.position(f'{end}.lon', f'{end}.lat')} AS {end}" for end in ("first", "last"))
+    )
     return spots.select("cafe_name", geodesy.distance("first", "last").alias("moved_m"))

@@ -44,7 +44,9 @@ FROM food_orders GROUP BY 1, 2
 
 def team_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """An exact distinct count per group: the people on each project."""
-    return read_input(spark, data_dir, "work_logs").groupBy("project_id").agg(F.count_distinct("employee_id").alias("people"))
+    return read_input(spark, data_dir, "work_logs").groupBy("project_id").agg(
+        F.count_distinct("employee_id").alias("people")
+    )
 
 
 TEAM_SIZES = "SELECT project_id, count(DISTINCT employee_id) AS people FROM work_logs GROUP BY 1"
@@ -72,7 +74,8 @@ WITH {PRICES} SELECT object_id, string_agg(price, ' > ' ORDER BY date_begin, pri
 def largest_order_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key and value of each group's largest entry; of equal orders, the later."""
     priced = read_input(spark, data_dir, "food_orders").where("final_cost IS NOT NULL")
-    return priced.groupBy("city_id").agg(F.max(F.struct("final_cost", "order_id")).alias("top")).select("city_id", "top.*")
+    largest = priced.groupBy("city_id").agg(F.max(F.struct("final_cost", "order_id")).alias("top"))
+    return largest.select("city_id", "top.*")
 
 
 LARGEST_ORDER_PER_CITY = """
@@ -133,8 +136,12 @@ FROM food_orders WHERE user_id IS NOT NULL GROUP BY 1
 def monthly_city_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The previous row's aggregate. Grouping comes first, so a window holds a city's months, not its orders."""
     orders = read_input(spark, data_dir, "food_orders").where("order_dt IS NOT NULL")
-    months = orders.groupBy("city_id", F.trunc("order_dt", "month").alias("month_start")).agg(F.count("*").alias("orders"))
-    return months.withColumn("orders_before", F.lag("orders").over(Window.partitionBy("city_id").orderBy("month_start")))
+    months = orders.groupBy("city_id", F.trunc("order_dt", "month").alias("month_start")).agg(
+        F.count("*").alias("orders")
+    )
+    return months.withColumn(
+        "orders_before", F.lag("orders").over(Window.partitionBy("city_id").orderBy("month_start"))
+    )
 
 
 MONTHLY_CITY_GROWTH = """

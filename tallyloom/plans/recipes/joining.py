@@ -18,7 +18,9 @@ def priced_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """A chain of inner joins: each log of a known employee and project, priced at the current rate."""
     logs, employees, projects = read_inputs(spark, data_dir, "work_logs", "employees", "projects")
     joined = logs.join(employees, logs.employee_id == employees.id).join(projects, logs.project_id == projects.id)
-    return joined.selectExpr("project_id", "is_active", "employee_name", "work_date", "bigint(work_hours) * rate AS cost")
+    return joined.selectExpr(
+        "project_id", "is_active", "employee_name", "work_date", "bigint(work_hours) * rate AS cost"
+    )
 
 
 PRICED_LOGS = """
@@ -35,7 +37,8 @@ def hours_of_everyone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HOURS_OF_EVERYONE = """
-SELECT id, employee_name, sum(work_hours)::BIGINT AS hours FROM employees LEFT JOIN work_logs ON employee_id = id GROUP BY 1, 2
+SELECT id, employee_name, sum(work_hours)::BIGINT AS hours
+FROM employees LEFT JOIN work_logs ON employee_id = id GROUP BY 1, 2
 """
 
 
@@ -58,7 +61,7 @@ FROM restaurants a
 
 
 def ordered_dishes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A semi join: the dishes that were ever ordered. Spark cannot split a hot key on that side, so it is reduced first."""
+    """A semi join: the dishes ever ordered. Spark cannot split a hot key on the right, so that is reduced first."""
     dishes, orders = read_inputs(spark, data_dir, "dishes", "food_orders")
     ordered = orders.select(F.explode("order_items.item").alias("object_id")).distinct()
     return dishes.join(ordered, "object_id", "left_semi").select("object_id", "dish_name")

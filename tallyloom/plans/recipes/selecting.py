@@ -19,7 +19,8 @@ def order_slips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ORDER_SLIPS = """
-SELECT order_id AS "Номер заказа", 'Доставка' AS "Вид услуги", total_cost - final_cost AS "Сумма скидки" FROM food_orders
+SELECT order_id AS "Номер заказа", 'Доставка' AS "Вид услуги", total_cost - final_cost AS "Сумма скидки"
+FROM food_orders
 """
 
 

@@ -75,7 +75,9 @@ SELECT work_date, project_id, employee_id, work_hours::BIGINT AS work_hours, 'pa
 """
 
 
-def last_quarter_hours(spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = 2024) -> DataFrame:
+def last_quarter_hours(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = 2024
+) -> DataFrame:
     """Store the work logs by quarter, and add up each day's hours from the last quarter's partition alone."""
     log = PartitionedLog(_KEYED_LOGS, "work_date", quarters(year))
     with open_warehouse(spark, output_dir).change() as change:
@@ -90,7 +92,9 @@ WHERE year(work_date) = 2024 AND quarter(work_date) = 4 GROUP BY 1
 """
 
 
-def statuses_of_order(spark: SparkSession, data_dir: str, output_dir: str | None = None, order_id: int = 153) -> DataFrame:
+def statuses_of_order(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, order_id: int = 153
+) -> DataFrame:
     """Copy the status log arranged by order, and look one order up in the copy."""
     columns = {"order_id": "bigint", "status_dt": "timestamp_ntz", "status_id": "int"}
     copy = LookupCopy(output_dir or scratch_path(spark, "status-copy"), columns)
@@ -106,12 +110,14 @@ def open_project_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     projects, logs = read_inputs(spark, data_dir, "projects", "work_logs")
     spent = logs.groupBy(F.col("project_id").alias("id")).agg(F.sum("work_hours").alias("hours"))
     active = projects.where("is_active").join(spent, "id", "left")
-    active.selectExpr("id", "estimated_time - coalesce(hours, 0) AS hours_left").createOrReplaceTempView("open_projects")
+    hours_left = active.selectExpr("id", "estimated_time - coalesce(hours, 0) AS hours_left")
+    hours_left.createOrReplaceTempView("open_projects")
     return read_live_view(spark, "open_projects")
 
 
 OPEN_PROJECT_HOURS = """
-SELECT id, (estimated_time - (SELECT coalesce(sum(work_hours), 0) FROM work_logs WHERE project_id = id))::BIGINT AS hours_left
+SELECT id, (estimated_time - (SELECT coalesce(sum(work_hours), 0) FROM work_logs WHERE project_id = id))::BIGINT
+           AS hours_left
 FROM projects WHERE is_active
 """
 
@@ -120,12 +126,15 @@ def device_sales(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """A stored view of the sales per device and year, which stays stale until it is rebuilt."""
     warehouse = open_warehouse(spark, output_dir)
     if rebuild or "device_sales" not in warehouse.current().tables:
-        years = read_input(spark, data_dir, "food_orders").groupBy("device_type", F.year("order_dt").alias("order_year"))
+        years = read_input(spark, data_dir, "food_orders").groupBy(
+            "device_type", F.year("order_dt").alias("order_year")
+        )
         with warehouse.change() as change:
             change.replace("device_sales", years.agg(F.sum("final_cost").alias("sales")), built_from=["orders"])
     return warehouse.read("device_sales")
 
 
 DEVICE_SALES = """
-SELECT device_type, year(order_dt)::INT AS order_year, sum(final_cost)::DECIMAL(22, 2) AS sales FROM food_orders GROUP BY 1, 2
+SELECT device_type, year(order_dt)::INT AS order_year, sum(final_cost)::DECIMAL(22, 2) AS sales
+FROM food_orders GROUP BY 1, 2
 """

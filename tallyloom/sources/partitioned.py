@@ -79,5 +79,7 @@ class PartitionedLog:
     def _read(self, version: Version, names: Sequence[str]) -> DataFrame:
         if not names:
             return from_rows(version.spark, [], {**self.table.columns, "partition_name": "string"})
-        parts = (version.read_or_empty(self.partition(name)).withColumn("partition_name", F.lit(name)) for name in names)
+        parts = (
+            version.read_or_empty(self.partition(name)).withColumn("partition_name", F.lit(name)) for name in names
+        )
         return reduce(DataFrame.unionByName, parts)

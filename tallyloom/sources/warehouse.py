@@ -184,7 +184,9 @@ class Warehouse:
         }
         self.root.create_text(_version_file(change.number), json.dumps(listed, indent=1, ensure_ascii=False))
         if self.database:
-            self.expose(self.database, dropped=sorted({*before.tables, *before.views} - {*change.tables, *change.views}))
+            self.expose(
+                self.database, dropped=sorted({*before.tables, *before.views} - {*change.tables, *change.views})
+            )
 
     def expose(self, database: str, dropped: Sequence[str] = ()) -> None:
         """Make the current tables and views readable from Spark SQL as ``database.name``."""

@@ -10,13 +10,11 @@ from tallyloom.sources.warehouse import Change, Warehouse
 # Every batch adds a part to the tables it appends to; beyond this many, the small ones are merged.
 MAX_PARTS = 100
 
+BatchJob = Callable[[Change, DataFrame], object]
+
 
 def start_batches(
-    stream: DataFrame,
-    warehouse: Warehouse,
-    name: str,
-    apply: Callable[[Change, DataFrame], object],
-    every: str | None = None,
+    stream: DataFrame, warehouse: Warehouse, name: str, apply: BatchJob, every: str | None = None
 ) -> StreamingQuery:
     """Start applying each batch of ``stream`` as one change to ``warehouse``.
 
@@ -34,5 +32,7 @@ def start_batches(
                 for fragmented in [table for table, stored in change.tables.items() if len(stored.parts) > MAX_PARTS]:
                     change.compact(fragmented)
 
-    writer = stream.writeStream.foreachBatch(publish).option("checkpointLocation", f"{warehouse.root.path}/streams/{name}")
+    writer = stream.writeStream.foreachBatch(publish).option(
+        "checkpointLocation", f"{warehouse.root.path}/streams/{name}"
+    )
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

@@ -22,11 +22,16 @@ def _pick_current_status(statuses: DataFrame) -> DataFrame:
 
 
 CITY_SALES = RunningTable(
-    Table("city_sales", {"order_day": "date", "city_name": "string", "order_count": "bigint", "sales_total": "decimal(22,2)"}),
+    Table(
+        "city_sales",
+        {"order_day": "date", "city_name": "string", "order_count": "bigint", "sales_total": "decimal(22,2)"},
+    ),
     _add_up_sales,
 )
 
-CURRENT_STATUSES = RunningTable(Table("current_statuses", {**STATUSES.columns, "is_paid": "boolean"}), _pick_current_status)
+CURRENT_STATUSES = RunningTable(
+    Table("current_statuses", {**STATUSES.columns, "is_paid": "boolean"}), _pick_current_status
+)
 
 
 def count_sales(change: Change, orders: DataFrame) -> None:
@@ -37,4 +42,6 @@ def count_sales(change: Change, orders: DataFrame) -> None:
 def track_statuses(change: Change, statuses: DataFrame) -> None:
     """Bring each order's current status, and whether it was ever paid, up to date."""
     named = statuses.where("order_id IS NOT NULL AND status_name IS NOT NULL")
-    CURRENT_STATUSES.upsert(change, _pick_current_status(named.selectExpr("*", f"status_id <=> {PAID_STATUS} AS is_paid")))
+    CURRENT_STATUSES.upsert(
+        change, _pick_current_status(named.selectExpr("*", f"status_id <=> {PAID_STATUS} AS is_paid"))
+    )

@@ -5,7 +5,6 @@ stands. With ``every``, such as ``"1 minute"``, it keeps running until it is sto
 tables go to a trial warehouse.
 """
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +14,9 @@ from tallyloom.plans.delivery.tables import PAYMENTS, STATUSES
 from tallyloom.plans.payroll import entries
 from tallyloom.plans.payroll.tables import LOGS, REFUSED_ENTRIES
 from tallyloom.sources.inputs import read_input, read_inputs, stream_input
-from tallyloom.sources.warehouse import Change, Version, open_warehouse
+from tallyloom.sources.warehouse import Version, open_warehouse
 from tallyloom.streaming import delivery, payroll, rail
-from tallyloom.streaming.batches import start_batches
+from tallyloom.streaming.batches import BatchJob, start_batches
 
 
 def log_work(spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None) -> DataFrame:
@@ -29,23 +28,33 @@ def log_work(spark: SparkSession, data_dir: str, output_dir: str | None = None,
     return entries.entry_outcomes(stored.read_or_empty(LOGS), stored.read_or_empty(REFUSED_ENTRIES))
 
 
-def rate_history(spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None) -> DataFrame:
+def rate_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep the rate history current as pay reviews arrive, in any order."""
     revise = partial(payroll.revise_history, employees=read_input(spark, data_dir, "employees"))
-    return payroll.current_history(_run(stream_input(spark, data_dir, "projects"), output_dir, "pay-reviews", revise, every))
+    return payroll.current_history(
+        _run(stream_input(spark, data_dir, "projects"), output_dir, "pay-reviews", revise, every)
+    )
 
 
-def add_payments(spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None) -> DataFrame:
+def add_payments(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Book payment requests as they arrive, each with its paid status."""
     requests = payments.payment_requests(stream_input(spark, data_dir, "food_orders"))
     stored = _run(requests, output_dir, "payments", payments.book_payments, every)
     return payments.with_paid_rows(stored.read_or_empty(PAYMENTS), stored.read_or_empty(STATUSES))
 
 
-def latest_status(spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None) -> DataFrame:
+def latest_status(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep each order's current status, and whether it is paid, as status rows arrive."""
     arriving = stream_input(spark, data_dir, "order_statuses")
-    return delivery.CURRENT_STATUSES.read(_run(arriving, output_dir, "current-statuses", delivery.track_statuses, every))
+    return delivery.CURRENT_STATUSES.read(
+        _run(arriving, output_dir, "current-statuses", delivery.track_statuses, every)
+    )
 
 
 def ingest_status_log(
@@ -57,7 +66,9 @@ def ingest_status_log(
     return status_log.daily_summary(log.read_all(_run(arriving, output_dir, "status-log", log.append, every)))
 
 
-def city_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None) -> DataFrame:
+def city_sales(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep each city's daily order count and sales current as orders arrive."""
     arriving = stream_input(spark, data_dir, "food_orders").select("order_dt", "city_name", "final_cost")
     return delivery.CITY_SALES.read(_run(arriving, output_dir, "city-sales", delivery.count_sales, every))
@@ -69,9 +80,7 @@ def couplings(spark: SparkSession, data_dir: str, output_dir: str | None = None,
     return rail.CURRENT_COUPLINGS.read(_run(arriving, output_dir, "couplings", rail.track_couplings, every))
 
 
-def _run(
-    stream: DataFrame, output_dir: str | None, name: str, apply: Callable[[Change, DataFrame], object], every: str | None
-) -> Version:
+def _run(stream: DataFrame, output_dir: str | None, name: str, apply: BatchJob, every: str | None) -> Version:
     warehouse = open_warehouse(stream.sparkSession, output_dir)
     start_batches(stream, warehouse, name, apply, every).awaitTermination()
     return warehouse.current()

@@ -13,7 +13,9 @@ def walk(lon, lat, azimuth, metres, steps=4000):
     turn = np.radians(azimuth)[:, None]
     end = _slide(start, np.sin(turn) * east + np.cos(turn) * north, np.asarray(metres), steps)
     normal = end / RADII**2
-    return np.degrees(np.arctan2(end[:, 1], end[:, 0])), np.degrees(np.arctan2(normal[:, 2], np.hypot(*normal[:, :2].T)))
+    return np.degrees(np.arctan2(end[:, 1], end[:, 0])), np.degrees(
+        np.arctan2(normal[:, 2], np.hypot(*normal[:, :2].T))
+    )
 
 
 def _frame(lon, lat):

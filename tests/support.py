@@ -52,7 +52,9 @@ def run_sql(sql, data_dir):
 def assert_matches_sql(result, sql, data_dir):
     """``result`` has the columns, types and rows that ``sql`` gives, in any row order."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert list(zip(actual.schema.names, actual.schema.types)) == list(
+        zip(expected.schema.names, expected.schema.types)
+    )
     assert actual.num_rows == expected.num_rows
     for ours, theirs in zip(*(in_order(zip(*side.to_pydict().values())) for side in (actual, expected))):
         assert ours == theirs or all(map(_same, ours, theirs)), f"{ours} is not {theirs}"

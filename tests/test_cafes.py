@@ -17,7 +17,13 @@ CUTOFF = date(2024, 1, 1)
 
 def report(name, day, check, **values):
     usual = {"cafe_type": "bar", "longitude": 1.0, "latitude": 2.0, "manager": "Kim", "manager_phone": "1"}
-    return {"cafe_name": name, "report_date": day, "avg_check": None if check is None else Decimal(check), **usual, **values}
+    return {
+        "cafe_name": name,
+        "report_date": day,
+        "avg_check": None if check is None else Decimal(check),
+        **usual,
+        **values,
+    }
 
 
 def with_menus(inputs, *names):
@@ -28,10 +34,16 @@ def test_rows_that_break_a_rule_are_set_aside_but_their_sound_parts_count(spark,
     first, second = date(2024, 1, 1), date(2024, 1, 2)
     inputs.add(
         "cafe_reports",
-        [report("A", first, 5), report("A", first, 7), report("A", second, 3, latitude=999.0), report("B", first, -1, manager_phone="2")],
+        [
+            report("A", first, 5),
+            report("A", first, 7),
+            report("A", second, 3, latitude=999.0),
+            report("B", first, -1, manager_phone="2"),
+        ],
     )
     inputs.add("cafe_menus", [{"cafe_name": "A", "menu": text} for text in ("[]", "{}", None)])
-    assert rows_of(queries.normalize(spark, inputs.path, output_dir), "menu", "managers", "sale_days", "check_total") == [("{}", 2, 2, 10)]
+    profiles = queries.normalize(spark, inputs.path, output_dir)
+    assert rows_of(profiles, "menu", "managers", "sale_days", "check_total") == [("{}", 2, 2, 10)]
     assert rows_of(warehouse.read("rejected_reports"), "reason") == [("bad_location",), ("negative_check",)]
     assert rows_of(warehouse.read("rejected_menus")) == [("A", None, "missing_value"), ("A", "[]", "superseded")]
     assert rows_of(warehouse.read("repeated_days"), "cafe_name", "row_count") == [("A", 2)]
@@ -40,7 +52,9 @@ def test_rows_that_break_a_rule_are_set_aside_but_their_sound_parts_count(spark,
     assert rows_of(warehouse.read("links"), "shift_start_at", "shift_end_at") == [(first, second)] * 2
 
 
-def test_the_run_publishes_the_same_reports_as_the_single_queries(spark, medium_dir, warehouse, output_dir, stop_before_publishing):
+def test_the_run_publishes_the_same_reports_as_the_single_queries(
+    spark, medium_dir, warehouse, output_dir, stop_before_publishing
+):
     stop_before_publishing()
     with pytest.raises(InterruptedError):
         queries.run_reporting(spark, medium_dir, output_dir)
@@ -69,7 +83,10 @@ def test_the_top_view_sees_new_files_and_ranks_an_unknown_mean_first(spark, inpu
 
 def test_the_yearly_change_skips_a_year_and_needs_a_nonzero_base(spark, inputs):
     with_menus(inputs, "A")
-    inputs.add("cafe_reports", [report("A", date(year, 6, 1), check) for year, check in {2021: 0, 2022: 100, 2023: 500, 2024: 110}.items()])
+    inputs.add(
+        "cafe_reports",
+        [report("A", date(year, 6, 1), check) for year, check in {2021: 0, 2022: 100, 2023: 500, 2024: 110}.items()],
+    )
     changes = rows_of(queries.yearly_check_changes(spark, inputs.path), "sale_year", "prev_avg_check", "change_pct")
     assert changes == [(2021, None, None), (2022, 0, None), (2024, 100, 10)]
 
@@ -77,7 +94,8 @@ def test_the_yearly_change_skips_a_year_and_needs_a_nonzero_base(spark, inputs):
 def test_menus_count_last_keys_and_true_numbers(spark, inputs):
     # Made-up menus: the first repeats keys and quotes a price, the second is deliberately cut off.
     menus = {
-        "A": '{"Пицца": {"old": 999}, "\\u041fицца": {"b": 100, "a": 90, "c": "500", "d": 200, "d": 1.005}, "x": "{\\"y\\": 1}"}',
+        "A": '{"Пицца": {"old": 999}, "\\u041fицца": {"b": 100, "a": 90, "c": "500", "d": 200, "d": 1.005},'
+        ' "x": "{\\"y\\": 1}"}',
         "B": '{"Пицца": {"a": 1}, "Супы": {',
     }
     inputs.add("cafe_menus", [{"cafe_name": name, "menu": menu} for name, menu in menus.items()])
@@ -94,12 +112,16 @@ def test_the_stored_summary_is_stale_until_it_is_rebuilt(spark, inputs, warehous
     summaries.add_reports(warehouse, reports.where("avg_check = 1"))
     summaries.rebuild_stored_summary(warehouse)
     summaries.add_reports(warehouse, reports.where("avg_check > 1"))
-    assert rows_of(summaries.refresh_summary(warehouse)) == [("A", 2024, 2, 1.5, 1, 1, 1.5), ("B", 2024, 1, 3, None, None, 3)]
+    assert rows_of(summaries.refresh_summary(warehouse)) == [
+        ("A", 2024, 2, 1.5, 1, 1, 1.5),
+        ("B", 2024, 1, 3, None, None, 3),
+    ]
 
 
 def test_networks_match_merging_sets_by_hand(spark, data_dir):
     networks, cafes_of = {}, defaultdict(set)
-    for name, manager, phone in rows_of(read_input(spark, data_dir, "cafe_reports"), "cafe_name", "manager", "manager_phone"):
+    reports = read_input(spark, data_dir, "cafe_reports")
+    for name, manager, phone in rows_of(reports, "cafe_name", "manager", "manager_phone"):
         if name is not None:
             networks[name] = {name}
             if manager is not None and phone is not None:
@@ -116,7 +138,10 @@ def test_forecasts_beat_each_cafes_mean_on_later_days(spark, data_dir):
     means = seen.where(F.col("report_date") < CUTOFF).groupBy("cafe_name").agg(F.avg("actual_check").alias("mean"))
     scored = queries.check_forecast(spark, data_dir).join(means, "cafe_name", "left")
     rows, positive, error, plain_error = scored.selectExpr(
-        "count(*)", "count_if(forecast > 0)", "avg(abs(forecast - actual_check))", "double(avg(abs(mean - actual_check)))"
+        "count(*)",
+        "count_if(forecast > 0)",
+        "avg(abs(forecast - actual_check))",
+        "double(avg(abs(mean - actual_check)))",
     ).first()
     assert rows == positive == seen.where(F.col("report_date") >= CUTOFF).join(means, "cafe_name").count()
     assert error <= 0.85 * plain_error
@@ -124,6 +149,10 @@ def test_forecasts_beat_each_cafes_mean_on_later_days(spark, data_dir):
 
 def test_later_checks_do_not_leak_into_forecasts(spark, small_dir):
     reports = read_input(spark, small_dir, "cafe_reports")
-    altered = reports.withColumn("avg_check", F.expr("IF(year(report_date) >= 2024 AND avg_check > 0, 1.00, avg_check)"))
-    plain, changed = (rows_of(forecast.forecast_checks(rows, CUTOFF).drop("actual_check")) for rows in (reports, altered))
+    altered = reports.withColumn(
+        "avg_check", F.expr("IF(year(report_date) >= 2024 AND avg_check > 0, 1.00, avg_check)")
+    )
+    plain, changed = (
+        rows_of(forecast.forecast_checks(rows, CUTOFF).drop("actual_check")) for rows in (reports, altered)
+    )
     assert plain == changed

@@ -19,12 +19,27 @@ RECORD = '1,"Acme Z, red",null,10.000000000001,2024-01-31,Kim,"",0,null'
 
 
 def sale(number, **values):
-    usual = {"auto": "Acme Z, red", "price": Decimal(900), "sale_date": date(2023, 1, 1), "person_name": "Kim", "phone": "1"}
+    usual = {
+        "auto": "Acme Z, red",
+        "price": Decimal(900),
+        "sale_date": date(2023, 1, 1),
+        "person_name": "Kim",
+        "phone": "1",
+    }
     return {"id": number, **usual, **values}
 
 
 def test_auto_splits_at_the_first_space_and_comma(spark, inputs):
-    texts = ["Acme Model Z, dark, red", "Лада Ё,xсерый", " ,", "Acme,Z red", "Acme Z", None, "Acme Z, " + "я" * 50, "Acme Z, " + "r" * 51]
+    texts = [
+        "Acme Model Z, dark, red",
+        "Лада Ё,xсерый",
+        " ,",
+        "Acme,Z red",
+        "Acme Z",
+        None,
+        "Acme Z, " + "я" * 50,
+        "Acme Z, " + "r" * 51,
+    ]
     inputs.add("car_sales_raw", [sale(number, auto=text) for number, text in enumerate(texts)])
     valid = sales.valid_sales(read_input(spark, inputs.path, "car_sales_raw"))
     assert rows_of(valid, "id", "brand", "model", "color") == [
@@ -48,7 +63,15 @@ def test_auto_splits_at_the_first_space_and_comma(spark, inputs):
         "2" + RECORD.replace("10.0", "10000000.0"),
         "2" + RECORD.replace(",0,", ",40000,"),
     ],
-    ids=["repeated id", "null id", "extra field", "missing field", "no such day", "price too large", "discount too large"],
+    ids=[
+        "repeated id",
+        "null id",
+        "extra field",
+        "missing field",
+        "no such day",
+        "price too large",
+        "discount too large",
+    ],
 )
 def test_one_bad_record_fails_the_whole_csv_load(warehouse, tmp_path, second_record):
     (tmp_path / "sales.csv").write_text(f"{HEADER}\n{RECORD}\n{second_record}\n")
@@ -64,12 +87,20 @@ def test_the_run_starts_from_csv_and_can_be_restarted(spark, tmp_path, warehouse
     with pytest.raises(InterruptedError):
         queries.run_shop(spark, str(tmp_path), output_dir, str(export))
     assert not warehouse.current().tables
-    expected = {"staging": 3, "rejected": 1, "countries": 0, "brands": 1, "cars": 1, "customers": 1, "discounts": 1, "orders": 1}
+    expected = {
+        "staging": 3,
+        "rejected": 1,
+        "countries": 0,
+        "brands": 1,
+        "cars": 1,
+        "customers": 1,
+        "discounts": 1,
+        "orders": 1,
+    }
     for _ in range(2):
         assert dict(queries.run_shop(spark, str(tmp_path), output_dir, str(export)).collect()) == expected
-    assert rows_of(spark.sql("SELECT price, phone FROM car_shop.orders JOIN car_shop.customers USING (customer_id)")) == [
-        (Decimal("10.000000000001"), "")
-    ]
+    from_catalog = spark.sql("SELECT price, phone FROM car_shop.orders JOIN car_shop.customers USING (customer_id)")
+    assert rows_of(from_catalog) == [(Decimal("10.000000000001"), "")]
 
 
 def test_stored_reports_equal_those_from_the_flat_export(spark, medium_dir, warehouse, output_dir):
@@ -87,7 +118,11 @@ def test_stored_reports_equal_those_from_the_flat_export(spark, medium_dir, ware
 
 
 def test_adding_sales_keeps_what_is_stored_and_adds_nothing_twice(spark, inputs, warehouse):
-    later = [sale(1, discount=50, price=Decimal(5)), sale(2, phone="2", auto="Bolt Y, red", brand_origin="Utopia"), sale(3, price=None)]
+    later = [
+        sale(1, discount=50, price=Decimal(5)),
+        sale(2, phone="2", auto="Bolt Y, red", brand_origin="Utopia"),
+        sale(3, price=None),
+    ]
     inputs.add("car_sales_raw", [sale(9, discount=10), *later])
     raw = read_input(spark, inputs.path, "car_sales_raw")
     states = []
@@ -107,11 +142,14 @@ def test_a_full_discount_is_reported_rather_than_divided_by(spark, inputs, wareh
 
 
 def test_quantiles_are_real_prices_near_the_true_rank(spark, large_dir):
-    listed = run_sql(f"WITH {CHECKED_SALES} SELECT brand, list(price ORDER BY price) FROM car_orders GROUP BY 1", large_dir)
+    listed = run_sql(
+        f"WITH {CHECKED_SALES} SELECT brand, list(price ORDER BY price) FROM car_orders GROUP BY 1", large_dir
+    )
     prices = dict(zip(*listed.to_pydict().values()))
     estimates = queries.price_quantiles(spark, large_dir).collect()
     assert {row.brand: row.order_count for row in estimates} == {brand: len(sold) for brand, sold in prices.items()}
     for brand, count, *quantiles in estimates:
         for share, price in zip((0.1, 0.5, 0.9), quantiles):
             cheaper, at_most = bisect_left(prices[brand], price), bisect_right(prices[brand], price)
-            assert cheaper < at_most and cheaper <= (share + 0.002) * count + 1 and at_most >= (share - 0.002) * count - 1
+            assert cheaper < at_most
+            assert cheaper <= (share + 0.002) * count + 1 and at_most >= (share - 0.002) * count - 1

@@ -24,5 +24,7 @@ def test_the_data_folder_is_required():
 
 
 def test_a_job_stores_its_result(spark, small_dir, tmp_path):
-    cli.main(["delivery", "unpaid-orders", "--data-dir", small_dir, "--city-id", "1", "--result-dir", str(tmp_path / "out")])
+    cli.main(
+        ["delivery", "unpaid-orders", "--data-dir", small_dir, "--city-id", "1", "--result-dir", str(tmp_path / "out")]
+    )
     assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == rows_of(delivery.unpaid_orders(spark, small_dir, 1))

@@ -23,14 +23,17 @@ def status(order_id, status_id, at, name="named"):
     return {"order_id": order_id, "status_id": status_id, "status_dt": at, "status_name": name}
 
 
-def test_a_strict_migration_changes_nothing_and_a_lenient_one_drops_reports(spark, small_dir, inputs, warehouse, output_dir):
+def test_a_strict_migration_changes_nothing_and_a_lenient_one_drops_reports(
+    spark, small_dir, inputs, warehouse, output_dir
+):
     stored_report = rows_of(queries.taste_by_age(spark, small_dir, output_dir))
     inputs.add("food_users", [{"city_id": " 7 ", "gender": "Male ", "birth_date": ""}])
     with pytest.raises(IntegrityError, match="Male"):
         queries.retype_users(spark, inputs.path, output_dir, strict=True)
     assert rows_of(queries.taste_by_age(spark, inputs.path, output_dir)) == stored_report
 
-    assert rows_of(queries.retype_users(spark, inputs.path, output_dir), "city_id", "bad_columns") == [(7, "gender,birth_date")]
+    migrated = queries.retype_users(spark, inputs.path, output_dir)
+    assert rows_of(migrated, "city_id", "bad_columns") == [(7, "gender,birth_date")]
     assert rows_of(warehouse.read("failed_user_values").drop("user_id")) == [("birth_date", ""), ("gender", "Male ")]
     assert "reports.taste_by_age" not in warehouse.current().tables
 
@@ -73,7 +76,9 @@ def test_no_request_is_booked_twice(spark, inputs, warehouse, output_dir, stop_b
 def test_the_two_forms_of_latest_status_and_of_unpaid_differ_as_documented(spark, inputs):
     inputs.add("food_orders", [{"order_id": number, "city_id": 1} for number in (1, 2, 3)])
     tied = [status(1, 1, MORNING, "first"), status(1, 3, EVENING, "low"), status(1, 4, EVENING, "high")]
-    inputs.add("order_statuses", [*tied, status(2, 2, None, "untimed"), status(2, 9, EVENING, None), status(2, 1, MORNING)])
+    inputs.add(
+        "order_statuses", [*tied, status(2, 2, None, "untimed"), status(2, 9, EVENING, None), status(2, 1, MORNING)]
+    )
     assert rows_of(queries.latest_status(spark, inputs.path), "status_name") == [("high",), ("untimed",)]
     assert rows_of(queries.statuses_at_latest_time(spark, inputs.path), "status_name") == [("high",), ("low",)]
     assert rows_of(queries.unpaid_orders(spark, inputs.path)) == [(1, 1)]
@@ -97,7 +102,8 @@ def test_the_two_forms_of_latest_status_and_of_unpaid_differ_as_documented(spark
 def test_a_limited_report_is_a_slice_of_the_whole(spark, medium_dir, report, parameter, column):
     whole = report(spark, medium_dir)
     chosen = whole.agg(F.min(column)).first()[0]
-    assert rows_of(report(spark, medium_dir, **{parameter: chosen})) == rows_of(whole.where(F.col(column) == chosen)) != []
+    limited = report(spark, medium_dir, **{parameter: chosen})
+    assert rows_of(limited) == rows_of(whole.where(F.col(column) == chosen)) != []
 
 
 @pytest.mark.parametrize(
@@ -115,8 +121,15 @@ def test_filters_and_column_choices_reach_the_scan(spark, small_dir, report, exp
 
 
 def test_a_period_is_half_open_and_day_first(spark, inputs):
-    inputs.add("food_orders", [{"order_id": 1, "order_dt": MORNING, "city_name": "A"}, {"order_id": 2, "order_dt": EVENING, "city_name": "B"}])
-    assert rows_of(queries.city_ranks(spark, inputs.path, "01.12.2024 09-00-00", "01.12.2024 21:00:00"), "city_name") == [("A",)]
+    inputs.add(
+        "food_orders",
+        [
+            {"order_id": 1, "order_dt": MORNING, "city_name": "A"},
+            {"order_id": 2, "order_dt": EVENING, "city_name": "B"},
+        ],
+    )
+    ranks = queries.city_ranks(spark, inputs.path, "01.12.2024 09-00-00", "01.12.2024 21:00:00")
+    assert rows_of(ranks, "city_name") == [("A",)]
     with pytest.raises(ValueError, match="day-first"):
         queries.city_ranks(spark, inputs.path, "2024-12-01", "02.12.2024")
 
@@ -132,13 +145,16 @@ def test_active_users_are_close_to_the_exact_counts(spark, large_dir):
            WHERE city_id IS NOT NULL AND order_dt IS NOT NULL GROUP BY ALL ORDER BY ALL""",
         large_dir,
     )
-    for estimated, counted in zip(rows_of(queries.active_users(spark, large_dir)), zip(*exact.to_pydict().values()), strict=True):
+    estimates = rows_of(queries.active_users(spark, large_dir))
+    for estimated, counted in zip(estimates, zip(*exact.to_pydict().values()), strict=True):
         assert estimated[:3] == counted[:3] and estimated[3] == pytest.approx(counted[3], rel=0.03, abs=1)
 
 
 def test_unpaid_orders_get_higher_risks(spark, data_dir, medium_dir):
     # Blanking a paid status makes an order look unpaid, so the outcomes to judge by come from the intact tables.
-    outcomes = dict(payment_states(read_input(spark, medium_dir, "order_statuses")).select("order_id", "unpaid").collect())
+    outcomes = dict(
+        payment_states(read_input(spark, medium_dir, "order_statuses")).select("order_id", "unpaid").collect()
+    )
     scored = queries.unpaid_risks(spark, data_dir).collect()
     unpaid, paid = (np.array([row.risk for row in scored if outcomes[row.order_id] is side]) for side in (True, False))
     assert all(0 < row.risk < 1 for row in scored)
@@ -146,13 +162,20 @@ def test_unpaid_orders_get_higher_risks(spark, data_dir, medium_dir):
 
 
 def test_later_orders_teach_the_risk_model_nothing(spark, inputs):
-    inputs.add("food_orders", [{"order_id": 1, "order_dt": MORNING, "device_type": "Desktop"}, {"order_id": 2, "order_dt": EVENING}])
+    inputs.add(
+        "food_orders",
+        [{"order_id": 1, "order_dt": MORNING, "device_type": "Desktop"}, {"order_id": 2, "order_dt": EVENING}],
+    )
     inputs.add("order_statuses", [status(1, None, None), status(2, 2, None)])
     assert rows_of(queries.unpaid_risks(spark, inputs.path)) == [(1, True, 0.5), (2, False, 0.5)]
 
 
 def test_statements_rank_by_total_time_ignoring_float_noise(spark):
-    executions = table(spark, "statement string, run_time double, row_count bigint", [("b", 0.1, 1), ("b", 0.2, 2), ("a", 0.3, 5), ("c", 0.25, 0)])
+    executions = table(
+        spark,
+        "statement string, run_time double, row_count bigint",
+        [("b", 0.1, 1), ("b", 0.2, 2), ("a", 0.3, 5), ("c", 0.25, 0)],
+    )
     slowest = profiling.slowest_statements(executions, places=2)
     assert rows_of(slowest, "place", "statement", "calls", "total_rows") == [(1, "a", 1, 5), (2, "b", 2, 3)]
 

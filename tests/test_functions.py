@@ -18,7 +18,15 @@ UUID = "0a1b2c3d-0000-4000-8000-00000000abcd"
 
 CONVERSIONS = {
     text.as_uuid: {UUID: UUID, UUID.upper(): UUID, UUID[:-1]: None, UUID + "\n": None, UUID.replace("-", ""): None},
-    text.as_integer: {"+7": 7, "-007": -7, "2147483647": 2**31 - 1, "2147483648": None, "1.0": None, "\t1": None, "٣": None},
+    text.as_integer: {
+        "+7": 7,
+        "-007": -7,
+        "2147483647": 2**31 - 1,
+        "2147483648": None,
+        "1.0": None,
+        "\t1": None,
+        "٣": None,
+    },
     dates.parse_iso_timestamp: {
         "2024-02-29": datetime(2024, 2, 29),
         "2024-03-31 02:30:00": datetime(2024, 3, 31, 2, 30),
@@ -46,7 +54,12 @@ def test_strict_conversions_ignore_daylight_saving(spark, configure, convert):
 
 def test_widths_count_characters_not_bytes(spark):
     names = table(spark, "name string", [("abc",), ("абв",), ("абвг",), (None,)])
-    assert dict(names.selectExpr("name", text.fits("name", 3)).collect()) == {"abc": True, "абв": True, "абвг": False, None: None}
+    assert dict(names.selectExpr("name", text.fits("name", 3)).collect()) == {
+        "abc": True,
+        "абв": True,
+        "абвг": False,
+        None: None,
+    }
 
 
 def test_labels_sort_in_declared_order(spark):
@@ -57,7 +70,8 @@ def test_labels_sort_in_declared_order(spark):
 
 @pytest.mark.parametrize(("today", "age"), [(date(2021, 2, 28), 20), (date(2021, 3, 1), 21), (date(2024, 2, 29), 24)])
 def test_age_of_someone_born_on_a_leap_day(spark, today, age):
-    assert table(spark, "born date", [(date(2000, 2, 29),)]).select(dates.completed_years("born", today)).first()[0] == age
+    person = table(spark, "born date", [(date(2000, 2, 29),)])
+    assert person.select(dates.completed_years("born", today)).first()[0] == age
 
 
 def test_ratios_round_once_with_halves_away_from_zero(spark):
@@ -74,8 +88,9 @@ def test_percent_changes_round_halves_away_from_zero(spark):
 
 
 KEYS = st.text(st.sampled_from('ends"\\ {}[],:яё\n😀'), max_size=4)
+NUMBERS = st.integers(-(10**12), 10**12) | st.floats(-1e6, 1e6)
 JSON_VALUES = st.recursive(
-    st.none() | st.booleans() | st.integers(-(10**12), 10**12) | st.floats(-1e6, 1e6) | KEYS | st.sampled_from(["12", "{}"]),
+    st.none() | st.booleans() | NUMBERS | KEYS | st.sampled_from(["12", "{}"]),
     lambda inner: st.lists(inner, max_size=3) | st.dictionaries(KEYS, inner, max_size=3),
     max_leaves=6,
 )
@@ -109,7 +124,11 @@ def test_object_entries_agree_with_pythons_parser(spark, objects):
     whole = [json.dumps(value, ensure_ascii=chance.random() < 0.5) for value in objects]
     documents = {*AWKWARD_DOCUMENTS, *whole, *(document[: chance.randrange(len(document))] for document in whole)}
     entries = json_values.object_entries(json_values.tagged("document"))
-    readers = [json_values.text_of("e.value"), json_values.number_of("e.value", "double"), json_values.integer_of("e.value", "bigint")]
+    readers = [
+        json_values.text_of("e.value"),
+        json_values.number_of("e.value", "double"),
+        json_values.integer_of("e.value", "bigint"),
+    ]
     read = f"transform({entries}, e -> struct(e.key, {', '.join(readers)}))"
     for document, members in table(spark, "document string", [(d,) for d in documents]).selectExpr("*", read).collect():
         parsed = strictly_parsed(document)

@@ -24,7 +24,9 @@ def children_table(on_delete):
 
 
 def test_sequence_keys_are_unique_across_partitions_and_blocks(spark):
-    drawn = [key for (key,) in spark.range(1000, numPartitions=7).select(keys.next_keys(50, keys_per_block=16)).collect()]
+    drawn = [
+        key for (key,) in spark.range(1000, numPartitions=7).select(keys.next_keys(50, keys_per_block=16)).collect()
+    ]
     assert len(set(drawn)) == 1000
     assert min(drawn) == 50
 
@@ -91,7 +93,13 @@ def test_periods_include_both_ends_and_may_be_open(spark):
 
 
 @pytest.mark.parametrize(
-    ("totals", "above"), [([1, 2, 3], [3]), ([1, 2, None], [2]), ([-1, -2], [-1]), ([2**62, 2**62, 2**62 + 1], [2**62 + 1]), ([], [])]
+    ("totals", "above"), [
+        ([1, 2, 3], [3]),
+        ([1, 2, None], [2]),
+        ([-1, -2], [-1]),
+        ([2**62, 2**62, 2**62 + 1], [2**62 + 1]),
+        ([], []),
+    ]
 )
 def test_above_mean_is_exact(spark, totals, above):
     found = ranking.above_mean(table(spark, "total bigint", [(total,) for total in totals]), "total")
@@ -141,9 +149,16 @@ def test_upsert_overwrites_with_null_and_keeps_other_columns(spark):
     stored = table(spark, "key int, value string, note string", [(1, "a", "x"), (2, "b", None), (3, None, "z")])
     batch = table(spark, "key int, value string", [(2, None), (3, None), (4, "d")])
     merged = mutations.upsert(stored, batch, ["key"], {"note": "'new'"})
-    expected = [(1, "a", "x", "kept"), (2, None, None, "updated"), (3, None, "z", "unchanged"), (4, "d", "new", "inserted")]
+    expected = [
+        (1, "a", "x", "kept"),
+        (2, None, None, "updated"),
+        (3, None, "z", "unchanged"),
+        (4, "d", "new", "inserted"),
+    ]
     assert rows_of(merged) == expected
-    assert rows_of(mutations.upsert(merged.drop("action"), batch, ["key"]).drop("action")) == [row[:3] for row in expected]
+    assert rows_of(mutations.upsert(merged.drop("action"), batch, ["key"]).drop("action")) == [
+        row[:3] for row in expected
+    ]
 
 
 @pytest.fixture
@@ -188,7 +203,10 @@ def test_snapshots_differ_where_absent_counts_as_null(spark):
 def test_steps_apply_in_order_however_many_passes_they_take(spark, steps_per_pass):
     chance = random.Random(3)
     starts = {"long": 1, "exact": 2, "short": 3, "idle": 4}
-    operands = {key: [chance.randrange(5) for _ in range(n)] for key, n in [("long", 250), ("exact", 100), ("short", 1), ("unknown", 300)]}
+    operands = {
+        key: [chance.randrange(5) for _ in range(n)]
+        for key, n in [("long", 250), ("exact", 100), ("short", 1), ("unknown", 300)]
+    }
     steps = [(key, at, operand) for key, listed in operands.items() for at, operand in enumerate(listed)]
     chance.shuffle(steps)
     applied = history.apply_in_order(

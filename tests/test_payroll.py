@@ -47,13 +47,24 @@ def test_one_bad_element_rejects_its_whole_call(spark, books, warehouse, output_
     good = '{"employee_id": "a", "rate_change": 10}'
     # Made-up calls, each deliberately broken after a good first element.
     endings = {
-        "bad_rate_change": [', {"employee_id": "a", "rate_change": 2.5}]', ', {"employee_id": "a"}]', ', {"employee_id": "a", "rate_change": "s5"}]'],
-        "bad_employee_id": [', {"employee_id": 7, "rate_change": 1}]', ", null]", ', {"employee_id": {"a": 1}, "rate_change": 1}]'],
+        "bad_rate_change": [
+            ', {"employee_id": "a", "rate_change": 2.5}]',
+            ', {"employee_id": "a"}]',
+            ', {"employee_id": "a", "rate_change": "s5"}]',
+        ],
+        "bad_employee_id": [
+            ', {"employee_id": 7, "rate_change": 1}]',
+            ", null]",
+            ', {"employee_id": {"a": 1}, "rate_change": 1}]',
+        ],
         "not_a_list_of_changes": ["", "] x", ", 5]", f", [{good}]]", ', "text"]', f"], [{good}]"],
     }
-    broken = {f"[{good}{ending}": reason for reason, listed in endings.items() for ending in listed} | {good: "not_a_list_of_changes"}
+    broken = {f"[{good}{ending}": reason for reason, listed in endings.items() for ending in listed} | {
+        good: "not_a_list_of_changes"
+    }
     calls = [{"id": text, "reviewed_at": NOW, "rate_changes": text} for text in broken]
-    assert rows_of(queries.update_rates(spark, books({"a": 1000}, [*calls, call("empty")]), output_dir)) == [("a", 1000, 1000, 0)]
+    data_dir = books({"a": 1000}, [*calls, call("empty")])
+    assert rows_of(queries.update_rates(spark, data_dir, output_dir)) == [("a", 1000, 1000, 0)]
     assert dict(rows_of(warehouse.read("rejected_calls"), "rate_changes", "reason")) == broken
 
 
@@ -81,7 +92,9 @@ def test_entries_are_flagged_beyond_the_limits_not_at_them(spark, books, warehou
     expected = {(hours, TODAY): flag for hours, flag in by_hours.items()}
     expected |= {(8, TODAY - timedelta(days)): flag for days, flag in by_age.items()}
     entries = [log("a", "p", hours, work_date=day, is_paid=None) for hours, day in expected]
-    judged = queries.log_work(spark, books({"a": 1}, [{"id": "p"}], [*entries, log("a", "p", 5, is_paid=True)]), output_dir)
+    judged = queries.log_work(
+        spark, books({"a": 1}, [{"id": "p"}], [*entries, log("a", "p", 5, is_paid=True)]), output_dir
+    )
     assert {(row.work_hours, row.work_date): row.required_review for row in judged.collect()} == expected
     assert rows_of(warehouse.read("logs").groupBy("is_paid").count()) == [(False, 7), (True, 1)]
     assert rows_of(warehouse.read("refused_entries"), "work_hours", "outcome") == [(0, "bad_hours"), (25, "bad_hours")]
@@ -102,13 +115,20 @@ def test_only_requested_projects_are_closed(spark, books, warehouse):
     projects = [{"id": name, "estimated_time": 5, "is_active": True} for name in ("asked", "spared")]
     with warehouse.change() as change:
         open_books(change, books({}, projects, [log("a", "asked", 1), log("a", "spared", 1)]))
-        outcomes = closing.close_projects(change, table(spark, "project_id string", [("asked",), ("asked",), ("other",)]))
+        outcomes = closing.close_projects(
+            change, table(spark, "project_id string", [("asked",), ("asked",), ("other",)])
+        )
     assert rows_of(outcomes) == [("asked", "a", "closed", 3, TODAY), ("other", None, "unknown", None, None)]
     assert rows_of(warehouse.read("projects"), "id", "is_active") == [("asked", False), ("spared", True)]
 
 
 def test_overtime_and_rankings_as_sql_table_functions(spark, books):
-    logs = [log("a", "p", 160), log("b", "p", 170), log("a", "q", 9, required_review=True), log("a", "q", 9, work_date=date(2025, 1, 1))]
+    logs = [
+        log("a", "p", 160),
+        log("b", "p", 170),
+        log("a", "q", 9, required_review=True),
+        log("a", "q", 9, work_date=date(2025, 1, 1)),
+    ]
     work_logs, employees = read_inputs(spark, books({"a": 1000, "b": 1000}, logs=logs), "work_logs", "employees")
     reports.register_table_functions(work_logs.where(POSTED), employees)
     pay = spark.sql("SELECT * FROM salaries(DATE '2024-12-01', DATE '2024-12-20')")
@@ -119,7 +139,9 @@ def test_overtime_and_rankings_as_sql_table_functions(spark, books):
 
 def test_closing_a_month_applies_nothing_twice(spark, books, warehouse, output_dir, stop_before_publishing):
     project = {**call("p", ("a", 10)), "estimated_time": 40, "is_active": True}
-    data_dir = books({"a": 1000}, [project], [log("a", "p", 4), log("a", "p", 8, is_paid=None), log("a", "p", 20, is_paid=None)])
+    data_dir = books(
+        {"a": 1000}, [project], [log("a", "p", 4), log("a", "p", 8, is_paid=None), log("a", "p", 20, is_paid=None)]
+    )
     stop_before_publishing()
     with pytest.raises(InterruptedError):
         queries.close_month(spark, data_dir, output_dir)

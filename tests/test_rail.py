@@ -31,7 +31,9 @@ def test_a_bad_time_rejects_a_shipment_but_a_bad_date_only_its_stop(spark, input
     assert rows_of(warehouse.read("rejected_stops")) == [(1, 1, 10001, "31.02.2024", "bad_date_arrival")]
 
 
-def test_rolling_stock_keeps_its_keys_through_reruns_and_stops(spark, inputs, warehouse, output_dir, stop_before_publishing):
+def test_rolling_stock_keeps_its_keys_through_reruns_and_stops(
+    spark, inputs, warehouse, output_dir, stop_before_publishing
+):
     def stored_tables():
         return {name: rows_of(warehouse.read(name)) for name in warehouse.current().tables}
 
@@ -55,7 +57,10 @@ def test_rolling_stock_keeps_its_keys_through_reruns_and_stops(spark, inputs, wa
 
 
 def test_merging_a_batch_twice_changes_nothing(spark, inputs, warehouse):
-    inputs.add("rail_feed", [message(1, arrival_station=10001), message(2, train_number="T2"), message(3), message(4, train_number="T3")])
+    inputs.add(
+        "rail_feed",
+        [message(1, arrival_station=10001), message(2, train_number="T2"), message(3), message(4, train_number="T3")],
+    )
     feed = read_input(spark, inputs.path, "rail_feed")
     rolling_stock.merge_trains(warehouse, feed.where("feed_id <= 2"))
     once, twice = (rolling_stock.merge_trains(warehouse, feed.where("feed_id > 2")) for _ in range(2))
@@ -65,7 +70,14 @@ def test_merging_a_batch_twice_changes_nothing(spark, inputs, warehouse):
 
 
 def test_backfill_leaves_the_other_columns_of_stored_shipments(spark, inputs, warehouse, output_dir):
-    inputs.add("rail_feed", [message(1, shipment_id=1, shipped_at="01.05.2024 12:00:00"), message(2), message(3, car_number=2, shipment_id=2)])
+    inputs.add(
+        "rail_feed",
+        [
+            message(1, shipment_id=1, shipped_at="01.05.2024 12:00:00"),
+            message(2),
+            message(3, car_number=2, shipment_id=2),
+        ],
+    )
     queries.load_freight(spark, inputs.path, output_dir)
     before = rows_of(warehouse.read("shipments"))
     linked = queries.backfill_shipment_links(spark, inputs.path, output_dir)

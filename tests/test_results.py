@@ -1,4 +1,4 @@
-"""Every job whose result SQL can state gives what DuckDB gives, with a plan that stays in the JVM and pairs no tables."""
+"""Every job whose result SQL can state gives what DuckDB gives, without Python workers or cross joins."""
 
 import inspect
 

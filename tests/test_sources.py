@@ -35,7 +35,8 @@ TOTAL = View("SELECT sum(id) AS `Сумма чисел` FROM {numbers}", ["numbe
 
 def test_defaults_fill_absent_columns_but_not_nulls(spark):
     assert rows_of(PEOPLE.conform(table(spark, "name string, person_id int", [("a", 1)]))) == [(1, "a", "unknown")]
-    assert rows_of(PEOPLE.conform(table(spark, "city string, name string, person_id int", [(None, "a", 1)]))) == [(1, "a", None)]
+    with_null = table(spark, "city string, name string, person_id int", [(None, "a", 1)])
+    assert rows_of(PEOPLE.conform(with_null)) == [(1, "a", None)]
     with pytest.raises(ValueError, match="no default: person_id, name"):
         PEOPLE.conform(spark.range(1))
 

@@ -22,7 +22,9 @@ HALF_MERIDIAN = 20003931.4586
 
 def distances(spark, lines):
     """The library's distance for each ``(lon, lat, lon, lat)``."""
-    ends = table(spark, "n int, x1 double, y1 double, x2 double, y2 double", [(n, *line) for n, line in enumerate(lines)])
+    ends = table(
+        spark, "n int, x1 double, y1 double, x2 double, y2 double", [(n, *line) for n, line in enumerate(lines)]
+    )
     spots = ends.selectExpr("n", f"{geodesy.position('x1', 'y1')} AS a", f"{geodesy.position('x2', 'y2')} AS b")
     return [metres for _, metres in rows_of(spots.repartition(8).select("n", geodesy.distance("a", "b")))]
 
@@ -92,13 +94,17 @@ def test_containment_on_a_lattice_that_hits_edges_and_corners(spark, strip_degre
         "overlapping parts": [[box(0, 0, 2, 2)], [box(1, 1, 3, 3)], [box(1, 1, 3, 3)]],
         "comb": [[ring((-5, 0), (-3, 4), (-2, 0), (0, 4), (1, 1), (2, 1), (3, 4), (5, 0), (0, -5))]],
     }
-    broken = {"blank corner": [[box(-4, -4, 4, 4)], [ring((0, 0), (1, None), (1, 1))]], "blank ring": [[box(0, 0, 2, 2), None]]}
+    broken = {
+        "blank corner": [[box(-4, -4, 4, 4)], [ring((0, 0), (1, None), (1, 1))]],
+        "blank ring": [[box(0, 0, 2, 2), None]],
+    }
     empty = {"no shape": None, "no parts": [], "no rings": [[]], "no corners": [[[]]]}
     lattice = [(x / 2, y / 2) for x, y in product(range(-11, 12), repeat=2)]
     points = table(spark, "longitude double, latitude double", [*lattice, (None, 1)])
     areas = table(spark, AREAS, [*shapes.items(), *shapes.items(), *broken.items(), *empty.items()])
     expected = [(*point, name) for point, name in product(lattice, shapes) if is_within(point, shapes[name])]
-    assert rows_of(join_within(points, areas, "shape", strip_degrees=strip_degrees, sector_degrees=3.0)) == sorted(expected)
+    found = join_within(points, areas, "shape", strip_degrees=strip_degrees, sector_degrees=3.0)
+    assert rows_of(found) == sorted(expected)
 
 
 def scattered_places():
@@ -106,11 +112,17 @@ def scattered_places():
     chance = random.Random(11)
     places = {("alone", "kiosk", 3.0, 3.0), ("chain", "stall", 0.0, 0.0), ("chain", "stall", 0.0, 1.0)}
     places |= {("here", "inn", 10.0, 20.0), ("antipode", "inn", -170.0, -20.0), ("here", "inn", 10.1, 20.1)}
-    places |= {(name, "bar", 50.0, 50.0) for name in "dcba"} | {("west", "bar", -0.5, 0.0), ("mid", "bar", 0.0, 0.0), ("east", "bar", 0.5, 0.0)}
+    places |= {(name, "bar", 50.0, 50.0) for name in "dcba"} | {
+        ("west", "bar", -0.5, 0.0),
+        ("mid", "bar", 0.0, 0.0),
+        ("east", "bar", 0.5, 0.0),
+    }
     for lon, lat, spread in [(37, 55, 1e-4), (37, 55, 0.1), (180, -31, 0.01), (0, 90, 0.01), (0, 0, 90)]:
         for _ in range(20):
             x = (lon + chance.uniform(-1, 1) * (180 if lat == 90 else 2 * spread) + 180) % 360 - 180
-            places.add((f"cafe {chance.randrange(8)}", chance.choice(["pub", "deli"]), x, lat - chance.uniform(0, spread)))
+            places.add(
+                (f"cafe {chance.randrange(8)}", chance.choice(["pub", "deli"]), x, lat - chance.uniform(0, spread))
+            )
     return sorted(places)
 
 
@@ -128,7 +140,8 @@ def test_a_chain_with_a_town_to_itself_finds_its_rivals_in_the_next(spark):
 
 
 def test_closest_pair_matches_brute_force(spark, as_if_large):
-    for places in (scattered_places(), [place for place in scattered_places() if place[1] in ("inn", "stall", "kiosk")]):
+    far_apart = [place for place in scattered_places() if place[1] in ("inn", "stall", "kiosk")]
+    for places in (scattered_places(), far_apart):
         assert_closest(spark, closest_pair(table(spark, PLACES, places), "kind", "name"), places)
 
 
@@ -144,7 +157,8 @@ def test_restaurant_neighbours_match_brute_force(spark, medium_dir):
 
 def test_moves_run_from_the_first_position_to_the_last(spark, data_dir):
     ends = run_sql(
-        """SELECT cafe_name, min([epoch(report_date), longitude, latitude])[2:] || max([epoch(report_date), longitude, latitude])[2:]
+        """SELECT cafe_name, min([epoch(report_date), longitude, latitude])[2:]
+                             || max([epoch(report_date), longitude, latitude])[2:]
            FROM cafe_reports
            WHERE cafe_name IS NOT NULL AND report_date IS NOT NULL AND abs(longitude) <= 180 AND abs(latitude) <= 90
            GROUP BY 1""",

@@ -32,7 +32,9 @@ def forget_last_batch(output_dir, number):
         note.unlink()
 
 
-@pytest.mark.parametrize(("job", "expected", "arriving", "standing"), STREAMS, ids=[job.__name__ for job, *_ in STREAMS])
+@pytest.mark.parametrize(
+    ("job", "expected", "arriving", "standing"), STREAMS, ids=[job.__name__ for job, *_ in STREAMS]
+)
 def test_shuffled_arrivals_with_stops(
     spark, rough_dir, inputs, warehouse, output_dir, stop_before_publishing, job, expected, arriving, standing
 ):
@@ -73,7 +75,9 @@ def test_a_late_call_can_undo_a_recorded_step(spark, inputs, output_dir):
 
 def test_small_batches_wait_beside_the_table_but_are_read_with_it(spark, warehouse):
     totals = replace(CITY_SALES, merge_share=100, max_waiting=3)
-    sale = table(spark, "order_day date, city_name string, order_count bigint, sales_total int", [(date(2024, 1, 1), "A", 1, 5)])
+    sale = table(
+        spark, "order_day date, city_name string, order_count bigint, sales_total int", [(date(2024, 1, 1), "A", 1, 5)]
+    )
     for batches, parts in enumerate([1, 2, 3, 1, 2], start=1):
         with warehouse.change() as change:
             totals.upsert(change, sale)
