@@ -64,19 +64,23 @@ def _apply_pass(
 def _trail(advance: Step) -> str:
     """``(before, after, moves)`` for each of a row's ``steps``, starting from its ``state`` and ``moves``.
 
-    Appending to an array copies it, so the trail is grown as a list of short pieces. Each piece starts with the last
-    entry of the piece before, which is cut off again at the end.
+    Appending to an array copies it, so one long trail would take quadratic time. Instead the steps are cut into short
+    pieces: a first sweep keeps only where each piece starts, and a second fills the pieces in.
     """
-    last = "element_at(piece, -1)"
-    after = advance(f"{last}.after", "steps[i].operand")
-    moves = f"{last}.moves + int(NOT {after} <=> {last}.after)"
-    entry = f"struct({last}.after AS before, {after} AS after, {moves} AS moves)"
-    piece = f"""aggregate(sequence(first, least(first + {_STEPS_PER_PIECE}, size(steps)) - 1),
-        slice(element_at(pieces, -1), -1, 1), (piece, i) -> array_append(piece, {entry}))"""
-    return f"""aggregate(sequence(0, size(steps) - 1, {_STEPS_PER_PIECE}),
-        array(array(struct(state AS before, state AS after, moves))),
-        (pieces, first) -> array_append(pieces, {piece}),
-        pieces -> flatten(transform(pieces, piece -> slice(piece, 2, {_STEPS_PER_PIECE}))))"""
+
+    def following(last: str) -> str:
+        after = advance(f"{last}.after", "steps[i].operand")
+        moves = f"{last}.moves + int(NOT {after} <=> {last}.after)"
+        return f"struct({last}.after AS before, {after} AS after, {moves} AS moves)"
+
+    size = _STEPS_PER_PIECE
+    piece = f"sequence(n * {size}, least((n + 1) * {size}, size(steps)) - 1)"
+    last_piece = f"int((size(steps) - 1) div {size})"
+    piece_end = f"aggregate({piece}, element_at(starts, -1), (entry, i) -> {following('entry')})"
+    starts = f"""aggregate(sequence(0, {last_piece}), array(struct(state AS before, state AS after, moves)),
+        (starts, n) -> IF(n = {last_piece}, starts, array_append(starts, {piece_end})))"""
+    filled = f"aggregate({piece}, array(start), (seen, i) -> array_append(seen, {following('element_at(seen, -1)')}))"
+    return f"flatten(transform({starts}, (start, n) -> slice({filled}, 2, {size})))"
 
 
 def changed_values(before: DataFrame, after: DataFrame, key: str, value: str) -> DataFrame:

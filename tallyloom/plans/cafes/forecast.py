@@ -34,20 +34,15 @@ def fit(history: DataFrame, origin: date) -> DataFrame:
     points = history.selectExpr(
         "cafe_name", "weekday(report_date) AS weekday", f"{_years_since(origin)} AS t", "ln(actual_check) AS y"
     )
-    sums = points.groupBy("cafe_name", "weekday").agg(
-        *(
-            F.expr(f"sum({term}) AS {name}")
-            for name, term in [("n", 1), ("t", "t"), ("y", "y"), ("tt", "t * t"), ("ty", "t * y")]
-        )
-    )
+    moments = ["count(*) AS n", "sum(t) AS t", "sum(y) AS y", "sum(t * t) AS tt", "sum(t * y) AS ty"]
+    sums = points.groupBy("cafe_name", "weekday").agg(*map(F.expr, moments))
     of_cafe = "OVER (PARTITION BY cafe_name)"
     sums = snapshot(sums.selectExpr("*", f"sum(y) {of_cafe} / sum(n) {of_cafe} AS cafe_mean"), "check-sums")
     shared_trend, shared_pattern = _shared_shape(sums)
 
     # With the shared weekly pattern taken out, what is left of each cafe is a line, fitted by ridge regression.
-    flat = sums.selectExpr("cafe_name", "weekday", "n", "t", "tt", *(
-        f"{total} - {weight} * {shared_pattern}[weekday] AS {total}" for total, weight in [("y", "n"), ("ty", "t")]
-    ))
+    shared_effect = f"{shared_pattern}[weekday]"
+    flat = sums.withColumns({"y": F.expr(f"y - n * {shared_effect}"), "ty": F.expr(f"ty - t * {shared_effect}")})
     covariation, spread = "sum(ty) - sum(t) * sum(y) / sum(n)", "sum(tt) - sum(t) * sum(t) / sum(n)"
     trend = f"(({covariation} + {TREND_PRIOR * shared_trend}D) / ({spread} + {TREND_PRIOR}D))"
     level = f"((sum(y) - {trend} * sum(t)) / sum(n))"

@@ -11,6 +11,7 @@ from tallyloom.functions.json_values import member, number_of, object_entries, t
 from tallyloom.operators.joins import join_summary
 from tallyloom.operators.ranking import tied_for_most
 from tallyloom.plans.cafes.entities import RESTAURANT
+from tallyloom.sources.scratch import snapshot
 
 PIZZA_SECTION = "Пицца"
 
@@ -27,7 +28,7 @@ def largest_sections(restaurants: DataFrame, menus: DataFrame, section: str = PI
     sizes = menus.selectExpr("cafe_name", f"array_size({_dishes(section)}) AS dishes")
     served = join_summary(restaurants, sizes, ["cafe_name"])
     totals = served.groupBy("cafe_name").agg(F.expr("sum(dishes) AS pizzas"))
-    return tied_for_most(totals.where("pizzas > 0"), "pizzas")
+    return tied_for_most(snapshot(totals.where("pizzas > 0"), "section-sizes"), "pizzas")
 
 
 def priciest_dishes(restaurants: DataFrame, menus: DataFrame, section: str = PIZZA_SECTION) -> DataFrame:

@@ -81,9 +81,10 @@ def taste_by_age(
 
 
 def visitor_lookup(spark: SparkSession, data_dir: str, output_dir: str | None = None, visitor: int = 1) -> DataFrame:
-    """Write a copy of the visitor log arranged by visitor, and look one visitor up in it."""
+    """Look one visitor up in a copy of the log that is arranged by visitor, writing the copy if it is missing."""
     copy = visitors.visitor_copy(output_dir or scratch_path(spark, "visitor-copy"))
-    copy.write(read_input(spark, data_dir, "events"))
+    if not copy.is_written(spark):
+        copy.write(read_input(spark, data_dir, "events"))
     return copy.find(spark, visitor).select("user_id", "event_type", "ts")
 
 

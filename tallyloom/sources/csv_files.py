@@ -1,8 +1,12 @@
 """CSV in the dialect of database exports: a header, commas, doubled quotes and a bare word for null."""
 
+from itertools import starmap
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.schema import Columns, ddl
+from tallyloom.schema import Columns, ddl, quoted
+
+_ISO_DATE = r"^[+-]?[0-9]{4,}-[0-9]{2}-[0-9]{2}\z"
 
 _DIALECT = {
     "header": "true",
@@ -30,6 +34,20 @@ def read_csv(
     Quoted text may hold line breaks, so a file cannot be split: deliver a large export as many files. ``line_end`` is
     stated rather than detected, because detection also rewrites the line breaks inside quoted text.
     """
-    strict = {"mode": "FAILFAST", "enforceSchema": "false", "enableDateTimeParsingFallback": "false"}
-    reader = spark.read.options(**_DIALECT, **strict, multiLine="true", nullValue=null_token, lineSep=line_end)
-    return reader.schema(ddl(columns)).csv(path)
+    strict = {"mode": "FAILFAST", "enforceSchema": "false", "multiLine": "true", "lineSep": line_end}
+    fields = spark.read.options(**_DIALECT, **strict).schema(ddl(dict.fromkeys(columns, "string"))).csv(path)
+    return spark.sql(
+        f"SELECT {', '.join(starmap(_typed_field, columns.items()))} FROM {{fields}}",
+        args={"null_token": null_token, "iso_date": _ISO_DATE},
+        fields=fields,
+    )
+
+
+def _typed_field(name: str, sql_type: str) -> str:
+    """Spark's reader takes any empty field for null, so fields are read as text and typed here."""
+    text = f"coalesce({quoted(name)}, '')"
+    value = f"try_cast({text} AS {sql_type})"
+    if sql_type == "date":
+        value = f"IF({text} RLIKE :iso_date, {value}, NULL)"
+    complaint = f"raise_error(concat('a CSV field is no {sql_type}: \"', {text}, '\"'))"
+    return f"IF({text} = :null_token, NULL, coalesce({value}, {complaint})) AS {quoted(name)}"

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.schema import Columns, ddl
+from tallyloom.sources.files import Folder
 
 
 @dataclass(frozen=True)
@@ -21,6 +22,10 @@ class LookupCopy:
     columns: Columns
     buckets: int = 16
 
+    def is_written(self, spark: SparkSession) -> bool:
+        """Whether a complete copy lies at the path."""
+        return Folder(spark, self.path).holds("_SUCCESS")
+
     def write(self, rows: DataFrame) -> None:
         """Write the copy to its path, which must be new. Ranges cover all columns, so a hot key spans many files."""
         order = ["bucket", *self.columns]

@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 
 from tallyloom.operators.checks import IntegrityError
 from tallyloom.plans.cars import loads, queries, sales
@@ -62,6 +63,8 @@ def test_auto_splits_at_the_first_space_and_comma(spark, inputs):
         "2" + RECORD.replace("01-31", "02-31"),
         "2" + RECORD.replace("10.0", "10000000.0"),
         "2" + RECORD.replace(",0,", ",40000,"),
+        "2" + RECORD.replace(",0,", ",,"),
+        "2" + RECORD.replace("2024-01-31", "2024"),
     ],
     ids=[
         "repeated id",
@@ -71,11 +74,13 @@ def test_auto_splits_at_the_first_space_and_comma(spark, inputs):
         "no such day",
         "price too large",
         "discount too large",
+        "empty number",
+        "year for a date",
     ],
 )
 def test_one_bad_record_fails_the_whole_csv_load(warehouse, tmp_path, second_record):
     (tmp_path / "sales.csv").write_text(f"{HEADER}\n{RECORD}\n{second_record}\n")
-    with pytest.raises((IntegrityError, Py4JJavaError)):
+    with pytest.raises((IntegrityError, Py4JJavaError, SparkRuntimeException)):
         loads.stage_csv(warehouse, str(tmp_path / "sales.csv"))
     assert not warehouse.current().tables
 

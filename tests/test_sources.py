@@ -193,6 +193,12 @@ def test_any_text_survives_csv(spark, rows):
     assert rows_of(read_csv(spark, path, columns)) == numbered
 
 
+def test_only_the_null_token_is_null(spark, tmp_path):
+    (tmp_path / "export.csv").write_bytes(b'id,text\r\n1,\r\n2,""\r\n3,null\r\n')
+    rows = read_csv(spark, str(tmp_path / "export.csv"), {"id": "int", "text": "string"}, line_end="\r\n")
+    assert rows_of(rows) == [(1, ""), (2, ""), (3, None)]
+
+
 def test_snapshots_lie_in_the_configured_checkpoint_folder(spark):
     files = scratch.snapshot(spark.range(3), "numbers").inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
