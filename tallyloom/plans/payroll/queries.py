@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.plans.payroll import closing, entries, history, indexing, rates, reports, run
-from tallyloom.plans.payroll.tables import EMPLOYEES, POSTED, PROJECTS, RATE_HISTORY, open_books
+from tallyloom.plans.payroll.tables import POSTED, RATE_HISTORY, open_books
 from tallyloom.sources.inputs import read_input, read_inputs
 from tallyloom.sources.warehouse import Change, open_warehouse
 
@@ -21,9 +21,8 @@ def close_month(
 
 def log_work(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check the waiting work entries, post the good ones, and return every entry with its outcome."""
-    waiting = entries.pending_entries(read_input(spark, data_dir, "work_logs"))
     with _books(spark, data_dir, output_dir) as change:
-        return entries.post_entries(change, waiting, change.read(PROJECTS.name), change.read(EMPLOYEES.name))
+        return entries.post_waiting_entries(change, data_dir)
 
 
 def close_projects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.plans.payroll import closing, entries, history, rates, reports
-from tallyloom.plans.payroll.tables import EMPLOYEES, LOGS, PROJECTS, open_books
+from tallyloom.plans.payroll.tables import EMPLOYEES, LOGS, open_books
 from tallyloom.session import run_together
-from tallyloom.sources.inputs import read_inputs
+from tallyloom.sources.inputs import read_input
 from tallyloom.sources.warehouse import Version, Warehouse
 
 
@@ -25,25 +25,22 @@ def close_month(warehouse: Warehouse, data_dir: str, month: date) -> DataFrame:
     if salaries in warehouse.current().tables:
         return warehouse.read(salaries)
 
-    work_logs, reviews = read_inputs(warehouse.spark, data_dir, "work_logs", "projects")
     with warehouse.change() as change:
         open_books(change, data_dir)
-        projects, staff = change.read(PROJECTS.name), change.read(EMPLOYEES.name)
 
         def settle_hours() -> None:
-            entries.post_entries(change, entries.pending_entries(work_logs), projects, staff)
+            entries.post_waiting_entries(change, data_dir)
             closing.close_projects(change)
 
         def settle_rates() -> None:
             history.open_history(change)
-            rates.apply_calls(change, reviews)
+            rates.apply_calls(change, read_input(change.spark, data_dir, "projects"))
 
         # Hours and rates do not depend on each other until they meet in the salaries.
         run_together(change.spark, settle_hours, settle_rates)
         logs = change.read(LOGS.name).where(F.col("work_date").between(first_day, last_day))
-        change.replace_all(
-            {salaries: _payslips(change, first_day, last_day), notices: reports.review_notices(logs, staff)}
-        )
+        flagged = reports.review_notices(logs, change.read(EMPLOYEES.name))
+        change.replace_all({salaries: _payslips(change, first_day, last_day), notices: flagged})
     return change.read(salaries)
 
 

@@ -42,7 +42,7 @@ def latest_cars(messages: DataFrame) -> DataFrame:
 
 
 def latest_couplings(messages: DataFrame) -> DataFrame:
-    """Each pair of train and car, with the ``feed_id`` that describes it. The result can be fed in again."""
+    """Each pair of train and car, with the ``feed_id`` that describes it."""
     return latest_per_key(messages, COUPLING_KEY, "feed_id", ["feed_id", *COUPLING_VALUES])
 
 

@@ -52,10 +52,7 @@ def sync_catalog(
 
 def _table_sql(root: str, table: StoredTable) -> str:
     typed = ", ".join(f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in table.columns.items())
-    selects = []
+    selects = [f"SELECT {typed} FROM parquet.{quoted(f'{root}/{part}')}" for part in table.parts]
     if table.adopted_path:
         selects.append(f"SELECT {typed} FROM parquet.{quoted(table.adopted_path)} WHERE {table.adopted_rows}")
-    if table.parts:
-        any_part = root + "/{" + ",".join(table.parts) + "}"
-        selects.append(f"SELECT {typed} FROM parquet.{quoted(any_part)}")
     return " UNION ALL ".join(selects) or empty_table_sql(table.columns)

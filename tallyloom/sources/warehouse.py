@@ -51,7 +51,8 @@ class Version:
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """The rows of a table that may not have been written yet."""
-        return self.read(table.name) if table.name in self.tables else self._scan_parts(table.columns, [])
+        exists = table.name in self.tables or table.name in self.views
+        return self.read(table.name) if exists else self._scan_parts(table.columns, [])
 
     def row_counts(self, labels: Mapping[str, str]) -> DataFrame:
         """One row per entry of ``labels``, which maps the name to show to the table to count."""
@@ -184,9 +185,8 @@ class Warehouse:
         }
         self.root.create_text(_version_file(change.number), json.dumps(listed, indent=1, ensure_ascii=False))
         if self.database:
-            self.expose(
-                self.database, dropped=sorted({*before.tables, *before.views} - {*change.tables, *change.views})
-            )
+            dropped = {*before.tables, *before.views} - {*change.tables, *change.views}
+            self.expose(self.database, sorted(dropped))
 
     def expose(self, database: str, dropped: Sequence[str] = ()) -> None:
         """Make the current tables and views readable from Spark SQL as ``database.name``."""

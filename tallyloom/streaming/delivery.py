@@ -1,7 +1,6 @@
 """What the delivery service does with each batch of arriving orders and statuses."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyloom.plans.delivery.order_reports import CURRENT_STATUS, daily_city_sales
 from tallyloom.plans.delivery.tables import PAID_STATUS, STATUSES
@@ -9,39 +8,29 @@ from tallyloom.schema import Table
 from tallyloom.sources.warehouse import Change
 from tallyloom.streaming.running_table import RunningTable
 
-
-def _add_up_sales(totals: DataFrame) -> DataFrame:
-    return totals.groupBy("order_day", "city_name").agg(
-        F.expr("sum(order_count) AS order_count"), F.expr("sum(sales_total) AS sales_total")
-    )
-
-
-def _pick_current_status(statuses: DataFrame) -> DataFrame:
-    picked = statuses.groupBy("order_id").agg(F.expr(f"{CURRENT_STATUS} AS now"), F.expr("bool_or(is_paid) AS is_paid"))
-    return picked.select("order_id", "now.status_id", "now.status_name", "now.status_dt", "is_paid")
-
-
 CITY_SALES = RunningTable(
     Table(
         "city_sales",
         {"order_day": "date", "city_name": "string", "order_count": "bigint", "sales_total": "decimal(22,2)"},
     ),
-    _add_up_sales,
+    """SELECT order_day, city_name, sum(order_count) AS order_count,
+              CAST(sum(sales_total) AS decimal(22,2)) AS sales_total
+       FROM {rows} GROUP BY order_day, city_name""",
 )
 
 CURRENT_STATUSES = RunningTable(
-    Table("current_statuses", {**STATUSES.columns, "is_paid": "boolean"}), _pick_current_status
+    Table("current_statuses", {**STATUSES.columns, "is_paid": "boolean"}),
+    f"""SELECT order_id, latest.status_id, latest.status_name, latest.status_dt, is_paid
+        FROM (SELECT order_id, {CURRENT_STATUS} AS latest, bool_or(is_paid) AS is_paid FROM {{rows}} GROUP BY ALL)""",
 )
 
 
 def count_sales(change: Change, orders: DataFrame) -> None:
     """Add ``orders`` to the totals of their own days, however late they come."""
-    CITY_SALES.upsert(change, daily_city_sales(orders))
+    CITY_SALES.upsert(change, daily_city_sales(orders), premerged=True)
 
 
 def track_statuses(change: Change, statuses: DataFrame) -> None:
     """Bring each order's current status, and whether it was ever paid, up to date."""
     named = statuses.where("order_id IS NOT NULL AND status_name IS NOT NULL")
-    CURRENT_STATUSES.upsert(
-        change, _pick_current_status(named.selectExpr("*", f"status_id <=> {PAID_STATUS} AS is_paid"))
-    )
+    CURRENT_STATUSES.upsert(change, named.selectExpr("*", f"status_id <=> {PAID_STATUS} AS is_paid"))

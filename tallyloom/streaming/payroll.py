@@ -7,21 +7,22 @@ from tallyloom.operators.joins import join_summary
 from tallyloom.plans.payroll import rates
 from tallyloom.plans.payroll.tables import ACCEPTED_CALLS
 from tallyloom.schema import Table
-from tallyloom.sources.warehouse import Change, Version
+from tallyloom.sources.entries import View
+from tallyloom.sources.warehouse import Change
 from tallyloom.streaming.running_table import RunningTable
 
+CURRENT_HISTORY = Table(
+    "current_rate_history", {"employee_id": "string", "step": "int", "rate": "bigint", "from_date": "date"}
+)
 
-def _latest_revisions(entries: DataFrame) -> DataFrame:
-    latest = entries.groupBy("employee_id").agg(F.expr("max(revision) AS revision"))
-    return join_summary(entries, latest, ["employee_id", "revision"])
-
+_REVISIONS = RunningTable(
+    Table("rate_revisions", {**CURRENT_HISTORY.columns, "revision": "bigint"}),
+    """SELECT * FROM {rows}
+       WHERE (employee_id, revision) IN (SELECT employee_id, max(revision) FROM {rows} GROUP BY employee_id)""",
+)
 
-_REVISED_HISTORY = RunningTable(
-    Table(
-        "revised_rate_history",
-        {"employee_id": "string", "step": "int", "rate": "bigint", "from_date": "date", "revision": "bigint"},
-    ),
-    _latest_revisions,
+_STEPS_OF_REVISIONS = View(
+    "SELECT * EXCEPT (revision) FROM {rate_revisions} WHERE step IS NOT NULL", [_REVISIONS.table.name]
 )
 
 
@@ -36,9 +37,5 @@ def revise_history(change: Change, projects: DataFrame, employees: DataFrame) ->
     their_changes = join_summary(rates.listed_changes(change.read(ACCEPTED_CALLS.name)), named, ["employee_id"])
     entries = rates.history_entries(rates.rate_steps(employees, their_changes))
     revised = entries.unionByName(named, allowMissingColumns=True).withColumn("revision", F.lit(change.number))
-    _REVISED_HISTORY.upsert(change, revised)
-
-
-def current_history(stored: Version) -> DataFrame:
-    """Every change that alters a rate, as far as the calls have arrived."""
-    return _REVISED_HISTORY.read(stored).where("step IS NOT NULL").drop("revision")
+    _REVISIONS.upsert(change, revised, premerged=True)
+    change.define_view(CURRENT_HISTORY.name, _STEPS_OF_REVISIONS)

@@ -33,9 +33,8 @@ def rate_history(
 ) -> DataFrame:
     """Keep the rate history current as pay reviews arrive, in any order."""
     revise = partial(payroll.revise_history, employees=read_input(spark, data_dir, "employees"))
-    return payroll.current_history(
-        _run(stream_input(spark, data_dir, "projects"), output_dir, "pay-reviews", revise, every)
-    )
+    stored = _run(stream_input(spark, data_dir, "projects"), output_dir, "pay-reviews", revise, every)
+    return stored.read_or_empty(payroll.CURRENT_HISTORY)
 
 
 def add_payments(
@@ -52,9 +51,8 @@ def latest_status(
 ) -> DataFrame:
     """Keep each order's current status, and whether it is paid, as status rows arrive."""
     arriving = stream_input(spark, data_dir, "order_statuses")
-    return delivery.CURRENT_STATUSES.read(
-        _run(arriving, output_dir, "current-statuses", delivery.track_statuses, every)
-    )
+    stored = _run(arriving, output_dir, "current-statuses", delivery.track_statuses, every)
+    return stored.read_or_empty(delivery.CURRENT_STATUSES.table)
 
 
 def ingest_status_log(
@@ -71,13 +69,15 @@ def city_sales(
 ) -> DataFrame:
     """Keep each city's daily order count and sales current as orders arrive."""
     arriving = stream_input(spark, data_dir, "food_orders").select("order_dt", "city_name", "final_cost")
-    return delivery.CITY_SALES.read(_run(arriving, output_dir, "city-sales", delivery.count_sales, every))
+    stored = _run(arriving, output_dir, "city-sales", delivery.count_sales, every)
+    return stored.read_or_empty(delivery.CITY_SALES.table)
 
 
 def couplings(spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None) -> DataFrame:
     """Keep the couplings of cars to trains current, despite late and redelivered messages."""
     arriving = stream_input(spark, data_dir, "rail_feed")
-    return rail.CURRENT_COUPLINGS.read(_run(arriving, output_dir, "couplings", rail.track_couplings, every))
+    stored = _run(arriving, output_dir, "couplings", rail.track_couplings, every)
+    return stored.read_or_empty(rail.CURRENT_COUPLINGS.table)
 
 
 def _run(stream: DataFrame, output_dir: str | None, name: str, apply: BatchJob, every: str | None) -> Version:

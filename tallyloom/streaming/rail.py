@@ -11,10 +11,12 @@ from tallyloom.sources.loading import insert_unseen
 from tallyloom.sources.warehouse import Change
 from tallyloom.streaming.running_table import RunningTable
 
-_COLUMNS = [*messages.COUPLING_KEY, "feed_id", *messages.COUPLING_VALUES]
+_VALUES = ["feed_id", *messages.COUPLING_VALUES]
+_LATEST_VALUES = [f"max_by({name}, feed_id) AS {name}" for name in _VALUES]
 
 CURRENT_COUPLINGS = RunningTable(
-    Table("current_couplings", {name: INPUT_COLUMNS["rail_feed"][name] for name in _COLUMNS}), messages.latest_couplings
+    Table("current_couplings", {name: INPUT_COLUMNS["rail_feed"][name] for name in messages.COUPLING_KEY + _VALUES}),
+    f"SELECT {', '.join(messages.COUPLING_KEY + _LATEST_VALUES)} FROM {{rows}} GROUP BY ALL",
 )
 
 
@@ -22,6 +24,6 @@ def track_couplings(change: Change, feed: DataFrame) -> None:
     """Upsert the valid messages and set the others aside. A late message never overwrites a later one."""
     run_together(
         change.spark,
-        lambda: CURRENT_COUPLINGS.upsert(change, messages.latest_couplings(messages.valid_messages(feed))),
+        lambda: CURRENT_COUPLINGS.upsert(change, messages.valid_messages(feed)),
         lambda: insert_unseen(change, REJECTED_MESSAGES, messages.invalid_messages(feed)),
     )

@@ -1,39 +1,42 @@
 """A keyed table that a stream keeps current without rewriting it for every small batch."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from tallyloom.schema import Table
-from tallyloom.sources.warehouse import Change, Version
+from tallyloom.sources.entries import View
+from tallyloom.sources.warehouse import Change
 
 
 @dataclass(frozen=True)
 class RunningTable:
-    """A table whose rows ``combine`` merges per key, in any order and any grouping, such as sums or latest values.
+    """A table whose rows merge per key in any order and any grouping, such as sums or latest values.
 
-    Since order does not matter, no row is ever too late, and no watermark or growing stream state is needed. A batch
-    is first stored beside the table and merged on reading. Once the waiting batches reach ``merge_share`` of the
-    table's size or ``max_waiting`` in number, they are merged into it, so the cost of rewriting stays in proportion
-    to what has arrived.
+    ``merge_sql`` selects the table's columns from ``{rows}``, merged. Since order does not matter, no row is ever too
+    late, and no watermark or growing stream state is needed.
+
+    A batch is first stored beside the earlier rows, and the table's name stands for a view that merges them. Once the
+    waiting batches reach ``merge_share`` of the earlier rows' size or ``max_waiting`` in number, all are rewritten as
+    one, so the cost of rewriting stays in proportion to what has arrived.
     """
 
     table: Table
-    combine: Callable[[DataFrame], DataFrame]
+    merge_sql: str
     merge_share: float = 0.2
     max_waiting: int = 50
 
-    def upsert(self, change: Change, rows: DataFrame) -> None:
-        """Merge in ``rows``, which must already be combined among themselves."""
-        change.append(self.table, rows)
-        merged, *waiting = change.tables[self.table.name].parts
-        size = change.root.size
-        if waiting and (len(waiting) >= self.max_waiting or sum(map(size, waiting)) >= self.merge_share * size(merged)):
-            change.replace(self.table.name, self.read(change))
-
-    def read(self, version: Version) -> DataFrame:
-        """The current rows."""
-        rows = version.read_or_empty(self.table)
-        stored = version.tables.get(self.table.name)
-        return self.table.conform(self.combine(rows)) if stored and len(stored.parts) > 1 else rows
+    def upsert(self, change: Change, rows: DataFrame, premerged: bool = False) -> None:
+        """Merge ``rows`` into the table. ``premerged`` says that they need no merging among themselves."""
+        batches = replace(self.table, name=f"{self.table.name}_batches")
+        change.append(batches, rows if premerged else self._merged(rows))
+        merged, *waiting = change.tables[batches.name].parts
+        waiting_bytes = sum(map(change.root.size, waiting))
+        if len(waiting) >= self.max_waiting or waiting_bytes > self.merge_share * change.root.size(merged):
+            change.replace(batches.name, batches.conform(self._merged(change.read(batches.name))))
+            waiting = []
+        query = self.merge_sql if waiting else "SELECT * FROM {rows}"
+        change.define_view(self.table.name, View(query.format(rows=f"{{{batches.name}}}"), [batches.name]))
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return rows.sparkSession.sql(self.merge_sql, rows=rows)

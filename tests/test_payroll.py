@@ -148,6 +148,7 @@ def test_closing_a_month_applies_nothing_twice(spark, books, warehouse, output_d
     assert not warehouse.current().tables
     for _ in range(2):
         assert rows_of(queries.close_month(spark, data_dir, output_dir)) == [("a", 18, 6, 1100, 19_800)]
+    assert queries.close_month(spark, data_dir, output_dir, date(2025, 1, 1)).isEmpty()
     assert rows_of(warehouse.read("logs"), "work_hours") == [(4,), (6,), (8,), (20,)]
     assert rows_of(warehouse.read("rate_history"), "step", "rate") == [(0, 1000), (1, 1100)]
     assert rows_of(warehouse.read("reports.review_notices_2024_12")) == [(date(2024, 12, 1), "a")]

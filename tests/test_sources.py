@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tallyloom.operators.checks import IntegrityError
@@ -147,6 +148,19 @@ def test_stored_keys_survive_and_new_ones_lie_above(spark, warehouse):
     assert max(row.person_id for row in first.values()) < third["c"].person_id < third["d"].person_id
 
 
+def test_a_keyed_load_survives_tasks_that_die_halfway(spark, warehouse):
+    @F.udf("string")
+    def unreliable_name(number):
+        if number % 2000 == 1500 and TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("a made-up executor loss")
+        return f"person {number}"
+
+    with warehouse.change() as change:
+        loading.insert(change, PEOPLE, spark.range(4000, numPartitions=4).select(unreliable_name("id").alias("name")))
+        loading.enforce(change, [PEOPLE])
+    assert warehouse.read("people").count() == 4000
+
+
 def test_quarters_are_half_open_and_a_range_reads_only_its_own(spark, warehouse):
     log = PartitionedLog(Table("log", {"log_id": "bigint", "day": "date"}, serial="log_id"), "day", quarters(2024))
     filing = {

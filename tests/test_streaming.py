@@ -55,6 +55,9 @@ def test_shuffled_arrivals_with_stops(
     result = job(spark, inputs.path, output_dir)
 
     assert warehouse.current().number == 3
+    warehouse.expose("streamed")
+    for view in warehouse.current().views:
+        assert rows_of(spark.table(f"streamed.{view}")) == rows_of(warehouse.read(view))
     assert_matches_sql(result.drop("payment_id"), expected, rough_dir)
     for keys in (result, quarterly_log(2024).read_all(warehouse.current())):
         for key in {"payment_id", "log_id"} & set(keys.columns):
@@ -81,5 +84,5 @@ def test_small_batches_wait_beside_the_table_but_are_read_with_it(spark, warehou
     for batches, parts in enumerate([1, 2, 3, 1, 2], start=1):
         with warehouse.change() as change:
             totals.upsert(change, sale)
-        assert len(change.tables["city_sales"].parts) == parts
-        assert rows_of(totals.read(warehouse.current()), "order_count", "sales_total") == [(batches, 5 * batches)]
+        assert len(change.tables["city_sales_batches"].parts) == parts
+        assert rows_of(warehouse.read("city_sales"), "order_count", "sales_total") == [(batches, 5 * batches)]
