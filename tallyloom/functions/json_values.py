@@ -7,8 +7,9 @@ place only if the document ended where it should. No document can forge the mark
 """
 
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')"
 _MARKER = '{"end":0}'
+_DOCUMENT, _NEXT = "parsed.pair[0]", "get(parsed.pair, 1)"
 
 
 def tagged(document: str) -> str:
@@ -21,23 +22,23 @@ def object_entries(value: str) -> str:
 
     A repeated key keeps its last value.
     """
-    keys, entries = "map_keys(parsed[0])", "map_entries(parsed[0])"
+    keys, entries = f"map_keys({_DOCUMENT})", f"map_entries({_DOCUMENT})"
     last_ones = f"filter({entries}, (e, i) -> NOT array_contains(slice({keys}, i + 2, size({keys})), e.key))"
     distinct = f"IF(size(array_distinct({keys})) < size({keys}), {last_ones}, {entries})"
     untagged = f"transform({distinct}, e -> named_struct('key', substr(e.key, 2), 'value', e.value))"
-    return _parse_whole(value, "map<string,string>", _MARKER, "get(parsed, 1)['end']", untagged)
+    return _parse_whole(value, "map<string,string>", _MARKER, f"{_NEXT}['end']", untagged)
 
 
 def member(value: str, key: str) -> str:
     """The tagged value under ``key`` of a JSON object, the last if it repeats; null without such a key or object."""
-    return _parse_whole(value, _struct_of(key), _MARKER, "get(parsed, 1).end", f"parsed[0].{_field(key)}")
+    return _parse_whole(value, _struct_of(key), _MARKER, f"{_NEXT}.end", f"{_DOCUMENT}.{_field(key)}")
 
 
 def array_of_objects(value: str, *keys: str) -> str:
     """The elements of a JSON array of objects, as structs of the tagged values under ``keys``; else null."""
     renamed = ", ".join(f"{_literal(key)}, e.{_field(key)}" for key in keys)
-    elements = f"transform(parsed[0], e -> named_struct({renamed}))"
-    return _parse_whole(value, f"array<{_struct_of(*keys)}>", f"[{_MARKER}]", "get(get(parsed, 1), 0).end", elements)
+    elements = f"transform({_DOCUMENT}, e -> named_struct({renamed}))"
+    return _parse_whole(value, f"array<{_struct_of(*keys)}>", f"[{_MARKER}]", f"get({_NEXT}, 0).end", elements)
 
 
 def text_of(value: str) -> str:
@@ -56,9 +57,14 @@ def integer_of(value: str, sql_type: str = "int") -> str:
 
 
 def _parse_whole(value: str, sql_type: str, marker: str, marker_value: str, result: str) -> str:
-    """``result``, in which ``parsed[0]`` is the parsed value, provided that the marker directly follows that value."""
-    pair = f"from_json(concat('[', {value}, ',{marker}]'), {_literal(f'array<{sql_type}>')}, {_STRICT})"
-    return f"transform(array({pair}), parsed -> IF({marker_value} IS NULL, NULL, {result}))[0]"
+    """``result``, an expression of ``_DOCUMENT``, if ``value`` parses without a fault and the marker follows it.
+
+    The parser reads on after some faults, but then also fills the corrupt-record field.
+    """
+    schema = _literal(f"pair array<{sql_type}>, fault string")
+    parsed = f"""from_json(concat('{{"pair":[', {value}, ',{marker}]}}'), {schema}, {_STRICT})"""
+    whole = f"parsed.fault IS NULL AND {marker_value} IS NOT NULL"
+    return f"transform(array({parsed}), parsed -> IF({whole}, {result}, NULL))[0]"
 
 
 def _struct_of(*keys: str) -> str:

@@ -18,5 +18,7 @@ def rounded_mean(column: str, precision: int) -> str:
 
 def change_by_percent(amount: str, percent: str) -> str:
     """A whole ``amount`` raised or lowered by a whole ``percent``, rounded to a ``bigint``, halves away from zero."""
-    hundredths = f"{amount} * (100L + {percent})"
-    return f"(({hundredths} + IF({hundredths} < 0, -50, 50)) div 100)"
+    factor = f"(100L + {percent})"
+    # Taking the full hundreds apart keeps the product from overflowing unless the result itself does.
+    rest = f"{amount} % 100 * {factor}"
+    return f"({amount} div 100 * {factor} + ({rest} + IF({rest} < 0, -50, 50)) div 100)"

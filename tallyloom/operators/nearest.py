@@ -118,17 +118,20 @@ def _pair_up(probes: DataFrame, targets: DataFrame, crowded_probes: int) -> Data
         demand = probes.groupBy(*_CUBE).agg(F.count("*").alias("probes"))
         busiest = dict(demand.groupBy("level").max("probes").collect())
         filed = _file_in_cubes(targets, sorted(busiest))
-        if all(most <= crowded_probes or level == _FINEST_LEVEL for level, most in busiest.items()):
+        splittable = any(most > crowded_probes and level > _FINEST_LEVEL for level, most in busiest.items())
+        if not splittable or (crowded := _crowded_cubes(demand, filed, crowded_probes)).isEmpty():
             return reduce(DataFrame.unionByName, pairs, probes.join(filed, _CUBE))
-
-        busy = demand.where(f"probes > {crowded_probes} AND level > {_FINEST_LEVEL}")
-        filled = filed.groupBy(*_CUBE).count().where(f"count > {CROWDED_TARGETS}")
-        crowded = snapshot(busy.join(filled, _CUBE).select(*_CUBE), "crowded-cubes")
         pairs.append(probes.join(crowded, _CUBE, "left_anti").join(filed, _CUBE))
         finer = _split_cubes(probes.join(crowded, _CUBE, "left_semi"), filed.join(crowded, _CUBE, "left_semi"))
         probes = snapshot(finer, "probes")
 
 
+def _crowded_cubes(demand: DataFrame, filed: DataFrame, crowded_probes: int) -> DataFrame:
+    busy = demand.where(f"probes > {crowded_probes} AND level > {_FINEST_LEVEL}")
+    filled = filed.groupBy(*_CUBE).count().where(f"count > {CROWDED_TARGETS}")
+    return snapshot(busy.join(filled, _CUBE).select(*_CUBE), "crowded-cubes")
+
+
 def _file_in_cubes(targets: DataFrame, levels: list[int]) -> DataFrame:
     """Each target once per level in use, with the cube that holds it there."""
     copies = targets.selectExpr("*", f"explode(CAST(array({', '.join(map(str, levels))}) AS array<int>)) AS level")

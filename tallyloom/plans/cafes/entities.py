@@ -44,6 +44,11 @@ def restaurants(reports: DataFrame, menus: DataFrame) -> DataFrame:
     return join_summary(reported_places(reports), with_menu, ["cafe_name"])
 
 
+def restaurant_names(reports: DataFrame, menus: DataFrame) -> DataFrame:
+    """Each ``cafe_name`` that has at least one restaurant."""
+    return restaurants(reports, menus).select("cafe_name").distinct()
+
+
 def managers(reports: DataFrame) -> DataFrame:
     """Each valid pair of manager name and phone."""
     return passing_rows(reports, MANAGER_RULES).select(*MANAGER).distinct()
@@ -63,6 +68,14 @@ def shifts(reports: DataFrame) -> DataFrame:
     )
 
 
+def work_dates(reports: DataFrame, menus: DataFrame) -> DataFrame:
+    """The links with their :func:`shifts`, by restaurant name: a chain's managers are not repeated for each place."""
+    of_restaurants = join_summary(shifts(reports), restaurant_names(reports, menus), ["cafe_name"])
+    return of_restaurants.join(managers(reports), "manager").select(
+        "cafe_name", *MANAGER, "shift_start_at", "shift_end_at"
+    )
+
+
 def manager_counts(reports: DataFrame) -> DataFrame:
     """The number of ``managers`` of each cafe name, found without pairing every cafe with every namesake."""
     namesakes = managers(reports).groupBy("manager").count()

@@ -8,7 +8,7 @@ from tallyloom.operators.checks import duplicate_keys, failing_rows, passing_row
 from tallyloom.operators.joins import join_summary
 from tallyloom.operators.keys import uuid_key
 from tallyloom.plans.cafes import entities
-from tallyloom.plans.cafes.tables import CAFE_TABLES, DAILY_SALES, LINKS, MANAGERS, RESTAURANTS
+from tallyloom.plans.cafes.tables import CAFE_TABLES, DAILY_SALES, LINKS, LINKS_BY_NAME, MANAGERS, RESTAURANTS
 from tallyloom.sources.loading import enforce
 from tallyloom.sources.warehouse import Change, Version
 
@@ -24,16 +24,18 @@ def rebuild_cafes(change: Change, reports: DataFrame, menus: DataFrame) -> None:
     change.drop(*(table.name for table in CAFE_TABLES))
     change.replace_all({**_restaurants_and_managers(reports, menus), **_quarantine(reports, menus)})
     sales = entities.daily_sales(reports).join(_restaurant_keys(change), "cafe_name")
-    undated = _link_up(change, entities.shifts(reports).select("cafe_name", "manager"))
+    undated = _link_up(change, entities.shifts(reports).select("cafe_name", "manager"), ["manager"])
     change.replace_all({DAILY_SALES.name: DAILY_SALES.conform(sales), LINKS.name: undated})
     enforce(change, CAFE_TABLES)
 
 
-def fill_shift_dates(change: Change, reports: DataFrame, menus: DataFrame) -> None:
-    """Rewrite the links with the dates that ``reports`` show. Restaurants and managers are loaded if there are none."""
-    if RESTAURANTS.name not in change.tables:
-        change.replace_all(_restaurants_and_managers(reports, menus))
-    change.replace(LINKS.name, _link_up(change, entities.shifts(reports)))
+def fill_shift_dates(change: Change, reports: DataFrame, menus: DataFrame) -> DataFrame:
+    """Store and return the dated links by name. Keyed links that the warehouse holds are rewritten with the dates."""
+    dated = change.replace(LINKS_BY_NAME, entities.work_dates(reports, menus))
+    if LINKS.name in change.tables:
+        change.replace(LINKS.name, _link_up(change, dated, entities.MANAGER))
+        enforce(change, [LINKS])
+    return dated
 
 
 def stored_restaurants(stored: Version) -> DataFrame:
@@ -57,14 +59,6 @@ def restaurant_profiles(stored: Version) -> DataFrame:
     )
 
 
-def work_dates(stored: Version) -> DataFrame:
-    """The stored links by restaurant name and manager. All restaurants of one name have the same links."""
-    one_per_name = _restaurant_keys(stored).groupBy("cafe_name").agg(F.expr("min(restaurant_uuid) AS restaurant_uuid"))
-    links = join_summary(stored.read(LINKS.name), one_per_name, ["restaurant_uuid"])
-    named = links.join(stored.read(MANAGERS.name), "manager_uuid")
-    return named.select("cafe_name", *entities.MANAGER, "shift_start_at", "shift_end_at")
-
-
 def _restaurants_and_managers(reports: DataFrame, menus: DataFrame) -> dict[str, DataFrame]:
     restaurants = join_summary(entities.reported_places(reports), entities.current_menus(menus), ["cafe_name"])
     keys = {"restaurant_uuid": uuid_key(*entities.RESTAURANT), "location": point("longitude", "latitude")}
@@ -90,5 +84,6 @@ def _restaurant_keys(stored: Version) -> DataFrame:
     return stored.read(RESTAURANTS.name).select("cafe_name", "restaurant_uuid")
 
 
-def _link_up(stored: Version, shifts: DataFrame) -> DataFrame:
-    return LINKS.conform(shifts.join(_restaurant_keys(stored), "cafe_name").join(stored.read(MANAGERS.name), "manager"))
+def _link_up(stored: Version, shifts: DataFrame, manager_key: list[str]) -> DataFrame:
+    with_managers = shifts.join(stored.read(MANAGERS.name), manager_key)
+    return LINKS.conform(with_managers.join(_restaurant_keys(stored), "cafe_name"))

@@ -29,8 +29,7 @@ def normalize(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 def manager_work_dates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill the shift dates of the links between restaurants and managers, and return the links by name."""
     with open_warehouse(spark, output_dir).change() as change:
-        loads.fill_shift_dates(change, *read_inputs(spark, data_dir, "cafe_reports", "cafe_menus"))
-    return loads.work_dates(change)
+        return loads.fill_shift_dates(change, *read_inputs(spark, data_dir, "cafe_reports", "cafe_menus"))
 
 
 def top_by_check(spark: SparkSession, data_dir: str, view_name: str = "cafe_top_by_check") -> DataFrame:
@@ -49,10 +48,9 @@ def yearly_check_changes(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def manager_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three restaurants that have had the most different managers."""
-    counts = entities.manager_counts(read_input(spark, data_dir, "cafe_reports"))
-    return reports.most_managers(
-        counts.join(read_restaurants(spark, data_dir).select("cafe_name").distinct(), "cafe_name")
-    )
+    daily_reports, all_menus = read_inputs(spark, data_dir, "cafe_reports", "cafe_menus")
+    names = entities.restaurant_names(daily_reports, all_menus)
+    return reports.most_managers(entities.manager_counts(daily_reports).join(names, "cafe_name"))
 
 
 def manager_networks(spark: SparkSession, data_dir: str) -> DataFrame:

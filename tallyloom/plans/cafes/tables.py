@@ -49,3 +49,6 @@ DAILY_SALES = Table(
 )
 
 CAFE_TABLES = (RESTAURANTS, MANAGERS, LINKS, DAILY_SALES)
+
+LINKS_BY_NAME = "links_by_name"
+"""The links with their shift dates, once for all restaurants of a name."""

@@ -194,6 +194,13 @@ def users_born_near(
     return users.born_near(_users(spark, data_dir), day, city_id=city_id)
 
 
+def birthdays_near(
+    spark: SparkSession, data_dir: str, today: date = date(2024, 12, 30), days: int = 3, city_id: int | None = None
+) -> DataFrame:
+    """The users to congratulate: those whose birthday is a few days from ``today``, whatever their year of birth."""
+    return users.birthdays_near(_users(spark, data_dir), today, days, city_id)
+
+
 def visitor_timelines(spark: SparkSession, data_dir: str, visitor: int | None = None) -> DataFrame:
     """Every visitor's actions in time order."""
     return visitors.timelines(read_input(spark, data_dir, "events"), visitor)

@@ -64,6 +64,14 @@ SELECT user_id, city_id, (DATE '2000-01-01' - birth_date::DATE)::INT AS day_diff
 WHERE city_id IS NOT NULL AND abs(day_diff) <= 3
 """
 
+BIRTHDAYS_NEAR = f"""
+WITH {TYPED_USERS}
+SELECT user_id, city_id, days::INT AS days_until
+FROM users JOIN range(-3, 4) near(days)
+    ON strftime(DATE '2024-12-30' + days::INT, '%m%d') = strftime(birth_date, '%m%d')
+WHERE city_id IS NOT NULL
+"""
+
 RENUMBERED_ORDERS = """
 SELECT o.order_id AS old_order_id, row_number() OVER (ORDER BY o.order_id) AS order_id, order_dt, final_cost,
        (SELECT count(*) FROM order_statuses s WHERE s.order_id = o.order_id) AS status_rows

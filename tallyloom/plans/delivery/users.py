@@ -1,5 +1,6 @@
 """Turning the all-text users table into a typed one, and looking users up in it."""
 
+import calendar
 from collections.abc import Sequence
 from datetime import date, timedelta
 from functools import partial
@@ -79,3 +80,22 @@ def born_near(users: DataFrame, day: date, days: int = 3, city_id: int | None =
     near = users.where(in_period("birth_date", day - timedelta(days), day + timedelta(days + 1)))
     in_city = near.where(one_or_any("city_id", city_id))
     return in_city.selectExpr("user_id", "city_id", f"datediff(DATE '{day}', date(birth_date)) AS day_diff")
+
+
+def birthdays_near(users: DataFrame, today: date, days: int = 3, city_id: int | None = None) -> DataFrame:
+    """The users whose birthday comes within ``days`` of ``today``, also across New Year, with the days until it.
+
+    In a common year, a birthday on 29 February is kept on 1 March.
+    """
+    if not 0 <= days <= 182:
+        raise ValueError("a birthday window reaches from 0 to 182 days either way")
+    days_until = {}
+    for offset in range(-days, days + 1):
+        day = today + timedelta(offset)
+        days_until[day.month * 100 + day.day] = offset
+        if (day.month, day.day) == (3, 1) and not calendar.isleap(day.year):
+            days_until[229] = offset
+    window = f"map({', '.join(f'{month_day}, {offset}' for month_day, offset in days_until.items())})"
+    ahead = f"try_element_at({window}, month(birth_date) * 100 + day(birth_date)) AS days_until"
+    in_city = users.where(one_or_any("city_id", city_id))
+    return in_city.selectExpr("user_id", "city_id", ahead).where("days_until IS NOT NULL")

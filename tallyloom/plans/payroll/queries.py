@@ -74,6 +74,13 @@ def monthly_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.monthly_salaries(*read_inputs(spark, data_dir, "work_logs", "employees")).drop("rate")
 
 
+def salaries(
+    spark: SparkSession, data_dir: str, first_day: date = date(2024, 11, 16), last_day: date = date(2024, 12, 15)
+) -> DataFrame:
+    """Each employee's pay for the unpaid, unflagged hours of any pay period, both days included."""
+    return reports.salaries(*read_inputs(spark, data_dir, "work_logs", "employees"), first_day, last_day)
+
+
 def review_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each month, the people whose unpaid hours must be reviewed."""
     return reports.review_notices(*read_inputs(spark, data_dir, "work_logs", "employees"))

@@ -143,6 +143,13 @@ SELECT employee_id, month_start, employee_name, worked_hours, {_SALARY} AS salar
 FROM months JOIN employees ON id = employee_id
 """
 
+PERIOD_SALARIES = f"""
+SELECT employee_id, employee_name, sum(work_hours)::BIGINT AS worked_hours, rate, {_SALARY} AS salary
+FROM work_logs JOIN employees ON id = employee_id
+WHERE is_paid = false AND required_review = false AND work_date BETWEEN '2024-11-16' AND '2024-12-15'
+GROUP BY employee_id, employee_name, rate
+"""
+
 REVIEW_NOTICES = """
 SELECT DISTINCT date_trunc('month', work_date)::DATE AS month_start, employee_name
 FROM work_logs JOIN employees ON id = employee_id WHERE is_paid = false AND required_review AND work_date IS NOT NULL

@@ -53,6 +53,7 @@ def test_auto_splits_at_the_first_space_and_comma(spark, inputs):
     assert rows_of(queries.rule_violations(spark, inputs.path)) == broken
 
 
+# Made-up records, each deliberately corrupted in one way.
 @pytest.mark.parametrize(
     "second_record",
     [

@@ -1,6 +1,6 @@
 """Migrations, bookings, lookups and estimates of the delivery service."""
 
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 
 import numpy as np
@@ -38,6 +38,12 @@ def test_a_strict_migration_changes_nothing_and_a_lenient_one_drops_reports(
     assert "reports.taste_by_age" not in warehouse.current().tables
 
 
+@pytest.mark.parametrize(("today", "days_until"), [(date(2023, 2, 28), 1), (date(2024, 3, 1), -1)])
+def test_a_leap_day_birthday_comes_every_year(spark, inputs, today, days_until):
+    inputs.add("food_users", [{"city_id": "1", "birth_date": born} for born in ("2000-02-29", "2000-03-09")])
+    assert rows_of(queries.birthdays_near(spark, inputs.path, today), "days_until") == [(days_until,)]
+
+
 def test_an_orphan_status_never_attaches_to_a_new_key(spark, inputs, warehouse, output_dir):
     inputs.add("food_orders", [{"order_id": 30}, {"order_id": 20}])
     inputs.add("order_statuses", [status(order_id, 1, MORNING) for order_id in (30, 30, 1, None)])

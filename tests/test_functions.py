@@ -83,7 +83,8 @@ def test_ratios_round_once_with_halves_away_from_zero(spark):
 
 def test_percent_changes_round_halves_away_from_zero(spark):
     cases = [(-1010, 5, -1061), (1010, 5, 1061), (1010, -5, 960), (2**31 - 1, 100, 2**32 - 2), (None, 5, None)]
-    changes = table(spark, "amount int, percent int, expected bigint", cases)
+    cases += [(2**62, 50, 3 * 2**61), (1010, -205, -1061)]
+    changes = table(spark, "amount bigint, percent int, expected bigint", cases)
     assert changes.where(f"NOT expected <=> {numbers.change_by_percent('amount', 'percent')}").isEmpty()
 
 
@@ -144,6 +145,20 @@ def test_member_takes_the_last_value_of_a_valid_object(spark):
     assert dict(found.dropna().collect()) == {AWKWARD_DOCUMENTS[0]: 3, AWKWARD_DOCUMENTS[1]: 2}
 
 
+def test_no_damaged_document_passes_for_a_valid_one(spark):
+    chance = random.Random(1)
+
+    def damaged(document):
+        at = chance.randrange(len(document))
+        return document[:at] + chance.choice(["", *'{}[],:"\\ 0x\t', "\\u12"]) + document[at + chance.randrange(2) :]
+
+    # A made-up document with a repeated key, deliberately corrupted in one place each time.
+    documents = {damaged('{"a": "5", "b": {"c": [1]}, "a": "-2"}') for _ in range(5000)}
+    value = json_values.text_of(json_values.member(json_values.tagged("document"), "a"))
+    for document, found in table(spark, "document string", zip(documents)).selectExpr("*", value).collect():
+        assert found == described((strictly_parsed(document) or {}).get("a"))[0], document
+
+
 def test_member_names_may_hold_any_character(spark):
     key = "it's `a` \\ \"key\""
     documents = table(spark, "document string", [(json.dumps({key: 4}),)])

@@ -56,6 +56,7 @@ EXPECTED = {
     payroll.close_projects: payroll_sql.PROJECT_CLOSURES,
     payroll.best_workers: payroll_sql.BEST_WORKERS,
     payroll.monthly_salaries: payroll_sql.MONTHLY_SALARIES,
+    payroll.salaries: payroll_sql.PERIOD_SALARIES,
     payroll.review_notices: payroll_sql.REVIEW_NOTICES,
     payroll.project_costs: payroll_sql.PROJECT_COSTS,
     payroll.close_month: payroll_sql.MONTH_END_PAY,
@@ -84,6 +85,7 @@ EXPECTED = {
     delivery.users_by_surname: delivery_sql.USERS_BY_SURNAME,
     delivery.birthday_users: delivery_sql.BIRTHDAY_USERS,
     delivery.users_born_near: delivery_sql.USERS_BORN_NEAR,
+    delivery.birthdays_near: delivery_sql.BIRTHDAYS_NEAR,
     delivery.visitor_timelines: delivery_sql.VISITOR_TIMELINES,
     delivery.visitor_lookup: delivery_sql.VISITOR_LOOKUP,
     delivery.logs_on_day: delivery_sql.LOGS_ON_DAY,
