@@ -22,8 +22,12 @@ def passing_rows(rows: DataFrame, rules: Rules) -> DataFrame:
 
 
 def failing_rows(rows: DataFrame, rules: Rules) -> DataFrame:
-    """The other rows, with the names of the rules they break in ``reason``, separated by commas."""
-    return rows.where(f"NOT ({_all_hold(rules)})").selectExpr("*", f"array_join({_broken(rules)}, ',') AS reason")
+    """The other rows, with the names of the rules they break in ``reason``, separated by commas.
+
+    They tend to be few and scattered, so they are regrouped: storing them would otherwise make a tiny file per task.
+    """
+    failing = rows.where(f"NOT ({_all_hold(rules)})").hint("rebalance")
+    return failing.selectExpr("*", f"array_join({_broken(rules)}, ',') AS reason")
 
 
 def rule_violations(rows: DataFrame, rules: Rules) -> DataFrame:

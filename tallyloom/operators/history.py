@@ -35,8 +35,7 @@ def apply_in_order(
     """
     steps = snapshot(steps.select(key, *order_by, "operand"), "steps")
     states = states.selectExpr(key, "state", "0L AS moves")
-    counts = steps.groupBy(key).count().join(states, key, "left_semi")
-    longest = counts.agg(F.max("count")).first()[0] or 0
+    longest = steps.groupBy(key).count().agg(F.max("count")).first()[0] or 0
     if longest <= steps_per_pass:
         return _apply_pass(states, steps, key, order_by, advance, 0)
 
@@ -46,6 +45,8 @@ def apply_in_order(
         due = numbered.where(f"_number > {done} AND _number <= {done + steps_per_pass}")
         passes.append(snapshot(_apply_pass(states, due, key, order_by, advance, done), "applied-steps"))
         states = passes[-1].where(f"step_no = {done + steps_per_pass}").selectExpr(key, "after AS state", "moves")
+        if states.isEmpty():
+            break
     return reduce(DataFrame.union, passes)
 
 

@@ -49,16 +49,25 @@ def add_sales(change: Change, raw: DataFrame) -> None:
     Stored rows and keys stay as they are, so adding the same sales again adds nothing.
     """
     valid = sales.valid_sales(raw)
-    cars, customers, _ = run_together(
+    cars, customers, recent, _ = run_together(
         change.spark,
         lambda: _add_model_range(change, valid),
         lambda: _add_customers(change, valid),
+        lambda: _orders_since_first_of(change, raw),
         lambda: insert_unseen(change, REJECTED_SALES, sales.rejected_sales(raw)),
     )
     identity = [name for name in ORDERS.columns if name != ORDERS.serial]
     orders = valid.join(cars, sales.CAR).join(customers, sales.CUSTOMER).select(*identity).distinct()
-    insert(change, ORDERS, orders.join(change.read_or_empty(ORDERS), identity, "left_anti"))
-    enforce(change, SHOP_TABLES)
+    added = insert(change, ORDERS, orders.join(recent, identity, "left_anti"))
+    enforce(change, SHOP_TABLES, only={ORDERS.name: added})
+
+
+def _orders_since_first_of(shop: Version, raw: DataFrame) -> DataFrame:
+    """The stored orders that ``raw`` could repeat, so that adding a year does not shuffle all the years before."""
+    stored = shop.read_or_empty(ORDERS)
+    if ORDERS.name not in shop.tables:
+        return stored
+    return stored.where(F.col("sale_date") >= raw.agg(F.min("sale_date")).first()[0])
 
 
 def _add_model_range(change: Change, valid: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Inserts and upserts into declared tables, with generated keys and a check before publishing."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,10 +61,14 @@ def upsert_into(change: Change, table: Table, rows: DataFrame) -> DataFrame:
     return _keys_drawn(change, table, start, change.replace(table.name, table.conform(keyed)))
 
 
-def enforce(change: Change, tables: Sequence[Table]) -> None:
-    """Raise ``IntegrityError``, and so abandon the change, if its stored rows break a declared key or rule."""
+def enforce(change: Change, tables: Sequence[Table], only: Mapping[str, DataFrame] | None = None) -> None:
+    """Raise ``IntegrityError``, and so abandon the change, if its stored rows break a declared key or rule.
+
+    ``only`` narrows the check of a table to the rows just added. That suffices where the table's one key comes from
+    its sequence, no other table points at it, and no parent row was removed.
+    """
     names = {table.name for table in tables} | {key.parent for table in tables for key in table.foreign_keys}
-    require_intact({name: change.read(name) for name in names}, tables)
+    require_intact({name: change.read(name) for name in names} | dict(only or {}), tables)
 
 
 def _sequence_mark(table: Table) -> str:

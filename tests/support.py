@@ -77,7 +77,9 @@ class InputFolder:
             rows = pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(ddl(INPUT_COLUMNS[name]))))
         folder = Path(self.path, f"{name}.parquet")
         folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(rows, folder / f"part-{next(self._numbers)}.parquet")
+        # Spark skips hidden files, so a running stream never sees half of one.
+        pq.write_table(rows, folder / ".arriving")
+        (folder / ".arriving").rename(folder / f"part-{next(self._numbers)}.parquet")
 
 
 def write_rough_copy(data_dir, folder, share=0.04):

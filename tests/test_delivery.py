@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.operators.checks import IntegrityError
-from tallyloom.plans.delivery import orders, profiling, queries
+from tallyloom.plans.delivery import orders, profiling, queries, views
 from tallyloom.plans.delivery.order_reports import payment_states
 from tallyloom.plans.delivery.tables import ORDERS
 from tallyloom.plans.recipes import grouping
@@ -126,6 +126,16 @@ def test_filters_and_column_choices_reach_the_scan(spark, small_dir, report, exp
     assert expected in plan_of(report(spark, small_dir))
 
 
+def test_plain_sql_on_the_flat_tables_agrees_with_a_report(spark, small_dir):
+    views.register_flat_tables(spark, small_dir)
+    by_hand = spark.sql(
+        """SELECT city_id, max(payment_sum), min(payment_sum) FROM orders LEFT JOIN payments USING (order_id)
+           WHERE city_id IS NOT NULL GROUP BY city_id"""
+    )
+    assert rows_of(by_hand) == rows_of(queries.payment_ranges(spark, small_dir))
+    assert not any(spark.table(name).isEmpty() for name in views.flat_tables(spark, small_dir))
+
+
 def test_a_period_is_half_open_and_day_first(spark, inputs):
     inputs.add(
         "food_orders",

@@ -10,8 +10,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyloom.plans.delivery.payments import book_payments, payment_requests
 from tallyloom.plans.delivery.status_log import quarterly_log
-from tallyloom.streaming import queries, sql
+from tallyloom.sources.inputs import stream_input
+from tallyloom.streaming import batches, queries, sql
 from tallyloom.streaming.delivery import CITY_SALES
 from tests.support import assert_matches_sql, rows_of, table
 
@@ -81,8 +83,24 @@ def test_small_batches_wait_beside_the_table_but_are_read_with_it(spark, warehou
     sale = table(
         spark, "order_day date, city_name string, order_count bigint, sales_total int", [(date(2024, 1, 1), "A", 1, 5)]
     )
-    for batches, parts in enumerate([1, 2, 3, 1, 2], start=1):
+    for arrived, parts in enumerate([1, 2, 3, 1, 2], start=1):
         with warehouse.change() as change:
             totals.upsert(change, sale)
         assert len(change.tables["city_sales_batches"].parts) == parts
-        assert rows_of(warehouse.read("city_sales"), "order_count", "sales_total") == [(batches, 5 * batches)]
+        assert rows_of(warehouse.read("city_sales"), "order_count", "sales_total") == [(arrived, 5 * arrived)]
+
+
+def test_a_running_stream_picks_up_new_files_and_merges_its_parts(spark, inputs, warehouse, monkeypatch):
+    monkeypatch.setattr(batches, "MAX_PARTS", 2)
+    inputs.add("food_orders", [{"order_id": 0, "payments": [None]}])
+    requests = payment_requests(stream_input(spark, inputs.path, "food_orders", files_per_batch=1))
+    running = batches.start_batches(requests, warehouse, "payments", book_payments, every="100 milliseconds")
+    try:
+        for number in range(1, 4):
+            inputs.add("food_orders", [{"order_id": number, "payments": [None]}])
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert rows_of(warehouse.read("payments"), "order_id") == [(0,), (1,), (2,), (3,)]
+    assert warehouse.current().number == 4
+    assert len(warehouse.current().tables["payments"].parts) <= 2
