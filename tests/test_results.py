@@ -1,6 +1,7 @@
 """Every job whose result SQL can state gives what DuckDB gives, without Python workers or cross joins."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -121,8 +122,22 @@ GENERATED_KEYS = {
 UNWANTED_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "Python")
 
 
+@pytest.fixture(scope="module", params=["medium_dir", "rough_dir"])
+def comparisons(request, spark):
+    """The selected jobs being compared on one folder, several at a time, since each leaves most cores idle."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = [item.callspec.params["job"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {job: pool.submit(compare, spark, data_dir, job) for job in dict.fromkeys(selected)}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", EXPECTED | RECIPES, ids=lambda job: f"{job.__module__.split('.')[2]}.{job.__name__}")
-def test_result_matches_sql(spark, data_dir, job):
+def test_result_matches_sql(comparisons, job):
+    comparisons[job].result()
+
+
+def compare(spark, data_dir, job):
     result, keys = job(spark, data_dir), GENERATED_KEYS.get(job, {})
     assert_matches_sql(result.drop(*keys), (EXPECTED | RECIPES)[job], data_dir)
     plan = plan_of(result)
