@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyloom.sources.scratch import snapshot
 
+_STEPS_PER_PASS = 3
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Give each ``node`` a ``component``: some member that stands for all the nodes it can reach.
@@ -35,11 +37,14 @@ def _stored_edges(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame) -> DataFrame:
-    """For each ``node``, the ``target`` reached by stepping twice to the least hash among itself and its neighbours."""
+    """For each ``node``, the ``target`` reached by a few steps, each to the least hash within one edge."""
     lesser_end = "least(struct(xxhash64(a) AS hash, a AS node), struct(xxhash64(b) AS hash, b AS node))"
     offers = edges.selectExpr("explode(array(a, b)) AS node", f"{lesser_end} AS offer")
     one_step = offers.groupBy("node").agg(F.expr("min(offer).node AS target"))
-    return _follow(one_step, "target", one_step)
+    targets = one_step
+    for _ in range(_STEPS_PER_PASS - 1):
+        targets = _follow(targets, "target", one_step)
+    return targets
 
 
 def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.schema import quoted
+from tallyloom.sources.scratch import snapshot
 
 STRIP_DEGREES = 0.002
 SECTOR_DEGREES = 10.0
@@ -50,7 +51,8 @@ def join_within(
     )
     strips = _polygon_strips(areas, quoted(geometry), [quoted(name) for name in labels], strip_degrees)
     sectors = f"explode({_cells('_west', '_east', 180, sector_degrees)}) AS _sector"
-    joined = located.join(strips.selectExpr("*", sectors), F.expr(_WITHIN), how)
+    # Spark cannot foresee how many strips an area makes. Once stored, they are broadcast only if they really are few.
+    joined = located.join(snapshot(strips.selectExpr("*", sectors), "strips"), F.expr(_WITHIN), how)
     return joined.select(*points.columns, *labels).distinct()
 
 

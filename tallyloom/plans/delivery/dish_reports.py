@@ -106,12 +106,13 @@ def price_periods(dishes: DataFrame) -> DataFrame:
     version begins or the day after one ends.
     """
     usable = "filter(prices, p -> p.price IS NOT NULL AND p.date_begin IS NOT NULL)"
-    turning_days = "flatten(transform(versions, p -> array(date(p.date_begin), date_add(date(p.date_end), 1))))"
-    in_force = "filter(versions, p -> date(p.date_begin) <= day AND (date(p.date_end) >= day) IS NOT FALSE)"
-    period = f"""struct(day AS valid_from, date_sub(get(days, i + 1), 1) AS valid_to,
-        array_max(transform({in_force}, p -> struct(p.date_begin AS begun, p.price AS price))).price AS price)"""
+    dated = "struct(p.date_begin, p.price AS price, date(p.date_begin) AS first, date(p.date_end) + 1 AS past)"
+    winners_first = f"sort_array(transform({usable}, p -> {dated}), false)"
+    turning_days = "concat(versions.first, versions.past)"
+    winner = "get(filter(versions, p -> p.first <= day AND (p.past IS NULL OR day < p.past)), 0)"
+    period = f"struct(day AS valid_from, get(days, i + 1) - 1 AS valid_to, {winner}.price AS price)"
     return (
-        dishes.selectExpr("object_id AS item", f"{usable} AS versions")
+        dishes.selectExpr("object_id AS item", f"{winners_first} AS versions")
         .selectExpr("*", f"sort_array(array_distinct(array_compact({turning_days}))) AS days")
         .selectExpr("item", f"inline(transform(days, (day, i) -> {period}))")
         .where("price IS NOT NULL")
