@@ -1,4 +1,4 @@
-"""Joins that look values up. None forces a broadcast: Spark chooses one only for a side that it has found small."""
+"""Joins that hold up under hot keys. None forces a broadcast; Spark chooses one only for a small side."""
 
 from collections.abc import Sequence
 
@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyloom.schema import quoted
 
+PARTNERS_PER_SHARE = 100
+
 
 def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to an aggregate that has one row per key, in a way that survives a hot key. Null matches null.
@@ -20,6 +22,22 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: st
     return rows.join(summary.withColumnsRenamed(aliases), F.expr(same_key), how).drop(*aliases.values())
 
 
+def join_fanning_out(rows: DataFrame, partners: DataFrame, key: str, share_size: int = PARTNERS_PER_SHARE) -> DataFrame:
+    """An inner join to a stored table in which one ``key`` may have very many ``partners``.
+
+    Adaptive execution judges a join by its inputs, so it would leave a huge output to a single task. If any key has
+    more than ``share_size`` partners, they are dealt into shares of about that size, and each row visits every share.
+    """
+    shares = partners.groupBy(key).agg(F.expr(f"ceil(count(*) / {share_size}) AS _shares"))
+    if (shares.agg(F.max("_shares")).first()[0] or 0) <= 1:
+        return rows.join(partners, key)
+    dealt = join_summary(partners, shares, [key]).withColumn("_share", F.pmod(F.xxhash64(*partners.columns), "_shares"))
+    visiting = join_summary(rows, shares, [key]).withColumn("_share", F.expr("explode(sequence(0, _shares - 1))"))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left, right = (side.drop("_shares").repartition(tasks, key, "_share") for side in (visiting, dealt))
+    return left.join(right, [key, "_share"]).drop("_share")
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], value: str) -> DataFrame:
     """Add ``value`` from the one matching row of ``table``. No match gives null; several matches fail the job."""
     matches = table.dropna(subset=list(on)).groupBy(*on).agg(F.first(value).alias(value), F.count("*").alias("_found"))

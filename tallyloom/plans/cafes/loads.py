@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.geodesy import point
 from tallyloom.operators.checks import duplicate_keys, failing_rows, passing_rows
-from tallyloom.operators.joins import join_summary
+from tallyloom.operators.joins import join_fanning_out, join_summary
 from tallyloom.operators.keys import uuid_key
 from tallyloom.plans.cafes import entities
 from tallyloom.plans.cafes.tables import CAFE_TABLES, DAILY_SALES, LINKS, LINKS_BY_NAME, MANAGERS, RESTAURANTS
+from tallyloom.schema import Table
+from tallyloom.session import run_together
 from tallyloom.sources.loading import enforce
 from tallyloom.sources.warehouse import Change, Version
 
@@ -23,9 +25,11 @@ def rebuild_cafes(change: Change, reports: DataFrame, menus: DataFrame) -> None:
     """
     change.drop(*(table.name for table in CAFE_TABLES))
     change.replace_all({**_restaurants_and_managers(reports, menus), **_quarantine(reports, menus)})
-    sales = entities.daily_sales(reports).join(_restaurant_keys(change), "cafe_name")
-    undated = _link_up(change, entities.shifts(reports).select("cafe_name", "manager"), ["manager"])
-    change.replace_all({DAILY_SALES.name: DAILY_SALES.conform(sales), LINKS.name: undated})
+    run_together(
+        change.spark,
+        lambda: _store_per_restaurant(change, DAILY_SALES, entities.daily_sales(reports)),
+        lambda: _store_links(change, entities.shifts(reports).select("cafe_name", "manager")),
+    )
     enforce(change, CAFE_TABLES)
 
 
@@ -33,7 +37,7 @@ def fill_shift_dates(change: Change, reports: DataFrame, menus: DataFrame) -> Da
     """Store and return the dated links by name. Keyed links that the warehouse holds are rewritten with the dates."""
     dated = change.replace(LINKS_BY_NAME, entities.work_dates(reports, menus))
     if LINKS.name in change.tables:
-        change.replace(LINKS.name, _link_up(change, dated, entities.MANAGER))
+        _store_links(change, entities.shifts(reports))
         enforce(change, [LINKS])
     return dated
 
@@ -51,9 +55,8 @@ def restaurant_profiles(stored: Version) -> DataFrame:
     takings = stored.read(DAILY_SALES.name).groupBy("restaurant_uuid").agg(
         F.expr("count(*) AS sale_days"), F.expr("CAST(sum(avg_check) AS decimal(18,2)) AS check_total")
     )
-    profiles = stored_restaurants(stored).join(staff, "restaurant_uuid", "left").join(
-        takings, "restaurant_uuid", "left"
-    )
+    staffed = stored_restaurants(stored).join(staff, "restaurant_uuid", "left")
+    profiles = staffed.join(takings, "restaurant_uuid", "left")
     return profiles.fillna({"managers": 0, "sale_days": 0}).select(
         *entities.RESTAURANT, "restaurant_uuid", "menu", "managers", "sale_days", "check_total"
     )
@@ -80,10 +83,11 @@ def _quarantine(reports: DataFrame, menus: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _restaurant_keys(stored: Version) -> DataFrame:
-    return stored.read(RESTAURANTS.name).select("cafe_name", "restaurant_uuid")
+def _store_links(change: Change, shifts: DataFrame) -> None:
+    _store_per_restaurant(change, LINKS, join_fanning_out(shifts, change.read(MANAGERS.name), "manager"))
 
 
-def _link_up(stored: Version, shifts: DataFrame, manager_key: list[str]) -> DataFrame:
-    with_managers = shifts.join(stored.read(MANAGERS.name), manager_key)
-    return LINKS.conform(with_managers.join(_restaurant_keys(stored), "cafe_name"))
+def _store_per_restaurant(change: Change, table: Table, by_name: DataFrame) -> None:
+    """Replace ``table`` by the rows of ``by_name``, once for each stored restaurant of their ``cafe_name``."""
+    keys = change.read(RESTAURANTS.name).select("cafe_name", "restaurant_uuid")
+    change.replace(table.name, table.conform(join_fanning_out(by_name, keys, "cafe_name")))

@@ -1,6 +1,7 @@
 """Keys, joins, checks, mutations and ordered steps on small tables with odd rows."""
 
 import random
+from collections import Counter
 from datetime import date
 from itertools import accumulate
 from uuid import UUID
@@ -74,6 +75,15 @@ def test_spark_can_split_the_hot_key_of_a_summary_join(spark, as_if_large, confi
     assert "skew=true" in plan_of(totals)
 
 
+def test_a_join_that_fans_out_is_spread_over_tasks(spark):
+    rows = spark.range(60, numPartitions=1).selectExpr("nullif(id % 4, 3) AS key", "id AS row")
+    partners = spark.range(400, numPartitions=1).selectExpr("IF(id < 6, nullif(id, 2), 0) AS key", "id AS partner")
+    joined = joins.join_fanning_out(rows, partners, "key", share_size=5)
+    assert rows_of(joined) == rows_of(rows.join(partners, "key"))
+    per_task = Counter(rows_of(joined, F.spark_partition_id()))
+    assert max(per_task.values()) < per_task.total() / 3
+
+
 def test_lookup_gives_null_for_no_match_and_fails_on_several(spark):
     names = table(spark, "id int, name string", [(1, "one"), (2, "two"), (2, "deux"), (None, "nobody")])
     wanted = table(spark, "id int", [(1,), (3,), (None,)])
