@@ -5,18 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyloom.schema import quoted
+
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], sequence: str, values: Sequence[str]) -> DataFrame:
     """One row per key with the ``values``, null or not, of its row with the highest ``sequence``.
 
     Rows of one key that share a sequence number must be copies of each other.
     """
-    return rows.groupBy(*key).agg(*(F.expr(f"max_by({name}, {sequence}) AS {name}") for name in values))
+    return rows.groupBy(*key).agg(*(F.max_by(name, sequence).alias(name) for name in values))
 
 
 def earliest_per_key(rows: DataFrame, key: Sequence[str], sequence: str, values: Sequence[str]) -> DataFrame:
     """Like :func:`latest_per_key`, from the row with the lowest ``sequence``."""
-    return rows.groupBy(*key).agg(*(F.expr(f"min_by({name}, {sequence}) AS {name}") for name in values))
+    return rows.groupBy(*key).agg(*(F.min_by(name, sequence).alias(name) for name in values))
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order_by: Sequence[Column | str], places: int) -> DataFrame:
@@ -43,6 +45,6 @@ def tied_for_most(rows: DataFrame, measure: str) -> DataFrame:
 def above_mean(totals: DataFrame, measure: str) -> DataFrame:
     """The rows whose integer ``measure`` is strictly above the exact mean of all rows; a null counts as nothing."""
     # An integer exceeds the mean exactly when it exceeds the mean rounded down.
-    total = f"sum(CAST({measure} AS decimal(20,0)))"
+    total = f"sum(CAST({quoted(measure)} AS decimal(20,0)))"
     mean_floor = totals.selectExpr(f"({total} - pmod({total}, count(*))) div count(*)")
     return totals.where(F.col(measure) > mean_floor.scalar())

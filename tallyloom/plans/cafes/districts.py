@@ -23,16 +23,17 @@ def district_extremes(restaurants: DataFrame, districts: DataFrame) -> DataFrame
     areas = shapes.withColumn("shape", F.expr("sha2(to_json(district_geom), 256)"))
     inside = join_within(restaurants.select(*RESTAURANT), areas, "district_geom")
     counts = inside.groupBy("district_name").agg(F.expr("sum(copies) AS restaurants"))
-    most, fewest = (
-        f"min_by(struct(district_name, restaurants), struct({sign}restaurants, district_name))" for sign in "-+"
+    extremes = counts.selectExpr(
+        "min_by(struct(district_name, restaurants), struct(-restaurants, district_name)) AS most",
+        "min_by(struct(district_name, restaurants), struct(restaurants, district_name)) AS fewest",
     )
-    extremes = counts.selectExpr(f"array({most}, {fewest}) AS both")
-    return extremes.selectExpr("inline(array_distinct(array_compact(both)))")
+    return extremes.selectExpr("inline(array_distinct(array_compact(array(most, fewest))))")
 
 
 def district_summary(restaurants: DataFrame, sales: DataFrame, districts: DataFrame, year: int) -> DataFrame:
     """The number of restaurants, and the mean of all their checks in ``year``, by district and type."""
-    takings = sales.where(f"sale_date BETWEEN DATE '{year}-01-01' AND DATE '{year}-12-31'").groupBy("cafe_name").agg(
+    of_year = sales.where(f"sale_date BETWEEN DATE '{year}-01-01' AND DATE '{year}-12-31'")
+    takings = of_year.groupBy("cafe_name").agg(
         F.expr("sum(avg_check) AS total"), F.expr("count(avg_check) AS days")
     )
     placed = join_summary(assign_districts(restaurants, districts, "inner"), takings, ["cafe_name"], "left")

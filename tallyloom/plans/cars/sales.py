@@ -3,7 +3,6 @@
 Where sales disagree about a brand, a car or a customer, the valid sale with the lowest id decides.
 """
 
-from functools import reduce
 from itertools import starmap
 
 from pyspark.sql import DataFrame
@@ -36,13 +35,6 @@ SALE_RULES = {
     "too_long": f"{_COLUMNS_FIT} AND ({fits('auto', min(PART_WIDTHS.values()))} OR NOT {WELL_FORMED} OR {_PARTS_FIT})",
 }
 
-# Each lookup with its two key columns and the value that should depend on them alone.
-LOOKUPS = {
-    "brand_country": ("brand", "''", "brand_origin"),
-    "car_consumption": ("brand", "model", "gasoline_consumption"),
-    "customer_discount": ("person_name", "phone", "discount"),
-}
-
 
 def split_auto(sales: DataFrame) -> DataFrame:
     """Add ``brand``, ``model`` and ``color`` from text like "Acme Model Z, dark red", which must be ``WELL_FORMED``."""
@@ -107,12 +99,22 @@ def with_country_and_discount(valid: DataFrame) -> DataFrame:
 def lookup_conflicts(valid: DataFrame) -> DataFrame:
     """The brands, cars and customers whose sales disagree, with the id of the sale that decides."""
 
-    def conflicts(lookup: str, key_1: str, key_2: str, value: str) -> DataFrame:
-        keyed = valid.selectExpr(f"{key_1} AS key_1", f"{key_2} AS key_2", value, "id")
-        per_value = keyed.groupBy("key_1", "key_2", value).agg(F.expr("count(*) AS sales"), F.expr("min(id) AS id"))
-        per_key = per_value.groupBy("key_1", "key_2").agg(
-            F.expr("count(*) AS value_count"), F.expr("sum(sales) AS sale_count"), F.expr("min(id) AS first_id")
+    def tallied(rows: DataFrame, *columns: str) -> DataFrame:
+        return rows.groupBy(*columns).agg(
+            F.expr("count(*) AS value_count"), F.expr("sum(sale_count) AS sale_count"), F.expr("min(id) AS id")
         )
-        return per_key.where("value_count > 1").selectExpr(f"'{lookup}' AS lookup", "*")
 
-    return reduce(DataFrame.union, (conflicts(lookup, *columns) for lookup, columns in LOOKUPS.items()))
+    def conflicts(rows: DataFrame, lookup: str, key: list[str], value: str) -> DataFrame:
+        key_1, key_2, *_ = *key, "''"
+        disputed = tallied(tallied(rows, *key, value), *key).where("value_count > 1")
+        labels = [f"'{lookup}' AS lookup", f"{key_1} AS key_1", f"{key_2} AS key_2"]
+        return disputed.selectExpr(*labels, "value_count", "sale_count", "id AS first_id")
+
+    each_sale = valid.selectExpr("*", "1 AS sale_count")
+    # Spark computes this once for both lookups that use it.
+    model_range = tallied(each_sale, *CAR, "brand_origin", "gasoline_consumption")
+    return (
+        conflicts(model_range, "brand_country", ["brand"], "brand_origin")
+        .union(conflicts(model_range, "car_consumption", CAR, "gasoline_consumption"))
+        .union(conflicts(each_sale, "customer_discount", CUSTOMER, "discount"))
+    )

@@ -13,12 +13,12 @@ from tallyloom.plans.delivery.order_reports import payment_states
 # A sketch of 2^15 buckets errs by about 0.6 percent.
 SKETCH_BITS = 15
 
-# What is known of an order when it is placed, each as a small whole number. Together they have under 1,200 values.
+# What is known of an order when it is placed, each a flag or a small number. Together they have under 1,200 values.
 RISK_TRAITS = {
     "device": "pmod(hash(lower(trim(device_type))), 1024)",
-    "time_of_day": "(hour(order_dt) + 2) % 24 div 4",
+    "at_night": "hour(order_dt) >= 22 OR hour(order_dt) < 6",
     "cost": "floor(log2(greatest(final_cost, 1)))",
-    "discounted": "int(coalesce(discount, 0) > 0)",
+    "discounted": "coalesce(discount, 0) > 0",
 }
 
 # Each value of a trait starts from this many average orders, which keeps rare values from getting extreme weights.

@@ -38,7 +38,10 @@ def retype_users(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def renumber_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Give all orders consecutive keys, carry them into the status rows, and return old and new keys."""
+    """Give all orders consecutive keys, carry them into the status rows, and return old and new keys.
+
+    The inputs keep their old keys, so do not book their payments into the same ``output_dir``.
+    """
     with open_warehouse(spark, output_dir).change() as change:
         orders.renumber_orders(change, *_orders_and_statuses(spark, data_dir))
     return orders.renumbered_orders(change)

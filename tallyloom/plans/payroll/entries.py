@@ -35,11 +35,11 @@ def pending_entries(work_logs: DataFrame) -> DataFrame:
 def judge_entries(entries: DataFrame, projects: DataFrame, employees: DataFrame) -> DataFrame:
     """Add each entry's ``outcome`` and, if it is accepted, whether it is long, early or late enough to need review."""
     outcome = " ".join(f"WHEN {condition} THEN '{refusal}'" for refusal, condition in REFUSALS.items())
+    known_projects = projects.selectExpr("id AS project_id", "is_active", "true AS known_project")
+    known_employees = employees.selectExpr("id AS employee_id", "true AS known_employee")
     return (
-        entries.join(
-            projects.selectExpr("id AS project_id", "is_active", "true AS known_project"), "project_id", "left"
-        )
-        .join(employees.selectExpr("id AS employee_id", "true AS known_employee"), "employee_id", "left")
+        entries.join(known_projects, "project_id", "left")
+        .join(known_employees, "employee_id", "left")
         .selectExpr(*ENTRY_COLUMNS, f"CASE {outcome} ELSE 'accepted' END AS outcome")
         .selectExpr("*", f"IF(outcome = 'accepted', {_NEEDS_REVIEW}, NULL) AS required_review")
     )

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.plans.rail import feed as messages
 from tallyloom.plans.rail import freight, rolling_stock, stations
-from tallyloom.plans.rail.tables import ROUTES
+from tallyloom.plans.rail.tables import ROUTES, STATIONS
 from tallyloom.sources.inputs import read_input
-from tallyloom.sources.warehouse import open_warehouse
+from tallyloom.sources.warehouse import Version, open_warehouse
 
 
 def load_freight(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -33,15 +33,22 @@ def backfill_shipment_links(spark: SparkSession, data_dir: str, output_dir: str
 def close_railway(spark: SparkSession, data_dir: str, output_dir: str | None = None, railway: int = 13) -> DataFrame:
     """Delete a railway's stations with all stops at them, and return the remaining stops."""
     warehouse = open_warehouse(spark, output_dir)
-    stations.close_railway(warehouse, *_stations_and_stops(spark, data_dir), railway)
+    stations.close_railway(warehouse, *_stations_and_stops(warehouse.current(), data_dir), railway)
     return warehouse.read(ROUTES.name)
 
 
 def close_unused_railways(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Delete the stations of railways that no route uses, and return what happened to each station."""
-    return stations.close_unused_railways(open_warehouse(spark, output_dir), *_stations_and_stops(spark, data_dir))
+    warehouse = open_warehouse(spark, output_dir)
+    return stations.close_unused_railways(warehouse, *_stations_and_stops(warehouse.current(), data_dir))
+
+
+def _stations_and_stops(stored: Version, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Each table as it is stored, or else as the feed describes it, with the arrival dates still as text."""
+    feed = read_input(stored.spark, data_dir, "rail_feed")
 
+    def stored_or(name: str, from_feed: DataFrame) -> DataFrame:
+        return stored.read(name) if name in stored.tables else from_feed
 
-def _stations_and_stops(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    feed = read_input(spark, data_dir, "rail_feed")
-    return messages.named_stations(feed), messages.route_stops(messages.latest_shipments(feed))
+    stops = messages.route_stops(messages.latest_shipments(feed))
+    return stored_or(STATIONS.name, messages.named_stations(feed)), stored_or(ROUTES.name, stops)

@@ -70,4 +70,5 @@ def merge_trains(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     with warehouse.change() as change:
         actions = upsert(change.read_or_empty(TRAINS), incoming, TRAINS.match_key).select("train_number", "action")
         trains = upsert_into(change, TRAINS, incoming)
+        enforce(change, [TRAINS])
     return trains.join(actions, "train_number")

@@ -95,10 +95,11 @@ WHERE year(work_date) = 2024 AND quarter(work_date) = 4 GROUP BY 1
 def statuses_of_order(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, order_id: int = 153
 ) -> DataFrame:
-    """Copy the status log arranged by order, and look one order up in the copy."""
+    """Look one order up in a copy of the status log that is arranged by order, writing the copy if it is missing."""
     columns = {"order_id": "bigint", "status_dt": "timestamp_ntz", "status_id": "int"}
     copy = LookupCopy(output_dir or scratch_path(spark, "status-copy"), columns)
-    copy.write(read_input(spark, data_dir, "order_statuses"))
+    if not copy.is_written(spark):
+        copy.write(read_input(spark, data_dir, "order_statuses"))
     return copy.find(spark, order_id)
 
 

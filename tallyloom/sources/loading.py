@@ -52,7 +52,10 @@ def insert_unseen(change: Change, table: Table, rows: DataFrame) -> DataFrame:
 
 
 def upsert_into(change: Change, table: Table, rows: DataFrame) -> DataFrame:
-    """Merge ``rows``, one per natural key, into the table and return all of it. Stored rows keep their keys."""
+    """Merge ``rows`` into the table by its natural key and return all of it. Stored rows keep their keys.
+
+    A key that ``rows`` repeat is an error, which :func:`enforce` reports.
+    """
     merged = upsert(change.read_or_empty(table), rows, table.match_key, table.defaults)
     if table.serial is None:
         return change.replace(table.name, table.conform(merged))

@@ -88,7 +88,12 @@ def test_backfill_leaves_the_other_columns_of_stored_shipments(spark, inputs, wa
 def test_closing_stations_publishes_those_that_remain(spark, inputs, warehouse, output_dir):
     route = [(13000, None), (None, None), (14000, None)]
     inputs.add("rail_feed", [message(1, shipment_id=1, departure_station=13999, arrival_station=15000, route=route)])
-    assert rows_of(queries.close_railway(spark, inputs.path, output_dir), "stop_no") == [(2,), (3,)]
-    assert rows_of(warehouse.read("stations"), "station_code") == [(14000,), (15000,)]
+    queries.load_freight(spark, inputs.path, output_dir)
+    routes = warehouse.read("routes")
     queries.close_unused_railways(spark, inputs.path, output_dir)
     assert rows_of(warehouse.read("stations"), "station_code") == [(13000,), (13999,), (14000,)]
+    assert rows_of(warehouse.read("routes")) == rows_of(routes)
+    for _ in range(2):
+        remaining = queries.close_railway(spark, inputs.path, output_dir)
+        assert rows_of(remaining, "stop_no") == [(2,), (3,)] and remaining.dtypes == routes.dtypes
+        assert rows_of(warehouse.read("stations"), "station_code") == [(14000,)]

@@ -148,6 +148,12 @@ def test_stored_keys_survive_and_new_ones_lie_above(spark, warehouse):
     assert max(row.person_id for row in first.values()) < third["c"].person_id < third["d"].person_id
 
 
+def test_an_upsert_that_names_a_key_twice_is_refused(spark, warehouse):
+    with pytest.raises(IntegrityError, match=r"people\(name\)"), warehouse.change() as change:
+        loading.upsert_into(change, PEOPLE, table(spark, "name string, city string", [("a", "x"), ("a", "y")]))
+        loading.enforce(change, [PEOPLE])
+
+
 def test_a_keyed_load_survives_tasks_that_die_halfway(spark, warehouse):
     @F.udf("string")
     def unreliable_name(number):
