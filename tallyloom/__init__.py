@@ -1,3 +1 @@
 """Keyed loads, integrity checks, payroll and business reports on Apache Spark."""
-
-__version__ = "0.1.0"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.schema import quoted
+from tallyloom.sources.scratch import snapshot
 
 PARTNERS_PER_SHARE = 100
 
@@ -56,7 +57,8 @@ def join_valid_on(rows: DataFrame, versions: DataFrame, key: str, day: str, how:
     """Join each row to the versions of its ``key`` that are valid on its ``day``.
 
     A version holds from ``valid_from`` to ``valid_to``, both included; a null ``valid_to`` leaves it open.
+    Versions are usually unfolded from lists, whose lengths Spark cannot foresee, so they are stored to get their size.
     """
-    key, day, versions = quoted(key), quoted(day), versions.withColumnRenamed(key, "_version_of")
+    key, day, versions = quoted(key), quoted(day), snapshot(versions.withColumnRenamed(key, "_version_of"), "versions")
     applies = F.expr(f"{key} = _version_of AND {day} >= valid_from AND (valid_to IS NULL OR {day} <= valid_to)")
     return rows.join(versions, applies, how).drop("_version_of", "valid_from", "valid_to")

@@ -120,12 +120,17 @@ def _pair_up(probes: DataFrame, targets: DataFrame, crowded_probes: int) -> Data
         filed = _file_in_cubes(targets, sorted(busiest))
         splittable = any(most > crowded_probes and level > _FINEST_LEVEL for level, most in busiest.items())
         if not splittable or (crowded := _crowded_cubes(demand, filed, crowded_probes)).isEmpty():
-            return reduce(DataFrame.unionByName, pairs, probes.join(filed, _CUBE))
-        pairs.append(probes.join(crowded, _CUBE, "left_anti").join(filed, _CUBE))
+            return reduce(DataFrame.unionByName, pairs, _meet(probes, filed))
+        pairs.append(_meet(probes.join(crowded, _CUBE, "left_anti"), filed))
         finer = _split_cubes(probes.join(crowded, _CUBE, "left_semi"), filed.join(crowded, _CUBE, "left_semi"))
         probes = snapshot(finer, "probes")
 
 
+def _meet(probes: DataFrame, filed: DataFrame) -> DataFrame:
+    """Both sides repeat each place several times, which Spark's size estimates miss, so neither may be broadcast."""
+    return probes.join(filed.hint("merge"), _CUBE)
+
+
 def _crowded_cubes(demand: DataFrame, filed: DataFrame, crowded_probes: int) -> DataFrame:
     busy = demand.where(f"probes > {crowded_probes} AND level > {_FINEST_LEVEL}")
     filled = filed.groupBy(*_CUBE).count().where(f"count > {CROWDED_TARGETS}")

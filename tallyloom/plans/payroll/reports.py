@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tallyloom.operators.filters import one_or_any
 from tallyloom.operators.joins import join_valid_on
 from tallyloom.operators.ranking import latest_per_key, top_per_group
-from tallyloom.sources.scratch import snapshot
 
 STANDARD_HOURS = 160
 OVERTIME_FACTOR = "1.25"
@@ -72,7 +71,7 @@ def project_costs(logs: DataFrame, history: DataFrame) -> DataFrame:
         f"date_sub(lead(from_date) {by_date}, 1) AS valid_to",
     )
     worked = logs.dropna(subset=["project_id", "work_hours"])
-    priced = join_valid_on(worked, snapshot(periods, "rate-periods"), "employee_id", "work_date")
+    priced = join_valid_on(worked, periods, "employee_id", "work_date")
     return priced.groupBy("project_id").agg(
         F.expr("sum(work_hours) AS hours"), F.expr("sum(work_hours * rate) AS cost")
     )
