@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tallyloom.operators.joins import PARTNERS_PER_SHARE
 from tallyloom.plans.cafes import forecast, queries, summaries
 from tallyloom.sources.catalog import read_live_view
 from tallyloom.sources.inputs import read_input
@@ -73,6 +74,16 @@ def test_the_run_publishes_the_same_reports_as_the_single_queries(
         assert rows_of(spark.table(name)) == rows_of(query(spark, medium_dir))
 
 
+def test_every_place_of_a_large_chain_gets_its_sales_and_managers(spark, inputs):
+    places = range(PARTNERS_PER_SHARE + 20)
+    with_menus(inputs, "A")
+    inputs.add(
+        "cafe_reports", [report("A", date(2024, 1, 1 + n % 3), 1, longitude=n, manager_phone=str(n)) for n in places]
+    )
+    profiles = rows_of(queries.normalize(spark, inputs.path), "longitude", "managers", "sale_days")
+    assert profiles == [(n, len(places), 3) for n in places]
+
+
 def test_the_top_view_sees_new_files_and_ranks_an_unknown_mean_first(spark, inputs):
     with_menus(inputs, "A", "B")
     inputs.add("cafe_reports", [report("A", CUTOFF, 5)])
