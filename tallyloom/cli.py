@@ -4,7 +4,7 @@ import argparse
 import inspect
 import types
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -28,12 +28,12 @@ AREAS = {
     "streams": streams,
 }
 
-_PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, int: int, str: str}
+_PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, float: float, int: int, str: str}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, areas: Mapping[str, types.ModuleType] = AREAS) -> None:
     """Run the job that ``arguments`` name, and show or store its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(areas).parse_args(arguments))
     job, master, result_dir = (options.pop(name) for name in ("job", "master", "result_dir"))
     result = job(build_session(master), **options)
     if result_dir:
@@ -42,12 +42,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=60)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(areas: Mapping[str, types.ModuleType] = AREAS) -> argparse.ArgumentParser:
     """One subcommand per job, described by the job's own docstring and signature."""
     parser = argparse.ArgumentParser(prog="tallyloom", description="Run a load, a report or a stream on Spark.")
-    areas = parser.add_subparsers(required=True, metavar="area")
-    for area, module in AREAS.items():
-        jobs = areas.add_parser(area, help=_summary(module)).add_subparsers(required=True, metavar="job")
+    commands = parser.add_subparsers(required=True, metavar="area")
+    for area, module in areas.items():
+        jobs = commands.add_parser(area, help=_summary(module)).add_subparsers(required=True, metavar="job")
         for name, job in inspect.getmembers(module, inspect.isfunction):
             if job.__module__ == module.__name__ and not name.startswith("_"):
                 _add_options(jobs.add_parser(_dashed(name), help=_summary(job), description=job.__doc__), job)

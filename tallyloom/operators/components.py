@@ -1,5 +1,7 @@
 """Connected components by repeated contraction."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,27 +11,36 @@ _STEPS_PER_PASS = 3
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Give each ``node`` a ``component``: some member that stands for all the nodes it can reach.
+    """Give each ``node`` a ``component``: some member that stands for all the nodes it can reach over ``edges``."""
+    return follow(nodes.selectExpr("node", "node AS component"), "component", contract(edges))
+
+
+def contract(edges: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None, finish_at: int = 0) -> DataFrame:
+    """For each ``node`` that has an edge, the ``target`` that stands for its whole component.
 
     ``edges`` has the non-null columns ``a`` and ``b``. In each pass every node merges towards the neighbour with the
     least hash, and the edges are rewritten between the merged nodes. Hashing makes the order look random, so even a
     long chain shrinks by a constant factor per pass: the passes are logarithmic in number and ever cheaper. No
     neighbourhood is collected, so a node may have any number of edges.
+
+    ``finish``, if given, contracts the rest in one step once no more than ``finish_at`` edges are left.
     """
     merges = []
     edges = _stored_edges(edges)
-    while not edges.isEmpty():
+    while remaining := edges.count():
+        if finish and remaining <= finish_at:
+            merges.append(snapshot(finish(edges), "merges"))
+            break
         merges.append(snapshot(_merge_targets(edges), "merges"))
-        edges = _stored_edges(_follow(_follow(edges, "a", merges[-1]), "b", merges[-1]))
+        edges = _stored_edges(follow(follow(edges, "a", merges[-1]), "b", merges[-1]))
 
-    labelled = nodes.selectExpr("node", "node AS component")
     if not merges:
-        return labelled
+        return edges.toDF("node", "target")
     # Composing from the last pass backwards joins each table once, the small ones first.
     final = merges.pop()
     for earlier in reversed(merges):
-        final = _follow(earlier, "target", final)
-    return _follow(labelled, "component", final)
+        final = follow(earlier, "target", final)
+    return final
 
 
 def _stored_edges(edges: DataFrame) -> DataFrame:
@@ -43,11 +54,11 @@ def _merge_targets(edges: DataFrame) -> DataFrame:
     one_step = offers.groupBy("node").agg(F.expr("min(offer).node AS target"))
     targets = one_step
     for _ in range(_STEPS_PER_PASS - 1):
-        targets = _follow(targets, "target", one_step)
+        targets = follow(targets, "target", one_step)
     return targets
 
 
-def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
+def follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their merge targets, where they have one."""
     moves = merges.selectExpr("node AS _from", "target AS _to")
     followed = rows.join(moves, F.expr(f"{column} = _from"), "left")
