@@ -27,7 +27,6 @@ _FURNITURE_WORDS = frozenset(
 )
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_EXTRA_SPACE = re.compile(r"[\t-\r][\t-\r ]*| [\t-\r ]+")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
@@ -102,7 +101,7 @@ class _PageBuilder(HTMLParser):
             self._start_element(tag, dict(attrs))
         elif tag in ("br", "hr"):
             self._end_block()
-        elif tag in _INVISIBLE or tag in _CONTROLS or (tag not in _VOID and _is_hidden(dict(attrs))):
+        elif tag in _INVISIBLE or tag in _CONTROLS or (attrs and tag not in _VOID and _is_hidden(dict(attrs))):
             self._unseen.append(tag)
         elif tag == "a":
             self._in_link = any(name == "href" for name, _ in attrs)
@@ -143,18 +142,15 @@ class _PageBuilder(HTMLParser):
             depth -= 1
         self.end_elements(depth)
         if depth < MAX_DEPTH:
-            names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-            named = not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_PARTS.findall(names)))
-            label = ".".join([tag, *_NAME_PARTS.findall("".join(names.split()[:1]))])
-            marked = tag in _FURNITURE_TAGS or named or _is_hidden(attributes)
-            element = Element(tag, label, marked, self._open[-1], len(self.page.blocks))
+            element = Element(tag, *_describe(tag, attributes), self._open[-1], len(self.page.blocks))
             for holder in (element.parent.children, self.page.elements, self._open):
                 holder.append(element)
 
     def _end_block(self) -> None:
         text = "".join(self._pieces)
         if text and not text.isspace():
-            text, element = _EXTRA_SPACE.sub(" ", text).strip(" "), self._open[-1]
+            # As in HTML, only ASCII white space collapses, and that is what bytes are split at.
+            text, element = b" ".join(text.encode().split()).decode(), self._open[-1]
             self.page.blocks.append(Block(text, min(self._linked, len(text)), element))
             element.texts.append(text)
             element.chars += len(text)
@@ -162,5 +158,15 @@ class _PageBuilder(HTMLParser):
         self._pieces, self._linked = [], 0
 
 
+def _describe(tag: str, attributes: dict[str, str | None]) -> tuple[str, bool]:
+    """An element's label, which is its tag and first name without numbers, and whether it is marked as furniture."""
+    if not attributes:
+        return tag, tag in _FURNITURE_TAGS
+    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
+    label = ".".join([tag, *_NAME_PARTS.findall("".join(names.split()[:1]))])
+    named = not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_PARTS.findall(names)))
+    return label, tag in _FURNITURE_TAGS or named or _is_hidden(attributes)
+
+
 def _is_hidden(attributes: dict[str, str | None]) -> bool:
     return "hidden" in attributes or bool(_HIDDEN_STYLE.search(attributes.get("style") or ""))

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -58,8 +59,8 @@ class LikelihoodRatio:
 
         def score(texts: pa.Array) -> pa.Array:
             words = Words.split(texts, letters_and_digits)
-            spelled = _code_points("".join(_WORD_START + word for word in words.vocabulary) + " ")
-            ends = np.cumsum([len(_WORD_START) + len(word) for word in words.vocabulary])
+            spelled = _code_points(_WORD_START + _WORD_START.join(words.vocabulary.to_numpy(zero_copy_only=False)) + " ")
+            ends = np.cumsum(len(_WORD_START) + pc.utf8_length(words.vocabulary).to_numpy())
             ratios = np.zeros(len(ends))
             for width, keys, terms in tables:
                 windows = window_hashes(spelled, width)
@@ -156,7 +157,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.bincount((present & (2**32 - 1)) * 4 + kinds[present >> 32], minlength=4 * size).reshape(size, 2, 2)
         word, calibrates = np.nonzero(counts.any(axis=2))
         ordinary, toxic = counts[word, calibrates].T
-        spelled = pa.array(words.vocabulary, pa.string()).take(word)
+        spelled = words.vocabulary.take(word)
         yield pa.record_batch({"word": spelled, "calibrates": calibrates > 0, "ordinary": ordinary, "toxic": toxic})
 
 

@@ -111,7 +111,7 @@ class Bags:
 class Words:
     """The words of several texts: ``ids`` point into ``vocabulary``, and each text lies between two ``offsets``."""
 
-    vocabulary: list[str]
+    vocabulary: pa.Array
     ids: np.ndarray
     offsets: np.ndarray
     hashes: np.ndarray
@@ -125,9 +125,9 @@ class Words:
         normal = pc.if_else(pc.equal(normal, ""), None, normal).dictionary_encode()
         ids = normal.indices.fill_null(-1).to_numpy()[raw.indices.to_numpy()]
         offsets = np.cumulative_sum(ids >= 0, include_initial=True)[lists.offsets.to_numpy()]
-        vocabulary, ids = normal.dictionary.to_numpy(zero_copy_only=False).tolist(), ids[ids >= 0]
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, vocabulary)), np.uint64, len(vocabulary))
-        return cls(vocabulary, ids, offsets, hashes[ids])
+        encoded, ids = normal.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False), ids[ids >= 0]
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))
+        return cls(normal.dictionary, ids, offsets, hashes[ids])
 
     @property
     def lengths(self) -> np.ndarray:
