@@ -92,9 +92,11 @@ class ToxicityModel:
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, evidence: Evidence = Evidence()) -> ToxicityModel:
     """Learn from every row of ``docs`` (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``toxic``) marks 0 or 1.
 
-    A word counts once per document. The calibration is fitted on a quarter of the documents, as scored by models of
-    the other three; the final models then learn from all. Null ids and labels teach nothing, and a document with both
-    labels is toxic. With one class every text gets that class's smoothed share, and with no labels a score near 0.
+    A word counts once per document and an n-gram once per word, so sheer repetition teaches nothing. The calibration
+    is fitted on a quarter of the documents, as scored by models of the other three; the final models learn from all.
+
+    Null ids and labels are skipped, and a document with both labels is toxic. With one class every text gets that
+    class's smoothed share, and with no labels a score near 0.
     """
     labels = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.expr("int(max(toxic) > 0) AS toxic"))
     labels = store(labels, "labels")
@@ -143,7 +145,7 @@ def _count_grams(examples: DataFrame) -> DataFrame:
     sums = [F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")]
     words = examples.mapInArrow(_count_words, "word string, calibrates boolean, ordinary bigint, toxic bigint")
     spelled = F.concat(F.lit(_WORD_START), "word", F.lit(" "))
-    grams = F.explode(F.regexp_extract_all(spelled, F.lit(f"(?=(.{{{ORDER}}}))."), 1))
+    grams = F.explode(F.array_distinct(F.regexp_extract_all(spelled, F.lit(f"(?=(.{{{ORDER}}}))."), 1)))
     return words.groupBy("word", "calibrates").agg(*sums).withColumn("gram", grams).groupBy("gram", "calibrates").agg(*sums)
 
 
