@@ -59,15 +59,16 @@ class LikelihoodRatio:
 
         def score(texts: pa.Array) -> pa.Array:
             words = Words.split(texts, letters_and_digits)
-            spelled = _code_points(_WORD_START + _WORD_START.join(words.vocabulary.to_numpy(zero_copy_only=False)) + " ")
-            ends = np.cumsum(len(_WORD_START) + pc.utf8_length(words.vocabulary).to_numpy())
+            vocabulary, ids = _vocabulary(words)
+            spelled = _code_points(_WORD_START + _WORD_START.join(vocabulary.to_numpy(zero_copy_only=False)) + " ")
+            ends = np.cumsum(len(_WORD_START) + pc.utf8_length(vocabulary).to_numpy())
             ratios = np.zeros(len(ends))
             for width, keys, terms in tables:
                 windows = window_hashes(spelled, width)
                 at = np.minimum(keys.searchsorted(windows), len(keys) - 1)
                 found = np.flatnonzero(keys[at] == windows)
                 ratios += np.bincount(ends.searchsorted(found, "right"), terms[at[found]], len(ends))
-            totals = np.bincount(np.repeat(np.arange(len(texts)), words.lengths), ratios[words.ids], len(texts))
+            totals = np.bincount(np.repeat(np.arange(len(texts)), words.lengths), ratios[ids], len(texts))
             return pa.array(totals / np.maximum(words.lengths, 1))
 
         return per_text(score, "double")(text) if self.grams else F.lit(0.0)
@@ -153,13 +154,14 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each slice of documents, how many of each class have each word."""
     for examples in (batch[part] for batch in batches for part in slices(batch["text"])):
         words = Words.split(examples["text"], letters_and_digits)
-        size = len(words.vocabulary)
-        present, _ = np.unique_counts(np.repeat(np.arange(len(examples)), words.lengths) << 32 | words.ids)
+        vocabulary, ids = _vocabulary(words)
+        size = len(vocabulary)
+        present, _ = np.unique_counts(np.repeat(np.arange(len(examples)), words.lengths) << 32 | ids)
         kinds = 2 * examples["calibrates"].to_numpy(zero_copy_only=False) + examples["toxic"].to_numpy()
         counts = np.bincount((present & (2**32 - 1)) * 4 + kinds[present >> 32], minlength=4 * size).reshape(size, 2, 2)
         word, calibrates = np.nonzero(counts.any(axis=2))
         ordinary, toxic = counts[word, calibrates].T
-        spelled = words.vocabulary.take(word)
+        spelled = vocabulary.take(word)
         yield pa.record_batch({"word": spelled, "calibrates": calibrates > 0, "ordinary": ordinary, "toxic": toxic})
 
 
@@ -197,6 +199,12 @@ def _compressed(ratio: Column) -> Column:
     return F.asinh(ratio / _SMALL_RATIO)
 
 
+def _vocabulary(words: Words) -> tuple[pa.Array, np.ndarray]:
+    """The distinct words, and the position of every word among them."""
+    encoded = words.spellings.dictionary_encode()
+    return encoded.dictionary, encoded.indices.to_numpy()
+
+
 def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -71,9 +70,23 @@ def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     return hashes
 
 
-def letters_and_digits(words: pa.Array) -> pa.Array:
-    """Words in lower case, without punctuation and symbols."""
-    return pc.replace_substring_regex(pc.utf8_lower(words), r"[^\p{L}\p{M}\p{N}]+", "")
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string, from its bytes taken eight at a time."""
+    _, offsets, data = strings.buffers()
+    bounds = np.frombuffer(offsets, np.int32)[strings.offset :][: len(strings) + 1]
+    padded = data.to_pybytes() + bytes(8)
+    eight_bytes_from = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
+    counts = (np.diff(bounds) + 7) // 8
+    string, piece = unfold(counts)
+    starts = bounds[string] + 8 * piece
+    excess_bits = 8 * np.maximum(starts + 8 - bounds[1:][string], 0)
+    pieces = (eight_bytes_from[starts] << excess_bits.view(np.uint64)) + piece.view(np.uint64) * STRIDE
+    return run_sums(scramble(pieces), np.cumulative_sum(counts, include_initial=True))
+
+
+def letters_and_digits(texts: pa.Array) -> pa.Array:
+    """Texts in lower case, without punctuation and symbols."""
+    return pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\p{L}\p{M}\p{N}\t-\r ]+", "")
 
 
 @dataclass(frozen=True)
@@ -109,25 +122,20 @@ class Bags:
 
 @dataclass(frozen=True)
 class Words:
-    """The words of several texts: ``ids`` point into ``vocabulary``, and each text lies between two ``offsets``."""
+    """The ``spellings`` and ``hashes`` of all words of several texts. Each text lies between two ``offsets``."""
 
-    vocabulary: pa.Array
-    ids: np.ndarray
-    offsets: np.ndarray
+    spellings: pa.Array
     hashes: np.ndarray
+    offsets: np.ndarray
 
     @classmethod
     def split(cls, texts: pa.Array, normalise: Callable[[pa.Array], pa.Array]) -> "Words":
-        """Split at ASCII white space. Each distinct word is normalised once, and dropped if nothing is left of it."""
-        lists = pc.ascii_split_whitespace(texts.fill_null(""))
-        raw = lists.flatten().dictionary_encode()
-        normal = normalise(raw.dictionary)
-        normal = pc.if_else(pc.equal(normal, ""), None, normal).dictionary_encode()
-        ids = normal.indices.fill_null(-1).to_numpy()[raw.indices.to_numpy()]
-        offsets = np.cumulative_sum(ids >= 0, include_initial=True)[lists.offsets.to_numpy()]
-        encoded, ids = normal.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False), ids[ids >= 0]
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))
-        return cls(normal.dictionary, ids, offsets, hashes[ids])
+        """Normalise texts and split them at ASCII white space."""
+        lists = pc.ascii_split_whitespace(normalise(texts.cast(pa.string()).fill_null("")))
+        pieces = lists.flatten()
+        is_word = pc.binary_length(pieces).to_numpy() > 0
+        offsets = np.cumulative_sum(is_word, include_initial=True)[lists.offsets.to_numpy()]
+        return cls(pieces.filter(is_word), string_hashes(pieces)[is_word], offsets)
 
     @property
     def lengths(self) -> np.ndarray:
@@ -135,8 +143,8 @@ class Words:
         return np.diff(self.offsets)
 
     def of(self, text: int) -> list[int]:
-        """The word ids of one text."""
-        return self.ids[self.offsets[text] : self.offsets[text + 1]].tolist()
+        """The word hashes of one text."""
+        return self.hashes[self.offsets[text] : self.offsets[text + 1]].tolist()
 
     def digests(self) -> np.ndarray:
         """A signed 64-bit hash of each text's sequence of words."""
@@ -151,8 +159,8 @@ class Words:
         """Each text's runs of ``width`` words, counted. A shorter text is one shingle, and one without words is none."""
         lengths = self.lengths
         gaps = np.arange(len(lengths)) * width
-        padded = np.zeros(len(self.ids) + len(lengths) * width, np.uint64)
-        padded[np.arange(len(self.ids)) + np.repeat(gaps, lengths)] = self.hashes
+        padded = np.zeros(len(self.hashes) + len(lengths) * width, np.uint64)
+        padded[np.arange(len(self.hashes)) + np.repeat(gaps, lengths)] = self.hashes
         counts = np.maximum(lengths - width + 1, lengths > 0)
         texts, positions = unfold(counts)
         return Bags.tally(scramble(window_hashes(padded, width)[(self.offsets[:-1] + gaps)[texts] + positions]), counts)
