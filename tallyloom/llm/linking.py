@@ -129,19 +129,16 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _spanning_links(tiles: pa.RecordBatch, sizes: np.ndarray, judge: Judge) -> pa.RecordBatch:
     """Compare the rows of all tiles at distance 1, then 2 and so on, skipping those that are connected by then."""
-    nodes, firsts, item = np.unique(tiles["node"].to_numpy(), return_index=True, return_inverse=True)
-    known = tiles["label"].to_numpy()[firsts] if "label" in tiles.schema.names else nodes
-    labels, label = np.unique(known, return_inverse=True)
-    alike = judge(tiles["payload"].take(firsts))
-    roots, ends = np.arange(len(labels)), np.repeat(np.cumsum(sizes), sizes)
-    rows = np.arange(len(item))
+    labels, label = np.unique(tiles["label" if "label" in tiles.schema.names else "node"], return_inverse=True)
+    payloads = tiles["payload"].dictionary_encode()
+    alike, payload = judge(payloads.dictionary), payloads.indices.to_numpy()
+    roots, ends, rows = np.arange(len(labels)), np.repeat(np.cumsum(sizes), sizes), np.arange(len(tiles))
     for distance in range(1, sizes.max()):
         rows = rows[rows + distance < ends[rows]]
-        left, right = item[rows], item[rows + distance]
-        apart = np.flatnonzero(roots[label[left]] != roots[label[right]])
+        apart = rows[roots[label[rows]] != roots[label[rows + distance]]]
         if len(apart):
-            linked = apart[alike(left[apart], right[apart])]
-            roots = _unite(roots, label[left[linked]], label[right[linked]])
+            linked = apart[alike(payload[apart], payload[apart + distance])]
+            roots = _unite(roots, label[linked], label[linked + distance])
     moved = labels != labels[roots]
     return pa.record_batch({"a": labels[moved], "b": labels[roots[moved]]})
 
