@@ -11,6 +11,8 @@ from tallyloom.schema import Rules, Table, quoted
 
 EXAMPLES_IN_ERROR = 5
 
+_WHOLE_NUMBERS = ("tinyint", "smallint", "int", "bigint")
+
 
 class IntegrityError(ValueError):
     """A change was refused because it would break a key, a rule or a type."""
@@ -30,6 +32,11 @@ def failing_rows(rows: DataFrame, rules: Rules) -> DataFrame:
     return failing.selectExpr("*", f"array_join({_broken(rules)}, ',') AS reason")
 
 
+def with_reasons(rows: DataFrame, rules: Rules) -> DataFrame:
+    """All rows, with a ``reason`` as :func:`failing_rows` gives it. It is null where no rule is broken."""
+    return rows.selectExpr("*", f"IF({_all_hold(rules)}, NULL, array_join({_broken(rules)}, ',')) AS reason")
+
+
 def rule_violations(rows: DataFrame, rules: Rules) -> DataFrame:
     """One row per input row and rule that it breaks, named in ``rule_name``."""
     failing = rows.where(f"NOT ({_all_hold(rules)})")
@@ -63,23 +70,25 @@ def schema_violations(data: Mapping[str, DataFrame], tables: Sequence[Table]) ->
     claims: dict[str, set[str]] = defaultdict(set)
     for table in tables:
         for key in filter(None, (table.primary_key, table.natural_key)):
-            claims[table.name].add(_key_claim(table.name, key, key, owners=1))
+            claims[table.name].add(_key_claim(table.name, key, table, key, owners=1))
         for link in table.foreign_keys:
-            parent_key = [link.parent_column]
-            claims[link.parent].add(_key_claim(link.parent, parent_key, parent_key, owners=1))
-            claims[table.name].add(_key_claim(link.parent, parent_key, [link.column], owners=0))
+            parent_key, parent = [link.parent_column], Table(link.parent, dict(data[link.parent].dtypes))
+            claims[link.parent].add(_key_claim(link.parent, parent_key, parent, parent_key, owners=1))
+            claims[table.name].add(_key_claim(link.parent, parent_key, table, [link.column], owners=0))
         filled_key = {"null_primary_key": _none_null(table.primary_key)} if table.primary_key else {}
         for rule, condition in {**table.rules, **filled_key}.items():
-            claims[table.name].add(_claim(f"NOT ({condition})", f"{table.name}: {rule}", "string(NULL)", owners=0))
+            claims[table.name].add(_claim(f"NOT ({condition})", f"{table.name}: {rule}", owners=0))
 
     stated = [data[name].selectExpr(f"inline(array({', '.join(sorted(made))}))") for name, made in claims.items()]
     problem = "CASE WHEN value IS NULL THEN 'broken_rule' WHEN owners = 0 THEN 'missing_parent' ELSE 'duplicate' END"
     return (
         reduce(DataFrame.union, stated)
         .where("subject IS NOT NULL")
-        .groupBy("subject", "value")
+        .groupBy("subject", "numbers", "texts")
         .agg(F.sum("owners").alias("owners"))
         .where("owners != 1")
+        .withColumn("texts", F.expr("coalesce(texts, CAST(numbers AS array<string>))"))
+        .withColumn("value", F.expr("IF(array_size(texts) = 1, texts[0], to_json(texts))"))
         .selectExpr("subject", "value", f"{problem} AS problem")
     )
 
@@ -107,11 +116,14 @@ def _none_null(columns: Sequence[str]) -> str:
     return " AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns)
 
 
-def _key_claim(table_name: str, key: Sequence[str], columns: Sequence[str], owners: int) -> str:
-    texts = [f"string({quoted(name)})" for name in columns]
-    value = texts[0] if len(texts) == 1 else f"to_json(array({', '.join(texts)}))"
-    return _claim(_none_null(columns), f"{table_name}({', '.join(key)})", value, owners)
+def _key_claim(owner_name: str, key: Sequence[str], table: Table, columns: Sequence[str], owners: int) -> str:
+    """Whole-number keys are compared as they are. Only the others need a common type, which is text."""
+    applies, subject = _none_null(columns), f"{owner_name}({', '.join(key)})"
+    if all(table.columns[name] in _WHOLE_NUMBERS for name in columns):
+        return _claim(applies, subject, owners, numbers=f"array({', '.join(map(quoted, columns))})")
+    return _claim(applies, subject, owners, texts=f"array({', '.join(f'string({quoted(name)})' for name in columns)})")
 
 
-def _claim(applies: str, subject: str, value: str, owners: int) -> str:
-    return f"IF({applies}, named_struct('subject', '{subject}', 'value', {value}, 'owners', {owners}), NULL)"
+def _claim(applies: str, subject: str, owners: int, numbers: str = "NULL", texts: str = "NULL") -> str:
+    value = f"CAST({numbers} AS array<bigint>) AS numbers, CAST({texts} AS array<string>) AS texts"
+    return f"IF({applies}, struct('{subject}' AS subject, {value}, {owners} AS owners), NULL)"

@@ -39,6 +39,12 @@ def join_fanning_out(rows: DataFrame, partners: DataFrame, key: str, share_size:
     return left.join(right, [key, "_share"]).drop("_share")
 
 
+def mark_known(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """Add ``known_<column>``: whether the reference in ``column`` is null or among the distinct, one-column ``keys``."""
+    joined = rows.join(keys.toDF("_key"), F.col(column) == F.col("_key"), "left")
+    return joined.withColumn(f"known_{column}", F.col(column).eqNullSafe(F.col("_key"))).drop("_key")
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], value: str) -> DataFrame:
     """Add ``value`` from the one matching row of ``table``. No match gives null; several matches fail the job."""
     matches = table.dropna(subset=list(on)).groupBy(*on).agg(F.first(value).alias(value), F.count("*").alias("_found"))

@@ -20,24 +20,31 @@ def update(rows: DataFrame, where: Column, assignments: Mapping[str, Column]) ->
 
 
 def upsert(
-    stored: DataFrame, batch: DataFrame, key: Sequence[str], defaults: Mapping[str, str] | None = None
+    stored: DataFrame,
+    batch: DataFrame,
+    key: Sequence[str],
+    defaults: Mapping[str, str] | None = None,
+    newest_by: str | None = None,
 ) -> DataFrame:
     """Merge ``batch``, which must have one row per key, into ``stored``, and say what happened in ``action``.
 
     A known key takes every value that the batch has a column for, even null, and keeps its other values. An unknown
     key is added, with ``defaults`` or nulls in the other columns. ``action`` is ``inserted``, ``updated``,
-    ``unchanged`` or, for a row that the batch does not name, ``kept``.
+    ``unchanged`` or, for a row that the batch does not name, ``kept``. A row is also kept if it is higher than the
+    batch's in the column ``newest_by``, so that batches may arrive in any order.
     """
+    outdated = f"stored.{quoted(newest_by)} > batch.{quoted(newest_by)}" if newest_by else "false"
+    from_batch = f"(_in_batch IS NOT NULL AND ({outdated}) IS NOT TRUE)"
     overwritten = [quoted(name) for name in stored.columns if name in batch.columns and name not in key]
 
     def merged(name: str) -> str:
         column = quoted(name)
         if name in batch.columns:
-            return f"IF(_in_batch, batch.{column}, stored.{column}) AS {column}"
+            return f"IF({from_batch}, batch.{column}, stored.{column}) AS {column}"
         return f"IF(_in_store, stored.{column}, {(defaults or {}).get(name, 'NULL')}) AS {column}"
 
     same_values = " AND ".join(f"stored.{column} <=> batch.{column}" for column in overwritten) or "true"
-    action = f"""CASE WHEN _in_store IS NULL THEN 'inserted' WHEN _in_batch IS NULL THEN 'kept'
+    action = f"""CASE WHEN _in_store IS NULL THEN 'inserted' WHEN NOT {from_batch} THEN 'kept'
                       WHEN {same_values} THEN 'unchanged' ELSE 'updated' END AS action"""
     same_key = F.expr(" AND ".join(f"stored.{quoted(name)} = batch.{quoted(name)}" for name in key))
     old = stored.selectExpr("*", "true AS _in_store").alias("stored")

@@ -13,7 +13,7 @@ class StoredTable:
     columns: Columns
     parts: Sequence[str] = ()
     built_from: Sequence[str] = ()
-    adopted_path: str | None = None
+    adopted_paths: Sequence[str] = ()
     adopted_rows: str = "true"
 
 

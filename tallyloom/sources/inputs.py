@@ -23,6 +23,15 @@ INPUT_COLUMNS: dict[str, Columns] = {
         "freight": "string",
         "route": "array<struct<station_code:int,date_arrival:string>>",
     },
+    "rail_clients": {"client_id": "bigint", "client_name": "string", "phone": "bigint"},
+    "rail_discounts": {"discount_id": "bigint", "client_id": "bigint", "discount": "decimal(5,2)"},
+    "rail_waybills": {
+        "waybill_id": "bigint",
+        "shipment_id": "bigint",
+        "sender_id": "bigint",
+        "receiver_id": "bigint",
+        "speed_id": "int",
+    },
     "car_sales_raw": {
         "id": "bigint",
         "auto": "string",

@@ -5,10 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.operators.checks import require_intact
+from tallyloom.operators.checks import require_intact, with_reasons
 from tallyloom.operators.keys import next_keys, number_rows
 from tallyloom.operators.mutations import upsert
-from tallyloom.schema import Table
+from tallyloom.schema import Rules, Table
 from tallyloom.sources.warehouse import Change, Version
 
 
@@ -17,7 +17,7 @@ def next_free_key(version: Version, table: Table) -> int:
     if (recorded := version.marks.get(_sequence_mark(table))) is not None:
         return recorded
     stored = version.tables.get(table.name)
-    if stored is None or not (stored.parts or stored.adopted_path):
+    if stored is None or not (stored.parts or stored.adopted_paths):
         return 1
     return max(1, _key_above(version.read(table.name), table.serial, 1))
 
@@ -51,12 +51,13 @@ def insert_unseen(change: Change, table: Table, rows: DataFrame) -> DataFrame:
     return insert(change, table, rows.join(change.read_or_empty(table), table.match_key, "left_anti"))
 
 
-def upsert_into(change: Change, table: Table, rows: DataFrame) -> DataFrame:
+def upsert_into(change: Change, table: Table, rows: DataFrame, newest_by: str | None = None) -> DataFrame:
     """Merge ``rows`` into the table by its natural key and return all of it. Stored rows keep their keys.
 
-    A key that ``rows`` repeat is an error, which :func:`enforce` reports.
+    With ``newest_by``, a stored row that is higher in that column stays as it is. A key that ``rows`` repeat is an
+    error, which :func:`enforce` reports.
     """
-    merged = upsert(change.read_or_empty(table), rows, table.match_key, table.defaults)
+    merged = upsert(change.read_or_empty(table), rows, table.match_key, table.defaults, newest_by)
     if table.serial is None:
         return change.replace(table.name, table.conform(merged))
     start = next_free_key(change, table)
@@ -64,6 +65,12 @@ def upsert_into(change: Change, table: Table, rows: DataFrame) -> DataFrame:
     return _keys_drawn(change, table, start, change.replace(table.name, table.conform(keyed)))
 
 
+def rebuild_sifted(change: Change, table: Table, rejects: Table, rows: DataFrame, rules: Rules) -> DataFrame:
+    """In one pass, replace ``table`` by the rows that keep ``rules`` and ``rejects`` by the others. Returns the former."""
+    change.drop(table.name, rejects.name)
+    return change.route(with_reasons(rows, rules), F.col("reason").isNotNull(), [table, rejects])[0]
+
+
 def enforce(change: Change, tables: Sequence[Table], only: Mapping[str, DataFrame] | None = None) -> None:
     """Raise ``IntegrityError``, and so abandon the change, if its stored rows break a declared key or rule.
 

@@ -44,8 +44,8 @@ class Version:
             return self.spark.sql(view.sql, **{source: self.read(source) for source in view.built_from})
         table = self.tables[name]
         rows = self._scan_parts(table.columns, table.parts)
-        if table.adopted_path:
-            adopted = self.spark.read.schema(ddl(table.columns)).parquet(table.adopted_path)
+        if table.adopted_paths:
+            adopted = self.spark.read.schema(ddl(table.columns)).parquet(*table.adopted_paths)
             return adopted.where(table.adopted_rows).union(rows)
         return rows
 
@@ -74,13 +74,13 @@ class Change(Version):
     Different tables may be written from different threads.
     """
 
-    def adopt(self, table: Table, path: str, where: str = "true") -> None:
-        """Start ``table``, unless it exists, from the matching rows of existing Parquet files.
+    def adopt(self, table: Table, *paths: str, where: str = "true") -> None:
+        """Add existing Parquet files to ``table``. Of all files that it has adopted, the rows matching ``where`` count.
 
         The files are not copied, so appending to a huge table costs only the new rows. They must stay as they are.
         """
-        adopted = StoredTable(dict(table.columns), adopted_path=Folder(self.spark, path).path, adopted_rows=where)
-        self.tables.setdefault(table.name, adopted)
+        stored = self.tables.get(table.name, StoredTable(dict(table.columns)))
+        self.tables[table.name] = replace(stored, adopted_paths=[*stored.adopted_paths, *paths], adopted_rows=where)
 
     def replace(self, name: str, rows: DataFrame, built_from: Sequence[str] = ()) -> DataFrame:
         """Store ``rows`` as the whole of a table and return them from storage.
@@ -107,6 +107,10 @@ class Change(Version):
         parts = [f"{folder}/destination={position}" for position in range(len(tables))]
         return [self._add_parts(table, [part] if self.root.holds(part) else []) for table, part in zip(tables, parts)]
 
+    def narrow(self, table: Table) -> None:
+        """Drop the stored columns that ``table`` does not declare. No file is rewritten."""
+        self.tables[table.name] = replace(self.tables[table.name], columns=dict(table.columns))
+
     def compact(self, name: str) -> None:
         """Rewrite the newest parts of a table as one, back to the oldest that is no larger than those after it.
 
