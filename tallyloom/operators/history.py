@@ -32,8 +32,9 @@ def apply_in_order(
 
     One key's steps can only be applied one after another. To bound what a task holds, they are sorted across the
     cluster and applied at most ``steps_per_pass`` at a time; only a key with more than that takes further passes.
+    ``steps`` is read twice, so it should come straight from a stored table.
     """
-    steps = snapshot(steps.select(key, *order_by, "operand"), "steps")
+    steps = steps.select(key, *order_by, "operand")
     states = states.selectExpr(key, "state", "0L AS moves")
     longest = steps.groupBy(key).count().agg(F.max("count")).first()[0] or 0
     if longest <= steps_per_pass:

@@ -4,9 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.plans.payroll.tables import EMPLOYEES, ENTRY_COLUMNS, LOGS, POSTED, PROJECTS, REFUSED_ENTRIES
-from tallyloom.sources.files import Folder
-from tallyloom.sources.inputs import read_input
-from tallyloom.sources.literals import from_rows
+from tallyloom.sources.deliveries import take_new_rows
 from tallyloom.sources.warehouse import Change
 
 MIN_HOURS, MAX_HOURS = 1, 24
@@ -52,12 +50,8 @@ def post_entries(change: Change, entries: DataFrame, projects: DataFrame, employ
 
 
 def post_waiting_entries(change: Change, data_dir: str) -> DataFrame:
-    """:func:`post_entries` for the entries of an input folder. Entries have no key, so each folder is posted once."""
-    posted_mark = f"entries posted from {Folder(change.spark, data_dir).path}"
-    waiting = pending_entries(read_input(change.spark, data_dir, "work_logs"))
-    if posted_mark in change.marks:
-        waiting = from_rows(change.spark, [], ENTRY_COLUMNS)
-    change.marks[posted_mark] = change.number
+    """:func:`post_entries` for the entries of an input folder. Entries have no key, so each file is posted once."""
+    waiting = pending_entries(take_new_rows(change, data_dir, "work_logs", "entries"))
     return post_entries(change, waiting, change.read(PROJECTS.name), change.read(EMPLOYEES.name))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators.history import changed_values
 from tallyloom.operators.joins import join_summary
-from tallyloom.plans.payroll.tables import EMPLOYEES, RATE_HISTORY
+from tallyloom.plans.payroll.tables import RATE_HISTORY
 from tallyloom.sources.loading import insert
 from tallyloom.sources.warehouse import Change
 
@@ -15,13 +15,10 @@ from tallyloom.sources.warehouse import Change
 OPENING_DATE = date(2020, 12, 26)
 
 
-def open_history(change: Change, opening_date: date = OPENING_DATE) -> None:
-    """Start the history, unless it exists, with every employee's current rate as step 0."""
-    if RATE_HISTORY.name not in change.tables:
-        rated = change.read(EMPLOYEES.name).where("rate IS NOT NULL").selectExpr(
-            "id AS employee_id", "0 AS step", "rate"
-        )
-        insert(change, RATE_HISTORY, rated.withColumn("from_date", F.lit(opening_date)))
+def record_first_rates(change: Change, hired: DataFrame, from_date: date) -> None:
+    """Give each of some new employees who has a rate their step 0."""
+    rated = hired.where("rate IS NOT NULL").selectExpr("id AS employee_id", "0 AS step", "rate")
+    insert(change, RATE_HISTORY, rated.withColumn("from_date", F.lit(from_date)))
 
 
 def record_rates(change: Change, new_rates: DataFrame) -> None:

@@ -1,14 +1,15 @@
 """The payroll jobs on a folder of input tables. Without an ``output_dir``, their tables go to a trial warehouse."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.plans.payroll import closing, entries, history, indexing, rates, reports, run
-from tallyloom.plans.payroll.tables import POSTED, RATE_HISTORY, open_books
+from tallyloom.plans.payroll import books, closing, entries, history, indexing, rates, reports, run
+from tallyloom.plans.payroll.tables import POSTED, RATE_HISTORY
 from tallyloom.sources.inputs import read_input, read_inputs
+from tallyloom.sources.literals import from_rows
 from tallyloom.sources.warehouse import Change, open_warehouse
 
 
@@ -19,16 +20,40 @@ def close_month(
     return run.close_month(open_warehouse(spark, output_dir), data_dir, month)
 
 
+def take_delivery(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    close: Sequence[str] = (),
+    hired_on: date = history.OPENING_DATE,
+) -> DataFrame:
+    """Take a folder's new rows into the books, close the projects named in ``close``, and account for each project."""
+    warehouse = open_warehouse(spark, output_dir)
+    run.take_delivery(warehouse, data_dir, _requests(spark, close), hired_on)
+    return run.project_accounts(warehouse.current())
+
+
+def change_staff(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, from_date: date = date(2025, 1, 1)
+) -> DataFrame:
+    """Hire or change the people in a folder's employees table, and return everyone with their rate history."""
+    with open_warehouse(spark, output_dir).change() as change:
+        employees = books.upsert_employees(change, read_input(spark, data_dir, "employees"), from_date)
+    return books.with_history(change, employees)
+
+
 def log_work(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check the waiting work entries, post the good ones, and return every entry with its outcome."""
     with _books(spark, data_dir, output_dir) as change:
         return entries.post_waiting_entries(change, data_dir)
 
 
-def close_projects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Ask to close every project, and return the outcomes with the bonus hours granted."""
+def close_projects(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, project_ids: Sequence[str] | None = None
+) -> DataFrame:
+    """Ask to close the named projects, or else every one, and return the outcomes with the bonus hours granted."""
     with _books(spark, data_dir, output_dir) as change:
-        return closing.close_projects(change)
+        return closing.close_projects(change, None if project_ids is None else _requests(spark, project_ids))
 
 
 def update_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -40,15 +65,14 @@ def update_rates(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def opening_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Start the rate history from the current rates, and return it."""
-    with _books(spark, data_dir, output_dir) as change:
-        history.open_history(change)
+    with open_warehouse(spark, output_dir).change() as change:
+        books.hire(change, read_input(spark, data_dir, "employees"))
     return change.read(RATE_HISTORY.name).drop(RATE_HISTORY.serial)
 
 
 def rate_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Start the rate history, apply the pay reviews, and return the history."""
     with _books(spark, data_dir, output_dir) as change:
-        history.open_history(change)
         rates.apply_calls(change, read_input(spark, data_dir, "projects"))
     return change.read(RATE_HISTORY.name).drop(RATE_HISTORY.serial)
 
@@ -86,6 +110,13 @@ def review_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.review_notices(*read_inputs(spark, data_dir, "work_logs", "employees"))
 
 
+def notices_for_period(
+    spark: SparkSession, data_dir: str, first_day: date = date(2024, 11, 16), last_day: date = date(2024, 12, 15)
+) -> DataFrame:
+    """The people whose unpaid hours in any pay period, both days included, must be reviewed."""
+    return reports.notices_for_period(*read_inputs(spark, data_dir, "work_logs", "employees"), first_day, last_day)
+
+
 def best_workers(spark: SparkSession, data_dir: str, project_id: str | None = None) -> DataFrame:
     """The three people who worked most on each project, or on one."""
     logs, employees = read_inputs(spark, data_dir, "work_logs", "employees")
@@ -95,14 +126,18 @@ def best_workers(spark: SparkSession, data_dir: str, project_id: str | None = No
 def project_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each project's labour cost at the rates that held on the days worked."""
     logs, employees, projects = read_inputs(spark, data_dir, "work_logs", "employees", "projects")
-    steps = rates.rate_steps(employees, rates.listed_changes(rates.parse_calls(projects)))
+    steps = rates.rate_steps(employees, rates.reviewed_changes(projects))
     opening = employees.where("rate IS NOT NULL").selectExpr("id AS employee_id", "0 AS step", "rate")
     all_rates = rates.history_entries(steps).unionByName(opening, allowMissingColumns=True)
     return reports.project_costs(logs.where(POSTED), all_rates)
 
 
+def _requests(spark: SparkSession, project_ids: Sequence[str]) -> DataFrame:
+    return from_rows(spark, list(zip(project_ids)), {"project_id": "string"})
+
+
 @contextmanager
 def _books(spark: SparkSession, data_dir: str, output_dir: str | None) -> Iterator[Change]:
     with open_warehouse(spark, output_dir).change() as change:
-        open_books(change, data_dir)
+        books.open_books(change, data_dir)
         yield change

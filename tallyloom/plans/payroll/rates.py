@@ -8,8 +8,9 @@ from tallyloom.functions.numbers import change_by_percent
 from tallyloom.operators.history import apply_in_order
 from tallyloom.operators.ranking import latest_per_key
 from tallyloom.plans.payroll.history import record_rates
-from tallyloom.plans.payroll.tables import ACCEPTED_CALLS, CALL_KEY, EMPLOYEES, RATE_HISTORY, REJECTED_CALLS
+from tallyloom.plans.payroll.tables import ACCEPTED_CALLS, CALL_KEY, EMPLOYEES, REJECTED_CALLS
 from tallyloom.session import run_together
+from tallyloom.sources.scratch import snapshot
 from tallyloom.sources.warehouse import Change
 
 MIN_RATE = 500
@@ -36,6 +37,11 @@ def listed_changes(calls: DataFrame) -> DataFrame:
     return listed.selectExpr("change.employee_id", *CALL_KEY, "position", "change.percent")
 
 
+def reviewed_changes(projects: DataFrame) -> DataFrame:
+    """The changes of all acceptable calls in ``projects``, stored so that their JSON is parsed only once."""
+    return snapshot(listed_changes(parse_calls(projects)), "rate-changes")
+
+
 def rate_steps(employees: DataFrame, changes: DataFrame) -> DataFrame:
     """Apply ``changes`` in the order of their calls: each with the rate ``before`` and ``after`` it.
 
@@ -71,15 +77,16 @@ def file_calls(change: Change, projects: DataFrame) -> DataFrame:
 def apply_calls(change: Change, projects: DataFrame) -> DataFrame:
     """Apply the new calls in ``projects`` to the stored employees and return them as :func:`rates_after` does.
 
-    Once the rate history has been started, every single change that alters a rate is recorded there too.
+    Every single change that alters a rate is recorded in the history.
     """
     employees = change.read(EMPLOYEES.name)
     steps = rate_steps(employees, listed_changes(file_calls(change, projects)))
     updated = rates_after(employees, steps)
-    writes = [lambda: change.replace(EMPLOYEES.name, EMPLOYEES.conform(updated))]
-    if RATE_HISTORY.name in change.tables:
-        writes.append(lambda: record_rates(change, history_entries(steps)))
-    run_together(change.spark, *writes)
+    run_together(
+        change.spark,
+        lambda: change.replace(EMPLOYEES.name, EMPLOYEES.conform(updated)),
+        lambda: record_rates(change, history_entries(steps)),
+    )
     return updated
 
 

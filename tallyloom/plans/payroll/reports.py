@@ -36,6 +36,13 @@ def review_notices(logs: DataFrame, employees: DataFrame) -> DataFrame:
     return flagged.join(employees, "id").select("month_start", "employee_name").distinct()
 
 
+def notices_for_period(logs: DataFrame, employees: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """The names of the people whose unpaid hours in a closed range of days must be reviewed first."""
+    in_period = logs.where(F.col("work_date").between(first_day, last_day))
+    flagged = in_period.where(AWAITING_REVIEW).selectExpr("employee_id AS id").distinct()
+    return employees.join(flagged, "id").select("employee_name").distinct()
+
+
 def best_workers(logs: DataFrame, employees: DataFrame, project_id: str | None = None, places: int = 3) -> DataFrame:
     """The names that worked most on each project, or on one: by hours, then by days. Namesakes count as one."""
     # Days are kept as bits of one word per 64 days. Such words can be merged, so logs shrink before the first shuffle.

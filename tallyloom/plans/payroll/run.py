@@ -1,4 +1,4 @@
-"""Closing a payroll month in one go."""
+"""The payroll's whole runs: taking in a delivery, and closing a month."""
 
 import calendar
 from datetime import date
@@ -6,42 +6,85 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.plans.payroll import closing, entries, history, rates, reports
-from tallyloom.plans.payroll.tables import EMPLOYEES, LOGS, open_books
+from tallyloom.plans.payroll import closing, entries, rates, reports
+from tallyloom.plans.payroll.books import open_books
+from tallyloom.plans.payroll.history import OPENING_DATE
+from tallyloom.plans.payroll.tables import EMPLOYEES, LOGS, PROJECTS
+from tallyloom.schema import Table
 from tallyloom.session import run_together
+from tallyloom.sources.deliveries import take_new_files
 from tallyloom.sources.inputs import read_input
-from tallyloom.sources.warehouse import Version, Warehouse
+from tallyloom.sources.warehouse import Change, Version, Warehouse
+
+DELIVERY_LEDGER = Table(
+    "delivery_ledger", {"delivery": "int", "project_id": "string", "event": "string", "amount": "bigint"}
+)
+"""What each delivery did to each project: ``added`` or ``closed`` it, and ``accepted`` or ``refused`` its entries."""
+
+_LAST_DELIVERY = "last delivery"
+
+
+def take_delivery(warehouse: Warehouse, data_dir: str, to_close: DataFrame, hired_on: date = OPENING_DATE) -> None:
+    """Store a folder's new people, projects and logs, post its entries, and close each ``project_id`` of ``to_close``.
+
+    All of it is published together. Taking a delivery again finds no new file and no active project, and adds nothing.
+    """
+    with warehouse.change() as change:
+        number = change.marks[_LAST_DELIVERY] = change.marks.get(_LAST_DELIVERY, 0) + 1
+        added = open_books(change, data_dir, hired_on)
+        judged = entries.post_waiting_entries(change, data_dir)
+        closed = closing.close_projects(change, to_close).where("outcome = 'closed'")
+        events = (
+            added.selectExpr("id AS project_id", "'added' AS event", "1 AS amount")
+            .union(judged.selectExpr("project_id", "IF(outcome = 'accepted', outcome, 'refused')", "1"))
+            .union(closed.selectExpr("project_id", "outcome", "bonus_hours"))
+        )
+        totals = events.groupBy("project_id", "event").agg(F.sum("amount").alias("amount"))
+        change.append(DELIVERY_LEDGER, totals.withColumn("delivery", F.lit(number)))
+
+
+def project_accounts(books: Version) -> DataFrame:
+    """Each stored project with the deliveries that added and closed it, its entries' fates, its bonus and all its hours."""
+    deliveries = {"added": "added_in", "closed": "closed_in"}
+    amounts = {"accepted": "accepted", "refused": "refused", "closed": "bonus_hours"}
+    ledger = books.read(DELIVERY_LEDGER.name).groupBy("project_id").agg(
+        *(F.expr(f"min(delivery) FILTER (WHERE event = '{event}') AS {name}") for event, name in deliveries.items()),
+        *(F.expr(f"sum(amount) FILTER (WHERE event = '{event}') AS {name}") for event, name in amounts.items()),
+    )
+    hours = books.read(LOGS.name).groupBy("project_id").agg(F.sum("work_hours").alias("stored_hours"))
+    projects = books.read(PROJECTS.name).selectExpr("id AS project_id")
+    accounts = projects.join(ledger, "project_id", "left").join(hours, "project_id", "left")
+    return accounts.fillna(0, [*amounts.values(), "stored_hours"])
 
 
 def close_month(warehouse: Warehouse, data_dir: str, month: date) -> DataFrame:
     """Post the entries, close the projects and change the rates, then store and return the pay for ``month``.
 
-    All tables are published together with the month's salaries. A run that stopped earlier has therefore changed
-    nothing, and a run that finds the salaries only returns them: nothing is ever applied twice.
+    All tables are published together with the month's salaries, so a run that stopped earlier has changed nothing.
+    The salaries stand until the month is closed again with new input files, and nothing is ever applied twice.
     """
     first_day = month.replace(day=1)
     last_day = month.replace(day=calendar.monthrange(month.year, month.month)[1])
     salaries, notices = f"reports.salaries_{month:%Y_%m}", f"reports.review_notices_{month:%Y_%m}"
-    if salaries in warehouse.current().tables:
-        return warehouse.read(salaries)
-
     with warehouse.change() as change:
-        open_books(change, data_dir)
+        news = [take_new_files(change, data_dir, name, salaries) for name in ("employees", "projects", "work_logs")]
+        if any(news) or salaries not in change.tables:
+            _settle(change, data_dir)
+            logs = change.read(LOGS.name).where(F.col("work_date").between(first_day, last_day))
+            flagged = reports.review_notices(logs, change.read(EMPLOYEES.name))
+            change.replace_all({salaries: _payslips(change, first_day, last_day), notices: flagged})
+    return change.read(salaries)
 
-        def settle_hours() -> None:
-            entries.post_waiting_entries(change, data_dir)
-            closing.close_projects(change)
 
-        def settle_rates() -> None:
-            history.open_history(change)
-            rates.apply_calls(change, read_input(change.spark, data_dir, "projects"))
+def _settle(change: Change, data_dir: str) -> None:
+    def settle_hours() -> None:
+        entries.post_waiting_entries(change, data_dir)
+        closing.close_projects(change)
 
-        # Hours and rates do not depend on each other until they meet in the salaries.
-        run_together(change.spark, settle_hours, settle_rates)
-        logs = change.read(LOGS.name).where(F.col("work_date").between(first_day, last_day))
-        flagged = reports.review_notices(logs, change.read(EMPLOYEES.name))
-        change.replace_all({salaries: _payslips(change, first_day, last_day), notices: flagged})
-    return change.read(salaries)
+    open_books(change, data_dir)
+    calls = read_input(change.spark, data_dir, "projects")
+    # Hours and rates do not depend on each other until they meet in the salaries.
+    run_together(change.spark, settle_hours, lambda: rates.apply_calls(change, calls))
 
 
 def _payslips(books: Version, first_day: date, last_day: date) -> DataFrame:

@@ -164,3 +164,26 @@ SELECT project_id, (row_number() OVER best)::INT AS place, employee_name, work_h
 WINDOW best AS (PARTITION BY project_id ORDER BY work_hours DESC NULLS FIRST, work_days DESC, employee_name NULLS LAST)
 QUALIFY place <= 3
 """
+
+NOTICES_FOR_PERIOD = """
+SELECT DISTINCT employee_name FROM work_logs JOIN employees ON id = employee_id
+WHERE NOT is_paid AND required_review AND work_date BETWEEN '2024-11-16' AND '2024-12-15'
+"""
+
+NEW_STAFF = """
+SELECT id AS employee_id, IF(rate IS NULL, NULL, DATE '2025-01-01') AS from_date, rate::BIGINT AS history_rate,
+       employee_name, rate::BIGINT AS rate, 'hired' AS action
+FROM employees
+"""
+
+ACCOUNTS_AFTER_ONE_DELIVERY = f"""
+WITH {JUDGED_ENTRIES},
+logged AS (
+    SELECT project_id, work_hours, outcome FROM judged
+    UNION ALL SELECT project_id, work_hours, NULL FROM work_logs WHERE is_paid IS NOT NULL
+)
+SELECT id AS project_id, 1 AS added_in, NULL::INT AS closed_in, count(*) FILTER (outcome = 'accepted') AS accepted,
+       count(*) FILTER (outcome != 'accepted') AS refused, 0::BIGINT AS bonus_hours,
+       coalesce(sum(work_hours) FILTER (outcome IS NULL OR outcome = 'accepted'), 0)::BIGINT AS stored_hours
+FROM projects LEFT JOIN logged ON project_id = id GROUP BY id
+"""

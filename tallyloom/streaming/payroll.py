@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.joins import join_summary
+from tallyloom.operators.ranking import latest_per_key
 from tallyloom.plans.payroll import rates
-from tallyloom.plans.payroll.tables import ACCEPTED_CALLS
+from tallyloom.plans.payroll.tables import ACCEPTED_CALLS, CALL_KEY
 from tallyloom.schema import Table
+from tallyloom.session import run_together
 from tallyloom.sources.entries import View
 from tallyloom.sources.warehouse import Change
 from tallyloom.streaming.running_table import RunningTable
@@ -15,27 +17,54 @@ CURRENT_HISTORY = Table(
     "current_rate_history", {"employee_id": "string", "step": "int", "rate": "bigint", "from_date": "date"}
 )
 
+# A row without a step retires all earlier revisions of its employee.
 _REVISIONS = RunningTable(
     Table("rate_revisions", {**CURRENT_HISTORY.columns, "revision": "bigint"}),
-    """SELECT * FROM {rows}
-       WHERE (employee_id, revision) IN (SELECT employee_id, max(revision) FROM {rows} GROUP BY employee_id)""",
+    """SELECT * FROM {rows} ANTI JOIN (
+           SELECT employee_id AS replayed, max(revision) AS replayed_in FROM {rows} WHERE step IS NULL GROUP BY ALL
+       ) ON employee_id = replayed AND revision < replayed_in""",
 )
 
 _STEPS_OF_REVISIONS = View(
     "SELECT * EXCEPT (revision) FROM {rate_revisions} WHERE step IS NOT NULL", [_REVISIONS.table.name]
 )
 
+# The last call applied to each employee, with the rate after it and the number of history steps up to it.
+_STANDING = {**CALL_KEY, "after": "bigint", "moves": "bigint", "revision": "bigint"}
+_LATEST_STANDING = ", ".join(f"max_by({name}, revision) AS {name}" for name in _STANDING)
+_STANDINGS = RunningTable(
+    Table("rate_standings", {"employee_id": "string", **_STANDING}),
+    f"SELECT employee_id, {_LATEST_STANDING} FROM {{rows}} GROUP BY ALL",
+)
+
 
 def revise_history(change: Change, projects: DataFrame, employees: DataFrame) -> None:
-    """File a batch of calls, and work out anew the history of just the employees that they name.
+    """File a batch of calls, and continue the history of the employees that they name from where it stands.
 
-    A late call belongs before changes that were already applied, so those employees' calls are all replayed from the
-    starting rates in ``employees``. Each also gets a row without a step, which retires the previous revision even if
-    no change alters the rate any more.
+    A late call belongs before changes that were already applied. Only then are earlier calls read again, to replay the
+    employees concerned from their starting rates in ``employees``.
     """
-    named = rates.listed_changes(rates.file_calls(change, projects)).select("employee_id").distinct()
-    their_changes = join_summary(rates.listed_changes(change.read(ACCEPTED_CALLS.name)), named, ["employee_id"])
-    entries = rates.history_entries(rates.rate_steps(employees, their_changes))
-    revised = entries.unionByName(named, allowMissingColumns=True).withColumn("revision", F.lit(change.number))
-    _REVISIONS.upsert(change, revised, premerged=True)
+    changes = rates.listed_changes(rates.file_calls(change, projects))
+    standings, call = change.read_or_empty(_STANDINGS.table), F.struct(*CALL_KEY)
+    earliest = changes.groupBy("employee_id").agg(F.min(call).alias("earliest"))
+    late = earliest.join(standings, "employee_id").where(F.col("earliest") < call).select("employee_id")
+    if not late.isEmpty():
+        replayed = join_summary(rates.listed_changes(change.read(ACCEPTED_CALLS.name)), late, ["employee_id"])
+        changes = join_summary(changes, late, ["employee_id"], "left_anti").unionByName(replayed)
+        standings = standings.join(late, "employee_id", "left_anti")
+
+    so_far = standings.selectExpr("employee_id", "after AS last_rate", "moves AS earlier_moves")
+    resumed = employees.join(so_far, F.expr("id = employee_id"), "left")
+    steps = rates.rate_steps(resumed.selectExpr("id", "coalesce(last_rate, rate) AS rate"), changes)
+    steps = join_summary(steps, so_far, ["employee_id"], "left")
+    steps = steps.withColumn("moves", F.expr("moves + coalesce(earlier_moves, 0)"))
+
+    revision = {"revision": F.lit(change.number)}
+    revised = rates.history_entries(steps).unionByName(late, allowMissingColumns=True)
+    reached = latest_per_key(steps, ["employee_id"], "step_no", [*CALL_KEY, "after", "moves"])
+    run_together(
+        change.spark,
+        lambda: _REVISIONS.upsert(change, revised.withColumns(revision), premerged=True),
+        lambda: _STANDINGS.upsert(change, reached.withColumns(revision), premerged=True),
+    )
     change.define_view(CURRENT_HISTORY.name, _STEPS_OF_REVISIONS)
