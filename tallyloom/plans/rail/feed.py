@@ -31,13 +31,13 @@ def invalid_messages(feed: DataFrame) -> DataFrame:
 
 
 def latest_trains(messages: DataFrame) -> DataFrame:
-    """Each train's departure and arrival."""
-    return latest_per_key(messages, ["train_number"], "feed_id", TRAIN_VALUES)
+    """Each train's departure and arrival, with the ``feed_id`` that describes it."""
+    return latest_per_key(messages, ["train_number"], "feed_id", ["feed_id", *TRAIN_VALUES])
 
 
 def latest_cars(messages: DataFrame) -> DataFrame:
-    """Each car's type and passport date. A null type asks for the default."""
-    cars = latest_per_key(messages, ["car_number"], "feed_id", ["car_type", "date_entry"])
+    """Each car's type and passport date, with the ``feed_id`` that describes it. A null type asks for the default."""
+    cars = latest_per_key(messages, ["car_number"], "feed_id", ["feed_id", "car_type", "date_entry"])
     return cars.fillna({"car_type": DEFAULT_CAR_TYPE})
 
 

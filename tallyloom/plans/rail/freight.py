@@ -4,20 +4,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import parse_day_first_date, parse_day_first_timestamp
-from tallyloom.operators.checks import failing_rows, passing_rows
 from tallyloom.operators.mutations import add_column
 from tallyloom.operators.ranking import latest_per_key
 from tallyloom.plans.rail import feed as messages
-from tallyloom.plans.rail.tables import FREIGHT_TABLES, ROUTES, SHIPMENTS, STATIONS
+from tallyloom.plans.rail.tables import ROUTES, SHIPMENTS, STATIONS
 from tallyloom.schema import ForeignKey, Table
 from tallyloom.session import run_together
-from tallyloom.sources.loading import enforce, upsert_into
-from tallyloom.sources.scratch import snapshot
-from tallyloom.sources.warehouse import Version, Warehouse
+from tallyloom.sources.inputs import INPUT_COLUMNS
+from tallyloom.sources.loading import enforce, rebuild_sifted, upsert_into
+from tallyloom.sources.warehouse import Change, Version, Warehouse
 
 _SHIPMENT_RULES = {"bad_shipped_at": "shipped_at_text IS NULL OR shipped_at IS NOT NULL"}
 _STOP_RULES = {"bad_date_arrival": "date_arrival_text IS NULL OR date_arrival IS NOT NULL"}
 
+_ROUTE = {"route": INPUT_COLUMNS["rail_feed"]["route"]}
+_ROUTED_SHIPMENTS = Table(SHIPMENTS.name, {**SHIPMENTS.columns, **_ROUTE})
+
+REJECTED_SHIPMENTS = Table(
+    "rejected_shipments",
+    {"shipment_id": "bigint", "shipped_at_text": "string", "freight": "string", **_ROUTE, "reason": "string"},
+)
+REJECTED_STOPS = Table(
+    "rejected_stops",
+    {"shipment_id": "bigint", "stop_no": "int", "station_code": "int", "date_arrival_text": "string", "reason": "string"},
+)
+
 CARRYING_COUPLINGS = Table(
     "carrying_couplings",
     {
@@ -40,31 +51,27 @@ _SHIPMENT_LINKS = Table(
 )
 
 
-def load_freight(warehouse: Warehouse, feed: DataFrame) -> None:
+def rebuild_freight(change: Change, feed: DataFrame, barred: DataFrame | None = None) -> None:
     """Rebuild stations, shipments and routes from the whole feed.
 
-    A shipment whose time cannot be read is set aside with its route; a stop whose date cannot be read, alone.
+    A shipment whose time cannot be read is set aside with its route; a stop whose date cannot be read, alone. So is
+    each ``shipment_id`` that a bad waybill has ``barred``.
     """
     described = messages.latest_shipments(feed).withColumnRenamed("shipped_at", "shipped_at_text")
-    typed = described.withColumn("shipped_at", parse_day_first_timestamp(F.col("shipped_at_text")))
-    shipments = snapshot(typed, "shipments")
-    accepted = passing_rows(shipments, _SHIPMENT_RULES)
-    stops = (
-        messages.route_stops(accepted)
-        .withColumnRenamed("date_arrival", "date_arrival_text")
-        .withColumn("date_arrival", parse_day_first_date(F.col("date_arrival_text")))
-    )
-    with warehouse.change() as change:
-        change.replace_all(
-            {
-                STATIONS.name: STATIONS.conform(messages.named_stations(feed)),
-                SHIPMENTS.name: SHIPMENTS.conform(accepted),
-                ROUTES.name: ROUTES.conform(passing_rows(stops, _STOP_RULES)),
-                "rejected_shipments": failing_rows(shipments, _SHIPMENT_RULES).drop("shipped_at"),
-                "rejected_stops": failing_rows(stops, _STOP_RULES).drop("date_arrival"),
-            }
-        )
-        enforce(change, FREIGHT_TABLES)
+    typed, rules = described.withColumn("shipped_at", parse_day_first_timestamp(F.col("shipped_at_text"))), _SHIPMENT_RULES
+    if barred is not None:
+        typed = typed.join(barred.selectExpr("shipment_id", "true AS barred"), "shipment_id", "left")
+        rules = {**rules, "bad_waybill": "barred IS NULL"}
+
+    def store_shipments_and_stops() -> None:
+        accepted = rebuild_sifted(change, _ROUTED_SHIPMENTS, REJECTED_SHIPMENTS, typed, rules)
+        change.narrow(SHIPMENTS)
+        stops = messages.route_stops(accepted).withColumnRenamed("date_arrival", "date_arrival_text")
+        stops = stops.withColumn("date_arrival", parse_day_first_date(F.col("date_arrival_text")))
+        rebuild_sifted(change, ROUTES, REJECTED_STOPS, stops, _STOP_RULES)
+
+    stations = STATIONS.conform(messages.named_stations(feed))
+    run_together(change.spark, store_shipments_and_stops, lambda: change.replace(STATIONS.name, stations))
 
 
 def itineraries(stored: Version) -> DataFrame:
@@ -91,11 +98,16 @@ def link_shipments(warehouse: Warehouse, feed: DataFrame) -> None:
         shipments, keyed = run_together(
             change.spark, stored_shipments, lambda: upsert_into(change, CARRYING_COUPLINGS, couplings)
         )
-        carriers = latest_per_key(keyed, ["shipment_id"], "feed_id", ["coupling_id"])
-        change.replace(SHIPMENTS.name, add_column(shipments, "coupling_id", carriers, ["shipment_id"]))
+        change.replace(SHIPMENTS.name, with_carrier(shipments, keyed))
         enforce(change, [_SHIPMENT_LINKS])
 
 
+def with_carrier(shipments: DataFrame, couplings: DataFrame) -> DataFrame:
+    """``shipments`` with the ``coupling_id`` of the latest coupling that carries each."""
+    carriers = latest_per_key(couplings, ["shipment_id"], "feed_id", ["coupling_id"])
+    return add_column(shipments, "coupling_id", carriers, ["shipment_id"])
+
+
 def shipment_carriers(stored: Version) -> DataFrame:
     """Every stored shipment with the train and car that it is linked to."""
     couplings = stored.read(CARRYING_COUPLINGS.name).select("coupling_id", *messages.COUPLING_KEY)

@@ -1,19 +1,38 @@
 """The rail jobs on a folder of input tables. Without an ``output_dir``, their tables go to a trial warehouse."""
 
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.plans.rail import clients, database, freight, rolling_stock, stations
 from tallyloom.plans.rail import feed as messages
-from tallyloom.plans.rail import freight, rolling_stock, stations
-from tallyloom.plans.rail.tables import ROUTES, STATIONS
+from tallyloom.plans.rail.tables import CARS, CLIENT_TABLES, FREIGHT_TABLES, ROUTES, STATIONS
 from tallyloom.sources.inputs import read_input
+from tallyloom.sources.loading import enforce
 from tallyloom.sources.warehouse import Version, open_warehouse
 
 
+def build_database(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build clients, freight and rolling stock as one database, and return each shipment with all that it refers to."""
+    warehouse = open_warehouse(spark, output_dir)
+    database.build_database(warehouse, data_dir)
+    return database.shipment_overview(warehouse.current())
+
+
+def load_clients(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load clients, speeds, discounts and waybills, and return each client with their discount and shipments."""
+    with open_warehouse(spark, output_dir).change() as change:
+        clients.rebuild_clients(change, data_dir)
+        enforce(change, CLIENT_TABLES)
+    return clients.client_accounts(change)
+
+
 def load_freight(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load stations, shipments and routes, and return each stored stop with its shipment."""
-    warehouse = open_warehouse(spark, output_dir)
-    freight.load_freight(warehouse, read_input(spark, data_dir, "rail_feed"))
-    return freight.itineraries(warehouse.current())
+    with open_warehouse(spark, output_dir).change() as change:
+        freight.rebuild_freight(change, read_input(spark, data_dir, "rail_feed"))
+        enforce(change, FREIGHT_TABLES)
+    return freight.itineraries(change)
 
 
 def load_rolling_stock(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -23,6 +42,25 @@ def load_rolling_stock(spark: SparkSession, data_dir: str, output_dir: str | Non
     return rolling_stock.train_makeup(warehouse.current())
 
 
+def merge_trains(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Overwrite the stored trains with a folder's messages, however old, and return what happened to each train."""
+    return rolling_stock.merge_trains(open_warehouse(spark, output_dir), read_input(spark, data_dir, "rail_feed"))
+
+
+def retire_cars(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    detached_before: datetime = datetime(2024, 10, 1),
+    entered_before: date = date(2010, 1, 1),
+) -> DataFrame:
+    """Clear finished couplings and retire old cars. A warehouse without rolling stock first gets it from the feed."""
+    warehouse = open_warehouse(spark, output_dir)
+    if CARS.name not in warehouse.current().tables:
+        rolling_stock.load_rolling_stock(warehouse, read_input(spark, data_dir, "rail_feed"))
+    return rolling_stock.retire_cars(warehouse, detached_before, entered_before)
+
+
 def backfill_shipment_links(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Link every shipment to the coupling that carries it, and return it with that train and car."""
     warehouse = open_warehouse(spark, output_dir)

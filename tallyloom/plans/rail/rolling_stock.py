@@ -1,9 +1,15 @@
 """Keeping cars, passports, trains and couplings up to date. Every load can be repeated without changing anything."""
 
+from datetime import date, datetime
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tallyloom.functions.dates import moment
+from tallyloom.operators.checks import failing_rows, passing_rows
 from tallyloom.operators.joins import join_summary
-from tallyloom.operators.mutations import upsert
+from tallyloom.operators.mutations import delete, upsert
 from tallyloom.plans.rail import feed as messages
 from tallyloom.plans.rail.tables import (
     CAR_TYPE_ROWS,
@@ -14,40 +20,70 @@ from tallyloom.plans.rail.tables import (
     ROLLING_STOCK_TABLES,
     TRAINS,
 )
-from tallyloom.schema import Table
+from tallyloom.schema import Rules, Table
 from tallyloom.session import run_together
 from tallyloom.sources.inputs import INPUT_COLUMNS
 from tallyloom.sources.literals import from_rows
 from tallyloom.sources.loading import enforce, insert_unseen, upsert_into
-from tallyloom.sources.warehouse import Version, Warehouse
+from tallyloom.sources.warehouse import Change, Version, Warehouse
 
 REJECTED_MESSAGES = Table(
     "rejected_messages", {**INPUT_COLUMNS["rail_feed"], "reason": "string"}, primary_key=("feed_id",)
 )
 
 
+def upsert_rolling_stock(change: Change, feed: DataFrame, rules: Rules = messages.MESSAGE_RULES) -> None:
+    """Upsert the five rolling stock tables from ``feed``, keeping stored keys, and set invalid messages aside.
+
+    Every row remembers the message that describes it and yields only to a later one, so batches may come in any order.
+    """
+    valid = passing_rows(feed, rules)
+    car_states, merge = messages.latest_cars(valid), partial(upsert_into, change, newest_by="feed_id")
+    cars, trains, *_ = run_together(
+        change.spark,
+        lambda: merge(CARS, car_states),
+        lambda: merge(TRAINS, messages.latest_trains(valid)),
+        lambda: upsert_into(change, CAR_TYPES, from_rows(change.spark, CAR_TYPE_ROWS, CAR_TYPES.columns)),
+        lambda: insert_unseen(change, REJECTED_MESSAGES, failing_rows(feed, rules).distinct()),
+    )
+    car_ids, train_ids = cars.select("car_number", "car_id"), trains.select("train_number", "train_id")
+    couplings = messages.latest_couplings(valid).join(train_ids, "train_number").join(car_ids, "car_number")
+    run_together(
+        change.spark, lambda: merge(PASSPORTS, car_states.join(car_ids, "car_number")), lambda: merge(COUPLINGS, couplings)
+    )
+
+
 def load_rolling_stock(warehouse: Warehouse, feed: DataFrame) -> None:
-    """Upsert the five rolling stock tables from ``feed``, keeping stored keys, and set invalid messages aside."""
-    valid = messages.valid_messages(feed)
-    car_states = messages.latest_cars(valid)
+    """:func:`upsert_rolling_stock` as a change of its own, checked before it is published."""
     with warehouse.change() as change:
-        cars, trains, *_ = run_together(
-            change.spark,
-            lambda: upsert_into(change, CARS, car_states),
-            lambda: upsert_into(change, TRAINS, messages.latest_trains(valid)),
-            lambda: upsert_into(change, CAR_TYPES, from_rows(change.spark, CAR_TYPE_ROWS, CAR_TYPES.columns)),
-            lambda: insert_unseen(change, REJECTED_MESSAGES, messages.invalid_messages(feed)),
-        )
-        car_ids, train_ids = cars.select("car_number", "car_id"), trains.select("train_number", "train_id")
-        couplings = messages.latest_couplings(valid).join(train_ids, "train_number").join(car_ids, "car_number")
-        run_together(
-            change.spark,
-            lambda: upsert_into(change, PASSPORTS, car_states.join(car_ids, "car_number")),
-            lambda: upsert_into(change, COUPLINGS, couplings),
-        )
+        upsert_rolling_stock(change, feed)
         enforce(change, ROLLING_STOCK_TABLES)
 
 
+def retire_cars(warehouse: Warehouse, detached_before: datetime, entered_before: date) -> DataFrame:
+    """Delete the couplings that ended before a time, then ask to delete each car that entered service before a day.
+
+    A car's passport goes with it, and a remaining coupling refuses that car's request. Returns every car that was
+    stored at the start, with its remaining ``couplings``, its ``outcome`` and whether it still ``has_passport``.
+    """
+    with warehouse.change() as change:
+        unfinished = change.read(COUPLINGS.name).where(~(F.col("detach_date") < moment(detached_before)).eqNullSafe(True))
+        couplings = change.replace(COUPLINGS.name, unfinished).groupBy("car_id").agg(F.expr("count(*) AS couplings"))
+        cars = change.read(CARS.name).join(change.read(PASSPORTS.name).select("car_id", "date_entry"), "car_id", "left")
+        answer = F.when(F.col("couplings") > 0, "refused").otherwise("deleted")
+        judged = cars.join(couplings, "car_id", "left").fillna({"couplings": 0})
+        judged = judged.withColumn("outcome", F.when(F.col("date_entry") < entered_before, answer).otherwise("kept"))
+        outcomes = change.replace("car_retirements", judged)
+
+        data = {CARS.name: outcomes, PASSPORTS.name: change.read(PASSPORTS.name)}
+        remaining = delete(data, [CARS, PASSPORTS], CARS.name, F.col("outcome") == "deleted")
+        change.replace_all({table.name: table.conform(remaining[table.name]) for table in (CARS, PASSPORTS)})
+        enforce(change, [PASSPORTS, COUPLINGS])
+    return outcomes.join(change.read(PASSPORTS.name).select("car_id", "passport_id"), "car_id", "left").selectExpr(
+        "car_number", "date_entry", "couplings", "outcome", "passport_id IS NOT NULL AS has_passport"
+    )
+
+
 def train_makeup(stored: Version) -> DataFrame:
     """Every stored coupling with its train, its car and the car's passport."""
     cars = stored.read(CARS.name).join(stored.read(PASSPORTS.name), "car_id")
@@ -71,4 +107,4 @@ def merge_trains(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
         actions = upsert(change.read_or_empty(TRAINS), incoming, TRAINS.match_key).select("train_number", "action")
         trains = upsert_into(change, TRAINS, incoming)
         enforce(change, [TRAINS])
-    return trains.join(actions, "train_number")
+    return trains.drop("feed_id").join(actions, "train_number")

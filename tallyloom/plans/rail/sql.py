@@ -65,3 +65,65 @@ counted AS (
 )
 SELECT *, IF(sum(stops) OVER (PARTITION BY railway) > 0, 'refused', 'deleted') AS outcome FROM counted
 """
+
+FIRST_MERGED_TRAINS = f"""
+WITH {VALID_MESSAGES}
+SELECT DISTINCT ON (train_number) train_number, departure_station, departure_date, arrival_station, arrival_date,
+       'inserted' AS action
+FROM valid ORDER BY feed_id DESC
+"""
+
+RETIREMENTS = f"""
+WITH {VALID_MESSAGES},
+cars AS (SELECT DISTINCT ON (car_number) car_number, date_entry FROM valid ORDER BY feed_id DESC),
+counted AS (
+    SELECT car_number, cars.date_entry, count(*) FILTER (detach_date IS NULL OR detach_date >= '2024-10-01') AS remaining
+    FROM cars JOIN couplings USING (car_number) GROUP BY ALL
+)
+SELECT car_number, date_entry, remaining AS couplings,
+       IF(date_entry < '2010-01-01', IF(remaining > 0, 'refused', 'deleted'), 'kept') AS outcome,
+       outcome != 'deleted' AS has_passport
+FROM counted
+"""
+
+CLIENT_TERMS = """
+discounts AS (SELECT DISTINCT ON (client_id) * FROM rail_discounts ORDER BY discount_id),
+waybills AS (
+    SELECT *, CASE speed_id WHEN 1 THEN 1.0 WHEN 2 THEN 1.6 WHEN 3 THEN 2.1 END AS coeff,
+           (sender_id IS NULL OR sender_id IN (SELECT client_id FROM rail_clients))
+           AND (receiver_id IS NULL OR receiver_id IN (SELECT client_id FROM rail_clients))
+           AND (speed_id IS NULL OR speed_id BETWEEN 1 AND 3) AS sound
+    FROM (SELECT DISTINCT ON (shipment_id) * FROM rail_waybills WHERE shipment_id IS NOT NULL ORDER BY waybill_id DESC)
+)"""
+
+CLIENT_ACCOUNTS = f"""
+WITH {CLIENT_TERMS}
+SELECT client_id, client_name, phone::VARCHAR AS phone, discount_id, discount,
+       (SELECT count(*) FROM waybills WHERE sound AND sender_id = client_id) AS sent,
+       (SELECT count(*) FROM waybills WHERE sound AND receiver_id = client_id) AS received,
+       (SELECT sum(coeff) FROM waybills WHERE sound AND sender_id = client_id)::DECIMAL(18, 1) AS coeff_total
+FROM rail_clients LEFT JOIN discounts USING (client_id)
+"""
+
+SHIPMENT_OVERVIEW = f"""
+WITH {VALID_MESSAGES}, {SHIPMENTS_AND_STOPS}, {CLIENT_TERMS},
+stored AS (
+    SELECT shipment_id, sender_id, receiver_id, coeff FROM shipments LEFT JOIN waybills USING (shipment_id)
+    WHERE sound IS NOT false AND (shipped_at IS NULL OR {exact_time("shipped_at", "%d.%m.%Y %H:%M:%S")} IS NOT NULL)
+),
+heeded AS (SELECT * FROM valid WHERE shipment_id IS NULL OR shipment_id IN (SELECT shipment_id FROM stored)),
+pairs AS (SELECT DISTINCT ON (train_number, car_number) * FROM heeded ORDER BY feed_id DESC),
+carriers AS (SELECT DISTINCT ON (shipment_id) * FROM pairs ORDER BY feed_id DESC),
+trains AS (SELECT DISTINCT ON (train_number) * FROM heeded ORDER BY feed_id DESC),
+dated AS (SELECT * FROM stops WHERE date_arrival IS NULL OR {exact_time("date_arrival", "%d.%m.%Y")} IS NOT NULL)
+SELECT s.shipment_id, sender.client_name AS sender_name, receiver.client_name AS receiver_name, coeff, discount,
+       (SELECT count(*) FROM dated WHERE dated.shipment_id = s.shipment_id) AS stops,
+       (SELECT count(*) FROM pairs WHERE pairs.shipment_id = s.shipment_id) AS couplings,
+       c.train_number, c.car_number, t.arrival_station
+FROM stored s
+LEFT JOIN rail_clients sender ON sender.client_id = sender_id
+LEFT JOIN rail_clients receiver ON receiver.client_id = receiver_id
+LEFT JOIN discounts d ON d.client_id = sender_id
+LEFT JOIN carriers c ON c.shipment_id = s.shipment_id
+LEFT JOIN trains t ON t.train_number = c.train_number
+"""

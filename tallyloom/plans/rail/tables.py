@@ -8,6 +8,35 @@ from tallyloom.schema import ForeignKey, Table
 CAR_TYPE_ROWS = [(1, "вагон"), (2, "локомотив"), (3, "полувагон"), (4, "рефрижератор"), (5, "технический")]
 DEFAULT_CAR_TYPE = 1
 
+# The delivery speeds with their tariff coefficients: by freight train, by passenger train, and express.
+SPEED_ROWS = [(1, "Грузовая", "1.0"), (2, "Пассажирская", "1.6"), (3, "Большая", "2.1")]
+
+SPEEDS = Table("speeds", {"speed_id": "int", "speed_type": "string", "coeff": "decimal(2,1)"}, primary_key=("speed_id",))
+
+CLIENTS = Table(
+    "clients", {"client_id": "bigint", "client_name": "string", "phone": "string"}, primary_key=("client_id",)
+)
+
+DISCOUNTS = Table(
+    "discounts",
+    {"discount_id": "bigint", "client_id": "bigint", "discount": "decimal(5,2)"},
+    primary_key=("discount_id",),
+    natural_key=("client_id",),
+    foreign_keys=(ForeignKey("client_id", CLIENTS.name, "client_id"),),
+)
+
+WAYBILLS = Table(
+    "waybills",
+    {"shipment_id": "bigint", "waybill_id": "bigint", "sender_id": "bigint", "receiver_id": "bigint", "speed_id": "int"},
+    primary_key=("shipment_id",),
+    foreign_keys=(
+        ForeignKey("sender_id", CLIENTS.name, "client_id"),
+        ForeignKey("receiver_id", CLIENTS.name, "client_id"),
+        ForeignKey("speed_id", SPEEDS.name, "speed_id"),
+    ),
+)
+"""Who sends each shipment to whom, and how fast."""
+
 STATIONS = Table("stations", {"station_code": "int", "railway": "int"}, primary_key=("station_code",))
 
 SHIPMENTS = Table(
@@ -29,7 +58,7 @@ CAR_TYPES = Table("car_types", {"car_type": "smallint", "car_type_name": "string
 
 CARS = Table(
     "cars",
-    {"car_id": "bigint", "car_number": "bigint", "car_type": "smallint"},
+    {"car_id": "bigint", "car_number": "bigint", "car_type": "smallint", "feed_id": "bigint"},
     primary_key=("car_id",),
     natural_key=("car_number",),
     serial="car_id",
@@ -40,7 +69,7 @@ CARS = Table(
 
 PASSPORTS = Table(
     "passports",
-    {"passport_id": "bigint", "car_id": "bigint", "date_entry": "date"},
+    {"passport_id": "bigint", "car_id": "bigint", "date_entry": "date", "feed_id": "bigint"},
     primary_key=("passport_id",),
     natural_key=("car_id",),
     serial="passport_id",
@@ -57,6 +86,7 @@ TRAINS = Table(
         "departure_date": "timestamp_ntz",
         "arrival_station": "int",
         "arrival_date": "timestamp_ntz",
+        "feed_id": "bigint",
     },
     primary_key=("train_id",),
     natural_key=("train_number",),
@@ -73,6 +103,7 @@ COUPLINGS = Table(
         "attach_date": "timestamp_ntz",
         "detach_date": "timestamp_ntz",
         "shipment_id": "bigint",
+        "feed_id": "bigint",
     },
     primary_key=("coupling_id",),
     natural_key=("train_id", "car_id"),
@@ -84,6 +115,7 @@ COUPLINGS = Table(
     },
 )
 
+CLIENT_TABLES = (SPEEDS, CLIENTS, DISCOUNTS, WAYBILLS)
 FREIGHT_TABLES = (STATIONS, SHIPMENTS, ROUTES)
 ROLLING_STOCK_TABLES = (CAR_TYPES, CARS, PASSPORTS, TRAINS, COUPLINGS)
 
