@@ -68,10 +68,11 @@ def number_within(
     """
     in_window = F.row_number().over(Window.partitionBy(*group).orderBy(*order_by)).cast("bigint")
     large = rows.groupBy(*group).agg(F.count("*").alias("_rows")).where(f"_rows > {max_window_rows}").select(*group)
-    if large.isEmpty():
+    # The groups are counted once. What comes back is at most one key for every ``max_window_rows`` rows.
+    if not (keys := large.toArrow()):
         return rows.withColumn(name, in_window)
 
-    large = snapshot(large, "large-groups")
+    large = rows.sparkSession.createDataFrame(keys, large.schema)
     ordinary = join_summary(rows, large, group, "left_anti").withColumn(name, in_window)
     spread = number_rows(join_summary(rows, large, group, "left_semi"), [*group, *order_by], "_overall")
     firsts = snapshot(spread.groupBy(*group).agg(F.min("_overall").alias("_first")), "group-starts")

@@ -1,10 +1,12 @@
 """Figures that are estimated rather than counted: active users, and the risk that an order goes unpaid."""
 
 import math
+from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import moment
@@ -13,13 +15,23 @@ from tallyloom.plans.delivery.order_reports import payment_states
 # A sketch of 2^15 buckets errs by about 0.6 percent.
 SKETCH_BITS = 15
 
-# What is known of an order when it is placed, each a flag or a small number. Together they have under 1,200 values.
-RISK_TRAITS = {
-    "device": "pmod(hash(lower(trim(device_type))), 1024)",
-    "at_night": "hour(order_dt) >= 22 OR hour(order_dt) < 6",
-    "cost": "floor(log2(greatest(final_cost, 1)))",
-    "discounted": "coalesce(discount, 0) > 0",
+# What is known of an order when it is placed. Each aspect can be read in several ways, as a trait of at most 1,024
+# values. Which reading is used, if any, is decided on earlier orders alone.
+RISK_ASPECTS = {
+    "device": ["pmod(hash(lower(trim(device_type))), 1024)"],
+    "city": ["pmod(city_id, 1024)"],
+    "time of day": ["hour(order_dt)", *(f"hour(order_dt) div {hours}" for hours in (2, 3, 4, 6))],
+    "day": ["weekday(order_dt)", "weekday(order_dt) >= 5"],
+    "size": [
+        *(f"floor(log({base}, greatest({cost}, 1)))" for cost in ("final_cost", "total_cost") for base in (2, 4)),
+        "floor(log2(array_size(order_items) + 1))",
+    ],
+    "discount": ["coalesce(discount, 0) > 0", "floor(log2(greatest(discount, 1)))"],
 }
+TRAITS = [trait for readings in RISK_ASPECTS.values() for trait in readings]
+
+# One in so many earlier orders is held back to judge the traits on.
+HELD_BACK = 3
 
 # Each value of a trait starts from this many average orders, which keeps rare values from getting extreme weights.
 PRIOR_ORDERS = 30
@@ -42,42 +54,53 @@ class Scorecard:
     weights: dict[str, dict[int, float]]
 
     @classmethod
-    def fit(cls, orders: DataFrame) -> "Scorecard":
-        """Learn from orders with a known ``unpaid`` in one aggregation. One row per trait and value is collected."""
-        traits = ", ".join(f"'{trait}', {_trait_value(trait)}" for trait in RISK_TRAITS)
-        counts = (
-            orders.selectExpr("unpaid", f"stack({len(RISK_TRAITS)}, {traits}) AS (trait, value)")
-            .groupBy("trait", "value")
-            .agg(F.expr("count_if(unpaid) AS unpaid"), F.expr("count(*) AS orders"))
-            .collect()
-        )
-        unpaid, total = (sum(row[name] for row in counts) / len(RISK_TRAITS) for name in ("unpaid", "orders"))
-        usual_risk = (unpaid + 1) / (total + 2)
-        weights: dict[str, dict[int, float]] = {}
+    def fit(cls, counts: Sequence[Row]) -> "Scorecard":
+        """Learn from how many ``orders``, and how many ``unpaid`` ones, have each ``value`` of each ``trait``."""
+        unpaid, orders = Counter(), Counter()
         for row in counts:
-            risk = (row.unpaid + PRIOR_ORDERS * usual_risk) / (row.orders + PRIOR_ORDERS)
-            weights.setdefault(row.trait, {})[row.value] = _log_odds(risk) - _log_odds(usual_risk)
+            unpaid[TRAITS[row.trait], row.value] += row.unpaid
+            orders[TRAITS[row.trait], row.value] += row.orders
+        usual_risk = (unpaid.total() / len(TRAITS) + 1) / (orders.total() / len(TRAITS) + 2)
+        weights: dict[str, dict[int, float]] = {}
+        for trait, value in sorted(orders):
+            risk = (unpaid[trait, value] + PRIOR_ORDERS * usual_risk) / (orders[trait, value] + PRIOR_ORDERS)
+            weights.setdefault(trait, {})[value] = _log_odds(risk) - _log_odds(usual_risk)
         return cls(_log_odds(usual_risk), weights)
 
-    def risk(self) -> Column:
-        """The probability that an order goes unpaid. A value that was never seen counts as no evidence."""
+    def risk(self, traits: Sequence[str]) -> Column:
+        """The probability that an order goes unpaid, going by ``traits``. An unseen value counts as no evidence."""
         evidence = [f"{self.base}D"]
-        for trait, weights in sorted(self.weights.items()):
-            entries = ", ".join(f"{value}, {weight}D" for value, weight in weights.items())
+        for trait in (trait for trait in traits if trait in self.weights):
+            entries = ", ".join(f"{value}, {weight}D" for value, weight in self.weights[trait].items())
             evidence.append(f"coalesce(try_element_at(map({entries}), {_trait_value(trait)}), 0)")
         return F.expr(f"1 / (1 + exp(-({' + '.join(evidence)})))")
 
+    def useful_traits(self, unseen: DataFrame) -> list[str]:
+        """Each aspect's reading that predicts the ``unseen`` orders best, unless knowing nothing does better."""
+        risks = [self.risk(traits) for traits in [[], *zip(TRAITS)]]
+        likelihoods = (F.sum(F.log(F.when(F.col("unpaid"), risk).otherwise(1 - risk))) for risk in risks)
+        uninformed, *informed = unseen.agg(*map(F.zeroifnull, likelihoods)).first()
+        fit = dict(zip(TRAITS, informed))
+        return [best for readings in RISK_ASPECTS.values() if fit[best := max(readings, key=fit.get)] > uninformed]
+
 
 def unpaid_risks(orders: DataFrame, statuses: DataFrame, cutoff: date) -> DataFrame:
-    """Learn from the orders before ``cutoff``, and give each later order its ``risk`` beside the true outcome."""
+    """Learn from the orders before ``cutoff``, and give each later order its ``risk`` beside the true outcome.
+
+    The traits are chosen on some of the earlier orders, with weights from the others. The final weights use them all.
+    """
     known = orders.join(payment_states(statuses), "order_id")
     earlier = F.col("order_dt") < moment(cutoff)
-    scorecard = Scorecard.fit(known.where(earlier))
-    return known.where(~earlier).select("order_id", "unpaid", scorecard.risk().alias("risk"))
+    past = known.where(earlier).withColumn("held_back", F.pmod(F.hash("order_id"), HELD_BACK) == 0)
+    values = past.select("*", F.expr(f"posexplode(array({', '.join(map(_trait_value, TRAITS))})) AS (trait, value)"))
+    tallies = F.expr("count_if(unpaid) AS unpaid"), F.expr("count(*) AS orders")
+    counts = values.groupBy("held_back", "trait", "value").agg(*tallies).collect()
+    traits = Scorecard.fit([row for row in counts if not row.held_back]).useful_traits(past.where("held_back"))
+    return known.where(~earlier).select("order_id", "unpaid", Scorecard.fit(counts).risk(traits).alias("risk"))
 
 
 def _trait_value(trait: str) -> str:
-    return f"coalesce(int({RISK_TRAITS[trait]}), -1)"
+    return f"coalesce(int({trait}), -1)"
 
 
 def _log_odds(probability: float) -> float:

@@ -24,18 +24,18 @@ PERIOD_LAYOUTS = ("%d.%m.%Y %H-%M-%S", "%d.%m.%Y %H:%M:%S", "%d.%m.%Y")
 def latest_status(orders: DataFrame, statuses: DataFrame, user_id: str | None = None) -> DataFrame:
     """Each order, of one user or of all, with exactly one current status. Statuses without a name are ignored."""
     named = statuses.where("status_name IS NOT NULL")
-    orders, named = _of_user(orders, named, user_id)
+    orders, named = _narrowed(orders, named, "user_id", user_id)
     current = named.groupBy("order_id").agg(F.expr(f"{CURRENT_STATUS}.status_name AS status_name"))
     return orders.select(*_ORDER_COLUMNS).join(current, "order_id")
 
 
 def statuses_at_latest_time(orders: DataFrame, statuses: DataFrame, user_id: str | None = None) -> DataFrame:
     """Each order, of one user or of all, with every named status that was set at its latest status time."""
-    orders, statuses = _of_user(orders, statuses, user_id)
-    latest = statuses.groupBy("order_id").agg(F.expr("max(status_dt) AS status_dt"))
-    timed = orders.select(*_ORDER_COLUMNS).join(latest, "order_id")
-    named = statuses.where("status_name IS NOT NULL AND status_dt IS NOT NULL")
-    return join_summary(named, timed, ["order_id", "status_dt"]).select(*_ORDER_COLUMNS, "status_name")
+    orders, statuses = _narrowed(orders, statuses, "user_id", user_id)
+    # Each task keeps only its own latest rows of an order before the shuffle.
+    recency = F.expr("rank() OVER (PARTITION BY order_id ORDER BY status_dt DESC)")
+    latest = statuses.where("status_dt IS NOT NULL").withColumn("recency", recency).where("recency = 1")
+    return orders.join(latest.where("status_name IS NOT NULL"), "order_id").select(*_ORDER_COLUMNS, "status_name")
 
 
 def payment_states(statuses: DataFrame) -> DataFrame:
@@ -47,8 +47,8 @@ def payment_states(statuses: DataFrame) -> DataFrame:
 
 def unpaid_by_city(orders: DataFrame, statuses: DataFrame, city_id: int | None = None) -> DataFrame:
     """For one city or each, the ``unpaid_orders`` that have a status but were never paid, and their ``status_rows``."""
-    unpaid = payment_states(statuses).where("unpaid")
-    joined = orders.where(one_or_any("city_id", city_id)).join(unpaid, "order_id", "left")
+    orders, statuses = _narrowed(orders.where("city_id IS NOT NULL"), statuses, "city_id", city_id)
+    joined = orders.join(payment_states(statuses).where("unpaid"), "order_id", "left")
     return joined.groupBy("city_id").agg(
         F.expr("count(unpaid) AS unpaid_orders"), F.expr("coalesce(sum(status_rows), 0) AS status_rows")
     )
@@ -102,10 +102,11 @@ def orders_after_midnight(orders: DataFrame, today: date) -> DataFrame:
     return orders.where(F.col("order_dt") > moment(today)).select("order_id", "order_dt")
 
 
-def _of_user(orders: DataFrame, statuses: DataFrame, user_id: str | None) -> tuple[DataFrame, DataFrame]:
-    if user_id is None:
+def _narrowed(orders: DataFrame, statuses: DataFrame, column: str, value: object) -> tuple[DataFrame, DataFrame]:
+    """The orders with ``value`` in ``column`` and just their statuses; without a value, all of both."""
+    if value is None:
         return orders, statuses
-    own = orders.where(F.col("user_id") == user_id)
+    own = orders.where(F.col(column) == value)
     return own, statuses.join(own, "order_id", "left_semi")
 
 

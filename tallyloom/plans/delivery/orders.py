@@ -53,9 +53,10 @@ def store_orders(change: Change, orders: DataFrame) -> None:
 
 
 def append_orders(change: Change, new_orders: DataFrame) -> None:
-    """Append orders under consecutive keys from the table's sequence, oldest first."""
+    """Append orders under consecutive keys from the table's sequence, oldest first. Known orders are skipped."""
     unkeyed = new_orders.withColumnRenamed("order_id", "source_order_id")
-    insert_in_order(change, TRACED_ORDERS, unkeyed, ["order_dt", "source_order_id"])
+    unseen = unkeyed.join(change.read_or_empty(TRACED_ORDERS), TRACED_ORDERS.match_key, "left_anti")
+    insert_in_order(change, TRACED_ORDERS, unseen, ["order_dt", "source_order_id"])
 
 
 def orders_since_version(before: Version, after: Version) -> DataFrame:

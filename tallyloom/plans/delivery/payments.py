@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import moment
+from tallyloom.operators.checks import require_none
 from tallyloom.operators.joins import join_summary
 from tallyloom.plans.delivery.tables import PAID_STATUS, PAID_STATUS_NAME, PAYMENTS, STATUSES
-from tallyloom.sources.loading import insert
-from tallyloom.sources.warehouse import Change, Version
+from tallyloom.sources.loading import advance_sequence, insert, next_free_key
+from tallyloom.sources.warehouse import Change
 
 
 def listed_payments(orders: DataFrame) -> DataFrame:
@@ -23,15 +24,17 @@ def payment_requests(orders: DataFrame) -> DataFrame:
     return listed_payments(orders).where("payment_id IS NULL")
 
 
-def open_payments(change: Change, orders: DataFrame) -> None:
-    """Start the payments table, unless it exists, from the payments that ``orders`` show as booked."""
-    if PAYMENTS.name not in change.tables:
-        change.append(PAYMENTS, listed_payments(orders).where("payment_id IS NOT NULL"))
+def settle_payments(change: Change, orders: DataFrame, booked_at: datetime) -> DataFrame:
+    """Store the payments that ``orders`` show as booked, then book their requests. Those already stored are skipped.
 
-
-def unbooked(stored: Version, requests: DataFrame) -> DataFrame:
-    """The requests that no earlier run has booked."""
-    return requests.join(stored.read(PAYMENTS.name), PAYMENTS.match_key, "left_anti")
+    A payment that arrives as booked under an id that a stored one has refuses the whole change with ``IntegrityError``.
+    """
+    stored, start = change.read_or_empty(PAYMENTS), next_free_key(change, PAYMENTS)
+    unseen = listed_payments(orders).join(stored, PAYMENTS.match_key, "left_anti")
+    arrived = change.append(PAYMENTS, unseen.where("payment_id IS NOT NULL"))
+    require_none(stored.join(arrived, "payment_id", "left_semi"), "booked payments arrived under ids that are taken")
+    advance_sequence(change, PAYMENTS, arrived, start)
+    return book_payments(change, unseen.where("payment_id IS NULL"), booked_at)
 
 
 def book_payments(change: Change, requests: DataFrame, booked_at: datetime | None = None) -> DataFrame:

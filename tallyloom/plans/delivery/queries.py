@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyloom.plans.delivery import (
     dish_reports,
     estimates,
+    migration,
     order_reports,
     orders,
     payments,
@@ -20,8 +21,9 @@ from tallyloom.plans.delivery import (
     users,
     visitors,
 )
-from tallyloom.plans.delivery.tables import STATUSES, USERS
-from tallyloom.sources.inputs import input_path, read_input, read_inputs
+from tallyloom.plans.delivery.tables import STATUSES, TASTE_REPORT, USERS
+from tallyloom.sources.deliveries import take_new_files
+from tallyloom.sources.inputs import read_input, read_inputs
 from tallyloom.sources.scratch import scratch_path
 from tallyloom.sources.warehouse import open_warehouse
 
@@ -31,6 +33,15 @@ BAKERY = "Пекарня"
 WATCHED_SURNAMES = ("БРИЛЖЕНОВА", "ДРУШАРОВА", "КЛЕНФИЛОВА", "ЖАРДРИНОВА", "ФЕНБРУЗОВА")
 
 
+def migrate(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = datetime(2024, 12, 15)
+) -> DataFrame:
+    """Migrate orders, users, payments, the status log and the taste report together, and account for each order."""
+    warehouse = open_warehouse(spark, output_dir)
+    migration.migrate(warehouse, data_dir, run_time)
+    return migration.migrated_orders(warehouse.current(), run_time.year)
+
+
 def retype_users(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
     """Migrate the users to typed columns, and return them with the names of the columns that failed."""
     with open_warehouse(spark, output_dir).change() as change:
@@ -47,15 +58,23 @@ def renumber_orders(spark: SparkSession, data_dir: str, output_dir: str | None =
     return orders.renumbered_orders(change)
 
 
+def add_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Append a folder's new orders under the next keys, and return all stored orders with the new ones marked."""
+    warehouse = open_warehouse(spark, output_dir)
+    before = warehouse.current()
+    with warehouse.change() as change:
+        orders.append_orders(change, read_input(spark, data_dir, "food_orders"))
+    return orders.orders_since_version(before, change)
+
+
 def add_payments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, booked_at: datetime = datetime(2025, 1, 15)
 ) -> DataFrame:
     """Book every received payment that has not been booked, and return the new payments."""
     placed = read_input(spark, data_dir, "food_orders")
     with open_warehouse(spark, output_dir).change() as change:
-        change.adopt(STATUSES, input_path(data_dir, "order_statuses"))
-        payments.open_payments(change, placed)
-        booked = payments.book_payments(change, payments.unbooked(change, payments.payment_requests(placed)), booked_at)
+        change.adopt(STATUSES, *take_new_files(change, data_dir, "order_statuses", "statuses"))
+        booked = payments.settle_payments(change, placed, booked_at)
     return payments.with_paid_rows(booked, change.read(STATUSES.name))
 
 
@@ -73,14 +92,13 @@ def taste_by_age(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = REPORT_DAY, rebuild: bool = False
 ) -> DataFrame:
     """The stored report of tastes per age band. It is built if it is missing or ``rebuild`` is set."""
-    name, warehouse = "reports.taste_by_age", open_warehouse(spark, output_dir)
-    if rebuild or name not in warehouse.current().tables:
+    warehouse = open_warehouse(spark, output_dir)
+    if rebuild or TASTE_REPORT not in warehouse.current().tables:
         placed, dishes = read_inputs(spark, data_dir, "food_orders", "dishes")
+        tastes = dish_reports.taste_by_age(placed, dishes, _users(spark, data_dir), today)
         with warehouse.change() as change:
-            change.replace(
-                name, dish_reports.taste_by_age(placed, dishes, _users(spark, data_dir), today), [USERS.name]
-            )
-    return warehouse.read(name)
+            change.replace(TASTE_REPORT, tastes, [USERS.name])
+    return warehouse.read(TASTE_REPORT)
 
 
 def visitor_lookup(spark: SparkSession, data_dir: str, output_dir: str | None = None, visitor: int = 1) -> DataFrame:

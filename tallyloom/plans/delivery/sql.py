@@ -216,3 +216,29 @@ VISITOR_LOOKUP = "SELECT user_id, event_type, ts FROM events WHERE user_id = 1"
 LOGS_ON_DAY = "SELECT * FROM events WHERE ts::DATE = '2024-01-15'"
 
 LOGS_AFTER_DAY = "SELECT * FROM events WHERE ts::DATE > '2024-01-15'"
+
+MIGRATED_ORDERS = """
+WITH accounts AS (
+    SELECT lower(trim(user_id, ' ')) AS user_id, count(*) AS user_rows FROM food_users
+    WHERE regexp_full_match(trim(user_id, ' '), '[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}') GROUP BY 1
+),
+logged AS (
+    SELECT order_id, count(*) AS statuses, count(*) FILTER (year(status_dt) = 2024) AS in_year
+    FROM order_statuses GROUP BY 1
+),
+paid AS (
+    SELECT order_id, count(*) AS payment_count, count(payment.payment_id) AS booked, sum(payment.payment_sum) AS total
+    FROM (SELECT order_id, unnest(payments) AS payment FROM food_orders) GROUP BY 1
+)
+SELECT order_id AS old_order_id, row_number() OVER (ORDER BY order_id) AS order_id, coalesce(user_rows, 0) AS user_rows,
+       coalesce(len(order_items), 0) AS line_count, coalesce(payment_count, 0) AS payment_count,
+       total::DECIMAL(22, 2) AS paid_total, coalesce(in_year, 0) + coalesce(payment_count - booked, 0) AS logged_statuses,
+       coalesce(statuses - in_year, 0) AS rejected_statuses
+FROM food_orders LEFT JOIN accounts USING (user_id) LEFT JOIN logged USING (order_id) LEFT JOIN paid USING (order_id)
+"""
+
+FIRST_APPENDED_ORDERS = """
+SELECT order_id AS source_order_id, row_number() OVER (ORDER BY order_dt NULLS FIRST, order_id) AS order_id,
+       true AS appended, order_dt, discount, final_cost
+FROM food_orders
+"""

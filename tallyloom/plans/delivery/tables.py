@@ -30,6 +30,8 @@ TRACED_ORDERS = Table(
 )
 """Orders that remember the id under which they arrived."""
 
+ORDER_LINES = Table("order_lines", {"order_id": "bigint", "line_no": "int", "item": "string", "quantity": "bigint"})
+
 STATUSES = Table(
     "order_statuses",
     INPUT_COLUMNS["order_statuses"],
@@ -47,3 +49,5 @@ PAYMENTS = Table(
 STATUS_LOG = Table(
     "status_log", {"log_id": "bigint", **STATUSES.columns, "log_date": "date"}, primary_key=("log_id",), serial="log_id"
 )
+
+TASTE_REPORT = "reports.taste_by_age"
