@@ -4,9 +4,13 @@
 close those gaps. :func:`tagged` puts the letter ``s`` in front of every string, keys included, so that the first
 character of a value tells its type. And each document is parsed together with a closing marker, which turns up in its
 place only if the document ended where it should. No document can forge the marker, because its key lacks the tag.
+Numbers are put in quotes, without a tag, since the parser would otherwise pass them through a double.
 """
 
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
+_UP_TO_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)'
+_NUMBER_TOKEN = r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,\]}])"
+_MAX_KEY_LENGTH = 50_000
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')"
 _MARKER = '{"end":0}'
 _DOCUMENT, _NEXT = "parsed.pair[0]", "get(parsed.pair, 1)"
@@ -14,7 +18,8 @@ _DOCUMENT, _NEXT = "parsed.pair[0]", "get(parsed.pair, 1)"
 
 def tagged(document: str) -> str:
     """JSON text as a *tagged value*, the form that the other functions here take and give."""
-    return f"""regexp_replace({document}, r'{_STRING_TOKEN}', '"s$1"')"""
+    strings_tagged = f"""regexp_replace({document}, r'{_STRING_TOKEN}', '"s$1"')"""
+    return f"""regexp_replace({strings_tagged}, r'{_UP_TO_NUMBER}{_NUMBER_TOKEN}', '$1"$2"')"""
 
 
 def object_entries(value: str) -> str:
@@ -59,12 +64,15 @@ def integer_of(value: str, sql_type: str = "int") -> str:
 def _parse_whole(value: str, sql_type: str, marker: str, marker_value: str, result: str) -> str:
     """``result``, an expression of ``_DOCUMENT``, if ``value`` parses without a fault and the marker follows it.
 
-    The parser reads on after some faults, but then also fills the corrupt-record field.
+    The parser reads on after some faults, but then also fills the corrupt-record field. It also reports a key beyond
+    its length limit as a fault. Such a document may well be valid, so it fails the job rather than vanish.
     """
     schema = _literal(f"pair array<{sql_type}>, fault string")
     parsed = f"""from_json(concat('{{"pair":[', {value}, ',{marker}]}}'), {schema}, {_STRICT})"""
     whole = f"parsed.fault IS NULL AND {marker_value} IS NOT NULL"
-    return f"transform(array({parsed}), parsed -> IF({whole}, {result}, NULL))[0]"
+    overlong = rf"""parsed.fault RLIKE r'"s(?:[^"\\]|\\.){{{_MAX_KEY_LENGTH},}}+"\s*:'"""
+    otherwise = f"IF({overlong}, raise_error('a JSON key has {_MAX_KEY_LENGTH} characters or more'), NULL)"
+    return f"transform(array({parsed}), parsed -> IF({whole}, {result}, {otherwise}))[0]"
 
 
 def _struct_of(*keys: str) -> str:

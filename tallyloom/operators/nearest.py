@@ -4,8 +4,8 @@
    look at most: its *reach*.
 2. Each place probes the few cubes of a grid that its reach touches. The grid has many levels, and a place uses the one
    whose cubes suit its reach, so crowded towns and lonely outposts both get few candidates.
-3. Where many places probe a well-filled cube, as when a chain has a town to itself, the cube is split and each place
-   keeps only the pieces that can still hold its answer.
+3. A cube is split if it is very full, as when an outpost reaches a whole town, or if it is well filled and much
+   probed, as when a chain has a town to itself. Each place keeps only the pieces that can still hold its answer.
 4. Straight-line distances weed out the candidates, and only the last few are measured along the surface.
 
 Distances that agree to the millimetre count as ties, which go to the least label.
@@ -23,6 +23,7 @@ from tallyloom.sources.scratch import snapshot
 
 CROWDED_PROBES = 256
 CROWDED_TARGETS = 16
+MAX_TARGETS = 1024
 
 _TIE_METRES = 0.0011
 _EARTH_WIDTH = 2.01 * geodesy.EQUATOR_RADIUS
@@ -112,16 +113,15 @@ def _probes(located: DataFrame) -> DataFrame:
 
 
 def _pair_up(probes: DataFrame, targets: DataFrame, crowded_probes: int) -> DataFrame:
-    """Join probes to the targets in their cubes, splitting cubes until none has many of both."""
+    """Join probes to the targets in their cubes. Crowded cubes never enter a join: they are split until none is left."""
     pairs = []
     while True:
         demand = probes.groupBy(*_CUBE).agg(F.count("*").alias("probes"))
-        busiest = dict(demand.groupBy("level").max("probes").collect())
-        filed = _file_in_cubes(targets, sorted(busiest))
-        splittable = any(most > crowded_probes and level > _FINEST_LEVEL for level, most in busiest.items())
-        if not splittable or (crowded := _crowded_cubes(demand, filed, crowded_probes)).isEmpty():
+        filed = _file_in_cubes(targets, sorted(row.level for row in probes.select("level").distinct().collect()))
+        crowded = _crowded_cubes(demand, filed, crowded_probes)
+        if crowded.isEmpty():
             return reduce(DataFrame.unionByName, pairs, _meet(probes, filed))
-        pairs.append(_meet(probes.join(crowded, _CUBE, "left_anti"), filed))
+        pairs.append(_meet(probes.join(crowded, _CUBE, "left_anti"), filed.join(crowded, _CUBE, "left_anti")))
         finer = _split_cubes(probes.join(crowded, _CUBE, "left_semi"), filed.join(crowded, _CUBE, "left_semi"))
         probes = snapshot(finer, "probes")
 
@@ -132,9 +132,9 @@ def _meet(probes: DataFrame, filed: DataFrame) -> DataFrame:
 
 
 def _crowded_cubes(demand: DataFrame, filed: DataFrame, crowded_probes: int) -> DataFrame:
-    busy = demand.where(f"probes > {crowded_probes} AND level > {_FINEST_LEVEL}")
-    filled = filed.groupBy(*_CUBE).count().where(f"count > {CROWDED_TARGETS}")
-    return snapshot(busy.join(filled, _CUBE).select(*_CUBE), "crowded-cubes")
+    filled = filed.groupBy(*_CUBE).count().where(f"count > {CROWDED_TARGETS} AND level > {_FINEST_LEVEL}")
+    crowded = filled.join(demand, _CUBE, "left").where(f"probes > {crowded_probes} OR count > {MAX_TARGETS}")
+    return snapshot(crowded.select(*_CUBE), "crowded-cubes")
 
 
 def _file_in_cubes(targets: DataFrame, levels: list[int]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.text import fits
 from tallyloom.operators.checks import passing_rows
-from tallyloom.operators.joins import join_summary
+from tallyloom.operators.joins import join_fanning_out, join_summary
 from tallyloom.plans.cafes.tables import CAFE_TYPES
 
 RESTAURANT = ["cafe_name", "cafe_type", "longitude", "latitude"]
@@ -44,6 +44,12 @@ def restaurants(reports: DataFrame, menus: DataFrame) -> DataFrame:
     return join_summary(reported_places(reports), with_menu, ["cafe_name"])
 
 
+def restaurant_types(reports: DataFrame, menus: DataFrame) -> DataFrame:
+    """The ``cafe_name`` and ``cafe_type`` of the restaurants, each pair once however many places share it."""
+    pairs = passing_rows(reports, RESTAURANT_RULES).select("cafe_name", "cafe_type").distinct()
+    return pairs.join(passing_rows(menus, MENU_RULES), "cafe_name", "left_semi")
+
+
 def restaurant_names(reports: DataFrame, menus: DataFrame) -> DataFrame:
     """Each ``cafe_name`` that has at least one restaurant."""
     return restaurants(reports, menus).select("cafe_name").distinct()
@@ -71,9 +77,8 @@ def shifts(reports: DataFrame) -> DataFrame:
 def work_dates(reports: DataFrame, menus: DataFrame) -> DataFrame:
     """The links with their :func:`shifts`, by restaurant name: a chain's managers are not repeated for each place."""
     of_restaurants = join_summary(shifts(reports), restaurant_names(reports, menus), ["cafe_name"])
-    return of_restaurants.join(managers(reports), "manager").select(
-        "cafe_name", *MANAGER, "shift_start_at", "shift_end_at"
-    )
+    linked = join_fanning_out(of_restaurants, managers(reports), "manager")
+    return linked.select("cafe_name", *MANAGER, "shift_start_at", "shift_end_at")
 
 
 def manager_counts(reports: DataFrame) -> DataFrame:

@@ -34,11 +34,15 @@ def rebuild_cafes(change: Change, reports: DataFrame, menus: DataFrame) -> None:
 
 
 def fill_shift_dates(change: Change, reports: DataFrame, menus: DataFrame) -> DataFrame:
-    """Store and return the dated links by name. Keyed links that the warehouse holds are rewritten with the dates."""
-    dated = change.replace(LINKS_BY_NAME, entities.work_dates(reports, menus))
-    if LINKS.name in change.tables:
-        _store_links(change, entities.shifts(reports))
-        enforce(change, [LINKS])
+    """Rewrite the links with their dates, and return them by name. Restaurants and managers are loaded if missing."""
+    if LINKS.name not in change.tables:
+        change.replace_all(_restaurants_and_managers(reports, menus))
+    dated, _ = run_together(
+        change.spark,
+        lambda: change.replace(LINKS_BY_NAME, entities.work_dates(reports, menus)),
+        lambda: _store_links(change, entities.shifts(reports)),
+    )
+    enforce(change, [LINKS])
     return dated
 
 

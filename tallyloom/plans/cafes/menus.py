@@ -35,7 +35,9 @@ def priciest_dishes(restaurants: DataFrame, menus: DataFrame, section: str = PIZ
     """Each restaurant's dearest dish in ``section``; of equally dear ones, the least name."""
     dishes = menus.selectExpr("cafe_name", f"inline({_dishes(section)}) AS (dish, price)")
     priced = dishes.withColumn("amount", F.expr(number_of("price", "double"))).where("amount IS NOT NULL")
-    dearest = priced.groupBy("cafe_name").agg(F.expr("min(struct(-amount, dish, price)) AS dearest"))
+    # The double orders numbers of any size, and the decimal those that a double cannot tell apart.
+    order = f"struct(-amount, -{number_of('price', 'decimal(38,28)')}, dish, price)"
+    dearest = priced.groupBy("cafe_name").agg(F.expr(f"min({order}) AS dearest"))
     return join_summary(restaurants, dearest, ["cafe_name"]).selectExpr(
         *RESTAURANT, "dearest.dish", f"{number_of('dearest.price', 'decimal(12,2)')} AS price"
     )

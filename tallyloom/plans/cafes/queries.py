@@ -34,7 +34,8 @@ def manager_work_dates(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def top_by_check(spark: SparkSession, data_dir: str, view_name: str = "cafe_top_by_check") -> DataFrame:
     """Define a session view of the three restaurants of each type with the highest mean check, and read it."""
-    sources = {"restaurants": read_restaurants(spark, data_dir), "daily_sales": _sales(spark, data_dir)}
+    restaurants = entities.restaurant_types(*read_inputs(spark, data_dir, "cafe_reports", "cafe_menus"))
+    sources = {"restaurants": restaurants, "daily_sales": _sales(spark, data_dir)}
     spark.sql(reports.top_by_check_view("cafe_name").sql, **sources).createOrReplaceTempView(view_name)
     return read_live_view(spark, view_name).toDF(*reports.TOP_BY_CHECK_HEADINGS)
 

@@ -108,7 +108,7 @@ def order_details(shop: Version) -> DataFrame:
 
 def customer_growth(before: Version, after: Version) -> DataFrame:
     """Every customer, with the orders they had in one version of the shop and those added up to a later one."""
-    earlier = before.read(ORDERS.name).selectExpr("customer_id", "1 AS earlier", "0 AS now")
+    earlier = before.read_or_empty(ORDERS).selectExpr("customer_id", "1 AS earlier", "0 AS now")
     current = after.read(ORDERS.name).selectExpr("customer_id", "0 AS earlier", "1 AS now")
     counts = earlier.union(current).groupBy("customer_id").agg(
         F.expr("sum(earlier) AS first_orders"), F.expr("sum(now - earlier) AS added_orders")

@@ -26,6 +26,15 @@ def normalize(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     return loads.order_details(change)
 
 
+def add_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Add a folder's new sales to the shop tables, and return each customer's earlier and added orders."""
+    warehouse = open_warehouse(spark, output_dir)
+    before = warehouse.current()
+    with warehouse.change() as change:
+        loads.add_sales(change, _raw(spark, data_dir))
+    return loads.customer_growth(before, change)
+
+
 def rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rule that each raw sale breaks."""
     return sales.broken_rules(_raw(spark, data_dir))

@@ -153,11 +153,11 @@ FROM food_orders
 def event_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """One field of a JSON document, read as a whole number whether it is quoted or not."""
     fields = read_input(spark, data_dir, "events").selectExpr("event_id", f"{member(tagged('props'), 'k')} AS k")
-    return fields.withColumn("k", F.expr(integer_of("k")))
+    return fields.withColumn("k", F.expr(integer_of("k", "bigint")))
 
 
 EVENT_COUNTERS = r"""
-SELECT event_id, IF(regexp_full_match(text, '[+-]?\d+'), try_cast(text AS INT), NULL) AS k
+SELECT event_id, IF(regexp_full_match(text, '[+-]?\d+'), try_cast(text AS BIGINT), NULL) AS k
 FROM (SELECT event_id, try_cast(props AS JSON) ->> 'k' AS text FROM events)
 """
 

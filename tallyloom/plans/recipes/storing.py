@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.plans.payroll.tables import POSTED
 from tallyloom.plans.rail.feed import latest_cars, valid_messages
 from tallyloom.plans.rail.sql import VALID_MESSAGES
 from tallyloom.plans.rail.tables import CAR_TYPE_ROWS, CAR_TYPES
@@ -107,9 +108,9 @@ STATUSES_OF_ORDER = "SELECT order_id, status_dt, status_id FROM order_statuses W
 
 
 def open_project_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Define a session view of the hours that each active project has left, and read it."""
+    """Define a session view of the hours that each active project has left after its posted logs, and read it."""
     projects, logs = read_inputs(spark, data_dir, "projects", "work_logs")
-    spent = logs.groupBy(F.col("project_id").alias("id")).agg(F.sum("work_hours").alias("hours"))
+    spent = logs.where(POSTED).groupBy(F.col("project_id").alias("id")).agg(F.sum("work_hours").alias("hours"))
     active = projects.where("is_active").join(spent, "id", "left")
     hours_left = active.selectExpr("id", "estimated_time - coalesce(hours, 0) AS hours_left")
     hours_left.createOrReplaceTempView("open_projects")
@@ -117,7 +118,8 @@ def open_project_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 OPEN_PROJECT_HOURS = """
-SELECT id, (estimated_time - (SELECT coalesce(sum(work_hours), 0) FROM work_logs WHERE project_id = id))::BIGINT
+WITH posted AS (SELECT * FROM work_logs WHERE is_paid IS NOT NULL)
+SELECT id, (estimated_time - (SELECT coalesce(sum(work_hours), 0) FROM posted WHERE project_id = id))::BIGINT
            AS hours_left
 FROM projects WHERE is_active
 """

@@ -29,7 +29,7 @@ def write_csv(rows: DataFrame, path: str, null_token: str = "null") -> None:
 def read_csv(
     spark: SparkSession, path: str, columns: Columns, null_token: str = "null", line_end: str = "\n"
 ) -> DataFrame:
-    """Read an export. A wrong header, a wrong number of fields or a value of the wrong type fails the job.
+    """Read an export. A wrong header, a wrong number of fields or a value that does not fit fails the job.
 
     Quoted text may hold line breaks, so a file cannot be split: deliver a large export as many files. ``line_end`` is
     stated rather than detected, because detection also rewrites the line breaks inside quoted text.
@@ -49,5 +49,12 @@ def _typed_field(name: str, sql_type: str) -> str:
     value = f"try_cast({text} AS {sql_type})"
     if sql_type == "date":
         value = f"IF({text} RLIKE :iso_date, {value}, NULL)"
+    elif sql_type.startswith("decimal"):
+        # A cast rounds away what lies beyond the scale, which shows in the significant digits.
+        value = f"IF({_significant_digits(text)} = {_significant_digits(f'string({value})')}, {value}, NULL)"
     complaint = f"raise_error(concat('a CSV field is no {sql_type}: \"', {text}, '\"'))"
     return f"IF({text} = :null_token, NULL, coalesce({value}, {complaint})) AS {quoted(name)}"
+
+
+def _significant_digits(number: str) -> str:
+    return f"trim(BOTH '0' FROM regexp_replace({number}, '[eE].*|[^0-9]', ''))"
