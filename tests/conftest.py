@@ -48,18 +48,25 @@ def as_if_large(configure):
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def tables_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=4)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def small_dir(tables_dir):
+    return f"{tables_dir}/sf0.001"
 
 
 @pytest.fixture(scope="session")
-def large_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+def medium_dir(tables_dir):
+    return f"{tables_dir}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_dir(tables_dir):
+    return f"{tables_dir}/sf0.1"
 
 
 @pytest.fixture(scope="session")

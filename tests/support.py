@@ -2,7 +2,8 @@
 
 import math
 import random
-from itertools import count
+from contextlib import contextmanager
+from itertools import count, takewhile
 from pathlib import Path
 
 import duckdb
@@ -15,7 +16,7 @@ from tallyloom.schema import ddl
 from tallyloom.sources.inputs import INPUT_COLUMNS
 
 UNIQUE_KEYS = {"id", "object_id", "c_custkey", "o_orderkey"}
-NEVER_NULL = UNIQUE_KEYS | {"feed_id", "sent_at", "logged_at", "event_id", "l_orderkey"}
+NEVER_NULL = UNIQUE_KEYS | {"feed_id", "discount_id", "waybill_id", "sent_at", "logged_at", "event_id", "l_orderkey"}
 
 
 def table(spark, schema, rows):
@@ -40,6 +41,21 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_plans(spark):
+    """Gives a list that, after the block, holds the plans of all actions run inside it, writes included."""
+
+    def newest_first():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return map(executions.apply, reversed(range(executions.size())))
+
+    plans, last = [], next((execution.executionId() for execution in newest_first()), -1)
+    yield plans
+    recent = takewhile(lambda execution: execution.executionId() > last, newest_first())
+    plans += [execution.physicalPlanDescription() for execution in recent]
+
+
 def run_sql(sql, data_dir):
     """The result of DuckDB SQL over the input tables."""
     with duckdb.connect() as database:
@@ -95,17 +111,18 @@ def write_rough_copy(data_dir, folder, share=0.04):
 
     for name, columns in INPUT_COLUMNS.items():
         source = pq.read_table(f"{data_dir}/{name}.parquet")
-        unique = {"order_id"} if name == "food_orders" else UNIQUE_KEYS & set(columns)
+        first = next(iter(columns))
+        unique = {first} if name in ("food_orders", "rail_clients") else UNIQUE_KEYS & set(columns)
         rows = source.to_pylist()
         for row in rows:
             for column in (column for column in columns if column not in NEVER_NULL | unique):
                 # Nearly every outline would lose a corner, so most are spared.
                 if column != "district_geom" or chance.random() < share:
                     row[column] = blanked(row[column])
-        if name == "rail_feed":
-            # Messages with one number must stay copies of each other.
-            by_number = {row["feed_id"]: row for row in rows}
-            rows = [by_number[row["feed_id"]] for row in rows]
+        if name in ("rail_feed", "rail_discounts", "rail_waybills"):
+            # Rows with one number must stay copies of each other.
+            by_number = {row[first]: row for row in rows}
+            rows = [by_number[row[first]] for row in rows]
         if not unique:
             rows += chance.sample(rows, int(share * len(rows)))
         chance.shuffle(rows)

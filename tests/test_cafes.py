@@ -5,6 +5,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tallyloom.operators.joins import PARTNERS_PER_SHARE
@@ -167,3 +168,28 @@ def test_later_checks_do_not_leak_into_forecasts(spark, small_dir):
         rows_of(forecast.forecast_checks(rows, CUTOFF).drop("actual_check")) for rows in (reports, altered)
     )
     assert plain == changed
+
+
+def test_the_links_of_one_manager_name_are_spread_over_tasks(spark, inputs, warehouse, output_dir):
+    names = [f"Cafe {number}" for number in range(4 * PARTNERS_PER_SHARE)]
+    inputs.add("cafe_reports", [report(name, CUTOFF, 1, manager_phone=name) for name in names])
+    with_menus(inputs, *names[:5])
+    links = queries.manager_work_dates(spark, inputs.path, output_dir)
+    per_task = [row["count"] for row in links.groupBy(F.col("_metadata.file_name")).count().collect()]
+    assert sum(per_task) == 5 * len(names) and max(per_task) < 0.6 * sum(per_task)
+    assert warehouse.read("links").where("shift_start_at IS NOT NULL").count() == sum(per_task)
+
+
+def test_menu_prices_keep_all_their_digits(spark, inputs):
+    pizzas = '{"a": 2.67499999999999999999, "b": 2.675, "c": 15E-1, "d": "3", "e 7,": -0}'
+    inputs.add("cafe_reports", [report("A", CUTOFF, 1)])
+    inputs.add("cafe_menus", [{"cafe_name": "A", "menu": f'{{"Пицца": {pizzas}}}'}])
+    prices = {dish: price and str(price) for dish, price in rows_of(queries.menu_items(spark, inputs.path), "dish", "price")}
+    assert prices == {"a": "2.67", "b": "2.68", "c": "1.50", "d": None, "e 7,": 0}
+    assert rows_of(queries.priciest_dishes(spark, inputs.path), "dish") == [("b",)]
+
+
+def test_a_menu_beyond_the_parser_is_reported(spark, inputs):
+    inputs.add("cafe_menus", [{"cafe_name": "A", "menu": f'{{"{"x" * 60_000}": {{"tea": 1}}}}'}])
+    with pytest.raises(SparkRuntimeException, match="a JSON key has"):
+        queries.menu_items(spark, inputs.path).collect()

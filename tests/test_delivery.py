@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators.checks import IntegrityError
 from tallyloom.plans.delivery import orders, profiling, queries, views
-from tallyloom.plans.delivery.order_reports import payment_states
+from tallyloom.plans.delivery.estimates import unpaid_risks
 from tallyloom.plans.delivery.tables import ORDERS
 from tallyloom.plans.recipes import grouping
 from tallyloom.sources.inputs import read_input
 from tallyloom.sources.loading import next_free_key
-from tests.support import plan_of, rows_of, run_sql, table
+from tests.support import InputFolder, plan_of, rows_of, run_sql, table
 
 MORNING, EVENING = datetime(2024, 12, 1, 9), datetime(2024, 12, 1, 21)
 
@@ -166,13 +166,14 @@ def test_active_users_are_close_to_the_exact_counts(spark, large_dir):
         assert estimated[:3] == counted[:3] and estimated[3] == pytest.approx(counted[3], rel=0.03, abs=1)
 
 
-def test_unpaid_orders_get_higher_risks(spark, data_dir, medium_dir):
-    # Blanking a paid status makes an order look unpaid, so the outcomes to judge by come from the intact tables.
-    outcomes = dict(
-        payment_states(read_input(spark, medium_dir, "order_statuses")).select("order_id", "unpaid").collect()
-    )
-    scored = queries.unpaid_risks(spark, data_dir).collect()
-    unpaid, paid = (np.array([row.risk for row in scored if outcomes[row.order_id] is side]) for side in (True, False))
+@pytest.mark.parametrize("null_share", [0, 0.1])
+def test_unpaid_orders_get_higher_risks(spark, large_dir, null_share):
+    placed = read_input(spark, large_dir, "food_orders")
+    blanked = {name: F.when(F.rand(seed) >= null_share, placed[name]) for seed, name in enumerate(placed.columns[1:])}
+    statuses = read_input(spark, large_dir, "order_statuses")
+    scored = unpaid_risks(placed.withColumns(blanked), statuses, date(2024, 10, 1)).collect()
+    unpaid, paid = (np.array([row.risk for row in scored if row.unpaid is side]) for side in (True, False))
+    assert len(scored) >= 1000
     assert all(0 < row.risk < 1 for row in scored)
     assert (np.sign(unpaid[:, None] - paid).mean() + 1) / 2 >= 0.65
 
@@ -202,3 +203,50 @@ def test_the_profile_logs_the_rows_that_it_stored(spark, small_dir, warehouse, o
     assert len(logged) == 15
     assert slowest == list(enumerate(sorted((row.run_time for row in logged), reverse=True)[:5], start=1))
     assert all(warehouse.read(f"reports.{row.statement}").count() == row.row_count for row in logged)
+
+
+def test_a_second_delivery_brings_its_booked_payments_and_statuses(spark, tmp_path, warehouse, output_dir):
+    def book(order_id, booked_id):
+        folder = InputFolder(tmp_path / f"order-{order_id}")
+        folder.add("food_orders", [{"order_id": order_id, "payments": [(booked_id, Decimal(1)), (None, Decimal(2))]}])
+        folder.add("order_statuses", [status(order_id, 2, MORNING)])
+        return rows_of(queries.add_payments(spark, folder.path, output_dir), "payment_id", "paid_rows")
+
+    ((first_id, _),) = book(1, 5)
+    ((second_id, paid_rows),) = book(2, first_id + 1)
+    assert second_id > first_id + 1 > 6 and paid_rows == 2
+    with pytest.raises(IntegrityError, match="taken"):
+        book(3, second_id)
+    assert rows_of(warehouse.read("payments"), "payment_id") == [(5,), (first_id,), (first_id + 1,), (second_id,)]
+
+
+def test_a_migration_publishes_everything_or_nothing_and_only_once(
+    spark, inputs, warehouse, output_dir, stop_before_publishing
+):
+    inputs.add("food_orders", [{"order_id": 70, "payments": [(None, Decimal(2))], "order_items": [("dish", 1)]}])
+    inputs.add("order_statuses", [status(70, 1, None), status(1, 1, MORNING)])
+    for name in ("food_users", "dishes"):
+        inputs.add(name, [])
+    stop_before_publishing()
+    with pytest.raises(InterruptedError):
+        queries.migrate(spark, inputs.path, output_dir)
+    assert not warehouse.current().tables
+    for _ in range(2):
+        assert rows_of(queries.migrate(spark, inputs.path, output_dir)) == [(70, 1, 0, 1, 1, 2, 1, 1)]
+    assert warehouse.version(1).tables == warehouse.version(2).tables
+    assert rows_of(warehouse.read("orphan_statuses"), "order_id") == [(1,)]
+
+
+def test_adding_the_same_orders_again_adds_none(spark, inputs, output_dir):
+    inputs.add("food_orders", [{"order_id": 70}])
+    queries.add_orders(spark, inputs.path, output_dir)
+    inputs.add("food_orders", [{"order_id": 30}])
+    stored = queries.add_orders(spark, inputs.path, output_dir)
+    assert rows_of(stored, "source_order_id", "order_id", "appended") == [(30, 2, True), (70, 1, False)]
+
+
+def test_status_reports_do_no_needless_work(spark, small_dir):
+    scans = [line for line in plan_of(queries.statuses_at_latest_time(spark, small_dir)).splitlines() if "FileScan" in line]
+    assert sum("status_dt" in scan for scan in scans) == 1
+    one_city = plan_of(queries.unpaid_orders(spark, small_dir, city_id=1))
+    assert one_city.index("partial_max") < one_city.index("LeftSemi")

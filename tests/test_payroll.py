@@ -2,14 +2,18 @@
 
 import json
 from datetime import date, datetime, timedelta
+from functools import partial
+from pathlib import Path
 
 import pytest
 
-from tallyloom.plans.payroll import closing, queries, reports
-from tallyloom.plans.payroll.tables import POSTED, RATE_HISTORY, open_books
+from tallyloom.operators.checks import IntegrityError
+from tallyloom.plans.payroll import closing, history, queries, reports
+from tallyloom.plans.payroll.books import open_books
+from tallyloom.plans.payroll.tables import POSTED, RATE_HISTORY
 from tallyloom.sources.inputs import read_inputs
 from tallyloom.sources.loading import enforce
-from tests.support import rows_of, table
+from tests.support import InputFolder, rows_of, table
 
 NOW = datetime(2024, 12, 20, 18)
 TODAY = NOW.date()
@@ -25,15 +29,21 @@ def log(employee, project, hours, **values):
     return {"employee_id": employee, "project_id": project, "work_hours": hours, **usual, **values}
 
 
+def deliver(folder, rates, projects=(), logs=()):
+    folder.add("employees", [{"id": key, "employee_name": key, "rate": rate} for key, rate in rates.items()])
+    folder.add("projects", list(projects))
+    folder.add("work_logs", list(logs))
+    return folder.path
+
+
 @pytest.fixture
 def books(inputs):
-    def write(rates, projects=(), logs=()):
-        inputs.add("employees", [{"id": key, "employee_name": key, "rate": rate} for key, rate in rates.items()])
-        inputs.add("projects", list(projects))
-        inputs.add("work_logs", list(logs))
-        return inputs.path
+    return partial(deliver, inputs)
+
 
-    return write
+@pytest.fixture
+def later(tmp_path):
+    return partial(deliver, InputFolder(tmp_path / "later"))
 
 
 def test_the_floor_and_rounding_apply_at_every_change(spark, books):
@@ -152,3 +162,71 @@ def test_closing_a_month_applies_nothing_twice(spark, books, warehouse, output_d
     assert rows_of(warehouse.read("logs"), "work_hours") == [(4,), (6,), (8,), (20,)]
     assert rows_of(warehouse.read("rate_history"), "step", "rate") == [(0, 1000), (1, 1100)]
     assert rows_of(warehouse.read("reports.review_notices_2024_12")) == [(date(2024, 12, 1), "a")]
+
+
+def test_entries_in_a_later_file_are_posted_once(spark, books, warehouse, output_dir):
+    data_dir = books({"a": 1000}, [{"id": "p"}], [log("a", "p", 1, is_paid=None)])
+    queries.log_work(spark, data_dir, output_dir)
+    books({"b": 900}, [], [log("b", "p", 2, is_paid=None), log("b", "p", 3)])
+    assert rows_of(queries.log_work(spark, data_dir, output_dir), "work_hours", "outcome") == [(2, "accepted")]
+    assert queries.log_work(spark, data_dir, output_dir).isEmpty()
+    assert rows_of(warehouse.read("logs"), "work_hours") == [(1,), (2,), (3,)]
+
+    next(Path(data_dir).glob("work_logs.parquet/part-*")).touch()
+    with pytest.raises(IntegrityError, match="changed after"):
+        queries.log_work(spark, data_dir, output_dir)
+
+
+def test_january_adds_to_december_and_undoes_nothing(spark, books, later, warehouse, output_dir):
+    old = {**call("old", ("a", 10)), "is_active": True}
+    queries.close_month(spark, books({"a": 1000}, [old], [log("a", "old", 8, is_paid=None)]), output_dir)
+    january = {"work_date": date(2025, 1, 9), "logged_at": datetime(2025, 1, 9)}
+    logs = [log(who, project, 5, is_paid=None, **january) for who, project in [("a", "old"), ("a", "new"), ("b", "new")]]
+    data_dir = later({"a": 1000, "b": 700}, [old, {"id": "new"}], [*logs, log("b", "new", 2, **january)])
+    for _ in range(2):
+        pay = queries.close_month(spark, data_dir, output_dir, date(2025, 1, 1))
+        assert rows_of(pay) == [("a", 5, 0, 1100, 5500), ("b", 7, 0, 700, 4900)]
+    assert rows_of(warehouse.read("refused_entries"), "project_id", "outcome") == [("old", "project_closed")]
+    assert rows_of(warehouse.read("rate_history"), "employee_id", "rate") == [("a", 1000), ("a", 1100), ("b", 700)]
+    assert rows_of(warehouse.read("reports.salaries_2024_12"), "salary") == [(8800,)]
+
+
+def test_a_repeated_delivery_adds_no_log_or_bonus(spark, books, warehouse, output_dir):
+    projects = [{"id": name, "estimated_time": 9, "is_active": True} for name in ("asked", "spared")]
+    data_dir = books({"a": 1000}, projects, [log("a", "asked", 1, is_paid=None), log("a", "spared", 0, is_paid=None)])
+    for _ in range(2):
+        accounts = queries.take_delivery(spark, data_dir, output_dir, close=["asked"])
+        assert rows_of(accounts) == [("asked", 1, 1, 1, 0, 6, 7), ("spared", 1, None, 0, 1, 0, 0)]
+    assert rows_of(queries.close_projects(spark, data_dir, output_dir, ["spared"]), "outcome") == [("closed",)]
+
+
+def test_indexing_first_leaves_the_opening_rates_in_the_history(spark, books, output_dir):
+    data_dir = books({"a": 1000, "b": 1})
+    queries.index_rates(spark, data_dir, output_dir)
+    opening = queries.rate_history(spark, data_dir, output_dir).where("step = 0")
+    assert rows_of(opening) == [("a", 0, 1000, date(2020, 12, 26)), ("b", 0, 1, date(2020, 12, 26))]
+
+
+def test_only_new_rates_enter_the_history_and_none_can_be_blanked(spark, books, tmp_path, warehouse, output_dir):
+    def change_staff(name, people):
+        batch = InputFolder(tmp_path / name)
+        batch.add("employees", [dict(zip(("id", "employee_name", "rate"), person)) for person in people])
+        return dict(rows_of(queries.change_staff(spark, batch.path, output_dir, TODAY), "employee_id", "action"))
+
+    queries.opening_rates(spark, books({"a": 1, "b": 2, "c": 3}), output_dir)
+    people = [("a", "renamed", 1), ("b", "b", 20), ("d", "d", 4), ("e", "e", None)]
+    assert change_staff("first", people) == {"a": "changed", "b": "changed", "c": "kept", "d": "hired", "e": "hired"}
+    assert set(change_staff("again", people).values()) == {"unchanged", "kept"}
+    with pytest.raises(IntegrityError, match="blanked"):
+        change_staff("blank", [("a", "a", None), ("f", "f", 6)])
+    added = warehouse.read("rate_history").where(f"from_date = '{TODAY}'")
+    assert rows_of(added, "employee_id", "step", "rate") == [("b", 1, 20), ("d", 0, 4)]
+
+
+def test_differences_between_snapshots_are_appended_to_the_history(spark, books, warehouse, output_dir):
+    queries.opening_rates(spark, books({"a": 1, "b": 2}), output_dir)
+    after = table(spark, "id string, rate bigint", [("a", 1), ("b", 5), ("c", 7)])
+    with warehouse.change() as change:
+        history.capture_rate_changes(change, change.read("employees"), after, TODAY)
+    stored = rows_of(warehouse.read("rate_history"), "employee_id", "step", "rate")
+    assert stored == [("a", 0, 1), ("b", 0, 2), ("b", 1, 5), ("c", 0, 7)]

@@ -6,7 +6,7 @@ import pytest
 
 from tallyloom.plans.rail import queries, rolling_stock
 from tallyloom.sources.inputs import read_input
-from tests.support import rows_of
+from tests.support import InputFolder, rows_of
 
 NOON = datetime(2024, 5, 1, 12)
 
@@ -97,3 +97,45 @@ def test_closing_stations_publishes_those_that_remain(spark, inputs, warehouse,
         remaining = queries.close_railway(spark, inputs.path, output_dir)
         assert rows_of(remaining, "stop_no") == [(2,), (3,)] and remaining.dtypes == routes.dtypes
         assert rows_of(warehouse.read("stations"), "station_code") == [(14000,)]
+
+
+def test_a_late_batch_does_not_overwrite_newer_rolling_stock(spark, tmp_path, output_dir):
+    newer = message(10, car_type=3, arrival_station=2, date_entry=date(2020, 1, 1))
+    older = message(5, car_type=4, arrival_station=1, shipment_id=9)
+    for batch in (newer, older):
+        folder = InputFolder(tmp_path / f"batch-{batch['feed_id']}")
+        folder.add("rail_feed", [batch])
+        stored = queries.load_rolling_stock(spark, folder.path, output_dir)
+    assert rows_of(stored, "car_type", "arrival_station", "date_entry", "shipment_id") == [(3, 2, date(2020, 1, 1), None)]
+
+
+def test_the_database_follows_a_later_waybill_and_keeps_its_keys(spark, inputs, warehouse, output_dir):
+    def waybill(number, shipment, sender):
+        return {"waybill_id": number, "shipment_id": shipment, "sender_id": sender}
+
+    inputs.add("rail_clients", [{"client_id": 1, "client_name": "Mill"}])
+    inputs.add("rail_discounts", [{"discount_id": n, "client_id": client} for n, client in enumerate([1, 1, 8, None, None])])
+    inputs.add("rail_waybills", [waybill(1, 20, 1), waybill(2, 99, 1)])
+    inputs.add("rail_feed", [message(1, shipment_id=10, arrival_station=1), message(2, shipment_id=20, arrival_station=2)])
+    shown = ("shipment_id", "sender_name", "couplings", "arrival_station")
+    assert rows_of(queries.build_database(spark, inputs.path, output_dir), *shown) == [(10, None, 0, None), (20, "Mill", 1, 2)]
+    assert rows_of(warehouse.read("rejected_discounts"), "reason") == [("second_discount",), ("unknown_client",)]
+    keys = rows_of(warehouse.read("couplings"), "coupling_id", "train_id", "car_id")
+
+    inputs.add("rail_waybills", [waybill(3, 20, 8)])
+    assert rows_of(queries.build_database(spark, inputs.path, output_dir), *shown) == [(10, None, 1, 1)]
+    assert rows_of(warehouse.read("couplings"), "coupling_id", "train_id", "car_id") == keys
+    assert rows_of(warehouse.read("rejected_waybills"), "reason") == [("unknown_sender",), ("unknown_shipment",)]
+    assert rows_of(warehouse.read("rejected_shipments"), "shipment_id", "reason") == [(20, "bad_waybill")]
+    assert rows_of(warehouse.read("rejected_messages"), "feed_id", "reason") == [(2, "unknown_shipment")]
+
+
+def test_retiring_again_changes_no_stored_row(spark, inputs, warehouse, output_dir):
+    old, ended = {"date_entry": date(2000, 1, 1)}, {"detach_date": datetime(2024, 6, 1)}
+    inputs.add("rail_feed", [message(1, **old, **ended), message(2, car_number=2, **old), message(3, car_number=3, **ended)])
+    outcomes = rows_of(queries.retire_cars(spark, inputs.path, output_dir).drop("date_entry"))
+    assert outcomes == [(1, 0, "deleted", False), (2, 1, "refused", True), (3, 0, "kept", True)]
+    first = warehouse.current()
+    queries.retire_cars(spark, inputs.path, output_dir)
+    for name in ("cars", "passports", "couplings", "trains"):
+        assert rows_of(warehouse.read(name)) == rows_of(first.read(name))

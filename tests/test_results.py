@@ -18,9 +18,13 @@ from tallyloom.plans.payroll import sql as payroll_sql
 from tallyloom.plans.rail import queries as rail
 from tallyloom.plans.rail import sql as rail_sql
 from tallyloom.plans.recipes import changing, computing, grouping, joining, selecting, storing
-from tests.support import assert_matches_sql, plan_of
+from tests.support import assert_matches_sql, plan_of, recorded_plans
 
 EXPECTED = {
+    rail.build_database: rail_sql.SHIPMENT_OVERVIEW,
+    rail.load_clients: rail_sql.CLIENT_ACCOUNTS,
+    rail.retire_cars: rail_sql.RETIREMENTS,
+    rail.merge_trains: rail_sql.FIRST_MERGED_TRAINS,
     rail.load_freight: rail_sql.ITINERARIES,
     rail.load_rolling_stock: rail_sql.TRAIN_MAKEUP,
     rail.backfill_shipment_links: rail_sql.SHIPMENT_CARRIERS,
@@ -53,6 +57,9 @@ EXPECTED = {
     payroll.projected_rates: payroll_sql.PROJECTED_RATES,
     payroll.opening_rates: payroll_sql.OPENING_RATES,
     payroll.rate_history: payroll_sql.RATE_HISTORY,
+    payroll.take_delivery: payroll_sql.ACCOUNTS_AFTER_ONE_DELIVERY,
+    payroll.change_staff: payroll_sql.NEW_STAFF,
+    payroll.notices_for_period: payroll_sql.NOTICES_FOR_PERIOD,
     payroll.log_work: payroll_sql.ENTRY_OUTCOMES,
     payroll.close_projects: payroll_sql.PROJECT_CLOSURES,
     payroll.best_workers: payroll_sql.BEST_WORKERS,
@@ -61,6 +68,8 @@ EXPECTED = {
     payroll.review_notices: payroll_sql.REVIEW_NOTICES,
     payroll.project_costs: payroll_sql.PROJECT_COSTS,
     payroll.close_month: payroll_sql.MONTH_END_PAY,
+    delivery.migrate: delivery_sql.MIGRATED_ORDERS,
+    delivery.add_orders: delivery_sql.FIRST_APPENDED_ORDERS,
     delivery.retype_users: delivery_sql.RETYPED_USERS,
     delivery.renumber_orders: delivery_sql.RENUMBERED_ORDERS,
     delivery.add_payments: delivery_sql.BOOKED_PAYMENTS,
@@ -110,6 +119,7 @@ GENERATED_KEYS = {
         "train_id": ["train_number"],
         "car_id": ["car_number"],
     },
+    rail.merge_trains: {"train_id": ["train_number"]},
     cars.normalize: {
         "order_id": ["person_name", "phone", "brand", "model", "color", "sale_date", "price"],
         "customer_id": ["person_name", "phone"],
@@ -128,8 +138,11 @@ def comparisons(request, spark):
     data_dir = request.getfixturevalue(request.param)
     selected = [item.callspec.params["job"] for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
-    yield {job: pool.submit(compare, spark, data_dir, job) for job in dict.fromkeys(selected)}
-    pool.shutdown(cancel_futures=True)
+    with recorded_plans(spark) as plans:
+        yield {job: pool.submit(compare, spark, data_dir, job) for job in dict.fromkeys(selected)}
+        pool.shutdown(cancel_futures=True)
+    # A job that writes does its work before it returns, so those plans count as much as that of its result.
+    assert plans and not [plan for plan in plans if any(step in plan for step in UNWANTED_STEPS)]
 
 
 @pytest.mark.parametrize("job", EXPECTED | RECIPES, ids=lambda job: f"{job.__module__.split('.')[2]}.{job.__name__}")

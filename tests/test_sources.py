@@ -235,3 +235,13 @@ def test_a_failed_action_is_raised_after_the_others_end(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda: 1 / 0, lambda: finished.append(spark.range(3).count()))
     assert finished == [3]
+
+
+@pytest.mark.parametrize("amount", ["7.25", "725e-2", "0.04"])
+def test_a_decimal_is_never_rounded_to_fit(spark, tmp_path, amount):
+    (tmp_path / "fits.csv").write_text("amount\n7.2000\n-0\n1e1\n.5\n")
+    fitting = read_csv(spark, str(tmp_path / "fits.csv"), {"amount": "decimal(3,1)"})
+    assert [str(row.amount) for row in fitting.collect()] == ["7.2", "0.0", "10.0", "0.5"]
+    (tmp_path / "long.csv").write_text(f"amount\n{amount}\n")
+    with pytest.raises(Exception, match="no decimal"):
+        read_csv(spark, str(tmp_path / "long.csv"), {"amount": "decimal(3,1)"}).collect()

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tallyloom.functions import geodesy
+from tallyloom.operators import nearest
 from tallyloom.operators.containment import join_within
 from tallyloom.operators.nearest import closest_pair, nearest_rivals
 from tallyloom.plans.cafes import queries as cafes
@@ -139,6 +140,23 @@ def test_a_chain_with_a_town_to_itself_finds_its_rivals_in_the_next(spark):
     assert_nearest(spark, found, chain + town)
 
 
+def test_an_outpost_does_not_meet_a_whole_town_in_one_cube(spark, monkeypatch):
+    chance = random.Random(3)
+    places = [(f"n{n}", "bar", 30 + chance.random(), 50 + chance.random()) for n in range(120)]
+    places.append(("outpost", "bar", 179.9, 0.0))
+    fullest, meet = [], nearest._meet
+
+    def watched(probes, filed):
+        fullest.extend(row["count"] for row in filed.groupBy("level", "cube_x", "cube_y", "cube_z").count().collect())
+        return meet(probes, filed)
+
+    monkeypatch.setattr(nearest, "MAX_TARGETS", 60)
+    monkeypatch.setattr(nearest, "_meet", watched)
+    located = table(spark, "name string, kind string, longitude double, latitude double", places)
+    assert_nearest(spark, nearest_rivals(located, "kind", "name"), places)
+    assert max(fullest) <= 60
+
+
 def test_closest_pair_matches_brute_force(spark, as_if_large):
     far_apart = [place for place in scattered_places() if place[1] in ("inn", "stall", "kiosk")]
     for places in (scattered_places(), far_apart):

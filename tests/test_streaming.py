@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from tallyloom.plans.delivery.payments import book_payments, payment_requests
 from tallyloom.plans.delivery.status_log import quarterly_log
+from tallyloom.plans.payroll import rates
 from tallyloom.sources.inputs import stream_input
 from tallyloom.streaming import batches, queries, sql
 from tallyloom.streaming.delivery import CITY_SALES
@@ -104,3 +105,26 @@ def test_a_running_stream_picks_up_new_files_and_merges_its_parts(spark, inputs,
     assert rows_of(warehouse.read("payments"), "order_id") == [(0,), (1,), (2,), (3,)]
     assert warehouse.current().number == 4
     assert len(warehouse.current().tables["payments"].parts) <= 2
+
+
+def test_calls_in_order_are_continued_and_only_late_ones_replayed(spark, inputs, output_dir, monkeypatch):
+    def arrive(day, percent):
+        changes = json.dumps([{"employee_id": "a", "rate_change": percent}])
+        inputs.add("projects", [{"id": str(day), "reviewed_at": datetime(2024, 7, day), "rate_changes": changes}])
+        return rows_of(queries.rate_history(spark, inputs.path, output_dir), "step", "rate")
+
+    def counted(employees, changes):
+        applied.append(changes.count())
+        return rate_steps(employees, changes)
+
+    def scratch_tables():
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/*"))
+
+    applied, rate_steps, before = [], rates.rate_steps, scratch_tables()
+    monkeypatch.setattr(rates, "rate_steps", counted)
+    inputs.add("employees", [{"id": "a", "rate": 1000}])
+    arrive(2, 10)
+    assert arrive(3, 10) == [(1, 1100), (2, 1210)]
+    assert arrive(1, 100) == [(1, 2000), (2, 2200), (3, 2420)]
+    assert arrive(4, 10)[-2:] == [(3, 2420), (4, 2662)]
+    assert applied == [1, 1, 3, 1] and scratch_tables() == before
