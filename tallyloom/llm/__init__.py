@@ -1,4 +1,4 @@
-"""Operators that turn a raw corpus into training data for language models. The rest of the library does not use them."""
+"""Operators that turn a raw corpus into training data for language models. Nothing else in the library uses them."""
 
 import sys
 

@@ -79,7 +79,7 @@ class ChatTemplate:
             parts = [(opening, False), (self.escape(text), declared.trained), (F.lit(declared.closing), False)]
             return F.array(*(_segment(part, loss) for part, loss in parts))
 
-        known = (F.when(role == name, emitted(declared, F.lit(declared.opening))) for name, declared in self.roles.items())
+        known = (F.when(role == name, emitted(state, F.lit(state.opening))) for name, state in self.roles.items())
         named = F.concat(F.lit(self.other.opening), self.escape(role), F.lit(self.name_end))
         return F.coalesce(*known, emitted(self.other, named))
 
@@ -90,7 +90,8 @@ class ChatTemplate:
             return F.struct(role.alias("role"), self.unescape(text).alias("text"))
 
         def between_markers(piece: Column, declared: Role) -> Column:
-            return F.substring(piece, len(declared.opening) + 1, F.length(piece) - len(declared.opening + declared.closing))
+            inner_length = F.length(piece) - len(declared.opening + declared.closing)
+            return F.substring(piece, len(declared.opening) + 1, inner_length)
 
         def read(piece: Column) -> Column:
             known = (
@@ -128,9 +129,11 @@ def format_turns(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFra
 def check_turn_order(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
     """Run the machine over each conversation, however long.
 
-    Gives the number of ``violations``, the turn of the ``first_violation``, ``valid`` if there is none, and ``complete``
-    if the last role may be final. Turns run in the order of their numbers, with null last and ties by role. Each part of
-    a conversation is checked by itself, and then only the seams between its parts.
+    Gives the number of ``violations``, the turn of the ``first_violation``, ``valid`` if there is none, and
+    ``complete`` if the last role may be final.
+
+    Turns run in the order of their numbers, with null last and ties by role. Each part of a conversation is checked by
+    itself, and then only the seams between its parts.
     """
     role = F.col("role")
     steps = turns.groupBy("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role")).count()
@@ -152,7 +155,7 @@ def check_turn_order(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> Dat
         F.expr("sum(faults + int(torn)) AS violations"),
         F.expr("min(IF(torn, first.turn, first_fault)) AS first_violation"),
         F.expr("sum(faults + int(torn)) = 0 AS valid"),
-        F.max("last")["role"].isin([name for name, declared in template.roles.items() if declared.final]).alias("complete"),
+        F.max("last")["role"].isin([name for name, role in template.roles.items() if role.final]).alias("complete"),
     )
 
 
@@ -174,7 +177,7 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = INSTRUCT) ->
 
 
 def audit_examples(examples: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
-    """Digests that prove formatted examples complete: of the turns read back from ``text``, and of all under the loss."""
+    """Digests that prove examples complete: of the turns read back from ``text``, and of all that the loss covers."""
     trained = F.filter("segments", lambda segment: segment["loss"])["text"]
     read = examples.withColumns(
         {"turns": template.read_back(F.col("text")), "trained": template.unescape(F.array_join(trained, ""))}

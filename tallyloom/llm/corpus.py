@@ -45,7 +45,7 @@ def store(rows: DataFrame, label: str) -> DataFrame:
 
 
 def row_key(docs: DataFrame) -> Column:
-    """The column ``key``: a row's ``doc_id`` with a hash of all it holds. It tells apart rows with null or equal ids."""
+    """The column ``key``: a row's ``doc_id`` with a hash of all it holds, which tells apart null or equal ids."""
     others = F.struct(*(quoted(name) for name in docs.columns if name != "text"))
     return F.struct("doc_id", F.xxhash64("text", F.to_json(others)).alias("digest")).alias("key")
 

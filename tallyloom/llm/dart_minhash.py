@@ -56,7 +56,8 @@ def _hits(elements: np.ndarray, weights: np.ndarray, horizons: np.ndarray) -> It
             owner, area = unfold(rows * columns)
             row, column = np.divmod(area, columns[owner])
             region = height.bit_length() * 64 + width.bit_length()
-            seeds = scramble(elements[inside][owner] + ((row * height + column) * 4096 + region).view(np.uint64) * STRIDE)
+            place = ((row * height + column) * 64**2 + region).view(np.uint64)
+            seeds = scramble(elements[inside][owner] + place * STRIDE)
 
             area, number = unfold(_DART_COUNTS[(seeds >> 48).view(np.int64)])
             darts, element = scramble(seeds[area] + number.view(np.uint64)), inside[owner[area]]
@@ -67,7 +68,7 @@ def _hits(elements: np.ndarray, weights: np.ndarray, horizons: np.ndarray) -> It
 
 
 def _spans(extents: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """The lengths of the spans [0, 1), [1, 3), [3, 7) and so on, each with the positions of the extents that enter it."""
+    """The lengths of the spans [0, 1), [1, 3), [3, 7) and so on, each with the positions of the extents entering it."""
     for power in count():
         entering = np.flatnonzero(extents > 2**power - 1)
         if not len(entering):

@@ -32,7 +32,8 @@ def lines_of(text: Column) -> Column:
 def pick_lines(text: Column, positions: Callable[[Column], Column]) -> Column:
     """``text`` with only some lines, in their order. ``positions`` gets all lines and names those to keep, from 0."""
     return let(
-        lines_of(text), lambda lines: F.array_join(F.transform(F.sort_array(positions(lines)), lambda at: lines[at]), "\n")
+        lines_of(text),
+        lambda lines: F.array_join(F.transform(F.sort_array(positions(lines)), lambda at: lines[at]), "\n"),
     )
 
 

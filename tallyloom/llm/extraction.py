@@ -116,13 +116,14 @@ def _variety(pages: Sequence[Sequence[Block]], slots: Mapping[Element, Slot]) ->
         # A list of many short comments must not outweigh one article, so only a slot's fullest element counts.
         for element, amount in held.items():
             declared = any(outer.tag in ("article", "main") for outer in element.lineage())
-            fullest[slots[element]] = max(fullest[slots[element]], amount * (_DECLARED_ARTICLE_WEIGHT if declared else 1))
+            weight = _DECLARED_ARTICLE_WEIGHT if declared else 1
+            fullest[slots[element]] = max(fullest[slots[element]], weight * amount)
         variety += fullest
     return variety
 
 
 def _container(element: Element) -> Element:
-    """The area that text directly in ``element`` belongs to. A div with one text and nothing else is just a paragraph."""
+    """The area that text directly in ``element`` belongs to. A div with nothing but one text is just a paragraph."""
     if element.tag == "div" and len(element.texts) == 1 and not element.children:
         element = element.parent
     return next(outer for outer in element.lineage() if outer.tag not in FLOW)

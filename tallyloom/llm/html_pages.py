@@ -8,7 +8,9 @@ from html.parser import HTMLParser
 MAX_DEPTH = 100
 
 # Elements that make up running text, and elements that divide a page into areas.
-FLOW = frozenset("h1 h2 h3 h4 h5 h6 p ul ol li dl dt dd blockquote pre figure figcaption caption address summary".split())
+FLOW = frozenset(
+    "h1 h2 h3 h4 h5 h6 p ul ol li dl dt dd blockquote pre figure figcaption caption address summary".split()
+)
 CONTAINERS = frozenset(
     "div section article main header footer nav aside menu form fieldset dialog details center table tr td th".split()
 )
@@ -23,7 +25,8 @@ _FURNITURE_TAGS = frozenset("header footer nav aside menu form dialog".split())
 _FURNITURE_WORDS = frozenset(
     """ad ads advert adverts advertisement sponsor sponsored promo banner nav navbar navigation menu breadcrumb
     breadcrumbs pagination pager header masthead footer contentinfo sidebar complementary widget related share social
-    cookie cookies consent notice alert popup modal dialog newsletter subscribe search comment comments replies""".split()
+    cookie cookies consent notice alert popup modal dialog newsletter subscribe search comment comments
+    replies""".split()
 )
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+")

@@ -1,4 +1,4 @@
-"""What the license scanner learns from: public licenses' names and stock sentences, and look-alikes that are neither."""
+"""What the license scanner learns from: the names and stock sentences of public licenses, and mere look-alikes."""
 
 # For each family, its templates: the names it goes by, and sentences from its standard notice.
 NAMES = {
@@ -11,7 +11,7 @@ NAMES = {
     "AGPL": ["GNU Affero General Public License", "GNU AGPL", "AGPL-3.0"],
     "MPL": ["Mozilla Public License", "MPL-2.0"],
     "EPL": ["Eclipse Public License", "EPL-2.0"],
-    "CC-BY": ["Creative Commons Attribution 4.0 International License", "Creative Commons Attribution License", "CC BY"],
+    "CC-BY": ["Creative Commons Attribution 4.0", "Creative Commons Attribution License", "CC BY"],
     "CC-BY-SA": ["Creative Commons Attribution-ShareAlike", "CC BY-SA"],
     "CC-BY-NC": ["Creative Commons Attribution-NonCommercial", "CC BY-NC", "CC BY-NC-SA", "CC BY-NC-ND"],
     "CC-BY-ND": ["Creative Commons Attribution-NoDerivatives", "CC BY-ND"],
@@ -29,9 +29,9 @@ SENTENCES = {
         "Redistributions of source code must retain the above copyright notice, this list of conditions",
     ],
     "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"],
-    "GPL": ["you can redistribute it and/or modify it under the terms of the GNU General Public License as published"],
-    "LGPL": ["you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published"],
-    "AGPL": ["you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published"],
+    "GPL": ["you can redistribute it and/or modify it under the terms of the GNU General Public License"],
+    "LGPL": ["you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License"],
+    "AGPL": ["you can redistribute it and/or modify it under the terms of the GNU Affero General Public License"],
     "MPL": ["This Source Code Form is subject to the terms of the Mozilla Public License"],
     "Public-Domain": [
         "This is free and unencumbered software released into the public domain",

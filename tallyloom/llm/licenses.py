@@ -82,14 +82,15 @@ def scan_licenses(
     keyed = keyed.select(row_key(keyed), "text")
     evidence = _evidence(keyed, model, paragraph_break)
     predicted = evidence.select("key", "paragraph", "matches", F.inline(F.array(_prediction(F.col("logits"), model))))
-    compared = predicted.where(F.col("probability") >= min_probability).select("*", F.inline(F.array(_closest_template())))
+    likely = predicted.where(F.col("probability") >= min_probability)
+    compared = likely.select("*", F.inline(F.array(_closest_template())))
 
     confirmed = (F.col("similarity") >= min_similarity).alias("confirmed")
     finding = F.struct("paragraph", "family", "probability", "template", "similarity", confirmed)
     found = compared.groupBy("key").agg(F.sort_array(F.collect_list(finding)).alias("findings"))
     rows = keyed.select("key").join(found, "key", "left").withColumn("findings", F.coalesce("findings", F.array()))
     sure = F.filter("findings", lambda finding: finding["confirmed"])
-    best = F.array_max(F.transform(sure, lambda finding: F.struct(finding["probability"], finding["family"].alias("name"))))
+    best = F.array_max(F.transform(sure, lambda one: F.struct(one["probability"], one["family"].alias("name"))))
     return rows.select(
         "key.doc_id",
         F.coalesce(best["name"], F.lit(UNKNOWN)).alias("license"),

@@ -51,7 +51,7 @@ def link_within(members: DataFrame, judge: Judge) -> DataFrame:
 def hamming_judge(sketches: pa.Array, max_bits: int) -> Alike:
     """Sketches, of one length in whole 64-bit words, are similar if they differ in at most ``max_bits``."""
     fixed = sketches.cast(pa.binary(len(sketches[0].as_py())))
-    lanes = np.frombuffer(fixed.buffers()[1], np.uint64, len(fixed) * fixed.type.byte_width // 8).reshape(len(fixed), -1)
+    lanes = np.ndarray((len(fixed), fixed.type.byte_width // 8), np.uint64, fixed.buffers()[1])
     return lambda left, right: np.bitwise_count(lanes[left] ^ lanes[right]).sum(axis=1) <= max_bits
 
 
@@ -63,8 +63,9 @@ def _crowded_groups(members: DataFrame, probes_per_block: int = 32) -> DataFrame
 
 
 def _own_blocks(members: DataFrame, crowded: DataFrame) -> DataFrame:
-    """An ordinary group is one tile. A crowded one is dealt into blocks twice, so that each deal ties up the other's."""
-    dealt = [F.xxhash64("group", F.lit(deal), F.floor(uniform("node", F.lit(deal)) * F.col("blocks"))) for deal in (0, 1)]
+    """An ordinary group is one tile. A crowded one is dealt into blocks twice, so each deal ties up the other's."""
+    blocks = [F.floor(uniform("node", F.lit(deal)) * F.col("blocks")) for deal in (0, 1)]
+    dealt = [F.xxhash64("group", F.lit(deal), block) for deal, block in enumerate(blocks)]
     tiles = F.when(F.col("blocks").isNull(), F.array("group")).otherwise(F.array(*dealt))
     return members.join(crowded, "group", "left").select(F.explode(tiles).alias("tile"), "node", "payload")
 

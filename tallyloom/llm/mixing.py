@@ -41,10 +41,11 @@ class Mix:
     shards: int
 
     def accounts(self) -> DataFrame:
-        """One row per input row: its ``size``, its source's size and ``target``, the words ``taken`` and its ``copies``."""
+        """One row per input row: its ``size``, its source's size and ``target``, and the words and copies taken."""
         taken = self.draws.groupBy("row").agg(F.sum("words").alias("taken"), F.count("*").alias("copies"))
         rows = join_summary(self.sized, self.sources, ["source"]).join(taken, "row", "left")
-        return rows.select("key.doc_id", "size", "source_size", "target", "taken", "copies").fillna(0, ["taken", "copies"])
+        rows = rows.fillna(0, ["taken", "copies"])
+        return rows.select("key.doc_id", "size", "source_size", "target", "taken", "copies")
 
     def documents(self) -> DataFrame:
         """The mix itself: a row per draw with the document's own columns, and a shuffled partition per shard."""
@@ -88,7 +89,7 @@ def plan_mix(docs: DataFrame, weight: Column, volume: float, max_epochs: int, sh
 
 
 def standard_mix(docs: DataFrame) -> Mix:
-    """One and a half times the corpus, no source more than twice. Sources by name, null last, weigh 5, 2, 1, 5, 2, ..."""
+    """One and a half times the corpus, no source over twice. By name, null last, sources weigh 5, 2, 1 in turn."""
     place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
     return plan_mix(docs, F.lit([5, 2, 1])[place % 3], volume=1.5, max_epochs=2)
 
@@ -109,7 +110,10 @@ def split_quotas(sources: DataFrame, shards: int, seed: int) -> DataFrame:
     def remainder(quota: Column, given: Column) -> Column:
         return quota.withField("first", quota["first"] + given).withField("count", quota["count"] - given)
 
-    left = child(F.col("shard"), half, F.zip_with("quotas", "given", lambda quota, given: quota.withField("count", given)))
+    def portion(quota: Column, given: Column) -> Column:
+        return quota.withField("count", given)
+
+    left = child(F.col("shard"), half, F.zip_with("quotas", "given", portion))
     right = child(F.col("shard") + half, F.col("width") - half, F.zip_with("quotas", "given", remainder))
     given = _draw_from_each(F.col("quotas.count"), half / F.col("width"), F.xxhash64(F.lit(seed), "shard", "width"))
     for _ in range((shards - 1).bit_length()):
@@ -144,7 +148,7 @@ def hypergeometric(pool: Column, marked: Column, draws: Column, seed: Column) ->
 
 
 def _draw_from_each(counts: Column, share: Column, seed: Column) -> Column:
-    """Draw ``share`` of all items from piles of ``counts`` without replacement, pile by pile; gives each pile's part."""
+    """Each pile's part when ``share`` of all items is drawn without replacement from piles of ``counts``."""
 
     def state(pool: Column, wanted: Column, parts: Column) -> Column:
         return F.struct(pool.alias("pool"), wanted.alias("wanted"), parts.alias("parts"))

@@ -36,7 +36,7 @@ class Packing:
     placed: DataFrame
 
     def sequences(self) -> DataFrame:
-        """One row per sequence: which tokens of which document it holds, and its ``bucket``, ``batch_id`` and ``slot``."""
+        """One row per sequence: which tokens of which document it holds, its ``bucket``, ``batch_id`` and ``slot``."""
         return self.placed.select("key.doc_id", "*").drop("key")
 
     def batches(self) -> DataFrame:

@@ -43,7 +43,11 @@ class QualityReview:
     def kept(self) -> DataFrame:
         """The documents that pass, with all their columns, and without their boilerplate lines."""
         passed = rejoin(self.docs, self.judged.where("kept").select("key", "removed"))
-        text = pick_lines(F.col("doc.text"), lambda lines: F.array_except(F.transform(lines, lambda _, at: at), "removed"))
+
+        def staying(lines: Column) -> Column:
+            return F.array_except(F.transform(lines, lambda _, at: at), "removed")
+
+        text = pick_lines(F.col("doc.text"), staying)
         return unpack(passed, text=F.when(F.size("removed") > 0, text).otherwise(F.col("doc.text")))
 
 
@@ -106,7 +110,7 @@ def _repeated_words(words: Column) -> Column:
 
     def starts_of_twins(ordered: Column) -> Column:
         def has_twin(window: Column, at: Column) -> Column:
-            return (F.get(ordered, at - 1)["hash"] == window["hash"]) | (F.get(ordered, at + 1)["hash"] == window["hash"])
+            return window["hash"].isin(F.get(ordered, at - 1)["hash"], F.get(ordered, at + 1)["hash"])
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 

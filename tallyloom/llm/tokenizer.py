@@ -46,7 +46,8 @@ class Tokenizer:
         return per_text(lambda texts: pa.array(self._encode(texts), pa.list_(pa.int32())), "array<int>")(text)
 
     def _encode(self, texts: pa.Array) -> list[np.ndarray]:
-        return [self._encoding.encode_to_numpy(text, disallowed_special=()).view(np.int32) for text in texts.to_pylist()]
+        encode = self._encoding.encode_to_numpy
+        return [encode(text, disallowed_special=()).view(np.int32) for text in texts.to_pylist()]
 
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:

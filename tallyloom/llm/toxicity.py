@@ -48,7 +48,7 @@ class Evidence:
 
 @dataclass(frozen=True)
 class LikelihoodRatio:
-    """log P(character | context, toxic) - log P(character | context, ordinary), as a term per n-gram and per context."""
+    """log P(character | context, toxic) - log P(character | context, ordinary), as a term per n-gram and context."""
 
     grams: Mapping[str, float]
     contexts: Mapping[str, float]
@@ -126,7 +126,8 @@ def fit_ratio(counts: DataFrame, evidence: Evidence) -> LikelihoodRatio:
         if not gram:
             return 1 / shared[""].types
         context = shared[gram[:-1]]
-        return (context.counts[gram] - DISCOUNT + DISCOUNT * context.types * shared_probability(gram[1:])) / context.total
+        backoff = DISCOUNT * context.types * shared_probability(gram[1:])
+        return (context.counts[gram] - DISCOUNT + backoff) / context.total
 
     grams, toxic_excess, ordinary_excess = {}, Counter(), Counter()
     for gram, toxic, ordinary in distinctive:
@@ -147,7 +148,8 @@ def _count_grams(examples: DataFrame) -> DataFrame:
     words = examples.mapInArrow(_count_words, "word string, calibrates boolean, ordinary bigint, toxic bigint")
     spelled = F.concat(F.lit(_WORD_START), "word", F.lit(" "))
     grams = F.explode(F.array_distinct(F.regexp_extract_all(spelled, F.lit(f"(?=(.{{{ORDER}}}))."), 1)))
-    return words.groupBy("word", "calibrates").agg(*sums).withColumn("gram", grams).groupBy("gram", "calibrates").agg(*sums)
+    distinct_words = words.groupBy("word", "calibrates").agg(*sums)
+    return distinct_words.withColumn("gram", grams).groupBy("gram", "calibrates").agg(*sums)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,11 +184,12 @@ def _shared_counts(counts: DataFrame, wanted: set[str]) -> dict[str, Row]:
 
     The count of a full n-gram is how often it occurs. That of a shorter one is how many characters it can follow.
     """
-    suffixes = counts.select(F.explode(F.array(*(F.substr("gram", F.lit(at)) for at in range(1, ORDER)))).alias("suffix"))
+    suffixes = counts.selectExpr(f"explode(transform(sequence(1, {ORDER - 1}), at -> substr(gram, at))) AS suffix")
     continuations = suffixes.distinct().groupBy(F.substr("suffix", F.lit(2)).alias("gram")).count()
     all_orders = counts.selectExpr("gram", "toxic + ordinary AS count").union(continuations)
     marks = counts.sparkSession.createDataFrame(pa.table({"gram": sorted(wanted)})).withColumn("wanted", F.lit(True))
-    contexts = all_orders.join(F.broadcast(marks), "gram", "left").groupBy(F.expr("left(gram, length(gram) - 1) AS context"))
+    marked = all_orders.join(F.broadcast(marks), "gram", "left")
+    contexts = marked.groupBy(F.expr("left(gram, length(gram) - 1) AS context"))
     contexts = contexts.agg(
         F.sum("count").alias("total"),
         F.count("*").alias("types"),

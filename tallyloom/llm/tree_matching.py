@@ -42,13 +42,15 @@ def outline(label: str, elements: list[Element]) -> Slot:
     groups: dict[tuple[str, int], list[Element]] = {}
     for child in (child for element in elements for child in element.children):
         place = child.label, 0 if child.tag in FLOW else len(groups)
-        groups.setdefault(place if place in groups or len(groups) < MAX_OWN_SLOTS else (child.tag, -1), []).append(child)
+        if place not in groups and len(groups) >= MAX_OWN_SLOTS:
+            place = child.tag, -1
+        groups.setdefault(place, []).append(child)
     children = [outline(child_label, members) for (child_label, _), members in groups.items()]
     return Slot(label, elements, {text for element in elements for text in element.texts}, children)
 
 
 def match(left: Slot, right: Slot) -> tuple[int, Alignment]:
-    """The best matching of two trees that keeps ancestry and order, and its score: one per pair, and one for common text."""
+    """The best matching of two trees that keeps ancestry and order. A pair scores one, and two with common text."""
     above = [(0, ())] * (len(right.children) + 1)
     for row, ours in enumerate(left.children):
         best = [(0, ())]

@@ -21,6 +21,7 @@ from tallyloom.llm.words import unfold
 # More than rounding can add to the few distances in a bound, so that no tied candidate is pruned.
 _SLACK = 1e-6
 _QUERIES_PER_PRODUCT = 128
+_ANSWER_SCHEMA = "row bigint, query_id bigint, vec_id bigint, score bigint"
 _ROUTE_SCHEMA = "cell int, group int, min_distance double, query_parts int, candidate_parts int"
 
 
@@ -48,14 +49,14 @@ class _Sphere:
 
 
 def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int, tiling: Tiling = Tiling()) -> DataFrame:
-    """For each query, the ``k`` candidates with the highest inner product: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """Each query's ``k`` candidates with the highest inner product: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both tables have a ``vec_id`` and a ``vector`` of whole numbers. Ties go to the smaller id, and no query finds a
     candidate with its own id. Rows with a null id, vector or component take no part. Shorter vectors are padded with
     zeros, each of several equal rows counts, and a score beyond 64 bits counts as the nearest that fits.
     """
     found = deal_tiles(queries, candidates, k, tiling).groupBy("group", "query_part", "candidate_part")
-    found = found.applyInArrow(lambda tile: _search(tile, k), "row bigint, query_id bigint, vec_id bigint, score bigint")
+    found = found.applyInArrow(lambda tile: _search(tile, k), _ANSWER_SCHEMA)
     rank = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -66,7 +67,8 @@ def deal_tiles(queries: DataFrame, candidates: DataFrame, k: int, tiling: Tiling
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2)))
     dimensions, radius = queries.union(candidates).agg(F.max(F.size("vector")), F.max(norm)).first()
     sphere = _Sphere(dimensions or 0, radius or 1.0)
-    pivots = sphere.lift_candidates(bounded_sample(candidates, tiling.pivots, "vec_id").toArrow()["vector"].combine_chunks())
+    sample = bounded_sample(candidates, tiling.pivots, "vec_id").toArrow()
+    pivots = sphere.lift_candidates(sample["vector"].combine_chunks())
     pivots = np.unique(pivots, axis=0) if len(pivots) else np.zeros((1, sphere.dimensions + 1))
 
     queries = store(_in_cells(queries, sphere.lift_queries, pivots), "queries")

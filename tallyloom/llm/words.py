@@ -156,7 +156,7 @@ class Words:
         return Bags.tally(self.hashes, self.lengths)
 
     def shingles(self, width: int) -> Bags:
-        """Each text's runs of ``width`` words, counted. A shorter text is one shingle, and one without words is none."""
+        """Each text's runs of ``width`` words, counted. A shorter text is one shingle, and an empty one is none."""
         lengths = self.lengths
         gaps = np.arange(len(lengths)) * width
         padded = np.zeros(len(self.hashes) + len(lengths) * width, np.uint64)

@@ -21,8 +21,9 @@ LAYOUTS = {
     "bare divs": "<div>{links}</div>{optional}<div><h1>{title}</h1>{body}<div>Tell a friend</div></div>"
     "<div>{comments}</div><div><p>{terms}</div>",
     "opaque classes": "<form><div class='x1 with-sidebar'><div class=q7><p>{terms}</div><div class=k2><h1>{title}</h1>"
-    "<div class=z9>{body}<div class=m4><h3>More</h3>{links}</div></div></div><div class=w5>{comments}</div></div></form>",
-    "table": "<table><tr><td>{links}<td><h1>{title}</h1>{body}<p>Thanks for reading<td><p>{advert}<tr><td>{terms}</table>",
+    "<div class=z9>{body}<div class=m4><h3>More</h3>{links}</div></div></div>"
+    "<div class=w5>{comments}</div></div></form>",
+    "table": "<table><tr><td>{links}<td><h1>{title}</h1>{body}<p>Thanks for reading<td><p>{advert}<tr><td>{terms}",
 }
 
 

@@ -27,7 +27,8 @@ def test_draws_follow_the_hypergeometric_distribution(spark):
     seen = dict(spark.range(20_000).groupBy(hypergeometric(pool, marked, draws, F.col("id"))).count().collect())
     assert seen.keys() == set(range(3, 10))
     for hits, count in seen.items():
-        assert count / 20_000 == pytest.approx(math.comb(14, hits) * math.comb(6, 9 - hits) / math.comb(20, 9), abs=0.01)
+        probability = math.comb(14, hits) * math.comb(6, 9 - hits) / math.comb(20, 9)
+        assert count / 20_000 == pytest.approx(probability, abs=0.01)
 
 
 def test_the_tree_hands_out_each_draw_once_in_equal_shards(spark):
@@ -54,7 +55,8 @@ def test_each_source_gives_its_target_to_the_word(spark):
     assert {row.source_size: row.target for row in accounts} == pytest.approx(targets)
     for source, size in zip(sources, sizes):
         assert sum(row.taken for row in accounts if row.source_size == size) == pytest.approx(targets[size], abs=0.5)
-        assert sum(len(row.text.split()) for row in mixed if row.source == source) == pytest.approx(targets[size], abs=0.5)
+        words = sum(len(row.text.split()) for row in mixed if row.source == source)
+        assert words == pytest.approx(targets[size], abs=0.5)
     texts = {doc: text for doc, text, _ in rows}
     assert mix.documents().columns == docs.columns and all(texts[row.doc_id].startswith(row.text) for row in mixed)
     assert standard_mix(docs.repartition(5)).documents().collect() == mixed

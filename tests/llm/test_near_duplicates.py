@@ -31,9 +31,13 @@ def test_classes_equal_brute_force_around_the_threshold(spark):
     texts += [f"{prose('shared', 60)} {prose(n, 12)}" for n in range(200, 230)]
     texts += [" ".join([prose("chorus", 10)] * times) for times in (2, 10, 11)]
     bags = list(map(shingles, texts))
-    expected = classes_of(range(len(texts)), lambda a, b: 5 * (bags[a] & bags[b]).total() >= 4 * (bags[a] | bags[b]).total())
+
+    def linked(a, b):
+        return 5 * (bags[a] & bags[b]).total() >= 4 * (bags[a] | bags[b]).total()
+
+    expected = classes_of(range(len(texts)), linked)
     found = find_near_duplicates(documents(spark, list(enumerate(texts))))
-    assert rows_of(found.classes()) == sorted((doc, members[0], len(members)) for members in expected for doc in members)
+    assert rows_of(found.classes()) == sorted((doc, docs[0], len(docs)) for docs in expected for doc in docs)
     assert rows_of(found.survivors(), "doc_id") == [(members[0],) for members in expected]
 
 

@@ -18,7 +18,8 @@ def measures(text):
     seen = Counter(windows)
     repeated = len({at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(5)})
     failed = len(words) < 10 or 100 * repeated > 20 * len(words)
-    return len(words), sum(map(len, words)), sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines)), repeated, failed
+    symbols = sum(map(text.count, "#*$%&|<>"))
+    return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
 def test_measures_equal_plain_python(spark):

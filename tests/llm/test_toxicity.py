@@ -57,7 +57,8 @@ def test_held_out_documents_are_told_apart(spark, large_dir):
 def test_odd_rows(spark):
     # "Zorkwax" stands in for an insult.
     rows = [(doc, prose(doc, 30) + " Zorkwax!" * (doc % 4 == 0)) for doc in range(200)]
-    odd = [(200, None), (201, ""), (None, "zorkwaxes"), (202, "x" * 300_000), (203, f"{prose(0, 200_000)}{' zorkwax' * 9000}")]
+    long = prose(0, 200_000) + " zorkwax" * 9000
+    odd = [(200, None), (201, ""), (None, "zorkwaxes"), (202, "x" * 300_000), (203, long)]
     docs = documents(spark, [*rows, rows[0], *odd])
     labels = [(doc, int(doc % 4 == 0)) for doc in range(200)] + [(0, 0), (None, 1), (200, 0), (201, None), (202, 0)]
     scored = rows_of(train_toxicity_model(docs, table(spark, LABELS, labels)).score(docs), "doc_id", "score")

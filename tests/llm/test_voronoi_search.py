@@ -1,6 +1,7 @@
 """The Voronoi join equals a brute-force search, and prunes where the data allows."""
 
 import math
+from operator import mul
 
 import numpy as np
 import pytest
@@ -16,14 +17,15 @@ SMALL_TILES = Tiling(pivots=32, queries_per_tile=5, candidates_per_tile=40)
 def brute_force(queries, candidates, k):
     found = []
     for query_id, query in queries:
-        ranked = sorted((-sum(a * b for a, b in zip(query, vector)), key) for key, vector in candidates if key != query_id)
+        ranked = sorted((-sum(map(mul, query, vector)), key) for key, vector in candidates if key != query_id)
         found += [(query_id, rank, key, -score) for rank, (score, key) in enumerate(ranked[:k], 1)]
     return sorted(found)
 
 
 def clustered():
     chance = np.random.default_rng(1)
-    return list(enumerate((1000 * np.eye(8, dtype=int)[np.arange(400) % 8] + chance.integers(-2, 3, (400, 8))).tolist()))
+    centres = 1000 * np.eye(8, dtype=int)[np.arange(400) % 8]
+    return list(enumerate((centres + chance.integers(-2, 3, (400, 8))).tolist()))
 
 
 def scattered():
@@ -34,7 +36,8 @@ def scattered():
 
 @pytest.mark.parametrize("rows", [clustered(), scattered()], ids=["clustered", "ties, zeros and repeats"])
 def test_results_equal_brute_force(spark, rows):
-    vectors = table(spark, VECTORS, [*rows, (None, [1]), (0, None), (0, [None])]).selectExpr("*", "1 AS cell", "2 AS row")
+    unusable = [(None, [1]), (0, None), (0, [None])]
+    vectors = table(spark, VECTORS, rows + unusable).selectExpr("*", "1 AS cell", "2 AS row")
     found = top_inner_products(vectors.where("vec_id % 11 = 0"), vectors, 4, SMALL_TILES)
     assert rows_of(found) == brute_force([row for row in rows if row[0] % 11 == 0], rows, 4)
 
