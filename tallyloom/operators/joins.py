@@ -40,7 +40,7 @@ def join_fanning_out(rows: DataFrame, partners: DataFrame, key: str, share_size:
 
 
 def mark_known(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
-    """Add ``known_<column>``: whether the reference in ``column`` is null or among the distinct, one-column ``keys``."""
+    """Add ``known_<column>``: whether ``column`` is null or among the distinct values of the one-column ``keys``."""
     joined = rows.join(keys.toDF("_key"), F.col(column) == F.col("_key"), "left")
     return joined.withColumn(f"known_{column}", F.col(column).eqNullSafe(F.col("_key"))).drop("_key")
 

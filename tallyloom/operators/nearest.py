@@ -113,7 +113,7 @@ def _probes(located: DataFrame) -> DataFrame:
 
 
 def _pair_up(probes: DataFrame, targets: DataFrame, crowded_probes: int) -> DataFrame:
-    """Join probes to the targets in their cubes. Crowded cubes never enter a join: they are split until none is left."""
+    """Join probes to the targets in their cubes. Crowded cubes never enter a join, but are split until none is left."""
     pairs = []
     while True:
         demand = probes.groupBy(*_CUBE).agg(F.count("*").alias("probes"))

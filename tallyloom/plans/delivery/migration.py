@@ -45,7 +45,8 @@ def migrated_orders(stored: Version, year: int) -> DataFrame:
     joined = stored.read(ORDERS.name).join(stored.read(orders.KEY_MAP), "order_id")
     for totals in (lines, paid, logged):
         joined = joined.join(totals, "order_id", "left")
-    accounts = stored.read(USERS.name).where("user_id IS NOT NULL").groupBy("user_id").agg(F.expr("count(*) AS user_rows"))
+    known_users = stored.read(USERS.name).where("user_id IS NOT NULL")
+    accounts = known_users.groupBy("user_id").agg(F.expr("count(*) AS user_rows"))
     sizes, statuses = ["user_rows", "line_count", "payment_count"], ["logged_statuses", "rejected_statuses"]
     counted = join_summary(joined, accounts, ["user_id"], "left").fillna(0, sizes + statuses)
     return counted.select("old_order_id", "order_id", *sizes, "paid_total", *statuses)

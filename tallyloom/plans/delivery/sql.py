@@ -232,7 +232,8 @@ paid AS (
 )
 SELECT order_id AS old_order_id, row_number() OVER (ORDER BY order_id) AS order_id, coalesce(user_rows, 0) AS user_rows,
        coalesce(len(order_items), 0) AS line_count, coalesce(payment_count, 0) AS payment_count,
-       total::DECIMAL(22, 2) AS paid_total, coalesce(in_year, 0) + coalesce(payment_count - booked, 0) AS logged_statuses,
+       total::DECIMAL(22, 2) AS paid_total,
+       coalesce(in_year, 0) + coalesce(payment_count - booked, 0) AS logged_statuses,
        coalesce(statuses - in_year, 0) AS rejected_statuses
 FROM food_orders LEFT JOIN accounts USING (user_id) LEFT JOIN logged USING (order_id) LEFT JOIN paid USING (order_id)
 """

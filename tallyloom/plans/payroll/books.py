@@ -43,7 +43,8 @@ def upsert_employees(change: Change, batch: DataFrame, from_date: date) -> DataF
     A batch that blanks a stored rate, or names someone twice, is refused whole with ``IntegrityError``.
     """
     before, batch = change.read_or_empty(EMPLOYEES), EMPLOYEES.conform(batch)
-    require_none(changed_values(before, batch, "id", "rate").where("new_rate IS NULL"), "a stored rate cannot be blanked")
+    blanked = changed_values(before, batch, "id", "rate").where("new_rate IS NULL")
+    require_none(blanked, "a stored rate cannot be blanked")
     merged = upsert(before, batch, EMPLOYEES.match_key)
     run_together(
         change.spark,
@@ -55,6 +56,6 @@ def upsert_employees(change: Change, batch: DataFrame, from_date: date) -> DataF
 
 
 def with_history(books: Version, employees: DataFrame) -> DataFrame:
-    """``employees`` once for each stored history row, with its ``from_date`` and ``history_rate``; once if they have none."""
+    """``employees`` with the ``from_date`` and ``history_rate`` of each history row, or with nulls if there is none."""
     rates = books.read(RATE_HISTORY.name).selectExpr("employee_id", "from_date", "rate AS history_rate")
     return rates.join(employees.withColumnRenamed("id", "employee_id"), "employee_id", "right")

@@ -44,7 +44,7 @@ def take_delivery(warehouse: Warehouse, data_dir: str, to_close: DataFrame, hire
 
 
 def project_accounts(books: Version) -> DataFrame:
-    """Each stored project with the deliveries that added and closed it, its entries' fates, its bonus and all its hours."""
+    """Each project with the deliveries that added and closed it, its entries' fates, its bonus and all its hours."""
     deliveries = {"added": "added_in", "closed": "closed_in"}
     amounts = {"accepted": "accepted", "refused": "refused", "closed": "bonus_hours"}
     ledger = books.read(DELIVERY_LEDGER.name).groupBy("project_id").agg(

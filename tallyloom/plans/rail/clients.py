@@ -30,7 +30,9 @@ def rebuild_clients(change: Change, data_dir: str, shipment_ids: DataFrame | Non
     A client keeps the first discount granted, and a shipment is described by its latest waybill. A null reference
     breaks no key. If the distinct ``shipment_ids`` that exist are given, the waybills of others are set aside too.
     """
-    raw_clients, discounts, waybills = read_inputs(change.spark, data_dir, "rail_clients", "rail_discounts", "rail_waybills")
+    raw_clients, discounts, waybills = read_inputs(
+        change.spark, data_dir, "rail_clients", "rail_discounts", "rail_waybills"
+    )
     change.replace_all(
         {CLIENTS.name: CLIENTS.conform(raw_clients), SPEEDS.name: from_rows(change.spark, SPEED_ROWS, SPEEDS.columns)}
     )
@@ -41,10 +43,12 @@ def rebuild_clients(change: Change, data_dir: str, shipment_ids: DataFrame | Non
     discounts = join_summary(discounts, granted.agg(F.min("discount_id").alias("first_id")), ["client_id"], "left")
 
     described = waybills.where("shipment_id IS NOT NULL")
-    latest = latest_per_key(described, ["shipment_id"], "waybill_id", ["waybill_id", "sender_id", "receiver_id", "speed_id"])
+    values = ["waybill_id", "sender_id", "receiver_id", "speed_id"]
+    latest = latest_per_key(described, ["shipment_id"], "waybill_id", values)
     latest, rules = mark_known(mark_known(latest, "sender_id", client_ids), "receiver_id", client_ids), _WAYBILL_RULES
     if shipment_ids is not None:
-        latest, rules = mark_known(latest, "shipment_id", shipment_ids), {**rules, "unknown_shipment": "known_shipment_id"}
+        latest = mark_known(latest, "shipment_id", shipment_ids)
+        rules = {**rules, "unknown_shipment": "known_shipment_id"}
     run_together(
         change.spark,
         lambda: rebuild_sifted(change, DISCOUNTS, REJECTED_DISCOUNTS, discounts, _DISCOUNT_RULES),
@@ -53,7 +57,7 @@ def rebuild_clients(change: Change, data_dir: str, shipment_ids: DataFrame | Non
 
 
 def client_accounts(stored: Version) -> DataFrame:
-    """Each stored client with their discount, the shipments ``sent`` and ``received``, and the former's coefficients."""
+    """Each client with their discount, the shipments ``sent`` and ``received``, and the former's coefficients."""
     waybills = stored.read(WAYBILLS.name)
     sent = waybills.join(stored.read(SPEEDS.name), "speed_id", "left").groupBy(F.col("sender_id").alias("client_id"))
     sent = sent.agg(F.expr("count(*) AS sent"), F.expr("sum(CAST(coeff AS decimal(8,1))) AS coeff_total"))

@@ -52,7 +52,8 @@ def build_database(warehouse: Warehouse, data_dir: str) -> None:
         rolling_stock.upsert_rolling_stock(change, messages, {**MESSAGE_RULES, "unknown_shipment": "known_shipment_id"})
 
         billed = shipments.join(change.read(WAYBILLS.name), "shipment_id", "left")
-        change.replace(SHIPMENTS.name, FULL_SHIPMENTS.conform(freight.with_carrier(billed, change.read(COUPLINGS.name))))
+        carried = freight.with_carrier(billed, change.read(COUPLINGS.name))
+        change.replace(SHIPMENTS.name, FULL_SHIPMENTS.conform(carried))
         change.drop(WAYBILLS.name)
         enforce(change, DATABASE_TABLES)
 
@@ -65,7 +66,8 @@ def shipment_overview(stored: Version) -> DataFrame:
 
     people = stored.read(tables.CLIENTS.name)
     senders = people.join(stored.read(tables.DISCOUNTS.name), "client_id", "left")
-    carriers = stored.read(COUPLINGS.name).join(stored.read(TRAINS.name), "train_id").join(stored.read(CARS.name), "car_id")
+    in_trains = stored.read(COUPLINGS.name).join(stored.read(TRAINS.name), "train_id")
+    carriers = in_trains.join(stored.read(CARS.name), "car_id")
     overview = stored.read(SHIPMENTS.name)
     for counts in (count_in(tables.ROUTES, "stops"), count_in(COUPLINGS, "couplings")):
         overview = overview.join(counts, "shipment_id", "left")
@@ -87,5 +89,6 @@ def _withdraw(change: Change, void_messages: DataFrame) -> None:
     for table in (table for table in (CARS, PASSPORTS, TRAINS, COUPLINGS) if table.name in change.tables):
         rows = change.read(table.name).join(void_messages.withColumn("void", F.lit(True)), "feed_id", "left")
         if not rows.where("void").isEmpty():
-            blanked = {name: F.expr(f"IF(void, NULL, {name})") for name in {"feed_id", "shipment_id"} & table.columns.keys()}
+            claims = {"feed_id", "shipment_id"} & table.columns.keys()
+            blanked = {name: F.expr(f"IF(void, NULL, {name})") for name in claims}
             change.replace(table.name, table.conform(rows.withColumns(blanked)))

@@ -26,7 +26,13 @@ REJECTED_SHIPMENTS = Table(
 )
 REJECTED_STOPS = Table(
     "rejected_stops",
-    {"shipment_id": "bigint", "stop_no": "int", "station_code": "int", "date_arrival_text": "string", "reason": "string"},
+    {
+        "shipment_id": "bigint",
+        "stop_no": "int",
+        "station_code": "int",
+        "date_arrival_text": "string",
+        "reason": "string",
+    },
 )
 
 CARRYING_COUPLINGS = Table(
@@ -58,7 +64,8 @@ def rebuild_freight(change: Change, feed: DataFrame, barred: DataFrame | None =
     each ``shipment_id`` that a bad waybill has ``barred``.
     """
     described = messages.latest_shipments(feed).withColumnRenamed("shipped_at", "shipped_at_text")
-    typed, rules = described.withColumn("shipped_at", parse_day_first_timestamp(F.col("shipped_at_text"))), _SHIPMENT_RULES
+    typed = described.withColumn("shipped_at", parse_day_first_timestamp(F.col("shipped_at_text")))
+    rules = _SHIPMENT_RULES
     if barred is not None:
         typed = typed.join(barred.selectExpr("shipment_id", "true AS barred"), "shipment_id", "left")
         rules = {**rules, "bad_waybill": "barred IS NULL"}

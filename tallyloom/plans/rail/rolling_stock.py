@@ -49,7 +49,9 @@ def upsert_rolling_stock(change: Change, feed: DataFrame, rules: Rules = message
     car_ids, train_ids = cars.select("car_number", "car_id"), trains.select("train_number", "train_id")
     couplings = messages.latest_couplings(valid).join(train_ids, "train_number").join(car_ids, "car_number")
     run_together(
-        change.spark, lambda: merge(PASSPORTS, car_states.join(car_ids, "car_number")), lambda: merge(COUPLINGS, couplings)
+        change.spark,
+        lambda: merge(PASSPORTS, car_states.join(car_ids, "car_number")),
+        lambda: merge(COUPLINGS, couplings),
     )
 
 
@@ -67,7 +69,8 @@ def retire_cars(warehouse: Warehouse, detached_before: datetime, entered_before:
     stored at the start, with its remaining ``couplings``, its ``outcome`` and whether it still ``has_passport``.
     """
     with warehouse.change() as change:
-        unfinished = change.read(COUPLINGS.name).where(~(F.col("detach_date") < moment(detached_before)).eqNullSafe(True))
+        finished = F.col("detach_date") < moment(detached_before)
+        unfinished = change.read(COUPLINGS.name).where(~finished.eqNullSafe(True))
         couplings = change.replace(COUPLINGS.name, unfinished).groupBy("car_id").agg(F.expr("count(*) AS couplings"))
         cars = change.read(CARS.name).join(change.read(PASSPORTS.name).select("car_id", "date_entry"), "car_id", "left")
         answer = F.when(F.col("couplings") > 0, "refused").otherwise("deleted")

@@ -77,7 +77,7 @@ RETIREMENTS = f"""
 WITH {VALID_MESSAGES},
 cars AS (SELECT DISTINCT ON (car_number) car_number, date_entry FROM valid ORDER BY feed_id DESC),
 counted AS (
-    SELECT car_number, cars.date_entry, count(*) FILTER (detach_date IS NULL OR detach_date >= '2024-10-01') AS remaining
+    SELECT car_number, cars.date_entry, count(*) FILTER ((detach_date < '2024-10-01') IS NOT true) AS remaining
     FROM cars JOIN couplings USING (car_number) GROUP BY ALL
 )
 SELECT car_number, date_entry, remaining AS couplings,

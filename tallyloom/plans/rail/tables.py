@@ -11,7 +11,9 @@ DEFAULT_CAR_TYPE = 1
 # The delivery speeds with their tariff coefficients: by freight train, by passenger train, and express.
 SPEED_ROWS = [(1, "Грузовая", "1.0"), (2, "Пассажирская", "1.6"), (3, "Большая", "2.1")]
 
-SPEEDS = Table("speeds", {"speed_id": "int", "speed_type": "string", "coeff": "decimal(2,1)"}, primary_key=("speed_id",))
+SPEEDS = Table(
+    "speeds", {"speed_id": "int", "speed_type": "string", "coeff": "decimal(2,1)"}, primary_key=("speed_id",)
+)
 
 CLIENTS = Table(
     "clients", {"client_id": "bigint", "client_name": "string", "phone": "string"}, primary_key=("client_id",)
@@ -27,7 +29,13 @@ DISCOUNTS = Table(
 
 WAYBILLS = Table(
     "waybills",
-    {"shipment_id": "bigint", "waybill_id": "bigint", "sender_id": "bigint", "receiver_id": "bigint", "speed_id": "int"},
+    {
+        "shipment_id": "bigint",
+        "waybill_id": "bigint",
+        "sender_id": "bigint",
+        "receiver_id": "bigint",
+        "speed_id": "int",
+    },
     primary_key=("shipment_id",),
     foreign_keys=(
         ForeignKey("sender_id", CLIENTS.name, "client_id"),

@@ -25,7 +25,7 @@ FROM food_orders
 
 
 def unflagged_oddities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three-valued logic: logs with odd hours (under 1 or over 12) or a future date that are known not to be flagged."""
+    """Three-valued logic: logs with under 1 or over 12 hours, or a future date, that are known not to be flagged."""
     hours = F.col("work_hours")
     odd = (hours < 1) | (hours > 12) | (F.col("work_date") > F.to_date("logged_at"))
     return read_input(spark, data_dir, "work_logs").where(odd & ~F.col("required_review"))

@@ -53,5 +53,6 @@ def sync_catalog(
 def _table_sql(root: str, table: StoredTable) -> str:
     typed = ", ".join(f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in table.columns.items())
     selects = [f"SELECT {typed} FROM parquet.{quoted(f'{root}/{part}')}" for part in table.parts]
-    selects += [f"SELECT {typed} FROM parquet.{quoted(path)} WHERE {table.adopted_rows}" for path in table.adopted_paths]
+    for path in table.adopted_paths:
+        selects.append(f"SELECT {typed} FROM parquet.{quoted(path)} WHERE {table.adopted_rows}")
     return " UNION ALL ".join(selects) or empty_table_sql(table.columns)

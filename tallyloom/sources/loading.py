@@ -66,7 +66,7 @@ def upsert_into(change: Change, table: Table, rows: DataFrame, newest_by: str |
 
 
 def rebuild_sifted(change: Change, table: Table, rejects: Table, rows: DataFrame, rules: Rules) -> DataFrame:
-    """In one pass, replace ``table`` by the rows that keep ``rules`` and ``rejects`` by the others. Returns the former."""
+    """In one pass, replace ``table`` by the rows that keep ``rules`` and ``rejects`` by the rest. Returns ``table``."""
     change.drop(table.name, rejects.name)
     return change.route(with_reasons(rows, rules), F.col("reason").isNotNull(), [table, rejects])[0]
 

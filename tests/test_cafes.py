@@ -184,7 +184,7 @@ def test_menu_prices_keep_all_their_digits(spark, inputs):
     pizzas = '{"a": 2.67499999999999999999, "b": 2.675, "c": 15E-1, "d": "3", "e 7,": -0}'
     inputs.add("cafe_reports", [report("A", CUTOFF, 1)])
     inputs.add("cafe_menus", [{"cafe_name": "A", "menu": f'{{"Пицца": {pizzas}}}'}])
-    prices = {dish: price and str(price) for dish, price in rows_of(queries.menu_items(spark, inputs.path), "dish", "price")}
+    prices = {row.dish: row.price and str(row.price) for row in queries.menu_items(spark, inputs.path).collect()}
     assert prices == {"a": "2.67", "b": "2.68", "c": "1.50", "d": None, "e 7,": 0}
     assert rows_of(queries.priciest_dishes(spark, inputs.path), "dish") == [("b",)]
 

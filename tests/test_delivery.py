@@ -246,7 +246,8 @@ def test_adding_the_same_orders_again_adds_none(spark, inputs, output_dir):
 
 
 def test_status_reports_do_no_needless_work(spark, small_dir):
-    scans = [line for line in plan_of(queries.statuses_at_latest_time(spark, small_dir)).splitlines() if "FileScan" in line]
+    steps = plan_of(queries.statuses_at_latest_time(spark, small_dir)).splitlines()
+    scans = [step for step in steps if "FileScan" in step]
     assert sum("status_dt" in scan for scan in scans) == 1
     one_city = plan_of(queries.unpaid_orders(spark, small_dir, city_id=1))
     assert one_city.index("partial_max") < one_city.index("LeftSemi")

@@ -181,7 +181,7 @@ def test_january_adds_to_december_and_undoes_nothing(spark, books, later, wareho
     old = {**call("old", ("a", 10)), "is_active": True}
     queries.close_month(spark, books({"a": 1000}, [old], [log("a", "old", 8, is_paid=None)]), output_dir)
     january = {"work_date": date(2025, 1, 9), "logged_at": datetime(2025, 1, 9)}
-    logs = [log(who, project, 5, is_paid=None, **january) for who, project in [("a", "old"), ("a", "new"), ("b", "new")]]
+    logs = [log(*work, 5, is_paid=None, **january) for work in [("a", "old"), ("a", "new"), ("b", "new")]]
     data_dir = later({"a": 1000, "b": 700}, [old, {"id": "new"}], [*logs, log("b", "new", 2, **january)])
     for _ in range(2):
         pay = queries.close_month(spark, data_dir, output_dir, date(2025, 1, 1))

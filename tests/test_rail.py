@@ -106,7 +106,8 @@ def test_a_late_batch_does_not_overwrite_newer_rolling_stock(spark, tmp_path, ou
         folder = InputFolder(tmp_path / f"batch-{batch['feed_id']}")
         folder.add("rail_feed", [batch])
         stored = queries.load_rolling_stock(spark, folder.path, output_dir)
-    assert rows_of(stored, "car_type", "arrival_station", "date_entry", "shipment_id") == [(3, 2, date(2020, 1, 1), None)]
+    shown = ("car_type", "arrival_station", "date_entry", "shipment_id")
+    assert rows_of(stored, *shown) == [(3, 2, date(2020, 1, 1), None)]
 
 
 def test_the_database_follows_a_later_waybill_and_keeps_its_keys(spark, inputs, warehouse, output_dir):
@@ -114,11 +115,12 @@ def test_the_database_follows_a_later_waybill_and_keeps_its_keys(spark, inputs,
         return {"waybill_id": number, "shipment_id": shipment, "sender_id": sender}
 
     inputs.add("rail_clients", [{"client_id": 1, "client_name": "Mill"}])
-    inputs.add("rail_discounts", [{"discount_id": n, "client_id": client} for n, client in enumerate([1, 1, 8, None, None])])
+    inputs.add("rail_discounts", [{"discount_id": n, "client_id": to} for n, to in enumerate([1, 1, 8, None, None])])
     inputs.add("rail_waybills", [waybill(1, 20, 1), waybill(2, 99, 1)])
-    inputs.add("rail_feed", [message(1, shipment_id=10, arrival_station=1), message(2, shipment_id=20, arrival_station=2)])
+    inputs.add("rail_feed", [message(n, shipment_id=10 * n, arrival_station=n) for n in (1, 2)])
     shown = ("shipment_id", "sender_name", "couplings", "arrival_station")
-    assert rows_of(queries.build_database(spark, inputs.path, output_dir), *shown) == [(10, None, 0, None), (20, "Mill", 1, 2)]
+    overview = queries.build_database(spark, inputs.path, output_dir)
+    assert rows_of(overview, *shown) == [(10, None, 0, None), (20, "Mill", 1, 2)]
     assert rows_of(warehouse.read("rejected_discounts"), "reason") == [("second_discount",), ("unknown_client",)]
     keys = rows_of(warehouse.read("couplings"), "coupling_id", "train_id", "car_id")
 
@@ -132,7 +134,8 @@ def test_the_database_follows_a_later_waybill_and_keeps_its_keys(spark, inputs,
 
 def test_retiring_again_changes_no_stored_row(spark, inputs, warehouse, output_dir):
     old, ended = {"date_entry": date(2000, 1, 1)}, {"detach_date": datetime(2024, 6, 1)}
-    inputs.add("rail_feed", [message(1, **old, **ended), message(2, car_number=2, **old), message(3, car_number=3, **ended)])
+    cars = [{**old, **ended}, old, ended]
+    inputs.add("rail_feed", [message(number, car_number=number, **car) for number, car in enumerate(cars, 1)])
     outcomes = rows_of(queries.retire_cars(spark, inputs.path, output_dir).drop("date_entry"))
     assert outcomes == [(1, 0, "deleted", False), (2, 1, "refused", True), (3, 0, "kept", True)]
     first = warehouse.current()
