@@ -47,7 +47,9 @@ def store(rows: DataFrame, label: str) -> DataFrame:
 def row_key(docs: DataFrame) -> Column:
     """The column ``key``: a row's ``doc_id`` with a hash of all it holds, which tells apart null or equal ids."""
     others = F.struct(*(quoted(name) for name in docs.columns if name != "text"))
-    return F.struct("doc_id", F.xxhash64("text", F.to_json(others)).alias("digest")).alias("key")
+    key = F.struct("doc_id", F.xxhash64("text", F.to_json(others)))
+    # Stored keys come back with nullable fields. A join to any other type would cast, and shuffle the texts once more.
+    return key.cast(f"struct<doc_id: {dict(docs.dtypes)['doc_id']}, digest: bigint>").alias("key")
 
 
 def rejoin(docs: DataFrame, results: DataFrame) -> DataFrame:
