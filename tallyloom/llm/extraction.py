@@ -19,9 +19,10 @@ MAX_COHORT_CHARS = 2**23
 _HOST = r"^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
 _RESULT = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})
 
-# A slot is constant if this share of its text recurs in other articles.
-_CONSTANT_SHARE = 0.8
-# One text in a varying slot is constant if that share of all articles has it, and at least so many.
+# A slot is constant if this share of its text recurs in other articles, as that of rotating adverts does.
+_RECURRING_SHARE = 0.5
+# One text in a varying slot is constant if nearly all articles have it, and at least so many.
+_NEARLY_ALL = 0.8
 _MIN_WITNESSES = 8
 _LINK_LIST_SHARE = 0.6
 _DECLARED_ARTICLE_WEIGHT = 4
@@ -35,7 +36,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     task holds a whole host. A page that is alone on its host is judged by its structure and markup.
 
     Null or empty html gives the empty text. Pages without a url form one host. Copies of a page do not turn its article
-    into template, and other columns are ignored.
+    into template, and other columns are ignored. Pages of any length are read whole, and an empty table gives no rows.
     """
     host = F.regexp_extract(F.lower(F.coalesce("url", F.lit(""))), _HOST, 1)
     hosted = pages.select(F.col("page_id").cast("bigint"), "url", "html", F.xxhash64(host).alias("host"))
@@ -98,9 +99,15 @@ def _furniture(page: Page) -> set[Element]:
         in_article = any(outer.tag == "article" for outer in element.lineage())
         return in_article or (element.tag != "header" and 2 * element.chars > page.elements[0].chars)
 
+    def is_comment(element: Element) -> bool:
+        """By the HTML standard, an article that follows text inside another one comments on it."""
+        outer = [other for other in element.parent.lineage() if other.tag == "article"]
+        return bool(outer) and outer[0].first < element.first
+
     found = set()
     for element in page.elements:
-        if element.parent in found or (element.marked and not wraps_article(element)):
+        marked = element.marked or (element.tag == "article" and is_comment(element))
+        if element.parent in found or (marked and not wraps_article(element)):
             found.add(element)
     return found
 
@@ -116,7 +123,7 @@ def _variety(pages: Sequence[Sequence[Block]], slots: Mapping[Element, Slot]) ->
         # A list of many short comments must not outweigh one article, so only a slot's fullest element counts.
         for element, amount in held.items():
             declared = any(outer.tag in ("article", "main") for outer in element.lineage())
-            weight = _DECLARED_ARTICLE_WEIGHT if declared else 1
+            weight = _DECLARED_ARTICLE_WEIGHT if declared or _has_headline(element) else 1
             fullest[slots[element]] = max(fullest[slots[element]], weight * amount)
         variety += fullest
     return variety
@@ -130,19 +137,26 @@ def _container(element: Element) -> Element:
 
 
 def _around(core: Element, page: Page, furniture: set[Element]) -> list[Block]:
-    """The blocks of the article element around ``core``; without one, of its like-named sections and their headline."""
-    article = next((outer for outer in core.lineage() if outer.tag == "article"), None)
-    sections = [article or core]
-    if not article and (core.tag == "section" or core.label != core.tag):
-        sections = [sibling for sibling in core.parent.children if sibling.label == core.label]
-    before, blocks = (
-        [block for block in span if block.element not in furniture]
-        for span in (page.blocks[: sections[0].first], page.blocks[sections[0].first : sections[-1].end])
-    )
-    headlines = [at for at, block in enumerate(before) if block.element.tag == "h1" and not block.linked]
-    if article or not headlines or any(block.element.tag == "h1" for block in blocks):
-        return blocks
-    return before[headlines[-1] :] + blocks
+    """The blocks of the article element around ``core``; without one, from the headline to the last like section."""
+
+    def unmarked(first: int, end: int) -> list[Block]:
+        return [block for block in page.blocks[first:end] if block.element not in furniture]
+
+    article = next((outer for outer in core.lineage() if outer.tag == "article"), core)
+    if article.tag == "article" or not core.parent or _has_headline(core):
+        return unmarked(article.first, article.end)
+    is_part = core.tag == "section" or core.label != core.tag
+    sections = [other for other in core.parent.children if other.label == core.label] if is_part else [core]
+    body = unmarked(sections[0].first, sections[-1].end)
+    for outer, tag in [(core.parent, "h1"), (core.parent, "h2"), (core.parent.parent or core.parent, "h1")]:
+        before = unmarked(outer.first, sections[0].first)
+        if headlines := [at for at, block in enumerate(before) if block.element.tag == tag and not block.linked]:
+            return before[headlines[-1] :] + body
+    return body
+
+
+def _has_headline(element: Element) -> bool:
+    return any(child.tag == "h1" for child in element.children)
 
 
 def _in_link_list(block: Block, core: Element) -> bool:
@@ -159,16 +173,18 @@ def _template(articles: Sequence[Sequence[Block]], slots: Mapping[Element, Slot]
     seen: dict[Slot, Counter[str]] = defaultdict(Counter)
     for blocks in articles:
         texts = {block.text for block in blocks}
-        if all(sum(map(len, texts & other)) < _CONSTANT_SHARE * sum(map(len, texts)) for other in witnesses):
+        if all(sum(map(len, texts & other)) < _RECURRING_SHARE * sum(map(len, texts)) for other in witnesses):
             witnesses.append(texts)
             for slot, text in {(slots[block.element], block.text) for block in blocks}:
                 seen[slot][text] += 1
 
+    totals = {slot: sum(len(text) * n for text, n in counts.items()) for slot, counts in seen.items()}
+    body, nearly_all = max(totals, key=totals.get, default=None), max(_MIN_WITNESSES, _NEARLY_ALL * len(witnesses))
     template = set()
     for slot, counts in seen.items():
-        recurring, total = (sum(len(text) * n for text, n in counts.items() if n >= least) for least in (2, 1))
-        # Two articles may share a heading or a paragraph by chance, but hardly a whole box.
-        constant_slot = slot.label not in FLOW and recurring >= _CONSTANT_SHARE * total
-        nearly_all = max(_MIN_WITNESSES, _CONSTANT_SHARE * len(witnesses))
-        template |= {(slot, text) for text, n in counts.items() if constant_slot or n >= nearly_all}
+        # Articles may share a headline or a plain paragraph by chance, but hardly a whole box.
+        is_box = slot is not body and slot.label not in FLOW and slot.elements[0].tag != "h1"
+        recurring = sum(len(text) * n for text, n in counts.items() if n > 1)
+        constant = is_box and recurring >= _RECURRING_SHARE * totals[slot]
+        template |= {(slot, text) for text, n in counts.items() if constant or n >= nearly_all}
     return template

@@ -30,6 +30,7 @@ _FURNITURE_WORDS = frozenset(
 )
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_SERIAL_NUMBER = re.compile("[-_][0-9]+|[0-9]{3,}")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
@@ -162,11 +163,11 @@ class _PageBuilder(HTMLParser):
 
 
 def _describe(tag: str, attributes: dict[str, str | None]) -> tuple[str, bool]:
-    """An element's label, which is its tag and first name without numbers, and whether it is marked as furniture."""
+    """An element's label (its tag and first name, without serial numbers), and whether it is marked as furniture."""
     if not attributes:
         return tag, tag in _FURNITURE_TAGS
     names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-    label = ".".join([tag, *_NAME_PARTS.findall("".join(names.split()[:1]))])
+    label = _SERIAL_NUMBER.sub("", ".".join([tag, *names.split()[:1]]))
     named = not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_PARTS.findall(names)))
     return label, tag in _FURNITURE_TAGS or named or _is_hidden(attributes)
 

@@ -18,11 +18,14 @@ TERMS = prose("terms", 400)
 LAYOUTS = {
     "semantic": "<header><h1>Site</h1></header><nav>{links}</nav><main><article><header><h1>{title}</h1></header>{body}"
     "<div class='adBox'>{advert}</div></article><section id=comments>{comments}</section></main><footer>{terms}",
-    "bare divs": "<div>{links}</div>{optional}<div><h1>{title}</h1>{body}<div>Tell a friend</div></div>"
+    "bare divs": "<div>{links}</div>{optional}<div><h1>{title}</h1>{body}<div>{slogan}</div></div>"
     "<div>{comments}</div><div><p>{terms}</div>",
     "opaque classes": "<form><div class='x1 with-sidebar'><div class=q7><p>{terms}</div><div class=k2><h1>{title}</h1>"
     "<div class=z9>{body}<div class=m4><h3>More</h3>{links}</div></div></div>"
     "<div class=w5>{comments}</div></div></form>",
+    "headline apart": "<div class=c1><h1>Site</h1>{links}</div><div class=c2><h2>{title}</h2><div class=c3>{body}</div>"
+    "<div class=c4>{comments}</div></div><div class=c5>{advert}</div>",
+    "nested article": "<article><h1>{title}</h1><section>{body}</section><article>{comments}</article></article>",
     "table": "<table><tr><td>{links}<td><h1>{title}</h1>{body}<p>Thanks for reading<td><p>{advert}<tr><td>{terms}",
 }
 
@@ -36,6 +39,7 @@ def made_up_page(layout, number):
         advert=prose(f"advert {number}", 8),
         comments="".join(f"<div><div>Reader</div><p>{prose(f'{number} {at}', 15)}</div>" for at in range(number * 3)),
         optional="<div>Closed for repairs on Monday</div>" * (number % 2),
+        slogan=prose(f"slogan {number % 8}", 9),
         terms=TERMS,
     )
     return page, "\n".join(blocks)
