@@ -164,7 +164,8 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = INSTRUCT) ->
 
     Every row is a turn, repeated ones too; turns with one number and role are ordered by their escaped text. The rows
     with a null id form one conversation. An example is a single value, so it must fit in a task's memory. Conversations
-    beyond that are served by ``format_turns`` and ``check_turn_order``, which never gather one.
+    beyond that are served by ``format_turns`` and ``check_turn_order``, which never gather one. Other columns are
+    ignored, and an empty table gives no example.
     """
     emitted = format_turns(turns, template).select("conv_id", F.struct(_in_order(), "segments").alias("emitted"))
     examples = emitted.groupBy(F.struct("conv_id").alias("conversation"))

@@ -1,18 +1,18 @@
 """License scans: a trained paragraph classifier names the family, and comparison with its templates confirms it."""
 
+import json
 import random
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.llm import license_texts as texts
-from tallyloom.llm.corpus import bounded_sample, row_key
+from tallyloom.llm.corpus import bounded_sample, row_key, store
 from tallyloom.llm.expressions import let
 from tallyloom.llm.logistic import Sigmoid, fit_softmax
 
@@ -76,7 +76,7 @@ def scan_licenses(
     families in alphabetical order, and ``license`` the most probable of them, or "unknown".
 
     ``paragraph_break`` is a regular expression. Null and empty texts are unknown, equal rows get equal results, and
-    other columns are ignored.
+    other columns are ignored. Paragraphs of any length are read whole, and an empty table gives no rows.
     """
     keyed = docs.select("doc_id", "text")
     keyed = keyed.select(row_key(keyed), "text")
@@ -101,12 +101,8 @@ def scan_licenses(
 
 def _evidence(keyed: DataFrame, model: LicenseModel, paragraph_break: str) -> DataFrame:
     """For each paragraph with a known gram, the ``logits`` of the classes and its ``matches`` with each template."""
-    in_templates = np.array([[gram in pairs for pairs in _TEMPLATE_PAIRS] for gram in model.grams], int)
-    telling = model.weights.any(axis=1) | in_templates.any(axis=1)
-    table = pa.table({"gram": model.grams, "weights": list(model.weights), "in_templates": list(in_templates)})
     # The vocabulary comes from the built-in texts alone, so its size does not depend on the corpus.
-    vocabulary = F.broadcast(keyed.sparkSession.createDataFrame(table.filter(telling)))
-
+    vocabulary = F.broadcast(_vocabulary(keyed.sparkSession, model))
     paragraphs = keyed.select("key", F.posexplode(F.split("text", paragraph_break)).alias("paragraph", "text"))
     split = paragraphs.select("key", "paragraph", F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0).alias("word"))
     paired = split.withColumn("next", F.expr("slice(word, 2, size(word))"))
@@ -120,6 +116,17 @@ def _evidence(keyed: DataFrame, model: LicenseModel, paragraph_break: str) -> Da
     return present.groupBy("key", "paragraph").agg(F.array(*logits).alias("logits"), F.array(*matches).alias("matches"))
 
 
+def _vocabulary(spark: SparkSession, model: LicenseModel) -> DataFrame:
+    """Each ``gram`` that has a weight or belongs to a template, with its ``weights`` and a flag for each template."""
+    rows = (
+        {"gram": gram, "weights": weights, "in_templates": [int(gram in pairs) for pairs in _TEMPLATE_PAIRS]}
+        for gram, weights in zip(model.grams, model.weights.tolist())
+    )
+    listed = json.dumps([row for row in rows if any(row["weights"]) or any(row["in_templates"])])
+    parsed = F.from_json(F.lit(listed), "array<struct<gram: string, weights: array<double>, in_templates: array<int>>>")
+    return store(spark.range(1).select(F.inline(parsed)), "license-vocabulary")
+
+
 def _prediction(logits: Column, model: LicenseModel) -> Column:
     families = F.slice(logits, 1, len(FAMILIES))
 

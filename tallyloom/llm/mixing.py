@@ -63,7 +63,8 @@ def plan_mix(docs: DataFrame, weight: Column, volume: float, max_epochs: int, sh
     last document drawn from a source may be cut short. The same input and seed always give the same mix.
 
     Documents without words are never drawn, nor are sources whose weight is null or not positive. The rows with a null
-    source form one source, and a repeated row is a document of its own.
+    source form one source, and a repeated row is a document of its own. A long document goes whole to the shard of its
+    first block. Other columns are left as they are, and an empty table gives an empty mix.
     """
     row = F.monotonically_increasing_id().alias("row")
     sized = store(docs.select(row_key(docs), row, "source", word_count(F.col("text")).alias("size")), "sizes")

@@ -66,7 +66,8 @@ def find_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Ne
     have close sketches become suspects. Only suspects are fetched, once each, and compared in full.
 
     Null, empty and blank texts form one class. A text shorter than a shingle is linked only to its copies. Repeated
-    rows are copies, and a null id leads a class only if the class has no other.
+    rows are copies, and a null id leads a class only if the class has no other. Texts of any length are read whole,
+    other columns are left as they are, and an empty table gives an empty result.
     """
     sign = per_text(partial(_sign, likeness=likeness), "struct<node: bigint, bands: array<bigint>, sketch: binary>")
     signed = store(docs.select(row_key(docs), sign("text").alias("signed")).select("key", "signed.*"), "signatures")

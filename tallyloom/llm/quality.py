@@ -60,7 +60,8 @@ def review_quality(docs: DataFrame, host: str = "source", limits: QualityLimits
 
     Lines are compared without regard to case, spacing and the values of numbers. Documents with the same text count
     once, repeated rows among them: copies of an article do not make it boilerplate. Blank lines always stay. A null
-    text has no words and so fails, and the rows with a null host form one host.
+    text has no words and so fails, and the rows with a null host form one host. Texts of any length are read whole,
+    other columns are left as they are, and an empty table gives an empty result.
     """
     measured = store(_measure(docs, host), "quality-measures")
     lines = measured.select("row", "host", "text_hash", F.posexplode("lines").alias("position", "line"))

@@ -84,7 +84,8 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add or replace ``log_ratio`` (per word of the whole ``text``) and ``score``, the probability of being toxic.
 
-        Each row is scored by its text alone. Null and empty texts have the ratio 0.
+        Each row, repeated or not, is scored by its text alone, however long. Null and empty texts have the ratio 0.
+        Other columns are left as they are, and an empty table stays empty.
         """
         rated = docs.withColumn("log_ratio", self.ratio.per_word("text"))
         return rated.withColumn("score", self.calibration(_compressed(F.col("log_ratio"))))

@@ -53,7 +53,8 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int, tiling
 
     Both tables have a ``vec_id`` and a ``vector`` of whole numbers. Ties go to the smaller id, and no query finds a
     candidate with its own id. Rows with a null id, vector or component take no part. Shorter vectors are padded with
-    zeros, each of several equal rows counts, and a score beyond 64 bits counts as the nearest that fits.
+    zeros, each of several equal rows counts, and a score beyond 64 bits counts as the nearest that fits. Other columns
+    are ignored, and an empty side gives no rows.
     """
     found = deal_tiles(queries, candidates, k, tiling).groupBy("group", "query_part", "candidate_part")
     found = found.applyInArrow(lambda tile: _search(tile, k), _ANSWER_SCHEMA)
