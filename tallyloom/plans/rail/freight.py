@@ -103,7 +103,7 @@ def link_shipments(warehouse: Warehouse, feed: DataFrame) -> None:
             return change.replace(SHIPMENTS.name, messages.latest_shipments(feed).select("shipment_id", "freight"))
 
         shipments, keyed = run_together(
-            change.spark, stored_shipments, lambda: upsert_into(change, CARRYING_COUPLINGS, couplings)
+            change.spark, stored_shipments, lambda: upsert_into(change, CARRYING_COUPLINGS, couplings, "feed_id")
         )
         change.replace(SHIPMENTS.name, with_carrier(shipments, keyed))
         enforce(change, [_SHIPMENT_LINKS])
