@@ -14,6 +14,7 @@ from tallyloom.sources.scratch import snapshot
 from tallyloom.sources.warehouse import Change
 
 MIN_RATE = 500
+CALL_ORDER = ["reviewed_at", "project_id"]
 
 
 def parse_calls(projects: DataFrame) -> DataFrame:
@@ -49,7 +50,7 @@ def rate_steps(employees: DataFrame, changes: DataFrame) -> DataFrame:
     """
     rates = employees.selectExpr("id AS employee_id", "bigint(rate) AS state")
     steps = changes.withColumnRenamed("percent", "operand")
-    return apply_in_order(rates, steps, "employee_id", ["reviewed_at", "project_id", "position"], _changed_rate)
+    return apply_in_order(rates, steps, "employee_id", [*CALL_ORDER, "position"], _changed_rate)
 
 
 def history_entries(steps: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ def revise_history(change: Change, projects: DataFrame, employees: DataFrame) ->
     employees concerned from their starting rates in ``employees``.
     """
     changes = rates.listed_changes(rates.file_calls(change, projects))
-    standings, call = change.read_or_empty(_STANDINGS.table), F.struct(*CALL_KEY)
+    standings, call = change.read_or_empty(_STANDINGS.table), F.struct(*rates.CALL_ORDER)
     earliest = changes.groupBy("employee_id").agg(F.min(call).alias("earliest"))
     late = earliest.join(standings, "employee_id").where(F.col("earliest") < call).select("employee_id")
     if not late.isEmpty():

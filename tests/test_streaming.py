@@ -70,7 +70,7 @@ def test_shuffled_arrivals_with_stops(
 def test_a_late_call_can_undo_a_recorded_step(spark, inputs, output_dir):
     def arrive(day, percent):
         changes = json.dumps([{"employee_id": "a", "rate_change": percent}])
-        inputs.add("projects", [{"id": str(day), "reviewed_at": datetime(2024, 7, day), "rate_changes": changes}])
+        inputs.add("projects", [{"id": str(9 - day), "reviewed_at": datetime(2024, 7, day), "rate_changes": changes}])
         return rows_of(queries.rate_history(spark, inputs.path, output_dir), "step", "rate", "from_date")
 
     inputs.add("employees", [{"id": "a", "rate": 1000}])
@@ -110,7 +110,7 @@ def test_a_running_stream_picks_up_new_files_and_merges_its_parts(spark, inputs,
 def test_calls_in_order_are_continued_and_only_late_ones_replayed(spark, inputs, output_dir, monkeypatch):
     def arrive(day, percent):
         changes = json.dumps([{"employee_id": "a", "rate_change": percent}])
-        inputs.add("projects", [{"id": str(day), "reviewed_at": datetime(2024, 7, day), "rate_changes": changes}])
+        inputs.add("projects", [{"id": str(9 - day), "reviewed_at": datetime(2024, 7, day), "rate_changes": changes}])
         return rows_of(queries.rate_history(spark, inputs.path, output_dir), "step", "rate")
 
     def counted(employees, changes):
