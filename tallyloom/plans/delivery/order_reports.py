@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import in_period, moment
 from tallyloom.operators.filters import one_or_any
-from tallyloom.operators.joins import join_summary
 from tallyloom.plans.delivery.tables import PAID_STATUS
 
 _ORDER_COLUMNS = ["order_id", "user_id", "order_dt", "final_cost"]
