@@ -108,7 +108,9 @@ def _evidence(keyed: DataFrame, model: LicenseModel, paragraph_break: str) -> Da
     paired = split.withColumn("next", F.expr("slice(word, 2, size(word))"))
     paired = paired.select("key", "paragraph", F.inline(F.arrays_zip("word", "next")))
     grams = paired.selectExpr("key", "paragraph", "explode(array(word, concat(word, ' ', next))) AS gram")
-    present = grams.join(vocabulary, "gram", "left_semi").distinct().join(vocabulary, "gram")
+    # Only each paragraph's few known grams are shuffled. Their wide rows of weights are looked up afterwards.
+    known = grams.join(vocabulary, "gram", "left_semi").groupBy("key", "paragraph")
+    present = known.agg(F.explode(F.collect_set("gram")).alias("gram")).join(vocabulary, "gram")
 
     # Whole millionths add up to the same sum in any order.
     logits = [F.sum(F.floor(F.col("weights")[at] * 1e6)) / 1e6 + bias for at, bias in enumerate(model.biases.tolist())]

@@ -33,6 +33,8 @@ def model(spark, medium_dir):
 def test_new_wordings_are_recognised_and_look_alikes_are_not(spark, model):
     docs = documents(spark, [(doc, f"{prose(doc, 40)}\n{notice}") for doc, notice in enumerate(HELD_OUT)])
     scanned = scan_licenses(docs, model)
+    shuffles = [step for step in plan_of(scanned).splitlines() if "Exchange hashpartitioning" in step]
+    assert sum("paragraph" in shuffle for shuffle in shuffles) == 1
     assert rows_of(scanned, "doc_id", "license") == list(enumerate(HELD_OUT.values()))
     assert_no_python([plan_of(scanned)])
 
