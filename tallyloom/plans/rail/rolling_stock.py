@@ -107,7 +107,8 @@ def merge_trains(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     """Upsert the trains of a batch of messages, and return every stored train with the ``action`` taken on it."""
     incoming = messages.latest_trains(messages.valid_messages(batch))
     with warehouse.change() as change:
-        actions = upsert(change.read_or_empty(TRAINS), incoming, TRAINS.match_key).select("train_number", "action")
+        # A new message with the same values leaves a train unchanged.
+        judged = upsert(change.read_or_empty(TRAINS), incoming.drop("feed_id"), TRAINS.match_key)
         trains = upsert_into(change, TRAINS, incoming)
         enforce(change, [TRAINS])
-    return trains.drop("feed_id").join(actions, "train_number")
+    return trains.drop("feed_id").join(judged.select("train_number", "action"), "train_number")

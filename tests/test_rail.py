@@ -142,3 +142,12 @@ def test_retiring_again_changes_no_stored_row(spark, inputs, warehouse, output_d
     queries.retire_cars(spark, inputs.path, output_dir)
     for name in ("cars", "passports", "couplings", "trains"):
         assert rows_of(warehouse.read(name)) == rows_of(first.read(name))
+
+
+def test_a_batch_of_trains_wins_whatever_its_age(spark, tmp_path, output_dir):
+    merged = []
+    for feed_id, station in [(5, 1), (9, 1), (2, 7)]:
+        folder = InputFolder(tmp_path / f"batch-{feed_id}")
+        folder.add("rail_feed", [message(feed_id, arrival_station=station)])
+        merged += rows_of(queries.merge_trains(spark, folder.path, output_dir), "arrival_station", "action")
+    assert merged == [(1, "inserted"), (1, "unchanged"), (7, "updated")]
