@@ -4,28 +4,28 @@ Both predict each character of a word from the five before it, so a new variant
 insult. Both back off to the same continuation counts, pooled over the classes. An n-gram keeps counts of its own per
 class only where toxic documents use it significantly more; everywhere else both models use the pooled count. Rare
 words, which would otherwise drown a few insults in noise, thus cancel out of the ratio of the two likelihoods, and
-that ratio fits in two small tables.
+that ratio is a table with a few rows per distinctive n-gram.
 """
 
-import math
-from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.llm.corpus import store
+from tallyloom.llm.corpus import store, unpack
 from tallyloom.llm.expressions import uniform
 from tallyloom.llm.logistic import Sigmoid
 from tallyloom.llm.words import Words, letters_and_digits, per_text, slices, window_hashes
+from tallyloom.operators.joins import join_summary
 
 ORDER = 6
 DISCOUNT = 0.75
 MAX_BROADCAST_LABELS = 1_000_000
+MAX_BROADCAST_TERMS = 250_000
 
 _WORD_START = " " * (ORDER - 1)
 _CALIBRATION_SHARE = 0.25
@@ -38,40 +38,30 @@ class Evidence:
     """When an n-gram gets counts of its own.
 
     Toxic documents must use it ``min_lift`` times as often, with a G-statistic of ``min_significance`` (15 is about
-    one chance in 10,000). The ``max_grams`` most significant are kept, which bounds the model whatever the corpus.
+    one chance in 10,000). Every such n-gram is kept, so the models grow with the corpus.
     """
 
     min_lift: float = 4.0
     min_significance: float = 15.0
-    max_grams: int = 50_000
 
 
 @dataclass(frozen=True)
 class LikelihoodRatio:
-    """log P(character | context, toxic) - log P(character | context, ordinary), as a term per n-gram and context."""
+    """log P(character | context, toxic) - log P(character | context, ordinary), as the sum of two ``terms``.
 
-    grams: Mapping[str, float]
-    contexts: Mapping[str, float]
+    That table has the ``term`` of each ``piece``, which is an n-gram or its context. Pieces not listed add nothing.
+    """
 
-    def per_word(self, text: Column | str) -> Column:
-        """The log-likelihood ratio of a whole text, divided by its number of words; 0 if it has none."""
-        tables = [(width, *_hashed(terms, width)) for width, terms in ((ORDER, self.grams), (ORDER - 1, self.contexts))]
+    terms: DataFrame
 
-        def score(texts: pa.Array) -> pa.Array:
-            words = Words.split(texts, letters_and_digits)
-            vocabulary, ids = _vocabulary(words)
-            spelled = _code_points(_WORD_START + _WORD_START.join(vocabulary.to_numpy(zero_copy_only=False)) + " ")
-            ends = np.cumsum(len(_WORD_START) + pc.utf8_length(vocabulary).to_numpy())
-            ratios = np.zeros(len(ends))
-            for width, keys, terms in tables:
-                windows = window_hashes(spelled, width)
-                at = np.minimum(keys.searchsorted(windows), len(keys) - 1)
-                found = np.flatnonzero(keys[at] == windows)
-                ratios += np.bincount(ends.searchsorted(found, "right"), terms[at[found]], len(ends))
-            totals = np.bincount(np.repeat(np.arange(len(texts)), words.lengths), ratios[ids], len(texts))
-            return pa.array(totals / np.maximum(words.lengths, 1))
+    def rate(self, docs: DataFrame, max_broadcast_terms: int = MAX_BROADCAST_TERMS) -> DataFrame:
+        """Add or replace ``log_ratio``: the ratio of the whole ``text`` per word, or 0 if it has no words.
 
-        return per_text(score, "double")(text) if self.grams else F.lit(0.0)
+        Up to ``max_broadcast_terms`` terms travel to the texts. More are joined to their words, with the same result.
+        """
+        if self.terms.count() > max_broadcast_terms:
+            return _rate_by_join(docs, self.terms)
+        return docs.withColumn("log_ratio", _rate_by_lookup(F.col("text"), dict(self.terms.collect())))
 
 
 @dataclass(frozen=True)
@@ -87,8 +77,7 @@ class ToxicityModel:
         Each row, repeated or not, is scored by its text alone, however long. Null and empty texts have the ratio 0.
         Other columns are left as they are, and an empty table stays empty.
         """
-        rated = docs.withColumn("log_ratio", self.ratio.per_word("text"))
-        return rated.withColumn("score", self.calibration(_compressed(F.col("log_ratio"))))
+        return self.ratio.rate(docs).withColumn("score", self.calibration(_compressed(F.col("log_ratio"))))
 
 
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, evidence: Evidence = Evidence()) -> ToxicityModel:
@@ -109,8 +98,8 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, evidence: Evidence
     counts = store(_count_grams(examples), "gram-counts")
 
     trial = fit_ratio(counts.where("NOT calibrates"), evidence)
-    rated = examples.where("calibrates").select(F.round(_compressed(trial.per_word("text")), 2).alias("ratio"), "toxic")
-    histogram = sorted(rated.groupBy("ratio", "toxic").count().collect())
+    rated = trial.rate(examples.where("calibrates"))
+    histogram = sorted(rated.groupBy(F.round(_compressed(F.col("log_ratio")), 2), "toxic").count().collect())
     calibration = Sigmoid.fit(*np.array(histogram).T) if histogram else Sigmoid(slope=2.0, intercept=-4.0)
     pooled = counts.groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
     return ToxicityModel(fit_ratio(store(pooled, "pooled-counts"), evidence), calibration)
@@ -118,39 +107,74 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, evidence: Evidence
 
 def fit_ratio(counts: DataFrame, evidence: Evidence) -> LikelihoodRatio:
     """Estimate both models from the ``toxic`` and ``ordinary`` count of each ``gram``, and keep where they differ."""
-    distinctive = _distinctive_grams(counts, evidence)
-    if not distinctive:
-        return LikelihoodRatio({}, {})
-    shared = _shared_counts(counts, {gram[skip:] for gram, _, _ in distinctive for skip in range(ORDER)})
-
-    def shared_probability(gram: str) -> float:
-        if not gram:
-            return 1 / shared[""].types
-        context = shared[gram[:-1]]
-        backoff = DISCOUNT * context.types * shared_probability(gram[1:])
-        return (context.counts[gram] - DISCOUNT + backoff) / context.total
-
-    grams, toxic_excess, ordinary_excess = {}, Counter(), Counter()
-    for gram, toxic, ordinary in distinctive:
-        context, toxic, ordinary = shared[gram[:-1]], max(toxic, DISCOUNT), max(ordinary, DISCOUNT)
-        backoff = DISCOUNT * context.types * shared_probability(gram[1:])
-        grams[gram] = math.log((toxic - DISCOUNT + backoff) / (ordinary - DISCOUNT + backoff))
-        toxic_excess[gram[:-1]] += toxic - context.counts[gram]
-        ordinary_excess[gram[:-1]] += ordinary - context.counts[gram]
-    contexts = {
-        context: math.log((shared[context].total + ordinary_excess[context]) / (shared[context].total + excess))
-        for context, excess in toxic_excess.items()
-    }
-    return LikelihoodRatio(grams, contexts)
+    distinctive = store(_distinctive_grams(counts, evidence), "distinctive-grams")
+    suffixes = join_summary(distinctive.select("*", _each_suffix(ORDER)), _shared_counts(counts), ["suffix"])
+    orders = F.sort_array(F.collect_list(F.struct(F.length("suffix"), "count", "total", "types")))
+    chains = suffixes.groupBy("gram", "toxic", "ordinary").agg(orders.alias("orders"))
+
+    def mass(count: Column, order: Column, lower: Column) -> Column:
+        return count - DISCOUNT + DISCOUNT * order["types"] * lower
+
+    def interpolate(lower: Column, order: Column) -> Column:
+        return mass(order["count"], order, lower) / order["total"]
+
+    lowest, highest = F.col("orders")[0], F.col("orders")[ORDER - 1]
+    shared = F.aggregate(F.slice("orders", 1, ORDER - 1), 1 / lowest["types"], interpolate)
+    term = F.log(mass(F.col("toxic"), highest, shared) / mass(F.col("ordinary"), highest, shared))
+    grams = chains.withColumns({"term": term, "count": highest["count"], "total": highest["total"]})
+    grams = store(grams.drop("orders"), "gram-terms")
+    contexts = grams.groupBy(_context("gram")).agg(
+        F.expr("ln((max(total) + sum(ordinary - count)) / (max(total) + sum(toxic - count)))")
+    )
+    return LikelihoodRatio(grams.selectExpr("gram AS piece", "term").union(contexts))
+
+
+def _rate_by_lookup(text: Column, terms: Mapping[str, float]) -> Column:
+    tables = [(width, *_hashed(terms, width)) for width in (ORDER, ORDER - 1)]
+
+    def rate(texts: pa.Array) -> pa.Array:
+        words = Words.split(texts, letters_and_digits)
+        vocabulary, ids = _vocabulary(words)
+        spelled = _code_points(_WORD_START + _WORD_START.join(vocabulary.to_numpy(zero_copy_only=False)) + " ")
+        ends = np.cumsum(len(_WORD_START) + pc.utf8_length(vocabulary).to_numpy())
+        ratios = np.zeros(len(ends))
+        for width, keys, values in tables:
+            windows = window_hashes(spelled, width)
+            at = np.minimum(keys.searchsorted(windows), len(keys) - 1)
+            found = np.flatnonzero(keys[at] == windows)
+            ratios += np.bincount(ends.searchsorted(found, "right"), values[at[found]], len(ends))
+        totals = np.bincount(np.repeat(np.arange(len(texts)), words.lengths), ratios[ids], len(texts))
+        return pa.array(totals / np.maximum(words.lengths, 1))
+
+    return per_text(rate, "double")(text) if terms else F.lit(0.0)
+
+
+def _rate_by_join(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """Rates each distinct word once, and from these each distinct text."""
+
+    def word_lists(texts: pa.Array) -> pa.Array:
+        words = Words.split(texts, letters_and_digits)
+        return pa.ListArray.from_arrays(words.offsets, words.spellings)
+
+    digest = F.xxhash64("text").alias("digest")
+    texts = docs.select(digest, "text").dropDuplicates(["digest"])
+    uses = texts.select("digest", F.explode(per_text(word_lists, "array<string>")("text")).alias("word"))
+    uses = store(uses.groupBy("digest", "word").count(), "word-uses")
+    grams = uses.select("word").distinct().withColumn("gram", F.explode(_grams("word")))
+    pieces = grams.withColumn("piece", F.explode(F.array("gram", _context("gram"))))
+    ratios = pieces.join(terms, "piece").groupBy("word").agg(F.sum("term").alias("ratio"))
+    means = join_summary(uses, ratios, ["word"], "left").groupBy("digest")
+    means = means.agg(F.expr("sum(count * ratio) / sum(count) AS mean"))
+    rated = join_summary(docs.select(digest, F.struct("*").alias("doc")), means, ["digest"], "left")
+    return unpack(rated, log_ratio=F.coalesce("mean", F.lit(0.0)))
 
 
 def _count_grams(examples: DataFrame) -> DataFrame:
     sums = [F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")]
     words = examples.mapInArrow(_count_words, "word string, calibrates boolean, ordinary bigint, toxic bigint")
-    spelled = F.concat(F.lit(_WORD_START), "word", F.lit(" "))
-    grams = F.explode(F.array_distinct(F.regexp_extract_all(spelled, F.lit(f"(?=(.{{{ORDER}}}))."), 1)))
     distinct_words = words.groupBy("word", "calibrates").agg(*sums)
-    return distinct_words.withColumn("gram", grams).groupBy("gram", "calibrates").agg(*sums)
+    grams = distinct_words.withColumn("gram", F.explode(F.array_distinct(_grams("word"))))
+    return grams.groupBy("gram", "calibrates").agg(*sums)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,35 +192,44 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": spelled, "calibrates": calibrates > 0, "ordinary": ordinary, "toxic": toxic})
 
 
-def _distinctive_grams(counts: DataFrame, evidence: Evidence) -> list[Row]:
+def _distinctive_grams(counts: DataFrame, evidence: Evidence) -> DataFrame:
     """The n-grams that get counts of their own, with each class's count scaled as if it were the whole corpus."""
     totals = counts.agg(F.sum("toxic"), F.sum("ordinary")).first()
     if not all(totals):
-        return []
+        return counts.select("gram", "toxic", "ordinary").where(F.lit(False))
     pooled = F.col("toxic") + F.col("ordinary")
     toxic, ordinary = (F.col(name) * (sum(totals) / total) for name, total in zip(("toxic", "ordinary"), totals))
     surprise = F.col("toxic") * F.log(toxic / pooled) + F.zeroifnull(F.col("ordinary") * F.log(ordinary / pooled))
     telling = counts.where((toxic >= evidence.min_lift * ordinary) & (2 * surprise >= evidence.min_significance))
-    return telling.orderBy(surprise.desc(), "gram").limit(evidence.max_grams).select("gram", toxic, ordinary).collect()
+    toxic, ordinary = (F.greatest(count, F.lit(DISCOUNT)) for count in (toxic, ordinary))
+    return telling.select("gram", toxic.alias("toxic"), ordinary.alias("ordinary"))
 
 
-def _shared_counts(counts: DataFrame, wanted: set[str]) -> dict[str, Row]:
-    """By context, the ``total`` and number of ``types`` of all that follows it, and the ``counts`` of ``wanted`` grams.
+def _shared_counts(counts: DataFrame) -> DataFrame:
+    """Each ``suffix`` of an n-gram with its ``count``, and the ``total`` and number of ``types`` in its context.
 
-    The count of a full n-gram is how often it occurs. That of a shorter one is how many characters it can follow.
+    The count of a full n-gram is how often it occurs. That of a shorter one is how many characters it can follow. A
+    context has at most one row per character of the alphabet.
     """
-    suffixes = counts.selectExpr(f"explode(transform(sequence(1, {ORDER - 1}), at -> substr(gram, at))) AS suffix")
-    continuations = suffixes.distinct().groupBy(F.substr("suffix", F.lit(2)).alias("gram")).count()
-    all_orders = counts.selectExpr("gram", "toxic + ordinary AS count").union(continuations)
-    marks = counts.sparkSession.createDataFrame(pa.table({"gram": sorted(wanted)})).withColumn("wanted", F.lit(True))
-    marked = all_orders.join(F.broadcast(marks), "gram", "left")
-    contexts = marked.groupBy(F.expr("left(gram, length(gram) - 1) AS context"))
-    contexts = contexts.agg(
-        F.sum("count").alias("total"),
-        F.count("*").alias("types"),
-        F.expr("map_from_entries(collect_list(IF(wanted, struct(gram, count), NULL))) AS counts"),
-    )
-    return {row.context: row for row in contexts.where("size(counts) > 0").collect()}
+    longer = counts.select(_each_suffix(ORDER - 1)).distinct()
+    continuations = longer.groupBy(F.substr("suffix", F.lit(2))).count()
+    all_orders = counts.selectExpr("gram AS suffix", "toxic + ordinary AS count").union(continuations)
+    placed, context = all_orders.withColumn("context", _context("suffix")), Window.partitionBy("context")
+    return placed.withColumns({"total": F.sum("count").over(context), "types": F.count("*").over(context)})
+
+
+def _grams(word: str) -> Column:
+    """The n-grams that end in each character of ``word`` and in the space after it."""
+    return F.regexp_extract_all(F.concat(F.lit(_WORD_START), word, F.lit(" ")), F.lit(f"(?=(.{{{ORDER}}}))."), 1)
+
+
+def _each_suffix(number: int) -> Column:
+    """One row for each of the ``number`` longest suffixes of ``gram``, itself among them."""
+    return F.expr(f"explode(transform(sequence(1, {number}), at -> substr(gram, at))) AS suffix")
+
+
+def _context(gram: str) -> Column:
+    return F.left(gram, F.length(gram) - 1)
 
 
 def _compressed(ratio: Column) -> Column:
@@ -214,7 +247,8 @@ def _code_points(text: str) -> np.ndarray:
 
 
 def _hashed(terms: Mapping[str, float], width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes of strings of one ``width``, and their terms in that order."""
-    keys = window_hashes(_code_points("".join(terms)), width)[::width]
+    """The sorted hashes of the pieces of one ``width``, and their terms in that order."""
+    pieces = [piece for piece in terms if len(piece) == width]
+    keys = window_hashes(_code_points("".join(pieces)), width)[::width]
     order = keys.argsort()
-    return keys[order], np.array(list(terms.values()))[order]
+    return keys[order], np.array([terms[piece] for piece in pieces])[order]

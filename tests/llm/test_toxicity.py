@@ -8,7 +8,7 @@ import pytest
 
 from tallyloom.llm.corpus import read_corpus
 from tallyloom.llm.queries import toxicity_scores
-from tallyloom.llm.toxicity import DISCOUNT, ORDER, Evidence, fit_ratio, train_toxicity_model
+from tallyloom.llm.toxicity import DISCOUNT, MAX_BROADCAST_TERMS, ORDER, Evidence, fit_ratio, train_toxicity_model
 from tests.llm.support import documents, prose
 from tests.support import rows_of, table
 
@@ -30,22 +30,40 @@ def kneser_ney(gram, counts):
     return (max(level[gram] - DISCOUNT, 0) + DISCOUNT * len(following) * kneser_ney(gram[1:], counts)) / sum(following)
 
 
-def test_the_two_tables_give_the_ratio_of_the_whole_models(spark):
+def test_the_terms_give_the_ratio_of_the_whole_models_by_lookup_and_by_join(spark):
     chance = random.Random(3)
     words = ["".join(chance.choices("abé𐐨", k=chance.randint(1, 7))) for _ in range(300)]
     toxic, ordinary = Counter(grams_of(words[:80] + ["bébéba"] * 20)), Counter(grams_of(words[80:]))
     pooled = toxic + ordinary
     counts = table(spark, "gram string, toxic bigint, ordinary bigint", [(g, toxic[g], ordinary[g]) for g in pooled])
     ratio = fit_ratio(counts, Evidence())
-    assert " bébéb" in ratio.grams and len(ratio.grams) < 10
+    distinctive = [piece for piece, _ in ratio.terms.collect() if len(piece) == ORDER]
+    assert " bébéb" in distinctive and len(distinctive) < 10
 
     def likelihood(text, own):
-        scaled = {gram: max(own[gram] * pooled.total() / own.total(), DISCOUNT) for gram in ratio.grams}
+        scaled = {gram: max(own[gram] * pooled.total() / own.total(), DISCOUNT) for gram in distinctive}
         return sum(math.log(kneser_ney(gram, Counter({**pooled, **scaled}))) for gram in grams_of(text.split()))
 
     texts = ["bébéba a", "bébé𐐨 unseen béa", " ".join(words[:12])]
-    for text, found in table(spark, "text string", zip(texts)).select("text", ratio.per_word("text")).collect():
-        assert found == pytest.approx((likelihood(text, toxic) - likelihood(text, ordinary)) / len(text.split()))
+    expected = [(likelihood(text, toxic) - likelihood(text, ordinary)) / len(text.split()) for text in texts]
+    docs = documents(spark, [(None, None), *enumerate(texts), (2, texts[2]), (3, ""), (4, "?!")])
+    for max_broadcast_terms in (MAX_BROADCAST_TERMS, 0):
+        rated = ratio.rate(docs, max_broadcast_terms)
+        assert rated.columns == [*docs.columns, "log_ratio"]
+        found = [log_ratio for _, log_ratio in rows_of(rated, "doc_id", "log_ratio")]
+        assert found == pytest.approx([0, *expected, expected[2], 0, 0])
+        assert ratio.rate(documents(spark, []), max_broadcast_terms).isEmpty()
+
+
+def test_every_distinctive_gram_counts_however_many_there_are(spark):
+    many = MAX_BROADCAST_TERMS + 1
+    counts = spark.range(2 * many).selectExpr(
+        f"lpad(string(id), {ORDER}, '0') AS gram", "id % 2 * 50 AS toxic", "(1 - id % 2) * 50 AS ordinary"
+    )
+    ratio = fit_ratio(counts, Evidence())
+    assert ratio.terms.where(f"length(piece) = {ORDER} AND term > 0").count() == many
+    docs = documents(spark, [(number, f"{number:0{ORDER}}") for number in (1, 2, 2 * many - 2, 2 * many - 1)])
+    assert rows_of(ratio.rate(docs).where("log_ratio > 0"), "doc_id") == [(1,), (2 * many - 1,)]
 
 
 def test_held_out_documents_are_told_apart(spark, large_dir):
