@@ -8,13 +8,14 @@ among the shards, just as one shuffle of all blocks would, but without anything
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.corpus import rejoin, row_key, store, unpack
 from tallyloom.llm.expressions import NON_SPACE, SPACE, let, uniform, word_count
 from tallyloom.llm.offsets import lay_end_to_end
 from tallyloom.operators.joins import join_summary
+from tallyloom.operators.keys import number_rows
 
 # A prime above any number of blocks, so that multiplying by it permutes them.
 _PRIME = 2**61 - 1
@@ -58,9 +59,10 @@ class Mix:
 def plan_mix(docs: DataFrame, weight: Column, volume: float, max_epochs: int, sharding: Sharding = Sharding()) -> Mix:
     """Draw ``volume`` times as many words as ``docs`` (``doc_id``, ``text``, ``source``) has, shared out by ``weight``.
 
-    ``weight`` is evaluated on a table with one row per ``source`` and its ``source_size``. No source gives more than
-    ``max_epochs`` times its size; the excess is shared by the others. Each target is met to the word, for which the
-    last document drawn from a source may be cut short. The same input and seed always give the same mix.
+    ``weight`` is evaluated on a table of each ``source``, its ``source_size`` and its ``place`` by name, from 0 and
+    with null last. No source gives more than ``max_epochs`` times its size; the excess is shared by the others. Each
+    target is met to the word, for which the last document drawn from a source may be cut short. The same input and
+    seed always give the same mix.
 
     Documents without words are never drawn, nor are sources whose weight is null or not positive. The rows with a null
     source form one source, and a repeated row is a document of its own. A long document goes whole to the shard of its
@@ -68,8 +70,9 @@ def plan_mix(docs: DataFrame, weight: Column, volume: float, max_epochs: int, sh
     """
     row = F.monotonically_increasing_id().alias("row")
     sized = store(docs.select(row_key(docs), row, "source", word_count(F.col("text")).alias("size")), "sizes")
-    sources = _targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weight, volume, max_epochs)
-    sources = sources.withColumn("quota", F.round("target").cast("bigint"))
+    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sources = number_rows(sources, [F.col("source").asc_nulls_last()], "place", start=0)
+    sources = _targets(sources, weight, volume, max_epochs).withColumn("quota", F.round("target").cast("bigint"))
     sources = store(sources.withColumn("blocks", F.ceil(F.col("quota") / sharding.block_words)), "sources")
     shards = max(sharding.min_shards, math.ceil((sources.agg(F.sum("quota")).first()[0] or 0) / sharding.shard_words))
 
@@ -91,22 +94,26 @@ def plan_mix(docs: DataFrame, weight: Column, volume: float, max_epochs: int, sh
 
 def standard_mix(docs: DataFrame) -> Mix:
     """One and a half times the corpus, no source over twice. By name, null last, sources weigh 5, 2, 1 in turn."""
-    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    return plan_mix(docs, F.lit([5, 2, 1])[place % 3], volume=1.5, max_epochs=2)
+    return plan_mix(docs, F.lit([5, 2, 1])[F.col("place") % 3], volume=1.5, max_epochs=2)
 
 
 def split_quotas(sources: DataFrame, shards: int, seed: int) -> DataFrame:
     """Divide each source's ``blocks`` among shards of equal size: a ``shard`` gets ``count`` draws from ``first`` on.
 
-    A node of the tree holds a range of shards and a quota for every source. It gives its left half their share of the
+    A node of the tree holds a range of shards and the quotas of its sources. It gives its left half their share of the
     blocks by one multivariate hypergeometric draw, and the right half the rest. All nodes of a level split at once.
+
+    The draw is made first among bundles of sources and then inside each bundle. That has the same distribution, and
+    no row holds more than about the square root of the number of sources.
     """
-    quota = "struct(source, blocks, 0L AS first, blocks AS count)"
-    nodes = sources.selectExpr("0 AS shard", f"{shards} AS width", f"sort_array(collect_list({quota})) AS quotas")
+    quotas = F.expr("sort_array(collect_list(struct(source, blocks, 0L AS first, blocks AS count))) AS quotas")
+    bundle = F.pmod(F.xxhash64("source"), math.isqrt(sources.count()) + 1).alias("bundle")
+    nodes = sources.groupBy(bundle).agg(quotas).withColumns({"shard": F.lit(0), "width": F.lit(shards)})
     half = F.floor(F.col("width") / 2).cast("int")
 
     def child(shard: Column, width: Column, quotas: Column) -> Column:
-        return F.struct(shard.alias("shard"), width.alias("width"), quotas.alias("quotas"))
+        held = F.filter(quotas, lambda quota: quota["count"] > 0)
+        return F.struct(shard.alias("shard"), width.alias("width"), held.alias("quotas"))
 
     def remainder(quota: Column, given: Column) -> Column:
         return quota.withField("first", quota["first"] + given).withField("count", quota["count"] - given)
@@ -116,10 +123,13 @@ def split_quotas(sources: DataFrame, shards: int, seed: int) -> DataFrame:
 
     left = child(F.col("shard"), half, F.zip_with("quotas", "given", portion))
     right = child(F.col("shard") + half, F.col("width") - half, F.zip_with("quotas", "given", remainder))
-    given = _draw_from_each(F.col("quotas.count"), half / F.col("width"), F.xxhash64(F.lit(seed), "shard", "width"))
+    node_seed = F.xxhash64(F.lit(seed), "shard", "width")
+    given = _draw_from_each(F.col("quotas.count"), F.col("wanted"), F.xxhash64(node_seed, "bundle"))
     for _ in range((shards - 1).bit_length()):
-        split = nodes.withColumn("given", given).select(F.inline(F.array(left, right)))
-        nodes = split.where("width > 0").repartition("shard")
+        nodes = store(nodes, "quota-nodes")
+        drawn = nodes.join(_bundle_shares(nodes, half / F.col("width"), node_seed), ["shard", "bundle"])
+        children = drawn.withColumn("given", given).select("bundle", F.inline(F.array(left, right)))
+        nodes = children.where("size(quotas) > 0")
     return nodes.select("shard", F.inline("quotas")).where("count > 0")
 
 
@@ -148,8 +158,22 @@ def hypergeometric(pool: Column, marked: Column, draws: Column, seed: Column) ->
     return F.aggregate(F.sequence(low, high), state(F.lit(0.0), bid(F.lit(-math.inf), low)), step)["best"]["outcome"]
 
 
-def _draw_from_each(counts: Column, share: Column, seed: Column) -> Column:
-    """Each pile's part when ``share`` of all items is drawn without replacement from piles of ``counts``."""
+def _bundle_shares(nodes: DataFrame, share: Column, seed: Column) -> DataFrame:
+    """How many blocks are ``wanted`` from each bundle when ``share`` of its node's blocks are drawn."""
+    pile = F.struct("bundle", _total(F.col("quotas.count")).alias("count"))
+    piles = nodes.groupBy("shard", "width").agg(F.sort_array(F.collect_list(pile)).alias("piles"))
+    counts = F.col("piles.count")
+    wanted = _draw_from_each(counts, F.round(_total(counts) * share).cast("bigint"), seed)
+    drawn = piles.withColumns({"bundle": F.col("piles.bundle"), "wanted": wanted})
+    return drawn.select("shard", F.inline(F.arrays_zip("bundle", "wanted")))
+
+
+def _total(counts: Column) -> Column:
+    return F.aggregate(counts, F.lit(0).cast("bigint"), lambda so_far, count: so_far + count)
+
+
+def _draw_from_each(counts: Column, draws: Column, seed: Column) -> Column:
+    """Each pile's part when ``draws`` items are taken without replacement from piles of ``counts``."""
 
     def state(pool: Column, wanted: Column, parts: Column) -> Column:
         return F.struct(pool.alias("pool"), wanted.alias("wanted"), parts.alias("parts"))
@@ -159,9 +183,7 @@ def _draw_from_each(counts: Column, share: Column, seed: Column) -> Column:
         drawn = hypergeometric(pool, count, wanted, F.xxhash64(seed, F.size(parts)))
         return let(drawn, lambda part: state(pool - count, wanted - part, F.concat(parts, F.array(part))))
 
-    total = F.aggregate(counts, F.lit(0).cast("bigint"), lambda so_far, count: so_far + count)
-    first = state(total, F.round(total * share).cast("bigint"), F.array().cast("array<bigint>"))
-    return F.aggregate(counts, first, step)["parts"]
+    return F.aggregate(counts, state(_total(counts), draws, F.array().cast("array<bigint>")), step)["parts"]
 
 
 def _permuted_blocks(quotas: DataFrame, seed: int) -> DataFrame:
@@ -174,15 +196,21 @@ def _permuted_blocks(quotas: DataFrame, seed: int) -> DataFrame:
 def _targets(sources: DataFrame, weight: Column, volume: float, max_epochs: int) -> DataFrame:
     """Add ``target``: the lesser of a source's cap and its weight times the level at which the targets add up.
 
-    Sources reach their caps in the order of cap per weight. Each one proposes the level that would result if just
-    those before it were capped, and the true level is the highest proposal.
+    The level starts at 0. Each pass fixes the sources that it has brought to their caps and shares the rest among the
+    others. That is Newton's method on the sum of the targets, which usually ends after a few passes.
     """
     weighed = sources.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
     weighed = weighed.withColumn("cap", F.when(F.col("weight") > 0, max_epochs * F.col("source_size")).otherwise(0))
-    everything, order = Window.partitionBy(), Window.orderBy(F.try_divide("cap", "weight"), "source")
-    capped = F.sum("cap").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("cap")
-    uncapped_weight = F.sum("weight").over(everything) - F.sum("weight").over(order) + F.col("weight")
-    proposal = F.try_divide(volume * F.sum("source_size").over(everything) - capped, uncapped_weight)
-    level = F.coalesce(F.max("proposal").over(everything), F.lit(0.0))
+
+    def next_level(level: float) -> float:
+        capped = F.col("cap") <= F.col("weight") * level
+        rest = volume * F.sum("source_size") - F.sum(F.when(capped, F.col("cap")).otherwise(0))
+        # Decimals add up to the same sum in any order.
+        open_weight = F.sum(F.when(~capped, F.col("weight").cast("decimal(38, 18)")))
+        return weighed.agg(F.try_divide(rest, open_weight.cast("double"))).first()[0] or level
+
+    level = 0.0
+    while (higher := next_level(level)) > level:
+        level = higher
     target = F.least(F.col("cap").cast("double"), F.col("weight") * level)
-    return weighed.withColumn("proposal", proposal).select("source", "source_size", target.alias("target"))
+    return weighed.select("source", "source_size", target.alias("target"))

@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,6 +63,19 @@ def test_each_source_gives_its_target_to_the_word(spark):
     assert standard_mix(docs.repartition(5)).documents().collect() == mixed
 
 
+def test_every_document_may_be_a_source_of_its_own(spark):
+    sizes = [1 + doc * 7 % 40 for doc in range(150_000)]
+    docs = spark.range(len(sizes)).selectExpr(
+        "id AS doc_id", "repeat('word ', int(1 + id * 7 % 40)) AS text", "format_string('host-%06d', id) AS source"
+    )
+    mix = standard_mix(docs)
+    found = mix.accounts().toArrow().sort_by("doc_id")
+    targets = reshared(sizes, [5, 2, 1] * (len(sizes) // 3))
+    assert np.allclose(found["target"], targets) and np.allclose(found["taken"], targets, rtol=0, atol=0.5)
+    per_shard = [count for _, count in mix.draws.groupBy("shard").count().collect()]
+    assert len(per_shard) == mix.shards and max(per_shard) < 1.05 * min(per_shard)
+
+
 def test_sources_without_weight_give_nothing_and_caps_hold(spark):
     docs = documents(spark, [(1, prose(1, 100_000), "a"), (2, "two words", "b"), (3, "two more", "c")])
     weight = F.when(F.col("source") == "a", 1).when(F.col("source") == "b", 0)
