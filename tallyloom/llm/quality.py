@@ -18,8 +18,9 @@ class QualityLimits:
     """What a document may hold.
 
     A line is boilerplate on a host if more than ``line_documents`` of its documents have it, and also more than
-    ``line_share`` of them. A document is depleted if removing such lines leaves fewer than ``min_words`` words, or less
-    than ``min_share_left`` of those it had.
+    ``line_share`` of them. In more than ``max_line_documents`` it is boilerplate however large the host. A document is
+    depleted if removing such lines leaves fewer than ``min_words`` words, or less than ``min_share_left`` of those it
+    had.
     """
 
     min_words: int = 10
@@ -27,6 +28,7 @@ class QualityLimits:
     line_documents: int = 4
     line_share: float = 0.002
     min_share_left: float = 0.2
+    max_line_documents: int = 100
 
 
 @dataclass(frozen=True)
@@ -132,5 +134,7 @@ def _repeated_words(words: Column) -> Column:
 def _boilerplate(measured: DataFrame, lines: DataFrame, limits: QualityLimits) -> DataFrame:
     hosts = measured.groupBy("host").agg(F.count_distinct("text_hash").alias("host_documents"))
     counted = lines.groupBy("host", "line_hash").agg(F.count_distinct("text_hash").alias("documents"))
-    frequent = join_summary(counted.where(F.col("documents") > limits.line_documents), hosts, ["host"])
-    return frequent.where(F.col("documents") > limits.line_share * F.col("host_documents")).select("line_hash")
+    fewest = min(limits.line_documents, limits.max_line_documents)
+    frequent = join_summary(counted.where(F.col("documents") > fewest), hosts, ["host"])
+    allowed = F.least(limits.line_share * F.col("host_documents"), F.lit(limits.max_line_documents))
+    return frequent.where(F.col("documents") > allowed).select("line_hash")

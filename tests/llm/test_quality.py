@@ -48,6 +48,15 @@ def test_boilerplate_is_counted_per_host_and_copies_count_once(spark):
     assert review_quality(docs, limits=QualityLimits(line_share=0.9)).verdicts().where("removed_lines > 0").isEmpty()
 
 
+def test_a_frequent_line_is_boilerplate_however_large_the_host(spark):
+    shared = f"CASE WHEN id < 101 THEN '{prose(1, 30)}' WHEN id < 201 THEN '{prose(2, 30)}' END"
+    text = f"concat_ws('\\n', translate(string(id), '0123456789', 'abcdefghij'), {shared})"
+    docs = spark.range(60_000).selectExpr("id AS doc_id", f"{text} AS text", "'web' AS source")
+    verdicts = review_quality(docs).verdicts()
+    found = rows_of(verdicts.where("NOT base_failed"), "doc_id", "removed_lines", "kept")
+    assert found == [(doc, int(doc < 101), doc >= 101) for doc in range(201)]
+
+
 def test_no_documents(spark):
     review = review_quality(documents(spark, []))
     assert review.verdicts().isEmpty() and review.kept().isEmpty()
