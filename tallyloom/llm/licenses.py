@@ -21,6 +21,7 @@ FAMILIES = list(texts.NAMES)
 TEMPLATES = [(family, text) for family in FAMILIES for text in texts.NAMES[family] + texts.SENTENCES.get(family, [])]
 
 _WORD = r"[\p{L}\p{N}]+"
+_PASSAGE = ("key", "paragraph", "last")
 _VARIANTS_PER_TEXT = 30
 _MAX_BACKGROUND_CHARS = 5000
 
@@ -75,19 +76,22 @@ def scan_licenses(
     word pairs in the paragraph. From ``min_similarity`` on, a finding is ``confirmed``. ``licenses`` has the confirmed
     families in alphabetical order, and ``license`` the most probable of them, or "unknown".
 
+    A notice may be wrapped at any width, so each paragraph is also read on into the next ones, until the longest
+    template would fit or one has no words. What only that confirms is listed under the paragraph where it starts.
+
     ``paragraph_break`` is a regular expression. Null and empty texts are unknown, equal rows get equal results, and
     other columns are ignored. Paragraphs of any length are read whole, and an empty table gives no rows.
     """
     keyed = docs.select("doc_id", "text")
     keyed = keyed.select(row_key(keyed), "text")
     evidence = _evidence(keyed, model, paragraph_break)
-    predicted = evidence.select("key", "paragraph", "matches", F.inline(F.array(_prediction(F.col("logits"), model))))
+    predicted = evidence.select(*_PASSAGE, "matches", F.inline(F.array(_prediction(F.col("logits"), model))))
     likely = predicted.where(F.col("probability") >= min_probability)
     compared = likely.select("*", F.inline(F.array(_closest_template())))
 
     confirmed = (F.col("similarity") >= min_similarity).alias("confirmed")
-    finding = F.struct("paragraph", "family", "probability", "template", "similarity", confirmed)
-    found = compared.groupBy("key").agg(F.sort_array(F.collect_list(finding)).alias("findings"))
+    finding = F.struct("paragraph", "last", "family", "probability", "template", "similarity", confirmed)
+    found = compared.groupBy("key").agg(let(F.sort_array(F.collect_list(finding)), _narrowest).alias("findings"))
     rows = keyed.select("key").join(found, "key", "left").withColumn("findings", F.coalesce("findings", F.array()))
     sure = F.filter("findings", lambda finding: finding["confirmed"])
     best = F.array_max(F.transform(sure, lambda one: F.struct(one["probability"], one["family"].alias("name"))))
@@ -99,23 +103,56 @@ def scan_licenses(
     )
 
 
+def _narrowest(findings: Column) -> Column:
+    """The sorted ``findings`` without those over several paragraphs that are unconfirmed, or confirmed in a part."""
+
+    def stays(one: Column, at: Column) -> Column:
+        def confirmed_part(other: Column) -> Column:
+            inside = (other["paragraph"] >= one["paragraph"]) & (other["last"] <= one["last"]) & (other != one)
+            return inside & (other["family"] == one["family"]) & other["confirmed"]
+
+        nearby = F.slice(findings, F.greatest(at, F.lit(1)), 2 * _TEMPLATE_WORDS + 2)
+        return (one["last"] == one["paragraph"]) | (one["confirmed"] & ~F.exists(nearby, confirmed_part))
+
+    return F.transform(F.filter(findings, stays), lambda one: one.dropFields("last"))
+
+
+def _passages(paragraphs: Column) -> Column:
+    """The words of all ``paragraphs``, each alone and with its sequel: ``paragraph``, ``last`` and ``word``."""
+
+    def starting(words: Column, at: Column) -> Column:
+        def read_on(passage: Column, step: Column) -> Column:
+            more = F.get(paragraphs, at + step)
+            goes_on = (passage["last"] == at + step - 1) & (F.size(passage["word"]) - F.size(words) < _TEMPLATE_WORDS)
+            longer = F.struct(first, (at + step).alias("last"), F.concat(passage["word"], more).alias("word"))
+            return F.when(goes_on & (F.size(more) > 0), longer).otherwise(passage)
+
+        first = at.alias("paragraph")
+        alone = F.struct(first, at.alias("last"), words.alias("word"))
+        joined = F.aggregate(F.lit(list(range(1, _TEMPLATE_WORDS + 1))), alone, read_on)
+        return F.concat(F.array(alone), F.filter(F.array(joined), lambda one: (one["last"] > at) & (F.size(words) > 0)))
+
+    return F.flatten(F.transform(paragraphs, starting))
+
+
 def _evidence(keyed: DataFrame, model: LicenseModel, paragraph_break: str) -> DataFrame:
-    """For each paragraph with a known gram, the ``logits`` of the classes and its ``matches`` with each template."""
+    """For each passage with a known gram, the ``logits`` of the classes and its ``matches`` with each template."""
     # The vocabulary comes from the built-in texts alone, so its size does not depend on the corpus.
     vocabulary = F.broadcast(_vocabulary(keyed.sparkSession, model))
-    paragraphs = keyed.select("key", F.posexplode(F.split("text", paragraph_break)).alias("paragraph", "text"))
-    split = paragraphs.select("key", "paragraph", F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0).alias("word"))
+    paragraphs = F.split("text", paragraph_break)
+    words = F.transform(paragraphs, lambda text: F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0))
+    split = keyed.select("key", F.inline(let(words, _passages)))
     paired = split.withColumn("next", F.expr("slice(word, 2, size(word))"))
-    paired = paired.select("key", "paragraph", F.inline(F.arrays_zip("word", "next")))
-    grams = paired.selectExpr("key", "paragraph", "explode(array(word, concat(word, ' ', next))) AS gram")
-    # Only each paragraph's few known grams are shuffled. Their wide rows of weights are looked up afterwards.
-    known = grams.join(vocabulary, "gram", "left_semi").groupBy("key", "paragraph")
+    paired = paired.select(*_PASSAGE, F.inline(F.arrays_zip("word", "next")))
+    grams = paired.selectExpr(*_PASSAGE, "explode(array(word, concat(word, ' ', next))) AS gram")
+    # Only each passage's few known grams are shuffled. Their wide rows of weights are looked up afterwards.
+    known = grams.join(vocabulary, "gram", "left_semi").groupBy(*_PASSAGE)
     present = known.agg(F.explode(F.collect_set("gram")).alias("gram")).join(vocabulary, "gram")
 
     # Whole millionths add up to the same sum in any order.
     logits = [F.sum(F.floor(F.col("weights")[at] * 1e6)) / 1e6 + bias for at, bias in enumerate(model.biases.tolist())]
     matches = [F.sum(F.col("in_templates")[at]) / len(pairs) for at, pairs in enumerate(_TEMPLATE_PAIRS)]
-    return present.groupBy("key", "paragraph").agg(F.array(*logits).alias("logits"), F.array(*matches).alias("matches"))
+    return present.groupBy(*_PASSAGE).agg(F.array(*logits).alias("logits"), F.array(*matches).alias("matches"))
 
 
 def _vocabulary(spark: SparkSession, model: LicenseModel) -> DataFrame:
@@ -202,3 +239,4 @@ def _grams(text: str) -> set[str]:
 
 
 _TEMPLATE_PAIRS = [_pairs(text) for _, text in TEMPLATES]
+_TEMPLATE_WORDS = max(len(_words(text)) for _, text in TEMPLATES)

@@ -1,5 +1,7 @@
 """License scans on wordings that the model was not trained on. All notices are made up for the test."""
 
+import textwrap
+
 import pytest
 
 from tallyloom.llm.corpus import read_corpus
@@ -45,6 +47,21 @@ def test_the_corpus_has_a_license_exactly_where_it_has_a_notice(spark, medium_di
     assert noticed and rows_of(scan_licenses(docs, model).where("license != 'unknown'"), "doc_id") == noticed
 
 
+def test_a_wrapped_notice_is_found_at_any_width(spark, model):
+    header = (
+        " * Redistribution and use in source and binary forms, with or without\n"
+        " * modification, are permitted provided that the following conditions are met:\n *\n"
+        " * 1. Redistributions of source code must retain the above copyright notice, this\n"
+        " *    list of conditions and the following disclaimer."
+    )
+    wrapped = [textwrap.fill(" ".join(header.replace("*", "").split()), n, break_long_words=False) for n in (1, 20, 45)]
+    texts = [f"{prose(1, 40)}\n{text}\n{prose(2, 40)}\nReleased under the MIT License." for text in [header, *wrapped]]
+    scanned = scan_licenses(documents(spark, list(enumerate(texts))), model)
+    found = rows_of(scanned.selectExpr("doc_id", "licenses", "filter(findings, one -> one.confirmed).paragraph AS at"))
+    assert [licenses for _, licenses, _ in found] == [["BSD", "MIT"]] * 4
+    assert found[0][2] == [1, 4, 7]
+
+
 def test_odd_rows(spark, model):
     both = "Released under the MIT License.\n\nLicensed under the Apache License, Version 2.0."
     rows = [(None, both), (1, None), (2, ""), (3, both), (3, both), (4, f"{prose(4, 200_000)} All rights reserved")]
