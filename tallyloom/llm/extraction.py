@@ -1,8 +1,8 @@
 """The main text of web pages by wrapper induction: what a host's pages have in common is template, the rest content."""
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping, Sequence
-from itertools import groupby
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import groupby, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.corpus import store
 from tallyloom.llm.html_pages import FLOW, Block, Element, Page, parse_page
-from tallyloom.llm.tree_matching import Slot, induce_wrapper
+from tallyloom.llm.tree_matching import Slot, Wrapper
 from tallyloom.llm.words import slices
 
 PAGES_PER_COHORT = 64
-MAX_COHORT_CHARS = 2**23
+# Parsed pages are many times their size. Those beyond so many characters are parsed anew for each step, not held.
+MAX_PARSED_CHARS = 2**23
 
 _HOST = r"^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
 _RESULT = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})
@@ -27,6 +28,9 @@ _MIN_WITNESSES = 8
 _LINK_LIST_SHARE = 0.6
 _DECLARED_ARTICLE_WEIGHT = 4
 
+_Placed = tuple[Page, set[Element], Mapping[Element, Slot]]
+"""A page with its furniture and the slots of its elements."""
+
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """One row per row of ``pages`` (``page_id``, ``url``, ``html``) with its article as ``text``, and ``n_chars``.
@@ -51,44 +55,57 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def extract_articles(htmls: Sequence[str]) -> list[str]:
     """The article of each of some pages of one site."""
-    pages = [parse_page(html) for html in htmls]
-    wrapper = induce_wrapper([page.elements[0] for page in pages])
-    slots = {element: slot for slot in wrapper.walk() for element in slot.elements}
-    furniture = set().union(*map(_furniture, pages))
-    unmarked = [[block for block in page.blocks if block.element not in furniture] for page in pages]
-    variety = _variety(unmarked, slots)
-
-    articles = []
-    for page in pages:
+    wrapper, seen, placed, held, chars = Wrapper(), Counter(), [], [], 0
+    for html in htmls:
+        page, furniture = parsed = _parse(html)
+        slots = wrapper.add(page.elements[0])
+        seen.update({(slots[block.element], block.text) for block in page.blocks if block.element not in furniture})
+        placed.append([slots[element] for element in page.elements])
+        chars += len(html)
+        held.append(parsed if chars <= MAX_PARSED_CHARS else None)
+
+    def pages() -> Iterator[_Placed]:
+        for html, parsed, places in zip(htmls, held, placed):
+            page, furniture = parsed or _parse(html)
+            yield page, furniture, dict(zip(page.elements, places))
+
+    variety, articles = _variety(pages(), seen), []
+    for page, furniture, slots in pages():
         core = max((element for element in page.elements if element not in furniture), key=lambda e: variety[slots[e]])
-        articles.append([block for block in _around(core, page, furniture) if not _in_link_list(block, core)])
-    template = _template(articles, slots)
-    return [
-        "\n".join(block.text for block in blocks if (slots[block.element], block.text) not in template)
-        for blocks in articles
-    ]
+        blocks = (block for block in _around(core, page, furniture) if not _in_link_list(block, core))
+        articles.append([(slots[block.element], block.text) for block in blocks])
+    template = _template(articles)
+    return ["\n".join(text for slot, text in blocks if (slot, text) not in template) for blocks in articles]
 
 
 def _extract_cohorts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for cohort in _cohorts(batches):
-        texts = extract_articles([row["html"] or "" for row in cohort])
-        yield pa.RecordBatch.from_pylist([{**row, "text": text} for row, text in zip(cohort, texts)], _RESULT)
+        articles = zip(cohort.values(), extract_articles(list(cohort)))
+        rows = (dict(zip(_RESULT.names, (*name, text))) for names, text in articles for name in names.elements())
+        while some := list(islice(rows, PAGES_PER_COHORT)):
+            yield pa.RecordBatch.from_pylist(some, _RESULT)
+
 
+def _cohorts(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, Counter[tuple]]]:
+    """The different pages of each cohort, each with the ids and urls of its rows.
 
-def _cohorts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
-    """The rows of each cohort. One that very long pages or repeated rows have swollen comes in several parts."""
+    A cohort that pages of one id and url have swollen comes in several parts, none smaller than an ordinary cohort.
+    """
     rows = (row for batch in batches for part in slices(batch["html"]) for row in batch[part].to_pylist())
     for _, members in groupby(rows, lambda row: row["cohort"]):
-        cohort, chars = [], 0
+        cohort = defaultdict(Counter)
         for row in members:
-            if chars > MAX_COHORT_CHARS or len(cohort) >= 2 * PAGES_PER_COHORT:
-                yield cohort
-                cohort, chars = [], 0
-            cohort.append(row)
-            chars += len(row["html"] or "")
+            if len(cohort) > 2 * PAGES_PER_COHORT:
+                yield {html: cohort.pop(html) for html in list(cohort)[:PAGES_PER_COHORT]}
+            cohort[row["html"] or ""][row["page_id"], row["url"]] += 1
         yield cohort
 
 
+def _parse(html: str) -> tuple[Page, set[Element]]:
+    page = parse_page(html)
+    return page, _furniture(page)
+
+
 def _furniture(page: Page) -> set[Element]:
     """The elements that the markup itself declares to be menus, adverts, comments and the like, and all inside them."""
 
@@ -112,13 +129,12 @@ def _furniture(page: Page) -> set[Element]:
     return found
 
 
-def _variety(pages: Sequence[Sequence[Block]], slots: Mapping[Element, Slot]) -> Counter[Slot]:
+def _variety(pages: Iterable[_Placed], seen: Counter[tuple[Slot, str]]) -> Counter[Slot]:
     """How much varying text each container slot holds. Links count for nothing, and a text on many pages for little."""
-    seen = Counter(place for blocks in pages for place in {(slots[block.element], block.text) for block in blocks})
     variety = Counter()
-    for blocks in pages:
+    for page, furniture, slots in pages:
         held, fullest = Counter(), Counter()
-        for block in blocks:
+        for block in (block for block in page.blocks if block.element not in furniture):
             held[_container(block.element)] += (len(block.text) - block.linked) / seen[slots[block.element], block.text]
         # A list of many short comments must not outweigh one article, so only a slot's fullest element counts.
         for element, amount in held.items():
@@ -167,15 +183,15 @@ def _in_link_list(block: Block, core: Element) -> bool:
     return box.linked >= _LINK_LIST_SHARE * box.chars
 
 
-def _template(articles: Sequence[Sequence[Block]], slots: Mapping[Element, Slot]) -> set[tuple[Slot, str]]:
+def _template(articles: Sequence[Sequence[tuple[Slot, str]]]) -> set[tuple[Slot, str]]:
     """The constant texts inside the articles, each with its slot. An article that mostly repeats another has no say."""
     witnesses: list[set[str]] = []
     seen: dict[Slot, Counter[str]] = defaultdict(Counter)
     for blocks in articles:
-        texts = {block.text for block in blocks}
+        texts = {text for _, text in blocks}
         if all(sum(map(len, texts & other)) < _RECURRING_SHARE * sum(map(len, texts)) for other in witnesses):
             witnesses.append(texts)
-            for slot, text in {(slots[block.element], block.text) for block in blocks}:
+            for slot, text in set(blocks):
                 seen[slot][text] += 1
 
     totals = {slot: sum(len(text) * n for text, n in counts.items()) for slot, counts in seen.items()}
@@ -183,7 +199,7 @@ def _template(articles: Sequence[Sequence[Block]], slots: Mapping[Element, Slot]
     template = set()
     for slot, counts in seen.items():
         # Articles may share a headline or a plain paragraph by chance, but hardly a whole box.
-        is_box = slot is not body and slot.label not in FLOW and slot.elements[0].tag != "h1"
+        is_box = slot is not body and slot.label not in FLOW and slot.tag != "h1"
         recurring = sum(len(text) * n for text, n in counts.items() if n > 1)
         constant = is_box and recurring >= _RECURRING_SHARE * totals[slot]
         template |= {(slot, text) for text, n in counts.items() if constant or n >= nearly_all}

@@ -1,6 +1,6 @@
 """Aligning the pages of a site by simple tree matching (Yang, 1991) into one tree of slots: their wrapper."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from tallyloom.llm.html_pages import FLOW, Element
@@ -11,9 +11,10 @@ MAX_OWN_SLOTS = 24
 
 @dataclass(eq=False)
 class Slot:
-    """A place in a layout, with the ``elements`` of all pages that fill it and the ``texts`` seen directly in them."""
+    """A place in a layout, with the ``elements`` of a page that fill it and the ``texts`` seen there on all pages."""
 
     label: str
+    tag: str
     elements: list[Element]
     texts: set[str]
     children: list["Slot"]
@@ -29,12 +30,24 @@ Alignment = tuple[tuple[int, int, "Alignment"], ...]
 """The positions of matched children in two slots, each pair with the alignment of its own children."""
 
 
-def induce_wrapper(roots: Sequence[Element]) -> Slot:
-    """Merge the trees of pages one by one. What matches shares a slot, and what does not becomes an optional one."""
-    wrapper, *others = (outline(root.label, [root]) for root in roots)
-    for page in others:
-        _merge(wrapper, page, match(wrapper, page)[1])
-    return wrapper
+@dataclass
+class Wrapper:
+    """The trees of pages, merged one by one. What matches shares a slot, and what does not becomes an optional one."""
+
+    top: Slot | None = None
+
+    def add(self, root: Element) -> dict[Element, Slot]:
+        """Merge one more page and hand over the slots of its elements, so that the wrapper keeps no page alive."""
+        page = outline(root.label, [root])
+        if self.top is None:
+            self.top = page
+        else:
+            _merge(self.top, page, match(self.top, page)[1])
+        slots = {}
+        for slot in self.top.walk():
+            slots.update(dict.fromkeys(slot.elements, slot))
+            slot.elements = []
+        return slots
 
 
 def outline(label: str, elements: list[Element]) -> Slot:
@@ -46,7 +59,7 @@ def outline(label: str, elements: list[Element]) -> Slot:
             place = child.tag, -1
         groups.setdefault(place, []).append(child)
     children = [outline(child_label, members) for (child_label, _), members in groups.items()]
-    return Slot(label, elements, {text for element in elements for text in element.texts}, children)
+    return Slot(label, elements[0].tag, elements, {text for element in elements for text in element.texts}, children)
 
 
 def match(left: Slot, right: Slot) -> tuple[int, Alignment]:

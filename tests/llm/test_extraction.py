@@ -83,6 +83,13 @@ def test_every_stored_page_gives_its_article_element(spark, large_dir):
     assert found == sorted((page_id, text, len(text)) for page_id, text in expected.items())
 
 
+@pytest.mark.parametrize("count, padding, copies", [(12, 1_000_000, 1), (12, 0, 25), (130, 0, 1)])
+def test_site_text_goes_from_every_page_of_a_swollen_cohort(spark, count, padding, copies):
+    pages = [f"<article><p>{prose(n, 40)}<p>Thanks for reading</article><!--{'x' * padding}-->" for n in range(count)]
+    found = extract_main_text(table(spark, PAGES, [(None, "http://a/", page) for page in pages] * copies))
+    assert rows_of(found, "text") == sorted([(prose(n, 40),) for n in range(count)] * copies)
+
+
 def test_odd_rows(spark):
     long = prose(1, 300_000)
     rows = [(None, None, "<p>lost"), (1, "no url", None), (2, "", ""), (3, "http://a/", f"<p>{long}")]
