@@ -14,6 +14,7 @@ from tallyloom.sources.scratch import snapshot
 CORPUS_COLUMNS: dict[str, Columns] = {
     "documents": {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"},
     "labels": {"doc_id": "bigint", "quality": "int", "toxic": "int"},
+    "benchmark": {"item_id": "bigint", "text": "string"},
     "pages": {"page_id": "bigint", "url": "string", "html": "string"},
     "conversations": {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"},
     "embeddings": {"vec_id": "bigint", "embedding": "array<float>"},
@@ -71,6 +72,15 @@ def unpack(rejoined: DataFrame, **columns: Column) -> DataFrame:
     return docs
 
 
+def gathered(rows: DataFrame, *key: str) -> DataFrame:
+    """``rows`` with those of each ``key`` next to each other, for a task that works through them in turn.
+
+    Such work costs far more than the bytes suggest, so adaptive execution is kept from merging these partitions.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, *key).sortWithinPartitions(*key)
+
+
 def bounded_sample(rows: DataFrame, size: int, by: str) -> DataFrame:
     """At most ``size`` rows to fit a model on, chosen by the hash of the column ``by`` and so the same on every run."""
     # Thinning first keeps each of very many tasks from offering its own ``size`` rows.

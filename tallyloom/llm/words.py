@@ -1,7 +1,8 @@
 """Words, shingles and their hashes for a batch of texts at once, as arrays. This code runs inside tasks."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,11 @@ def slices(texts: pa.Array) -> Iterator[slice]:
         start = stop
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches``, cut into ``slices`` by the texts in ``column``."""
+    return (batch[part] for batch in batches for part in slices(batch[column]))
+
+
 def per_text(compute: Callable[[pa.Array], pa.Array], sql_type: str) -> Callable[[Column | str], Column]:
     """A column function that applies ``compute`` to slices of texts. Null arrives as the empty text."""
 
@@ -70,11 +76,17 @@ def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     return hashes
 
 
-def string_hashes(strings: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each string, from its bytes taken eight at a time."""
+def string_bytes(strings: pa.Array) -> tuple[bytes, np.ndarray]:
+    """The bytes of all ``strings``, and the bounds between which each of them lies."""
     _, offsets, data = strings.buffers()
     bounds = np.frombuffer(offsets, np.int32)[strings.offset :][: len(strings) + 1]
-    padded = data.to_pybytes() + bytes(8)
+    return data[bounds[0] : bounds[-1]].to_pybytes(), bounds - bounds[0]
+
+
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string, from its bytes taken eight at a time."""
+    data, bounds = string_bytes(strings)
+    padded = data + bytes(8)
     eight_bytes_from = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
     counts = (np.diff(bounds) + 7) // 8
     string, piece = unfold(counts)
@@ -122,20 +134,24 @@ class Bags:
 
 @dataclass(frozen=True)
 class Words:
-    """The ``spellings`` and ``hashes`` of all words of several texts. Each text lies between two ``offsets``."""
+    """The ``spellings`` of all words of several texts. Each text lies between two ``offsets``."""
 
     spellings: pa.Array
-    hashes: np.ndarray
     offsets: np.ndarray
 
     @classmethod
-    def split(cls, texts: pa.Array, normalise: Callable[[pa.Array], pa.Array]) -> "Words":
+    def split(cls, texts: pa.Array, normalise: Callable[[pa.Array], pa.Array] = lambda texts: texts) -> "Words":
         """Normalise texts and split them at ASCII white space."""
         lists = pc.ascii_split_whitespace(normalise(texts.cast(pa.string()).fill_null("")))
         pieces = lists.flatten()
         is_word = pc.binary_length(pieces).to_numpy() > 0
         offsets = np.cumulative_sum(is_word, include_initial=True)[lists.offsets.to_numpy()]
-        return cls(pieces.filter(is_word), string_hashes(pieces)[is_word], offsets)
+        return cls(pieces.filter(is_word), offsets)
+
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word."""
+        return string_hashes(self.spellings)
 
     @property
     def lengths(self) -> np.ndarray:
@@ -146,6 +162,12 @@ class Words:
         """The word hashes of one text."""
         return self.hashes[self.offsets[text] : self.offsets[text + 1]].tolist()
 
+    def runs(self, starts: np.ndarray, counts: np.ndarray | int) -> pa.Array:
+        """``counts`` words from each of ``starts``, joined by single spaces."""
+        text, bounds = string_bytes(pc.binary_join_element_wise(self.spellings, "", " "))
+        limits = zip(bounds[starts].tolist(), bounds[starts + counts].tolist())
+        return pa.array([text[start : end - 1] for start, end in limits], pa.binary()).view(pa.string())
+
     def digests(self) -> np.ndarray:
         """A signed 64-bit hash of each text's sequence of words."""
         _, positions = unfold(self.lengths)
