@@ -3,15 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.llm.chat import format_conversations
+from tallyloom.llm.chat import audit_examples, format_conversations
+from tallyloom.llm.conversation_repair import plan_repairs
 from tallyloom.llm.corpus import read_corpus
+from tallyloom.llm.expressions import words_of
 from tallyloom.llm.extraction import extract_main_text
 from tallyloom.llm.fuzzy_lines import find_repeated_lines
+from tallyloom.llm.lexical_search import search_documents
 from tallyloom.llm.licenses import scan_licenses, train_license_model
 from tallyloom.llm.mixing import standard_mix
 from tallyloom.llm.near_duplicates import Likeness, find_near_duplicates
 from tallyloom.llm.packing import plan_batches
 from tallyloom.llm.quality import review_quality
+from tallyloom.llm.repeated_passages import find_repeated_passages
 from tallyloom.llm.tokenizer import Tokenizer
 from tallyloom.llm.toxicity import train_toxicity_model
 from tallyloom.llm.voronoi_search import top_inner_products
@@ -49,11 +53,44 @@ def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     return format_conversations(read_corpus(spark, data_dir, "conversations"))
 
 
+def chat_audits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of what can be read back from each formatted conversation, to hold against those of the input."""
+    return audit_examples(formatted_chats(spark, data_dir))
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of each conversation after the cheapest edits that make user and assistant alternate."""
+    return plan_repairs(read_corpus(spark, data_dir, "conversations")).turns()
+
+
+def conversation_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is wrong with each conversation, and which edits repair it at what cost."""
+    return plan_repairs(read_corpus(spark, data_dir, "conversations")).findings()
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that repeat, or nearly repeat, an earlier line of the corpus."""
     return find_repeated_lines(read_corpus(spark, data_dir, "documents").select("doc_id", "text")).report()
 
 
+def trimmed_documents(spark: SparkSession, data_dir: str, window_words: int = 50) -> DataFrame:
+    """The documents without the passages of ``window_words`` words or more that an earlier document has too."""
+    return find_repeated_passages(read_corpus(spark, data_dir, "documents"), window_words).trimmed()
+
+
+def passage_removals(spark: SparkSession, data_dir: str, window_words: int = 50) -> DataFrame:
+    """How many words each document loses as repeats of earlier documents, with a digest of the words that it keeps."""
+    docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
+    report = find_repeated_passages(docs, window_words).report().withColumn("kept", words_of(F.col("text")))
+    digest = "sha2(array_join(kept, ' '), 256) AS kept_sha256"
+    return report.selectExpr("doc_id", "size(kept) + n_removed AS n_words", "n_removed", digest)
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the ten documents that match its terms best."""
+    return search_documents(read_corpus(spark, data_dir, "benchmark"), read_corpus(spark, data_dir, "documents"))
+
+
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the standard mix takes from each document."""
     return standard_mix(read_corpus(spark, data_dir, "documents")).accounts()

@@ -6,7 +6,12 @@ from tallyloom.cli import build_parser
 from tallyloom.llm import queries, sql
 from tests.support import assert_matches_sql
 
-EXPECTED = {queries.nearest_embeddings: sql.NEAREST_EMBEDDINGS, queries.quality_verdicts: sql.QUALITY_VERDICTS}
+EXPECTED = {
+    queries.nearest_embeddings: sql.NEAREST_EMBEDDINGS,
+    queries.quality_verdicts: sql.QUALITY_VERDICTS,
+    queries.benchmark_matches: sql.BENCHMARK_MATCHES,
+    queries.passage_removals: sql.PASSAGE_REMOVALS,
+}
 
 
 @pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
@@ -14,6 +19,11 @@ def test_result_matches_sql(spark, medium_dir, job):
     assert_matches_sql(job(spark, medium_dir), EXPECTED[job], medium_dir)
 
 
+def test_formatted_chats_have_the_digests_of_their_input(spark, medium_dir):
+    audits = queries.chat_audits(spark, medium_dir)
+    assert_matches_sql(audits.drop("formatted_chars", "valid", "complete"), sql.TURN_DIGESTS, medium_dir)
+
+
 def test_the_command_line_offers_the_jobs_with_their_options():
     arguments = ["corpus", "toxicity-scores", "--data-dir", "in", "--threshold", "0.5"]
     options = build_parser({"corpus": queries}).parse_args(arguments)
