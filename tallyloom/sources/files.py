@@ -54,3 +54,7 @@ class Folder:
         self._files.mkdirs(folder)
         self._files.deleteOnExit(folder)
         return folder.toString()
+
+    def remove(self) -> None:
+        """Delete this folder with all in it. This is only for scratch folders that the running job itself has made."""
+        self._files.delete(self._path_class(self.path), True)

@@ -1,6 +1,8 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Callable
+from contextvars import ContextVar
 from threading import Lock
 from uuid import uuid4
 
@@ -12,6 +14,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], str] = {}
 _folders_lock = Lock()
+_working_paths: ContextVar[list[str]] = ContextVar("working_paths")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,4 +45,18 @@ def snapshot(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, label)
     rows.write.parquet(path)
+    _working_paths.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def snapshot_result(build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """A :func:`snapshot` of what ``build`` returns. The snapshots that ``build`` took on its way are removed."""
+    outer = _working_paths.set(working := [])
+    try:
+        rows = build()
+    finally:
+        _working_paths.reset(outer)
+    result = snapshot(rows, label)
+    for path in working:
+        Folder(rows.sparkSession, path).remove()
+    return result
