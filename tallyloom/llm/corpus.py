@@ -1,6 +1,6 @@
 """The corpus tables, and how results that were worked out on narrow rows find their documents again."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyloom.llm.expressions import uniform
 from tallyloom.schema import Columns, ddl, quoted
 from tallyloom.sources.inputs import input_path
-from tallyloom.sources.scratch import snapshot
+from tallyloom.sources.scratch import snapshot, snapshot_result
 
 CORPUS_COLUMNS: dict[str, Columns] = {
     "documents": {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"},
@@ -45,6 +45,12 @@ def store(rows: DataFrame, label: str) -> DataFrame:
         return snapshot(rows, label)
 
 
+def store_result(build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """:func:`store` what ``build`` returns, and free the space of all that it stored on its way."""
+    with releasing_shuffles(SparkSession.active()):
+        return snapshot_result(build, label)
+
+
 def row_key(docs: DataFrame) -> Column:
     """The column ``key``: a row's ``doc_id`` with a hash of all it holds, which tells apart null or equal ids."""
     others = F.struct(*(quoted(name) for name in docs.columns if name != "text"))

@@ -1,206 +1,79 @@
-"""The main text of web pages by wrapper induction: what a host's pages have in common is template, the rest content."""
+"""The main text of web pages by wrapper induction: what a host's pages have in common is template, the rest content.
 
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from itertools import groupby, islice
+Every layout of a host is aligned with its most common one, which gives the nodes of all its pages shared *slots*. The
+texts in each slot are then counted over the whole host, as hashes. No task ever holds more than a batch of pages.
+"""
+
+import json
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.corpus import store
-from tallyloom.llm.html_pages import FLOW, Block, Element, Page, parse_page
-from tallyloom.llm.tree_matching import Slot, Wrapper
-from tallyloom.llm.words import slices
-
-PAGES_PER_COHORT = 64
-# Parsed pages are many times their size. Those beyond so many characters are parsed anew for each step, not held.
-MAX_PARSED_CHARS = 2**23
+from tallyloom.llm.articles import article, outline
+from tallyloom.llm.corpus import store, store_result
+from tallyloom.llm.tree_matching import slots
+from tallyloom.operators.joins import join_summary
 
 _HOST = r"^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
-_RESULT = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})
-
-# A slot is constant if this share of its text recurs in other articles, as that of rotating adverts does.
-_RECURRING_SHARE = 0.5
-# One text in a varying slot is constant if nearly all articles have it, and at least so many.
-_NEARLY_ALL = 0.8
-_MIN_WITNESSES = 8
-_LINK_LIST_SHARE = 0.6
-_DECLARED_ARTICLE_WEIGHT = 4
+_TEXT = "struct<node: int, hash: bigint, chars: int, prose: double, opens: boolean>"
 
-_Placed = tuple[Page, set[Element], Mapping[Element, Slot]]
-"""A page with its furniture and the slots of its elements."""
 
-
-def extract_main_text(pages: DataFrame) -> DataFrame:
+def extract_main_text(pages: DataFrame, constant_share: float = 0.75) -> DataFrame:
     """One row per row of ``pages`` (``page_id``, ``url``, ``html``) with its article as ``text``, and ``n_chars``.
 
-    Character references are decoded, white space inside a block becomes one space, and blocks are joined by line
-    feeds. Every page takes part in the induction: a large host is dealt into cohorts that each find its wrapper, so no
-    task holds a whole host. A page that is alone on its host is judged by its structure and markup.
-
-    Null or empty html gives the empty text. Pages without a url form one host. Copies of a page do not turn its article
-    into template, and other columns are ignored. Pages of any length are read whole, and an empty table gives no rows.
-    """
-    host = F.regexp_extract(F.lower(F.coalesce("url", F.lit(""))), _HOST, 1)
-    hosted = pages.select(F.col("page_id").cast("bigint"), "url", "html", F.xxhash64(host).alias("host"))
-    cohorts = hosted.groupBy("host").agg(F.ceil(F.count("*") / PAGES_PER_COHORT).alias("cohorts"))
-    counted = hosted.join(store(cohorts.where("cohorts > 1"), "large-hosts"), "host", "left")
-    cohort = F.col("host").bitwiseXOR(F.pmod(F.xxhash64("page_id", "url"), F.coalesce("cohorts", F.lit(1))))
-    dealt = counted.select(cohort.alias("cohort"), "page_id", "url", "html").repartition("cohort")
-    ordered = dealt.sortWithinPartitions("cohort", "page_id", "url", "html")
-    extracted = ordered.mapInArrow(_extract_cohorts, "page_id bigint, url string, text string")
-    return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
-
-
-def extract_articles(htmls: Sequence[str]) -> list[str]:
-    """The article of each of some pages of one site."""
-    wrapper, seen, placed, held, chars = Wrapper(), Counter(), [], [], 0
-    for html in htmls:
-        page, furniture = parsed = _parse(html)
-        slots = wrapper.add(page.elements[0])
-        seen.update({(slots[block.element], block.text) for block in page.blocks if block.element not in furniture})
-        placed.append([slots[element] for element in page.elements])
-        chars += len(html)
-        held.append(parsed if chars <= MAX_PARSED_CHARS else None)
-
-    def pages() -> Iterator[_Placed]:
-        for html, parsed, places in zip(htmls, held, placed):
-            page, furniture = parsed or _parse(html)
-            yield page, furniture, dict(zip(page.elements, places))
+    The article lies around the slot with the most varying prose; of equal ones, around the fullest on the page and then
+    the first. Class names that suggest menus, adverts or comments weigh against a slot, but never remove that one.
+    Inside the article, a box goes if most of its text recurs on other pages. A single text goes if ``constant_share``
+    of the host's different pages have it, counting one more page without it, since two articles may well share a
+    paragraph. Character references are decoded, white space inside a block becomes one space, and blocks are joined by
+    line feeds.
 
-    variety, articles = _variety(pages(), seen), []
-    for page, furniture, slots in pages():
-        core = max((element for element in page.elements if element not in furniture), key=lambda e: variety[slots[e]])
-        blocks = (block for block in _around(core, page, furniture) if not _in_link_list(block, core))
-        articles.append([(slots[block.element], block.text) for block in blocks])
-    template = _template(articles)
-    return ["\n".join(text for slot, text in blocks if (slot, text) not in template) for blocks in articles]
-
-
-def _extract_cohorts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for cohort in _cohorts(batches):
-        articles = zip(cohort.values(), extract_articles(list(cohort)))
-        rows = (dict(zip(_RESULT.names, (*name, text))) for names, text in articles for name in names.elements())
-        while some := list(islice(rows, PAGES_PER_COHORT)):
-            yield pa.RecordBatch.from_pylist(some, _RESULT)
-
-
-def _cohorts(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, Counter[tuple]]]:
-    """The different pages of each cohort, each with the ids and urls of its rows.
-
-    A cohort that pages of one id and url have swollen comes in several parts, none smaller than an ordinary cohort.
+    Null or empty html gives the empty text. Pages without a url form one host. Copies of a page, repeated rows among
+    them, do not turn its article into template, and other columns are ignored. Pages of any length, depth and width are
+    read whole, and an empty table gives no rows.
     """
-    rows = (row for batch in batches for part in slices(batch["html"]) for row in batch[part].to_pylist())
-    for _, members in groupby(rows, lambda row: row["cohort"]):
-        cohort = defaultdict(Counter)
-        for row in members:
-            if len(cohort) > 2 * PAGES_PER_COHORT:
-                yield {html: cohort.pop(html) for html in list(cohort)[:PAGES_PER_COHORT]}
-            cohort[row["html"] or ""][row["page_id"], row["url"]] += 1
-        yield cohort
-
-
-def _parse(html: str) -> tuple[Page, set[Element]]:
-    page = parse_page(html)
-    return page, _furniture(page)
-
-
-def _furniture(page: Page) -> set[Element]:
-    """The elements that the markup itself declares to be menus, adverts, comments and the like, and all inside them."""
-
-    def wraps_article(element: Element) -> bool:
-        """A form around the whole page, a class like "with-sidebar", or the header that holds an article's headline."""
-        if not any(block.element.tag == "h1" for block in page.blocks[element.first : element.end]):
-            return any(child.tag == "main" for child in element.children)
-        in_article = any(outer.tag == "article" for outer in element.lineage())
-        return in_article or (element.tag != "header" and 2 * element.chars > page.elements[0].chars)
-
-    def is_comment(element: Element) -> bool:
-        """By the HTML standard, an article that follows text inside another one comments on it."""
-        outer = [other for other in element.parent.lineage() if other.tag == "article"]
-        return bool(outer) and outer[0].first < element.first
-
-    found = set()
-    for element in page.elements:
-        marked = element.marked or (element.tag == "article" and is_comment(element))
-        if element.parent in found or (marked and not wraps_article(element)):
-            found.add(element)
-    return found
-
-
-def _variety(pages: Iterable[_Placed], seen: Counter[tuple[Slot, str]]) -> Counter[Slot]:
-    """How much varying text each container slot holds. Links count for nothing, and a text on many pages for little."""
-    variety = Counter()
-    for page, furniture, slots in pages:
-        held, fullest = Counter(), Counter()
-        for block in (block for block in page.blocks if block.element not in furniture):
-            held[_container(block.element)] += (len(block.text) - block.linked) / seen[slots[block.element], block.text]
-        # A list of many short comments must not outweigh one article, so only a slot's fullest element counts.
-        for element, amount in held.items():
-            declared = any(outer.tag in ("article", "main") for outer in element.lineage())
-            weight = _DECLARED_ARTICLE_WEIGHT if declared or _has_headline(element) else 1
-            fullest[slots[element]] = max(fullest[slots[element]], weight * amount)
-        variety += fullest
-    return variety
-
-
-def _container(element: Element) -> Element:
-    """The area that text directly in ``element`` belongs to. A div with nothing but one text is just a paragraph."""
-    if element.tag == "div" and len(element.texts) == 1 and not element.children:
-        element = element.parent
-    return next(outer for outer in element.lineage() if outer.tag not in FLOW)
-
-
-def _around(core: Element, page: Page, furniture: set[Element]) -> list[Block]:
-    """The blocks of the article element around ``core``; without one, from the headline to the last like section."""
-
-    def unmarked(first: int, end: int) -> list[Block]:
-        return [block for block in page.blocks[first:end] if block.element not in furniture]
-
-    article = next((outer for outer in core.lineage() if outer.tag == "article"), core)
-    if article.tag == "article" or not core.parent or _has_headline(core):
-        return unmarked(article.first, article.end)
-    is_part = core.tag == "section" or core.label != core.tag
-    sections = [other for other in core.parent.children if other.label == core.label] if is_part else [core]
-    body = unmarked(sections[0].first, sections[-1].end)
-    for outer, tag in [(core.parent, "h1"), (core.parent, "h2"), (core.parent.parent or core.parent, "h1")]:
-        before = unmarked(outer.first, sections[0].first)
-        if headlines := [at for at, block in enumerate(before) if block.element.tag == tag and not block.linked]:
-            return before[headlines[-1] :] + body
-    return body
-
-
-def _has_headline(element: Element) -> bool:
-    return any(child.tag == "h1" for child in element.children)
-
-
-def _in_link_list(block: Block, core: Element) -> bool:
-    """Whether ``block`` lies in a list or box, beside or inside ``core``, that consists mostly of links."""
-    box = next(outer for outer in block.element.lineage() if outer.tag in ("ul", "ol") or outer.tag not in FLOW)
-    if box in core.lineage() or box.tag in ("td", "th") or block.element.tag == "h1":
-        return False
-    return box.linked >= _LINK_LIST_SHARE * box.chars
-
-
-def _template(articles: Sequence[Sequence[tuple[Slot, str]]]) -> set[tuple[Slot, str]]:
-    """The constant texts inside the articles, each with its slot. An article that mostly repeats another has no say."""
-    witnesses: list[set[str]] = []
-    seen: dict[Slot, Counter[str]] = defaultdict(Counter)
-    for blocks in articles:
-        texts = {text for _, text in blocks}
-        if all(sum(map(len, texts & other)) < _RECURRING_SHARE * sum(map(len, texts)) for other in witnesses):
-            witnesses.append(texts)
-            for slot, text in set(blocks):
-                seen[slot][text] += 1
-
-    totals = {slot: sum(len(text) * n for text, n in counts.items()) for slot, counts in seen.items()}
-    body, nearly_all = max(totals, key=totals.get, default=None), max(_MIN_WITNESSES, _NEARLY_ALL * len(witnesses))
-    template = set()
-    for slot, counts in seen.items():
-        # Articles may share a headline or a plain paragraph by chance, but hardly a whole box.
-        is_box = slot is not body and slot.label not in FLOW and slot.tag != "h1"
-        recurring = sum(len(text) * n for text, n in counts.items() if n > 1)
-        constant = is_box and recurring >= _RECURRING_SHARE * totals[slot]
-        template |= {(slot, text) for text, n in counts.items() if constant or n >= nearly_all}
-    return template
+    host = F.regexp_extract(F.lower(F.coalesce("url", F.lit(""))), _HOST, 1).alias("host")
+    hosted = pages.select(F.col("page_id").cast("bigint"), "url", "html", host)
+    hosted = hosted.withColumn("page", F.xxhash64("host", "html"))
+    wrappers = store_result(partial(_page_wrappers, hosted, constant_share), "page-wrappers")
+    text = F.udf(article, "string", useArrow=True)("html", "host", "wrapper").alias("text")
+    # Parsing costs far more than the bytes suggest, so adaptive execution must not merge these partitions.
+    partitions = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wrapped = hosted.repartition(partitions, "page").join(wrappers.hint("merge"), "page", "left")
+    return wrapped.select("page_id", "url", text).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def _page_wrappers(hosted: DataFrame, constant_share: float) -> DataFrame:
+    """For each different ``page`` with any text, its ``wrapper``: the rule of each node's slot."""
+    outlined = F.udf(outline, f"struct<tree: string, texts: array<{_TEXT}>>", useArrow=True)("html", "host")
+    outlines = store(hosted.select("page", "host", outlined.alias("it")).select("page", "host", "it.*"), "outlines")
+    outlines = outlines.where("size(texts) > 0").withColumn("layout", F.xxhash64("host", "tree"))
+    outlines = outlines.dropDuplicates(["page"])
+
+    layouts = outlines.groupBy("host", "layout", "tree").count()
+    bases = layouts.groupBy("host").agg(F.expr("max_by(tree, (count, layout)) AS base"), F.expr("sum(count) AS pages"))
+    align = F.udf(lambda *trees: slots(*map(json.loads, trees)), "array<bigint>", useArrow=True)
+    aligned = join_summary(layouts, bases, ["host"]).withColumn("slots", align("tree", "base"))
+    named = aligned.selectExpr("layout", "pages", "transform(slots, slot -> xxhash64(host, slot)) AS slots")
+    named = store(named, "aligned-layouts")
+
+    texts = outlines.join(named, "layout").selectExpr("pages", "slots", "inline(texts)")
+    rules = _slot_rules(texts.selectExpr("*", "slots[node] AS slot"), constant_share)
+    nodes = join_summary(named.selectExpr("layout", "posexplode(slots) AS (node, slot)"), rules, ["slot"])
+    wrapper = F.collect_list(F.struct("node", "variety", "recurring", "constants")).alias("wrapper")
+    return join_summary(outlines, nodes.groupBy("layout").agg(wrapper), ["layout"]).select("page", "wrapper")
+
+
+def _slot_rules(texts: DataFrame, constant_share: float) -> DataFrame:
+    """A constant must be on most pages, so a host cannot have many more of them than its average page has texts."""
+    # Decimals add up to the same sum in any order.
+    prose = F.sum(F.col("prose").cast("decimal(24, 8)")).cast("double").alias("prose")
+    counted = texts.groupBy("slot", "pages", "hash", "chars").agg(
+        F.count("*").alias("holders"), F.count_if("opens").alias("opened"), prose
+    )
+    return counted.groupBy("slot").agg(
+        F.expr("double(sum(CAST(prose / holders / holders AS decimal(24, 8)))) / sum(opened) AS variety"),
+        F.expr("sum(chars * IF(holders > 1, holders, -1)) >= 0 AS recurring"),
+        F.expr(f"collect_list(hash) FILTER (WHERE holders >= {constant_share} * (pages + 1)) AS constants"),
+    )

@@ -1,11 +1,12 @@
 """A web page as a tree of block elements and a list of text blocks. Inline markup and invisible content are gone."""
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
-MAX_DEPTH = 100
+from tallyloom.llm.html_hints import Attributes, Hint, hint_of, is_advert, is_hidden
 
 # Elements that make up running text, and elements that divide a page into areas.
 FLOW = frozenset(
@@ -20,38 +21,35 @@ _CONTROLS = frozenset("button select textarea label".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _ENDED_BY = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th", "tr": "td th tr"}
 
-# Tags, roles and parts of class names by which pages mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("header footer nav aside menu form dialog".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement sponsor sponsored promo banner nav navbar navigation menu breadcrumb
-    breadcrumbs pagination pager header masthead footer contentinfo sidebar complementary widget related share social
-    cookie cookies consent notice alert popup modal dialog newsletter subscribe search comment comments
-    replies""".split()
-)
-_HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_LINKED_HOST = re.compile(r"(?:https?:)?//(?:www\.)?([^/?#:]*)", re.IGNORECASE)
 _SERIAL_NUMBER = re.compile("[-_][0-9]+|[0-9]{3,}")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, repr=False)
 class Element:
-    """A block element, ``marked`` if its tag or names declare it to be no part of an article.
+    """A block element. It spans the page's blocks from ``first`` to before ``end``.
 
-    It spans the page's blocks from ``first`` to before ``end``. They have ``chars`` characters, ``linked`` of them
-    inside links. ``texts`` are those that lie directly in it.
+    These have ``chars`` characters, ``linked`` of them inside links. ``area`` is the nearest container and ``article``
+    the nearest article element, either of which may be this element itself.
     """
 
     tag: str
     label: str
-    marked: bool = False
+    hint: Hint = Hint.NONE
     parent: "Element | None" = None
     first: int = 0
     end: int = 0
     chars: int = 0
     linked: int = 0
+    has_headline: bool = False
+    has_paragraphs: bool = False
     children: list["Element"] = field(default_factory=list)
-    texts: list[str] = field(default_factory=list)
+
+    def __post_init__(self) -> None:
+        self.area: Element = self.parent.area if self.tag in FLOW else self
+        self.article: Element | None = self if self.tag == "article" else self.parent and self.parent.article
+        self.in_main: bool = self.tag == "main" or bool(self.parent and self.parent.in_main)
 
     def lineage(self) -> Iterator["Element"]:
         """This element and its ancestors, innermost first."""
@@ -61,14 +59,21 @@ class Element:
             element = element.parent
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Block:
-    """Text between two block boundaries, of which ``linked`` characters are inside links."""
+    """Text between two block boundaries. ``linked`` characters are in links, other than listed ones to other sites."""
 
     text: str
     linked: int
     element: Element
 
+    @property
+    def area(self) -> Element:
+        """The container that this text belongs to. Where no p is used, a div with just one text is a paragraph."""
+        element = self.element
+        is_paragraph = element.tag == "div" and not element.children and element.end - element.first == 1
+        return element.parent.area if is_paragraph and not element.parent.has_paragraphs else element.area
+
 
 @dataclass(frozen=True)
 class Page:
@@ -78,9 +83,9 @@ class Page:
     blocks: list[Block]
 
 
-def parse_page(html: str) -> Page:
-    """Read any markup, however broken. Elements nested deeper than ``MAX_DEPTH`` give their text to an ancestor."""
-    builder = _PageBuilder()
+def parse_page(html: str, host: str) -> Page:
+    """Read any markup of a page on ``host``, however broken or deep."""
+    builder = _PageBuilder(host)
     builder.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     builder.close()
     builder.end_elements(0)
@@ -88,8 +93,10 @@ def parse_page(html: str) -> Page:
 
 
 class _PageBuilder(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, host: str) -> None:
         super().__init__()
+        self._host = host
+        self._open_tags = Counter(["body"])
         self._open = [Element("body", "body")]
         self.page = Page(self._open.copy(), [])
         self._pieces: list[str] = []
@@ -105,10 +112,10 @@ class _PageBuilder(HTMLParser):
             self._start_element(tag, dict(attrs))
         elif tag in ("br", "hr"):
             self._end_block()
-        elif tag in _INVISIBLE or tag in _CONTROLS or (attrs and tag not in _VOID and _is_hidden(dict(attrs))):
+        elif tag in _INVISIBLE or tag in _CONTROLS or (attrs and tag not in _VOID and _is_unwanted(dict(attrs))):
             self._unseen.append(tag)
         elif tag == "a":
-            self._in_link = any(name == "href" for name, _ in attrs)
+            self._in_link = any(name == "href" and not self._is_citation(value or "") for name, value in attrs)
 
     def handle_endtag(self, tag: str) -> None:
         if self._unseen and tag == self._unseen[0]:
@@ -116,8 +123,8 @@ class _PageBuilder(HTMLParser):
         elif tag == "a":
             self._in_link = False
         elif (tag in FLOW or tag in CONTAINERS) and not (self._unseen and self._unseen[0] in _INVISIBLE):
-            depths = [depth for depth, element in enumerate(self._open) if element.tag == tag]
-            self.end_elements(depths[-1] if depths else len(self._open))
+            depths = (depth for depth in reversed(range(len(self._open))) if self._open[depth].tag == tag)
+            self.end_elements(next(depths) if self._open_tags[tag] else len(self._open))
             self._in_link = False
 
     def handle_data(self, data: str) -> None:
@@ -136,19 +143,27 @@ class _PageBuilder(HTMLParser):
         while len(self._open) > depth:
             element = self._open.pop()
             element.end = len(self.page.blocks)
+            self._open_tags[element.tag] -= 1
             if element.parent:
                 element.parent.chars += element.chars
                 element.parent.linked += element.linked
 
-    def _start_element(self, tag: str, attributes: dict[str, str | None]) -> None:
+    def _is_citation(self, address: str) -> bool:
+        absolute = _LINKED_HOST.match(address)
+        return self._open[-1].tag == "li" and bool(absolute) and absolute[1].lower() != self._host
+
+    def _start_element(self, tag: str, attributes: Attributes) -> None:
         depth, ended = len(self._open), ["p", *_ENDED_BY.get(tag, "").split()]
         while self._open[depth - 1].tag in ended:
             depth -= 1
         self.end_elements(depth)
-        if depth < MAX_DEPTH:
-            element = Element(tag, *_describe(tag, attributes), self._open[-1], len(self.page.blocks))
-            for holder in (element.parent.children, self.page.elements, self._open):
-                holder.append(element)
+        parent, hint = self._open[-1], hint_of(tag, attributes)
+        element = Element(tag, _label(tag, attributes, hint), hint, parent, len(self.page.blocks))
+        for holder in (parent.children, self.page.elements, self._open):
+            holder.append(element)
+        self._open_tags[tag] += 1
+        parent.has_headline |= tag == "h1"
+        parent.has_paragraphs |= tag == "p"
 
     def _end_block(self) -> None:
         text = "".join(self._pieces)
@@ -156,21 +171,18 @@ class _PageBuilder(HTMLParser):
             # As in HTML, only ASCII white space collapses, and that is what bytes are split at.
             text, element = b" ".join(text.encode().split()).decode(), self._open[-1]
             self.page.blocks.append(Block(text, min(self._linked, len(text)), element))
-            element.texts.append(text)
             element.chars += len(text)
             element.linked += self.page.blocks[-1].linked
         self._pieces, self._linked = [], 0
 
 
-def _describe(tag: str, attributes: dict[str, str | None]) -> tuple[str, bool]:
-    """An element's label (its tag and first name, without serial numbers), and whether it is marked as furniture."""
+def _label(tag: str, attributes: Attributes, hint: Hint) -> str:
+    """What must be equal for two elements to match: the tag, the first name without serial numbers, and the hint."""
     if not attributes:
-        return tag, tag in _FURNITURE_TAGS
+        return tag
     names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-    label = _SERIAL_NUMBER.sub("", ".".join([tag, *names.split()[:1]]))
-    named = not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_PARTS.findall(names)))
-    return label, tag in _FURNITURE_TAGS or named or _is_hidden(attributes)
+    return _SERIAL_NUMBER.sub("", ".".join([tag, *names.split()[:1]])) + "!" * hint
 
 
-def _is_hidden(attributes: dict[str, str | None]) -> bool:
-    return "hidden" in attributes or bool(_HIDDEN_STYLE.search(attributes.get("style") or ""))
+def _is_unwanted(attributes: Attributes) -> bool:
+    return is_hidden(attributes) or is_advert(attributes)

@@ -1,89 +1,81 @@
-"""Aligning the pages of a site by simple tree matching (Yang, 1991) into one tree of slots: their wrapper."""
-
-from collections.abc import Iterator
-from dataclasses import dataclass
-
-from tallyloom.llm.html_pages import FLOW, Element
-
-# Further containers of one parent share a slot for each tag, which bounds the cost of matching very wide pages.
-MAX_OWN_SLOTS = 24
-
-
-@dataclass(eq=False)
-class Slot:
-    """A place in a layout, with the ``elements`` of a page that fill it and the ``texts`` seen there on all pages."""
-
-    label: str
-    tag: str
-    elements: list[Element]
-    texts: set[str]
-    children: list["Slot"]
-
-    def walk(self) -> Iterator["Slot"]:
-        """This slot and all below it."""
-        yield self
-        for child in self.children:
-            yield from child.walk()
-
-
-Alignment = tuple[tuple[int, int, "Alignment"], ...]
-"""The positions of matched children in two slots, each pair with the alignment of its own children."""
-
-
-@dataclass
-class Wrapper:
-    """The trees of pages, merged one by one. What matches shares a slot, and what does not becomes an optional one."""
-
-    top: Slot | None = None
-
-    def add(self, root: Element) -> dict[Element, Slot]:
-        """Merge one more page and hand over the slots of its elements, so that the wrapper keeps no page alive."""
-        page = outline(root.label, [root])
-        if self.top is None:
-            self.top = page
+"""Aligning the layouts of pages by simple tree matching (Yang, 1991). No step recurses, so trees may be of any depth."""
+
+from bisect import bisect_left
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Sequence
+from operator import itemgetter
+from zlib import crc32
+
+from tallyloom.llm.html_pages import Element
+
+Layout = Sequence[tuple[str, int]]
+"""A tree as the label and the parent's number of each node. The root is node 0, and parents precede their children."""
+
+
+def fold(elements: Sequence[Element]) -> tuple[Layout, dict[Element, int]]:
+    """A page's layout, and the node of each element. Siblings of one shape are one node, however many there are."""
+    shapes, shape_of = {}, {}
+    for element in reversed(elements):
+        shape = element.label, *dict.fromkeys(shape_of[child] for child in element.children)
+        shape_of[element] = shapes.setdefault(shape, len(shapes))
+    layout, nodes, node_of = [], {}, {}
+    for element in elements:
+        parent = node_of.get(element.parent, -1)
+        node_of[element] = nodes.setdefault((parent, shape_of[element]), len(nodes))
+        if len(layout) < len(nodes):
+            layout.append((element.label, parent))
+    return layout, node_of
+
+
+def match(left: Layout, right: Layout) -> dict[int, int]:
+    """The largest matching of nodes with equal labels that keeps parents and the order of siblings."""
+    ours, theirs = defaultdict(list), defaultdict(list)
+    for node, (_, parent) in enumerate(left):
+        ours[parent].append(node)
+    for node, (label, parent) in reversed(list(enumerate(right))):
+        theirs[parent, label].append(node)
+
+    pairs, below = [(0, 0)], {}
+    for one, other in pairs:
+        below[one, other] = [(child, partner) for child in ours[one] for partner in theirs[other, left[child][0]]]
+        pairs += below[one, other]
+    sizes = {}
+    for pair in reversed(pairs):
+        below[pair] = _heaviest_chain((candidate, sizes[candidate]) for candidate in below[pair])
+        sizes[pair] = 1 + sum(sizes[chosen] for chosen in below[pair])
+    matched = [(0, 0)]
+    for pair in matched:
+        matched += below[pair]
+    return dict(matched)
+
+
+def slots(layout: Layout, base: Layout) -> list[int]:
+    """Name each node after its match in ``base``. One without a match is named after its place and its label."""
+    matched, names, seen = match(layout, base), [], Counter()
+    for node, (label, parent) in enumerate(layout):
+        if node in matched:
+            names.append(matched[node])
         else:
-            _merge(self.top, page, match(self.top, page)[1])
-        slots = {}
-        for slot in self.top.walk():
-            slots.update(dict.fromkeys(slot.elements, slot))
-            slot.elements = []
-        return slots
-
-
-def outline(label: str, elements: list[Element]) -> Slot:
-    """One page's tree of slots. Paragraphs, items and the like repeat at will, so those of one label share a slot."""
-    groups: dict[tuple[str, int], list[Element]] = {}
-    for child in (child for element in elements for child in element.children):
-        place = child.label, 0 if child.tag in FLOW else len(groups)
-        if place not in groups and len(groups) >= MAX_OWN_SLOTS:
-            place = child.tag, -1
-        groups.setdefault(place, []).append(child)
-    children = [outline(child_label, members) for (child_label, _), members in groups.items()]
-    return Slot(label, elements[0].tag, elements, {text for element in elements for text in element.texts}, children)
-
-
-def match(left: Slot, right: Slot) -> tuple[int, Alignment]:
-    """The best matching of two trees that keeps ancestry and order. A pair scores one, and two with common text."""
-    above = [(0, ())] * (len(right.children) + 1)
-    for row, ours in enumerate(left.children):
-        best = [(0, ())]
-        for column, theirs in enumerate(right.children):
-            best.append(best[column] if best[column][0] > above[column + 1][0] else above[column + 1])
-            if ours.label == theirs.label:
-                (score, inner), (before, pairs) = match(ours, theirs), above[column]
-                if before + score > best[-1][0]:
-                    best[-1] = before + score, (*pairs, (row, column, inner))
-        above = best
-    score, pairs = above[-1]
-    return score + 1 + (not left.texts.isdisjoint(right.texts)), pairs
-
-
-def _merge(wrapper: Slot, page: Slot, alignment: Alignment) -> None:
-    wrapper.elements += page.elements
-    wrapper.texts |= page.texts
-    children, ours, theirs = [], 0, 0
-    for row, column, inner in alignment:
-        _merge(wrapper.children[row], page.children[column], inner)
-        children += [*wrapper.children[ours:row], *page.children[theirs:column], wrapper.children[row]]
-        ours, theirs = row + 1, column + 1
-    wrapper.children = [*children, *wrapper.children[ours:], *page.children[theirs:]]
+            seen[parent, label] += 1
+            names.append(-1 - crc32(f"{names[parent]} {label} {seen[parent, label]}".encode()))
+    return names
+
+
+def _heaviest_chain(weighted: Iterable[tuple[tuple[int, int], int]]) -> list[tuple[int, int]]:
+    """The heaviest pairs that rise in both parts. They must come with the first part rising and the second falling.
+
+    ``steps`` holds the best chain for each last second part at which the weight rises, so only real pairs cost time.
+    """
+    steps = [(-1, 0, None)]
+    for pair, weight in weighted:
+        at = end = bisect_left(steps, pair[1], key=itemgetter(0))
+        _, before, chain = steps[at - 1]
+        while end < len(steps) and steps[end][1] < before + weight:
+            end += 1
+        if end == len(steps) or steps[end][0] != pair[1]:
+            steps[at:end] = [(pair[1], before + weight, (pair, chain))]
+    chosen, chain = [], steps[-1][2]
+    while chain:
+        pair, chain = chain
+        chosen.append(pair)
+    return chosen

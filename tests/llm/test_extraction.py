@@ -3,12 +3,16 @@
 import html
 import random
 import re
+from itertools import combinations, product
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tallyloom.llm.corpus import read_corpus
-from tallyloom.llm.extraction import extract_articles, extract_main_text
+from tallyloom.llm.extraction import extract_main_text
 from tallyloom.llm.queries import page_articles
+from tallyloom.llm.tree_matching import match
 from tests.llm.support import prose
 from tests.support import rows_of, table
 
@@ -27,6 +31,21 @@ LAYOUTS = {
     "<div class=c4>{comments}</div></div><div class=c5>{advert}</div>",
     "nested article": "<article><h1>{title}</h1><section>{body}</section><article>{comments}</article></article>",
     "table": "<table><tr><td>{links}<td><h1>{title}</h1>{body}<p>Thanks for reading<td><p>{advert}<tr><td>{terms}",
+    "article with a category": "<nav>{links}</nav><article class='post category-social'><h2>{title}</h2>{body}",
+    "body with a property": "<article><h1>{title}</h1><div class='entry-content has-comments'>{body}</div></article>",
+    "body named as furniture": "<article><h1>{title}</h1><div class='text widget'>{body}</div></article>",
+    "named heading": "<article><h2 class=section-header>{title}</h2>{body}<p><span class=advert>{advert}</span>",
+    "deep": "<div>" * 300 + "<article><h1>{title}</h1>{body}<div class=ad>{advert}</div></article><div>{comments}</div>",
+}
+
+# Parts of an article that look like template or furniture, each with its text.
+OWN_PARTS = {
+    "section": ("<section id=related-work><h2>Related work</h2><p>{own}</section>", "Related work\n{own}"),
+    "policy": ("<section id=social-policy><p>{own}</section>", "{own}"),
+    "data table": ("<table><tr><th>Size<td>Large<tr><th>Stock<td>Yes</table>", "Size\nLarge\nStock\nYes"),
+    "sources": ("<h2>Sources</h2><ul><li><a href=/paper>{own}</a></ul>", "Sources\n{own}"),
+    "cited sites": ("<div><ul><li><a href=https://elsewhere.example/>{own}</a></ul></div>", "{own}"),
+    "many divs": ("<div>{own}</div>" * 30 + "<div class=k7>Buy our book {offer}</div>", "\n".join(["{own}"] * 30)),
 }
 
 
@@ -45,32 +64,71 @@ def made_up_page(layout, number):
     return page, "\n".join(blocks)
 
 
-@pytest.mark.parametrize("layout", LAYOUTS)
-def test_the_wrapper_separates_articles_from_their_site(layout):
-    pages, articles = zip(*(made_up_page(LAYOUTS[layout], number) for number in range(12)))
-    assert extract_articles(pages) == list(articles)
+def page_with_part(part, number):
+    markup, text = (form.format(own=prose(f"own {number}", 7), offer=number % 3) for form in OWN_PARTS[part])
+    page, article = made_up_page("<nav>{links}</nav><article><h1>{title}</h1>{body}", number)
+    return f"{page}{markup}</article>", f"{article}\n{text}"
+
+
+REFERENCES = """<title>no</title><article><script>var a = "</p>no";</script><!-- no --><![odd]><p> a&amp;b\t&#x1F600;
+    <b>bo</b>ld <span hidden>no</span><button>no</button><p>second<br>third<ul><li>one<li>two &lt;p&gt;</ul>"""
+LINES = [f"line {number}" for number in range(5000)]
+ORIGINAL, ITS_ARTICLE = made_up_page(LAYOUTS["semantic"], 3)
+
+# Each made-up host's pages, with their articles.
+SITES = {
+    **{name: [made_up_page(layout, number) for number in range(12)] for name, layout in LAYOUTS.items()},
+    **{part: [page_with_part(part, number) for number in range(12)] for part in OWN_PARTS},
+    **{f"{size} pages": [made_up_page(LAYOUTS["table"], number) for number in range(size)] for size in (3, 7, 8, 200)},
+    **{f"{size} copies": [(ORIGINAL, ITS_ARTICLE)] * size for size in (1, 2, 20)},
+    "copies with other adverts": [(f"{ORIGINAL}<div class=ad>{number}", ITS_ARTICLE) for number in range(20)],
+    "references and white space": [(REFERENCES, "a&b 😀 bold\nsecond\nthird\none\ntwo <p>")],
+    "very deep": [("<div>" * (5000 + more) + "deep &#" + "9" * 5000, "deep �") for more in (0, 1)],
+    "very wide": [("".join(f"<div>{line}</div>" for line in LINES), "\n".join(LINES))] * 2,
+    "tied articles": [("<article><p>first</article><article><p>later</article>", "first")],
+    "no article": [("<nav><p>Home</nav><footer><p>Imprint</footer>", "")],
+}
+
+
+@pytest.fixture(scope="module")
+def extracted(spark):
+    """The texts found on each of the sites, all in one run."""
+    urls = {site: f"http://site{number}.example/" for number, site in enumerate(SITES)}
+    rows = [(number, urls[site], page) for site, pages in SITES.items() for number, (page, _) in enumerate(pages)]
+    found = rows_of(extract_main_text(table(spark, PAGES, rows).repartition(4)), "page_id", "url", "text")
+    return {site: [text for _, own, text in found if own == url] for site, url in urls.items()}
+
+
+@pytest.mark.parametrize("site", SITES)
+def test_the_wrapper_separates_articles_from_their_site(extracted, site):
+    assert extracted[site] == [article for _, article in SITES[site]]
+
 
+trees = st.lists(st.tuples(st.sampled_from("ab"), st.integers(0, 3)), max_size=6).map(
+    lambda nodes: [("root", -1), *((label, parent % number) for number, (label, parent) in enumerate(nodes, 1))]
+)
 
-def test_copies_do_not_turn_an_article_into_template():
-    page, article = made_up_page(LAYOUTS["semantic"], 3)
-    for copies in (1, 2, 20):
-        assert extract_articles([page] * copies) == [article] * copies
 
+@settings(deadline=None, max_examples=300)
+@given(trees, trees)
+def test_no_matching_of_two_trees_is_larger(left, right):
+    def valid(pairs):
+        siblings = (two for two in combinations(sorted(pairs), 2) if left[two[0]][1] == left[two[1]][1])
+        fitting = all((left[one][0], pairs.get(left[one][1], -1)) == right[other] for one, other in pairs.items())
+        return fitting and all(pairs[one] < pairs[other] for one, other in siblings)
 
-def test_markup_references_and_white_space():
-    page = """<title>no</title><article><script>var a = "</p>no";</script><!-- no --><![odd]><p> a&amp;b\t&#x1F600;
-        <b>bo</b>ld <span hidden>no</span><button>no</button><p>second<br>third<ul><li>one<li>two &lt;p&gt;</ul>"""
-    assert extract_articles([page]) == ["a&b 😀 bold\nsecond\nthird\none\ntwo <p>"]
+    options = ([None, *(at for at, node in enumerate(right) if node[0] == label)] for label, _ in left)
+    every = ({one: other for one, other in enumerate(choice) if other is not None} for choice in product(*options))
+    found = match(left, right)
+    assert valid(found) and len(found) == max(map(len, filter(valid, every)))
 
 
-def test_no_markup_is_too_broken_deep_or_wide():
+def test_no_markup_is_too_broken(spark):
     chance = random.Random(1)
     # Deliberately corrupted pages.
     pieces = "< > </ <p> </p> <div> </div> <li> <td> <h1> <article> <nav> <a <!-- <![ & &# <svg> </svg> text".split()
-    assert len(extract_articles(["".join(chance.choices(pieces, k=40)) for _ in range(100)])) == 100
-    assert extract_articles(["<div>" * 5000 + "deep &#" + "9" * 5000] * 2) == ["deep �"] * 2
-    lines = [f"line {number}" for number in range(5000)]
-    assert extract_articles(["".join(f"<div>{line}</div>" for line in lines)] * 2) == ["\n".join(lines)] * 2
+    rows = [(number, None, "".join(chance.choices(pieces, k=40))) for number in range(100)]
+    assert len(extract_main_text(table(spark, PAGES, rows)).collect()) == 100
 
 
 def test_every_stored_page_gives_its_article_element(spark, large_dir):
@@ -84,7 +142,7 @@ def test_every_stored_page_gives_its_article_element(spark, large_dir):
 
 
 @pytest.mark.parametrize("count, padding, copies", [(12, 1_000_000, 1), (12, 0, 25), (130, 0, 1)])
-def test_site_text_goes_from_every_page_of_a_swollen_cohort(spark, count, padding, copies):
+def test_site_text_goes_from_every_page_of_a_swollen_host(spark, count, padding, copies):
     pages = [f"<article><p>{prose(n, 40)}<p>Thanks for reading</article><!--{'x' * padding}-->" for n in range(count)]
     found = extract_main_text(table(spark, PAGES, [(None, "http://a/", page) for page in pages] * copies))
     assert rows_of(found, "text") == sorted([(prose(n, 40),) for n in range(count)] * copies)
