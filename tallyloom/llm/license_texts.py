@@ -1,5 +1,8 @@
 """What the license scanner learns from: the names and stock sentences of public licenses, and mere look-alikes."""
 
+# Also printed above open licenses, which then are what counts.
+RESERVATION = "All rights reserved"
+
 # For each family, its templates: the names it goes by, and sentences from its standard notice.
 NAMES = {
     "MIT": ["MIT License", "MIT Licence", "Expat License", "SPDX-License-Identifier: MIT"],
@@ -11,7 +14,11 @@ NAMES = {
     "AGPL": ["GNU Affero General Public License", "GNU AGPL", "AGPL-3.0"],
     "MPL": ["Mozilla Public License", "MPL-2.0"],
     "EPL": ["Eclipse Public License", "EPL-2.0"],
-    "CC-BY": ["Creative Commons Attribution 4.0", "Creative Commons Attribution License", "CC BY"],
+    "CC-BY": [
+        f"{name} {ending}"
+        for name in ("Creative Commons Attribution", "CC BY")
+        for ending in ("License", "2.0", "2.5", "3.0", "4.0")
+    ],
     "CC-BY-SA": ["Creative Commons Attribution-ShareAlike", "CC BY-SA"],
     "CC-BY-NC": ["Creative Commons Attribution-NonCommercial", "CC BY-NC", "CC BY-NC-SA", "CC BY-NC-ND"],
     "CC-BY-ND": ["Creative Commons Attribution-NoDerivatives", "CC BY-ND"],
@@ -33,13 +40,14 @@ SENTENCES = {
     "LGPL": ["you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License"],
     "AGPL": ["you can redistribute it and/or modify it under the terms of the GNU Affero General Public License"],
     "MPL": ["This Source Code Form is subject to the terms of the Mozilla Public License"],
+    "CC-BY": ["licensed under CC BY."],
     "Public-Domain": [
         "This is free and unencumbered software released into the public domain",
         "dedicated to the public domain",
         "This work is in the public domain",
     ],
     "Proprietary": [
-        "All rights reserved",
+        RESERVATION,
         "Proprietary and confidential",
         "No part of this publication may be reproduced without prior written permission",
     ],
@@ -55,11 +63,20 @@ GRANTS = [
     "This work is licensed under a {}",
     "This file is distributed under the terms of the {}",
     "Text is available under the {}; additional terms may apply",
+    "Use of this work is governed by the {}; you may not use it otherwise",
 ]
+DUAL_GRANTS = ["Dual licensed under the {} and the {}", "Licensed under either the {} or the {}", "{} OR {}"]
 VERSIONS = ["", "", " 3.0", " 4.0", ", version 2", ", version 3 or later"]
 
-# Often printed before a license, which then is what counts.
-COPYRIGHT_LINE = "Copyright (c) the authors. All rights reserved."
+# Statements that grant a license, unless one of the denials fills their first gap.
+STATEMENTS = [
+    "It is {} licensed under the {}",
+    "The code was {} released under the {}",
+    "These files are {} distributed under the terms of the {}",
+    "The data is {} available under {}",
+    "Images are {} covered by the {}",
+]
+DENIALS = ["not", "not", "never", "no longer"]
 
 # Licenses outside every family above, and everyday sentences with the same words. Both teach the unknown class.
 OTHER_NAMES = [
@@ -80,4 +97,6 @@ LOOK_ALIKES = [
     "A creative use of the commons is in the public interest",
     "The eclipse was seen by the public from a private domain",
     "Permission to copy the source was granted free of charge",
+    "While he taught at MIT license fees for software went up",
+    "Put the board in cc by 4 o'clock, and send the cc by mail",
 ]

@@ -1,8 +1,8 @@
-"""License scans: a trained paragraph classifier names the family, and comparison with its templates confirms it."""
+"""License scans: a trained paragraph classifier names the families, and comparison with templates confirms them."""
 
 import json
 import random
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -13,53 +13,61 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm import license_texts as texts
 from tallyloom.llm.corpus import bounded_sample, row_key, store
-from tallyloom.llm.expressions import let
-from tallyloom.llm.logistic import Sigmoid, fit_softmax
+from tallyloom.llm.expressions import NON_SPACE, let
+from tallyloom.llm.logistic import Sigmoid, fit_labels
 
 UNKNOWN = "unknown"
 FAMILIES = list(texts.NAMES)
-TEMPLATES = [(family, text) for family in FAMILIES for text in texts.NAMES[family] + texts.SENTENCES.get(family, [])]
 
-_WORD = r"[\p{L}\p{N}]+"
+# Words, and the full stop that ends a sentence, so that no pair of words spans two sentences.
+_WORD = rf"[\p{{L}}\p{{N}}]+|\.(?!{NON_SPACE})"
+_FUNCTION_WORDS = frozenset("a all and any are at be for in is it of or the this to with".split())
 _PASSAGE = ("key", "paragraph", "last")
-_VARIANTS_PER_TEXT = 30
-_MAX_BACKGROUND_CHARS = 5000
+_VARIANTS_PER_TEXT = 20
 
 
 @dataclass(frozen=True)
 class LicenseModel:
-    """A multinomial logistic regression on the words and word pairs that a paragraph has.
+    """A logistic regression for each family on the words and word pairs that a paragraph has.
 
-    ``weights`` has a row for each of ``grams``; its columns, like ``biases``, are the families and then the unknown
-    class. ``known`` turns the families' lead over that class into the probability that any family applies.
+    ``weights`` has a row for each of ``grams`` and, like ``biases``, a column for each family. ``calibration`` turns a
+    family's logit into the probability that it applies. A paragraph that fits no family is of the unknown class.
     """
 
     grams: list[str]
     weights: np.ndarray
     biases: np.ndarray
-    known: Sigmoid
+    calibration: Sigmoid
+
+    def logits(self, paragraphs: Sequence[set[str]]) -> np.ndarray:
+        """The families' logits for a few paragraphs, each given as its set of grams."""
+        return _features(paragraphs, self.grams) @ self.weights + self.biases
 
 
 def train_license_model(docs: DataFrame, background_documents: int = 1500, seed: int = 0) -> LicenseModel:
     """Learn the families from varied copies of their templates, and the unknown class from ``docs``.
 
-    One paragraph from each of at most ``background_documents`` documents shows what ordinary text looks like. A fifth
-    of all examples is kept out of the regression, to calibrate the unknown class.
+    One paragraph, of any length, from each of at most ``background_documents`` documents shows what ordinary text looks
+    like. A fifth of all examples is kept out of the regression, to calibrate the families against the unknown class.
     """
-    examples = list(_examples(_background(docs, background_documents), random.Random(seed)))
-    wording = [*(text for _, text in TEMPLATES), *texts.GRANTS, *texts.OTHER_NAMES, *texts.LOOK_ALIKES]
-    columns = {gram: column for column, gram in enumerate(sorted(set().union(*map(_grams, wording))))}
-    features = np.zeros((len(examples), len(columns)), np.float32)
-    for row, (_, text) in enumerate(examples):
-        features[row, [columns[gram] for gram in _grams(text) & columns.keys()]] = 1
-    labels = np.array([[*FAMILIES, UNKNOWN].index(family) for family, _ in examples])
-
-    held = np.arange(len(examples)) % 5 == 0
-    weights, biases = fit_softmax(features[~held], labels[~held], penalty=0.05, steps=300)
-    logits = features[held] @ weights + biases
-    leads = np.logaddexp.reduce(logits[:, :-1], axis=1) - logits[:, -1]
-    known = Sigmoid.fit(leads, (labels[held] < len(FAMILIES)).astype(int), np.ones(len(leads)))
-    return LicenseModel(list(columns), weights, biases, known)
+    denials = [statement.format(denial, "") for statement in texts.STATEMENTS for denial in texts.DENIALS]
+    wording = [*(text for _, text in TEMPLATES), *texts.GRANTS, *denials, *texts.OTHER_NAMES, *texts.LOOK_ALIKES]
+    grams = sorted(set().union(*map(_grams, wording)))
+    paragraphs, labels = labelled_paragraphs(_background(docs, background_documents, grams), seed)
+    features, held = _features(paragraphs, grams), np.arange(len(labels)) % 5 == 0
+    weights, biases = fit_labels(features[~held], labels[~held], penalty=0.3, steps=200)
+    logits = (features[held] @ weights + biases).ravel()
+    return LicenseModel(grams, weights, biases, Sigmoid.fit(logits, labels[held].ravel(), np.ones(len(logits))))
+
+
+def labelled_paragraphs(background: Sequence[set[str]], seed: int) -> tuple[list[set[str]], np.ndarray]:
+    """The grams of generated and of ``background`` paragraphs, with a 0 or 1 for each family."""
+    chance, paragraphs, labels = random.Random(seed), list(background), [[0] * len(FAMILIES)] * len(background)
+    for families, notice in _notices(chance):
+        other_text = chance.choice(background) if background and chance.random() < 0.4 else set()
+        paragraphs.append(_grams(notice + chance.choice([".", ""])) | other_text)
+        labels.append([family in families for family in FAMILIES])
+    return paragraphs, np.array(labels, np.float32)
 
 
 def scan_licenses(
@@ -71,13 +79,17 @@ def scan_licenses(
 ) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``), with what all its paragraphs say about licenses.
 
-    ``findings`` lists the paragraphs that some family fits with ``min_probability``: the ``paragraph`` from 0, the
+    ``findings`` lists each family that fits a paragraph with ``min_probability``: the ``paragraph`` from 0, the
     ``family``, its ``probability``, the family's closest ``template``, and ``similarity``, the share of that template's
-    word pairs in the paragraph. From ``min_similarity`` on, a finding is ``confirmed``. ``licenses`` has the confirmed
-    families in alphabetical order, and ``license`` the most probable of them, or "unknown".
+    word pairs in the paragraph. From ``min_similarity`` on, a finding is ``confirmed``. Paragraphs that share nothing
+    but pairs of function words with the templates cannot be confirmed, and are not listed.
+
+    ``licenses`` has the confirmed families in alphabetical order, and ``license`` the most probable of them (of equally
+    probable ones the first), or "unknown". A bare "All rights reserved" counts only if nothing else is confirmed.
 
     A notice may be wrapped at any width, so each paragraph is also read on into the next ones, until the longest
-    template would fit or one has no words. What only that confirms is listed under the paragraph where it starts.
+    template would fit or one has no words. What only that confirms is listed under the paragraph where it starts. Two
+    words may meet at a line break by chance, so there a template needs at least three.
 
     ``paragraph_break`` is a regular expression. Null and empty texts are unknown, equal rows get equal results, and
     other columns are ignored. Paragraphs of any length are read whole, and an empty table gives no rows.
@@ -85,16 +97,21 @@ def scan_licenses(
     keyed = docs.select("doc_id", "text")
     keyed = keyed.select(row_key(keyed), "text")
     evidence = _evidence(keyed, model, paragraph_break)
-    predicted = evidence.select(*_PASSAGE, "matches", F.inline(F.array(_prediction(F.col("logits"), model))))
-    likely = predicted.where(F.col("probability") >= min_probability)
+    scored = evidence.select(*_PASSAGE, "matches", F.posexplode("logits").alias("number", "logit"))
+    predicted = {"family": F.lit(FAMILIES)[F.col("number")], "probability": model.calibration(F.col("logit"))}
+    likely = scored.withColumns(predicted).where(F.col("probability") >= min_probability)
     compared = likely.select("*", F.inline(F.array(_closest_template())))
 
     confirmed = (F.col("similarity") >= min_similarity).alias("confirmed")
     finding = F.struct("paragraph", "last", "family", "probability", "template", "similarity", confirmed)
-    found = compared.groupBy("key").agg(let(F.sort_array(F.collect_list(finding)), _narrowest).alias("findings"))
+    narrowest = let(F.sort_array(F.collect_list(finding)), _narrowest).alias("findings")
+    families = compared.groupBy("key", "family").agg(narrowest)
+    found = families.groupBy("key").agg(F.sort_array(F.flatten(F.collect_list("findings"))).alias("findings"))
     rows = keyed.select("key").join(found, "key", "left").withColumn("findings", F.coalesce("findings", F.array()))
     sure = F.filter("findings", lambda finding: finding["confirmed"])
-    best = F.array_max(F.transform(sure, lambda one: F.struct(one["probability"], one["family"].alias("name"))))
+    grants = F.filter(sure, lambda finding: finding["template"] != texts.RESERVATION)
+    sure = F.when(F.size(grants) > 0, grants).otherwise(sure)
+    best = F.array_min(F.transform(sure, lambda one: F.struct(-one["probability"], one["family"].alias("name"))))
     return rows.select(
         "key.doc_id",
         F.coalesce(best["name"], F.lit(UNKNOWN)).alias("license"),
@@ -104,12 +121,12 @@ def scan_licenses(
 
 
 def _narrowest(findings: Column) -> Column:
-    """The sorted ``findings`` without those over several paragraphs that are unconfirmed, or confirmed in a part."""
+    """A family's sorted ``findings``, without those over several paragraphs that add no confirmation."""
 
     def stays(one: Column, at: Column) -> Column:
         def confirmed_part(other: Column) -> Column:
             inside = (other["paragraph"] >= one["paragraph"]) & (other["last"] <= one["last"]) & (other != one)
-            return inside & (other["family"] == one["family"]) & other["confirmed"]
+            return inside & other["confirmed"]
 
         nearby = F.slice(findings, F.greatest(at, F.lit(1)), 2 * _TEMPLATE_WORDS + 2)
         return (one["last"] == one["paragraph"]) | (one["confirmed"] & ~F.exists(nearby, confirmed_part))
@@ -118,7 +135,7 @@ def _narrowest(findings: Column) -> Column:
 
 
 def _passages(paragraphs: Column) -> Column:
-    """The words of all ``paragraphs``, each alone and with its sequel: ``paragraph``, ``last`` and ``word``."""
+    """The ``paragraphs`` in which a cue starts, alone and with their sequel: ``paragraph``, ``last`` and ``word``."""
 
     def starting(words: Column, at: Column) -> Column:
         def read_on(passage: Column, step: Column) -> Column:
@@ -127,20 +144,24 @@ def _passages(paragraphs: Column) -> Column:
             longer = F.struct(first, (at + step).alias("last"), F.concat(passage["word"], more).alias("word"))
             return F.when(goes_on & (F.size(more) > 0), longer).otherwise(passage)
 
+        def starts_cue(word: Column, place: Column) -> Column:
+            following = F.coalesce(F.get(words, place + 1), F.get(F.get(paragraphs, at + 1), 0))
+            return word.isin(_CUE_STARTS) & F.concat(word, F.lit(" "), following).isin(_CUES)
+
         first = at.alias("paragraph")
         alone = F.struct(first, at.alias("last"), words.alias("word"))
         joined = F.aggregate(F.lit(list(range(1, _TEMPLATE_WORDS + 1))), alone, read_on)
-        return F.concat(F.array(alone), F.filter(F.array(joined), lambda one: (one["last"] > at) & (F.size(words) > 0)))
+        both = F.concat(F.array(alone), F.filter(F.array(joined), lambda one: one["last"] > at))
+        return F.when(F.size(F.filter(words, starts_cue)) > 0, both)
 
-    return F.flatten(F.transform(paragraphs, starting))
+    return F.flatten(F.array_compact(F.transform(paragraphs, starting)))
 
 
 def _evidence(keyed: DataFrame, model: LicenseModel, paragraph_break: str) -> DataFrame:
-    """For each passage with a known gram, the ``logits`` of the classes and its ``matches`` with each template."""
+    """For each passage, the ``logits`` of the families and its ``matches`` with each template."""
     # The vocabulary comes from the built-in texts alone, so its size does not depend on the corpus.
     vocabulary = F.broadcast(_vocabulary(keyed.sparkSession, model))
-    paragraphs = F.split("text", paragraph_break)
-    words = F.transform(paragraphs, lambda text: F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0))
+    words = F.transform(F.split("text", paragraph_break), _words_of)
     split = keyed.select("key", F.inline(let(words, _passages)))
     paired = split.withColumn("next", F.expr("slice(word, 2, size(word))"))
     paired = paired.select(*_PASSAGE, F.inline(F.arrays_zip("word", "next")))
@@ -166,64 +187,73 @@ def _vocabulary(spark: SparkSession, model: LicenseModel) -> DataFrame:
     return store(spark.range(1).select(F.inline(parsed)), "license-vocabulary")
 
 
-def _prediction(logits: Column, model: LicenseModel) -> Column:
-    families = F.slice(logits, 1, len(FAMILIES))
-
-    def predict(top: Column) -> Column:
-        mass = F.aggregate(families, F.lit(0.0), lambda total, logit: total + F.exp(logit - top))
-        family = F.lit(FAMILIES)[F.array_position(families, top) - 1]
-        probability = model.known(top + F.log(mass) - logits[len(FAMILIES)]) / mass
-        return F.struct(family.alias("family"), probability.alias("probability"))
-
-    return let(F.array_max(families), predict)
-
-
 def _closest_template() -> Column:
     families, templates = (F.lit(list(values)) for values in zip(*TEMPLATES))
 
     def of_family(similarity: Column, at: Column) -> Column:
         match = F.struct(similarity.alias("similarity"), templates[at].alias("template"))
-        return F.when(families[at] == F.col("family"), match)
+        counts = (F.col("last") == F.col("paragraph")) | F.lit([len(pairs) > 1 for pairs in _TEMPLATE_PAIRS])[at]
+        return F.when((families[at] == F.col("family")) & counts, match)
 
     return F.array_max(F.transform("matches", of_family))
 
 
-def _background(docs: DataFrame, size: int) -> list[str]:
-    """One paragraph from each of some documents, unless it has most of a template."""
-    lines = F.split("text", "\n")
-    paragraph = lines[F.pmod(F.hash("doc_id"), F.size(lines))].alias("paragraph")
-    picked = bounded_sample(docs.select("doc_id", paragraph), size, "doc_id")
-    paragraphs = sorted(row.paragraph for row in picked.where(F.length("paragraph") <= _MAX_BACKGROUND_CHARS).collect())
-    return [
-        paragraph
-        for paragraph, grams in zip(paragraphs, map(_grams, paragraphs))
-        if all(2 * len(grams & pairs) <= len(pairs) for pairs in _TEMPLATE_PAIRS)
-    ]
+def _background(docs: DataFrame, size: int, known: list[str]) -> list[set[str]]:
+    """The ``known`` grams of one paragraph from each of some documents, unless it has most of a template."""
+    lines = F.split(F.coalesce("text", F.lit("")), "\n")
+    picked = docs.select("doc_id", lines[F.pmod(F.hash("doc_id"), F.size(lines))].alias("paragraph"))
+    split = bounded_sample(picked, size, "doc_id").select(_words_of(F.col("paragraph")).alias("words"))
+    grams = F.expr("concat(words, transform(words, (word, at) -> concat(word, ' ', get(words, at + 1))))")
+    found = split.select(F.array_intersect(F.from_json(F.lit(json.dumps(known)), "array<string>"), grams))
+    paragraphs = (set(grams) for (grams,) in sorted(found.collect()))
+    return [grams for grams in paragraphs if all(2 * len(grams & pairs) <= len(pairs) for pairs in _TEMPLATE_PAIRS)]
 
 
-def _examples(background: Sequence[str], chance: random.Random) -> Iterator[tuple[str, str]]:
-    """Labelled paragraphs: names in various grants, and sentences with words missing, alone or inside other text."""
+def _notices(chance: random.Random) -> Iterator[tuple[set[str], str]]:
+    """Texts with their families: names granted alone or in twos, denied or torn apart, and sentences with gaps."""
 
-    def granted(name: str) -> str:
-        return chance.choice(texts.GRANTS).format(name + chance.choice(texts.VERSIONS))
+    def versioned(name: str) -> str:
+        return name + chance.choice(texts.VERSIONS)
 
     def thinned(sentence: str) -> str:
         words = sentence.split()
         return " ".join(word for word in words if len(words) < 8 or not word.islower() or chance.random() > 0.2)
 
-    names = {**texts.NAMES, UNKNOWN: texts.OTHER_NAMES}
-    sentences = {**texts.SENTENCES, UNKNOWN: texts.LOOK_ALIKES}
-    for vary, wordings in ((granted, names), (thinned, sentences)):
-        for family, originals in wordings.items():
-            for original in sorted(originals * _VARIANTS_PER_TEXT):
-                notice = texts.COPYRIGHT_LINE if family != UNKNOWN and chance.random() < 0.2 else ""
-                other_text = chance.choice(background) if background and chance.random() < 0.4 else ""
-                yield family, f"{other_text} {notice} {vary(original)}"
-    for paragraph in background:
-        yield UNKNOWN, paragraph
+    def listed(wordings: Mapping[str, list[str]], others: list[str]) -> list[tuple[str, str]]:
+        return [(family, text) for family, own in {**wordings, UNKNOWN: others}.items() for text in own]
+
+    names = listed(texts.NAMES, texts.OTHER_NAMES)
+    for family, name in sorted(names * _VARIANTS_PER_TEXT):
+        (other_family, other_name), statement = chance.choice(names), chance.choice(texts.STATEMENTS)
+        yield {family}, chance.choice(texts.GRANTS).format(versioned(name))
+        yield chance.choice(
+            [
+                ({family, other_family}, chance.choice(texts.DUAL_GRANTS).format(versioned(name), other_name)),
+                ({family}, statement.format("", versioned(name))),
+                (set(), statement.format(chance.choice(texts.DENIALS), versioned(name))),
+                (set(), ". ".join(_words(name))),
+            ]
+        )
+    for family, sentence in sorted(listed(texts.SENTENCES, texts.LOOK_ALIKES) * _VARIANTS_PER_TEXT):
+        other_family, other_name = chance.choice(names)
+        yield {family}, thinned(sentence)
+        if family != UNKNOWN:
+            yield {family, other_family}, f"{thinned(sentence)}. {chance.choice(texts.GRANTS).format(other_name)}"
     # One word of a template is no license, whatever the language of the corpus.
     for word in sorted({word for _, template in TEMPLATES for word in _words(template)}):
-        yield UNKNOWN, word
+        yield set(), word
+
+
+def _features(paragraphs: Sequence[set[str]], grams: list[str]) -> np.ndarray:
+    columns = {gram: column for column, gram in enumerate(grams)}
+    features = np.zeros((len(paragraphs), len(grams)), np.float32)
+    for row, paragraph in enumerate(paragraphs):
+        features[row, [columns[gram] for gram in paragraph & columns.keys()]] = 1
+    return features
+
+
+def _words_of(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
 
 
 def _words(text: str) -> list[str]:
@@ -238,5 +268,15 @@ def _grams(text: str) -> set[str]:
     return _pairs(text).union(_words(text))
 
 
+def _templates(family: str) -> list[str]:
+    """A family's names and sentences. A name of two words also comes with its article, to be found across lines."""
+    short = [name for name in texts.NAMES[family] if len(_words(name)) == 2 and not name.startswith("The ")]
+    return [*texts.NAMES[family], *(f"the {name}" for name in short), *texts.SENTENCES.get(family, [])]
+
+
+TEMPLATES = [(family, text) for family in FAMILIES for text in _templates(family)]
+
 _TEMPLATE_PAIRS = [_pairs(text) for _, text in TEMPLATES]
 _TEMPLATE_WORDS = max(len(_words(text)) for _, text in TEMPLATES)
+_CUES = sorted({pair for pairs in _TEMPLATE_PAIRS for pair in pairs if not _FUNCTION_WORDS.issuperset(pair.split())})
+_CUE_STARTS = sorted({cue.split()[0] for cue in _CUES})

@@ -34,21 +34,22 @@ class Sigmoid:
         return 1 / (1 + F.exp(-self.slope * score - self.intercept))
 
 
-def fit_softmax(features: np.ndarray, labels: np.ndarray, penalty: float, steps: int) -> tuple[np.ndarray, np.ndarray]:
-    """Weights (feature by class) and biases of a multinomial logistic regression, made sparse by an L1 ``penalty``.
+def fit_labels(features: np.ndarray, labels: np.ndarray, penalty: float, steps: int) -> tuple[np.ndarray, np.ndarray]:
+    """Weights (feature by label) and biases of a logistic regression for each column of ``labels``.
 
-    Uses accelerated proximal gradient descent, with a step for each feature that cannot overshoot.
+    A weight is the sum of a part of the label's own and a part that all labels share, so that what speaks against one
+    is learnt for all. An L1 ``penalty`` makes both sparse. Uses accelerated proximal gradient descent.
     """
     features = np.hstack([features, np.ones((len(features), 1))], dtype=np.float32)
-    wanted = np.eye(labels.max() + 1, dtype=np.float32)[labels]
-    rates = (2 / np.maximum(features.T @ features.sum(axis=1), 1))[:, None]
-    shrinkage = rates * penalty
-    shrinkage[-1] = 0
-    weights = ahead = np.zeros((features.shape[1], wanted.shape[1]), np.float32)
+    combine = np.vstack([np.eye(labels.shape[1]), np.ones(labels.shape[1])], dtype=np.float32)
+    parts = ahead = np.zeros((features.shape[1], len(combine)), np.float32)
+    parts[-1, -1] = -np.log(len(combine))
+    # Steps shrink with the curvature that a part can meet: how often its feature occurs, and among how many others.
+    rates = 8 / np.maximum(features.T @ features.sum(axis=1), 100)[:, None] / np.sqrt(combine.sum(axis=1))
     for step in range(steps):
-        logits = features @ ahead
-        odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-        moved = ahead + rates * (features.T @ (wanted - odds / odds.sum(axis=1, keepdims=True)))
-        before, weights = weights, moved - np.clip(moved, -shrinkage, shrinkage)
-        ahead = weights + step / (step + 3) * (weights - before)
-    return weights[:-1].astype(float), weights[-1].astype(float)
+        errors = labels - (1 + np.tanh(features @ (ahead @ combine) / 2)) / 2
+        moved = ahead + rates * (features.T @ errors @ combine.T)
+        moved[:-1] -= np.clip(moved[:-1], -penalty * rates[:-1], penalty * rates[:-1])
+        ahead, parts = moved + step / (step + 3) * (moved - parts), moved
+    weights = (parts @ combine).astype(float)
+    return weights[:-1], weights[-1]

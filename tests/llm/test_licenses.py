@@ -1,11 +1,16 @@
 """License scans on wordings that the model was not trained on. All notices are made up for the test."""
 
 import textwrap
+from dataclasses import replace
+from itertools import pairwise
 
+import numpy as np
 import pytest
+import regex
 
 from tallyloom.llm.corpus import read_corpus
-from tallyloom.llm.licenses import scan_licenses, train_license_model
+from tallyloom.llm.licenses import FAMILIES, TEMPLATES, labelled_paragraphs, scan_licenses, train_license_model
+from tallyloom.llm.logistic import Sigmoid
 from tests.llm.support import assert_no_python, documents, prose
 from tests.support import plan_of, rows_of
 
@@ -24,8 +29,43 @@ HELD_OUT = {
     "Released under the Frobnicator Community License.": "unknown",
     "The MIT professor renewed a fishing license.": "unknown",
     "Er kam mit der Lizenz, und alle rights were discussed by the general public.": "unknown",
+    "Please send me the cc by Friday.": "unknown",
+    "She studied at MIT\nLicense plates are sold here.": "unknown",
+    "They left MIT. License plates are sold here.": "unknown",
+    "This is not released under the MIT License.": "unknown",
+    "The fonts are not licensed under the Apache License.": "unknown",
 }
 
+SEVERAL = {
+    "Dual licensed under the MIT License and the GNU General Public License": ["GPL", "MIT"],
+    "You may use it under the Apache License, Version 2.0 or the MIT License, at your option.": ["Apache", "MIT"],
+    "Text under CC BY-SA 4.0, code under the BSD License.": ["BSD", "CC-BY-SA"],
+    "Copyright (c) Jo\nAll rights reserved.\n\nRedistribution and use in source and binary forms, with or without\n"
+    "modification, are permitted provided that the following conditions are met:": ["BSD"],
+}
+
+
+def words(text):
+    return regex.findall(r"[\p{L}\p{N}]+|\.(?![^ \t-\r])", text.lower())
+
+
+def pairs(text):
+    return set(map(" ".join, pairwise(words(text))))
+
+
+def probabilities(model, paragraphs):
+    return 1 / (1 + np.exp(-model.calibration.slope * model.logits(paragraphs) - model.calibration.intercept))
+
+
+def confirmed_in(model, line):
+    """Each family that one line fits, with its probability and similarity, from scoring all templates."""
+    (likely,) = probabilities(model, [pairs(line).union(words(line))])
+    for family, probability in zip(FAMILIES, likely):
+        if probability >= 0.5:
+            own = [pairs(text) for name, text in TEMPLATES if name == family]
+            if (similarity := max(len(pairs(line) & some) / len(some) for some in own)) >= 0.8:
+                yield family, pytest.approx(probability, abs=1e-4), pytest.approx(similarity)
+
 
 @pytest.fixture(scope="module")
 def model(spark, medium_dir):
@@ -41,6 +81,34 @@ def test_new_wordings_are_recognised_and_look_alikes_are_not(spark, model):
     assert_no_python([plan_of(scanned)])
 
 
+def test_each_family_is_judged_on_its_own(spark, model):
+    scanned = scan_licenses(documents(spark, list(enumerate(SEVERAL))), model)
+    assert rows_of(scanned, "doc_id", "licenses") == list(enumerate(SEVERAL.values()))
+
+
+def test_of_equally_probable_families_the_first_leads(spark, model):
+    certain = replace(model, calibration=Sigmoid(slope=0.0, intercept=1.0))
+    scanned = scan_licenses(documents(spark, [(1, "MIT License\nApache License")]), certain)
+    assert rows_of(scanned, "license", "licenses") == [("Apache", ["Apache", "MIT"])]
+
+
+def test_a_plain_scorer_agrees_on_every_line_of_the_corpus(spark, medium_dir, model):
+    texts = [text for (text,) in rows_of(read_corpus(spark, medium_dir, "documents"), "text")]
+    texts += [notice for notice in [*HELD_OUT, *SEVERAL] if "\n" not in notice]
+    for row in scan_licenses(documents(spark, list(enumerate(texts))), model).collect():
+        lines = enumerate(texts[row.doc_id].split("\n"))
+        found = [(one.paragraph, one.family, one.probability, one.similarity) for one in row.findings if one.confirmed]
+        assert found == sorted((at, *finding) for at, line in lines for finding in confirmed_in(model, line))
+
+
+def test_probabilities_match_the_frequencies_among_fresh_examples(model):
+    paragraphs, labels = labelled_paragraphs([], seed=1)
+    predicted = probabilities(model, paragraphs)
+    for side in (predicted < 0.5, predicted >= 0.5):
+        assert predicted[side].mean() == pytest.approx(labels[side].mean(), abs=0.03)
+    assert (model.weights == 0).mean() > 0.5
+
+
 def test_the_corpus_has_a_license_exactly_where_it_has_a_notice(spark, medium_dir, model):
     docs = read_corpus(spark, medium_dir, "documents")
     noticed = rows_of(docs.where("text RLIKE 'License|rights reserved'"), "doc_id")
