@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from tallyloom.schema import Columns
+from tallyloom.sources.buckets import Buckets
 
 
 @dataclass(frozen=True)
@@ -15,6 +16,12 @@ class StoredTable:
     built_from: Sequence[str] = ()
     adopted_paths: Sequence[str] = ()
     adopted_rows: str = "true"
+    buckets: Buckets | None = None
+
+    @classmethod
+    def from_listing(cls, entry: dict) -> "StoredTable":
+        """The table that an entry of a version file describes."""
+        return cls(**entry | {"buckets": entry.get("buckets") and Buckets(**entry["buckets"])})
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ A warehouse has one writer at a time.
 """
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
@@ -17,12 +17,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyloom.schema import Columns, Table, ddl
 from tallyloom.session import run_together
+from tallyloom.sources.buckets import Buckets
 from tallyloom.sources.catalog import sync_catalog
 from tallyloom.sources.entries import StoredTable, View
 from tallyloom.sources.files import Folder
 from tallyloom.sources.literals import empty_table_sql, from_rows
 from tallyloom.sources.scratch import scratch_path
 
+# Every append adds a part to its table; beyond this many, the small ones are worth merging.
+MAX_PARTS = 100
+
 
 @dataclass
 class Version:
@@ -42,17 +46,16 @@ class Version:
         """The rows of a table or view."""
         if view := self.views.get(name):
             return self.spark.sql(view.sql, **{source: self.read(source) for source in view.built_from})
-        table = self.tables[name]
-        rows = self._scan_parts(table.columns, table.parts)
-        if table.adopted_paths:
-            adopted = self.spark.read.schema(ddl(table.columns)).parquet(*table.adopted_paths)
-            return adopted.where(table.adopted_rows).union(rows)
-        return rows
+        return self._scan(self.tables[name])
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """The rows of a table that may not have been written yet."""
         exists = table.name in self.tables or table.name in self.views
-        return self.read(table.name) if exists else self._scan_parts(table.columns, [])
+        return self.read(table.name) if exists else self._scan(StoredTable(table.columns))
+
+    def buckets_of(self, name: str) -> Buckets | None:
+        """How a table is arranged, if it exists and is."""
+        return self.tables[name].buckets if name in self.tables else None
 
     def row_counts(self, labels: Mapping[str, str]) -> DataFrame:
         """One row per entry of ``labels``, which maps the name to show to the table to count."""
@@ -62,10 +65,17 @@ class Version:
     def _count(self, name: str) -> int:
         return self.read(name).count()
 
-    def _scan_parts(self, columns: Columns, parts: Sequence[str]) -> DataFrame:
-        if not parts:
-            return self.spark.sql(empty_table_sql(columns))
-        return self.spark.read.schema(ddl(columns)).parquet(*(f"{self.root.path}/{part}" for part in parts))
+    def _scan(self, table: StoredTable) -> DataFrame:
+        def plain(paths: Iterable[str]) -> DataFrame:
+            return self.spark.read.schema(ddl(table.columns)).parquet(*paths)
+
+        if not table.parts:
+            rows = self.spark.sql(empty_table_sql(table.columns))
+        elif table.buckets and not table.buckets.lopsided:
+            rows = table.buckets.read(self.spark, table.columns, self.root.path, table.parts)
+        else:
+            rows = plain(f"{self.root.path}/{part}" for part in table.parts)
+        return plain(table.adopted_paths).where(table.adopted_rows).union(rows) if table.adopted_paths else rows
 
 
 class Change(Version):
@@ -78,16 +88,30 @@ class Change(Version):
         """Add existing Parquet files to ``table``. Of all files that it has adopted, the rows matching ``where`` count.
 
         The files are not copied, so appending to a huge table costs only the new rows. They must stay as they are.
+        Only a table in buckets copies their rows, to keep its arrangement.
         """
-        stored = self.tables.get(table.name, StoredTable(dict(table.columns)))
-        self.tables[table.name] = replace(stored, adopted_paths=[*stored.adopted_paths, *paths], adopted_rows=where)
+        stored = self._entry(table)
+        if not stored.buckets:
+            self.tables[table.name] = replace(stored, adopted_paths=[*stored.adopted_paths, *paths], adopted_rows=where)
+        elif paths:
+            self.append(table, self._scan(StoredTable(table.columns, adopted_paths=paths, adopted_rows=where)))
+
+    def arrange(self, table: Table, buckets: Buckets) -> None:
+        """Keep ``table`` in ``buckets`` until it is replaced. Rows that are stored in any other way are rewritten."""
+        stored = self._entry(table)
+        if not stored.buckets or replace(stored.buckets, lopsided=False) != buckets:
+            self.tables[table.name] = replace(stored, parts=[], adopted_paths=[], buckets=buckets)
+            if stored.parts or stored.adopted_paths:
+                self._add_rows(table.name, self._scan(stored))
 
     def replace(self, name: str, rows: DataFrame, built_from: Sequence[str] = ()) -> DataFrame:
         """Store ``rows`` as the whole of a table and return them from storage.
 
         A table ``built_from`` others is a stored view: it stays stale when they change and is dropped with them.
         """
-        self.tables[name] = StoredTable(dict(rows.dtypes), [self._write(name, rows)], list(built_from))
+        part = _new_part(name)
+        rows.write.parquet(f"{self.root.path}/{part}")
+        self.tables[name] = StoredTable(dict(rows.dtypes), [part], list(built_from))
         return self.read(name)
 
     def replace_all(self, tables: Mapping[str, DataFrame], built_from: Sequence[str] = ()) -> None:
@@ -96,7 +120,8 @@ class Change(Version):
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows`` by column name, leaving the stored files alone, and return the added rows from storage."""
-        return self._add_parts(table, [self._write(table.name, table.conform(rows))])
+        self.tables[table.name] = self._entry(table)
+        return self._add_rows(table.name, table.conform(rows))
 
     def route(self, rows: DataFrame, destination: Column, tables: Sequence[Table]) -> list[DataFrame]:
         """Append each row to ``tables[destination]`` in a single pass, and return what each table got."""
@@ -120,8 +145,34 @@ class Change(Version):
         sizes = [self.root.size(part) for part in table.parts]
         first = next((n for n, size in enumerate(sizes[:-1]) if size <= sum(sizes[n + 1 :])), None)
         if first is not None:
-            merged = self._write(name, self._scan_parts(table.columns, table.parts[first:]))
-            self.tables[name] = replace(table, parts=[*table.parts[:first], merged])
+            self.tables[name] = replace(table, parts=table.parts[:first])
+            self._add_rows(name, self._scan(StoredTable(table.columns, table.parts[first:])))
+
+    def compact_fragmented(self, max_parts: int = MAX_PARTS) -> None:
+        """:meth:`compact` the tables that many small appends have left in more than ``max_parts`` parts."""
+        for name in [name for name, table in self.tables.items() if len(table.parts) > max_parts]:
+            self.compact(name)
+
+    def withdraw(self, name: str, where: str) -> DataFrame:
+        """Take the parts that have a row matching ``where`` out of a table, and return all their rows.
+
+        Appending these again, changed, updates the table without rewriting the rest. Adopted files count as one part.
+        """
+        table = self.tables[name]
+        pieces = [replace(table, parts=[]), *(replace(table, parts=[part], adopted_paths=[]) for part in table.parts)]
+        adopted_stay, *stay = run_together(self.spark, *(self._scan(piece).where(where).isEmpty for piece in pieces))
+
+        def side(staying: bool) -> StoredTable:
+            parts = [part for part, stays in zip(table.parts, stay) if stays == staying]
+            return replace(table, parts=parts, adopted_paths=table.adopted_paths if adopted_stay == staying else [])
+
+        self.tables[name] = side(staying=True)
+        return self._scan(side(staying=False))
+
+    def next_number(self, series: str) -> int:
+        """Draw the next number of a series, such as that of the deliveries. The first is 1."""
+        number = self.marks[f"last {series}"] = self.marks.get(f"last {series}", 0) + 1
+        return number
 
     def define_view(self, name: str, view: View) -> None:
         """Name a query that is evaluated on the current tables whenever it is read."""
@@ -138,15 +189,24 @@ class Change(Version):
         """Forget the views and stored reports that were built from ``name``."""
         self.drop(*(other for other, entry in {**self.tables, **self.views}.items() if name in entry.built_from))
 
-    def _write(self, name: str, rows: DataFrame) -> str:
-        part = _new_part(name)
-        rows.write.parquet(f"{self.root.path}/{part}")
-        return part
+    def _entry(self, table: Table) -> StoredTable:
+        return self.tables.get(table.name, StoredTable(dict(table.columns)))
+
+    def _add_rows(self, name: str, rows: DataFrame) -> DataFrame:
+        part, buckets = _new_part(name), self.tables[name].buckets
+        if buckets:
+            buckets = buckets.write(rows, f"{self.root.path}/{part}")
+        else:
+            rows.write.parquet(f"{self.root.path}/{part}")
+        self.tables[name] = replace(self.tables[name], parts=[*self.tables[name].parts, part], buckets=buckets)
+        return self._scan(StoredTable(dict(rows.dtypes), [part]))
 
     def _add_parts(self, table: Table, parts: Sequence[str]) -> DataFrame:
-        stored = self.tables.get(table.name, StoredTable(dict(table.columns)))
+        stored, rows = self._entry(table), self._scan(StoredTable(table.columns, parts))
+        if stored.buckets:
+            return self._add_rows(table.name, rows)
         self.tables[table.name] = replace(stored, parts=[*stored.parts, *parts])
-        return self._scan_parts(table.columns, parts)
+        return rows
 
 
 class Warehouse:
@@ -166,7 +226,7 @@ class Warehouse:
         if number == 0:
             return Version(self.spark, self.root)
         listed = json.loads(self.root.read_text(_version_file(number)))
-        tables = {name: StoredTable(**entry) for name, entry in listed["tables"].items()}
+        tables = {name: StoredTable.from_listing(entry) for name, entry in listed["tables"].items()}
         views = {name: View(**entry) for name, entry in listed["views"].items()}
         return Version(self.spark, self.root, number, tables, views, listed["marks"])
 
@@ -225,6 +285,14 @@ def open_warehouse(spark: SparkSession, output_dir: str | None, database: str |
     return Warehouse(spark, output_dir, database)
 
 
+def existing_warehouse(spark: SparkSession, root: str) -> Warehouse:
+    """The warehouse that an earlier job published at ``root``, so that a mistyped path cannot start an empty one."""
+    warehouse = Warehouse(spark, root)
+    if not warehouse.root.holds(_version_file(1)):
+        raise FileNotFoundError(f"no job has published tables in {root}")
+    return warehouse
+
+
 def _version_file(number: int) -> str:
     return f"versions/{number:010d}.json"
 

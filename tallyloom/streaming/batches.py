@@ -5,10 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyloom.sources.warehouse import Change, Warehouse
-
-# Every batch adds a part to the tables it appends to; beyond this many, the small ones are merged.
-MAX_PARTS = 100
+from tallyloom.sources.warehouse import MAX_PARTS, Change, Warehouse
 
 BatchJob = Callable[[Change, DataFrame], object]
 
@@ -29,8 +26,7 @@ def start_batches(
             with warehouse.change() as change:
                 apply(change, batch)
                 change.marks[progress] = number
-                for fragmented in [table for table, stored in change.tables.items() if len(stored.parts) > MAX_PARTS]:
-                    change.compact(fragmented)
+                change.compact_fragmented(MAX_PARTS)
 
     writer = stream.writeStream.foreachBatch(publish).option(
         "checkpointLocation", f"{warehouse.root.path}/streams/{name}"

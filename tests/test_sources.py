@@ -111,6 +111,18 @@ def test_adopted_files_are_neither_copied_nor_changed(spark, warehouse, tmp_path
     assert sorted(source.iterdir()) == files
 
 
+def test_withdrawing_takes_only_the_parts_with_a_match(spark, warehouse, tmp_path):
+    spark.range(2).write.parquet(str(tmp_path / "adopted"))
+    with warehouse.change() as change:
+        change.adopt(NUMBERS, str(tmp_path / "adopted"))
+        for start in (10, 20):
+            change.append(NUMBERS, spark.range(start, start + 2))
+        assert rows_of(change.withdraw("numbers", "id = 10")) == [(10,), (11,)]
+        assert rows_of(change.withdraw("numbers", "id = 1")) == [(0,), (1,)]
+        assert change.withdraw("numbers", "id = 5").isEmpty()
+    assert rows_of(warehouse.read("numbers")) == [(20,), (21,)]
+
+
 def test_views_follow_appends_in_sql_and_are_dropped_with_their_table(spark, output_dir):
     warehouse = Warehouse(spark, output_dir, database="counting")
     with warehouse.change() as change:
@@ -224,6 +236,18 @@ def test_snapshots_lie_in_the_configured_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_only_the_snapshots_on_the_way_to_a_result_are_removed(spark):
+    earlier, working = scratch.snapshot(spark.range(3), "earlier"), []
+
+    def build():
+        doubled = scratch.snapshot(earlier.union(earlier), "working")
+        working.extend(doubled.inputFiles())
+        return doubled.distinct()
+
+    assert rows_of(scratch.snapshot_result(build, "result")) == rows_of(earlier)
+    assert working and not any(Path(file.removeprefix("file://")).exists() for file in working)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
