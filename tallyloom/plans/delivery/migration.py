@@ -17,16 +17,17 @@ from tallyloom.sources.warehouse import Change, Version, Warehouse
 INPUTS = ("food_orders", "order_statuses", "food_users", "dishes")
 
 
-def migrate(warehouse: Warehouse, data_dir: str, run_time: datetime) -> None:
+def migrate(warehouse: Warehouse, data_dir: str, run_time: datetime, log_year: int) -> None:
     """Renumber the orders, retype the users, book payments, partition the status log and rebuild the taste report.
 
-    Everything is published together. With the same files and ``run_time``, a second run leaves all tables as they are.
+    The log is split by the quarters of ``log_year``, whenever the migration runs; rows of other years are set aside.
+    Everything is published together. With the same files and arguments, a second run leaves all tables as they are.
     Otherwise it builds them anew from the inputs, so nothing is ever renumbered or booked twice.
     """
     with warehouse.change() as change:
-        news = [take_new_files(change, data_dir, name, f"migration at {run_time}") for name in INPUTS]
+        news = [take_new_files(change, data_dir, name, f"migration of {log_year} at {run_time}") for name in INPUTS]
         if any(news) or ORDER_LINES.name not in change.tables:
-            _rebuild(change, data_dir, run_time)
+            _rebuild(change, data_dir, run_time, log_year)
 
 
 def migrated_orders(stored: Version, year: int) -> DataFrame:
@@ -52,7 +53,7 @@ def migrated_orders(stored: Version, year: int) -> DataFrame:
     return counted.select("old_order_id", "order_id", *sizes, "paid_total", *statuses)
 
 
-def _rebuild(change: Change, data_dir: str, run_time: datetime) -> None:
+def _rebuild(change: Change, data_dir: str, run_time: datetime, log_year: int) -> None:
     placed, statuses, raw_users, dishes = read_inputs(change.spark, data_dir, *INPUTS)
     change.drop(PAYMENTS.name)
     typed_users = users.migrate_users(change, raw_users)
@@ -64,7 +65,7 @@ def _rebuild(change: Change, data_dir: str, run_time: datetime) -> None:
 
     def book_and_log() -> None:
         payments.settle_payments(change, renumbered, run_time)
-        status_log.quarterly_log(run_time.year).rebuild(change, status_log.dated(change.read(STATUSES.name)))
+        status_log.quarterly_log(log_year).rebuild(change, status_log.dated(change.read(STATUSES.name)))
 
     run_together(
         change.spark,

@@ -53,6 +53,28 @@ def unpaid_by_city(orders: DataFrame, statuses: DataFrame, city_id: int | None =
     )
 
 
+def order_states(orders: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Every order with its ``status_rows``, its current ``status_name``, and whether it is ``unpaid``.
+
+    ``latest_rows`` counts the named statuses that were set at its latest status time. The log is read once.
+    """
+    named = "FILTER (WHERE status_name IS NOT NULL)"
+    moments = statuses.groupBy("order_id", "status_dt").agg(
+        F.expr("count(*) AS status_rows"),
+        F.expr(f"count(*) {named} AS named_rows"),
+        F.expr(f"{CURRENT_STATUS} {named} AS current"),
+        F.expr(f"bool_or(status_id <=> {PAID_STATUS}) AS paid"),
+    )
+    states = moments.groupBy("order_id").agg(
+        F.expr("sum(status_rows) AS status_rows"),
+        F.expr("min(current).status_name AS status_name"),
+        F.expr("max_by(named_rows, status_dt) AS latest_rows"),
+        F.expr("NOT bool_or(paid) AS unpaid"),
+    )
+    described = orders.select("order_id", "user_id", "city_id", "order_dt", "final_cost")
+    return described.join(states, "order_id", "left").fillna({"status_rows": 0, "latest_rows": 0, "unpaid": False})
+
+
 def payment_ranges(orders: DataFrame, city_id: int | None = None) -> DataFrame:
     """The largest and smallest single booked payment in one city or each."""
     payments = orders.where(one_or_any("city_id", city_id)).selectExpr("city_id", "inline_outer(payments)")

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tallyloom.functions.dates import moment
 from tallyloom.operators.checks import require_none
 from tallyloom.operators.joins import join_summary
-from tallyloom.plans.delivery.tables import PAID_STATUS, PAID_STATUS_NAME, PAYMENTS, STATUSES
-from tallyloom.sources.loading import advance_sequence, insert, next_free_key
-from tallyloom.sources.warehouse import Change
+from tallyloom.plans.delivery.tables import PAID_STATUS, PAID_STATUS_NAME, PAYMENT_LEDGER, PAYMENTS, STATUSES
+from tallyloom.sources.loading import advance_sequence, insert, insert_in_order, next_free_key
+from tallyloom.sources.scratch import snapshot
+from tallyloom.sources.warehouse import Change, Version
 
 
 def listed_payments(orders: DataFrame) -> DataFrame:
@@ -25,16 +26,50 @@ def payment_requests(orders: DataFrame) -> DataFrame:
 
 
 def settle_payments(change: Change, orders: DataFrame, booked_at: datetime) -> DataFrame:
-    """Store the payments that ``orders`` show as booked, then book their requests. Those already stored are skipped.
+    """Store the payments that ``orders`` show as booked, then book their requests. Those already stored are skipped."""
+    store_booked(change, orders)
+    return book_payments(change, _unseen(change, orders).where("payment_id IS NULL"), booked_at)
 
-    A payment that arrives as booked under an id that a stored one has refuses the whole change with ``IntegrityError``.
+
+def store_booked(change: Change, orders: DataFrame) -> None:
+    """Store, under their own ids, the new payments that ``orders`` show as booked.
+
+    One that arrives under the id of a stored payment refuses the whole change with ``IntegrityError``.
+    :func:`take_payments` gives it a new id instead.
     """
     stored, start = change.read_or_empty(PAYMENTS), next_free_key(change, PAYMENTS)
-    unseen = listed_payments(orders).join(stored, PAYMENTS.match_key, "left_anti")
-    arrived = change.append(PAYMENTS, unseen.where("payment_id IS NOT NULL"))
+    arrived = change.append(PAYMENTS, _unseen(change, orders).where("payment_id IS NOT NULL"))
     require_none(stored.join(arrived, "payment_id", "left_semi"), "booked payments arrived under ids that are taken")
     advance_sequence(change, PAYMENTS, arrived, start)
-    return book_payments(change, unseen.where("payment_id IS NULL"), booked_at)
+
+
+def take_payments(change: Change, orders: DataFrame, delivery: int, run_time: datetime) -> None:
+    """Store every new payment of ``orders`` under an id of its own, and note in the ledger how it got that id.
+
+    A free id is ``kept`` by the first payment that arrives with it, by order and position. The others get consecutive
+    new ids in that order: they are ``renumbered`` if their id was taken, and ``booked``, with a paid status at
+    ``run_time``, if they had none. Nothing is refused, and stored payments never change.
+    """
+    place, start = PAYMENTS.match_key, next_free_key(change, PAYMENTS)
+    unseen = snapshot(_unseen(change, orders), "new-payments")
+    claims = unseen.groupBy("payment_id").agg(F.min(F.struct(*place, "payment_sum")).alias("first"))
+    free = claims.where("payment_id IS NOT NULL").join(change.read_or_empty(PAYMENTS), "payment_id", "left_anti")
+    kept = change.append(PAYMENTS, free.select("payment_id", "first.*"))
+    advance_sequence(change, PAYMENTS, kept, start)
+    issued = insert_in_order(change, PAYMENTS, unseen.join(kept, place, "left_anti"), place)
+
+    outcome = "CASE WHEN issued IS NULL THEN 'kept' WHEN payment_id IS NULL THEN 'booked' ELSE 'renumbered' END"
+    entries = unseen.join(issued.selectExpr(*place, "true AS issued"), place, "left").selectExpr(
+        *place, f"{delivery} AS delivery", "payment_id AS source_payment_id", f"{outcome} AS outcome"
+    )
+    _mark_paid(change, change.append(PAYMENT_LEDGER, entries).where("outcome = 'booked'"), run_time)
+
+
+def delivered_payments(stored: Version) -> DataFrame:
+    """Each payment that a delivery brought, with its id as delivered and as stored, and its order's ``paid_rows``."""
+    joined = stored.read_or_empty(PAYMENT_LEDGER).join(stored.read_or_empty(PAYMENTS), PAYMENTS.match_key)
+    listed = joined.select(*PAYMENTS.match_key, "delivery", "source_payment_id", "payment_id", "payment_sum", "outcome")
+    return with_paid_rows(listed, stored.read_or_empty(STATUSES))
 
 
 def book_payments(change: Change, requests: DataFrame, booked_at: datetime | None = None) -> DataFrame:
@@ -42,13 +77,20 @@ def book_payments(change: Change, requests: DataFrame, booked_at: datetime | Non
 
     The statuses are stamped ``booked_at``, or else with the current time.
     """
-    stamp = {"status_id": F.lit(PAID_STATUS), "status_dt": moment(booked_at or datetime.now())}
-    booked = insert(change, PAYMENTS, requests).withColumns(stamp)
-    change.append(STATUSES, booked.withColumn("status_name", F.lit(PAID_STATUS_NAME)))
-    return booked
+    return _mark_paid(change, insert(change, PAYMENTS, requests), booked_at or datetime.now())
 
 
 def with_paid_rows(payments: DataFrame, statuses: DataFrame) -> DataFrame:
     """Add ``paid_rows``, the number of paid statuses of each payment's order."""
     paid = statuses.where(f"status_id = {PAID_STATUS}").groupBy("order_id").agg(F.expr("count(*) AS paid_rows"))
     return join_summary(payments, paid, ["order_id"], "left").fillna({"paid_rows": 0})
+
+
+def _unseen(stored: Version, orders: DataFrame) -> DataFrame:
+    return listed_payments(orders).join(stored.read_or_empty(PAYMENTS), PAYMENTS.match_key, "left_anti")
+
+
+def _mark_paid(change: Change, booked: DataFrame, booked_at: datetime) -> DataFrame:
+    stamped = booked.withColumns({"status_id": F.lit(PAID_STATUS), "status_dt": moment(booked_at)})
+    change.append(STATUSES, stamped.withColumn("status_name", F.lit(PAID_STATUS_NAME)))
+    return stamped

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.plans.delivery import (
+    books,
     dish_reports,
     estimates,
     migration,
@@ -22,7 +23,7 @@ from tallyloom.plans.delivery import (
     visitors,
 )
 from tallyloom.plans.delivery.tables import STATUSES, TASTE_REPORT, USERS
-from tallyloom.sources.deliveries import take_new_files
+from tallyloom.sources.deliveries import take_new_files, take_new_rows
 from tallyloom.sources.inputs import read_input, read_inputs
 from tallyloom.sources.scratch import scratch_path
 from tallyloom.sources.warehouse import open_warehouse
@@ -34,12 +35,35 @@ WATCHED_SURNAMES = ("БРИЛЖЕНОВА", "ДРУШАРОВА", "КЛЕНФИ
 
 
 def migrate(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = datetime(2024, 12, 15)
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime = datetime(2024, 12, 15),
+    log_year: int = 2024,
 ) -> DataFrame:
     """Migrate orders, users, payments, the status log and the taste report together, and account for each order."""
     warehouse = open_warehouse(spark, output_dir)
-    migration.migrate(warehouse, data_dir, run_time)
-    return migration.migrated_orders(warehouse.current(), run_time.year)
+    migration.migrate(warehouse, data_dir, run_time, log_year)
+    return migration.migrated_orders(warehouse.current(), log_year)
+
+
+def store_orders(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int | None = None
+) -> DataFrame:
+    """Add a folder's new orders and statuses to the books, arranged by order, and return the state of every order."""
+    with open_warehouse(spark, output_dir).change() as change:
+        statuses = take_new_rows(change, data_dir, "order_statuses", "statuses")
+        books.store_orders(change, read_input(spark, data_dir, "food_orders"), statuses, buckets)
+    return books.OrderBooks.of(change).order_states()
+
+
+def take_payments(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = datetime(2025, 1, 15)
+) -> DataFrame:
+    """Take a folder's payments into the books, with new ids where theirs are missing or taken, and return all."""
+    warehouse = open_warehouse(spark, output_dir)
+    books.take_payment_delivery(warehouse, data_dir, run_time)
+    return payments.delivered_payments(warehouse.current())
 
 
 def retype_users(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
@@ -51,7 +75,7 @@ def retype_users(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def renumber_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give all orders consecutive keys, carry them into the status rows, and return old and new keys.
 
-    The inputs keep their old keys, so do not book their payments into the same ``output_dir``.
+    The inputs keep their old keys, so their payments can no longer be booked into the same ``output_dir``.
     """
     with open_warehouse(spark, output_dir).change() as change:
         orders.renumber_orders(change, *_orders_and_statuses(spark, data_dir))
@@ -74,6 +98,7 @@ def add_payments(
     placed = read_input(spark, data_dir, "food_orders")
     with open_warehouse(spark, output_dir).change() as change:
         change.adopt(STATUSES, *take_new_files(change, data_dir, "order_statuses", "statuses"))
+        books.add_new_orders(change, placed)
         booked = payments.settle_payments(change, placed, booked_at)
     return payments.with_paid_rows(booked, change.read(STATUSES.name))
 

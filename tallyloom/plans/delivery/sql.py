@@ -86,6 +86,23 @@ SELECT order_id, payment_no, payment_sum, 2 AS status_id, TIMESTAMP '2025-01-15'
 FROM payments p WHERE payment_id IS NULL
 """
 
+FIRST_DELIVERED_PAYMENTS = f"""
+WITH {PAYMENTS},
+judged AS (
+    SELECT *, CASE WHEN payment_id IS NULL THEN 'booked'
+                   WHEN row_number() OVER (PARTITION BY payment_id ORDER BY order_id, payment_no) = 1 THEN 'kept'
+                   ELSE 'renumbered' END AS outcome
+    FROM payments
+)
+SELECT order_id, payment_no, 1 AS delivery, payment_id AS source_payment_id,
+       IF(outcome = 'kept', payment_id, greatest(max(payment_id) OVER (), 0)
+           + row_number() OVER (PARTITION BY outcome = 'kept' ORDER BY order_id, payment_no)) AS payment_id,
+       payment_sum, outcome,
+       count(*) FILTER (outcome = 'booked') OVER (PARTITION BY order_id)
+           + (SELECT count(*) FROM order_statuses s WHERE s.order_id = j.order_id AND s.status_id = 2) AS paid_rows
+FROM judged j
+"""
+
 PARTITION_SUMMARY = f"""
 WITH {FILED_STATUSES}
 SELECT partition_name, count(*) AS row_count, count(DISTINCT order_id) AS orders,
@@ -120,6 +137,18 @@ SELECT order_id, user_id, order_dt, final_cost, status_name FROM food_orders JOI
 QUALIFY status_dt = max(status_dt) OVER (PARTITION BY order_id) AND status_name IS NOT NULL
 """
 
+ORDER_STATES = f"""
+SELECT order_id, user_id, city_id, order_dt, final_cost, coalesce(status_rows, 0) AS status_rows, status_name,
+       coalesce(latest_rows, 0) AS latest_rows, coalesce(paid_rows = 0, false) AS unpaid
+FROM food_orders
+LEFT JOIN (SELECT order_id, status_name FROM ({LATEST_STATUS})) USING (order_id)
+LEFT JOIN (SELECT order_id, count(*) AS latest_rows FROM ({STATUSES_AT_LATEST_TIME}) GROUP BY 1) USING (order_id)
+LEFT JOIN (
+    SELECT order_id, count(*) AS status_rows, count(*) FILTER (status_id = 2) AS paid_rows
+    FROM order_statuses GROUP BY 1
+) USING (order_id)
+"""
+
 UNPAID_ORDERS = f"""
 SELECT city_id, count(DISTINCT order_id) FILTER (unpaid) AS unpaid_orders FROM {_UNPAID_STATUSES}
 WHERE city_id IS NOT NULL GROUP BY 1

@@ -46,6 +46,12 @@ PAYMENTS = Table(
     serial="payment_id",
 )
 
+PAYMENT_LEDGER = Table(
+    "payment_ledger",
+    {"order_id": "bigint", "payment_no": "int", "delivery": "int", "source_payment_id": "bigint", "outcome": "string"},
+)
+"""Which delivery brought each payment, under which id, and whether it was ``kept``, ``renumbered`` or ``booked``."""
+
 STATUS_LOG = Table(
     "status_log", {"log_id": "bigint", **STATUSES.columns, "log_date": "date"}, primary_key=("log_id",), serial="log_id"
 )

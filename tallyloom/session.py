@@ -14,6 +14,8 @@ MAX_CONCURRENT_ACTIONS = 8
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark judges a filtered table by its whole size, and would otherwise build no Bloom filter from one city's orders.
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "256MB",
     # Recording the Python call site of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A load or a stream runs more distinct stages than the default cache of generated code can hold.

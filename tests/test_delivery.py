@@ -237,6 +237,15 @@ def test_a_migration_publishes_everything_or_nothing_and_only_once(
     assert rows_of(warehouse.read("orphan_statuses"), "order_id") == [(1,)]
 
 
+def test_a_migration_in_the_next_year_keeps_the_log(spark, inputs, output_dir):
+    inputs.add("food_orders", [{"order_id": 70}])
+    inputs.add("order_statuses", [status(70, 1, MORNING)])
+    for name in ("food_users", "dishes"):
+        inputs.add(name, [])
+    migrated = queries.migrate(spark, inputs.path, output_dir, run_time=datetime(2025, 1, 15))
+    assert rows_of(migrated, "logged_statuses", "rejected_statuses") == [(1, 0)]
+
+
 def test_adding_the_same_orders_again_adds_none(spark, inputs, output_dir):
     inputs.add("food_orders", [{"order_id": 70}])
     queries.add_orders(spark, inputs.path, output_dir)
