@@ -19,7 +19,7 @@ def moment(value: date | datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{wall_clock.replace(tzinfo=None).isoformat(' ')}'")
 
 
-def clock(fixed: datetime | None = None) -> Column:
+def clock(fixed: date | datetime | None = None) -> Column:
     """The time at which the query starts, or a ``fixed`` one for a run that must be repeatable."""
     return F.localtimestamp() if fixed is None else moment(fixed)
 

@@ -2,13 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from tallyloom.operators.checks import require_none
 from tallyloom.operators.history import changed_values
 from tallyloom.operators.mutations import upsert
 from tallyloom.plans.payroll import history
 from tallyloom.plans.payroll.tables import EMPLOYEES, LOGS, POSTED, PROJECTS, RATE_HISTORY
+from tallyloom.schema import Table
 from tallyloom.session import run_together
 from tallyloom.sources.deliveries import take_new_files
 from tallyloom.sources.inputs import read_inputs
@@ -59,3 +60,22 @@ def with_history(books: Version, employees: DataFrame) -> DataFrame:
     """``employees`` with the ``from_date`` and ``history_rate`` of each history row, or with nulls if there is none."""
     rates = books.read(RATE_HISTORY.name).selectExpr("employee_id", "from_date", "rate AS history_rate")
     return rates.join(employees.withColumnRenamed("id", "employee_id"), "employee_id", "right")
+
+
+def control_totals(books: Version) -> DataFrame:
+    """One row of counts and sums over the logs, the rate history, the projects and the current rates."""
+
+    def total(table: Table, measure: str) -> Column:
+        return books.read_or_empty(table).selectExpr(measure).scalar()
+
+    logs = books.read_or_empty(LOGS).selectExpr(
+        "count(*) AS log_rows", "count_if(required_review) AS flagged_rows", "sum(work_hours) AS hours_total"
+    )
+    return logs.select(
+        "log_rows",
+        "flagged_rows",
+        total(RATE_HISTORY, "count(*)").alias("history_rows"),
+        total(PROJECTS, "count_if(NOT is_active)").alias("closed_projects"),
+        "hours_total",
+        total(EMPLOYEES, "sum(rate)").alias("rate_total"),
+    )

@@ -1,10 +1,12 @@
 """Closing projects and sharing their unused hours among the people who worked on them."""
 
+from datetime import date
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.dates import clock
 from tallyloom.operators.joins import join_summary
 from tallyloom.operators.mutations import update
 from tallyloom.plans.payroll.tables import LOGS, PROJECTS
@@ -49,19 +51,22 @@ def judge_closures(projects: DataFrame, logs: DataFrame, requests: DataFrame | N
     return join_summary(contributors, granted, ["project_id"]).unionByName(without_bonus, allowMissingColumns=True)
 
 
-def close_projects(change: Change, requests: DataFrame | None = None) -> DataFrame:
+def close_projects(change: Change, requests: DataFrame | None = None, logged_at: date | None = None) -> DataFrame:
     """Close the requested projects, or all, post their bonuses as unpaid logs, and return the outcomes as stored.
 
-    A closed project is no longer active, so asking again grants no second bonus.
+    The bonuses are logged at ``logged_at``, or else now. A closed project is no longer active, so asking again grants
+    no second bonus.
     """
-    projects = change.read(PROJECTS.name)
-    outcomes = change.append(CLOSURES, judge_closures(projects, change.read(LOGS.name), requests))
-    closed = outcomes.where("outcome = 'closed'").selectExpr("project_id AS id", "true AS closed").distinct()
-    deactivated = update(projects.join(closed, "id", "left"), F.col("closed"), {"is_active": F.lit(False)})
+    projects = change.read_or_empty(PROJECTS)
+    outcomes = change.append(CLOSURES, judge_closures(projects, change.read_or_empty(LOGS), requests))
+    closed = outcomes.where("outcome = 'closed'").selectExpr("project_id AS id", "true AS closed")
+    if closed.isEmpty():
+        return outcomes
+    deactivated = update(projects.join(closed.distinct(), "id", "left"), F.col("closed"), {"is_active": F.lit(False)})
     bonus_logs = outcomes.where("bonus_hours IS NOT NULL").withColumnRenamed("bonus_hours", "work_hours")
     run_together(
         change.spark,
         lambda: change.replace(PROJECTS.name, PROJECTS.conform(deactivated)),
-        lambda: change.append(LOGS, bonus_logs),
+        lambda: change.append(LOGS, bonus_logs.withColumn("logged_at", clock(logged_at))),
     )
     return outcomes

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.plans.payroll import books, closing, entries, history, indexing, rates, reports, run
+from tallyloom.plans.payroll import books, closing, entries, history, indexing, payouts, rates, reports, run
 from tallyloom.plans.payroll.tables import POSTED, RATE_HISTORY
 from tallyloom.sources.inputs import read_input, read_inputs
 from tallyloom.sources.literals import from_rows
@@ -33,6 +33,20 @@ def take_delivery(
     return run.project_accounts(warehouse.current())
 
 
+def pay_period(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_day: date = date(2024, 11, 16),
+    last_day: date = date(2024, 12, 15),
+) -> DataFrame:
+    """Bring a folder's people and posted logs into the books, pay out a period, and return its salaries."""
+    warehouse = open_warehouse(spark, output_dir)
+    with warehouse.change() as change:
+        books.open_books(change, data_dir)
+    return payouts.pay_out(warehouse, first_day, last_day)
+
+
 def change_staff(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, from_date: date = date(2025, 1, 1)
 ) -> DataFrame:

@@ -21,16 +21,17 @@ DELIVERY_LEDGER = Table(
 )
 """What each delivery did to each project: ``added`` or ``closed`` it, and ``accepted`` or ``refused`` its entries."""
 
-_LAST_DELIVERY = "last delivery"
+_INPUTS = ("employees", "projects", "work_logs")
 
 
 def take_delivery(warehouse: Warehouse, data_dir: str, to_close: DataFrame, hired_on: date = OPENING_DATE) -> None:
     """Store a folder's new people, projects and logs, post its entries, and close each ``project_id`` of ``to_close``.
 
-    All of it is published together. Taking a delivery again finds no new file and no active project, and adds nothing.
+    All of it is published together. Taking a delivery again finds no new file and no active project. It then adds
+    nothing, and takes no delivery number.
     """
     with warehouse.change() as change:
-        number = change.marks[_LAST_DELIVERY] = change.marks.get(_LAST_DELIVERY, 0) + 1
+        news = [take_new_files(change, data_dir, name, "deliveries") for name in _INPUTS]
         added = open_books(change, data_dir, hired_on)
         judged = entries.post_waiting_entries(change, data_dir)
         closed = closing.close_projects(change, to_close).where("outcome = 'closed'")
@@ -40,14 +41,15 @@ def take_delivery(warehouse: Warehouse, data_dir: str, to_close: DataFrame, hire
             .union(closed.selectExpr("project_id", "outcome", "bonus_hours"))
         )
         totals = events.groupBy("project_id", "event").agg(F.sum("amount").alias("amount"))
-        change.append(DELIVERY_LEDGER, totals.withColumn("delivery", F.lit(number)))
+        if any(news) or not closed.isEmpty():
+            change.append(DELIVERY_LEDGER, totals.withColumn("delivery", F.lit(change.next_number("delivery"))))
 
 
 def project_accounts(books: Version) -> DataFrame:
     """Each project with the deliveries that added and closed it, its entries' fates, its bonus and all its hours."""
     deliveries = {"added": "added_in", "closed": "closed_in"}
     amounts = {"accepted": "accepted", "refused": "refused", "closed": "bonus_hours"}
-    ledger = books.read(DELIVERY_LEDGER.name).groupBy("project_id").agg(
+    ledger = books.read_or_empty(DELIVERY_LEDGER).groupBy("project_id").agg(
         *(F.expr(f"min(delivery) FILTER (WHERE event = '{event}') AS {name}") for event, name in deliveries.items()),
         *(F.expr(f"sum(amount) FILTER (WHERE event = '{event}') AS {name}") for event, name in amounts.items()),
     )
@@ -67,7 +69,7 @@ def close_month(warehouse: Warehouse, data_dir: str, month: date) -> DataFrame:
     last_day = month.replace(day=calendar.monthrange(month.year, month.month)[1])
     salaries, notices = f"reports.salaries_{month:%Y_%m}", f"reports.review_notices_{month:%Y_%m}"
     with warehouse.change() as change:
-        news = [take_new_files(change, data_dir, name, salaries) for name in ("employees", "projects", "work_logs")]
+        news = [take_new_files(change, data_dir, name, salaries) for name in _INPUTS]
         if any(news) or salaries not in change.tables:
             _settle(change, data_dir)
             logs = change.read(LOGS.name).where(F.col("work_date").between(first_day, last_day))

@@ -64,7 +64,7 @@ closures AS (
         ON c.project_id = IF(share >= 1, v.project_id, NULL)
 )"""
 
-_SALARY = "(rate * IF(worked_hours > 160, 1.25 * worked_hours - 40, worked_hours))::DECIMAL(24, 2)"
+SALARY = "(rate * IF(worked_hours > 160, 1.25 * worked_hours - 40, worked_hours))::DECIMAL(24, 2)"
 
 UPDATED_RATES = f"""
 WITH RECURSIVE {RATE_STEPS}
@@ -131,7 +131,7 @@ december AS (
     SELECT employee_id, sum(work_hours)::BIGINT AS worked_hours, sum(bonus)::BIGINT AS bonus_hours
     FROM payable WHERE strftime(work_date, '%Y-%m') = '2024-12' GROUP BY 1
 )
-SELECT december.*, rate, {_SALARY} AS salary FROM december JOIN final_rates ON id = employee_id
+SELECT december.*, rate, {SALARY} AS salary FROM december JOIN final_rates ON id = employee_id
 """
 
 MONTHLY_SALARIES = f"""
@@ -139,17 +139,25 @@ WITH months AS (
     SELECT employee_id, date_trunc('month', work_date)::DATE AS month_start, sum(work_hours)::BIGINT AS worked_hours
     FROM work_logs WHERE is_paid = false AND required_review = false AND work_date IS NOT NULL GROUP BY ALL
 )
-SELECT employee_id, month_start, employee_name, worked_hours, {_SALARY} AS salary
+SELECT employee_id, month_start, employee_name, worked_hours, {SALARY} AS salary
 FROM months JOIN employees ON id = employee_id
 """
 
 PERIOD_SALARIES = f"""
-SELECT employee_id, employee_name, sum(work_hours)::BIGINT AS worked_hours, rate, {_SALARY} AS salary
+SELECT employee_id, employee_name, sum(work_hours)::BIGINT AS worked_hours, rate, {SALARY} AS salary
 FROM work_logs JOIN employees ON id = employee_id
 WHERE is_paid = false AND required_review = false AND work_date BETWEEN '2024-11-16' AND '2024-12-15'
 GROUP BY employee_id, employee_name, rate
 """
 
+FIRST_PAYOUT = f"""
+SELECT 1 AS payout, DATE '2024-11-16' AS first_day, DATE '2024-12-15' AS last_day, employee_id, count(*) AS log_rows,
+       sum(work_hours)::BIGINT AS worked_hours, rate::BIGINT AS rate, {SALARY} AS salary
+FROM work_logs JOIN employees ON id = employee_id
+WHERE NOT is_paid AND NOT required_review AND work_date BETWEEN '2024-11-16' AND '2024-12-15' AND rate IS NOT NULL
+GROUP BY employee_id, employees.rate
+"""
+
 REVIEW_NOTICES = """
 SELECT DISTINCT date_trunc('month', work_date)::DATE AS month_start, employee_name
 FROM work_logs JOIN employees ON id = employee_id WHERE is_paid = false AND required_review AND work_date IS NOT NULL

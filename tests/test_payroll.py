@@ -200,6 +200,14 @@ def test_a_repeated_delivery_adds_no_log_or_bonus(spark, books, warehouse, outpu
     assert rows_of(queries.close_projects(spark, data_dir, output_dir, ["spared"]), "outcome") == [("closed",)]
 
 
+def test_a_repeated_delivery_takes_no_number(spark, books, later, output_dir):
+    data_dir = books({"a": 1000}, [{"id": "first"}])
+    for _ in range(2):
+        queries.take_delivery(spark, data_dir, output_dir)
+    accounts = queries.take_delivery(spark, later({}, [{"id": "second"}]), output_dir)
+    assert rows_of(accounts, "project_id", "added_in") == [("first", 1), ("second", 2)]
+
+
 def test_indexing_first_leaves_the_opening_rates_in_the_history(spark, books, output_dir):
     data_dir = books({"a": 1000, "b": 1})
     queries.index_rates(spark, data_dir, output_dir)
