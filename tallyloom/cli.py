@@ -6,13 +6,16 @@ import types
 import typing
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
 from tallyloom.plans.cafes import queries as cafes
 from tallyloom.plans.cars import queries as cars
+from tallyloom.plans.delivery import book_queries as delivery_books
 from tallyloom.plans.delivery import queries as delivery
 from tallyloom.plans.integrity import queries as integrity
+from tallyloom.plans.payroll import book_queries as payroll_books
 from tallyloom.plans.payroll import queries as payroll
 from tallyloom.plans.rail import queries as rail
 from tallyloom.session import build_session
@@ -23,12 +26,14 @@ AREAS = {
     "cars": cars,
     "cafes": cafes,
     "payroll": payroll,
+    "payroll-books": payroll_books,
     "delivery": delivery,
+    "delivery-books": delivery_books,
     "integrity": integrity,
     "streams": streams,
 }
 
-_PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, float: float, int: int, str: str}
+_PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, Decimal: Decimal, float: float, int: int, str: str}
 
 
 def main(arguments: Sequence[str] | None = None, areas: Mapping[str, types.ModuleType] = AREAS) -> None:

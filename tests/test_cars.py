@@ -13,7 +13,7 @@ from tallyloom.plans.cars import loads, queries, sales
 from tallyloom.plans.cars.sql import CHECKED_SALES
 from tallyloom.plans.cars.tables import SHOP_TABLES, STAGED_SALES
 from tallyloom.sources.inputs import read_input
-from tests.support import rows_of, run_sql
+from tests.support import InputFolder, rows_of, run_sql
 
 HEADER = ",".join(STAGED_SALES.columns)
 RECORD = '1,"Acme Z, red",null,10.000000000001,2024-01-31,Kim,"",0,null'
@@ -141,6 +141,20 @@ def test_adding_sales_keeps_what_is_stored_and_adds_nothing_twice(spark, inputs,
     assert rows_of(loads.customer_terms(change), "phone", "discount") == [("1", 10), ("2", 0)]
 
 
+def test_a_second_folder_adds_its_sales_to_the_first(spark, inputs, tmp_path, output_dir):
+    inputs.add("car_sales_raw", [sale(1)])
+    later = InputFolder(tmp_path / "later")
+    later.add("car_sales_raw", [sale(1), sale(2, sale_date=date(2024, 1, 1)), sale(3, phone="2")])
+
+    def add(folder):
+        growth = queries.add_sales(spark, folder.path, output_dir)
+        return rows_of(growth, "phone", "first_orders", "added_orders", "customer_id")
+
+    ((*first, known_id),), (again, (*other, new_id)) = add(inputs), add(later)
+    assert (first, again, other) == (["1", 0, 1], ("1", 1, 1, known_id), ["2", 0, 1]) and new_id > known_id
+    assert add(later) == [("1", 2, 0, known_id), ("2", 1, 0, new_id)]
+
+
 def test_a_full_discount_is_reported_rather_than_divided_by(spark, inputs, warehouse, output_dir):
     inputs.add("car_sales_raw", [sale(1, discount=10, brand_origin="Utopia"), sale(2, discount=100, phone="2")])
     assert rows_of(queries.country_price_ranges(spark, inputs.path, output_dir)) == [("Utopia", 1000, 1000)]

@@ -1,6 +1,7 @@
 """The command line."""
 
 from datetime import date
+from decimal import Decimal
 
 import pytest
 
@@ -28,3 +29,9 @@ def test_a_job_stores_its_result(spark, small_dir, tmp_path):
         ["delivery", "unpaid-orders", "--data-dir", small_dir, "--city-id", "1", "--result-dir", str(tmp_path / "out")]
     )
     assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == rows_of(delivery.unpaid_orders(spark, small_dir, 1))
+
+
+def test_jobs_on_the_books_take_a_callers_values_and_no_data_folder():
+    arguments = "delivery-books book-payment --books-dir books --order-id 7 --payment-sum 10.05".split()
+    options = cli.build_parser().parse_args(arguments)
+    assert (options.books_dir, options.order_id, options.payment_sum) == ("books", 7, Decimal("10.05"))

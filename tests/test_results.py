@@ -58,6 +58,7 @@ EXPECTED = {
     payroll.opening_rates: payroll_sql.OPENING_RATES,
     payroll.rate_history: payroll_sql.RATE_HISTORY,
     payroll.take_delivery: payroll_sql.ACCOUNTS_AFTER_ONE_DELIVERY,
+    payroll.pay_period: payroll_sql.FIRST_PAYOUT,
     payroll.change_staff: payroll_sql.NEW_STAFF,
     payroll.notices_for_period: payroll_sql.NOTICES_FOR_PERIOD,
     payroll.log_work: payroll_sql.ENTRY_OUTCOMES,
@@ -69,6 +70,8 @@ EXPECTED = {
     payroll.project_costs: payroll_sql.PROJECT_COSTS,
     payroll.close_month: payroll_sql.MONTH_END_PAY,
     delivery.migrate: delivery_sql.MIGRATED_ORDERS,
+    delivery.store_orders: delivery_sql.ORDER_STATES,
+    delivery.take_payments: delivery_sql.FIRST_DELIVERED_PAYMENTS,
     delivery.add_orders: delivery_sql.FIRST_APPENDED_ORDERS,
     delivery.retype_users: delivery_sql.RETYPED_USERS,
     delivery.renumber_orders: delivery_sql.RENUMBERED_ORDERS,
