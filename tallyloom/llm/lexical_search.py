@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.corpus import store
 from tallyloom.llm.offsets import lay_end_to_end
-from tallyloom.llm.words import Words, per_text, small_batches, string_bytes, unfold
+from tallyloom.llm.words import Words, from_string_bytes, per_text, small_batches, string_bytes, unfold
 from tallyloom.operators.joins import join_summary
 from tallyloom.operators.ranking import top_per_group
 from tallyloom.sources.literals import from_rows
@@ -195,6 +195,6 @@ def _best_documents(
 def _terms(texts: pa.Array) -> Words:
     def fold(texts: pa.Array) -> pa.Array:
         data, bounds = string_bytes(texts)
-        return pa.StringArray.from_buffers(len(texts), pa.py_buffer(bounds), pa.py_buffer(data.translate(_FOLDED)))
+        return from_string_bytes(data.translate(_FOLDED), bounds)
 
     return Words.split(texts, fold)

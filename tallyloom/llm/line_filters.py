@@ -4,16 +4,19 @@ They rest on one fact: an edit breaks at most two of a line's pairs of adjacent
 """
 
 from collections.abc import Sequence
+from functools import cache
+from itertools import batched
 from math import isqrt
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from tallyloom.llm.linking import Alike
-from tallyloom.llm.words import Bags, Words, run_sums, scramble, unfold, window_hashes
+from tallyloom.llm.words import Bags, Words, letters_and_digits, run_sums, scramble, string_bytes
 
-_TABLE_BITS = 20
+_TABLE_BITS = 22
+# About the logarithm of the number of words in a sample: what turns a count into a product of two counts.
+_SAMPLE_BITS = 20
 _COMMONNESS_BITS = 6
 _BITMAP_BITS = 1024
 
@@ -24,9 +27,12 @@ def allowed_edits(longer: np.ndarray, least: float) -> np.ndarray:
 
 
 def word_commonness(words: Words) -> np.ndarray:
-    """A table of fixed size that gives, by the first bits of a word's hash, the logarithm of its count."""
-    counts = np.bincount((words.hashes >> (64 - _TABLE_BITS)).view(np.int64), minlength=2**_TABLE_BITS)
-    return np.ceil(np.log2(counts + 1)).astype(np.uint8)
+    """A table of fixed size that gives, by the hash of a word or of a recurring pair, the logarithm of its count."""
+    table = np.zeros(2**_TABLE_BITS, np.uint8)
+    for hashes, fewest in ((words.pairs, 3), (words.hashes, 1)):
+        grams, counts = np.unique(hashes, return_counts=True)
+        table[_cell(grams[counts >= fewest])] = np.ceil(np.log2(counts[counts >= fewest] + 1))
+    return table
 
 
 def signatures(words: Words, commonness: np.ndarray, least: float) -> pa.Array:
@@ -36,12 +42,13 @@ def signatures(words: Words, commonness: np.ndarray, least: float) -> pa.Array:
     ends of a line count as words. Below a similarity of one half all pairs may break, and single words serve instead.
     """
     lengths = words.lengths
-    grams, ranks = words.hashes, commonness[words.hashes >> (64 - _TABLE_BITS)]
+    grams, ranks = words.hashes, commonness[_cell(words.hashes)]
     width = 2 if least >= 0.5 else 1
     if width == 2:
-        grams = window_hashes(np.insert(grams, words.offsets, 0), 2)
-        ranks = np.insert(ranks, words.offsets, commonness.max())
-        ranks = ranks[:-1] + ranks[1:]
+        grams, ranks = words.pairs, np.insert(ranks, words.offsets, commonness.max())
+        # A stock phrase is far more common than its words would suggest.
+        seen = commonness[_cell(grams)]
+        ranks = np.maximum(ranks[:-1] + ranks[1:], (seen + _SAMPLE_BITS) * (seen > 0))
     ordered = ranks.astype(np.uint64) << (64 - _COMMONNESS_BITS) | scramble(grams) >> _COMMONNESS_BITS
     bags = Bags.tally(ordered, lengths + width - 1)
 
@@ -60,27 +67,50 @@ def sketches(words: Words) -> pa.Array:
 
 
 def sketch_judge(lines: pa.Array, least: float) -> Alike:
-    """Sketches are similar by their edit distance. Lengths, pairs and counts of bytes rule out most beforehand."""
-    texts, lengths = lines.to_pylist(), pc.binary_length(lines).to_numpy()
-    starts = np.cumsum(lengths) - lengths
-    codes = np.frombuffer(b"".join(texts), np.uint8).astype(np.uint16)
-    pairs = codes[:-1] << 8 | codes[1:]
-    line, position = unfold(np.maximum(lengths - 1, 0))
-    bits = np.zeros((len(lines), _BITMAP_BITS), bool)
-    bits[line, pairs[starts[line] + position] % (_BITMAP_BITS - 1)] = True
-    bitmaps = np.packbits(bits, axis=1).view(np.uint64)
-    counts = np.bincount(unfold(lengths)[0] << 8 | codes, minlength=256 * len(lines)).astype(np.int32).reshape(-1, 256)
+    """Sketches may be similar unless their lengths, their pairs of bytes or their counts of bytes rule it out."""
+    data, bounds = string_bytes(lines)
+    codes, lengths = np.frombuffer(data, np.uint8), np.diff(bounds)
+    pairs = np.ndarray(len(data), "<u2", data + bytes(2), strides=1) % (_BITMAP_BITS - 1)
+    # A line's last byte forms no pair. It sets the one bit that no pair has.
+    pairs[bounds[1:][lengths > 0] - 1] = _BITMAP_BITS - 1
+    bits = np.zeros(len(lines) * _BITMAP_BITS, bool)
+    bits[np.repeat(np.arange(len(lines)) * _BITMAP_BITS, lengths) + pairs] = True
+    bitmaps = np.packbits(bits).view(np.uint64).reshape(len(lines), -1)
+    filled = np.bitwise_count(bitmaps).sum(axis=1, dtype=np.int64)
+
+    @cache
+    def counts(line: int) -> np.ndarray:
+        return np.bincount(codes[bounds[line] : bounds[line + 1]], minlength=256)
 
     def alike(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         longer = np.maximum(lengths[left], lengths[right])
         limits = allowed_edits(longer, least)
         close = np.abs(lengths[left] - lengths[right]) <= limits
-        for ours, theirs in ((left, right), (right, left)):
-            broken = np.bitwise_count(bitmaps[ours[close]] & ~bitmaps[theirs[close]]).sum(axis=1)
-            close[close] = broken <= 2 * limits[close]
-        close[close] = np.minimum(counts[left[close]], counts[right[close]]).sum(axis=1) >= (longer - limits)[close]
-        for pair in np.flatnonzero(close):
-            close[pair] = _sketches_within(texts[left[pair]], texts[right[pair]], int(limits[pair]))
+        ours, theirs = left[close], right[close]
+        common = np.bitwise_count(bitmaps[ours] & bitmaps[theirs]).sum(axis=1, dtype=np.int64)
+        close[close] = np.maximum(filled[ours], filled[theirs]) - common <= 2 * limits[close]
+        # The bitmaps of long lines are too full to tell them apart.
+        for pair in np.flatnonzero(close & (longer > _BITMAP_BITS // 4)).tolist():
+            close[pair] = np.minimum(counts(left[pair]), counts(right[pair])).sum() >= longer[pair] - limits[pair]
+        return close
+
+    return alike
+
+
+def edit_judge(lines: pa.Array, least: float) -> Alike:
+    """Lines are similar by the edit distance of their words. Lengths and counts of words rule out most beforehand."""
+    words = Words.split(lines, letters_and_digits)
+    bags, lengths = words.bags(), words.lengths
+    shared = bags.shared_sizes()
+
+    def alike(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        longer = np.maximum(lengths[left], lengths[right])
+        limits = allowed_edits(longer, least)
+        close = longer - np.minimum(shared[left], shared[right]) <= limits
+        for pair in np.flatnonzero(close).tolist():
+            ours, theirs, limit = left[pair], right[pair], int(limits[pair])
+            enough_in_common = longer[pair] - bags.overlap(ours, theirs) <= limit
+            close[pair] = enough_in_common and _are_close(words.of(ours), words.of(theirs), limit)
         return close
 
     return alike
@@ -106,22 +136,31 @@ def within_edits(left: Sequence, right: Sequence, limit: int) -> bool:
     return False
 
 
-def byte_edits(left: bytes, right: bytes) -> int:
-    """The edit distance, with each column of the edit table held as two numbers: where it rises and falls (Myers)."""
-    places = [0] * 256
-    for at, code in enumerate(left):
-        places[code] |= 1 << at
-    every = (1 << len(left)) - 1
-    rises, falls = every, 0
-    for code in right:
-        matches = places[code] | falls
-        level = (((matches & rises) + rises) ^ rises) | matches
-        gains, losses = (falls | ~(level | rises)) << 1 | 1, (rises & level) << 1
-        rises, falls = (losses | ~(level | gains)) & every, gains & level & every
-    return len(right) + rises.bit_count() - falls.bit_count()
-
+def count_edits(left: Sequence, right: Sequence, band: int = 2**13) -> int:
+    """The edit distance, with each column of the edit table held as two numbers: where it rises and falls (Myers).
 
-def _sketches_within(left: bytes, right: bytes, limit: int) -> bool:
+    The table is filled ``band`` rows at a time, which bounds the memory. ``steps`` is how its last row rises and falls.
+    """
+    steps = [1] * len(right)
+    for rows in batched(left, band):
+        places, every, last = {}, (1 << len(rows)) - 1, len(rows)
+        for at, code in enumerate(rows):
+            places[code] = places.get(code, 0) | 1 << at
+        rises, falls = every, 0
+        for column, (code, step) in enumerate(zip(right, steps)):
+            matches = places.get(code, 0) | falls | (step < 0)
+            level = (((matches & rises) + rises) ^ rises) | matches
+            gains, losses = (falls | ~(level | rises)) << 1 | (step > 0), (rises & level) << 1 | (step < 0)
+            rises, falls = (losses | ~(level | gains)) & every, gains & level & every
+            steps[column] = (gains >> last & 1) - (losses >> last & 1)
+    return len(left) + sum(steps)
+
+
+def _are_close(left: list[int], right: list[int], limit: int) -> bool:
     # Following diagonals is quicker for a few edits, but its cost grows with their square.
-    few = min(limit, isqrt(len(left)) // 2)
-    return within_edits(left, right, few) or (few < limit and byte_edits(left, right) <= limit)
+    few = min(limit, isqrt(len(left)) // 2 + len(left) // 50)
+    return within_edits(left, right, few) or (few < limit and count_edits(left, right) <= limit)
+
+
+def _cell(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> (64 - _TABLE_BITS)).view(np.int64)

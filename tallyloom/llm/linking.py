@@ -2,9 +2,11 @@
 
 Members of a group meet in *tiles* of bounded size. A task compares only members that it has not connected yet, and
 hands on one link per member. A crowded group is first linked block by block, which settles a mass of near copies in
-linear time. Only the members that this leaves outside the group's main class must then meet all the others.
+linear time. Only the *strays*, which this leaves outside the group's main class, must then meet all the others. That
+is linear too while they are few. A group with many can be postponed, for the caller to split it by another key.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from functools import partial
 
@@ -13,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.corpus import releasing_shuffles, store
+from tallyloom.llm.corpus import gathered, releasing_shuffles, store
 from tallyloom.llm.expressions import uniform
-from tallyloom.llm.words import slices
+from tallyloom.llm.words import small_batches
 from tallyloom.operators.components import contract, follow
 
 Alike = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -26,6 +28,7 @@ Judge = Callable[[pa.Array], Alike]
 
 BLOCK_MEMBERS = 512
 BLOCK_BYTES = 2**21
+MAX_STRAY_BLOCKS = 2
 LINKS_PER_TASK = 500_000
 
 
@@ -35,17 +38,17 @@ def link_within(members: DataFrame, judge: Judge) -> DataFrame:
     ``members`` is read several times, so it should come straight from a stored table. Returns each ``node`` that has
     a link, with a new ``group`` that names its connected class. The classes do not depend on how groups are tiled.
     """
-    load = F.greatest(F.lit(1 / BLOCK_MEMBERS), F.octet_length("payload") / BLOCK_BYTES)
-    members = members.select("group", "node", "payload", F.least(load, F.lit(1.0)).alias("load"))
-    crowded = store(_crowded_groups(members), "crowded-groups")
-    classes = _classes(_links(_own_blocks(members, crowded), judge))
-    if not crowded.isEmpty():
-        crowd = members.join(crowded, "group", "left_semi").withColumn("label", F.col("node"))
-        crowd = store(follow(crowd, "label", classes), "crowd")
-        unsettled = store(_unsettled_groups(crowd), "unsettled-groups")
-        if not unsettled.isEmpty():
-            classes = _classes(_links(_stray_tiles(crowd, unsettled), judge).union(classes))
-    return classes.toDF("node", "group")
+    return _link(members, judge, math.inf)[0]
+
+
+def link_or_postpone(members: DataFrame, judge: Judge) -> tuple[DataFrame, DataFrame]:
+    """Like :func:`link_within` in linear time. Also returns ``group`` and ``node`` of the groups left unfinished."""
+    return _link(members, judge, MAX_STRAY_BLOCKS)
+
+
+def merge_classes(classes: DataFrame, others: DataFrame) -> DataFrame:
+    """The classes that two tables of ``node`` and ``group`` form together."""
+    return _classes(classes.union(others).toDF("a", "b")).toDF("node", "group")
 
 
 def hamming_judge(sketches: pa.Array, max_bits: int) -> Alike:
@@ -55,16 +58,32 @@ def hamming_judge(sketches: pa.Array, max_bits: int) -> Alike:
     return lambda left, right: np.bitwise_count(lanes[left] ^ lanes[right]).sum(axis=1) <= max_bits
 
 
+def _link(members: DataFrame, judge: Judge, max_stray_blocks: float) -> tuple[DataFrame, DataFrame]:
+    load = F.greatest(F.lit(1 / BLOCK_MEMBERS), F.octet_length("payload") / BLOCK_BYTES)
+    members = members.select("group", "node", "payload", F.least(load, F.lit(1.0)).alias("load"))
+    crowded = store(_crowded_groups(members), "crowded-groups")
+    classes, postponed = _classes(_links(_own_blocks(members, crowded), judge)), members.where("false")
+    if not crowded.isEmpty():
+        crowd = members.join(crowded, "group", "left_semi").withColumn("label", F.col("node"))
+        crowd = store(follow(crowd, "label", classes), "crowd")
+        unsettled = store(_unsettled_groups(crowd), "unsettled-groups")
+        has_few = F.col("stray_blocks") <= max_stray_blocks
+        postponed = crowd.join(unsettled.where(~has_few), "group", "left_semi")
+        if not unsettled.where(has_few).isEmpty():
+            classes = _classes(_links(_stray_tiles(crowd, unsettled.where(has_few)), judge).union(classes))
+    return classes.toDF("node", "group"), postponed.select("group", "node")
+
+
 def _crowded_groups(members: DataFrame, probes_per_block: int = 32) -> DataFrame:
     """The groups that fill several ``blocks``. That number only shapes the tiles, so an estimate serves."""
-    probes = members.where(uniform("group", "node") < F.col("load") * probes_per_block)
+    probes = members.where(uniform("group", "node", "payload") < F.col("load") * probes_per_block)
     blocks = F.ceil(F.sum(F.greatest("load", F.lit(1 / probes_per_block))))
     return probes.groupBy("group").agg(blocks.alias("blocks")).where("blocks > 1")
 
 
 def _own_blocks(members: DataFrame, crowded: DataFrame) -> DataFrame:
     """An ordinary group is one tile. A crowded one is dealt into blocks twice, so each deal ties up the other's."""
-    blocks = [F.floor(uniform("node", F.lit(deal)) * F.col("blocks")) for deal in (0, 1)]
+    blocks = [F.floor(uniform("node", "payload", F.lit(deal)) * F.col("blocks")) for deal in (0, 1)]
     dealt = [F.xxhash64("group", F.lit(deal), block) for deal, block in enumerate(blocks)]
     tiles = F.when(F.col("blocks").isNull(), F.array("group")).otherwise(F.array(*dealt))
     return members.join(crowded, "group", "left").select(F.explode(tiles).alias("tile"), "node", "payload")
@@ -83,9 +102,9 @@ def _unsettled_groups(crowd: DataFrame) -> DataFrame:
 
 def _stray_tiles(crowd: DataFrame, unsettled: DataFrame) -> DataFrame:
     """Pair each block of strays with every block of its group. Blocks of the main class need not meet each other."""
-    placed = crowd.join(unsettled, "group").selectExpr(
+    placed = crowd.join(unsettled, "group").withColumn("lot", F.xxhash64("node", "payload")).selectExpr(
         "*",
-        "IF(label = main, stray_blocks + pmod(xxhash64(node), main_blocks), pmod(xxhash64(node), stray_blocks)) AS own",
+        "IF(label = main, stray_blocks + pmod(lot, main_blocks), pmod(lot, stray_blocks)) AS own",
         "explode(sequence(0, stray_blocks + IF(label = main, 0, main_blocks) - 1)) AS other",
     )
     tile = F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other"))
@@ -93,10 +112,7 @@ def _stray_tiles(crowd: DataFrame, unsettled: DataFrame) -> DataFrame:
 
 
 def _links(tiles: DataFrame, judge: Judge) -> DataFrame:
-    # Comparing costs far more than the bytes suggest, so adaptive execution must not merge these partitions.
-    partitions = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    together = tiles.repartition(partitions, "tile").sortWithinPartitions("tile")
-    return together.mapInArrow(partial(_link_tiles, judge=judge), "a bigint, b bigint")
+    return gathered(tiles, "tile").mapInArrow(partial(_link_tiles, judge=judge), "a bigint, b bigint")
 
 
 def _classes(links: DataFrame) -> DataFrame:
@@ -117,13 +133,12 @@ def _link_tiles(batches: Iterator[pa.RecordBatch], judge: Judge) -> Iterator[pa.
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Regroup rows that are sorted by tile into small batches that never cut through a tile."""
     held = None
-    for batch in batches:
-        for part in slices(batch["payload"]):
-            rows = batch[part] if held is None else pa.concat_batches([held, batch[part]])
-            tiles = rows["tile"].to_numpy()
-            last = int(tiles.searchsorted(tiles[-1]))
-            yield rows[:last]
-            held = rows[last:]
+    for batch in small_batches(batches, "payload"):
+        rows = batch if held is None else pa.concat_batches([held, batch])
+        tiles = rows["tile"].to_numpy()
+        last = int(tiles.searchsorted(tiles[-1]))
+        yield rows[:last]
+        held = rows[last:]
     if held is not None:
         yield held
 

@@ -7,13 +7,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.corpus import rejoin, row_key, store, unpack
+from tallyloom.llm.corpus import rejoin, row_key, store, store_result, unpack
 from tallyloom.llm.dart_minhash import dart_signatures
-from tallyloom.llm.linking import Alike, hamming_judge, link_within
-from tallyloom.llm.words import Words, binary_rows, per_text, scramble, window_hashes
+from tallyloom.llm.linking import Alike, hamming_judge
+from tallyloom.llm.verification import Similarity, similar_classes
+from tallyloom.llm.words import Bags, Words, binary_rows, per_text, scramble, slices, window_hashes
 from tallyloom.operators.joins import join_summary
 
 
@@ -69,24 +70,51 @@ def find_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Ne
     rows are copies, and a null id leads a class only if the class has no other. Texts of any length are read whole,
     other columns are left as they are, and an empty table gives an empty result.
     """
+    return NearDuplicates(docs, store_result(partial(_class_members, docs, likeness), "class-members"))
+
+
+def are_near_copies(left: Column | str, right: Column | str, likeness: Likeness = Likeness()) -> Column:
+    """Whether ``find_near_duplicates`` would link two texts that have words."""
+
+    @F.arrow_udf("boolean")
+    def compare(ours: pa.Array, theirs: pa.Array) -> pa.Array:
+        def verdicts(part: slice) -> np.ndarray:
+            texts = pa.concat_arrays([ours[part], theirs[part]])
+            return _jaccard_judge(texts, likeness)(*np.arange(len(texts)).reshape(2, -1))
+
+        return pa.array(np.concat([verdicts(part) for part in slices(pc.binary_join_element_wise(ours, theirs, ""))]))
+
+    return compare(left, right)
+
+
+def _class_members(docs: DataFrame, likeness: Likeness) -> DataFrame:
     sign = per_text(partial(_sign, likeness=likeness), "struct<node: bigint, bands: array<bigint>, sketch: binary>")
     signed = store(docs.select(row_key(docs), sign("text").alias("signed")).select("key", "signed.*"), "signatures")
     texts = store(signed.where("sketch IS NOT NULL").dropDuplicates(["node"]), "distinct-signatures")
 
-    banded = texts.selectExpr("explode(bands) AS group", "node", "sketch AS payload")
-    suspects = link_within(banded, partial(hamming_judge, max_bits=likeness.max_sketch_bits))
-    fetched = rejoin(docs, suspects.join(texts.select("node", "key"), "node"))
-    fetched = store(fetched.selectExpr("group", "node", "doc.text AS payload"), "suspect-texts")
-    confirmed = link_within(fetched, partial(_jaccard_judge, likeness=likeness))
+    def fetch(nodes: DataFrame) -> DataFrame:
+        return rejoin(docs, nodes.join(texts.select("node", "key"), "node")).selectExpr("node", "doc.text AS payload")
 
-    members = signed.join(confirmed, "node", "left").select("key", F.coalesce("group", "node").alias("group"))
-    return NearDuplicates(docs, store(members, "class-members"))
+    similarity = Similarity(
+        screen=partial(hamming_judge, max_bits=likeness.max_sketch_bits),
+        judge=partial(_jaccard_judge, likeness=likeness),
+        bags=partial(_shingles, likeness=likeness),
+        share_of_larger=likeness.threshold,
+        share_of_smaller=2 * likeness.threshold / (1 + likeness.threshold),
+    )
+    banded = texts.selectExpr("explode(bands) AS group", "node", "sketch AS payload")
+    confirmed = similar_classes(banded, fetch, similarity)
+    return signed.join(confirmed, "node", "left").select("key", F.coalesce("group", "node").alias("group"))
 
 
 def _lower_case_words(texts: pa.Array) -> Words:
     return Words.split(texts, pc.utf8_lower)
 
 
+def _shingles(texts: pa.Array, likeness: Likeness) -> Bags:
+    return _lower_case_words(texts).shingles(likeness.shingle_words)
+
+
 def _sign(texts: pa.Array, likeness: Likeness) -> pa.Array:
     """Each text's hash, its band keys, and a sketch that keeps two bits of every coordinate."""
     words = _lower_case_words(texts)
@@ -106,7 +134,7 @@ def _sign(texts: pa.Array, likeness: Likeness) -> pa.Array:
 
 
 def _jaccard_judge(texts: pa.Array, likeness: Likeness) -> Alike:
-    bags = _lower_case_words(texts).shingles(likeness.shingle_words)
+    bags = _shingles(texts, likeness)
     sizes, shared = bags.sizes(), bags.shared_sizes()
 
     def alike(left: np.ndarray, right: np.ndarray) -> np.ndarray:

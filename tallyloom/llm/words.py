@@ -17,6 +17,8 @@ SLICE_ROWS = 2**12
 STRIDE = np.uint64(0x9E3779B97F4A7C15)
 
 _ELEMENT_BITS = 44
+_ASCII_MARKS = bytes(byte for byte in range(128) if not (bytes([byte]).isalnum() or bytes([byte]).isspace()))
+_IS_ASCII_MARK = bytes(byte in _ASCII_MARKS for byte in range(256))
 
 
 def slices(texts: pa.Array) -> Iterator[slice]:
@@ -83,6 +85,11 @@ def string_bytes(strings: pa.Array) -> tuple[bytes, np.ndarray]:
     return data[bounds[0] : bounds[-1]].to_pybytes(), bounds - bounds[0]
 
 
+def from_string_bytes(data: bytes, bounds: np.ndarray) -> pa.Array:
+    """The strings that lie between ``bounds`` in ``data``."""
+    return pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data))
+
+
 def string_hashes(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string, from its bytes taken eight at a time."""
     data, bounds = string_bytes(strings)
@@ -98,7 +105,11 @@ def string_hashes(strings: pa.Array) -> np.ndarray:
 
 def letters_and_digits(texts: pa.Array) -> pa.Array:
     """Texts in lower case, without punctuation and symbols."""
-    return pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\p{L}\p{M}\p{N}\t-\r ]+", "")
+    # A regular expression is slow where it matches often, so the marks in ASCII are cut out of the bytes first.
+    data, bounds = string_bytes(pc.utf8_lower(texts))
+    marks = np.flatnonzero(np.frombuffer(data.translate(_IS_ASCII_MARK), bool))
+    plain = from_string_bytes(data.translate(None, _ASCII_MARKS), bounds - marks.searchsorted(bounds))
+    return pc.replace_substring_regex(plain, r"[^\p{L}\p{M}\p{N}\t-\r ]+", "")
 
 
 @dataclass(frozen=True)
@@ -153,6 +164,11 @@ class Words:
         """A 64-bit hash of each word."""
         return string_hashes(self.spellings)
 
+    @cached_property
+    def pairs(self) -> np.ndarray:
+        """A number for each pair of adjacent words. Both ends of a text count as words, so n words have n + 1 pairs."""
+        return window_hashes(np.insert(self.hashes, self.offsets, STRIDE), 2)
+
     @property
     def lengths(self) -> np.ndarray:
         """The number of words in each text."""

@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from tallyloom.llm import linking
 from tallyloom.llm.dart_minhash import dart_signatures
 from tallyloom.llm.near_duplicates import find_near_duplicates
 from tests.llm.support import classes_of, documents, edited, prose
@@ -26,7 +27,9 @@ def test_signatures_agree_as_often_as_the_sets_do(size, scale):
     assert (ours == dart_signatures(elements[:size], weights[0], np.array([0, size]), 4000)).all()
 
 
-def test_classes_equal_brute_force_around_the_threshold(spark):
+@pytest.mark.parametrize("block_members", [512, 4])
+def test_classes_equal_brute_force_around_the_threshold(spark, monkeypatch, block_members):
+    monkeypatch.setattr(linking, "BLOCK_MEMBERS", block_members)
     texts = [edited(prose(n % 4, 150), n, n % 7) for n in range(140)]
     texts += [f"{prose('shared', 60)} {prose(n, 12)}" for n in range(200, 230)]
     texts += [" ".join([prose("chorus", 10)] * times) for times in (2, 10, 11)]
