@@ -65,6 +65,7 @@ def plan_batches(docs: DataFrame, tokenizer: Tokenizer, batching: Batching = Bat
     a seeded random order, and only the last batch can be short.
 
     Null and empty texts give no sequence. Each of several equal rows is packed, and they are scattered like any others.
+    Texts of any length are read whole, but no token spans the cuts in a run of tens of thousands of blanks or letters.
     Other columns are ignored, and an empty table gives no batch.
     """
     counted = docs.select(row_key(docs), tokenizer.count("text").alias("tokens")).groupBy("key", "tokens").count()

@@ -2,8 +2,10 @@
 
 import base64
 import os
+import re
 from dataclasses import dataclass, field
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -18,6 +20,10 @@ DEFAULT_FILE = "byte_bpe_50k.tiktoken"
 # How byte-level BPE vocabularies cut a text before merging: contractions, letters, digits, symbols and white space.
 _PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The encoder's pattern matcher overflows on one endless piece, so runs of this length are encoded part by part.
+RUN_CHARS = 2**14
+_ONE_RUN = re.compile(r"\s+|\S+")
+
 
 @dataclass(frozen=True)
 class Tokenizer:
@@ -46,8 +52,13 @@ class Tokenizer:
         return per_text(lambda texts: pa.array(self._encode(texts), pa.list_(pa.int32())), "array<int>")(text)
 
     def _encode(self, texts: pa.Array) -> list[np.ndarray]:
-        encode = self._encoding.encode_to_numpy
-        return [encode(text, disallowed_special=()).view(np.int32) for text in texts.to_pylist()]
+        def encode(text: str) -> np.ndarray:
+            ends = range(RUN_CHARS, len(text), RUN_CHARS)
+            cuts = [0, *(end for end in ends if _ONE_RUN.fullmatch(text, end - RUN_CHARS, end + 1)), len(text)]
+            parts = (text[start:end] for start, end in pairwise(cuts))
+            return np.concat([self._encoding.encode_to_numpy(part, disallowed_special=()) for part in parts])
+
+        return [encode(text).view(np.int32) for text in texts.to_pylist()]
 
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:

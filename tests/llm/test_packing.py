@@ -1,14 +1,18 @@
 """Bucket boundaries against all alternatives, and batches as a round trip."""
 
 import base64
+import os
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyloom.llm.corpus import read_corpus
 from tallyloom.llm.packing import Batching, best_boundaries, plan_batches
+from tallyloom.llm.queries import packed_sequences
 from tallyloom.llm.tokenizer import Tokenizer
 from tests.llm.support import documents, prose
 
@@ -47,6 +51,23 @@ def test_every_token_comes_back_from_batches_within_the_budget(spark):
     assert all(free >= 0 for _, free in room) and len(short) == len(set(short))
 
 
+def test_endless_runs_come_back_whole_with_the_real_vocabulary(spark):
+    texts = [f"start{run * 2_000_000}end" for run in " \n"] + ["x" * 100_000]
+    tokenizer = Tokenizer.load()
+    packing = plan_batches(documents(spark, list(enumerate(texts))), tokenizer)
+    placed = packing.sequences().join(packing.batches(), "batch_id").orderBy("doc_id", "first_token")
+    tokens = placed.selectExpr("slice(input_ids[slot], 1, n_tokens) AS ids").toArrow()["ids"].combine_chunks().flatten()
+    spellings = [base64.b64decode(line.split()[0]) for line in tokenizer.rank_file.splitlines()]
+    assert b"".join(spellings[token] for token in tokens.to_numpy().tolist()) == "".join(texts).encode()
+
+
+def test_the_job_places_the_tokens_that_an_independent_encoder_counts(spark, small_dir):
+    encoder = tokenizers.Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    docs = read_corpus(spark, small_dir, "documents").collect()
+    placed = packed_sequences(spark, small_dir).groupBy("doc_id").sum("n_tokens")
+    assert dict(placed.collect()) == {doc.doc_id: len(encoder.encode(doc.text)) for doc in docs if doc.text}
+
+
 def test_no_tokens(spark):
     for rows in ([], [(1, None), (2, "")]):
         packing = plan_batches(documents(spark, rows), BYTES)
