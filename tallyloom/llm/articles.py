@@ -31,7 +31,7 @@ class SlotRule(NamedTuple):
 
 
 def outline(html: str | None, host: str) -> tuple[str, list[tuple[int, int, int, float, bool]]]:
-    """A page's layout as JSON, and each node's texts: the node, their hash, length and prose, and which is the first."""
+    """A page's layout as JSON, and for each text its node, hash, length, prose, and whether it opens the node."""
     page = parse_page(html or "", host)
     layout, node_of = fold(page.elements)
     prose, held = list(_prose(page, _hints(page))), Counter()

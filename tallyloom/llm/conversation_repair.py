@@ -37,7 +37,7 @@ class Repairs:
     stretches: DataFrame
 
     def edits(self) -> DataFrame:
-        """One row per edit, in the order of ``step``: the old ``turn``, ``role``, ``text``, ``fault``, and ``new_role``.
+        """One row per edit, ordered by ``step``: the old ``turn``, ``role``, ``text``, ``fault``, and ``new_role``.
 
         Steps rise within a conversation, but have gaps. An insertion has no old values.
         """
@@ -104,7 +104,7 @@ class Repairs:
 
 
 def plan_repairs(turns: DataFrame, costs: EditCosts = EditCosts(), stretch_rows: int = STRETCH_ROWS) -> Repairs:
-    """Find the cheapest edits that make each conversation in ``turns`` (``conv_id``, ``turn``, ``role``, ``text``) valid.
+    """Find the cheapest repair of each conversation in ``turns`` (``conv_id``, ``turn``, ``role``, ``text``).
 
     A valid conversation is empty, or has pairs of user and assistant turns after at most one system turn; roles are
     told by their initials. A row is kept, given another role or deleted, and empty turns may be inserted. Of equally

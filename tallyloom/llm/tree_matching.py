@@ -1,4 +1,4 @@
-"""Aligning the layouts of pages by simple tree matching (Yang, 1991). No step recurses, so trees may be of any depth."""
+"""Aligning the layouts of pages by simple tree matching (Yang, 1991). No step recurses, so any depth will do."""
 
 from bisect import bisect_left
 from collections import Counter, defaultdict

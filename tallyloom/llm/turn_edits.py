@@ -1,7 +1,7 @@
 """The edits that make a conversation well formed: at most one system turn, then pairs of user and assistant turns.
 
-A *shape* has one letter per row: ``s``, ``u`` or ``a`` for its role and ``o`` for any other, in upper case if the text is
-cut off, or ``x`` if the row must go. This code runs inside tasks.
+A *shape* has one letter per row: ``s``, ``u`` or ``a`` for its role and ``o`` for any other, in upper case if the
+text is cut off, or ``x`` if the row must go. This code runs inside tasks.
 """
 
 from collections.abc import Iterable, Iterator, Sequence

@@ -35,7 +35,7 @@ LAYOUTS = {
     "body with a property": "<article><h1>{title}</h1><div class='entry-content has-comments'>{body}</div></article>",
     "body named as furniture": "<article><h1>{title}</h1><div class='text widget'>{body}</div></article>",
     "named heading": "<article><h2 class=section-header>{title}</h2>{body}<p><span class=advert>{advert}</span>",
-    "deep": "<div>" * 300 + "<article><h1>{title}</h1>{body}<div class=ad>{advert}</div></article><div>{comments}</div>",
+    "deep": "<div>" * 300 + "<article><h1>{title}</h1>{body}<div class=ad>{advert}</div></article><div>{comments}",
 }
 
 # Parts of an article that look like template or furniture, each with its text.

@@ -4,8 +4,11 @@ import math
 import random
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from tallyloom.llm import toxicity
 from tallyloom.llm.corpus import read_corpus
 from tallyloom.llm.queries import toxicity_scores
 from tallyloom.llm.toxicity import DISCOUNT, MAX_BROADCAST_TERMS, ORDER, Evidence, fit_ratio, train_toxicity_model
@@ -72,6 +75,18 @@ def test_held_out_documents_are_told_apart(spark, large_dir):
     assert outcomes[1, 1] >= 0.85 * (outcomes[1, 1] + outcomes[1, 0]) and outcomes[0, 1] <= 0.01 * outcomes[0, 0]
 
 
+def test_neither_held_out_labels_nor_the_way_of_joining_labels_changes_a_score(spark, medium_dir, inputs, monkeypatch):
+    expected = rows_of(toxicity_scores(spark, medium_dir), "doc_id", "held_out", "score")
+    held_out = {doc for doc, held, _ in expected if held}
+    labels = pq.read_table(f"{medium_dir}/labels.parquet")
+    flipped = [row | {"toxic": row["toxic"] ^ (row["doc_id"] in held_out)} for row in labels.to_pylist()]
+    inputs.add("labels", pa.Table.from_pylist(flipped, labels.schema))
+    inputs.add("documents", pq.read_table(f"{medium_dir}/documents.parquet"))
+    monkeypatch.setattr(toxicity, "MAX_BROADCAST_LABELS", 0)
+    found = rows_of(toxicity_scores(spark, inputs.path), "doc_id", "held_out", "score")
+    assert held_out and found == [(doc, held, pytest.approx(score)) for doc, held, score in expected]
+
+
 def test_odd_rows(spark):
     # "Zorkwax" stands in for an insult.
     rows = [(doc, prose(doc, 30) + " Zorkwax!" * (doc % 4 == 0)) for doc in range(200)]
