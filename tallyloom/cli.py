@@ -6,7 +6,6 @@ import types
 import typing
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
-from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
@@ -33,7 +32,7 @@ AREAS = {
     "streams": streams,
 }
 
-_PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, Decimal: Decimal, float: float, int: int, str: str}
+_PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
 def main(arguments: Sequence[str] | None = None, areas: Mapping[str, types.ModuleType] = AREAS) -> None:
@@ -71,7 +70,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
         elif typing.get_origin(kind) is Sequence:
             reading = {"nargs": "+"}
         else:
-            reading = {"type": _PARSERS[kind]}
+            reading = {"type": _PARSERS.get(kind, kind)}
         optional = {"default": parameter.default, "help": "default: %(default)s"}
         presence = {"required": True} if parameter.default is parameter.empty else optional
         command.add_argument(f"--{_dashed(parameter.name)}", **reading, **presence)

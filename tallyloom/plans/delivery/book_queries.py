@@ -1,4 +1,4 @@
-"""The delivery jobs that work on stored books alone. ``books_dir`` is the ``output_dir`` of the jobs that filled them."""
+"""The delivery jobs on stored books alone. ``books_dir`` is the ``output_dir`` of the jobs that filled them."""
 
 from datetime import datetime
 from decimal import Decimal

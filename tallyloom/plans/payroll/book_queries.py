@@ -1,4 +1,4 @@
-"""The payroll jobs that work on stored books alone. ``books_dir`` is the ``output_dir`` of the jobs that filled them."""
+"""The payroll jobs on stored books alone. ``books_dir`` is the ``output_dir`` of the jobs that filled them."""
 
 from datetime import date
 

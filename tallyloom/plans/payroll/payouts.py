@@ -30,7 +30,7 @@ PAYOUTS = Table(
 def pay_out(warehouse: Warehouse, first_day: date, last_day: date) -> DataFrame:
     """Pay the unpaid, unflagged hours of a closed range of days at the current rates, and return the salaries.
 
-    Logs of unknown people, and of people without a rate, wait for a later payout. Overtime is counted within one payout,
+    Logs of unknown people, and of people without a rate, wait for a later payout. Overtime counts within one payout,
     so hours paid earlier do not add to it. Every payout takes the next number, also one that finds nothing left to pay,
     as a repeated one does. One that stops before its end has recorded and marked nothing.
     """

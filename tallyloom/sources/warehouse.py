@@ -15,7 +15,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tallyloom.schema import Columns, Table, ddl
+from tallyloom.schema import Table, ddl
 from tallyloom.session import run_together
 from tallyloom.sources.buckets import Buckets
 from tallyloom.sources.catalog import sync_catalog
