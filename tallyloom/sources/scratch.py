@@ -14,7 +14,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], str] = {}
 _folders_lock = Lock()
-_working_paths: ContextVar[list[str]] = ContextVar("working_paths")
+_working_paths: ContextVar[dict[DataFrame, str]] = ContextVar("working_paths")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,18 +45,24 @@ def snapshot(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, label)
     rows.write.parquet(path)
-    _working_paths.get([]).append(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _working_paths.get({})[stored] = path
+    return stored
 
 
 def snapshot_result(build: Callable[[], DataFrame], label: str) -> DataFrame:
     """A :func:`snapshot` of what ``build`` returns. The snapshots that ``build`` took on its way are removed."""
-    outer = _working_paths.set(working := [])
+    outer = _working_paths.set(working := {})
     try:
         rows = build()
     finally:
         _working_paths.reset(outer)
     result = snapshot(rows, label)
-    for path in working:
+    for path in working.values():
         Folder(rows.sparkSession, path).remove()
     return result
+
+
+def discard(stored: DataFrame) -> None:
+    """Remove early one of the snapshots that the running ``build`` of :func:`snapshot_result` has taken."""
+    Folder(stored.sparkSession, _working_paths.get().pop(stored)).remove()
