@@ -18,7 +18,7 @@ from tallyloom.plans.delivery.tables import ORDERS, PAID_STATUS_NAME, PAYMENTS,
 from tallyloom.session import run_together
 from tallyloom.sources.buckets import Buckets
 from tallyloom.sources.deliveries import take_new_files
-from tallyloom.sources.inputs import read_input
+from tallyloom.sources.inputs import has_input, read_input
 from tallyloom.sources.literals import from_rows
 from tallyloom.sources.warehouse import Change, Version, Warehouse
 
@@ -54,18 +54,21 @@ def add_new_orders(change: Change, orders: DataFrame) -> None:
 def take_payment_delivery(warehouse: Warehouse, data_dir: str, run_time: datetime) -> None:
     """Store a folder's new orders and payments, and publish them together with the paid statuses that follow.
 
-    Deliveries are numbered from 1. One that brings no new file takes no number and changes nothing.
+    A delivery may also bring new files of the status log. Deliveries are numbered from 1, and one without a new file
+    of orders takes no number, so repeating it changes nothing.
     """
     with warehouse.change() as change:
+        arrange_by_order(change)
+        if has_input(change.spark, data_dir, "order_statuses"):
+            change.adopt(STATUSES, *take_new_files(change, data_dir, "order_statuses", "statuses"))
         if take_new_files(change, data_dir, "food_orders", "payments"):
             orders = read_input(change.spark, data_dir, "food_orders")
-            arrange_by_order(change)
             run_together(
                 change.spark,
                 lambda: add_new_orders(change, orders),
                 lambda: payments.take_payments(change, orders, change.next_number("payment delivery"), run_time),
             )
-            change.compact_fragmented()
+        change.compact_fragmented()
 
 
 def book_payment(warehouse: Warehouse, order_id: int, payment_sum: Decimal, booked_at: datetime) -> DataFrame:

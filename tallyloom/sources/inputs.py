@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.schema import Columns, ddl
+from tallyloom.sources.files import Folder
 
 INPUT_COLUMNS: dict[str, Columns] = {
     "rail_feed": {
@@ -154,6 +155,11 @@ def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def has_input(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a folder holds the input table ``name``."""
+    return Folder(spark, data_dir).holds(input_path(".", name))
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table. The schema is declared, so no file is opened until the rows are needed."""
     return spark.read.schema(ddl(INPUT_COLUMNS[name])).parquet(input_path(data_dir, name))
