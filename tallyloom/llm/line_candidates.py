@@ -16,7 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.llm.corpus import store
 from tallyloom.llm.words import scramble, small_batches, string_bytes
+from tallyloom.operators.joins import join_summary
 
 KEYS_PER_BUCKET = 2**19
 # A key that more lines than this have in one batch is hot, and its lines are scattered over all buckets.
@@ -53,7 +55,12 @@ def candidate_groups(lines: DataFrame, least: float) -> DataFrame:
     pack = partial(_pack, buckets=buckets, hot_lines=HOT_KEY_LINES)
     packs = lines.select("node", "words", "keys").mapInArrow(pack, "bucket int, entries binary, tags binary")
     together = packs.repartitionById(partitions, "bucket").sortWithinPartitions("bucket")
-    return together.mapInArrow(partial(_group_buckets, least=least), "group bigint, tag bigint").distinct()
+    members = together.mapInArrow(partial(_group_buckets, least=least), "group bigint, tag bigint, hot boolean")
+    members = store(members.distinct(), "line-groups")
+    # No bucket has seen all the lines of a hot key, so its group can only be named now.
+    hot = members.where("hot")
+    named = join_summary(hot, hot.groupBy("group").agg(F.expr("bit_xor(xxhash64(tag)) AS name")), ["group"])
+    return members.where("NOT hot").drop("hot").union(named.select("name", "tag").distinct())
 
 
 def _pack(batches: Iterator[pa.RecordBatch], buckets: int, hot_lines: int) -> Iterator[pa.RecordBatch]:
@@ -109,7 +116,7 @@ def _groups(entries: np.ndarray, tags: np.ndarray, least: float) -> pa.RecordBat
     np.add.at(names, group[distinct], hashes[distinct])
     members = distinct[hot[distinct] | (np.bincount(group[distinct])[group[distinct]] > 1)]
     names = np.where(hot, keys, names[group])
-    return pa.record_batch({"group": names[members].view(np.int64), "tag": tags[members].view(np.int64)})
+    return pa.record_batch({"group": names.view(np.int64), "tag": tags.view(np.int64), "hot": hot}).take(members)
 
 
 def _among(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:

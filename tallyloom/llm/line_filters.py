@@ -156,7 +156,14 @@ def count_edits(left: Sequence, right: Sequence, band: int = 2**13) -> int:
     return len(left) + sum(steps)
 
 
-def _are_close(left: list[int], right: list[int], limit: int) -> bool:
+def _are_close(ours: np.ndarray, theirs: np.ndarray, limit: int) -> bool:
+    # Most copies need only replacements and one gap. Words before it align from the start, others from the end.
+    size = min(len(ours), len(theirs))
+    heads, tails = ours[:size] == theirs[:size], ours[len(ours) - size :] == theirs[len(theirs) - size :]
+    matches = np.count_nonzero(tails) + np.subtract(heads, tails, dtype=np.int32).cumsum().max(initial=0)
+    if max(len(ours), len(theirs)) - matches <= limit:
+        return True
+    left, right = ours.tolist(), theirs.tolist()
     # Following diagonals is quicker for a few edits, but its cost grows with their square.
     few = min(limit, isqrt(len(left)) // 2 + len(left) // 50)
     return within_edits(left, right, few) or (few < limit and count_edits(left, right) <= limit)

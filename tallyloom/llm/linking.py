@@ -31,6 +31,8 @@ BLOCK_BYTES = 2**21
 MAX_STRAY_BLOCKS = 2
 LINKS_PER_TASK = 500_000
 
+_PAIRS_PER_STEP = 2**15
+
 
 def link_within(members: DataFrame, judge: Judge) -> DataFrame:
     """Connect the members that share a ``group`` and whose ``payload`` the judge finds similar.
@@ -144,17 +146,24 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _spanning_links(tiles: pa.RecordBatch, sizes: np.ndarray, judge: Judge) -> pa.RecordBatch:
-    """Compare the rows of all tiles at distance 1, then 2 and so on, skipping those that are connected by then."""
+    """Compare the rows of all tiles at distance 1, then 2 and so on, skipping those that are connected by then.
+
+    Most links are found early, so the later distances are taken several at a time.
+    """
     labels, label = np.unique(tiles["label" if "label" in tiles.schema.names else "node"], return_inverse=True)
     payloads = tiles["payload"].dictionary_encode()
     alike, payload = judge(payloads.dictionary), payloads.indices.to_numpy()
     roots, ends, rows = np.arange(len(labels)), np.repeat(np.cumsum(sizes), sizes), np.arange(len(tiles))
-    for distance in range(1, sizes.max()):
-        rows = rows[rows + distance < ends[rows]]
-        apart = rows[roots[label[rows]] != roots[label[rows + distance]]]
-        if len(apart):
-            linked = apart[alike(payload[apart], payload[apart + distance])]
-            roots = _unite(roots, label[linked], label[linked + distance])
+    distance = 1
+    while len(rows := rows[rows + distance < ends[rows]]):
+        reach = 1 + min(distance // 4, _PAIRS_PER_STEP // len(rows))
+        others, classes = rows[:, None] + np.arange(distance, distance + reach), roots[label]
+        row, step = np.nonzero((others < ends[rows, None]) & (classes.take(others, mode="clip") != classes[rows, None]))
+        if len(row):
+            left, right = rows[row], others[row, step]
+            linked = alike(payload[left], payload[right])
+            roots = _unite(roots, label[left[linked]], label[right[linked]])
+        distance += reach
     moved = labels != labels[roots]
     return pa.record_batch({"a": labels[moved], "b": labels[roots[moved]]})
 

@@ -95,12 +95,19 @@ def string_hashes(strings: pa.Array) -> np.ndarray:
     data, bounds = string_bytes(strings)
     padded = data + bytes(8)
     eight_bytes_from = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
-    counts = (np.diff(bounds) + 7) // 8
+
+    def hashed(starts: np.ndarray, ends: np.ndarray, salts: np.ndarray | int) -> np.ndarray:
+        excess_bits = 8 * np.maximum(starts + 8 - ends, 0)
+        return scramble((eight_bytes_from[starts] << excess_bits.astype(np.uint8)) + salts)
+
+    # Most words fit in their first eight bytes, so only the longer ones are unfolded into further pieces.
+    hashes, long = hashed(bounds[:-1], bounds[1:], 0), np.flatnonzero(np.diff(bounds) > 8)
+    starts, ends = bounds[long] + 8, bounds[long + 1]
+    counts = (ends - starts + 7) // 8
     string, piece = unfold(counts)
-    starts = bounds[string] + 8 * piece
-    excess_bits = 8 * np.maximum(starts + 8 - bounds[1:][string], 0)
-    pieces = (eight_bytes_from[starts] << excess_bits.view(np.uint64)) + piece.view(np.uint64) * STRIDE
-    return run_sums(scramble(pieces), np.cumulative_sum(counts, include_initial=True))
+    pieces = hashed(starts[string] + 8 * piece, ends[string], (piece + 1).view(np.uint64) * STRIDE)
+    hashes[long] += run_sums(pieces, np.cumulative_sum(counts, include_initial=True))
+    return hashes
 
 
 def letters_and_digits(texts: pa.Array) -> pa.Array:
@@ -174,9 +181,9 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.offsets)
 
-    def of(self, text: int) -> list[int]:
+    def of(self, text: int) -> np.ndarray:
         """The word hashes of one text."""
-        return self.hashes[self.offsets[text] : self.offsets[text + 1]].tolist()
+        return self.hashes[self.offsets[text] : self.offsets[text + 1]]
 
     def runs(self, starts: np.ndarray, counts: np.ndarray | int) -> pa.Array:
         """``counts`` words from each of ``starts``, joined by single spaces."""
