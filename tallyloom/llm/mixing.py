@@ -6,7 +6,7 @@ among the shards, just as one shuffle of all blocks would, but without anything
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +41,10 @@ class Mix:
     draws: DataFrame
     shards: int
 
+    def whole(self) -> "Mix":
+        """This mix without any document cut short. A source's last one is taken if at least half of it was drawn."""
+        return replace(self, draws=self.draws.where("2 * words >= size").withColumn("words", F.col("size")))
+
     def accounts(self) -> DataFrame:
         """One row per input row: its ``size``, its source's size and ``target``, and the words and copies taken."""
         taken = self.draws.groupBy("row").agg(F.sum("words").alias("taken"), F.count("*").alias("copies"))
@@ -61,8 +65,8 @@ def plan_mix(docs: DataFrame, weight: Column, volume: float, max_epochs: int, sh
 
     ``weight`` is evaluated on a table of each ``source``, its ``source_size`` and its ``place`` by name, from 0 and
     with null last. No source gives more than ``max_epochs`` times its size; the excess is shared by the others. Each
-    target is met to the word, for which the last document drawn from a source may be cut short. The same input and
-    seed always give the same mix.
+    target is met to the word, for which the last document drawn from a source may be cut short; ``Mix.whole`` rounds
+    that to whole documents. The same input and seed always give the same mix.
 
     Documents without words are never drawn, nor are sources whose weight is null or not positive. The rows with a null
     source form one source, and a repeated row is a document of its own. A long document goes whole to the shard of its

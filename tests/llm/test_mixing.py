@@ -76,6 +76,15 @@ def test_every_document_may_be_a_source_of_its_own(spark):
     assert len(per_shard) == mix.shards and max(per_shard) < 1.05 * min(per_shard)
 
 
+def test_a_whole_mix_cuts_no_text_and_misses_by_half_a_document_at_most(spark):
+    rows = [(doc, prose(doc, 20 + doc * 7 % 60), f"host-{doc // 3:02}") for doc in range(90)]
+    mix = standard_mix(documents(spark, rows)).whole()
+    assert set(rows_of(mix.documents(), "doc_id", "text", "source")) <= set(rows)
+    accounts = rows_of(mix.accounts(), "doc_id", "size", "target", "taken")
+    for _, sizes, targets, taken in (zip(*accounts[first : first + 3]) for first in range(0, 90, 3)):
+        assert abs(sum(taken) - targets[0]) <= (max(sizes) + 1) / 2
+
+
 def test_sources_without_weight_give_nothing_and_caps_hold(spark):
     docs = documents(spark, [(1, prose(1, 100_000), "a"), (2, "two words", "b"), (3, "two more", "c")])
     weight = F.when(F.col("source") == "a", 1).when(F.col("source") == "b", 0)
