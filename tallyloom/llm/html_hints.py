@@ -23,7 +23,7 @@ _PROPERTY_WORDS = frozenset("has with without no not is show hide category tag t
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
-Attributes = Mapping[str, str | None]
+Attributes = Mapping[str, str]
 
 
 class Hint(IntEnum):
@@ -44,7 +44,7 @@ def hint_of(tag: str, attributes: Attributes) -> Hint:
 
 def is_hidden(attributes: Attributes) -> bool:
     """Whether a browser would not show the element."""
-    return "hidden" in attributes or bool(_HIDDEN_STYLE.search(attributes.get("style") or ""))
+    return "hidden" in attributes or ("style" in attributes and bool(_HIDDEN_STYLE.search(attributes["style"])))
 
 
 def is_advert(attributes: Attributes) -> bool:
@@ -55,7 +55,7 @@ def is_advert(attributes: Attributes) -> bool:
 def _named(attributes: Attributes, words: frozenset[str]) -> Hint:
     """A compound name means what its last telling part means."""
     hint = Hint.NONE
-    for name in f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split():
+    for name in attributes.get("class", "").split() + attributes.get("id", "").split():
         parts = [part for part in map(str.lower, _NAME_PARTS.findall(name)) if part not in _LAYOUT_WORDS]
         if not words.isdisjoint(parts) and parts[0] not in _PROPERTY_WORDS:
             hint = max(hint, Hint.NAMED if parts[-1] in words else Hint.FAINT)

@@ -4,7 +4,8 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
+from itertools import batched
 
 from tallyloom.llm.html_hints import Attributes, Hint, hint_of, is_advert, is_hidden
 
@@ -21,6 +22,15 @@ _CONTROLS = frozenset("button select textarea label".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _ENDED_BY = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th", "tr": "td th tr"}
 
+# A comment, an element of raw text, a tag or a declaration. Whatever is not closed reaches to the end of the page.
+_MARKUP = re.compile(
+    r"""<(?: !--.*?(?:-->|\Z)
+           | (script|style|title|textarea)(?=[\s>])[^>]*+(?<!/)>.*?(?:</\1\s*+>|\Z)
+           | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?
+           | [!?/][^>]*+>? )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _LINKED_HOST = re.compile(r"(?:https?:)?//(?:www\.)?([^/?#:]*)", re.IGNORECASE)
 _SERIAL_NUMBER = re.compile("[-_][0-9]+|[0-9]{3,}")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
@@ -86,15 +96,21 @@ class Page:
 def parse_page(html: str, host: str) -> Page:
     """Read any markup of a page on ``host``, however broken or deep."""
     builder = _PageBuilder(host)
-    builder.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
-    builder.close()
+    first_text, *rest = _MARKUP.split(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
+    builder.add_text(first_text)
+    for _, closing, tag, attributes, text in batched(rest, 5):
+        if closing:
+            builder.end_tag(tag.lower())
+        elif tag:
+            builder.start_tag(tag.lower(), attributes)
+        if text:
+            builder.add_text(text)
     builder.end_elements(0)
     return builder.page
 
 
-class _PageBuilder(HTMLParser):
+class _PageBuilder:
     def __init__(self, host: str) -> None:
-        super().__init__()
         self._host = host
         self._open_tags = Counter(["body"])
         self._open = [Element("body", "body")]
@@ -104,41 +120,43 @@ class _PageBuilder(HTMLParser):
         self._in_link = False
         self._unseen: list[str] = []
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start_tag(self, tag: str, source: str) -> None:
         is_block = tag in FLOW or tag in CONTAINERS
+        attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)} if source else {}
+        if tag in _INVISIBLE and source.endswith("/"):
+            return
         if self._unseen and (self._unseen[0] in _INVISIBLE or not is_block):
             self._unseen += [tag] * (tag == self._unseen[0])
         elif is_block:
-            self._start_element(tag, dict(attrs))
+            self._start_element(tag, attributes)
         elif tag in ("br", "hr"):
             self._end_block()
-        elif tag in _INVISIBLE or tag in _CONTROLS or (attrs and tag not in _VOID and _is_unwanted(dict(attrs))):
+        elif tag in _INVISIBLE or tag in _CONTROLS or (tag not in _VOID and _is_unwanted(attributes)):
             self._unseen.append(tag)
         elif tag == "a":
-            self._in_link = any(name == "href" and not self._is_citation(value or "") for name, value in attrs)
+            self._in_link = "href" in attributes and not self._is_citation(attributes["href"])
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_tag(self, tag: str) -> None:
         if self._unseen and tag == self._unseen[0]:
             self._unseen.pop()
         elif tag == "a":
             self._in_link = False
         elif (tag in FLOW or tag in CONTAINERS) and not (self._unseen and self._unseen[0] in _INVISIBLE):
-            depths = (depth for depth in reversed(range(len(self._open))) if self._open[depth].tag == tag)
-            self.end_elements(next(depths) if self._open_tags[tag] else len(self._open))
+            depth = len(self._open) - bool(self._open_tags[tag])
+            while self._open_tags[tag] and self._open[depth].tag != tag:
+                depth -= 1
+            self.end_elements(depth)
             self._in_link = False
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, source: str) -> None:
         if not self._unseen:
-            self._pieces.append(data)
-            self._linked += len(data.strip()) if self._in_link else 0
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Skip ``<![...]>`` as browsers do. The base class fails on sections that it does not know."""
-        return self.parse_bogus_comment(i, report)
+            self._pieces.append(unescape(source))
+            self._linked += len(self._pieces[-1].strip()) if self._in_link else 0
 
     def end_elements(self, depth: int) -> None:
         """End the current block, and every open element from ``depth`` inwards."""
-        self._end_block()
+        if self._pieces:
+            self._end_block()
         self._unseen.clear()
         while len(self._open) > depth:
             element = self._open.pop()
@@ -185,4 +203,4 @@ def _label(tag: str, attributes: Attributes, hint: Hint) -> str:
 
 
 def _is_unwanted(attributes: Attributes) -> bool:
-    return is_hidden(attributes) or is_advert(attributes)
+    return not attributes.keys() <= {"href"} and (is_hidden(attributes) or is_advert(attributes))

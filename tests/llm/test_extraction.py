@@ -83,6 +83,7 @@ SITES = {
     **{f"{size} copies": [(ORIGINAL, ITS_ARTICLE)] * size for size in (1, 2, 20)},
     "copies with other adverts": [(f"{ORIGINAL}<div class=ad>{number}", ITS_ARTICLE) for number in range(20)],
     "references and white space": [(REFERENCES, "a&b 😀 bold\nsecond\nthird\none\ntwo <p>")],
+    "odd tags": [("<P TITLE='a>b'>1 < 2<svg/><script src=x /> and<SCRIPT>no</Script > 3<p a=\"", "1 < 2 and 3")],
     "very deep": [("<div>" * (5000 + more) + "deep &#" + "9" * 5000, "deep �") for more in (0, 1)],
     "very wide": [("".join(f"<div>{line}</div>" for line in LINES), "\n".join(LINES))] * 2,
     "tied articles": [("<article><p>first</article><article><p>later</article>", "first")],
