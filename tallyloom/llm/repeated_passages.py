@@ -32,7 +32,7 @@ _PLACE = "key struct<doc_id: bigint, digest: bigint>, start int"
 
 @dataclass(frozen=True)
 class RepeatedPassages:
-    """``spans`` has the ``removed`` passages of ``docs``: from word ``start`` to before word ``end``, counted from 0."""
+    """``spans`` has the ``removed`` passages of ``docs``: from word ``start`` to before ``end``, counted from 0."""
 
     docs: DataFrame
     spans: DataFrame
@@ -47,7 +47,9 @@ class RepeatedPassages:
         return self._with_spans().select("key.doc_id", _shortened_text().alias("text"), "removed", words)
 
     def _with_spans(self) -> DataFrame:
-        rows = self.docs.select(_key(self.docs), F.struct("*").alias("doc")).join(self.spans, "key", "left")
+        # The spans grow with the corpus, so they are joined the same way at every size and never broadcast.
+        docs = self.docs.select(_key(self.docs), F.struct("*").alias("doc"))
+        rows = docs.join(self.spans.hint("merge"), "key", "left")
         return rows.withColumn("removed", F.coalesce("removed", F.array()))
 
 
