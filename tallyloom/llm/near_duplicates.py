@@ -93,7 +93,9 @@ def _class_members(docs: DataFrame, likeness: Likeness) -> DataFrame:
     texts = store(signed.where("sketch IS NOT NULL").dropDuplicates(["node"]), "distinct-signatures")
 
     def fetch(nodes: DataFrame) -> DataFrame:
-        return rejoin(docs, nodes.join(texts.select("node", "key"), "node")).selectExpr("node", "doc.text AS payload")
+        wanted = store(nodes.join(texts.select("node", "key"), "node"), "wanted-texts")
+        found = docs.select(row_key(docs), "text").join(wanted, "key")
+        return found.selectExpr("node", "text AS payload").dropDuplicates(["node"])
 
     similarity = Similarity(
         screen=partial(hamming_judge, max_bits=likeness.max_sketch_bits),

@@ -1,5 +1,7 @@
 """Words, shingles and their hashes for a batch of texts at once, as arrays. This code runs inside tasks."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -32,21 +34,30 @@ def slices(texts: pa.Array) -> Iterator[slice]:
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches``, cut into ``slices`` by the texts in ``column``."""
-    return (batch[part] for batch in batches for part in slices(batch[column]))
+    """The rows of a task's ``batches``, cut into ``slices`` by the texts in ``column``."""
+    yield from (batch[part] for batch in batches for part in slices(batch[column]))
+    _release_memory()
 
 
 def per_text(compute: Callable[[pa.Array], pa.Array], sql_type: str) -> Callable[[Column | str], Column]:
     """A column function that applies ``compute`` to slices of texts. Null arrives as the empty text."""
 
     @F.arrow_udf(sql_type)
-    def compute_slices(texts: pa.Array) -> pa.Array:
-        texts = texts.fill_null("")
-        return pa.concat_arrays([compute(texts[part]) for part in slices(texts)])
+    def compute_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        filled = (texts.fill_null("") for texts in batches)
+        yield from (pa.concat_arrays([compute(texts[part]) for part in slices(texts)]) for texts in filled)
+        _release_memory()
 
     return compute_slices
 
 
+def _release_memory() -> None:
+    """A worker outlives its task, and its allocators would keep that task's peak while the executor needs the room."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Hash 64-bit numbers with the SplitMix64 finaliser."""
     values = values + STRIDE
