@@ -27,11 +27,15 @@ FULL_SHIPMENTS = _tied(
     ForeignKey("coupling_id", COUPLINGS.name, "coupling_id"),
 )
 
+FULL_TRAINS = _tied(
+    TRAINS, *(ForeignKey(f"{end}_station", STATIONS.name, "station_code") for end in ("departure", "arrival"))
+)
+
+FULL_COUPLINGS = _tied(COUPLINGS, _OF_SHIPMENT)
+
 DATABASE_TABLES = (
     *(tables.SPEEDS, tables.CLIENTS, tables.DISCOUNTS, STATIONS, tables.ROUTES, tables.CAR_TYPES, CARS, PASSPORTS),
-    FULL_SHIPMENTS,
-    _tied(TRAINS, *(ForeignKey(f"{end}_station", STATIONS.name, "station_code") for end in ("departure", "arrival"))),
-    _tied(COUPLINGS, _OF_SHIPMENT),
+    *(FULL_SHIPMENTS, FULL_TRAINS, FULL_COUPLINGS),
 )
 """All tables, with the keys between the parts that are otherwise loaded apart."""
 
@@ -58,6 +62,24 @@ def build_database(warehouse: Warehouse, data_dir: str) -> None:
         enforce(change, DATABASE_TABLES)
 
 
+def require_database(stored: Version) -> None:
+    """Raise ``LookupError`` unless the whole database is stored. Its parts, loaded apart, promise too few keys."""
+    for table in DATABASE_TABLES:
+        if table.name not in stored.tables or not table.columns.keys() <= stored.tables[table.name].columns.keys():
+            raise LookupError(f"{stored.root.path} lacks the whole database's table {table.name}; build it first")
+
+
+def station_usage(stored: Version) -> DataFrame:
+    """Each station with the number of route ``stops`` at it, and of ``trains`` that depart or arrive there."""
+    stops = stored.read(tables.ROUTES.name).selectExpr("station_code", "true AS is_stop")
+    ends = "explode(array_distinct(array(departure_station, arrival_station))) AS station_code"
+    visits = stops.union(stored.read(TRAINS.name).selectExpr(ends, "false AS is_stop"))
+    counts = visits.groupBy("station_code").agg(
+        F.expr("count_if(is_stop) AS stops"), F.expr("count_if(NOT is_stop) AS trains")
+    )
+    return stored.read(STATIONS.name).join(counts, "station_code", "left").fillna(0, ["stops", "trains"])
+
+
 def shipment_overview(stored: Version) -> DataFrame:
     """Each shipment with its clients, tariff, numbers of stops and couplings, and the train and car that carry it."""
 

@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.plans.rail import clients, database, freight, rolling_stock, stations
+from tallyloom.plans.rail import clients, database, freight, procedures, rolling_stock, stations
 from tallyloom.plans.rail import feed as messages
 from tallyloom.plans.rail.tables import CARS, CLIENT_TABLES, FREIGHT_TABLES, ROUTES, STATIONS
 from tallyloom.sources.inputs import read_input
@@ -81,6 +81,16 @@ def close_unused_railways(spark: SparkSession, data_dir: str, output_dir: str |
     return stations.close_unused_railways(warehouse, *_stations_and_stops(warehouse.current(), data_dir))
 
 
+def wind_down_railway(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, railway: int = 13
+) -> DataFrame:
+    """Delete the stations of a railway that no train needs, with their stops. An empty warehouse is filled first."""
+    warehouse = open_warehouse(spark, output_dir)
+    if not warehouse.current().tables:
+        database.build_database(warehouse, data_dir)
+    return procedures.wind_down_railway(warehouse, railway)
+
+
 def _stations_and_stops(stored: Version, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Each table as it is stored, or else as the feed describes it, with the arrival dates still as text."""
     feed = read_input(stored.spark, data_dir, "rail_feed")

@@ -50,13 +50,15 @@ WITH {SHIPMENTS_AND_STOPS}
 SELECT * FROM stops WHERE station_code IS NULL OR station_code NOT BETWEEN 13000 AND 13999
 """
 
-CLOSURE_OUTCOMES = f"""
-WITH {SHIPMENTS_AND_STOPS},
+NAMED_STATIONS = """
 stations AS (
     SELECT departure_station AS station_code FROM rail_feed
     UNION SELECT arrival_station FROM rail_feed
     UNION SELECT stop.station_code FROM (SELECT unnest(route) AS stop FROM rail_feed)
-),
+)"""
+
+CLOSURE_OUTCOMES = f"""
+WITH {SHIPMENTS_AND_STOPS}, {NAMED_STATIONS},
 counted AS (
     SELECT station_code, floor(station_code / 1000)::INT AS railway, count(stop_no) AS stops
     FROM stations LEFT JOIN stops USING (station_code)
@@ -105,8 +107,8 @@ SELECT client_id, client_name, phone::VARCHAR AS phone, discount_id, discount,
 FROM rail_clients LEFT JOIN discounts USING (client_id)
 """
 
-SHIPMENT_OVERVIEW = f"""
-WITH {VALID_MESSAGES}, {SHIPMENTS_AND_STOPS}, {CLIENT_TERMS},
+WHOLE_DATABASE = f"""
+{VALID_MESSAGES}, {SHIPMENTS_AND_STOPS}, {CLIENT_TERMS},
 stored AS (
     SELECT shipment_id, sender_id, receiver_id, coeff FROM shipments LEFT JOIN waybills USING (shipment_id)
     WHERE sound IS NOT false AND (shipped_at IS NULL OR {exact_time("shipped_at", "%d.%m.%Y %H:%M:%S")} IS NOT NULL)
@@ -115,7 +117,23 @@ heeded AS (SELECT * FROM valid WHERE shipment_id IS NULL OR shipment_id IN (SELE
 pairs AS (SELECT DISTINCT ON (train_number, car_number) * FROM heeded ORDER BY feed_id DESC),
 carriers AS (SELECT DISTINCT ON (shipment_id) * FROM pairs ORDER BY feed_id DESC),
 trains AS (SELECT DISTINCT ON (train_number) * FROM heeded ORDER BY feed_id DESC),
-dated AS (SELECT * FROM stops WHERE date_arrival IS NULL OR {exact_time("date_arrival", "%d.%m.%Y")} IS NOT NULL)
+dated AS (SELECT * FROM stops WHERE date_arrival IS NULL OR {exact_time("date_arrival", "%d.%m.%Y")} IS NOT NULL)"""
+
+WIND_DOWN_OUTCOMES = f"""
+WITH {WHOLE_DATABASE}, {NAMED_STATIONS},
+counted AS (
+    SELECT s.station_code, floor(s.station_code / 1000)::INT AS railway,
+           (SELECT count(*) FROM dated JOIN stored USING (shipment_id) WHERE station_code = s.station_code) AS stops,
+           (SELECT count(*) FROM trains WHERE s.station_code IN (departure_station, arrival_station)) AS train_count
+    FROM stations s WHERE s.station_code IS NOT NULL
+)
+SELECT station_code, railway, stops, train_count AS trains,
+       IF(railway = 13, IF(train_count > 0, 'refused', 'deleted'), 'kept') AS outcome
+FROM counted
+"""
+
+SHIPMENT_OVERVIEW = f"""
+WITH {WHOLE_DATABASE}
 SELECT s.shipment_id, sender.client_name AS sender_name, receiver.client_name AS receiver_name, coeff, discount,
        (SELECT count(*) FROM dated WHERE dated.shipment_id = s.shipment_id) AS stops,
        (SELECT count(*) FROM pairs WHERE pairs.shipment_id = s.shipment_id) AS couplings,

@@ -1,4 +1,4 @@
-"""Inserts and upserts into declared tables, with generated keys and a check before publishing."""
+"""Inserts, upserts and deletes on declared tables, with generated keys and a check before publishing."""
 
 from collections.abc import Mapping, Sequence
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators.checks import require_intact, with_reasons
 from tallyloom.operators.keys import next_keys, number_rows
-from tallyloom.operators.mutations import upsert
+from tallyloom.operators.mutations import delete, upsert
 from tallyloom.schema import Rules, Table
 from tallyloom.sources.warehouse import Change, Version
 
@@ -65,6 +65,17 @@ def upsert_into(change: Change, table: Table, rows: DataFrame, newest_by: str |
     return _keys_drawn(change, table, start, change.replace(table.name, table.conform(keyed)))
 
 
+def delete_from(change: Change, tables: Sequence[Table], table: Table, keys: DataFrame) -> None:
+    """Delete the rows of ``table`` that equal a row of ``keys`` in all its columns, following the keys of ``tables``.
+
+    Cascading children go too, and a restricting one raises ``IntegrityError``. Keys that match nothing are ignored.
+    """
+    data = {one.name: change.read(one.name) for one in tables}
+    data[table.name] = data[table.name].join(keys.distinct().withColumn("_named", F.lit(True)), keys.columns, "left")
+    remaining = delete(data, tables, table.name, F.col("_named"))
+    change.replace_all({one.name: one.conform(remaining[one.name]) for one in tables if one.name in remaining})
+
+
 def rebuild_sifted(change: Change, table: Table, rejects: Table, rows: DataFrame, rules: Rules) -> DataFrame:
     """In one pass, replace ``table`` by the rows that keep ``rules`` and ``rejects`` by the rest. Returns ``table``."""
     change.drop(table.name, rejects.name)
