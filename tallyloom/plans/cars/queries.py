@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.plans.cars import loads, reports, run, sales
+from tallyloom.plans.cars import books, loads, reports, run, sales
 from tallyloom.plans.cars.tables import STAGED_SALES
 from tallyloom.sources.csv_files import read_csv
 from tallyloom.sources.inputs import read_input
@@ -35,6 +35,13 @@ def add_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     return loads.customer_growth(before, change)
 
 
+def update_shop(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Add a folder's new sales, renew the stored reports with them, and return that of the prices by brand and year."""
+    warehouse = open_warehouse(spark, output_dir, DATABASE)
+    run.update_shop(warehouse, _raw(spark, data_dir))
+    return warehouse.read(books.BRAND_YEAR_PRICES)
+
+
 def rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rule that each raw sale breaks."""
     return sales.broken_rules(_raw(spark, data_dir))

@@ -1,19 +1,10 @@
-"""The whole car sales job in one go."""
+"""The whole car sales job in one go, from scratch or on top of what is stored."""
 
 from pyspark.sql import DataFrame
 
-from tallyloom.plans.cars import loads, reports
-from tallyloom.plans.cars.tables import (
-    CARS,
-    CUSTOMERS,
-    DISCOUNTS,
-    MODEL_RANGE,
-    ORDERS,
-    REJECTED_SALES,
-    SHOP_TABLES,
-    STAGED_SALES,
-)
-from tallyloom.sources.warehouse import Version, Warehouse
+from tallyloom.plans.cars import books, loads
+from tallyloom.plans.cars.tables import REJECTED_SALES, SHOP_TABLES, STAGED_SALES
+from tallyloom.sources.warehouse import Warehouse
 
 
 def run_shop(warehouse: Warehouse, export: DataFrame) -> DataFrame:
@@ -21,24 +12,16 @@ def run_shop(warehouse: Warehouse, export: DataFrame) -> DataFrame:
 
     Everything is published at once at the end, so a stopped run leaves the old state and can simply be started again.
     """
-    shop_names = [table.name for table in SHOP_TABLES]
     with warehouse.change() as change:
         loads.rebuild_shop(change, loads.stage_sales(change, export))
-        change.replace_all(_reports(change), built_from=shop_names)
-    labels = {name.removeprefix("shop."): name for name in shop_names}
+        books.store_reports(change)
+    labels = {table.name.removeprefix("shop."): table.name for table in SHOP_TABLES}
     return change.row_counts({"staging": STAGED_SALES.name, "rejected": REJECTED_SALES.name, **labels})
 
 
-def _reports(shop: Version) -> dict[str, DataFrame]:
-    orders, customers = shop.read(ORDERS.name), shop.read(CUSTOMERS.name)
-    with_cars = orders.join(shop.read(MODEL_RANGE), "car_id")
-    with_discounts = with_cars.join(shop.read(DISCOUNTS.name), "customer_id")
-    return {
-        "reports.null_consumption": reports.null_consumption_share(shop.read(CARS.name)),
-        "reports.brand_year_prices": reports.brand_year_prices(with_cars),
-        "reports.month_prices": reports.month_prices(orders),
-        "reports.purchase_lists": reports.purchase_lists(with_cars.join(customers, "customer_id")),
-        "reports.country_price_ranges": reports.country_price_ranges(with_discounts),
-        "reports.orders_without_list_price": reports.orders_without_list_price(with_discounts).select(*ORDERS.columns),
-        "reports.phone_prefix_count": reports.names_with_phone_prefix(customers),
-    }
+def update_shop(warehouse: Warehouse, export: DataFrame) -> None:
+    """Add the new sales of ``export`` and write the reports anew, so that no reader sees one without the other."""
+    with warehouse.change() as change:
+        loads.add_sales(change, export)
+        change.compact_fragmented()
+        books.store_reports(change)
