@@ -1,44 +1,20 @@
 """The whole cafe job in one go."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyloom.operators.nearest import closest_pair
-from tallyloom.plans.cafes import entities, loads, reports
-from tallyloom.plans.cafes.districts import district_extremes
-from tallyloom.plans.cafes.menus import largest_sections, priciest_dishes
-from tallyloom.plans.cafes.tables import CAFE_TABLES, DAILY_SALES, LINKS
-from tallyloom.session import run_together
-from tallyloom.sources.warehouse import Version, Warehouse
+from tallyloom.plans.cafes import books, loads
+from tallyloom.plans.cafes.tables import CAFE_TABLES, DISTRICTS
+from tallyloom.sources.warehouse import Warehouse
 
 
 def run_reporting(warehouse: Warehouse, daily_reports: DataFrame, menus: DataFrame, districts: DataFrame) -> DataFrame:
     """Rebuild the four tables and two views, write five reports, and return each table's stored row count.
 
-    Everything is published at once at the end, so a stopped run leaves the old state and can simply be started again.
+    The districts are stored too, so that every report can later be made from the warehouse alone. Everything is
+    published at once at the end, so a stopped run leaves the old state and can simply be started again.
     """
-    names = [table.name for table in CAFE_TABLES]
     with warehouse.change() as change:
         loads.rebuild_cafes(change, daily_reports, menus)
-        change.define_view("top_by_check", reports.top_by_check_view("restaurant_uuid"))
-        places = loads.stored_restaurants(change)
-        run_together(
-            change.spark,
-            lambda: change.replace("reports.closest_pair", closest_pair(places, "cafe_type", "cafe_name"), names),
-            lambda: change.replace_all(_reports(change, districts), names),
-        )
-    return change.row_counts({name: name for name in names})
-
-
-def _reports(stored: Version, districts: DataFrame) -> dict[str, DataFrame]:
-    places = loads.stored_restaurants(stored)
-    menus = entities.current_menus(places)
-    staffing = stored.read(LINKS.name).join(places, "restaurant_uuid")
-    manager_counts = staffing.groupBy("cafe_name").agg(F.expr("count(DISTINCT manager_uuid) AS managers"))
-    return {
-        "yearly_check_changes": reports.yearly_check_changes(places, stored.read(DAILY_SALES.name), "restaurant_uuid"),
-        "reports.manager_turnover": reports.most_managers(manager_counts),
-        "reports.most_pizzas": largest_sections(places, menus),
-        "reports.priciest_pizzas": priciest_dishes(places, menus),
-        "reports.district_extremes": district_extremes(places, districts),
-    }
+        change.replace(DISTRICTS.name, DISTRICTS.conform(districts))
+        books.store_reports(change)
+    return change.row_counts({table.name: table.name for table in CAFE_TABLES})

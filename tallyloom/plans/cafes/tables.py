@@ -1,6 +1,7 @@
 """The stored tables of the cafe chain."""
 
 from tallyloom.schema import ForeignKey, Table
+from tallyloom.sources.inputs import INPUT_COLUMNS
 
 # The restaurant types, in their declared order.
 CAFE_TYPES = ("coffee_shop", "restaurant", "bar", "pizzeria")
@@ -50,5 +51,7 @@ DAILY_SALES = Table(
 
 CAFE_TABLES = (RESTAURANTS, MANAGERS, LINKS, DAILY_SALES)
 
+DISTRICTS = Table("districts", INPUT_COLUMNS["cafe_districts"])
+
 LINKS_BY_NAME = "links_by_name"
 """The links with their shift dates, once for all restaurants of a name."""
