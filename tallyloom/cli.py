@@ -9,21 +9,27 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
+from tallyloom.plans.cafes import book_queries as cafe_books
 from tallyloom.plans.cafes import queries as cafes
+from tallyloom.plans.cars import book_queries as car_books
 from tallyloom.plans.cars import queries as cars
 from tallyloom.plans.delivery import book_queries as delivery_books
 from tallyloom.plans.delivery import queries as delivery
 from tallyloom.plans.integrity import queries as integrity
 from tallyloom.plans.payroll import book_queries as payroll_books
 from tallyloom.plans.payroll import queries as payroll
+from tallyloom.plans.rail import book_queries as rail_books
 from tallyloom.plans.rail import queries as rail
 from tallyloom.session import build_session
 from tallyloom.streaming import queries as streams
 
 AREAS = {
     "rail": rail,
+    "rail-books": rail_books,
     "cars": cars,
+    "car-books": car_books,
     "cafes": cafes,
+    "cafe-books": cafe_books,
     "payroll": payroll,
     "payroll-books": payroll_books,
     "delivery": delivery,
@@ -68,7 +74,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
         if kind is bool:
             reading = {"action": "store_true"}
         elif typing.get_origin(kind) is Sequence:
-            reading = {"nargs": "+"}
+            reading = {"nargs": "+", "type": typing.get_args(kind)[0]}
         else:
             reading = {"type": _PARSERS.get(kind, kind)}
         optional = {"default": parameter.default, "help": "default: %(default)s"}

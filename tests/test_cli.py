@@ -35,3 +35,9 @@ def test_jobs_on_the_books_take_a_callers_values_and_no_data_folder():
     arguments = "delivery-books book-payment --books-dir books --order-id 7 --payment-sum 10.05".split()
     options = cli.build_parser().parse_args(arguments)
     assert (options.books_dir, options.order_id, options.payment_sum) == ("books", 7, Decimal("10.05"))
+
+
+def test_the_values_of_a_list_are_typed_too():
+    arguments = "rail-books delete-stations --books-dir books --station-codes 13001 13002 --cascade".split()
+    options = cli.build_parser().parse_args(arguments)
+    assert (options.station_codes, options.cascade) == ([13001, 13002], True)

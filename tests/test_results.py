@@ -30,8 +30,10 @@ EXPECTED = {
     rail.backfill_shipment_links: rail_sql.SHIPMENT_CARRIERS,
     rail.close_railway: rail_sql.STOPS_AFTER_CLOSURE,
     rail.close_unused_railways: rail_sql.CLOSURE_OUTCOMES,
+    rail.wind_down_railway: rail_sql.WIND_DOWN_OUTCOMES,
     cars.normalize: cars_sql.ORDER_DETAILS,
     cars.run_shop: cars_sql.SHOP_ROW_COUNTS,
+    cars.update_shop: cars_sql.BRAND_YEAR_PRICES,
     cars.rule_violations: cars_sql.RULE_VIOLATIONS,
     cars.lookup_conflicts: cars_sql.LOOKUP_CONFLICTS,
     cars.null_consumption_share: cars_sql.NULL_CONSUMPTION_SHARE,
