@@ -2,7 +2,8 @@
 
 Rows are gathered in *stretches* of bounded length, and most conversations are a single one. In a longer conversation
 each stretch is first summarised, by what it costs between any two states. These summaries alone settle in which states
-the stretches meet, after which each is repaired on its own. The result is that of one search over all the rows.
+the stretches meet, after which each is repaired on its own. Many summaries are in turn summarised, so no task holds
+more than a bounded number of them. The result is that of one search over all the rows.
 """
 
 import hashlib
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from tallyloom.llm.corpus import store
 from tallyloom.llm.edit_audits import Move
 from tallyloom.llm.expressions import NON_SPACE, SPACE
-from tallyloom.llm.turn_edits import DELETE, END, START, EditCosts, best_route, replay
+from tallyloom.llm.turn_edits import DELETE, END, START, EditCosts, best_route, merged_summary, replay
 from tallyloom.llm.words import SLICE_ROWS, small_batches
 from tallyloom.operators.joins import join_summary
 from tallyloom.operators.keys import number_within
@@ -29,6 +30,9 @@ STRETCH_ROWS = 256
 FAULTS = ("blank", "duplicate", "truncated")
 LEGAL_INITIALS = ("su", "ua", "au")
 
+_STRETCH = ["conv_id", "first_row"]
+_MOVES = "array<struct<before: int, edits: string, cost: bigint, after: int>>"
+
 
 @dataclass(frozen=True)
 class Repairs:
@@ -118,11 +122,18 @@ def plan_repairs(turns: DataFrame, costs: EditCosts = EditCosts(), stretch_rows:
     id form one conversation. Texts and conversations of any length are read whole, other columns are ignored, and an
     empty table gives no rows.
     """
+    if stretch_rows < 2:
+        raise ValueError(f"stretch_rows must be at least 2, not {stretch_rows}")
     stretches = store(_stretches(_diagnosed(turns), stretch_rows), "stretches")
-    is_whole = F.expr(f"first_row = 1 AND length(shape) < {stretch_rows}")
-    whole = stretches.where(is_whole).withColumns({"before": F.lit(START), "after": F.lit(END)})
-    parts = stretches.where(~is_whole)
-    routed = join_summary(parts, store(_routes(parts, costs), "routes"), ["conv_id", "first_row"])
+    routed, parts = _whole_and_other(stretches, f"length(shape) < {stretch_rows}")
+
+    @F.udf(_MOVES, useArrow=True)
+    def summarise(shape: str) -> list[tuple]:
+        return costs.summary(shape)
+
+    if not parts.isEmpty():
+        routes = _routes(parts.select(*_STRETCH, summarise("shape").alias("moves")), stretch_rows, stretch_rows)
+        routed = routed.unionByName(join_summary(parts, routes, _STRETCH))
 
     @F.arrow_udf("struct<cost: bigint, edits: array<struct<edit: string, row: int, new_role: string>>>")
     def repair(*columns: pa.Array) -> pa.Array:
@@ -135,7 +146,7 @@ def plan_repairs(turns: DataFrame, costs: EditCosts = EditCosts(), stretch_rows:
         solved = map(solve, *(column.to_pylist() for column in columns))
         return pa.array(solved, pa.struct({"cost": pa.int64(), "edits": pa.list_(edit)}))
 
-    repaired = whole.unionByName(routed).withColumn("repair", repair("shape", "before", "after"))
+    repaired = routed.withColumn("repair", repair("shape", "before", "after"))
     return Repairs(repaired.select("conv_id", "first_row", "rows", "repair.*"))
 
 
@@ -153,25 +164,47 @@ def _stretches(diagnosed: DataFrame, size: int) -> DataFrame:
     role = "IF(left(row.role, 1) IN ('s', 'u', 'a'), left(row.role, 1), 'o')"
     letter = f"CASE WHEN row.fault IS NULL THEN {role} WHEN row.fault = 'truncated' THEN upper({role}) ELSE 'x' END"
     rows = F.expr("sort_array(collect_list(struct(number, turn, role, text, fault))) AS rows")
-    gathered = diagnosed.groupBy("conv_id", F.expr(f"number - (number - 1) % {size} AS first_row")).agg(rows)
+    gathered = diagnosed.groupBy("conv_id", F.expr(_first_row("number", size))).agg(rows)
     return gathered.withColumn("shape", F.expr(f"array_join(transform(rows, row -> {letter}), '')"))
 
 
-def _routes(parts: DataFrame, costs: EditCosts) -> DataFrame:
-    """The states ``before`` and ``after`` each stretch of the conversations that have several."""
+def _routes(summaries: DataFrame, rows: int, fan_in: int) -> DataFrame:
+    """The states ``before`` and ``after`` each of the ``summaries``, whose ``moves`` stand for up to ``rows`` rows.
 
-    @F.udf("array<struct<before: int, edits: string, cost: bigint, after: int>>", useArrow=True)
-    def summarise(shape: str) -> list[tuple]:
-        return costs.summary(shape)
+    Only ``fan_in`` of them meet in a bundle. Where a conversation has more, its bundles are summarised and routed
+    first, so even a trillion rows take just a few levels.
+    """
+    rows *= fan_in
+    listed = summaries.selectExpr("conv_id", _first_row("first_row", rows), "struct(first_row, moves) AS part")
+    bundles = listed.groupBy(*_STRETCH).agg(F.sort_array(F.collect_list("part")).alias("parts"))
+    routed, open_ended = _whole_and_other(store(bundles, "bundles"), f"size(parts) < {fan_in}")
+
+    @F.udf(_MOVES, useArrow=True)
+    def merge(parts: list) -> list[tuple]:
+        return merged_summary(_moves_of(parts))
 
     @F.udf("array<struct<first_row: bigint, before: int, after: int>>", useArrow=True)
-    def route(summaries: list) -> list[tuple]:
-        states = best_route([[Move(*move) for move in moves] for _, moves in summaries])
-        return [(first_row, *pair) for (first_row, _), pair in zip(summaries, states)]
+    def route(parts: list, before: int, after: int) -> list[tuple]:
+        return [(first_row, *pair) for (first_row, _), pair in zip(parts, best_route(_moves_of(parts), before, after))]
+
+    if not open_ended.isEmpty():
+        outer = _routes(open_ended.select(*_STRETCH, merge("parts").alias("moves")), rows, fan_in)
+        routed = routed.unionByName(join_summary(open_ended, outer, _STRETCH))
+    return store(routed.select("conv_id", F.inline(route("parts", "before", "after"))), "routes")
+
+
+def _first_row(number: str, rows: int) -> str:
+    return f"{number} - ({number} - 1) % {rows} AS first_row"
+
+
+def _whole_and_other(pieces: DataFrame, has_room: str) -> tuple[DataFrame, DataFrame]:
+    """The ``pieces`` that are a whole conversation, with its two ends as their states, and all the others."""
+    is_whole = F.expr(f"first_row = 1 AND {has_room}")
+    return pieces.where(is_whole).withColumns({"before": F.lit(START), "after": F.lit(END)}), pieces.where(~is_whole)
+
 
-    summarised = parts.select("conv_id", F.struct("first_row", summarise("shape").alias("moves")).alias("summary"))
-    gathered = summarised.groupBy("conv_id").agg(F.sort_array(F.collect_list("summary")).alias("summaries"))
-    return gathered.select("conv_id", F.inline(route("summaries")))
+def _moves_of(parts: list) -> list[list[Move]]:
+    return [[Move(*move) for move in moves] for _, moves in parts]
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

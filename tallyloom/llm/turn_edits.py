@@ -4,11 +4,11 @@ A *shape* has one letter per row: ``s``, ``u`` or ``a`` for its role and ``o`` f
 text is cut off, or ``x`` if the row must go. This code runs inside tasks.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from tallyloom.llm.edit_audits import Move, cheapest_paths
+from tallyloom.llm.edit_audits import Audit, Move, cheapest_paths
 
 KEEP, REROLE, DELETE, INSERT = "KRDI"
 
@@ -45,11 +45,7 @@ class EditCosts:
 
     def summary(self, shape: str) -> list[Move]:
         """All rows of ``shape`` as one step. In place of its audit, a move has one digit that sorts the same."""
-        moves = []
-        for before in _STATES:
-            ordered = sorted((audit, cost, after) for after, (cost, audit) in self.repairs(shape, before).items())
-            moves += [Move(before, str(rank), cost, after) for rank, (_, cost, after) in enumerate(ordered)]
-        return moves
+        return _as_one_step(lambda before: self.repairs(shape, before))
 
     @cached_property
     def _moves(self) -> dict[str, list[Move]]:
@@ -71,10 +67,15 @@ class EditCosts:
                 yield Move(state, KEEP, cost, AFTER_SYSTEM)
 
 
-def best_route(summaries: Sequence[Sequence[Move]]) -> list[tuple[int, int]]:
-    """The states before and after each stretch of a conversation on its best repair, from the stretches' summaries."""
-    route, state = [], START
-    for moves, digit in zip(summaries, str(cheapest_paths(summaries, START)[END][1])):
+def merged_summary(summaries: Sequence[Sequence[Move]]) -> list[Move]:
+    """Consecutive ``summaries`` as one, which is no larger than any of them could be."""
+    return _as_one_step(lambda before: cheapest_paths(summaries, before))
+
+
+def best_route(summaries: Sequence[Sequence[Move]], before: int, after: int) -> list[tuple[int, int]]:
+    """The states around each of some consecutive ``summaries`` on the best repair from ``before`` to ``after``."""
+    route, state = [], before
+    for moves, digit in zip(summaries, str(cheapest_paths(summaries, before)[after][1])):
         route.append((state, next(move.after for move in moves if (move.before, move.edits) == (state, digit))))
         state = route[-1][1]
     return route
@@ -89,3 +90,11 @@ def replay(shape: str, audit: Iterable[str], state: int) -> Iterator[tuple[str,
         yield edit, number, due if edit in (REROLE, INSERT) else None
         if edit != DELETE:
             state = AFTER_SYSTEM if (edit, row) == (KEEP, "s") else after
+
+
+def _as_one_step(paths_from: Callable[[int], dict[int, tuple[int, Audit | str]]]) -> list[Move]:
+    moves = []
+    for before in _STATES:
+        ordered = sorted((str(audit), cost, after) for after, (cost, audit) in paths_from(before).items())
+        moves += [Move(before, str(rank), cost, after) for rank, (_, cost, after) in enumerate(ordered)]
+    return moves

@@ -7,11 +7,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyloom.llm import edit_audits
+from tallyloom.llm import conversation_repair, edit_audits
 from tallyloom.llm.chat import check_turn_order
 from tallyloom.llm.conversation_repair import STRETCH_ROWS, plan_repairs
 from tallyloom.llm.edit_audits import Audit
-from tallyloom.llm.turn_edits import END, START, EditCosts
+from tallyloom.llm.turn_edits import END, START, EditCosts, best_route, merged_summary
 from tests.llm.repairs import cheapest_repair, expected_report
 from tests.support import rows_of, table
 
@@ -38,6 +38,34 @@ def test_no_other_edits_are_cheaper_or_sort_first(shape, costs):
     assert costs.repairs(shape, START)[END] == cheapest_repair(rows, costs)[:2]
 
 
+@settings(deadline=None, max_examples=200)
+@given(
+    st.lists(st.lists(st.text("suaoSUAOx", min_size=1, max_size=3), min_size=1, max_size=4), min_size=1, max_size=4),
+    st.builds(EditCosts, prices, prices, st.integers(1, 4), prices),
+)
+def test_summaries_of_summaries_lead_to_the_same_audit(bundles, costs):
+    summaries, audit = [[costs.summary(shape) for shape in bundle] for bundle in bundles], ""
+    for bundle, parts, ends in zip(bundles, summaries, best_route(list(map(merged_summary, summaries)), START, END)):
+        for shape, (before, after) in zip(bundle, best_route(parts, *ends)):
+            audit += costs.repairs(shape, before)[after][1]
+    assert audit == costs.repairs("".join(map("".join, bundles)), START)[END][1]
+
+
+def test_no_task_gathers_all_summaries_of_a_long_conversation(spark, monkeypatch):
+    store, largest = conversation_repair.store, []
+
+    def watched_store(rows, label):
+        stored = store(rows, label)
+        if label == "bundles":
+            largest.append(stored.selectExpr("max(size(parts))").first()[0])
+        return stored
+
+    monkeypatch.setattr(conversation_repair, "store", watched_store)
+    turns = spark.range(200).selectExpr("0L AS conv_id", "id AS turn", "'user' AS role", "concat(id, '.') AS text")
+    assert rows_of(plan_repairs(turns, stretch_rows=5).findings(), "audit") == [("KR" * 100,)]
+    assert largest == [5, 5, 2]
+
+
 @pytest.mark.parametrize(
     ("costs", "stretch_rows"), [(EditCosts(), STRETCH_ROWS), (EditCosts(), 3), (EditCosts(3, 3, 1, 1), 4)]
 )
