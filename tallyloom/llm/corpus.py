@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.llm.expressions import uniform
+from tallyloom.operators.joins import prefilter
 from tallyloom.schema import Columns, ddl, quoted
 from tallyloom.sources.inputs import input_path
 from tallyloom.sources.scratch import snapshot, snapshot_result
@@ -67,6 +68,11 @@ def rejoin(docs: DataFrame, results: DataFrame) -> DataFrame:
     return docs.select(row_key(docs), F.struct("*").alias("doc")).dropDuplicates(["key"]).join(results, "key")
 
 
+def narrowed_to(docs: DataFrame, results: DataFrame) -> DataFrame:
+    """``docs`` without most of those that no ``key`` of the stored ``results`` names, so a join moves few texts."""
+    return prefilter(docs, "doc_id", results.select("key.doc_id"))
+
+
 def unpack(rejoined: DataFrame, **columns: Column) -> DataFrame:
     """The documents of a ``rejoin``, with ``columns`` added or replaced. A new ``text`` also renews any ``n_chars``."""
     doc = F.col("doc")

@@ -1,12 +1,13 @@
 """The self-join of lines on their keys, which gives groups of candidates rather than pairs.
 
-A line has about one key for every two words, and most keys belong to no other line. A row for each would cost more
+A line has about two keys for every three words, and most keys belong to no other line. A row for each would cost more
 than the corpus itself. So a task packs all its keys for one bucket into a single row, and each bucket sorts them.
+Even packed they outweigh the corpus, so they travel in *waves*, each of which frees its disk before the next begins.
 """
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -16,13 +17,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.corpus import store
+from tallyloom.llm.corpus import store, store_result
 from tallyloom.llm.words import scramble, small_batches, string_bytes
-from tallyloom.operators.joins import join_summary
+from tallyloom.operators.joins import join_summary, prefilter
 
 KEYS_PER_BUCKET = 2**19
 # A key that more lines than this have in one batch is hot, and its lines are scattered over all buckets.
 HOT_KEY_LINES = 64
+# Sketches that fill no more than this are not worth another wave.
+MIN_WAVE_BYTES = 2**27
 
 # An entry is a key, then a bit that marks it as hot, then seven bits for the class of the line's length.
 _KEY_BYTES = 5
@@ -34,9 +37,18 @@ _CLASS_STARTS = np.unique(np.concat([np.arange(40), np.geomspace(40, 5000, 88).a
 _TAG_BYTES = 6
 
 
-def packed_keys(keys: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """The keys of each line, which lie between two ``offsets``, hashed and written as one short binary value."""
-    return _low_bytes(scramble(keys.view(np.uint64)), offsets, _KEY_BYTES)
+def packed_keys(keys: np.ndarray, offsets: np.ndarray, waves: int = 1) -> pa.Array:
+    """The keys of each line, which lie between two ``offsets``, hashed and written as one binary value per wave."""
+    hashes = scramble(keys.view(np.uint64))
+    dealt = ((hashes >> 48) * waves >> 16).astype(np.uint8)
+    shares = (np.flatnonzero(dealt == wave) for wave in range(waves))
+    packed = [_low_bytes(hashes[share], share.searchsorted(offsets), _KEY_BYTES) for share in shares]
+    return pa.StructArray.from_arrays(packed, [f"wave{wave}" for wave in range(waves)])
+
+
+def packed_type(waves: int = 1) -> str:
+    """The SQL type of :func:`packed_keys`."""
+    return f"struct<{', '.join(f'wave{wave}: binary' for wave in range(waves))}>"
 
 
 def tag_of(node: str) -> Column:
@@ -50,13 +62,36 @@ def candidate_groups(lines: DataFrame, least: float) -> DataFrame:
     ``lines`` has the ``node``, its number of ``words``, its :func:`packed_keys` as ``keys``, and ``n_keys``. Groups are
     named by their members, so lines that have many keys in common do not meet once for each.
     """
+    return store_result(partial(_named_groups, lines, least), "candidate-groups")
+
+
+def sketched_waves(groups: DataFrame, lines: DataFrame, room: int) -> list[DataFrame]:
+    """The members of ``groups`` with their ``node`` and, as ``payload``, their ``sketch`` from ``lines``.
+
+    A sketch is repeated in each of its groups, so whole groups are dealt into waves of about ``room`` bytes.
+    """
+    tagged = lines.select(tag_of("node"), "node", F.col("sketch").alias("payload"))
+    tagged = store(prefilter(tagged, "tag", groups.select("tag")), "candidate-sketches")
+    sizes = groups.join(tagged.selectExpr("tag", "16 + octet_length(payload) AS bytes"), "tag")
+    waves = math.ceil((sizes.agg(F.sum("bytes")).first()[0] or 1) / max(room, MIN_WAVE_BYTES))
+    return [groups.where(F.pmod("group", waves) == wave).join(tagged, "tag").drop("tag") for wave in range(waves)]
+
+
+def _named_groups(lines: DataFrame, least: float) -> DataFrame:
     partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = partitions * math.ceil((lines.agg(F.sum("n_keys")).first()[0] or 1) / partitions / KEYS_PER_BUCKET)
+    waves = lines.schema["keys"].dataType.names
+    wave_keys = (lines.agg(F.sum("n_keys")).first()[0] or 1) / len(waves)
+    buckets = partitions * math.ceil(wave_keys / partitions / KEYS_PER_BUCKET)
     pack = partial(_pack, buckets=buckets, hot_lines=HOT_KEY_LINES)
-    packs = lines.select("node", "words", "keys").mapInArrow(pack, "bucket int, entries binary, tags binary")
-    together = packs.repartitionById(partitions, "bucket").sortWithinPartitions("bucket")
-    members = together.mapInArrow(partial(_group_buckets, least=least), "group bigint, tag bigint, hot boolean")
-    members = store(members.distinct(), "line-groups")
+
+    def meet(wave: str) -> DataFrame:
+        keyed = lines.select("node", "words", F.col("keys")[wave].alias("keys"))
+        packs = keyed.mapInArrow(pack, "bucket int, entries binary, tags binary")
+        together = packs.repartitionById(partitions, "bucket").sortWithinPartitions("bucket")
+        return together.mapInArrow(partial(_group_buckets, least=least), "group bigint, tag bigint, hot boolean")
+
+    met = [store(meet(wave), "wave-groups") for wave in waves]
+    members = store(reduce(DataFrame.union, met).distinct(), "line-groups")
     # No bucket has seen all the lines of a hot key, so its group can only be named now.
     hot = members.where("hot")
     named = join_summary(hot, hot.groupBy("group").agg(F.expr("bit_xor(xxhash64(tag)) AS name")), ["group"])
@@ -67,6 +102,8 @@ def _pack(batches: Iterator[pa.RecordBatch], buckets: int, hot_lines: int) -> It
     for lines in batches:
         lines = lines.take(np.unique(lines["node"], return_index=True)[1])
         data, bounds = string_bytes(lines["keys"])
+        if not data:
+            continue
         keys, counts = _from_low_bytes(data, _KEY_BYTES), np.diff(bounds) // _KEY_BYTES
         nodes = np.repeat(lines["node"].to_numpy().view(np.uint64), counts)
         classes = _CLASS_STARTS.searchsorted(lines["words"], "right").view(np.uint64) - 1

@@ -1,9 +1,9 @@
 """Filters that narrow the search for similar lines and never lose a similar pair. This code runs inside tasks.
 
-They rest on one fact: an edit breaks at most two of a line's pairs of adjacent words, and an insertion only one.
+They rest on one fact: an edit breaks at most n of a line's runs of n adjacent words, and an insertion one fewer.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import cache
 from itertools import batched
 from math import isqrt
@@ -14,9 +14,9 @@ import pyarrow as pa
 from tallyloom.llm.linking import Alike
 from tallyloom.llm.words import Bags, Words, letters_and_digits, run_sums, scramble, string_bytes
 
-_TABLE_BITS = 22
-# About the logarithm of the number of words in a sample: what turns a count into a product of two counts.
-_SAMPLE_BITS = 20
+_TABLE_BITS = 18
+# Commonness is the logarithm of the occurrences in 2**20 words, so what is certain to occur has 20.
+_CERTAIN = 20
 _COMMONNESS_BITS = 6
 _BITMAP_BITS = 1024
 
@@ -26,29 +26,44 @@ def allowed_edits(longer: np.ndarray, least: float) -> np.ndarray:
     return np.floor(longer * (1 - least) + 1e-9).astype(np.int64)
 
 
+def count_grams(batches: Iterable[Words]) -> np.ndarray:
+    """Two tables of fixed size that count words and runs of three words by their hashes. Such tables can be added."""
+    counts = np.zeros((2, 2**_TABLE_BITS), np.int64)
+    for words in batches:
+        np.add.at(counts[0], _cell(words.hashes), 1)
+        np.add.at(counts[1], _cell(words.grams(3)), 1)
+    return counts
+
+
+def commonness_of(counts: np.ndarray) -> np.ndarray:
+    """The commonness of words and of stock phrases, from the tables of :func:`count_grams`."""
+    words, runs = counts
+    # Very many runs share each cell. Only what stands far above that noise is a stock phrase.
+    low, usual = np.percentile(runs, [16, 50])
+    phrases = np.where(runs >= usual + 6 * (usual - low) + 3, runs - usual, 0)
+    return np.ceil(np.log2(np.stack([words, phrases]) * (2**_CERTAIN / max(runs.sum(), 1)) + 1)).astype(np.uint8)
+
+
 def word_commonness(words: Words) -> np.ndarray:
-    """A table of fixed size that gives, by the hash of a word or of a recurring pair, the logarithm of its count."""
-    table = np.zeros(2**_TABLE_BITS, np.uint8)
-    for hashes, fewest in ((words.pairs, 3), (words.hashes, 1)):
-        grams, counts = np.unique(hashes, return_counts=True)
-        table[_cell(grams[counts >= fewest])] = np.ceil(np.log2(counts[counts >= fewest] + 1))
-    return table
+    """The commonness of words and of stock phrases within one batch of texts."""
+    return commonness_of(count_grams([words]))
 
 
 def signatures(words: Words, commonness: np.ndarray, least: float) -> pa.Array:
-    """Each line's rarest word pairs, one more than edits can break, so that any two similar lines share one.
+    """Each line's rarest runs of three words, one more than edits can break, so that any two similar lines share one.
 
     This prefix filter holds under any order that all lines use: ``commonness`` only keeps chance meetings few. Both
-    ends of a line count as words. Below a similarity of one half all pairs may break, and single words serve instead.
+    ends of a line count as words. Below a similarity of two thirds all such runs may break, and pairs serve instead;
+    below one half, single words do. In a large corpus, far more unrelated lines share those.
     """
-    lengths = words.lengths
-    grams, ranks = words.hashes, commonness[_cell(words.hashes)]
-    width = 2 if least >= 0.5 else 1
-    if width == 2:
-        grams, ranks = words.pairs, np.insert(ranks, words.offsets, commonness.max())
+    lengths, width = words.lengths, 1 + (least >= 1 / 2) + (least >= 2 / 3)
+    grams = words.grams(width)
+    each = np.insert(commonness[0][_cell(words.hashes)], np.repeat(words.offsets, width - 1), _CERTAIN)
+    ranks = sum(each[shift : shift + len(grams)] for shift in range(width))
+    if width == 3:
         # A stock phrase is far more common than its words would suggest.
-        seen = commonness[_cell(grams)]
-        ranks = np.maximum(ranks[:-1] + ranks[1:], (seen + _SAMPLE_BITS) * (seen > 0))
+        seen = commonness[1][_cell(grams)]
+        ranks = np.maximum(ranks, (seen + 2 * _CERTAIN) * (seen > 0))
     ordered = ranks.astype(np.uint64) << (64 - _COMMONNESS_BITS) | scramble(grams) >> _COMMONNESS_BITS
     bags = Bags.tally(ordered, lengths + width - 1)
 

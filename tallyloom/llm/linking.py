@@ -8,7 +8,7 @@ is linear too while they are few. A group with many can be postponed, for the ca
 
 import math
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -48,9 +48,9 @@ def link_or_postpone(members: DataFrame, judge: Judge) -> tuple[DataFrame, DataF
     return _link(members, judge, MAX_STRAY_BLOCKS)
 
 
-def merge_classes(classes: DataFrame, others: DataFrame) -> DataFrame:
-    """The classes that two tables of ``node`` and ``group`` form together."""
-    return _classes(classes.union(others).toDF("a", "b")).toDF("node", "group")
+def merge_classes(*classes: DataFrame) -> DataFrame:
+    """The classes that tables of ``node`` and ``group`` form together, where groups that share a node are one."""
+    return _classes(reduce(DataFrame.union, classes).toDF("a", "b")).toDF("node", "group")
 
 
 def hamming_judge(sketches: pa.Array, max_bits: int) -> Alike:

@@ -105,7 +105,7 @@ def _class_members(docs: DataFrame, likeness: Likeness) -> DataFrame:
         share_of_smaller=2 * likeness.threshold / (1 + likeness.threshold),
     )
     banded = texts.selectExpr("explode(bands) AS group", "node", "sketch AS payload")
-    confirmed = similar_classes(banded, fetch, similarity)
+    confirmed = similar_classes([banded], fetch, similarity)
     return signed.join(confirmed, "node", "left").select("key", F.coalesce("group", "node").alias("group"))
 
 

@@ -185,7 +185,7 @@ class Words:
     @cached_property
     def pairs(self) -> np.ndarray:
         """A number for each pair of adjacent words. Both ends of a text count as words, so n words have n + 1 pairs."""
-        return window_hashes(np.insert(self.hashes, self.offsets, STRIDE), 2)
+        return self.grams(2)
 
     @property
     def lengths(self) -> np.ndarray:
@@ -196,6 +196,10 @@ class Words:
         """The word hashes of one text."""
         return self.hashes[self.offsets[text] : self.offsets[text + 1]]
 
+    def grams(self, width: int) -> np.ndarray:
+        """A number for each run of ``width`` words, with ``width - 1`` fillers at both ends of each text."""
+        return window_hashes(np.insert(self.hashes, np.repeat(self.offsets, width - 1), STRIDE), width)
+
     def runs(self, starts: np.ndarray, counts: np.ndarray | int) -> pa.Array:
         """``counts`` words from each of ``starts``, joined by single spaces."""
         text, bounds = string_bytes(pc.binary_join_element_wise(self.spellings, "", " "))

@@ -9,6 +9,8 @@ from tallyloom.schema import quoted
 from tallyloom.sources.scratch import snapshot
 
 PARTNERS_PER_SHARE = 100
+# The bitmap of a prefilter has at most this many numbers of 64 bits.
+MAX_BITMAP_CELLS = 2**19
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -23,6 +25,23 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: st
     return rows.join(summary.withColumnsRenamed(aliases), F.expr(same_key), how).drop(*aliases.values())
 
 
+def prefilter(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """All ``rows`` whose ``column`` is among the one-column ``keys``, null included, and a few of the others.
+
+    A bitmap of the keys' hashes travels to the rows, so those that it rules out are never shuffled. Its size is
+    bounded: with many millions of keys it only lets more rows pass. ``keys`` is read twice.
+    """
+    cells = min(keys.count() // 2 + 1, MAX_BITMAP_CELLS)
+    hashed = f"xxhash64({quoted(column)})"
+    cell, bit = F.expr(f"pmod({hashed} >> 6, {cells})"), f"int({hashed} & 63)"
+    typed = keys.toDF("key").select(F.col("key").cast(rows.schema[column].dataType).alias(column))
+    marks = typed.select(cell.alias("cell"), F.expr(f"shiftleft(1L, {bit}) AS bits"))
+    blanks = rows.sparkSession.range(cells, numPartitions=1).selectExpr("id", "0L")
+    merged = marks.union(blanks).groupBy("cell").agg(F.bit_or("bits").alias("bits"))
+    bitmap = merged.selectExpr("sort_array(collect_list(struct(cell, bits))).bits").scalar()
+    return rows.where(F.bit_get(F.get(bitmap, cell.cast("int")), F.expr(bit)) == 1)
+
+
 def join_fanning_out(rows: DataFrame, partners: DataFrame, key: str, share_size: int = PARTNERS_PER_SHARE) -> DataFrame:
     """An inner join to a stored table in which one ``key`` may have very many ``partners``.
 

@@ -69,6 +69,27 @@ def test_the_filters_stop_unrelated_lines():
     assert not sketch_judge(sketches(words), 0.8)(np.arange(199), np.arange(1, 200)).any()
 
 
+def test_unrelated_lines_from_one_vocabulary_seldom_meet():
+    chance, vocabulary = random.Random(1), prose("vocabulary", 300).split()
+    words = Words.split(pa.array([" ".join(chance.choices(vocabulary, k=50)) for _ in range(4000)]))
+    _, holders = np.unique(signatures(words, word_commonness(words), 0.8).flatten(), return_counts=True)
+    assert holders[holders > 1].sum() < 4000
+
+
+def test_many_waves_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(line_candidates, "MIN_WAVE_BYTES", 1)
+    lines, waves = [edited(prose(n % 4, 30), n, 1 + n % 5) for n in range(40)], []
+
+    def in_small_waves(groups, sketched, room):
+        waves.extend(line_candidates.sketched_waves(groups, sketched, 16 * groups.count()))
+        return waves
+
+    monkeypatch.setattr(fuzzy_lines, "sketched_waves", in_small_waves)
+    groups = classes_of(range(len(lines)), lambda a, b: similar(lines[a].split(), lines[b].split(), 0.8))
+    left = find_repeated_lines(documents(spark, list(enumerate(lines)))).remaining()
+    assert len(waves) == 3 and rows_of(left, "doc_id") == [(members[0],) for members in groups]
+
+
 def test_a_fingerprint_is_the_majority_of_its_features():
     features, counts = np.arange(1000, dtype=np.uint64), np.array([1, 2, 255, 256, 486])
     votes = np.split(simhashes(features, np.ones(1000, int)), np.cumsum(counts)[:-1])

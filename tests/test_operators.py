@@ -241,3 +241,12 @@ def test_components_of_a_long_chain_a_star_and_loners(spark):
     found = connected_components(spark.range(302).toDF("node"), table(spark, "a bigint, b bigint", edges))
     members = found.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("members"))
     assert rows_of(members, "members") == [(list(group),) for group in (chain, star, *([node] for node in loners))]
+
+
+@pytest.mark.parametrize(("cells", "most"), [(joins.MAX_BITMAP_CELLS, 400), (4, 2500)])
+def test_a_prefilter_keeps_every_match_whatever_its_size(spark, monkeypatch, cells, most):
+    monkeypatch.setattr(joins, "MAX_BITMAP_CELLS", cells)
+    rows, wanted = spark.range(5000).selectExpr("nullif(id, 1) AS id"), [(None,), *zip(range(0, 5000, 50))]
+    passed = rows_of(joins.prefilter(rows, "id", table(spark, "wanted int", wanted)))
+    assert set(wanted) <= set(passed) and len(passed) < most
+    assert joins.prefilter(rows, "id", table(spark, "wanted int", [])).isEmpty()
