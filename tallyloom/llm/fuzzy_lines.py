@@ -155,9 +155,11 @@ def _with_near_copies(docs: DataFrame, kept: DataFrame, lines: DataFrame, likene
     losses = shares.groupBy("key").agg(largest, F.sum("words").alias("words")).where("10 * loss.words >= words")
     restored = losses.join(kept, "key").select("key", "loss.owner", F.concat("keep", "loss.lost").alias("keep"))
     restored = store(restored, "restored-lines")
-    copies = rejoin(docs, restored).select("key", "keep", "owner", _shortened_text().alias("copy"))
+    copies = rejoin(narrowed_to(docs, restored), restored)
+    copies = copies.select("key", "keep", "owner", _shortened_text().alias("copy"))
     owners = store(kept.join(restored.selectExpr("owner AS key"), "key", "left_semi"), "owners")
-    originals = rejoin(docs, owners).select(F.col("key").alias("owner"), _shortened_text().alias("original"))
+    originals = rejoin(narrowed_to(docs, owners), owners)
+    originals = originals.select(F.col("key").alias("owner"), _shortened_text().alias("original"))
     spared = join_summary(copies, originals, ["owner"]).where(are_near_copies("copy", "original", likeness))
     merged = kept.join(spared.selectExpr("key", "keep AS restored"), "key", "left")
     return merged.select("key", F.coalesce("restored", "keep").alias("keep"))

@@ -11,10 +11,11 @@ from hypothesis import strategies as st
 from tallyloom.llm import fuzzy_lines, line_candidates, linking
 from tallyloom.llm.fuzzy_lines import find_repeated_lines
 from tallyloom.llm.line_filters import count_edits, signatures, sketch_judge, sketches, within_edits, word_commonness
+from tallyloom.llm.near_duplicates import Likeness
 from tallyloom.llm.simhash import BITS, BLOCKS, block_keys, simhashes
 from tallyloom.llm.words import Words, letters_and_digits
 from tests.llm.support import classes_of, documents, edited, prose
-from tests.support import rows_of
+from tests.support import recorded_shuffles, rows_of
 
 
 def edit_distance(left, right):
@@ -145,6 +146,15 @@ def test_the_first_line_of_each_connected_group_stays(spark):
     assert rows_of(find_repeated_lines(docs).report(), "doc_id", "text") == expected
 
 
+def test_sparing_near_copies_needs_no_shuffle_as_large_as_the_texts(spark, as_if_large):
+    texts = [f"{prose(n, 900)}\n{prose(-n, 10)}" for n in range(1, 1500)]
+    docs = documents(spark, list(enumerate([*texts, f"{prose(1, 900)}\n{prose('tail', 10)}"])))
+    with recorded_shuffles(spark) as written:
+        found = find_repeated_lines(docs, spare=Likeness())
+    assert found.kept.where("size(keep) = 2").count() == 1500
+    assert 0 < max(written) < 0.6 * sum(map(len, texts))
+
+
 def test_odd_rows(spark):
     long, many = prose(1, 100_000), "\n".join(f"row {n}" for n in range(30_000))
     rows = [(None, "Hello"), (1, None), (2, ""), (3, "hello!\n\n--\nHELLO\nbye"), (4, "twice"), (4, "twice")]

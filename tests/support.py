@@ -5,6 +5,7 @@ import random
 from contextlib import contextmanager
 from itertools import count, takewhile
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -56,6 +57,21 @@ def recorded_plans(spark):
     plans += [execution.physicalPlanDescription() for execution in recent]
 
 
+@contextmanager
+def recorded_shuffles(spark):
+    """Gives a list that, after the block, holds the bytes that each stage run inside it wrote to a shuffle."""
+    context, group, written = spark.sparkContext, uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield written
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    written += [status.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages if tracker.getStageInfo(stage)]
+
+
 def run_sql(sql, data_dir):
     """The result of DuckDB SQL over the input tables."""
     with duckdb.connect() as database:
