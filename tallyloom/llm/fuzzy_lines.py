@@ -14,13 +14,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.corpus import bounded_sample, narrowed_to, rejoin, row_key, store, store_result, unpack
+from tallyloom.llm.corpus import narrowed_to, rejoin, row_key, store, store_result, unpack
 from tallyloom.llm.expressions import let, lines_of, pick_lines
 from tallyloom.llm.line_candidates import candidate_groups, packed_keys, packed_type, sketched_waves
-from tallyloom.llm.line_filters import edit_judge, signatures, sketch_judge, sketches, word_commonness
+from tallyloom.llm.line_filters import commonness_of, edit_judge, signatures, sketch_judge, sketches
 from tallyloom.llm.near_duplicates import Likeness, are_near_copies
 from tallyloom.llm.simhash import BLOCKS, block_keys, simhashes
 from tallyloom.llm.verification import Similarity, similar_classes
+from tallyloom.llm.word_counts import count_corpus
 from tallyloom.llm.words import Words, letters_and_digits, per_text
 from tallyloom.operators.joins import join_summary, prefilter
 from tallyloom.sources.scratch import discard
@@ -104,11 +105,9 @@ def _kept_lines(docs: DataFrame, least: float, spare: Likeness | None) -> DataFr
     return _with_near_copies(docs, store(kept, "kept-lines"), join_summary(occurrences, owners, ["node"]), spare)
 
 
-def _commonness(docs: DataFrame, documents: int = 3000, chars: int = 3000) -> np.ndarray:
-    """How common words and pairs are. That affects the work of the search and never its result, so a sample serves."""
-    sample = bounded_sample(docs.select("doc_id", F.substring("text", 1, chars).alias("text")), documents, "doc_id")
-    texts = pa.array(["", *(row.text for row in sample.collect())], pa.string())
-    return word_commonness(Words.split(texts, letters_and_digits))
+def _commonness(docs: DataFrame) -> np.ndarray:
+    """How common words and stock phrases are in all of ``docs``."""
+    return commonness_of(count_corpus(docs))
 
 
 def _fingerprinted_lines(docs: DataFrame, least: float) -> DataFrame:

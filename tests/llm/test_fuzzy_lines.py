@@ -91,6 +91,12 @@ def test_many_waves_lose_no_link(spark, monkeypatch):
     assert len(waves) == 3 and rows_of(left, "doc_id") == [(members[0],) for members in groups]
 
 
+def test_commonness_counts_every_document(spark):
+    texts = [None, "", *(prose(n, 5) for n in range(4000))]
+    counted = fuzzy_lines._commonness(documents(spark, list(enumerate(texts))).repartition(5))
+    assert np.array_equal(counted, word_commonness(Words.split(pa.array(texts), letters_and_digits)))
+
+
 def test_a_fingerprint_is_the_majority_of_its_features():
     features, counts = np.arange(1000, dtype=np.uint64), np.array([1, 2, 255, 256, 486])
     votes = np.split(simhashes(features, np.ones(1000, int)), np.cumsum(counts)[:-1])
