@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+import corpus_pipeline
 from tallyloom.llm import fuzzy_lines, line_candidates, linking
 from tallyloom.llm.fuzzy_lines import find_repeated_lines
 from tallyloom.llm.line_filters import count_edits, signatures, sketch_judge, sketches, within_edits, word_commonness
@@ -97,6 +98,13 @@ def test_commonness_counts_every_document(spark):
     assert np.array_equal(counted, word_commonness(Words.split(pa.array(texts), letters_and_digits)))
 
 
+def test_the_pipeline_counts_long_texts_to_their_end(spark, monkeypatch):
+    texts, commonness, counted = [prose(n, 2000) for n in range(3)], fuzzy_lines._commonness, []
+    monkeypatch.setattr(fuzzy_lines, "_commonness", lambda docs: counted.append(commonness(docs)) or counted[-1])
+    assert corpus_pipeline.deduplicate_lines(spark, documents(spark, list(enumerate(texts))), "").count() == 3
+    assert np.array_equal(counted, [word_commonness(Words.split(pa.array(texts), letters_and_digits))])
+
+
 def test_a_fingerprint_is_the_majority_of_its_features():
     features, counts = np.arange(1000, dtype=np.uint64), np.array([1, 2, 255, 256, 486])
     votes = np.split(simhashes(features, np.ones(1000, int)), np.cumsum(counts)[:-1])
