@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import clock
-from tallyloom.operators.joins import join_summary
+from tallyloom.operators.joins import join_summary, prefilter
 from tallyloom.operators.mutations import update
 from tallyloom.plans.payroll.tables import LOGS, PROJECTS
 from tallyloom.schema import Table
@@ -32,8 +32,9 @@ def judge_closures(projects: DataFrame, logs: DataFrame, requests: DataFrame | N
     """
     logs = logs.where("project_id IS NOT NULL")
     if requests is not None:
-        requests = requests.select("project_id").distinct()
-        logs = join_summary(logs, requests, ["project_id"])
+        requests = snapshot(requests.select("project_id").distinct(), "closing-requests")
+        # A join would send all logs of a project to one task. What else passes here is left out of the facts below.
+        logs = prefilter(logs, "project_id", requests)
     work = [F.expr("sum(work_hours) AS work_hours"), F.expr("max(work_date) AS work_date")]
     contributions = snapshot(logs.groupBy("project_id", "employee_id").agg(*work), "contributions")
     effort = contributions.groupBy("project_id").agg(*work, F.expr("nullif(count(employee_id), 0) AS heads"))

@@ -13,7 +13,7 @@ from tallyloom.plans.payroll.books import open_books
 from tallyloom.plans.payroll.tables import POSTED, RATE_HISTORY
 from tallyloom.sources.inputs import read_inputs
 from tallyloom.sources.loading import enforce
-from tests.support import InputFolder, rows_of, table
+from tests.support import InputFolder, recorded_shuffles, rows_of, table
 
 NOW = datetime(2024, 12, 20, 18)
 TODAY = NOW.date()
@@ -132,6 +132,21 @@ def test_only_requested_projects_are_closed(spark, books, warehouse):
     assert rows_of(warehouse.read("projects"), "id", "is_active") == [("asked", False), ("spared", True)]
 
 
+def test_the_logs_of_a_large_project_are_summed_before_any_shuffle(spark, as_if_large):
+    projects = table(spark, "id string, estimated_time int, is_active boolean", [("p0", 10**6, True), ("p1", 9, True)])
+    logs = spark.range(200_000).selectExpr(
+        "concat('p', id % 2) AS project_id",
+        "string(id % 3) AS employee_id",
+        "1 AS work_hours",
+        f"date_sub(DATE '{TODAY}', int(id % 9973)) AS work_date",
+    )
+    with recorded_shuffles(spark) as written:
+        outcomes = closing.judge_closures(projects, logs, table(spark, "project_id string", [("p0",), (None,)]))
+        judged = rows_of(outcomes, "project_id", "employee_id", "outcome", "bonus_hours", "work_date")
+    assert judged == [(None, None, "unknown", None, None), *(("p0", who, "closed", 16, TODAY) for who in "012")]
+    assert 0 < max(written) < 50_000
+
+
 def test_overtime_and_rankings_as_sql_table_functions(spark, books):
     logs = [
         log("a", "p", 160),
