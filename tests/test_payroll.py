@@ -1,6 +1,7 @@
 """Rates, entries, bonuses and salaries on hand-computed cases."""
 
 import json
+import re
 from datetime import date, datetime, timedelta
 from functools import partial
 from pathlib import Path
@@ -8,12 +9,12 @@ from pathlib import Path
 import pytest
 
 from tallyloom.operators.checks import IntegrityError
-from tallyloom.plans.payroll import closing, history, queries, reports
+from tallyloom.plans.payroll import closing, history, queries, reports, run
 from tallyloom.plans.payroll.books import open_books
 from tallyloom.plans.payroll.tables import POSTED, RATE_HISTORY
 from tallyloom.sources.inputs import read_inputs
 from tallyloom.sources.loading import enforce
-from tests.support import InputFolder, recorded_shuffles, rows_of, table
+from tests.support import InputFolder, recorded_plans, recorded_shuffles, rows_of, table
 
 NOW = datetime(2024, 12, 20, 18)
 TODAY = NOW.date()
@@ -147,6 +148,17 @@ def test_the_logs_of_a_large_project_are_summed_before_any_shuffle(spark, as_if_
     assert 0 < max(written) < 50_000
 
 
+def test_a_delivery_closes_projects_without_joining_the_logs(spark, books, warehouse):
+    projects = [{"id": name, "estimated_time": 5, "is_active": True} for name in ("asked", "spared")]
+    data_dir = books({}, projects, [log("a", "asked", 1), log("a", "spared", 1)])
+    with recorded_plans(spark) as plans:
+        run.take_delivery(warehouse, data_dir, table(spark, "project_id string", [("asked",)]))
+    (summing,) = [plan for plan in plans if re.search(r"Arguments: \S*/contributions-", plan)]
+    assert "Join" not in summing
+    accounts = run.project_accounts(warehouse.current())
+    assert rows_of(accounts, "project_id", "closed_in", "stored_hours") == [("asked", 1, 4), ("spared", None, 1)]
+
+
 def test_overtime_and_rankings_as_sql_table_functions(spark, books):
     logs = [
         log("a", "p", 160),
