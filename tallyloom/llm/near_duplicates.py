@@ -10,8 +10,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.corpus import rejoin, row_key, store, store_result, unpack
+from tallyloom.llm.corpus import narrowed_to, rejoin, row_key, store, store_result, unpack
 from tallyloom.llm.dart_minhash import dart_signatures
+from tallyloom.llm.line_candidates import candidate_groups, packed_keys, packed_type, tag_of
 from tallyloom.llm.linking import Alike, hamming_judge
 from tallyloom.llm.verification import Similarity, similar_classes
 from tallyloom.llm.words import Bags, Words, binary_rows, per_text, scramble, slices, window_hashes
@@ -88,13 +89,13 @@ def are_near_copies(left: Column | str, right: Column | str, likeness: Likeness
 
 
 def _class_members(docs: DataFrame, likeness: Likeness) -> DataFrame:
-    sign = per_text(partial(_sign, likeness=likeness), "struct<node: bigint, bands: array<bigint>, sketch: binary>")
+    sign = per_text(partial(_sign, likeness=likeness), f"struct<node: bigint, keys: {packed_type()}, sketch: binary>")
     signed = store(docs.select(row_key(docs), sign("text").alias("signed")).select("key", "signed.*"), "signatures")
     texts = store(signed.where("sketch IS NOT NULL").dropDuplicates(["node"]), "distinct-signatures")
 
     def fetch(nodes: DataFrame) -> DataFrame:
         wanted = store(nodes.join(texts.select("node", "key"), "node"), "wanted-texts")
-        found = docs.select(row_key(docs), "text").join(wanted, "key")
+        found = narrowed_to(docs, wanted).select(row_key(docs), "text").join(wanted, "key")
         return found.selectExpr("node", "text AS payload").dropDuplicates(["node"])
 
     similarity = Similarity(
@@ -104,7 +105,9 @@ def _class_members(docs: DataFrame, likeness: Likeness) -> DataFrame:
         share_of_larger=likeness.threshold,
         share_of_smaller=2 * likeness.threshold / (1 + likeness.threshold),
     )
-    banded = texts.selectExpr("explode(bands) AS group", "node", "sketch AS payload")
+    # Most bands belong to one text alone, so they meet without their sketches. Texts of any two lengths may meet.
+    groups = candidate_groups(texts.withColumns({"words": F.lit(1), "n_keys": F.lit(likeness.bands)}), least=0)
+    banded = groups.join(texts.select(tag_of("node"), "node", F.col("sketch").alias("payload")), "tag").drop("tag")
     confirmed = similar_classes([banded], fetch, similarity)
     return signed.join(confirmed, "node", "left").select("key", F.coalesce("group", "node").alias("group"))
 
@@ -129,7 +132,7 @@ def _sign(texts: pa.Array, likeness: Likeness) -> pa.Array:
     sketches = np.packbits(np.pad(bits, ((0, 0), (0, -bits.shape[1] % 64))), axis=1)
     fields = {
         "node": pa.array(words.digests()),
-        "bands": pa.FixedSizeListArray.from_arrays(keys.view(np.int64), likeness.bands).cast(pa.list_(pa.int64())),
+        "keys": packed_keys(keys, likeness.bands * np.arange(len(texts) + 1)),
         "sketch": binary_rows(sketches, missing=words.lengths == 0),
     }
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -9,7 +9,7 @@ from tallyloom.llm import linking
 from tallyloom.llm.dart_minhash import dart_signatures
 from tallyloom.llm.near_duplicates import find_near_duplicates
 from tests.llm.support import classes_of, documents, edited, prose
-from tests.support import rows_of
+from tests.support import recorded_shuffles, rows_of
 
 
 def shingles(text):
@@ -44,6 +44,15 @@ def test_classes_equal_brute_force_around_the_threshold(spark, monkeypatch, bloc
     assert rows_of(found.survivors(), "doc_id") == [(members[0],) for members in expected]
 
 
+def test_only_the_texts_of_suspects_are_shuffled(spark, as_if_large):
+    texts = [prose(n, 500) for n in range(400)]
+    docs = documents(spark, list(enumerate([*texts, edited(texts[0], 1, 2)])))
+    with recorded_shuffles(spark) as written:
+        found = find_near_duplicates(docs)
+    assert rows_of(found.classes().where("class_size > 1")) == [(0, 0, 2), (400, 0, 2)]
+    assert 0 < sum(written) < 0.5 * sum(map(len, texts))
+
+
 def test_odd_rows(spark):
     text, long = prose(1, 50), prose(2, 400_000)
     rows = [(1, None), (2, ""), (3, " \n"), (4, "a b"), (5, "A\tb "), (6, "a b c"), (None, text), (7, text), (7, text)]
