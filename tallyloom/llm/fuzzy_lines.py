@@ -5,6 +5,7 @@ Blocks that are long enough to keep unrelated lines apart cannot reach down to a
 all bits may differ. For those pairs each line is also joined on its rarest runs of three words, which lose none.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,7 +23,7 @@ from tallyloom.llm.near_duplicates import Likeness, are_near_copies
 from tallyloom.llm.simhash import BLOCKS, block_keys, simhashes
 from tallyloom.llm.verification import Similarity, similar_classes
 from tallyloom.llm.word_counts import count_corpus
-from tallyloom.llm.words import Words, letters_and_digits, per_text
+from tallyloom.llm.words import Words, letters_and_digits, slices, small_batches, unfold
 from tallyloom.operators.joins import join_summary, prefilter
 from tallyloom.sources.scratch import discard
 
@@ -114,25 +115,35 @@ def _fingerprinted_lines(docs: DataFrame, least: float) -> DataFrame:
     """Every line with a word: its place, the hash of its words as ``node``, its ``sketch`` and the ``keys`` to join."""
     commonness = _commonness(docs)
 
-    def fingerprint(lines: pa.Array) -> pa.Array:
+    def fingerprint(lines: pa.Array) -> dict[str, pa.Array]:
         words = Words.split(lines, letters_and_digits)
         blocks, rare_runs = block_keys(simhashes(words.pairs, words.lengths + 1)), signatures(words, commonness, least)
         offsets = rare_runs.offsets.to_numpy()
         keys = np.insert(rare_runs.values.to_numpy(), np.repeat(offsets[:-1], BLOCKS), blocks.ravel())
-        fields = {
+        plain = pc.match_substring_regex(lines, "[0-9A-Za-z]")
+        return {
             "node": pa.array(words.digests()),
             "words": pa.array(words.lengths, pa.int32()),
             "sketch": sketches(words),
             "keys": packed_keys(keys, offsets + BLOCKS * np.arange(len(offsets)), _KEY_WAVES),
-            "n_keys": pc.add(rare_runs.value_lengths(), BLOCKS),
+            "n_keys": pa.array(np.diff(offsets) + BLOCKS, pa.int32()),
+            # Spark decides what is a letter beyond ASCII, as it does when it shortens the texts.
+            "unsure": lines.take(pc.if_else(plain, None, np.arange(len(lines)))),
         }
-        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
-    fields = f"struct<node: bigint, words: int, sketch: binary, keys: {packed_type(_KEY_WAVES)}, n_keys: bigint>"
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "text"):
+            listed = pc.split_pattern(batch["text"].cast(pa.string()).fill_null(""), "\n")
+            doc, position = unfold(listed.value_lengths().to_numpy())
+            places = {"key": batch["key"].take(doc), "position": position.astype(np.int32)}
+            lines = listed.flatten()
+            for part in slices(lines):
+                yield pa.record_batch({name: place[part] for name, place in places.items()} | fingerprint(lines[part]))
+
     keyed = docs.select(row_key(docs), "text")
-    lines = keyed.select("key", F.posexplode(lines_of(F.col("text"))).alias("position", "line"))
-    printed = lines.where(F.col("line").rlike(_WORDED)).withColumn("print", per_text(fingerprint, fields)("line"))
-    return printed.select("key", "position", "print.*")
+    fields = f"position int, node bigint, words int, sketch binary, keys {packed_type(_KEY_WAVES)}, n_keys int"
+    printed = keyed.mapInArrow(split, f"key {keyed.dtypes[0][1]}, {fields}, unsure string")
+    return printed.where(F.col("unsure").isNull() | F.col("unsure").rlike(_WORDED)).drop("unsure")
 
 
 def _with_text(docs: DataFrame, lines: DataFrame) -> DataFrame:

@@ -12,12 +12,13 @@ import numpy as np
 import pyarrow as pa
 
 from tallyloom.llm.linking import Alike
-from tallyloom.llm.words import Bags, Words, letters_and_digits, run_sums, scramble, string_bytes
+from tallyloom.llm.words import Words, letters_and_digits, string_bytes
 
 _TABLE_BITS = 18
 # Commonness is the logarithm of the occurrences in 2**20 words, so what is certain to occur has 20.
 _CERTAIN = 20
 _COMMONNESS_BITS = 6
+_SIGNATURE_BITS = 44
 _BITMAP_BITS = 1024
 
 
@@ -64,15 +65,19 @@ def signatures(words: Words, commonness: np.ndarray, least: float) -> pa.Array:
         # A stock phrase is far more common than its words would suggest.
         seen = commonness[1][_cell(grams)]
         ranks = np.maximum(ranks, (seen + 2 * _CERTAIN) * (seen > 0))
-    ordered = ranks.astype(np.uint64) << (64 - _COMMONNESS_BITS) | scramble(grams) >> _COMMONNESS_BITS
-    bags = Bags.tally(ordered, lengths + width - 1)
+    # One sort orders the runs of all lines: by line, then by commonness, then by hash.
+    sizes, hash_bits = lengths + width - 1, _SIGNATURE_BITS - _COMMONNESS_BITS
+    firsts = np.arange(len(lengths) + 1, dtype=np.uint64) << _SIGNATURE_BITS
+    ordered = np.repeat(firsts[:-1], sizes) | ranks.astype(np.uint64) << hash_bits | grams >> (64 - hash_bits)
+    ordered.sort()
 
     only_equals = (lengths == 0) | (allowed_edits(lengths + 1, least) == 0)
-    needed = np.where(only_equals, 0, allowed_edits(width * lengths, least) + 1)
-    before = np.cumulative_sum(bags.counts, include_initial=True)
-    chosen = before[:-1] < np.repeat(before[bags.offsets[:-1]] + needed, np.diff(bags.offsets))
-    offsets = np.cumulative_sum(run_sums(chosen, bags.offsets), include_initial=True)
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), bags.elements[chosen].view(np.int64))
+    needed = np.where(only_equals, 0, np.minimum(allowed_edits(width * lengths, least) + 1, sizes))
+    chosen = np.repeat(np.tile([True, False], len(lengths)), np.column_stack([needed, sizes - needed]).ravel())
+    chosen[1:] &= ordered[1:] != ordered[:-1]
+    rarest = ordered[chosen]
+    offsets = rarest.searchsorted(firsts).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, (rarest & (2**_SIGNATURE_BITS - 1)).view(np.int64))
 
 
 def sketches(words: Words) -> pa.Array:

@@ -189,5 +189,10 @@ def test_odd_rows(spark):
     assert rows_of(found.remaining(), "doc_id") == [(3,), (4,), (5,), (7,)]
 
 
+def test_lines_without_ascii_letters(spark):
+    docs = documents(spark, [(1, "привет мир\n— …\n"), (2, "— …\r\nПривет, мир!\n\n你好")])
+    assert rows_of(find_repeated_lines(docs).report()) == [(1, "привет мир\n— …\n", 1, 0), (2, "— …\r\n\n你好", 1, 1)]
+
+
 def test_no_documents(spark):
     assert find_repeated_lines(documents(spark, [])).report().isEmpty()
