@@ -40,10 +40,10 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def store(rows: DataFrame, label: str) -> DataFrame:
+def store(rows: DataFrame, label: str, dictionaries: bool = True) -> DataFrame:
     """Compute ``rows`` into the shared checkpoint folder, where they outlive both their shuffles and any executor."""
     with releasing_shuffles(rows.sparkSession):
-        return snapshot(rows, label)
+        return snapshot(rows, label, dictionaries)
 
 
 def store_result(build: Callable[[], DataFrame], label: str) -> DataFrame:

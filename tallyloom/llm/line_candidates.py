@@ -6,7 +6,7 @@ Even packed they outweigh the corpus, so they travel in *waves*, each of which f
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
@@ -35,6 +35,8 @@ _HOT = np.uint64(128)
 _CLASS_STARTS = np.unique(np.concat([np.arange(40), np.geomspace(40, 5000, 88).astype(int), [2**40]]))
 # Lines travel under the last bytes of their node. Two that share these only become candidates together.
 _TAG_BYTES = 6
+_BUNDLE = pa.schema({"node": pa.int64(), "words": pa.int32(), "keys": pa.binary()})
+_BUNDLE_BYTES_PER_PACK = 2**20
 
 
 def packed_keys(keys: np.ndarray, offsets: np.ndarray, waves: int = 1) -> pa.Array:
@@ -46,6 +48,15 @@ def packed_keys(keys: np.ndarray, offsets: np.ndarray, waves: int = 1) -> pa.Arr
     return pa.StructArray.from_arrays(packed, [f"wave{wave}" for wave in range(waves)])
 
 
+def bundled_keys(nodes: pa.Array, words: pa.Array, packed: pa.Array) -> pa.Array:
+    """The :func:`packed_keys` of some lines, all in the row of the first, so that Spark moves them as one value."""
+    distinct = np.unique(nodes, return_index=True)[1]
+    waves = (pa.record_batch([nodes, words, keys], _BUNDLE).take(distinct) for keys in packed.flatten())
+    bundles = [pa.array([wave.serialize().to_pybytes()]) for wave in waves]
+    first = pa.StructArray.from_arrays(bundles, fields=list(packed.type))
+    return pa.concat_arrays([first, pa.nulls(len(nodes) - 1, packed.type)])
+
+
 def packed_type(waves: int = 1) -> str:
     """The SQL type of :func:`packed_keys`."""
     return f"struct<{', '.join(f'wave{wave}: binary' for wave in range(waves))}>"
@@ -62,7 +73,24 @@ def candidate_groups(lines: DataFrame, least: float) -> DataFrame:
     ``lines`` has the ``node``, its number of ``words``, its :func:`packed_keys` as ``keys``, and ``n_keys``. Groups are
     named by their members, so lines that have many keys in common do not meet once for each.
     """
-    return store_result(partial(_named_groups, lines, least), "candidate-groups")
+    waves = [lines.select("node", "words", keys) for keys in _keys_by_wave(lines)]
+    names = F.xxhash64("tags"), F.expr("bit_xor(xxhash64(tag))")
+    return store_result(lambda: _named_groups(_meetings(lines, least, waves, _pack), *names), "candidate-groups")
+
+
+def merged_groups(lines: DataFrame, least: float) -> DataFrame:
+    """Like :func:`candidate_groups` for :func:`bundled_keys`, but groups with the same first and last tag are one.
+
+    Each key of a family of near copies is held by a slightly different part of it. Merged, the family meets a few times
+    and not once for each key. No pair is lost, and unrelated groups seldom have two members in common.
+    """
+    keys = _keys_by_wave(lines)
+    # A wave reads only its part of each stored file, so one task takes as many files as there are waves.
+    tasks = max(len(lines.inputFiles()) // len(keys), lines.sparkSession.sparkContext.defaultParallelism)
+    waves = [lines.select(wave).where("keys IS NOT NULL").coalesce(tasks) for wave in keys]
+    names = F.expr("xxhash64(array_min(tags), array_max(tags))"), F.expr("xxhash64(max(tag), min(tag))")
+    meet = partial(_meetings, lines, least, waves, _pack_bundles)
+    return store_result(lambda: _named_groups(meet(), *names), "candidate-groups")
 
 
 def sketched_waves(groups: DataFrame, lines: DataFrame, room: int) -> list[DataFrame]:
@@ -71,31 +99,49 @@ def sketched_waves(groups: DataFrame, lines: DataFrame, room: int) -> list[DataF
     A sketch is repeated in each of its groups, so whole groups are dealt into waves of about ``room`` bytes.
     """
     tagged = lines.select(tag_of("node"), "node", F.col("sketch").alias("payload"))
-    tagged = store(prefilter(tagged, "tag", groups.select("tag")), "candidate-sketches")
+    tagged = store(prefilter(tagged, "tag", groups.select("tag")), "candidate-sketches", dictionaries=False)
     sizes = groups.join(tagged.selectExpr("tag", "16 + octet_length(payload) AS bytes"), "tag")
     waves = math.ceil((sizes.agg(F.sum("bytes")).first()[0] or 1) / max(room, MIN_WAVE_BYTES))
     return [groups.where(F.pmod("group", waves) == wave).join(tagged, "tag").drop("tag") for wave in range(waves)]
 
 
-def _named_groups(lines: DataFrame, least: float) -> DataFrame:
+def _keys_by_wave(lines: DataFrame) -> list[Column]:
+    return [F.col("keys")[wave].alias("keys") for wave in lines.schema["keys"].dataType.names]
+
+
+def _meetings(lines: DataFrame, least: float, waves: list[DataFrame], pack: Callable) -> DataFrame:
+    """The ``tags`` of the lines that met on each key in a bucket. Those of a ``hot_key`` are spread over many rows."""
     partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    waves = lines.schema["keys"].dataType.names
     wave_keys = (lines.agg(F.sum("n_keys")).first()[0] or 1) / len(waves)
     buckets = partitions * math.ceil(wave_keys / partitions / KEYS_PER_BUCKET)
-    pack = partial(_pack, buckets=buckets, hot_lines=HOT_KEY_LINES)
+    pack = partial(pack, buckets=buckets, hot_lines=HOT_KEY_LINES)
 
-    def meet(wave: str) -> DataFrame:
-        keyed = lines.select("node", "words", F.col("keys")[wave].alias("keys"))
+    def meet(keyed: DataFrame) -> DataFrame:
         packs = keyed.mapInArrow(pack, "bucket int, entries binary, tags binary")
         together = packs.repartitionById(partitions, "bucket").sortWithinPartitions("bucket")
-        return together.mapInArrow(partial(_group_buckets, least=least), "group bigint, tag bigint, hot boolean")
+        return together.mapInArrow(partial(_group_buckets, least=least), "hot_key bigint, tags array<bigint>")
+
+    return reduce(DataFrame.union, [store(meet(wave), "wave-groups", dictionaries=False) for wave in waves])
 
-    met = [store(meet(wave), "wave-groups") for wave in waves]
-    members = store(reduce(DataFrame.union, met).distinct(), "line-groups")
+
+def _named_groups(met: DataFrame, name: Column, hot_name: Column) -> DataFrame:
+    """Each ``tag`` with its ``group``: the ``name`` of its row, or the aggregate ``hot_name`` of its hot key's tags."""
+
+    def members(groups: DataFrame) -> DataFrame:
+        return groups.select("group", F.explode("tags").alias("tag")).distinct()
+
+    whole = met.where("hot_key IS NULL").withColumn("group", name).repartition("group")
     # No bucket has seen all the lines of a hot key, so its group can only be named now.
-    hot = members.where("hot")
-    named = join_summary(hot, hot.groupBy("group").agg(F.expr("bit_xor(xxhash64(tag)) AS name")), ["group"])
-    return members.where("NOT hot").drop("hot").union(named.select("name", "tag").distinct())
+    hot = store(members(met.where("hot_key IS NOT NULL").withColumnRenamed("hot_key", "group")), "hot-groups")
+    named = join_summary(hot, hot.groupBy("group").agg(hot_name.alias("name")), ["group"])
+    return members(whole).union(named.select("name", "tag").distinct())
+
+
+def _pack_bundles(batches: Iterator[pa.RecordBatch], buckets: int, hot_lines: int) -> Iterator[pa.RecordBatch]:
+    def opened(bundles: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.concat_batches([pa.ipc.read_record_batch(one.as_buffer(), _BUNDLE) for one in bundles["keys"]])
+
+    return _pack(map(opened, small_batches(batches, "keys", _BUNDLE_BYTES_PER_PACK)), buckets, hot_lines)
 
 
 def _pack(batches: Iterator[pa.RecordBatch], buckets: int, hot_lines: int) -> Iterator[pa.RecordBatch]:
@@ -107,7 +153,7 @@ def _pack(batches: Iterator[pa.RecordBatch], buckets: int, hot_lines: int) -> It
         keys, counts = _from_low_bytes(data, _KEY_BYTES), np.diff(bounds) // _KEY_BYTES
         nodes = np.repeat(lines["node"].to_numpy().view(np.uint64), counts)
         classes = _CLASS_STARTS.searchsorted(lines["words"], "right").view(np.uint64) - 1
-        entries, bucket = keys << 8 | np.repeat(classes, counts), keys % buckets
+        entries, bucket = keys << 8 | np.repeat(classes, counts), (keys >> 8) * buckets >> 32
 
         ordered = np.sort(keys)
         if len(hot_keys := np.unique(ordered[hot_lines:][ordered[hot_lines:] == ordered[:-hot_lines]])):
@@ -133,7 +179,20 @@ def _group_buckets(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[
     packs = (pack for batch in small_batches(batches, "entries") for pack in zip(*batch.to_pydict().values()))
     for _, bucket in groupby(packs, itemgetter(0)):
         entries, tags = map(b"".join, list(zip(*bucket))[1:])
-        yield _groups(_from_low_bytes(entries, _ENTRY_BYTES), _from_low_bytes(tags, _TAG_BYTES), least)
+        entries = _from_low_bytes(entries, _ENTRY_BYTES)
+        if len(places := _in_company(entries)):
+            yield _groups(entries[places], _from_low_bytes(tags, _TAG_BYTES)[places], least)
+
+
+def _in_company(entries: np.ndarray) -> np.ndarray:
+    """The places of all entries whose key is hot or not theirs alone. Sorting numbers is far quicker than ranking."""
+    place_bits = len(entries).bit_length()
+    ordered = entries >> 8 << place_bits | np.arange(len(entries), dtype=np.uint64)
+    ordered.sort()
+    same = np.flatnonzero(ordered[1:] ^ ordered[:-1] < 2**place_bits)
+    wanted = entries & _HOT > 0
+    wanted[ordered[np.concat([same, same + 1])] & (2**place_bits - 1)] = True
+    return np.flatnonzero(wanted)
 
 
 def _groups(entries: np.ndarray, tags: np.ndarray, least: float) -> pa.RecordBatch:
@@ -147,13 +206,15 @@ def _groups(entries: np.ndarray, tags: np.ndarray, least: float) -> pa.RecordBat
     shared = np.flatnonzero(hot | ~(begins & np.roll(begins, -1)))
     group, tags, keys, hot = np.cumsum(begins[shared]) - 1, tags[shared], keys[shared], hot[shared]
 
-    hashes = scramble(tags)
-    distinct = np.unique(hashes + group.view(np.uint64), return_index=True)[1]
-    names = np.zeros(len(group), np.uint64)
-    np.add.at(names, group[distinct], hashes[distinct])
-    members = distinct[hot[distinct] | (np.bincount(group[distinct])[group[distinct]] > 1)]
-    names = np.where(hot, keys, names[group])
-    return pa.record_batch({"group": names.view(np.int64), "tag": tags.view(np.int64), "hot": hot}).take(members)
+    # Each group lists its tags once and in order, so that every bucket gives equal groups the same name.
+    known, numbers = np.unique(tags, return_inverse=True)
+    members = np.sort(group << 32 | numbers)
+    members = members[np.diff(members, prepend=-1) > 0]
+    firsts, tags = np.flatnonzero(begins[shared]), known[members & (2**32 - 1)]
+    bounds, hot = members.searchsorted(np.arange(len(firsts) + 1) << 32), hot[firsts]
+    hot_keys = pa.array(keys[firsts].view(np.int64), mask=~hot)
+    listed = pa.ListArray.from_arrays(bounds.astype(np.int32), tags.view(np.int64))
+    return pa.record_batch({"hot_key": hot_keys, "tags": listed}).filter(hot | (np.diff(bounds) > 1))
 
 
 def _among(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:

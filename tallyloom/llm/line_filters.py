@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 from tallyloom.llm.linking import Alike
-from tallyloom.llm.words import Words, letters_and_digits, string_bytes
+from tallyloom.llm.words import HashedWords, PlainWords, portions, run_sums, string_bytes, unfold
 
 _TABLE_BITS = 18
 # Commonness is the logarithm of the occurrences in 2**20 words, so what is certain to occur has 20.
@@ -20,6 +20,7 @@ _CERTAIN = 20
 _COMMONNESS_BITS = 6
 _SIGNATURE_BITS = 44
 _BITMAP_BITS = 1024
+_WORDS_PER_STEP = 2**16
 
 
 def allowed_edits(longer: np.ndarray, least: float) -> np.ndarray:
@@ -27,7 +28,7 @@ def allowed_edits(longer: np.ndarray, least: float) -> np.ndarray:
     return np.floor(longer * (1 - least) + 1e-9).astype(np.int64)
 
 
-def count_grams(batches: Iterable[Words]) -> np.ndarray:
+def count_grams(batches: Iterable[HashedWords]) -> np.ndarray:
     """Two tables of fixed size that count words and runs of three words by their hashes. Such tables can be added."""
     counts = np.zeros((2, 2**_TABLE_BITS), np.int64)
     for words in batches:
@@ -45,12 +46,12 @@ def commonness_of(counts: np.ndarray) -> np.ndarray:
     return np.ceil(np.log2(np.stack([words, phrases]) * (2**_CERTAIN / max(runs.sum(), 1)) + 1)).astype(np.uint8)
 
 
-def word_commonness(words: Words) -> np.ndarray:
+def word_commonness(words: HashedWords) -> np.ndarray:
     """The commonness of words and of stock phrases within one batch of texts."""
     return commonness_of(count_grams([words]))
 
 
-def signatures(words: Words, commonness: np.ndarray, least: float) -> pa.Array:
+def signatures(words: HashedWords, commonness: np.ndarray, least: float) -> pa.Array:
     """Each line's rarest runs of three words, one more than edits can break, so that any two similar lines share one.
 
     This prefix filter holds under any order that all lines use: ``commonness`` only keeps chance meetings few. Both
@@ -80,7 +81,7 @@ def signatures(words: Words, commonness: np.ndarray, least: float) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, (rarest & (2**_SIGNATURE_BITS - 1)).view(np.int64))
 
 
-def sketches(words: Words) -> pa.Array:
+def sketches(words: HashedWords) -> pa.Array:
     """Each line with one byte for each word. Sketches are never more edits apart than their lines."""
     buffers = [words.offsets.astype(np.int32), words.hashes.astype(np.uint8)]
     return pa.Array.from_buffers(pa.binary(), len(words.lengths), [None, *map(pa.py_buffer, buffers)])
@@ -119,7 +120,7 @@ def sketch_judge(lines: pa.Array, least: float) -> Alike:
 
 def edit_judge(lines: pa.Array, least: float) -> Alike:
     """Lines are similar by the edit distance of their words. Lengths and counts of words rule out most beforehand."""
-    words = Words.split(lines, letters_and_digits)
+    words = PlainWords.split(lines)
     bags, lengths = words.bags(), words.lengths
     shared = bags.shared_sizes()
 
@@ -127,10 +128,12 @@ def edit_judge(lines: pa.Array, least: float) -> Alike:
         longer = np.maximum(lengths[left], lengths[right])
         limits = allowed_edits(longer, least)
         close = longer - np.minimum(shared[left], shared[right]) <= limits
-        for pair in np.flatnonzero(close).tolist():
-            ours, theirs, limit = left[pair], right[pair], int(limits[pair])
-            enough_in_common = longer[pair] - bags.overlap(ours, theirs) <= limit
-            close[pair] = enough_in_common and _are_close(words.of(ours), words.of(theirs), limit)
+        pairs = np.flatnonzero(close)
+        for some in (pairs[part] for part in portions(longer[pairs], _WORDS_PER_STEP)):
+            close[some] = longer[some] - bags.overlaps(left[some], right[some]) <= limits[some]
+            if len(some := some[close[some]]):
+                for pair in some[longer[some] - _aligned(words, left[some], right[some]) > limits[some]].tolist():
+                    close[pair] = _are_close(words.of(left[pair]), words.of(right[pair]), int(limits[pair]))
         return close
 
     return alike
@@ -176,13 +179,23 @@ def count_edits(left: Sequence, right: Sequence, band: int = 2**13) -> int:
     return len(left) + sum(steps)
 
 
+def _aligned(words: HashedWords, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many words of each pair of lines match if only replacements and one gap are allowed, as most copies need."""
+    # Words before the gap align from the start, and the others from the end.
+    starts, ends = words.offsets[:-1], words.offsets[1:]
+    sizes = np.minimum(ends[left] - starts[left], ends[right] - starts[right])
+    (pair, at), bounds = unfold(sizes), np.cumulative_sum(sizes, include_initial=True)
+
+    def matches(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+        return words.hashes[ours[pair] + at] == words.hashes[theirs[pair] + at]
+
+    heads, tails = matches(starts[left], starts[right]), matches(ends[left] - sizes, ends[right] - sizes)
+    gains = np.cumulative_sum(np.subtract(heads, tails, dtype=np.int64), include_initial=True)
+    best = np.maximum(np.maximum.reduceat(gains, bounds[:-1]), gains[bounds[1:]])
+    return run_sums(tails, bounds) + best - gains[bounds[:-1]]
+
+
 def _are_close(ours: np.ndarray, theirs: np.ndarray, limit: int) -> bool:
-    # Most copies need only replacements and one gap. Words before it align from the start, others from the end.
-    size = min(len(ours), len(theirs))
-    heads, tails = ours[:size] == theirs[:size], ours[len(ours) - size :] == theirs[len(theirs) - size :]
-    matches = np.count_nonzero(tails) + np.subtract(heads, tails, dtype=np.int32).cumsum().max(initial=0)
-    if max(len(ours), len(theirs)) - matches <= limit:
-        return True
     left, right = ours.tolist(), theirs.tolist()
     # Following diagonals is quicker for a few edits, but its cost grows with their square.
     few = min(limit, isqrt(len(left)) // 2 + len(left) // 50)

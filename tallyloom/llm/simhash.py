@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from tallyloom.llm.words import scramble, unfold
+from tallyloom.llm.words import portions, scramble, unfold
 
 BITS = 128
 BLOCK_BITS = 32
@@ -10,6 +10,8 @@ BLOCKS = BITS // BLOCK_BITS
 
 _LOWEST_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
 _BYTE_MAX = 255
+# So many features stay in a core's cache during all the passes over them.
+_FEATURES_PER_STEP = 2**15
 
 
 def simhashes(features: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -17,6 +19,13 @@ def simhashes(features: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
     A bit is set if most of the text's hashed features have it, so similar texts differ in few bits.
     """
+    bounds, bits = np.cumulative_sum(counts, include_initial=True), np.empty((len(counts), BITS), bool)
+    for part in portions(counts, _FEATURES_PER_STEP):
+        bits[part] = _majorities(features[bounds[part.start] : bounds[part.stop]], counts[part])
+    return bits
+
+
+def _majorities(features: np.ndarray, counts: np.ndarray) -> np.ndarray:
     # Each byte of a 64-bit sum counts the votes on one bit, for as many features as a byte can count.
     pieces = -(-counts // _BYTE_MAX)
     text, piece = unfold(pieces)
@@ -24,8 +33,11 @@ def simhashes(features: np.ndarray, counts: np.ndarray) -> np.ndarray:
     for _ in range(BITS // 64):
         features = scramble(features)
         sums += [np.add.reduceat(features >> bit & _LOWEST_BIT_OF_EACH_BYTE, starts) for bit in range(8)]
-    votes = np.add.reduceat(np.column_stack(sums).view(np.uint8), np.cumsum(pieces) - pieces, dtype=np.int32)
-    return votes > counts[:, None] // 2
+    tallies = np.column_stack(sums).view(np.uint8)
+    votes = tallies[piece == 0].astype(np.int32)
+    if (long := pieces > 1).any():
+        votes[long] = np.add.reduceat(tallies[long[text]], np.cumsum(pieces[long]) - pieces[long], dtype=np.int32)
+    return votes > counts.astype(np.int32)[:, None] // 2
 
 
 def block_keys(fingerprints: np.ndarray) -> np.ndarray:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyloom.llm.corpus import store, store_result
 from tallyloom.llm.linking import Judge, link_or_postpone, link_within, merge_classes
 from tallyloom.llm.words import STRIDE, Bags, per_text, unfold
-from tallyloom.operators.joins import join_summary
+from tallyloom.operators.joins import join_summary, prefilter
 
 
 @dataclass(frozen=True)
@@ -51,6 +51,7 @@ def similar_classes(
     throngs = throngs.union(more_throngs)
     if throngs.isEmpty():
         return classes
+    texts = store(prefilter(texts, "node", store(throngs.select("node").distinct(), "throng-nodes")), "throng-texts")
     labelled = throngs.join(classes.withColumnRenamed("group", "label"), "node", "left")
     labelled = store(labelled.withColumn("label", F.coalesce("label", "node")).join(texts, "node"), "throngs")
     split = _by_rare_tokens(labelled, similarity).join(texts, "node").selectExpr("group", "label AS node", "payload")
@@ -58,7 +59,7 @@ def similar_classes(
 
 
 def _screened(members: DataFrame, screen: Judge) -> DataFrame:
-    suspects, throngs = link_or_postpone(store(members, "sketched-members"), screen)
+    suspects, throngs = link_or_postpone(store(members, "sketched-members", dictionaries=False), screen)
     return throngs.withColumn("postponed", F.lit(True)).unionByName(suspects.withColumn("postponed", F.lit(False)))
 
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyloom.llm.line_filters import count_grams
-from tallyloom.llm.words import Words, binary_rows, letters_and_digits, small_batches
+from tallyloom.llm.words import PlainWords, binary_rows, small_batches
 
 _SHARDS = 64
 _SHARD_COLUMNS = "shard bigint, counts binary"
@@ -21,7 +21,7 @@ def count_corpus(docs: DataFrame) -> np.ndarray:
 
 
 def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    words = (Words.split(docs["text"], letters_and_digits) for docs in small_batches(batches, "text"))
+    words = (PlainWords.split(docs["text"]) for docs in small_batches(batches, "text"))
     return _as_shards(count_grams(words))
 
 

@@ -1,14 +1,16 @@
 """Words, shingles and their hashes for a batch of texts at once, as arrays. This code runs inside tasks."""
 
 import ctypes
+import gc
 import sys
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,21 +23,29 @@ STRIDE = np.uint64(0x9E3779B97F4A7C15)
 _ELEMENT_BITS = 44
 _ASCII_MARKS = bytes(byte for byte in range(128) if not (bytes([byte]).isalnum() or bytes([byte]).isspace()))
 _IS_ASCII_MARK = bytes(byte in _ASCII_MARKS for byte in range(256))
+# No byte of UTF-8 is 255, so it can end a text. It becomes 1 and white space 0, below every byte of a word.
+_TEXT_END = b"\xff"
+_PLAIN_BYTES = bytes.maketrans(b" \t\n\v\f\r" + _TEXT_END, bytes(6) + b"\x01").lower()
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
+def slices(texts: pa.Array, size: int | None = None) -> Iterator[slice]:
     """Cut a batch into runs of whole texts, so that working arrays stay small whatever the size of the batch."""
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
+    return portions(pc.binary_length(texts).fill_null(0).to_numpy(), size or SLICE_BYTES)
+
+
+def portions(sizes: np.ndarray, size: int) -> Iterator[slice]:
+    """Cut items into runs whose ``sizes``, after that of the first, add up to less than ``size``."""
+    ends = np.cumsum(sizes, dtype=np.int64)
     start = 0
-    while start < len(texts):
-        stop = min(int(np.searchsorted(ends, ends[start] + SLICE_BYTES)), start + SLICE_ROWS)
+    while start < len(sizes):
+        stop = min(int(np.searchsorted(ends, ends[start] + size)), start + SLICE_ROWS)
         yield slice(start, stop)
         start = stop
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+def small_batches(batches: Iterable[pa.RecordBatch], column: str, size: int | None = None) -> Iterator[pa.RecordBatch]:
     """The rows of a task's ``batches``, cut into ``slices`` by the texts in ``column``."""
-    yield from (batch[part] for batch in batches for part in slices(batch[column]))
+    yield from (batch[part] for batch in batches for part in slices(batch[column], size))
     _release_memory()
 
 
@@ -56,6 +66,15 @@ def _release_memory() -> None:
     pa.default_memory_pool().release_unused()
     if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
         libc.malloc_trim(0)
+    if TaskContext.get():
+        _freeze_loaded_modules()
+
+
+@cache
+def _freeze_loaded_modules() -> None:
+    """A worker collects garbage after every task, and searching its libraries for it costs more than a short task."""
+    gc.collect()
+    gc.freeze()
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -104,16 +123,20 @@ def from_string_bytes(data: bytes, bounds: np.ndarray) -> pa.Array:
 def string_hashes(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string, from its bytes taken eight at a time."""
     data, bounds = string_bytes(strings)
+    return _span_hashes(data, bounds[:-1], bounds[1:])
+
+
+def _span_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     padded = data + bytes(8)
     eight_bytes_from = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
 
     def hashed(starts: np.ndarray, ends: np.ndarray, salts: np.ndarray | int) -> np.ndarray:
-        excess_bits = 8 * np.maximum(starts + 8 - ends, 0)
-        return scramble((eight_bytes_from[starts] << excess_bits.astype(np.uint8)) + salts)
+        excess_bits = 8 * np.maximum(starts + 8 - ends, 0).astype(np.uint8)
+        return scramble((eight_bytes_from[starts] << excess_bits) + salts)
 
     # Most words fit in their first eight bytes, so only the longer ones are unfolded into further pieces.
-    hashes, long = hashed(bounds[:-1], bounds[1:], 0), np.flatnonzero(np.diff(bounds) > 8)
-    starts, ends = bounds[long] + 8, bounds[long + 1]
+    hashes, long = hashed(starts, ends, 0), np.flatnonzero(ends - starts > 8)
+    starts, ends = starts[long] + 8, ends[long]
     counts = (ends - starts + 7) // 8
     string, piece = unfold(counts)
     pieces = hashed(starts[string] + 8 * piece, ends[string], (piece + 1).view(np.uint64) * STRIDE)
@@ -130,6 +153,22 @@ def letters_and_digits(texts: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(plain, r"[^\p{L}\p{M}\p{N}\t-\r ]+", "")
 
 
+@cache
+def _stays_as_it_is() -> np.ndarray:
+    """For each character of up to three bytes, whether :func:`letters_and_digits` leaves it alone."""
+    characters = pa.array([chr(point).encode(errors="replace") for point in range(2**16)], pa.string())
+    return pc.equal(letters_and_digits(characters), characters).to_numpy(zero_copy_only=False)
+
+
+def _unsettled_characters(codes: np.ndarray) -> np.ndarray:
+    """Where, in bytes that end in ASCII, the characters beyond it begin that :func:`letters_and_digits` may change."""
+    leads = np.flatnonzero(codes >= 0xC0)
+    first, second, third = (codes[shift:].take(leads).astype(np.uint16) for shift in range(3))
+    points = (first & 31) << 6 | second & 63
+    points = np.where(first < 0xE0, points, points << 6 | third & 63)
+    return leads[(first >= 0xF0) | ~_stays_as_it_is().take(points)]
+
+
 @dataclass(frozen=True)
 class Bags:
     """A multiset for each text: its sorted distinct ``elements`` and their ``counts`` lie between two ``offsets``."""
@@ -160,27 +199,27 @@ class Bags:
         at = np.minimum(theirs.start + self.elements[theirs].searchsorted(self.elements[ours]), theirs.stop - 1)
         return int(np.minimum(self.counts[ours], self.counts[at]) @ (self.elements[at] == self.elements[ours]))
 
+    def overlaps(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The size of the intersection for many pairs of bags at once."""
+        distinct = self.offsets[left + 1] - self.offsets[left]
+        pair, at = unfold(distinct)
+        ours = self.offsets[left][pair] + at
+        wanted = right.astype(np.uint64)[pair] << _ELEMENT_BITS | self.elements[ours]
+        theirs = np.minimum(self._keys.searchsorted(wanted), len(self._keys) - 1)
+        common = np.minimum(self.counts[ours], self.counts[theirs]) * (self._keys[theirs] == wanted)
+        return run_sums(common, np.cumulative_sum(distinct, include_initial=True))
 
-@dataclass(frozen=True)
-class Words:
-    """The ``spellings`` of all words of several texts. Each text lies between two ``offsets``."""
+    @cached_property
+    def _keys(self) -> np.ndarray:
+        firsts = np.arange(len(self.offsets) - 1, dtype=np.uint64) << _ELEMENT_BITS
+        return np.repeat(firsts, np.diff(self.offsets)) | self.elements
 
-    spellings: pa.Array
-    offsets: np.ndarray
 
-    @classmethod
-    def split(cls, texts: pa.Array, normalise: Callable[[pa.Array], pa.Array] = lambda texts: texts) -> "Words":
-        """Normalise texts and split them at ASCII white space."""
-        lists = pc.ascii_split_whitespace(normalise(texts.cast(pa.string()).fill_null("")))
-        pieces = lists.flatten()
-        is_word = pc.binary_length(pieces).to_numpy() > 0
-        offsets = np.cumulative_sum(is_word, include_initial=True)[lists.offsets.to_numpy()]
-        return cls(pieces.filter(is_word), offsets)
+class HashedWords:
+    """The 64-bit ``hashes`` of all words of several texts. Each text lies between two ``offsets``."""
 
-    @cached_property
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word."""
-        return string_hashes(self.spellings)
+    hashes: np.ndarray
+    offsets: np.ndarray
 
     @cached_property
     def pairs(self) -> np.ndarray:
@@ -200,12 +239,6 @@ class Words:
         """A number for each run of ``width`` words, with ``width - 1`` fillers at both ends of each text."""
         return window_hashes(np.insert(self.hashes, np.repeat(self.offsets, width - 1), STRIDE), width)
 
-    def runs(self, starts: np.ndarray, counts: np.ndarray | int) -> pa.Array:
-        """``counts`` words from each of ``starts``, joined by single spaces."""
-        text, bounds = string_bytes(pc.binary_join_element_wise(self.spellings, "", " "))
-        limits = zip(bounds[starts].tolist(), bounds[starts + counts].tolist())
-        return pa.array([text[start : end - 1] for start, end in limits], pa.binary()).view(pa.string())
-
     def digests(self) -> np.ndarray:
         """A signed 64-bit hash of each text's sequence of words."""
         _, positions = unfold(self.lengths)
@@ -226,6 +259,65 @@ class Words:
         return Bags.tally(scramble(window_hashes(padded, width)[(self.offsets[:-1] + gaps)[texts] + positions]), counts)
 
 
+@dataclass(frozen=True)
+class Words(HashedWords):
+    """The ``spellings`` of all words of several texts. Each text lies between two ``offsets``."""
+
+    spellings: pa.Array
+    offsets: np.ndarray
+
+    @classmethod
+    def split(cls, texts: pa.Array, normalise: Callable[[pa.Array], pa.Array] = lambda texts: texts) -> "Words":
+        """Normalise texts and split them at ASCII white space."""
+        lists = pc.ascii_split_whitespace(normalise(texts.cast(pa.string()).fill_null("")))
+        pieces = lists.flatten()
+        is_word = pc.binary_length(pieces).to_numpy() > 0
+        offsets = np.cumulative_sum(is_word, include_initial=True)[lists.offsets.to_numpy()]
+        return cls(pieces.filter(is_word), offsets)
+
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word."""
+        return string_hashes(self.spellings)
+
+    def runs(self, starts: np.ndarray, counts: np.ndarray | int) -> pa.Array:
+        """``counts`` words from each of ``starts``, joined by single spaces."""
+        text, bounds = string_bytes(pc.binary_join_element_wise(self.spellings, "", " "))
+        limits = zip(bounds[starts].tolist(), bounds[starts + counts].tolist())
+        return pa.array([text[start : end - 1] for start, end in limits], pa.binary()).view(pa.string())
+
+
+@dataclass(frozen=True)
+class PlainWords(HashedWords):
+    """The words that :func:`letters_and_digits` leaves, hashed where they lie. That is quicker than spelling them."""
+
+    hashes: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def split(cls, texts: pa.Array) -> "PlainWords":
+        """The hashes and offsets of ``Words.split(texts, letters_and_digits)``."""
+        ended, _ = string_bytes(pc.binary_join_element_wise(texts.cast(pa.binary()).fill_null(b""), b"", _TEXT_END))
+        data = (_TEXT_END + ended).translate(_PLAIN_BYTES, _ASCII_MARKS)
+        codes = np.frombuffer(data, np.uint8)
+        edges = np.flatnonzero(np.diff(codes > 1))
+        starts, ends = edges[::2] + 1, edges[1::2] + 1
+        hashes, offsets = _span_hashes(data, starts, ends), starts.searchsorted(np.flatnonzero(codes == 1))
+
+        # Only words with a capital or a mark beyond ASCII are spelled out. Nothing may be left of them.
+        unsettled = starts.searchsorted(_unsettled_characters(codes), "right") - 1
+        if not len(unsettled):
+            return cls(hashes, offsets)
+        unsettled = unsettled[np.diff(unsettled, prepend=-1) > 0]
+        with_gaps = from_string_bytes(data, np.column_stack([starts[unsettled], ends[unsettled]]).ravel())
+        spellings = pc.utf8_lower(with_gaps.take(np.arange(0, len(with_gaps), 2)))
+        if len(_unsettled_characters(np.frombuffer(string_bytes(spellings)[0] + bytes(1), np.uint8))):
+            spellings = letters_and_digits(spellings)
+        hashes[unsettled] = string_hashes(spellings)
+        gone = unsettled[pc.binary_length(spellings).to_numpy() == 0]
+        return cls(np.delete(hashes, gone), offsets - gone.searchsorted(offsets))
+
+
 def binary_rows(matrix: np.ndarray, missing: np.ndarray) -> pa.Array:
     """The bytes of each row of ``matrix``; null where ``missing``."""
     row_type = pa.binary(matrix.shape[1] * matrix.itemsize)

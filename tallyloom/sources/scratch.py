@@ -37,14 +37,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_application_folders[application]}/{label}-{uuid4().hex}"
 
 
-def snapshot(rows: DataFrame, label: str) -> DataFrame:
+def snapshot(rows: DataFrame, label: str, dictionaries: bool = True) -> DataFrame:
     """Compute ``rows`` once and read them back from storage.
 
     This cuts the lineage, freezes values that could differ between evaluations, and gives the optimizer a real size.
+    Values that seldom repeat, such as hashes, are written faster without ``dictionaries``.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
+    (rows.write if dictionaries else rows.write.option("parquet.enable.dictionary", False)).parquet(path)
     stored = spark.read.schema(rows.schema).parquet(path)
     _working_paths.get({})[stored] = path
     return stored

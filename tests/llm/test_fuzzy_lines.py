@@ -1,5 +1,6 @@
 """Line dedup against the edit distances of all pairs of lines."""
 
+import gc
 import random
 
 import numpy as np
@@ -9,12 +10,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 import corpus_pipeline
-from tallyloom.llm import fuzzy_lines, line_candidates, linking
+from tallyloom.llm import fuzzy_lines, line_candidates, line_filters, linking
 from tallyloom.llm.fuzzy_lines import find_repeated_lines
 from tallyloom.llm.line_filters import count_edits, signatures, sketch_judge, sketches, within_edits, word_commonness
 from tallyloom.llm.near_duplicates import Likeness
 from tallyloom.llm.simhash import BITS, BLOCKS, block_keys, simhashes
-from tallyloom.llm.words import Words, letters_and_digits
+from tallyloom.llm.words import PlainWords, Words, letters_and_digits, small_batches
 from tests.llm.support import classes_of, documents, edited, prose
 from tests.support import recorded_shuffles, rows_of
 
@@ -64,6 +65,61 @@ def test_the_filters_pass_every_similar_pair(least):
     assert sketch_judge(sketches(words), least)(rows, rows ^ 1).all()
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.none() | st.text() | st.text("aZ9 \t\n\0\1,éÉİK—\u00a0你😀𐐀", max_size=40), min_size=2, max_size=6))
+def test_words_hashed_in_place_equal_those_spelled_out(texts):
+    texts = pa.array(texts, pa.string())[1:]
+    plain, spelled = PlainWords.split(texts), Words.split(texts, letters_and_digits)
+    assert np.array_equal(plain.offsets, spelled.offsets) and np.array_equal(plain.hashes, spelled.hashes)
+
+
+def test_every_character_is_hashed_in_place_as_it_is_spelled():
+    texts = pa.array([f"{chr(point)} a{chr(point)}".encode(errors="replace") for point in range(0x110000)], pa.string())
+    plain, spelled = PlainWords.split(texts), Words.split(texts, letters_and_digits)
+    assert np.array_equal(plain.offsets, spelled.offsets) and np.array_equal(plain.hashes, spelled.hashes)
+
+
+@pytest.mark.parametrize("least", [0.3, 0.8, 1])
+def test_the_judge_agrees_with_the_edit_distance(least, monkeypatch):
+    monkeypatch.setattr(line_filters, "_WORDS_PER_STEP", 200)
+    chance, vocabulary = random.Random(least), prose("few", 5).split()
+    originals = [chance.choices(vocabulary, k=size) for size in range(1, 25)]
+    lines = [reworded(words, edits, chance, vocabulary) for words in originals for edits in range(5)]
+    left, right = np.triu_indices(len(lines))
+    judged = line_filters.edit_judge(pa.array(map(" ".join, lines)), least)(left, right)
+    assert judged.tolist() == [similar(lines[a], lines[b], least) for a, b in zip(left, right)]
+
+
+def test_simple_copies_are_not_judged_one_by_one(monkeypatch):
+    monkeypatch.delattr(line_filters, "_are_close")
+    lines = [line for n in range(100) for line in (prose(n, 40), edited(prose(n, 38), n, 3))]
+    assert line_filters.edit_judge(pa.array(lines), 0.8)(np.arange(0, 200, 2), np.arange(1, 200, 2)).all()
+
+
+def test_a_family_of_near_copies_does_not_meet_once_for_each_key(spark, monkeypatch):
+    lines, members = [edited(prose("family", 300), n, 3) for n in range(40)], []
+
+    def counted(groups, sketched, room):
+        members.append(groups.count())
+        return line_candidates.sketched_waves(groups, sketched, room)
+
+    monkeypatch.setattr(fuzzy_lines, "sketched_waves", counted)
+    # The keys of a batch travel in its first row, which here is a line without a word.
+    docs = documents(spark, [(n, f"--\n{line}") for n, line in enumerate(lines)])
+    assert rows_of(find_repeated_lines(docs).remaining(), "doc_id") == [(0,)]
+    assert members[0] < 20 * len(lines)
+
+
+def test_workers_do_not_search_their_libraries_for_garbage(spark):
+    def searched(batches):
+        list(small_batches(batches, "text"))
+        yield pa.record_batch({"searched": [any(found is vars(np) for found in gc.get_objects())]})
+
+    texts = documents(spark, [(1, "a")]).select("text").coalesce(1)
+    assert rows_of(texts.mapInArrow(searched, "searched boolean")) == [(False,)]
+    assert next(searched([]))["searched"].to_pylist() == [True]
+
+
 def test_the_filters_stop_unrelated_lines():
     words = Words.split(pa.array([prose(n, 100 + 5 * n) for n in range(200)]), letters_and_digits)
     signed = signatures(words, word_commonness(words), 0.8).flatten()
